@@ -1,0 +1,23 @@
+"""Broadcast hints, each behind a check of size.
+
+Without the hint a join shuffles both sides, and adaptive execution splits its hot keys.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def stored_bytes(table: DataFrame) -> int:
+    """The size Spark knows for a table: that of its files, or a huge figure if it cannot tell."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def broadcast_if_small(lookup: DataFrame, source: DataFrame) -> DataFrame:
+    """Broadcast a lookup that has at most one row per row of ``source``, if that table is small.
+
+    Spark sizes a join as the product of its sides, so it would never broadcast a lookup that
+    was put together by joins. This applies the session's threshold to the table behind it.
+    """
+    threshold = source.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return lookup.hint("broadcast") if stored_bytes(source) <= threshold else lookup
