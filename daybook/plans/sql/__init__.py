@@ -1,24 +1,33 @@
-"""What each job returns, stated in plain DuckDB SQL over the raw tables.
+"""What each job returns with its default settings, stated in plain DuckDB SQL over the raw tables.
 
-The statements favour being obviously right over being fast, and share no logic with the Spark
-code. The tests hold every job to the statement of the same name. A file may select from other
-files by their name; it lists those on its first line, after ``-- uses:``.
+The statements favour being obviously right over being fast, and share no code with the Spark
+jobs. The tests hold every job to the statement of the same name. Two kinds of header comment
+tie the files together:
+
+``-- uses: a b``
+    The file selects from the files ``a`` and ``b`` by their names.
+``-- doubles: x y``
+    These decimal columns are shown as doubles when the file is the one being asked for.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
+from importlib.resources.abc import Traversable
+
 
-_USES = "-- uses:"
+def _file(name: str) -> Traversable:
+    return resources.files(__name__) / f"{name}.sql"
 
 
-def _read(name: str) -> str:
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+def _header(text: str, label: str) -> list[str]:
+    return " ".join(re.findall(rf"^-- {label}: (.*)", text, re.MULTILINE)).split()
 
 
 def has_statement(name: str) -> bool:
     """Whether there is a statement of this name. Models, sketches and database files have none."""
-    return resources.files(__name__).joinpath(f"{name}.sql").is_file()
+    return _file(name).is_file()
 
 
 def statement(name: str) -> str:
@@ -27,12 +36,12 @@ def statement(name: str) -> str:
 
     def include(part: str) -> None:
         if part not in parts:
-            text = _read(part)
-            if text.startswith(_USES):
-                for used in text.splitlines()[0].removeprefix(_USES).split():
-                    include(used)
+            text = _file(part).read_text(encoding="utf-8")
+            for used in _header(text, "uses"):
+                include(used)
             parts[part] = text
 
     include(name)
     definitions = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
-    return f"WITH {definitions}\nSELECT * FROM {name}"
+    casts = ", ".join(f"{column}::DOUBLE AS {column}" for column in _header(parts[name], "doubles"))
+    return f"WITH {definitions}\nSELECT * {f'REPLACE ({casts}) ' if casts else ''}FROM {name}"
