@@ -89,7 +89,6 @@ def percent_of_positive(part: ColumnOrName, total: ColumnOrName, places: int = 1
 
 def as_doubles(report: DataFrame) -> DataFrame:
     """A finished report with its decimal columns as doubles, the form that charts and notebooks take."""
-    decimals = {field.name for field in report.schema if isinstance(field.dataType, DecimalType)}
-    return report.selectExpr(
-        *(f"CAST(`{name}` AS double) AS `{name}`" if name in decimals else f"`{name}`" for name in report.columns)
-    )
+    fields = report.schema.fields
+    shown = (f"double(_{n})" if isinstance(field.dataType, DecimalType) else f"_{n}" for n, field in enumerate(fields))
+    return report.toDF(*(f"_{n}" for n in range(len(fields)))).selectExpr(*shown).toDF(*report.columns)

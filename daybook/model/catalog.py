@@ -39,6 +39,8 @@ RATE_VIEWS: dict[str, Callable[[Ledger], DataFrame]] = {
     "latest_rates": lambda ledger: latest_rates(rate_table(ledger)),
 }
 
+_FINAL_SEMICOLON = re.compile(r""";(\s|--[^'"\n]*)*+\Z""")
+
 
 def publish_views(ledger: Ledger, folder: str) -> dict[str, DataFrame]:
     """Write each view as a table in ``folder``, and register it under its name in the session.
@@ -72,7 +74,7 @@ def run_sql(spark: SparkSession, ledger: Ledger, query: str) -> DataFrame:
     words = set(re.findall(r"\w+", query.lower()))
     frames = {name: build(ledger) for name, build in {**VIEWS, **RATE_VIEWS}.items() if name in words}
     frames |= {name: ledger.table(name) for name in SCHEMAS if name in words}
-    statement = "SELECT * FROM (\n" + re.sub(r";(\s|--.*)*+\Z", "", query) + "\n)"
+    statement = "SELECT * FROM (\n" + _FINAL_SEMICOLON.sub("", query) + "\n)"
     if frames:
         definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in frames)
         statement = f"WITH {definitions} " + statement.replace("{", "{{").replace("}", "}}")

@@ -4,3 +4,25 @@ A job opens the folder's tables, runs one view or report for all books and shows
 One that stores tables takes an ``output_dir``, and without one uses a new folder on shared storage.
 Run any of them with ``python -m daybook <job> <data folder>``.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+Job = Callable[..., DataFrame]
+
+
+def all_jobs() -> dict[str, Job]:
+    """Every public function of this package's modules, by name."""
+    names = (module.name for module in pkgutil.iter_modules(__path__) if not module.ispkg)
+    return {
+        name: function
+        for module in (importlib.import_module(f"{__name__}.{name}") for name in names)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
