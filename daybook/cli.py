@@ -15,7 +15,7 @@ from daybook.reports.health import CheckFailed
 from daybook.session import build_session
 from daybook.sources import exports
 
-PREVIEW_ROWS = 40
+ROWS_SHOWN = 40
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -39,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.export:
         exports.export_report(result, args.export, args.format)
     else:
-        result.show(PREVIEW_ROWS, truncate=40)
+        result.show(ROWS_SHOWN, truncate=40)
     return 0
 
 

@@ -50,7 +50,9 @@ def _labelled(rows: DataFrame, ledger: Ledger) -> DataFrame:
 
 def _in_contexts(rows: DataFrame, ledger: Ledger, contexts: dict[str, tuple[str, ...]]) -> DataFrame:
     """One row per row and context that it has all the features for."""
-    features = keyed_payees(ledger).selectExpr("payee_id", "name_key", "lower(substring_index(bare, ' ', -1)) AS trade")
+    features = keyed_payees(ledger).selectExpr(
+        "payee_id", "nullif(name_key, '') AS name_key", "nullif(lower(substring_index(bare, ' ', -1)), '') AS trade"
+    )
     described = []
     for name, columns in contexts.items():
         complete = " AND ".join(["true", *(f"({column}) IS NOT NULL" for column in columns)])
@@ -97,7 +99,8 @@ def suggest(lines: DataFrame, ledger: Ledger, model: DataFrame) -> DataFrame:
         .groupBy("line_id", "book_id", "role", "label")
         .agg(F.max("advice").alias("advice"))
         .withColumn("advice", F.coalesce("advice", last_resort))
-        .selectExpr("line_id", "book_id", "role", "advice.suggested", "coalesce(advice.confidence, 0D) AS confidence", "label")
+        .selectExpr("line_id", "book_id", "role", "advice.suggested", "advice.confidence", "label")
+        .fillna(0.0, ["confidence"])
     )
 
 

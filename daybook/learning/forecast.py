@@ -8,9 +8,10 @@ forecast. All candidate blends are tried in a single aggregate.
 
 from __future__ import annotations
 
+import json
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import month_number
@@ -36,7 +37,7 @@ WEIGHT_STEPS = 4
 # A category with fewer training examples takes the blend that is best over all categories.
 MIN_EXAMPLES = 100
 
-_BLENDED = " + ".join(f"weights.{name} * {name}" for name in PREDICTORS)
+_BLENDED = " + ".join(f"weights[{place}] * {name}" for place, name in enumerate(PREDICTORS))
 
 
 def monthly_series(ledger: Ledger) -> DataFrame:
@@ -45,11 +46,17 @@ def monthly_series(ledger: Ledger) -> DataFrame:
     ``active`` marks a series with a line in the twelve months before; ``baseline_base`` is their mean.
     """
     length = WINDOW + TRAINING_MONTHS
+    start, end = ledger.params.full_months(length + 1)
     target = month_number(ledger.params.last_full_month)
     in_window = f"month_no BETWEEN {target - WINDOW} AND {target - 1}"
-    history = f"transform(sequence({target - length}, {target - 1}), n -> double(coalesce(try_element_at(spent, n), 0)))"
+    months = f"sequence({target - length}, {target - 1})"
+    figures = {
+        "history": F.expr(f"transform({months}, n -> double(coalesce(try_element_at(spent, n), 0)))"),
+        "baseline_base": ratio("window_total", F.lit(WINDOW), 2),
+        "actual_base": F.expr(f"coalesce(try_element_at(spent, {target}), 0)"),
+    }
     return (
-        expense_totals(ledger, "month_no", period=ledger.params.full_months(length + 1))
+        expense_totals(ledger.with_params(start=start, end=end), "month_no")
         .where("category IS NOT NULL")
         .groupBy("book_id", top_category().alias("top_category"), "month_no")
         .agg(F.expr("sum(spent_base) AS spent_base"))
@@ -57,10 +64,10 @@ def monthly_series(ledger: Ledger) -> DataFrame:
         .agg(
             F.expr("map_from_entries(collect_list(struct(month_no, spent_base))) AS spent"),
             F.expr(f"bool_or({in_window}) AS active"),
-            ratio(F.expr(f"coalesce(sum(spent_base) FILTER (WHERE {in_window}), 0)"), F.lit(WINDOW), 2).alias("baseline_base"),
+            F.expr(f"coalesce(sum(spent_base) FILTER (WHERE {in_window}), 0) AS window_total"),
         )
-        .withColumns({"history": F.expr(history), "actual_base": F.expr(f"coalesce(try_element_at(spent, {target}), 0)")})
-        .drop("spent")
+        .withColumns(figures)
+        .drop("spent", "window_total")
     )
 
 
@@ -69,13 +76,18 @@ def _with_predictors(series: DataFrame, first: str) -> DataFrame:
     return windows.withColumns({name: F.expr(formula) for name, formula in PREDICTORS.items()})
 
 
+def _candidate_blends() -> Column:
+    """An array of all ways to weigh the predictors."""
+    splits = (parts for parts in product(range(WEIGHT_STEPS + 1), repeat=len(PREDICTORS)) if sum(parts) == WEIGHT_STEPS)
+    blends = [[part / WEIGHT_STEPS for part in parts] for parts in splits]
+    return F.from_json(F.lit(json.dumps(blends)), "array<array<double>>")
+
+
 def train(series: DataFrame) -> DataFrame:
-    """The best ``weights`` per category, and in the row with no category, over all of them."""
-    blends = (parts for parts in product(range(WEIGHT_STEPS + 1), repeat=len(PREDICTORS)) if sum(parts) == WEIGHT_STEPS)
-    candidates = ", ".join(
-        f"struct({', '.join(f'{part / WEIGHT_STEPS}D AS {name}' for name, part in zip(PREDICTORS, parts, strict=True))})"
-        for parts in blends
-    )
+    """The best ``weights`` of the predictors per category, and in the row with no category, over all of them.
+
+    Errors are summed in whole units, so the choice doesn't depend on the order of additions.
+    """
     starts = series.selectExpr("top_category", "history", f"explode(sequence(1, {TRAINING_MONTHS})) AS first")
     examples = (
         _with_predictors(starts, "first")
@@ -83,12 +95,14 @@ def train(series: DataFrame) -> DataFrame:
         .selectExpr("top_category", *PREDICTORS, f"element_at(history, first + {WINDOW}) AS outcome")
     )
     return (
-        examples.withColumn("weights", F.expr(f"explode(array({candidates}))"))
-        .groupingSets([["weights", "top_category"], ["weights"]], "weights", "top_category")
+        examples.select("*", F.posexplode(_candidate_blends()).alias("blend", "weights"))
+        .groupBy("top_category", "blend")
         .agg(F.expr(f"sum(bigint(abs({_BLENDED} - outcome))) AS error"), F.expr("count(*) AS examples"))
-        .where(f"examples >= {MIN_EXAMPLES}")
+        .rollup("blend", "top_category")
+        .agg(F.expr("sum(error) AS error"), F.expr("sum(examples) AS examples"))
+        .where(f"blend IS NOT NULL AND examples >= {MIN_EXAMPLES}")
         .groupBy("top_category")
-        .agg(F.expr("min_by(weights, struct(error, -weights.mean, weights)) AS weights"))
+        .agg(F.get(_candidate_blends(), F.expr("min_by(blend, struct(error, -blend))")).alias("weights"))
     )
 
 

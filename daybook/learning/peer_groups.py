@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from daybook.functions.text import top_category
 from daybook.ledger import Ledger
 from daybook.model.categories import in_category
-from daybook.model.lines import converted_lines, reportable
+from daybook.model.lines import period_lines
+from daybook.operators.joins import splittable
 from daybook.operators.ranking import group_total
 from daybook.reports.spending import IS_EXPENSE, category_totals
 from daybook.sources.storage import checkpoint
@@ -43,7 +44,7 @@ class PeerGroups:
 
 def spending_profiles(ledger: Ledger) -> DataFrame:
     """Each top-level category's ``share`` of a book's outflows in the period, with its ``lines``."""
-    outflows = reportable(converted_lines(ledger), ledger.params.period).where("amount_base < 0")
+    outflows = period_lines(ledger).where("amount_base < 0")
     return (
         in_category(category_totals(outflows), ledger, f"{IS_EXPENSE} AND category IS NOT NULL")
         .groupBy("book_id", top_category().alias("top_category"))
@@ -110,7 +111,7 @@ def _distances(profiles: DataFrame, clusters: DataFrame, means: DataFrame, count
     lengths = side_by_side.agg(F.array(*(F.expr(f"sum(mean_{n} * mean_{n})") for n in numbers))).scalar()
     partial_sums = F.array(*(F.expr(f"sum(share * (share - 2 * mean_{n}))") for n in numbers))
     return (
-        profiles.join(side_by_side, "top_category")
+        profiles.join(splittable(side_by_side, "top_category"), "top_category")
         .groupBy("book_id")
         .agg(F.expr("sum(lines) AS lines"), partial_sums.alias("partial_sums"))
         .withColumn("lengths", lengths)

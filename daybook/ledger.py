@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.params import DEFAULTS, Params
+from daybook.sources.storage import write_tables
 from daybook.sources.tables import read_table
 
 View = TypeVar("View")
@@ -60,15 +60,20 @@ class Ledger:
             self._views[build] = build(self)
         return self._views[build]
 
-    @contextmanager
-    def sharing(self, *views: Callable[[Ledger], DataFrame]) -> Iterator[None]:
-        """Compute views once for all jobs inside the block. List a view before those built on it."""
-        shared = [build(self).persist() for build in views]
-        try:
-            yield
-        finally:
-            for frame in reversed(shared):
-                frame.unpersist()
+    def with_views(self, views: Mapping[Callable[[Ledger], DataFrame], DataFrame]) -> Ledger:
+        """A new ledger that takes some views as given, for example from tables stored earlier."""
+        ledger = Ledger(self.table, self.params)
+        ledger._views = {build.__wrapped__: rows for build, rows in views.items()}
+        return ledger
+
+    def storing(self, folder: str, *views: Callable[[Ledger], DataFrame]) -> Ledger:
+        """Write views under ``<folder>/_views`` now, and return a ledger that reads them from there.
+
+        Use this where several jobs would each repeat the same large join. Unlike a cache, the
+        tables outlive lost executors, and Spark knows their true size.
+        """
+        stored = write_tables({build.__name__: build(self) for build in views}, f"{folder}/_views")
+        return self.with_views({build: stored[build.__name__] for build in views})
 
 
 def view(build: Callable[[Ledger], View]) -> Callable[[Ledger], View]:

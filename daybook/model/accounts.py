@@ -9,7 +9,7 @@ from daybook.functions.codes import TRANSACTION_ENTITIES, transaction_kind
 from daybook.functions.dates import day_of
 from daybook.ledger import Ledger, view
 from daybook.model.books import entity_numbers
-from daybook.operators.broadcast import broadcast_if_small
+from daybook.operators.joins import broadcast_if_small
 
 # Account types. The families that go by prefix ignore case; the two full names don't.
 INVESTMENT_TYPES = r"\A(?i:BROKERAGE)"

@@ -45,11 +45,12 @@ _FINAL_SEMICOLON = re.compile(r""";(\s|--[^'"\n]*)*+\Z""")
 def publish_views(ledger: Ledger, folder: str) -> dict[str, DataFrame]:
     """Write each view as a table in ``folder``, and register it under its name in the session.
 
-    ``lines_in_base`` is made from the stored ``ledger_lines``, so the large joins run only once.
+    Views that others are built on are written first and read back, so nothing is computed twice.
     """
-    with ledger.sharing(categories.category_tree):
-        pending = {name: build(ledger) for name, build in VIEWS.items() if name != "lines_in_base"}
-        tables = write_tables(pending, folder)
+    tables = write_tables({name: VIEWS[name](ledger) for name in ("category_tree", "latest_quotes")}, folder)
+    ledger = ledger.with_views({VIEWS[name]: table for name, table in tables.items()})
+    pending = {name: build(ledger) for name, build in VIEWS.items() if name not in (*tables, "lines_in_base")}
+    tables |= write_tables(pending, folder)
     converted = lines.in_base_currency(tables["ledger_lines"], ledger)
     tables["lines_in_base"] = write_table(converted, folder, "lines_in_base")
     for name, table in tables.items():

@@ -9,8 +9,8 @@ from daybook.functions.codes import CATEGORY_KINDS, decode
 from daybook.functions.text import sorted_list
 from daybook.ledger import Ledger, view
 from daybook.model.books import entity_numbers
-from daybook.operators.broadcast import broadcast_if_small
 from daybook.operators.hierarchy import flatten_hierarchy
+from daybook.operators.joins import broadcast_if_small, splittable
 
 
 def _live_tags_of(ledger: Ledger, kind: str) -> DataFrame:
@@ -26,7 +26,7 @@ def category_nodes(ledger: Ledger) -> DataFrame:
         .withColumn("kind", F.coalesce(decode("type_code", CATEGORY_KINDS), F.lit("system")))
         .selectExpr("book_id", "tag_id AS id", "parent_id", "name", "kind", "hidden", "tax_ref_us", "tax_ref_ca")
     )
-    return flatten_hierarchy(nodes, "book_id").selectExpr(
+    return flatten_hierarchy(nodes, "book_id", drawn_from=ledger.table("ledger_tags")).selectExpr(
         "id AS category_id",
         "book_id",
         "name",
@@ -89,7 +89,7 @@ def with_tags(lines: DataFrame, ledger: Ledger) -> DataFrame:
         .groupBy("book_id", "tag_nos")
         .agg(sorted_list(F.collect_list("name"), ", ").alias("tags"))
     )
-    return lines.join(labels, ["book_id", "tag_nos"], "left")
+    return lines.join(splittable(labels, "book_id"), ["book_id", "tag_nos"], "left")
 
 
 @view

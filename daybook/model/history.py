@@ -19,7 +19,7 @@ from daybook.model.holdings import DUST_UNITS, UNITS
 from daybook.model.quotes import with_month_end_price
 from daybook.model.trades import as_trades
 from daybook.model.transactions import book_activity, entries
-from daybook.operators.broadcast import broadcast_if_small
+from daybook.operators.joins import broadcast_if_small, splittable
 from daybook.operators.running import fill_months, running_total
 from daybook.rates.convert import base_cents, with_rate_on
 
@@ -30,17 +30,15 @@ def _no_earlier_than(month: Column, since: date | None) -> Column:
     return F.greatest(month, F.lit(month_number(since))) if since else month
 
 
-def _book_months(ledger: Ledger, since: date | None) -> DataFrame:
+def _month_ends(totals: DataFrame, ledger: Ledger, books: DataFrame, since: date | None) -> DataFrame:
     """A book's history runs from its first posted transaction to its last, or to today if later."""
-    return book_activity(ledger).select(
+    spans = books.select(
         "book_id",
         _no_earlier_than(month_of("first_date"), since).alias("first_month_no"),
         _no_earlier_than(month_of("last_date"), ledger.params.today).alias("last_month_no"),
     )
-
-
-def _month_ends(totals: DataFrame) -> DataFrame:
-    months = fill_months(totals, "first_month_no", "last_month_no")
+    bounded = totals.join(broadcast_if_small(splittable(spans, "book_id"), ledger.table("books")), "book_id")
+    months = fill_months(bounded, "first_month_no", "last_month_no")
     return months.withColumns({"month": month_label(), "month_end": month_end()})
 
 
@@ -53,13 +51,9 @@ def balances_since(ledger: Ledger, since: date | None, chosen: DataFrame) -> Dat
     )
     openings = chosen.selectExpr("account_id", f"{_BEFORE_ALL_MONTHS} AS month_no", "0 AS change")
     changes = posted(monthly, ledger).select(*openings.columns).union(openings)
-    totals = (
-        running_total(changes, ["account_id"], "change", "balance")
-        .join(chosen, "account_id")
-        .join(broadcast_if_small(_book_months(ledger, since), ledger.table("books")), "book_id")
-    )
+    totals = running_total(changes, ["account_id"], "change", "balance").join(chosen, "account_id")
     return (
-        with_rate_on(_month_ends(totals), ledger, "month_end")
+        with_rate_on(_month_ends(totals, ledger, book_activity(ledger), since), ledger, "month_end")
         .withColumn("balance_base", base_cents("balance", ledger))
         .selectExpr(
             "account_id",
@@ -97,15 +91,17 @@ def position_history(ledger: Ledger) -> DataFrame:
         .groupBy("book_id", "account_id", "entity_no", "position_id", month_no)
         .agg(F.expr("sum(units) AS change"))
     )
-    changes = as_trades(monthly, ledger).where("security_id IS NOT NULL")
-    active_books = _book_months(ledger, since).join(open_accounts(ledger).select("book_id"), "book_id", "left_semi")
-    totals = (
-        running_total(changes, ["account_id", "security_id"], "change", "units")
-        .where(f"abs(units) > {DUST_UNITS}")
+    changes = (
+        as_trades(monthly, ledger)
+        .where("security_id IS NOT NULL")
         .withColumn("currency", F.coalesce("security_currency", "currency"))
-        .join(broadcast_if_small(active_books, ledger.table("books")), "book_id")
+        .groupBy("account_id", "security_id", "month_no", "book_id", "currency")
+        .agg(F.expr("sum(change) AS change"))
     )
-    priced = with_rate_on(with_month_end_price(_month_ends(totals), ledger), ledger, "month_end")
+    totals = running_total(changes, ["account_id", "security_id"], "change", "units")
+    active_books = book_activity(ledger).join(open_accounts(ledger).select("book_id").distinct(), "book_id")
+    months = _month_ends(totals.where(f"abs(units) > {DUST_UNITS}"), ledger, active_books, since)
+    priced = with_rate_on(with_month_end_price(months, ledger), ledger, "month_end")
     return priced.withColumn("value_base", convert(F.expr(f"CAST(units AS {UNITS}) * price"))).selectExpr(
         "account_id", "security_id", "month", "book_id", "currency", "units", "price", "value_base"
     )

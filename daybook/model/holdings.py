@@ -37,8 +37,8 @@ def described(positions: DataFrame, ledger: Ledger) -> DataFrame:
     """Keep the positions whose account and security are live, adding names, ``closed`` and ``currency``."""
     holders = ledger.live("accounts").selectExpr("account_id", "name AS account", "closed", "currency")
     return (
-        positions.join(holders, "account_id")
-        .join(security_lookup(ledger), "security_id")
+        positions.join(security_lookup(ledger), "security_id")
+        .join(holders, "account_id")
         .withColumn("currency", F.coalesce("security_currency", "currency"))
     )
 

@@ -14,8 +14,8 @@ from daybook.model.accounts import posted
 from daybook.model.books import base_currencies
 from daybook.model.categories import with_category, with_tags
 from daybook.model.transactions import entries, with_payee
-from daybook.model.transfers import resolve_transfers
-from daybook.operators.broadcast import broadcast_if_small
+from daybook.model.transfers import with_transfer_account
+from daybook.operators.joins import broadcast_if_small, splittable
 from daybook.rates.convert import base_cents, only_spot_rates, with_rate_into_own_base, with_rate_on
 
 _LINE_COLUMNS = (
@@ -57,7 +57,7 @@ def posted_lines(ledger: Ledger) -> DataFrame:
     return on_posted_transaction(ledger.live("split_lines"), ledger)
 
 
-def reportable(lines: DataFrame, period: tuple[date | None, date] | None = None) -> DataFrame:
+def reportable(lines: DataFrame, period: tuple[date, date] | None = None) -> DataFrame:
     """The lines that count as spending or income: no transfers, and none left out of reports."""
     counted = lines.where("NOT is_transfer AND excluded = 0")
     return counted.where(dated(*period)) if period else counted
@@ -74,10 +74,29 @@ def converted_lines(ledger: Ledger) -> DataFrame:
     return with_base_amount(posted_lines(ledger), ledger)
 
 
+@view
+def period_lines(ledger: Ledger) -> DataFrame:
+    """The converted lines that the period's spending and income reports count, with the columns they use."""
+    return reportable(converted_lines(ledger), ledger.params.period).selectExpr(
+        "line_id",
+        "book_id",
+        "txn_date",
+        "month_no",
+        "kind",
+        "account",
+        "payee_id",
+        "category_id",
+        "amount",
+        "currency",
+        "amount_base",
+        "note",
+    )
+
+
 def with_home_amount(lines: DataFrame, ledger: Ledger) -> DataFrame:
     """Add each book's own ``base_currency``, and ``amount_home`` in it, to lines of the period."""
     bases = base_currencies(ledger)
-    at_home = lines.join(broadcast_if_small(bases, ledger.table("books")), "book_id")
+    at_home = lines.join(broadcast_if_small(splittable(bases, "book_id"), ledger.table("books")), "book_id")
     rated = with_rate_into_own_base(at_home, ledger, "txn_date", bases)
     return rated.withColumn("amount_home", convert_to_cents("amount", derived_rate=True))
 
@@ -85,7 +104,8 @@ def with_home_amount(lines: DataFrame, ledger: Ledger) -> DataFrame:
 @view
 def transfer_lines(ledger: Ledger) -> DataFrame:
     """Posted transfer legs with the account on their other side, where it can be found."""
-    return on_posted_transaction(resolve_transfers(ledger.live("split_lines"), ledger), ledger)
+    legs = ledger.live("split_lines").where("transfer_ref IS NOT NULL")
+    return on_posted_transaction(with_transfer_account(legs, ledger), ledger)
 
 
 def transfer_counterparts(ledger: Ledger) -> DataFrame:
@@ -111,17 +131,13 @@ def split_tags(ledger: Ledger) -> DataFrame:
 def ledger_lines(ledger: Ledger) -> DataFrame:
     """One wide row per posted line: its transaction, category, transfer account and tags.
 
-    Most lines are neither transfers nor tagged. They go round those joins, where they would
+    Most lines are neither transfers nor tagged. They bypass those joins, where they would
     all share one null key.
     """
     lines = ledger.live("split_lines")
     is_plain = F.expr("transfer_ref IS NULL AND (size(tag_nos) > 0) IS NOT TRUE")
-    annotated = with_tags(lines.where(~is_plain), ledger)
-    resolved = (
-        resolve_transfers(annotated, ledger)
-        .unionByName(annotated.where("transfer_ref IS NULL"), allowMissingColumns=True)
-        .unionByName(lines.where(is_plain), allowMissingColumns=True)
-    )
+    annotated = with_transfer_account(with_tags(lines.where(~is_plain), ledger), ledger)
+    resolved = annotated.unionByName(lines.where(is_plain), allowMissingColumns=True)
     return with_category(with_payee(on_posted_transaction(resolved, ledger), ledger), ledger).selectExpr(
         *_LINE_COLUMNS, "transfer_account_id", "transfer_account", "tags", "status", "excluded"
     )

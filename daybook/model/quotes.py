@@ -19,7 +19,8 @@ def securities(ledger: Ledger) -> DataFrame:
 @view
 def priced_quotes(ledger: Ledger) -> DataFrame:
     """Live quotes that have a price, with their ``quote_date``."""
-    return ledger.live("security_quotes").where("close_price IS NOT NULL").withColumn("quote_date", day_of("quote_secs"))
+    quotes = ledger.live("security_quotes").where("close_price IS NOT NULL")
+    return quotes.withColumn("quote_date", day_of("quote_secs"))
 
 
 @view

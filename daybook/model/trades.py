@@ -10,7 +10,7 @@ from daybook.ledger import Ledger, view
 from daybook.model.accounts import in_live_account, posted
 from daybook.model.holdings import security_lookup
 from daybook.model.transactions import entries
-from daybook.operators.broadcast import broadcast_if_small
+from daybook.operators.joins import broadcast_if_small
 from daybook.operators.ranking import top_k
 from daybook.rates.convert import with_rate_on
 

@@ -7,7 +7,7 @@ repeat within a book. Each is settled on its lowest id before the join, so no le
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.ledger import Ledger
@@ -16,40 +16,50 @@ LEADING_NUMBER = r"\A[0-9]+"
 NAME_PADDING = " \t"
 
 
-def resolve_transfers(lines: DataFrame, ledger: Ledger) -> DataFrame:
-    """The transfer legs among ``lines``, with ``ref_kind``, ``transfer_account_id`` and ``transfer_account``."""
+def with_transfer_account(lines: DataFrame, ledger: Ledger) -> DataFrame:
+    """Add ``ref_kind``, and ``transfer_account_id`` and ``transfer_account`` where they can be found."""
     is_number = F.col("transfer_ref").rlike(LEADING_NUMBER)
-    return _by_number(lines.where(is_number), ledger).unionByName(_by_name(lines.where(~is_number), ledger))
+    name = F.btrim("transfer_ref", F.lit(NAME_PADDING))
+    keys = {
+        "ref_kind": F.when(is_number, "number").when(~is_number, "name"),
+        "target": F.when(is_number, _quoted_number().cast("string")).otherwise(name),
+    }
+    targets = _numbered_lines(ledger).unionByName(_named_accounts(ledger))
+    return lines.withColumns(keys).join(targets, ["book_id", *keys], "left").drop("target")
 
 
-def _by_number(legs: DataFrame, ledger: Ledger) -> DataFrame:
-    """The other leg must be live, but its transaction and account need not be."""
-    numbered = (
-        ledger.live("split_lines")
-        .groupBy("book_id", F.expr("external_no AS other_no"))
-        .agg(F.expr("min_by(txn_id, line_id) AS other_txn_id"))
-    )
-    homes = ledger.table("txns").selectExpr("txn_id AS other_txn_id", "account_id AS transfer_account_id")
-    names = ledger.table("accounts").selectExpr("account_id AS transfer_account_id", "name AS transfer_account")
-    other_no = F.regexp_extract("transfer_ref", LEADING_NUMBER, 0).try_cast("bigint")
-    return (
-        legs.withColumns({"ref_kind": F.lit("number"), "other_no": other_no})
-        .join(numbered, ["book_id", "other_no"], "left")
-        .join(homes, "other_txn_id", "left")
-        .join(names, "transfer_account_id", "left")
-        .drop("other_no", "other_txn_id")
-    )
+def _quoted_number() -> Column:
+    return F.regexp_extract("transfer_ref", LEADING_NUMBER, 0).try_cast("bigint")
+
 
+def _numbered_lines(ledger: Ledger) -> DataFrame:
+    """The account behind each number that some leg quotes.
 
-def _by_name(legs: DataFrame, ledger: Ledger) -> DataFrame:
-    named = (
-        ledger.live("accounts")
-        .groupBy("book_id", "name")
-        .agg(F.expr("min(account_id) AS transfer_account_id"))
-        .selectExpr("book_id", "name AS other_name", "transfer_account_id", "name AS transfer_account")
+    Every live line offers its own number and asks for the one it quotes. One aggregate matches
+    the two, so only the few lines that were asked for go on to the joins. The transaction and the
+    account of such a line need not be live.
+    """
+    lines = ledger.live("split_lines")
+    offers = lines.selectExpr("book_id", "external_no AS number", "line_id", "txn_id")
+    asks = lines.where("transfer_ref IS NOT NULL").select("book_id", _quoted_number().alias("number"))
+    matched = (
+        offers.unionByName(asks, allowMissingColumns=True)
+        .groupBy("book_id", "number")
+        .agg(F.expr("min_by(txn_id, line_id) AS txn_id"), F.expr("bool_or(line_id IS NULL) AS asked"))
+        .where("asked")
     )
     return (
-        legs.withColumns({"ref_kind": F.lit("name"), "other_name": F.btrim("transfer_ref", F.lit(NAME_PADDING))})
-        .join(named, ["book_id", "other_name"], "left")
-        .drop("other_name")
+        matched.join(ledger.table("txns").select("txn_id", "account_id"), "txn_id")
+        .join(ledger.table("accounts").select("account_id", "name"), "account_id", "left")
+        .selectExpr(*_target("number", "string(number)"))
     )
+
+
+def _named_accounts(ledger: Ledger) -> DataFrame:
+    lowest = ledger.live("accounts").groupBy("book_id", "name").agg(F.expr("min(account_id) AS account_id"))
+    return lowest.selectExpr(*_target("name", "name"))
+
+
+def _target(kind: str, key: str) -> tuple[str, ...]:
+    found = ("account_id AS transfer_account_id", "name AS transfer_account")
+    return ("book_id", f"'{kind}' AS ref_kind", f"{key} AS target", *found)

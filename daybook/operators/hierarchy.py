@@ -15,12 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.text import PATH_SEPARATOR
+from daybook.operators.joins import splittable
 from daybook.sources.storage import checkpoint
 
 NODES_PER_ARRAY = 2_000
 
 
-def flatten_hierarchy(nodes: DataFrame, forest: str, nodes_per_array: int = NODES_PER_ARRAY) -> DataFrame:
+def flatten_hierarchy(
+    nodes: DataFrame, forest: str, nodes_per_array: int = NODES_PER_ARRAY, drawn_from: DataFrame | None = None
+) -> DataFrame:
     """Add ``path`` and ``lineage``, the names and the ids from the root down to each node.
 
     A root is a node whose parent is not among the nodes. A path is null if any name on it is.
@@ -29,10 +32,13 @@ def flatten_hierarchy(nodes: DataFrame, forest: str, nodes_per_array: int = NODE
         nodes: ``id``, ``parent_id`` and ``name``, with any other columns.
         forest: The column within which ids are unique and links stay.
         nodes_per_array: The size up to which a forest is handled in one piece.
+        drawn_from: A table that holds all the nodes among its rows and is cheaper to count.
     """
-    large = nodes.groupBy(forest).count().where(f"count > {nodes_per_array}").select(forest)
+    sizes = (nodes if drawn_from is None else drawn_from).groupBy(forest).count()
+    large = sizes.where(f"count > {nodes_per_array}")
     if large.isEmpty():
         return _hop_within_arrays(nodes, forest)
+    large = splittable(large.select(forest), forest)
     return _hop_within_arrays(nodes.join(large, forest, "left_anti"), forest).unionByName(
         _hop_by_joins(nodes.join(large, forest, "left_semi"), forest)
     )

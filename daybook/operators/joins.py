@@ -1,11 +1,9 @@
-"""Broadcast hints, each behind a check of size.
-
-Without the hint a join shuffles both sides, and adaptive execution splits its hot keys.
-"""
+"""Prepare the lookup side of a join: broadcast it if it is small, and keep hot keys splittable if not."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def stored_bytes(table: DataFrame) -> int:
@@ -18,6 +16,17 @@ def broadcast_if_small(lookup: DataFrame, source: DataFrame) -> DataFrame:
 
     Spark sizes a join as the product of its sides, so it would never broadcast a lookup that
     was put together by joins. This applies the session's threshold to the table behind it.
+    Above the threshold both sides are shuffled, and adaptive execution splits the hot keys.
     """
     threshold = source.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return lookup.hint("broadcast") if stored_bytes(source) <= threshold else lookup
+
+
+def splittable(lookup: DataFrame, *keys: str) -> DataFrame:
+    """Let a join to this lookup spread a hot key over many tasks, though the lookup was grouped by ``keys``.
+
+    Adaptive execution splits a key only if both sides come straight out of a shuffle. Spark skips
+    that shuffle for a side already partitioned by the keys, and all the other side's rows for one
+    key then meet in one task. Recomputing the keys as themselves brings the shuffle back.
+    """
+    return lookup.withColumns({key: F.expr(f"greatest({key}, {key})") for key in keys})

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.functions.money import as_doubles
 from daybook.learning import categories, forecast, peer_groups
 from daybook.ledger import Ledger
+from daybook.model.categories import category_tree
 from daybook.params import DEFAULTS, Params, shift_months
+from daybook.reports.payee_variants import keyed_payees
 from daybook.sources.storage import output_folder, write_table
 
 
@@ -18,8 +20,8 @@ def suggest_categories(
 
     Writes the ``model``, the ``suggestions`` and their ``accuracy`` on the test. No line is changed.
     """
-    ledger = Ledger.open(spark, data_dir, params)
     folder = output_folder(spark, output_dir, "category_suggestions")
+    ledger = Ledger.open(spark, data_dir, params).storing(folder, category_tree, keyed_payees)
     test_from = shift_months(params.today, -test_months)
     model = write_table(categories.train(ledger, before=test_from), folder, "model")
     scored = categories.suggest(categories.lines_to_score(ledger, test_from), ledger, model)

@@ -7,15 +7,12 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.functions.dates import dated
 from daybook.functions.money import as_doubles
-from daybook.ledger import Ledger, view
+from daybook.ledger import Ledger
 from daybook.model import catalog
-from daybook.model.categories import with_category
-from daybook.model.lines import converted_lines
-from daybook.model.transactions import with_payee
 from daybook.params import DEFAULTS, Params
 from daybook.reports.digest import write_digest
+from daybook.reports.lookups import line_listing
 from daybook.sources import exports
 from daybook.sources.storage import output_folder, run_together
 
@@ -65,23 +62,13 @@ def adhoc_ledger_sql(
     return as_doubles(catalog.run_sql(spark, ledger, query or FLOWS_BY_INSTITUTION))
 
 
-@view
-def _line_report(ledger: Ledger) -> DataFrame:
-    lines = converted_lines(ledger).where(dated(*ledger.params.period))
-    return with_category(with_payee(lines, ledger), ledger).selectExpr(
-        "line_id", "book_id", "txn_date", "account", "payee", "category", "amount", "currency", "amount_base", "note"
-    )
-
-
 def report_export(
     spark: SparkSession, data_dir: str, params: Params = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Export the period's lines as ``csv`` and as ``json``, and return both exports as read back."""
-    ledger = Ledger.open(spark, data_dir, params)
     folder = output_folder(spark, output_dir, "export")
-    report = _line_report(ledger)
-    with ledger.sharing(_line_report):
-        run_together(spark, {name: partial(exports.export_report, report, folder, name) for name in exports.OPTIONS})
+    report = line_listing(Ledger.open(spark, data_dir, params).storing(folder, line_listing))
+    run_together(spark, {name: partial(exports.export_report, report, folder, name) for name in exports.OPTIONS})
     csv, json = (
         exports.read_export(spark, folder, name, report.schema).selectExpr(f"'{name}' AS file_format", "*")
         for name in exports.OPTIONS

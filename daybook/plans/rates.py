@@ -101,12 +101,12 @@ def rate_sync(
     Writes the new ``rate_cache``, the full ``rate_table``, the ``choices`` made, and the currencies
     ``left_behind`` with a stale series or none. The inputs are only read, so a rerun is safe.
     """
-    ledger = _quoted_into_base(spark, data_dir, params)
+    sync.check_providers(providers)
     folder = output_folder(spark, output_dir, "rates")
-    with ledger.sharing(sync.candidate_series):
-        choices = write_table(sync.choose_series(ledger, providers), folder, "choices")
-        results = {"rate_cache": sync.refreshed_cache(ledger, choices), "left_behind": sync.left_behind(choices, params)}
-        cache = write_tables(results, folder)["rate_cache"]
+    ledger = _quoted_into_base(spark, data_dir, params).storing(folder, sync.candidate_series, sync.needed_currencies)
+    choices = write_table(sync.choose_series(ledger, providers), folder, "choices")
+    results = {"rate_cache": sync.refreshed_cache(ledger, choices), "left_behind": sync.left_behind(choices, params)}
+    cache = write_tables(results, folder)["rate_cache"]
     return table.coverage(write_table(table.rate_table(ledger.with_tables(fx_rates=cache)), folder, "rate_table"))
 
 

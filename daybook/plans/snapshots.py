@@ -46,8 +46,8 @@ def decode_raw(
     layout = {table: columns} if columns else core_tables(table)
     folder = output_folder(spark, output_dir, "raw_table")
     raw = RawTables.unpack(_uploads(spark, data_dir, snapshot_dir), f"{folder}/unpacked", layout)
-    times = [name for name, kind in raw.table(table).dtypes if kind == "double" and name.endswith(("DATE", "TIMESTAMP"))]
-    return raw.live(table, times)
+    doubles = [name for name, kind in raw.table(table).dtypes if kind == "double"]
+    return raw.live(table, times=[name for name in doubles if name.endswith(("DATE", "TIMESTAMP"))])
 
 
 def store_transactions_merge(

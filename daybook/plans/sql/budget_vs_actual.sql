@@ -9,4 +9,5 @@ WITH planned AS (
 )
 SELECT planned.*, coalesce(spent, 0) AS actual, target - actual AS remaining
 FROM planned
-LEFT JOIN (SELECT category_id, month, sum(-amount_home) AS spent FROM home_expenses GROUP BY ALL) USING (category_id, month)
+LEFT JOIN (SELECT category_id, month, sum(-amount_home) AS spent FROM home_expenses GROUP BY ALL)
+    USING (category_id, month)

@@ -4,6 +4,7 @@ SELECT position_id, book_id, account_id, account, security_id, security, ticker,
        units, price, price_date, round(units * price, 2) AS value, cost_basis,
        round(units * price - cost_basis, 2) AS unrealized_gain, fx_rate, round(value * exact_rate, 2) AS value_base
 FROM live_positions
-JOIN (SELECT position_id, sum(units) AS units, sum(cost_basis) AS cost_basis FROM live_lots GROUP BY ALL) USING (position_id)
+JOIN (SELECT position_id, sum(units) AS units, sum(cost_basis) AS cost_basis FROM live_lots GROUP BY ALL)
+    USING (position_id)
 LEFT JOIN latest_usd_rates USING (currency)
 WHERE closed = 0 AND abs(units) > 0.000001

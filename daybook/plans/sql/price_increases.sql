@@ -1,7 +1,8 @@
 -- uses: period_charges
 -- doubles: previous_avg_amount latest_amount increase_pct
 SELECT book_id, payee, currency, charges, round(cadence)::INT AS every_days, previous_date,
-       round(list_avg(earlier)::DECIMAL(38, 8), 2) AS previous_avg_amount, latest_date, round(latest, 2) AS latest_amount,
+       round(list_avg(earlier)::DECIMAL(38, 8), 2) AS previous_avg_amount, latest_date,
+       round(latest, 2) AS latest_amount,
        round((100 * (latest / list_avg(earlier) - 1))::DECIMAL(38, 9), 1) AS increase_pct
 FROM (
     SELECT book_id, payee, currency, count(*) AS charges, (max(txn_date) - min(txn_date)) / (charges - 1) AS cadence,

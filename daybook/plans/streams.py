@@ -36,11 +36,10 @@ def stream_monthly_spending(
     spark: SparkSession, data_dir: str, params: Params = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Monthly spending per book and top-level category, kept as split lines arrive."""
-    ledger = Ledger.open(spark, data_dir, params)
     folder = output_folder(spark, output_dir, "monthly_spending")
+    ledger = Ledger.open(spark, data_dir, params).storing(folder, category_tree)
     lines = backfill(spark, data_dir, "split_lines", folder)
-    with ledger.sharing(category_tree):
-        return as_doubles(live_tables.monthly_spending(lines, ledger, folder).catch_up())
+    return as_doubles(live_tables.monthly_spending(lines, ledger, folder).catch_up())
 
 
 def stream_account_balances(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

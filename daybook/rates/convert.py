@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from daybook.functions.money import convert_to_cents
 from daybook.ledger import Ledger, view
 from daybook.operators.asof import Calendar, as_of_join
-from daybook.operators.broadcast import stored_bytes
+from daybook.operators.joins import stored_bytes
 from daybook.params import shift_months
 from daybook.rates.table import PAIR, SPOT_SOURCES, rate_table
 from daybook.sources.storage import checkpoint

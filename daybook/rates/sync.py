@@ -46,6 +46,12 @@ def required_pairs(ledger: Ledger) -> DataFrame:
     )
 
 
+@view
+def needed_currencies(ledger: Ledger) -> DataFrame:
+    """The currencies that any book needs a series for."""
+    return foreign_currencies(ledger).select("currency").distinct()
+
+
 @view
 def candidate_series(ledger: Ledger) -> DataFrame:
     """Every series on offer into the base currency: the newest fetch of each file, and the cache."""
@@ -60,47 +66,49 @@ def choose_series(ledger: Ledger, providers: Mapping[str, str]) -> DataFrame:
 
     Args:
         providers: The provider setting of each currency that doesn't use the default.
-
-    Raises:
-        ValueError: A setting names no known provider.
     """
     setting = _provider_setting(providers)
     best = (
         coverage(candidate_series(ledger), by=("from_ccy", "provider", "reversed"))
         .withColumnRenamed("from_ccy", "currency")
-        .withColumn("preference", _preference(setting, ledger.params))
+        .withColumn("setting", setting)
+        .withColumn("preference", _preference(ledger.params))
         .where("preference IS NOT NULL")
         .groupBy("currency")
         .agg(F.expr("min(struct(preference, reversed, provider, first_date, last_date, days)) AS best"))
     )
     choice = F.when(setting == SPOT, SPOT).otherwise(F.coalesce("best.provider", F.lit(NO_SERIES)))
     return (
-        foreign_currencies(ledger)
-        .select("currency")
-        .distinct()
+        needed_currencies(ledger)
         .join(best, "currency", "left")
         .select("currency", choice.alias("choice"), "best.first_date", "best.last_date", "best.days", "best.reversed")
     )
 
 
-def _provider_setting(providers: Mapping[str, str]) -> Column:
-    setting = F.lit(DEFAULT_PROVIDER)
+def check_providers(providers: Mapping[str, str]) -> None:
+    """Raise ``ValueError`` for a setting that names no known provider."""
     for currency, provider in providers.items():
         if provider not in PREFERENCES:
             raise ValueError(f"unknown provider {provider!r} for {currency}; use one of {', '.join(PREFERENCES)}")
+
+
+def _provider_setting(providers: Mapping[str, str]) -> Column:
+    check_providers(providers)
+    setting = F.lit(DEFAULT_PROVIDER)
+    for currency, provider in providers.items():
         setting = F.when(F.col("currency") == currency.upper(), provider).otherwise(setting)
     return setting
 
 
-def _preference(setting: Column, params: Params) -> Column:
-    """A series' place in its currency's preferences; null if that setting never takes it."""
-    fresh = F.col("last_date") >= params.stale_before
-    places = [
-        F.when((setting == name) & (F.col("provider") == provider) & (fresh | (not must_be_fresh)), place)
+def _preference(params: Params) -> Column:
+    """A series' place in the preferences of its currency's ``setting``; null if that never takes it."""
+    fresh = f"AND last_date >= DATE '{params.stale_before}'"
+    places = (
+        f"WHEN setting = '{name}' AND provider = '{provider}' {fresh if must_be_fresh else ''} THEN {place}"
         for name, preferences in PREFERENCES.items()
         for place, (provider, must_be_fresh) in enumerate(preferences)
-    ]
-    return F.coalesce(*places)
+    )
+    return F.expr(f"CASE {' '.join(places)} END")
 
 
 def refreshed_cache(ledger: Ledger, choices: DataFrame) -> DataFrame:

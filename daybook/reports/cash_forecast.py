@@ -66,9 +66,11 @@ def projected_balances(ledger: Ledger, months: int = 6) -> DataFrame:
     Amounts are in the account's currency. ``overdrawn`` marks a balance below zero in an account
     that is not a liability.
     """
+    if months < 1:
+        raise ValueError(f"months must be at least 1, not {months}")
     today = ledger.params.today
     horizon = shift_months(today.replace(day=1), months + 1) - timedelta(days=1)
-    due = due_dates(schedules(ledger), min(today + timedelta(days=1), horizon), horizon).where(F.col("due_date") > today)
+    due = due_dates(schedules(ledger), today + timedelta(days=1), horizon)
     calendar = f"explode(sequence({month_number(today)}, {month_number(horizon)})) AS month_no"
     parts = (
         open_accounts(ledger)
@@ -87,6 +89,15 @@ def projected_balances(ledger: Ledger, months: int = 6) -> DataFrame:
         .join(open_accounts(ledger), "account_id")
         .withColumns({"month": month_label(), "overdrawn": F.expr("balance < 0 AND NOT is_liability")})
         .selectExpr(
-            "account_id", "month", "book_id", "account", "currency", "entries", "inflow", "outflow", "balance", "overdrawn"
+            "account_id",
+            "month",
+            "book_id",
+            "account",
+            "currency",
+            "entries",
+            "inflow",
+            "outflow",
+            "balance",
+            "overdrawn",
         )
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from daybook.ledger import Ledger
 from daybook.model.books import all_books
 from daybook.model.categories import category_tree
-from daybook.model.lines import converted_lines
+from daybook.model.lines import period_lines
 from daybook.model.quotes import latest_quotes
 from daybook.params import Params
 from daybook.reports import investments, net_worth, quality, recurring, spending
@@ -29,8 +29,8 @@ REPORTS = {
 
 def write_digest(ledger: Ledger, folder: str) -> DataFrame:
     """Write the reports and the ``digest`` of them, each stating its period and currency, and return it."""
-    with ledger.sharing(category_tree, latest_quotes, converted_lines):
-        stored = write_tables({name: _stamped(build(ledger), ledger.params) for name, build in REPORTS.items()}, folder)
+    ledger = ledger.storing(folder, period_lines, category_tree, latest_quotes)
+    stored = write_tables({name: _stamped(build(ledger), ledger.params) for name, build in REPORTS.items()}, folder)
     headlines = digest(ledger, stored)
     return write_table(_stamped(headlines, ledger.params), folder, "digest").selectExpr(*headlines.columns)
 

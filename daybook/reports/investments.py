@@ -11,6 +11,7 @@ from daybook.ledger import Ledger
 from daybook.model.holdings import DUST_UNITS, described, holdings
 from daybook.model.quotes import with_latest_price
 from daybook.model.trades import INCOME_ACTIONS, trades, with_action
+from daybook.operators.joins import splittable
 from daybook.operators.ranking import group_total, top_k
 
 UNKNOWN_ASSET_CLASS = "Unknown"
@@ -25,7 +26,7 @@ def portfolio(ledger: Ledger) -> DataFrame:
         "weight_pct": percent("value_base", "book_total"),
     }
     return (
-        held.join(totals, "book_id")
+        held.join(splittable(totals, "book_id"), "book_id")
         .withColumns(percentages)
         .selectExpr(
             "position_id",

@@ -8,17 +8,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.dates import month_label
+from daybook.functions.dates import dated, month_label
 from daybook.functions.money import whole
 from daybook.functions.text import loosely_matches
-from daybook.ledger import Ledger
+from daybook.ledger import Ledger, view
 from daybook.model.accounts import accounts
 from daybook.model.categories import budget_targets, category_tree, in_category, user_tags, with_category
 from daybook.model.history import balances_since
 from daybook.model.holdings import holdings
-from daybook.model.lines import converted_lines, lines_with_tags, reportable, transfer_lines, with_base_amount
+from daybook.model.lines import (
+    converted_lines,
+    lines_with_tags,
+    period_lines,
+    reportable,
+    transfer_lines,
+    with_base_amount,
+)
 from daybook.model.trades import DIVIDEND, trades, with_action
 from daybook.model.transactions import payees, with_payee
+from daybook.operators.joins import splittable
 from daybook.rates.convert import base_cents
 from daybook.reports.spending import category_totals
 
@@ -36,7 +44,7 @@ def match_names(ledger: Ledger, search: str) -> DataFrame:
 
 def category_spend_by_month(ledger: Ledger, search: str) -> DataFrame:
     """The period's monthly cash outflow in categories of any kind whose path matches."""
-    lines = reportable(converted_lines(ledger), ledger.params.period).where("kind = 'cashflow'")
+    lines = period_lines(ledger).where("kind = 'cashflow'")
     return (
         in_category(category_totals(lines, "month_no"), ledger, loosely_matches("category", search))
         .groupBy("book_id", "month_no")
@@ -55,6 +63,15 @@ def income_by_category_year(ledger: Ledger) -> DataFrame:
     )
 
 
+@view
+def line_listing(ledger: Ledger) -> DataFrame:
+    """Every posted line of the period, transfers and excluded ones too, as it is handed to other tools."""
+    lines = converted_lines(ledger).where(dated(*ledger.params.period))
+    return with_category(with_payee(lines, ledger), ledger).selectExpr(
+        "line_id", "book_id", "txn_date", "account", "payee", "category", "amount", "currency", "amount_base", "note"
+    )
+
+
 def tagged_lines(ledger: Ledger, search: str) -> DataFrame:
     """Lines of any date whose list of tags matches."""
     lines = with_base_amount(lines_with_tags(ledger).where(loosely_matches("tags", search)), ledger)
@@ -93,7 +110,8 @@ def ticker_dividends(ledger: Ledger, ticker: str) -> DataFrame:
     """Every dividend of exactly this ticker at its day's rate, listed once for each of its lines."""
     payments = with_action(trades(ledger).where(F.col("ticker") == ticker), ledger).where(F.col("action") == DIVIDEND)
     return (
-        payments.join(ledger.live("split_lines").select("txn_id", "line_id"), "txn_id")
+        splittable(payments, "txn_id")
+        .join(ledger.live("split_lines").select("txn_id", "line_id"), "txn_id")
         .withColumn("amount_base", base_cents("amount", ledger))
         .selectExpr("line_id", "txn_id", "book_id", "txn_date", "account", "amount", "currency", "amount_base")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.ledger import Ledger, view
+from daybook.operators.joins import splittable
 
 # Words that banks put before a name.
 BANK_PREFIXES = (
@@ -46,7 +47,7 @@ def bare_name(name: Column) -> Column:
 
 @view
 def keyed_payees(ledger: Ledger) -> DataFrame:
-    """All payees with their ``bare`` name and its ``name_key``, which is null for a blank name.
+    """All payees with their ``bare`` name and its ``name_key``, which is empty for a blank or missing name.
 
     Case, spacing and punctuation are no part of the key, except in a name that has nothing else.
     """
@@ -54,7 +55,7 @@ def keyed_payees(ledger: Ledger) -> DataFrame:
         ledger.table("payees")
         .withColumn("bare", bare_name(F.col("name")))
         .withColumn("letters", F.lower(F.regexp_replace("bare", r"[^\p{L}\p{M}\p{N}]+", "")))
-        .withColumn("name_key", F.expr("CASE WHEN letters != '' THEN letters WHEN bare != '' THEN bare END"))
+        .withColumn("name_key", F.expr("coalesce(if(letters != '', letters, bare), '')"))
     )
 
 
@@ -76,14 +77,14 @@ def payee_variants(ledger: Ledger) -> DataFrame:
             F.expr("sum(uses) AS variants"),
         )
     )
-    return payees.join(groups, ["book_id", "name_key"], "left").selectExpr(
+    return payees.join(splittable(groups, "book_id"), ["book_id", "name_key"]).selectExpr(
         "payee_id",
         "book_id",
         "name",
         "name_key",
-        "coalesce(group_id, payee_id) AS group_id",
-        "coalesce(merged_name, name) AS merged_name",
-        "coalesce(variants, 1) AS variants",
+        "if(name_key = '', payee_id, group_id) AS group_id",
+        "if(name_key = '', name, merged_name) AS merged_name",
+        "if(name_key = '', 1, variants) AS variants",
     )
 
 

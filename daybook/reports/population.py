@@ -65,4 +65,5 @@ def distinct_payees_by_month(ledger: Ledger) -> DataFrame:
 def frequent_payees(ledger: Ledger, one_in: int = 500) -> DataFrame:
     """The names on at least one in ``one_in`` of all expense lines that have a payee, counted exactly."""
     counts = _lines_per_payee(ledger).where("payee IS NOT NULL").groupBy("payee").agg(F.expr("sum(lines) AS lines"))
-    return counts.withColumn("total_lines", counts.agg(F.sum("lines")).scalar()).where(f"lines * {one_in} >= total_lines")
+    total = counts.agg(F.sum("lines")).scalar()
+    return counts.withColumn("total_lines", total).where(f"lines * {one_in} >= total_lines")

@@ -16,10 +16,11 @@ from daybook.model.accounts import in_live_account, open_accounts
 from daybook.model.books import all_books
 from daybook.model.categories import with_category
 from daybook.model.holdings import UNITS, described, foreign_currencies, lot_total, priced_positions
-from daybook.model.lines import converted_lines, reportable, transfer_lines
+from daybook.model.lines import period_lines, posted_lines, transfer_lines
 from daybook.model.transactions import account_activity, entries, with_payee
+from daybook.operators.joins import splittable
 from daybook.operators.ranking import top_k
-from daybook.rates.convert import rates_into_base
+from daybook.rates.convert import rates_into_base, with_latest_rate
 from daybook.rates.table import PAIR, coverage
 
 UNCATEGORIZED = "category_id IS NULL OR category_leaf = 'Uncategorized'"
@@ -33,7 +34,7 @@ NEVER = date(1900, 1, 1)
 
 
 def _cash_flow_lines(ledger: Ledger) -> DataFrame:
-    return reportable(converted_lines(ledger), ledger.params.period).where("kind = 'cashflow'")
+    return period_lines(ledger).where("kind = 'cashflow'")
 
 
 def uncategorized_lines(ledger: Ledger, k: int = 50) -> DataFrame:
@@ -74,7 +75,16 @@ def possible_duplicates(ledger: Ledger, k: int = 50) -> DataFrame:
     """Each book's ``k`` duplicate groups with the largest amounts."""
     sized = duplicate_groups(ledger).withColumn("size", F.abs("amount"))
     return top_k(sized, ["book_id"], [F.desc_nulls_last("size"), "first_txn_id"], k).selectExpr(
-        "first_txn_id", "book_id", "account_id", "account", "txn_date", "payee", "amount", "currency", "copies", "statuses"
+        "first_txn_id",
+        "book_id",
+        "account_id",
+        "account",
+        "txn_date",
+        "payee",
+        "amount",
+        "currency",
+        "copies",
+        "statuses",
     )
 
 
@@ -137,7 +147,9 @@ def unpriced_holdings(ledger: Ledger) -> DataFrame:
     return (
         priced_positions(ledger)
         .where(F.col("price").isNull() | (F.col("price_date") < ledger.params.stale_before))
-        .selectExpr("position_id", "book_id", "account", "security", "ticker", "units", "price", "price_date", "currency")
+        .selectExpr(
+            "position_id", "book_id", "account", "security", "ticker", "units", "price", "price_date", "currency"
+        )
     )
 
 
@@ -175,7 +187,7 @@ def missing_rates(ledger: Ledger) -> DataFrame:
     state = F.when(last.isNull(), "no rates").when(last < ledger.params.stale_before, "stale").otherwise("ok")
     return (
         foreign_currencies(ledger)
-        .join(series, "currency", "left")
+        .join(splittable(series, "currency"), "currency", "left")
         .withColumns({"base": F.lit(ledger.params.base), "state": state})
         .selectExpr("book_id", "currency", "base", "first_rate", "last_rate", "days", "state")
     )
@@ -192,25 +204,32 @@ def stale_pair_count(ledger: Ledger) -> Column:
 
 
 def lines_without_rate(ledger: Ledger) -> DataFrame:
-    """Posted lines of any date that have no base amount, and so are missing from every total."""
-    return converted_lines(ledger).where("amount IS NULL OR fx_rate IS NULL")
+    """Posted lines of any date that have no base amount, and so are missing from every total.
+
+    A currency with any rate has one for every day, so the latest rate tells as much as an as-of join.
+    """
+    return with_latest_rate(posted_lines(ledger), ledger).where("amount IS NULL OR fx_rate IS NULL")
 
 
 def summary(ledger: Ledger) -> DataFrame:
     """The full count ``n`` of each kind of problem in every book, zeros included."""
     lines_per_category = _cash_flow_lines(ledger).groupBy("category_id", "book_id").count()
-    each = F.lit(1)
+    uncategorized = with_category(lines_per_category, ledger).where(UNCATEGORIZED)
     checks = {
-        "uncategorized lines (period)": (with_category(lines_per_category, ledger).where(UNCATEGORIZED), "count"),
-        "possible duplicate groups (period)": (duplicate_groups(ledger), each),
-        "one-legged transfers (all time)": (_unresolved_transfers(ledger), each),
-        "stale open accounts": (stale_accounts(ledger), each),
-        f"uncleared older than {UNCLEARED_AFTER_DAYS} days": (old_uncleared(ledger), "uncleared"),
-        "holdings without a recent price": (unpriced_holdings(ledger), each),
-        "positions where lots differ from transactions": (_unit_gaps(ledger), each),
-        "split lines with no exchange rate": (lines_without_rate(ledger), each),
-        "currency pairs with stale rates": (all_books(ledger), stale_pair_count(ledger)),
+        "uncategorized lines (period)": _per_book(uncategorized, "sum(count)"),
+        "possible duplicate groups (period)": _per_book(duplicate_groups(ledger)),
+        "one-legged transfers (all time)": _per_book(_unresolved_transfers(ledger)),
+        "stale open accounts": _per_book(stale_accounts(ledger)),
+        f"uncleared older than {UNCLEARED_AFTER_DAYS} days": _per_book(old_uncleared(ledger), "sum(uncleared)"),
+        "holdings without a recent price": _per_book(unpriced_holdings(ledger)),
+        "positions where lots differ from transactions": _per_book(_unit_gaps(ledger)),
+        "split lines with no exchange rate": _per_book(lines_without_rate(ledger)),
+        "currency pairs with stale rates": all_books(ledger).withColumn("n", stale_pair_count(ledger)),
     }
     zeros = all_books(ledger).select("book_id", F.explode(F.lit([*checks])).alias("check_name"), F.expr("0L AS n"))
-    findings = (rows.select("book_id", F.lit(name), weight) for name, (rows, weight) in checks.items())
+    findings = (counts.selectExpr("book_id", f"'{name}'", "n") for name, counts in checks.items())
     return reduce(DataFrame.union, findings, zeros).groupBy("book_id", "check_name").agg(F.expr("sum(n) AS n"))
+
+
+def _per_book(findings: DataFrame, count: str = "count(*)") -> DataFrame:
+    return findings.groupBy("book_id").agg(F.expr(f"{count} AS n"))

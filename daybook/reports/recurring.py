@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from daybook.functions.money import cents, percent, ratio
 from daybook.ledger import Ledger
 from daybook.model.categories import in_category
-from daybook.model.lines import converted_lines, reportable
+from daybook.model.lines import period_lines
 from daybook.model.transactions import with_payee
 from daybook.operators.ranking import top_k
 from daybook.reports.spending import IS_EXPENSE
@@ -24,7 +24,7 @@ _GROUP = ("book_id", "payee", "currency")
 
 
 def _charges(ledger: Ledger) -> DataFrame:
-    outflows = reportable(converted_lines(ledger), ledger.params.period).where("amount < 0")
+    outflows = period_lines(ledger).where("amount < 0")
     named = with_payee(in_category(outflows, ledger, IS_EXPENSE), ledger).where("payee IS NOT NULL")
     return named.withColumn("charge", F.expr("-amount"))
 
@@ -67,7 +67,9 @@ def recurring_charges(
     return (
         groups.where("steady")
         .withColumn("state", state)
-        .selectExpr(*_GROUP, "charges", "every_days", "avg_amount", "avg_amount_base", "first_date", "last_date", "state")
+        .selectExpr(
+            *_GROUP, "charges", "every_days", "avg_amount", "avg_amount_base", "first_date", "last_date", "state"
+        )
     )
 
 

@@ -10,8 +10,6 @@ names, which saves a shuffle of the lines for each.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ from daybook.functions.money import cents, or_zero, percent, percent_of_positive
 from daybook.functions.text import sorted_list, top_category
 from daybook.ledger import Ledger
 from daybook.model.categories import category_nodes, in_category
-from daybook.model.lines import converted_lines, reportable
+from daybook.model.lines import period_lines
 from daybook.model.transactions import with_payee
 from daybook.operators.ranking import group_total, top_k, top_with_remainder
 
@@ -41,10 +39,9 @@ def category_totals(lines: DataFrame, *keys: ColumnOrName) -> DataFrame:
     )
 
 
-def expense_totals(ledger: Ledger, *keys: ColumnOrName, period: tuple[date, date] | None = None) -> DataFrame:
-    """``category_totals`` of the expense lines in a period, by default the run's, with category paths."""
-    lines = reportable(converted_lines(ledger), period or ledger.params.period)
-    return in_category(category_totals(lines, *keys), ledger, IS_EXPENSE)
+def expense_totals(ledger: Ledger, *keys: ColumnOrName) -> DataFrame:
+    """``category_totals`` of the period's expense lines, with category paths."""
+    return in_category(category_totals(period_lines(ledger), *keys), ledger, IS_EXPENSE)
 
 
 def _path_totals(ledger: Ledger, *keys: str) -> DataFrame:
@@ -103,7 +100,7 @@ def top_categories(ledger: Ledger, k: int = 10) -> DataFrame:
 def category_rollup(ledger: Ledger) -> DataFrame:
     """Each category's own spending and its total with all descendants, at every level of the tree."""
     nodes = category_nodes(ledger)
-    own = category_totals(reportable(converted_lines(ledger), ledger.params.period))
+    own = category_totals(period_lines(ledger))
     totals = (
         own.join(nodes.where("kind = 'expense'").select("category_id", "lineage"), "category_id")
         .selectExpr("category_id AS spent_in", "explode(lineage) AS category_id", "lines", "spent_base")
@@ -144,7 +141,7 @@ def payee_totals(ledger: Ledger, k: int = 20) -> DataFrame:
 
 def _largest_lines(ledger: Ledger, k: int) -> DataFrame:
     """Lines with no rate lead, since any of them could be the largest."""
-    expenses = in_category(reportable(converted_lines(ledger), ledger.params.period), ledger, IS_EXPENSE)
+    expenses = in_category(period_lines(ledger), ledger, IS_EXPENSE)
     largest = top_k(expenses, ["book_id"], [F.asc_nulls_first("amount_base"), "line_id"], k)
     return with_payee(largest, ledger).selectExpr(
         "line_id", "book_id", "txn_date", "account", "payee", "category", "amount", "currency", "amount_base", "note"
@@ -163,7 +160,7 @@ def largest_expense_lines(ledger: Ledger, k: int = 25) -> DataFrame:
 
 def income_vs_expense(ledger: Ledger) -> DataFrame:
     """Income, expenses, net and savings rate per month. The running month gets no savings rate."""
-    totals = category_totals(reportable(converted_lines(ledger), ledger.params.period), "month_no")
+    totals = category_totals(period_lines(ledger), "month_no")
     running_month = F.col("month_no") == month_number(ledger.params.today)
     net = F.expr("income - expenses")
     return (
@@ -191,12 +188,13 @@ def trend(ledger: Ledger) -> DataFrame:
     Quiet months count towards the average. A category with no name cannot be followed from month
     to month, so its row shows zeros.
     """
+    start, end = ledger.params.full_months(TREND_MONTHS + 1)
     last_month = ledger.params.last_full_month
     is_last = F.col("month_no") == month_number(last_month)
     spent = F.expr("if(category IS NOT NULL, spent_base, NULL)")
     excess = F.expr(f"{TREND_MONTHS} * latest - prior")
     return (
-        expense_totals(ledger, is_last.alias("is_last"), period=ledger.params.full_months(TREND_MONTHS + 1))
+        expense_totals(ledger.with_params(start=start, end=end), is_last.alias("is_last"))
         .groupBy("book_id", top_category().alias("top_category"))
         .agg(
             or_zero(F.sum(F.when(F.col("is_last"), spent))).alias("latest"),

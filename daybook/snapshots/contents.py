@@ -13,6 +13,7 @@ from daybook.functions.money import EXACT
 from daybook.functions.text import sorted_list
 from daybook.model.books import infer_base_currency
 from daybook.operators.hierarchy import flatten_hierarchy
+from daybook.operators.joins import splittable
 from daybook.params import Params
 from daybook.sources.snapshots import RawTables, core_tables
 from daybook.sources.sqlite_file import ACCEPTED, TAG_BRIDGE
@@ -33,8 +34,10 @@ def newest_files(raw: RawTables) -> DataFrame:
 
 
 def _entity_numbers(raw: RawTables) -> DataFrame:
-    numbers = (F.expr(f"min(Z_ENT) FILTER (WHERE Z_NAME = '{name}') AS {kind}_entity") for kind, name in ENTITIES.items())
-    return raw.table("Z_PRIMARYKEY").groupBy("file_id").agg(*numbers)
+    numbers = (
+        F.expr(f"min(Z_ENT) FILTER (WHERE Z_NAME = '{name}') AS {kind}_entity") for kind, name in ENTITIES.items()
+    )
+    return splittable(raw.table("Z_PRIMARYKEY").groupBy("file_id").agg(*numbers), "file_id")
 
 
 def home_currencies(raw: RawTables) -> DataFrame:
@@ -122,7 +125,9 @@ def current_lines(raw: RawTables) -> DataFrame:
     )
     return (
         raw.live("ZCASHFLOWTRANSACTIONENTRY")
-        .selectExpr("file_id", "Z_PK AS line_no", "ZPARENT AS txn_no", "ZCATEGORYTAG AS category_no", "ZAMOUNT AS amount")
+        .selectExpr(
+            "file_id", "Z_PK AS line_no", "ZPARENT AS txn_no", "ZCATEGORYTAG AS category_no", "ZAMOUNT AS amount"
+        )
         .join(newest, "file_id")
         .join(_posted(raw).select("file_id", "txn_no", "txn_date"), ["file_id", "txn_no"])
         .join(paths, ["file_id", "category_no"], "left")
@@ -137,7 +142,9 @@ def current_balances(raw: RawTables, params: Params) -> DataFrame:
         _posted(raw)
         .where(F.col("txn_date") <= params.today)
         .groupBy("file_id", "account_no")
-        .agg(F.expr("count(*) AS transactions"), F.expr(f"double(round(sum(try_cast(amount AS {EXACT})), 2)) AS balance"))
+        .agg(
+            F.expr("count(*) AS transactions"), F.expr(f"double(round(sum(try_cast(amount AS {EXACT})), 2)) AS balance")
+        )
     )
     return (
         _accounts(raw)

@@ -146,7 +146,9 @@ class _Books:
     def tags(self) -> DataFrame:
         budgets = self._raw.live("ZBUDGET").selectExpr("file_id", "Z_PK AS ZBUDGET", "ZNAME")
         items = self._raw.live("ZBUDGETLINEITEM").selectExpr("file_id", "Z_PK AS ZLINEITEM", "ZBUDGET", "ZCATEGORYTAG")
-        targets = self._raw.live("ZBUDGETTARGET").join(items.join(budgets, ["file_id", "ZBUDGET"]), ["file_id", "ZLINEITEM"])
+        targets = (
+            self._raw.live("ZBUDGETTARGET").join(items, ["file_id", "ZLINEITEM"]).join(budgets, ["file_id", "ZBUDGET"])
+        )
         return self.rows(
             "ZTAG",
             "tag_id",

@@ -12,6 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.operators.joins import splittable
 from daybook.params import Params
 from daybook.snapshots import contents
 from daybook.sources.snapshots import Layout, RawTables
@@ -66,8 +67,9 @@ class NewestSnapshotTable:
             .where("in_place IS NULL OR struct(uploaded_at, file_id) > in_place")
             .drop("in_place")
         )
-        upserts = self.extract(raw).join(newer, "store_name", "left_semi")
-        outdated = self.rows.read(before=batch).join(newer, "store_name", "left_semi")
+        replaced = splittable(newer, "store_name")
+        upserts = self.extract(raw).join(replaced, "store_name", "left_semi")
+        outdated = self.rows.read(before=batch).join(replaced, "store_name", "left_semi")
         writes = {
             "rows": partial(self.rows.write, batch, upserts, outdated),
             "quarantine": partial(quarantine(spark, self.folder).write, batch, raw.rejected()),

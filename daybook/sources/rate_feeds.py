@@ -147,7 +147,7 @@ def _keyed_records(feeds: DataFrame) -> DataFrame:
 
 
 def _chart_records(feeds: DataFrame, params: Params) -> DataFrame:
-    """Some currencies are only charted from the pivot; those files are turned round."""
+    """Some currencies are only charted from the pivot; the rates in those files are inverted."""
     bars = """inline(arrays_zip(
         get(document.chart.result, 0).timestamp,
         get(get(document.chart.result, 0).indicators.quote, 0).close)) AS (stamp, close)"""

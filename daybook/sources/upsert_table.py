@@ -70,7 +70,8 @@ class UpsertTable:
         return whole, [batch for batch in self._batches(CHANGES, before) if whole is not None and batch > whole]
 
     def _batches(self, kind: str, before: int | None = None) -> list[int]:
-        complete = (int(marker.split("/")[-2]) for marker in matching_paths(self.spark, f"{self.path}/{kind}/*/_SUCCESS"))
+        markers = matching_paths(self.spark, f"{self.path}/{kind}/*/_SUCCESS")
+        complete = (int(marker.split("/")[-2]) for marker in markers)
         return [batch for batch in complete if before is None or batch < before]
 
     def _folder(self, kind: str, batch: int) -> str:

@@ -132,7 +132,9 @@ def _monthly_changes(arrived: DataFrame, ledger: Ledger) -> DataFrame:
         .groupBy("account_id", "book_id", "entity_no", month_of("txn_date").alias("month_no"))
         .agg(F.expr("count(*) AS transactions"), F.expr("coalesce(sum(amount), 0) AS net_change"))
     )
-    return posted(totals, ledger).selectExpr("account_id", "month_no", "book_id", "currency", "transactions", "net_change")
+    return posted(totals, ledger).selectExpr(
+        "account_id", "month_no", "book_id", "currency", "transactions", "net_change"
+    )
 
 
 def _corrected_months(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -102,7 +102,9 @@ class Books:
 
     def line(self, txn_id, amount, category_id=None, **fields) -> int:
         defaults = {"txn_id": txn_id, "amount": amount, "category_id": category_id, "sequence_no": 0, "tag_nos": []}
-        return self.add("split_lines", "line_id", {"external_no": len(self.rows["split_lines"]) + 1} | defaults | fields)
+        return self.add(
+            "split_lines", "line_id", {"external_no": len(self.rows["split_lines"]) + 1} | defaults | fields
+        )
 
     def entry(self, day, amount, category_id=1, line: dict | None = None, **fields) -> int:
         """A transaction with a single line of the same amount; returns the line's id."""
@@ -144,7 +146,9 @@ class Store:
 
     def __init__(self, numbers: dict[str, int] = NUMBERS) -> None:
         self.numbers = numbers
-        self.tables = {"Z_PRIMARYKEY": [{"Z_ENT": number, "Z_NAME": ENTITIES[kind]} for kind, number in numbers.items()]}
+        self.tables = {
+            "Z_PRIMARYKEY": [{"Z_ENT": number, "Z_NAME": ENTITIES[kind]} for kind, number in numbers.items()]
+        }
 
     def add(self, table: str, kind: str | None = None, **columns) -> int:
         rows = self.tables.setdefault(table, [])
@@ -155,7 +159,9 @@ class Store:
         return self.add("ZACCOUNT", **{"ZNAME": name, "ZCURRENCY": currency, "ZCLOSED": 0, **columns})
 
     def txn(self, day, amount, kind="cashflow", **columns) -> int:
-        return self.add("ZTRANSACTION", kind, **{"ZACCOUNT": 1, "ZENTEREDDATE": secs(day), "ZAMOUNT": amount, **columns})
+        return self.add(
+            "ZTRANSACTION", kind, **{"ZACCOUNT": 1, "ZENTEREDDATE": secs(day), "ZAMOUNT": amount, **columns}
+        )
 
     def link(self, table: str, **columns) -> None:
         self.tables.setdefault(table, []).append(columns)

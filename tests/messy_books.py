@@ -28,7 +28,18 @@ CATEGORY_NAMES = ("Food", "Food", "GROCERIES", "Car: Fuel", " Pets", "趣味", "
 ACTION_NAMES = ("Buy", "Sell", "Dividend Income", "Interest Income", "Add Shares")
 PAYEE_NAMES = ("Shop", "Shop", "shop ", "Café", "(no payee)", "NULL", "", None)
 NOTES = (None, None, "", " ", "NULL", 'say "hi", then\r\nleave', "back\\slash\t", "\rreturn", "#1\n", '"', "\\N")
-TRANSFER_REFS = ("", " ", "Checking", "\t My SAVINGS ", "my savings", "Checking\n", "401k", "9" * 30, "٣", "0" * 30 + "3")
+TRANSFER_REFS = (
+    "",
+    " ",
+    "Checking",
+    "\t My SAVINGS ",
+    "my savings",
+    "Checking\n",
+    "401k",
+    "9" * 30,
+    "٣",
+    "0" * 30 + "3",
+)
 
 
 def messy_books(seed: int) -> Books:
@@ -69,17 +80,31 @@ class _Generator:
             currency = self.pick(("EUR", "JPY", "SEK", "ARS", "ISK", "CHF"))
             days = self.random.choices(EDGE_DAYS, k=self.pick((0, 2, 5)))
             rates = [self.pick((0.5, 1.25, 3, 1e-3, 0, -1, None)) for _ in days]
-            figures = [self.pick((rate, rate, f"{rate} est", f"{rate},desk", f"{rate},", "NaN", "1e999")) for rate in rates]
-            lines = ["2026-01-01,9", *(f"{day},{figure}" for day, figure in zip(days, figures, strict=True)), "2026-13-01,1"]
-            keyed = {day: {"USD": self.pick((rate, rate, "1.5")), "XXX": "-"} for day, rate in zip(days, rates, strict=True)}
+            figures = [
+                self.pick((rate, rate, f"{rate} est", f"{rate},desk", f"{rate},", "NaN", "1e999")) for rate in rates
+            ]
+            lines = [
+                "2026-01-01,9",
+                *(f"{day},{figure}" for day, figure in zip(days, figures, strict=True)),
+                "2026-13-01,1",
+            ]
+            keyed = {
+                day: {"USD": self.pick((rate, rate, "1.5")), "XXX": "-"} for day, rate in zip(days, rates, strict=True)
+            }
             stamps = [978_307_200 + secs(day, self.pick((0, 22.9, 23))) for day in days]
-            chart = {"timestamp": [*stamps, None], "indicators": {"quote": [{"close": rates + self.pick(([], [2, 2]))}]}}
+            chart = {
+                "timestamp": [*stamps, None],
+                "indicators": {"quote": [{"close": rates + self.pick(([], [2, 2]))}]},
+            }
             name, body = self.pick(
                 (
                     (f"{currency}-USD.csv", self.pick(("\n", "\r\n")).join(lines)),
                     (f"{currency}-USD.keyed.json", json.dumps({"rates": keyed | {"2026-02-30": {"USD": 1}}})),
                     (f"{currency}-USD.chart.json", json.dumps({"chart": {"result": [chart]}})),
-                    (f"USD-{currency}.chart.json", json.dumps({"chart": {"result": self.pick(([chart], [chart], []))}})),
+                    (
+                        f"USD-{currency}.chart.json",
+                        json.dumps({"chart": {"result": self.pick(([chart], [chart], []))}}),
+                    ),
                 )
             )
             spoilt = self.pick((body,) * 12 + (None, "", body[:-1], body + " junk"))
@@ -175,7 +200,12 @@ class _Generator:
             return {"units": pick(UNITS), "cost_basis": pick(AMOUNTS[:-1]), "acquired_secs": acquired} | self._state()
 
         return [
-            books.position(self._link(securities), [lot() for _ in range(pick((0, 1, 1, 3)))], self._link(accounts), **self._state())
+            books.position(
+                self._link(securities),
+                [lot() for _ in range(pick((0, 1, 1, 3)))],
+                self._link(accounts),
+                **self._state(),
+            )
             for _ in range(16)
         ]
 

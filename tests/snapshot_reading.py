@@ -11,7 +11,11 @@ from itertools import pairwise
 
 import pyarrow.parquet as pq
 
-KINDS = {"CashFlowTransaction": "cashflow", "InvestmentTransaction": "investment", "SmartCashFlowTransaction": "scheduled"}
+KINDS = {
+    "CashFlowTransaction": "cashflow",
+    "InvestmentTransaction": "investment",
+    "SmartCashFlowTransaction": "scheduled",
+}
 STATUSES = {0: "uncleared", 1: "cleared", 2: "reconciled"}
 
 
@@ -59,7 +63,9 @@ class Snapshot:
         return {number: txn for number, txn in self.transactions().items() if self.kind(txn) != "scheduled"}
 
     def category_path(self, number: int | None) -> str | None:
-        categories = {n: tag for n, tag in self.live("ZTAG").items() if self.entities.get(tag["Z_ENT"]) == "CategoryTag"}
+        categories = {
+            n: tag for n, tag in self.live("ZTAG").items() if self.entities.get(tag["Z_ENT"]) == "CategoryTag"
+        }
         names = []
         while number in categories and len(names) <= len(categories):
             names.insert(0, categories[number]["ZNAME"])
@@ -90,11 +96,17 @@ class Uploads:
             if file.verdict != "accepted":
                 yield file.id, file.store, file.verdict, None, None, None, None
                 continue
-            settings = [row["ZSTRINGVALUE"] for row in file.tables["ZDOCUMENTPROPERTY"] if row["ZNAME"] == "homeCurrencyCode"]
-            used = Counter(sorted(row["ZCURRENCY"] for row in file.live("ZACCOUNT").values() if row["ZCURRENCY"] is not None))
+            settings = [
+                row["ZSTRINGVALUE"] for row in file.tables["ZDOCUMENTPROPERTY"] if row["ZNAME"] == "homeCurrencyCode"
+            ]
+            used = Counter(
+                sorted(row["ZCURRENCY"] for row in file.live("ZACCOUNT").values() if row["ZCURRENCY"] is not None)
+            )
             base = next(filter(None, settings), max(used, key=used.get, default=None))
             days = [*filter(None, map(_day, file.posted().values()))]
-            yield file.id, file.store, file.verdict, base, len(file.posted()), min(days, default=None), max(days, default=None)
+            yield file.id, file.store, file.verdict, base, len(file.posted()), min(days, default=None), max(
+                days, default=None
+            )
 
     def decode_raw(self):
         for file in (file for files in self.stores.values() for file in files):

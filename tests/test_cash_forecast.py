@@ -29,7 +29,9 @@ def test_due_dates_agree_with_stepping_through_the_calendar(spark):
     rules += [{"unit": "month", "days": [1, 15, 31]}, {"unit": "week", "until": "2028-02-01"}]
     starts = [date(2000, 2, 29), date(2027, 10, 31), FIRST, date(2028, 1, 10), LAST, date(2030, 1, 1)]
     cases = [*itertools.product(starts, rules)]
-    entries = spark.createDataFrame([(start, json.dumps(rule)) for start, rule in cases], "next_date date, recurrence_json string")
+    entries = spark.createDataFrame(
+        [(start, json.dumps(rule)) for start, rule in cases], "next_date date, recurrence_json string"
+    )
     expected = [
         (start, json.dumps(rule), day)
         for start, rule in cases
@@ -53,7 +55,8 @@ def test_balances_start_from_todays_cash(books, run):
     books.txn("2026-08-01", 25, "scheduled")
     books.txn("2026-07-01", -999, "scheduled", recurrence_json=monthly, deletion_count=1)
     books.txn("2026-07-01", -999, "scheduled", account_id=books.account("Closed", closed=1))
-    assert by_key(run(scheduled_cash_forecast, months=2), "month", "entries", "inflow", "outflow", "balance", "overdrawn") == {
+    months = run(scheduled_cash_forecast, months=2)
+    assert by_key(months, "month", "entries", "inflow", "outflow", "balance", "overdrawn") == {
         "2026-06": (0, 0, 0, 100, False),
         "2026-07": (1, 0, 70, 30, False),
         "2026-08": (2, 25, 70, -15, True),

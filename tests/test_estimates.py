@@ -22,7 +22,9 @@ def test_quantiles_are_sizes_of_about_the_right_rank(spark, data_dir):
         FROM stated WHERE category_kind = 'expense' AND amount_base < 0 GROUP BY ALL"""
     exact = {(category, year): sizes for category, year, sizes in stated_rows(data_dir, "counted_lines", query)}
     rows = spending.expense_size_quantiles(spark, data_dir).collect()
-    assert {(row.top_category, row.year): row.lines for row in rows} == {key: len(sizes) for key, sizes in exact.items()}
+    assert {(row.top_category, row.year): row.lines for row in rows} == {
+        key: len(sizes) for key, sizes in exact.items()
+    }
     for row in rows:
         sizes, slack = exact[row.top_category, row.year], 0.002 * row.lines + 1
         for share, size in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
@@ -31,10 +33,13 @@ def test_quantiles_are_sizes_of_about_the_right_rank(spark, data_dir):
 
 
 def test_distinct_counts_are_within_three_percent(spark, data_dir):
-    query = """SELECT coalesce(month, 'all') AS period, count(*) AS n, count(DISTINCT payee) AS p, count(DISTINCT book_id) AS b
+    query = """
+        SELECT coalesce(month, 'all') AS period, count(*) AS n, count(DISTINCT payee) AS p, count(DISTINCT book_id) AS b
         FROM stated WHERE category_kind = 'expense' GROUP BY ROLLUP (month)"""
     exact = by_key(stated_rows(data_dir, "counted_lines", query), "period", "n", "p", "b")
-    estimated = by_key(spending.distinct_payees_by_month(spark, data_dir).collect(), "month", "lines", "payees", "books")
+    estimated = by_key(
+        spending.distinct_payees_by_month(spark, data_dir).collect(), "month", "lines", "payees", "books"
+    )
     assert estimated == {
         month: (lines, pytest.approx(payees, rel=0.03), pytest.approx(books, rel=0.03))
         for month, (lines, payees, books) in exact.items()
@@ -46,7 +51,9 @@ def test_annual_rates_are_roots_of_the_flows(spark, data_dir):
     for row in stated_rows(data_dir, "security_flows"):
         terms = (row.invested and -row.invested, row.proceeds, row.income)
         flows[row.security_id] += [(row.txn_date, float(term)) for term in terms if term]
-    for security, value in stated_rows(data_dir, "current_holdings", "SELECT security_id, sum(value_base) FROM stated GROUP BY 1"):
+    for security, value in stated_rows(
+        data_dir, "current_holdings", "SELECT security_id, sum(value_base) FROM stated GROUP BY 1"
+    ):
         if value and security in flows:
             flows[security].append((today, float(value)))
 

@@ -70,7 +70,12 @@ def test_days_are_utc_and_may_precede_the_epoch(spark):
 
 
 def test_a_period_includes_both_end_days(spark):
-    times = [(secs("2024-01-01", 0) - 1,), (secs("2024-01-01", 0),), (secs("2024-02-01", 0) - 1,), (secs("2024-02-01", 0),)]
+    times = [
+        (secs("2024-01-01", 0) - 1,),
+        (secs("2024-01-01", 0),),
+        (secs("2024-02-01", 0) - 1,),
+        (secs("2024-02-01", 0),),
+    ]
     inside = _evaluate(spark, times, "entered_secs long", dated(date(2024, 1, 1), date(2024, 1, 31)))
     assert inside == [False, True, True, False]
 
@@ -86,9 +91,13 @@ def test_only_real_days_in_full_form_parse(spark):
     assert _evaluate(spark, [(text,) for text in texts], "t string", parse_day("t")) == [date(2024, 2, 29)] + [None] * 7
 
 
-@pytest.mark.parametrize(("search", "found"), [("ÉPI", "épicerie"), ("%", "50% off"), (".", "a.b"), ("\\E (", "x\\e (y")])
+@pytest.mark.parametrize(
+    ("search", "found"), [("ÉPI", "épicerie"), ("%", "50% off"), (".", "a.b"), ("\\E (", "x\\e (y")]
+)
 def test_loose_matching_ignores_case_and_has_no_wildcards(spark, search, found):
-    names = spark.createDataFrame([("épicerie",), ("epic",), ("50% off",), ("a.b",), ("x\\e (y",), (None,)], "name string")
+    names = spark.createDataFrame(
+        [("épicerie",), ("epic",), ("50% off",), ("a.b",), ("x\\e (y",), (None,)], "name string"
+    )
     assert names.where(loosely_matches("name", search)).collect() == [(found,)]
 
 

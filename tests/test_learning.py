@@ -1,4 +1,4 @@
-"""The models, judged on data they have not seen."""
+"""The models, tested on data they have not seen."""
 
 from __future__ import annotations
 
@@ -20,7 +20,9 @@ TEST_FROM = date(2026, 3, 15)
 def test_suggestions_beat_guessing_by_payee(spark, sample_dir, tmp_path):
     lines = stated_rows(sample_dir, "counted_lines", "FROM stated WHERE kind = 'cashflow'")
     unfiled = {line.line_id for line in lines if line.category_id is None or line.category_leaf == "Uncategorized"}
-    labelled = [line for line in lines if line.line_id not in unfiled and line.category and line.category_kind != "system"]
+    labelled = [
+        line for line in lines if line.line_id not in unfiled and line.category and line.category_kind != "system"
+    ]
     held_out = [line for line in labelled if line.txn_date >= TEST_FROM]
     votes = defaultdict(Counter)
     for line in labelled:
@@ -29,7 +31,9 @@ def test_suggestions_beat_guessing_by_payee(spark, sample_dir, tmp_path):
     guessed = np.mean([votes.get(line.payee, votes[None]).most_common(1)[0][0] == line.category for line in held_out])
 
     rows = learning.suggest_categories(spark, sample_dir, output_dir=tmp_path).collect()
-    assert by_key(rows, "line_id", "role") == dict.fromkeys(unfiled, "open") | {line.line_id: "test" for line in held_out}
+    assert by_key(rows, "line_id", "role") == dict.fromkeys(unfiled, "open") | {
+        line.line_id: "test" for line in held_out
+    }
     assert all(row.suggested in votes[None] and 0 <= row.confidence <= 1 for row in rows)
     suggested = by_key(rows, "line_id", "suggested")
     accuracy = np.mean([suggested[line.line_id] == line.category for line in held_out])
@@ -42,7 +46,9 @@ def test_a_stored_model_scores_new_lines_and_never_sees_test_labels(spark, books
         books.entry("2026-03-14", -5, payee_id=1)
     books.entry("2026-03-14", -5, books.category("Car"), payee_id=books.payee("Pump Fuel"))
     later = books.entry("2026-03-15", -5, books.category("Only in the test"), payee_id=1)
-    assert by_key(run(learning.suggest_categories, output_dir=tmp_path / "out"), "line_id", "suggested") == {later: "Food"}
+    assert by_key(
+        run(learning.suggest_categories, output_dir=tmp_path / "out"), "line_id", "suggested"
+    ) == {later: "Food"}
 
     books.book()
     account = books.account("New")

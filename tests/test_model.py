@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from daybook import Ledger
-from daybook.model.accounts import accounts
+from daybook.model.accounts import accounts, open_accounts
 from daybook.plans import net_worth, views
 from tests.builders import NUMBERS
 from tests.comparing import by_key
@@ -48,7 +48,15 @@ def test_transfers_resolve_within_the_book_and_never_multiply(books, run):
     books.entry("2026-01-01", 1, account_id=closed_down, line={"external_no": 401})
     books.entry("2026-01-01", 1, account_id=savings, line={"external_no": 401})
     books.entry("2026-01-01", 1, account_id=savings, line={"external_no": 500, "deletion_count": 1})
-    expected = {"401k": closed_down, "\t Savings ": savings, "savings": None, "500": None, "600": None, "9" * 25: None, "": None}
+    expected = {
+        "401k": closed_down,
+        "\t Savings ": savings,
+        "savings": None,
+        "500": None,
+        "600": None,
+        "9" * 25: None,
+        "": None,
+    }
     for pointer in expected:
         books.entry("2026-01-01", -1, line={"transfer_ref": pointer})
     books.book()
@@ -58,7 +66,9 @@ def test_transfers_resolve_within_the_book_and_never_multiply(books, run):
 
 def test_deleted_payees_and_tags_still_name_their_lines(books, run):
     tags = [books.tag("trip", deletion_count=1), books.tag("Work"), books.tag(None)]
-    books.entry("2026-01-01", -1, payee_id=books.payee("Gone", deletion_count=2), line={"tag_nos": [*tags, tags[0], 99]})
+    books.entry(
+        "2026-01-01", -1, payee_id=books.payee("Gone", deletion_count=2), line={"tag_nos": [*tags, tags[0], 99]}
+    )
     books.entry("2026-01-01", -2, kind="scheduled")
     books.entry("2026-01-01", -3, deletion_count=None)
     assert by_key(run(views.ledger_lines), "amount", "payee", "tags") == {-1: ("Gone", "Work, trip")}
@@ -71,7 +81,9 @@ def test_balances_run_from_the_first_month_to_the_last_future_one(books, run):
     books.txn("2026-12-01", 99, "scheduled")
     balances = {(row.account, row.month): row.balance for row in run(views.monthly_balances)}
     months = {"2026-04": 10.005, "2026-05": 10.005, "2026-06": 10.005, "2026-07": 6.005}
-    assert balances == {("Checking", month): total for month, total in months.items()} | {("Unused", m): 0 for m in months}
+    assert balances == {("Checking", month): total for month, total in months.items()} | {
+        ("Unused", m): 0 for m in months
+    }
 
 
 def test_holdings_take_the_days_highest_price_and_history_its_last(books, run):
@@ -82,7 +94,10 @@ def test_holdings_take_the_days_highest_price_and_history_its_last(books, run):
     books.quote(1, "2026-06-10", 60, hour=9)
     books.quote(1, "2026-06-10", 55, hour=17)
     books.quote(1, "2026-06-11", None)
-    assert by_key(run(views.current_holdings), "security", "units", "value") == {"Fund": (2, 120), "Never priced": (-1, None)}
+    assert by_key(run(views.current_holdings), "security", "units", "value") == {
+        "Fund": (2, 120),
+        "Never priced": (-1, None),
+    }
     assert by_key(run(net_worth.position_history), "month", "value_base") == {"2026-06": 110}
 
 
@@ -104,8 +119,8 @@ def test_base_currency_falls_back_to_the_commonest_account_currency(books, run):
     assert by_key(run(views.infer_base_currency), "book_id", "base_currency") == {1: "USD", 2: "CHF", 3: None}
 
 
-def test_a_shared_view_is_released_afterwards(spark, messy_dir):
-    ledger = Ledger.open(spark, messy_dir)
-    with ledger.sharing(accounts):
-        assert accounts(ledger).storageLevel.useDisk
-    assert not accounts(ledger).storageLevel.useDisk
+def test_views_are_built_on_a_stored_view_instead_of_its_tables(spark, books, tmp_path):
+    ledger = Ledger.open(spark, books.write(tmp_path / "data")).storing(str(tmp_path), accounts)
+    books.account("Opened later")
+    books.write(tmp_path / "data")
+    assert [row.account for row in open_accounts(ledger).collect()] == ["Checking"]

@@ -66,7 +66,13 @@ def test_hierarchies_flatten_alike_in_arrays_and_by_joins(spark, nodes_per_array
         for forest in range(200, 210)
         for n in range(30)
     ]
-    cycles = [(300, 1, 1, "own parent"), (300, 2, 3, "x"), (300, 3, 2, "y"), (300, 4, 3, "below"), (300, 5, None, "root")]
+    cycles = [
+        (300, 1, 1, "own parent"),
+        (300, 2, 3, "x"),
+        (300, 3, 2, "y"),
+        (300, 4, 3, "below"),
+        (300, 5, None, "root"),
+    ]
     nodes = chains + tangles + cycles
     frame = spark.createDataFrame(nodes, "forest long, id long, parent_id long, name string")
     assert_same_rows(flatten_hierarchy(frame, "forest", nodes_per_array).collect(), _climbed(nodes))
@@ -90,6 +96,10 @@ def test_the_remainder_appears_only_where_rows_remain(spark):
 
 
 def test_running_totals_carry_over_quiet_months(spark):
-    changes = spark.createDataFrame([(1, 0, 5), (1, 3, 1), (1, 3, 2), (1, 9, 7), (2, 4, 1)], "key int, month_no int, change int")
-    filled = fill_months(running_total(changes, ["key"], "change", "total"), "2", "5").select("key", "month_no", "total")
+    changes = spark.createDataFrame(
+        [(1, 0, 5), (1, 3, 1), (1, 3, 2), (1, 9, 7), (2, 4, 1)], "key int, month_no int, change int"
+    )
+    filled = fill_months(running_total(changes, ["key"], "change", "total"), "2", "5").select(
+        "key", "month_no", "total"
+    )
     assert_same_rows(filled.collect(), [(1, 2, 5), (1, 3, 8), (1, 4, 8), (1, 5, 8), (2, 4, 1), (2, 5, 1)])

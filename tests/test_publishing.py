@@ -49,12 +49,19 @@ def test_a_base_for_one_query_leaves_the_default_alone(spark, books, run):
 
 
 def test_a_query_may_repeat_column_names_and_use_no_table(run):
-    assert run(publishing.adhoc_ledger_sql, query="SELECT 1.5 AS x, '{a}; -- b' AS x, 2 AS `a``b`") == [(1.5, "{a}; -- b", 2)]
+    assert run(publishing.adhoc_ledger_sql, query="SELECT 1.5 AS x, '{a}; -- b' AS x, 2 AS `a``b`") == [
+        (1.5, "{a}; -- b", 2)
+    ]
 
 
 @pytest.mark.parametrize(
     "statement",
-    ["DROP TABLE txns", "INSERT OVERWRITE txns SELECT * FROM txns", "SELECT 1); DELETE FROM txns; (SELECT 1", "SET a = 1"],
+    [
+        "DROP TABLE txns",
+        "INSERT OVERWRITE txns SELECT * FROM txns",
+        "SELECT 1); DELETE FROM txns; (SELECT 1",
+        "SET a = 1",
+    ],
 )
 def test_statements_that_write_are_refused(run, statement):
     with pytest.raises(ParseException):
@@ -68,7 +75,12 @@ def test_the_digest_and_its_reports_state_their_period_and_currency(spark, books
     books.position(books.security("Fund"), [(1, 1)])
     params = Params(today=date(2024, 4, 10), start=date(2024, 1, 1), base="EUR")
     (digest,) = run(publishing.book_digest, params=params, output_dir=tmp_path / "out")
-    assert (digest.net_worth_base, digest.expenses_base, digest.biggest_category, digest.active_subscriptions) == (-24, 8, "Food", 1)
+    assert (digest.net_worth_base, digest.expenses_base, digest.biggest_category, digest.active_subscriptions) == (
+        -24,
+        8,
+        "Food",
+        1,
+    )
     for name in (*REPORTS, "digest"):
         stamps = spark.read.parquet(f"{tmp_path}/out/{name}")["base_currency", "period_start", "period_end"]
         assert stamps.distinct().collect() == [("EUR", *params.period)]

@@ -21,7 +21,9 @@ def _keyed(day, rate=1.5):
 
 def _chart(closes: dict[str, float | None]):
     stamps = [int(instant(time).timestamp()) for time in closes]
-    return json.dumps({"chart": {"result": [{"timestamp": stamps, "indicators": {"quote": [{"close": [*closes.values()]}]}}]}})
+    return json.dumps(
+        {"chart": {"result": [{"timestamp": stamps, "indicators": {"quote": [{"close": [*closes.values()]}]}}]}}
+    )
 
 
 def test_csv_files_are_read_from_a_folder(spark, tmp_path):
@@ -52,7 +54,13 @@ def test_one_odd_entry_does_not_spoil_a_keyed_file(books, run):
 
 
 def test_a_reversed_chart_is_inverted_before_the_days_highest_is_taken(books, run):
-    closes = {"2026-06-01T22:59": 8, "2026-06-01T23:00": 4, "2026-06-02T10:00": 5, "2026-06-03": 0, "2026-06-15T23:00": 2}
+    closes = {
+        "2026-06-01T22:59": 8,
+        "2026-06-01T23:00": 4,
+        "2026-06-02T10:00": 5,
+        "2026-06-03": 0,
+        "2026-06-15T23:00": 2,
+    }
     books.feed("USD-SEK.chart.json", _chart(closes))
     found = by_key(run(rates.rates_from_chart_json), "rate_date", "from_ccy", "to_ccy", "rate")
     assert found == {date(2026, 6, 1): ("SEK", "USD", 0.125), date(2026, 6, 2): ("SEK", "USD", 0.25)}
@@ -111,7 +119,9 @@ def test_series_are_chosen_by_setting_and_freshness(books, run):
         books.feed(f"USD-{currency}.chart.json", chart and _chart({chart: 2}))
         if cached:
             books.rate(currency, cached, 1.0)
-    assert by_key(run(rates.choose_rate_series), "currency", "choice") == {code: case[3] for code, case in cases.items()}
+    assert by_key(run(rates.choose_rate_series), "currency", "choice") == {
+        code: case[3] for code, case in cases.items()
+    }
 
 
 def test_a_sync_replaces_whole_series_and_can_be_repeated(spark, books, run, tmp_path):

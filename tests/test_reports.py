@@ -17,7 +17,9 @@ from tests.comparing import by_key
 def _charge(books, payee, amounts, gap=30, last="2026-06-01"):
     payee_id = books.payee(payee)
     for steps_back, amount in enumerate(reversed(amounts)):
-        books.entry(date.fromisoformat(last) - timedelta(days=gap * steps_back), -Decimal(str(amount)), payee_id=payee_id)
+        books.entry(
+            date.fromisoformat(last) - timedelta(days=gap * steps_back), -Decimal(str(amount)), payee_id=payee_id
+        )
 
 
 def test_what_counts_as_a_subscription(books, run):
@@ -63,7 +65,10 @@ def test_any_report_runs_in_another_base_currency(books, run):
     books.entry("2026-02-01", -100, account_id=books.account("Pounds", "GBP"))
     in_euros = Params(base="EUR")
     assert [row.spent_base for row in run(spending.spending_by_category, params=in_euros)] == [200]
-    assert by_key(run(net_worth.net_worth_by_account, params=in_euros), "currency", "total_base") == {"USD": -80, "GBP": -120}
+    assert by_key(run(net_worth.net_worth_by_account, params=in_euros), "currency", "total_base") == {
+        "USD": -80,
+        "GBP": -120,
+    }
 
 
 def test_the_sign_decides_between_asset_and_liability(books, run):
@@ -109,7 +114,13 @@ def test_duplicates_go_by_payee_name(books, run):
 
 def test_lots_may_differ_from_trades_by_a_ten_thousandth(books, run):
     for units in (1.0001, 1.00010001):
-        books.txn("2026-01-01", -1, "investment", position_id=books.position(books.security(str(units)), [(units, 1)]), units=1)
+        books.txn(
+            "2026-01-01",
+            -1,
+            "investment",
+            position_id=books.position(books.security(str(units)), [(units, 1)]),
+            units=1,
+        )
     assert [row.security for row in run(quality.lot_mismatches)] == ["1.00010001"]
 
 

@@ -37,7 +37,9 @@ def test_imported_books_have_the_status_of_their_files(spark, sample_dir):
     newest = {file.id for file in uploads.newest}
     expected = [(row[0], row[1], *row[3:]) for row in uploads.store_intake() if row[0] in newest]
     status = snapshots.store_import(spark, sample_dir)
-    assert_same_rows(status["file_id", "store_name", "base_currency", "transactions", "first_date", "last_date"].collect(), expected)
+    assert_same_rows(
+        status["file_id", "store_name", "base_currency", "transactions", "first_date", "last_date"].collect(), expected
+    )
 
 
 def test_each_file_gets_the_first_verdict_that_applies(books, run):
@@ -67,7 +69,13 @@ def test_cells_of_the_wrong_type_read_as_null(books, run):
     store.txn("2026-01-01", "a lot", ZENTEREDDATE=-0.5, ZACCOUNT=1.0, ZUSERPAYEE=b"\x01", ZNOTE=b"caf\xe9")
     books.upload("odd", store.content())
     (row,) = run(snapshots.decode_raw)
-    assert (row.ZENTEREDDATE, row.ZAMOUNT, row.ZACCOUNT, row.ZUSERPAYEE, row.ZNOTE) == (date(2000, 12, 31), None, 1, None, "caf�")
+    assert (row.ZENTEREDDATE, row.ZAMOUNT, row.ZACCOUNT, row.ZUSERPAYEE, row.ZNOTE) == (
+        date(2000, 12, 31),
+        None,
+        1,
+        None,
+        "caf\ufffd",
+    )
 
 
 def test_any_raw_table_can_be_read(books, run):
@@ -76,7 +84,9 @@ def test_any_raw_table_can_be_read(books, run):
     store.add("ZSECURITYSPLIT", ZDELETIONCOUNT=1)
     books.upload("with", store.content())
     books.upload("without", _store().content())
-    rows = run(snapshots.decode_raw, table="ZSECURITYSPLIT", columns="ZDELETIONCOUNT bigint, ZSPLITDATE double, ZRATIO double")
+    rows = run(
+        snapshots.decode_raw, table="ZSECURITYSPLIT", columns="ZDELETIONCOUNT bigint, ZSPLITDATE double, ZRATIO double"
+    )
     assert rows == [(1, date(2024, 5, 1), 2.0)]
 
 
@@ -153,4 +163,6 @@ def test_merging_applies_newer_snapshots_only_and_survives_a_stop(spark, books,
             table.merge(files.where("file_id IN (3, 4)"))
     for batch in ("file_id IN (3, 4)", "file_id > 4", "true"):
         table.merge(files.where(batch))
-        assert_same_rows(table.rows.read()["store_name", "file_id", "amount"].collect(), [("home", 3, 1.0), ("home", 3, 5.0)])
+        assert_same_rows(
+            table.rows.read()["store_name", "file_id", "amount"].collect(), [("home", 3, 1.0), ("home", 3, 5.0)]
+        )

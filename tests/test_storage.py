@@ -44,7 +44,7 @@ def test_a_half_written_batch_is_not_read(spark, tmp_path):
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 def test_exports_read_back_exactly_and_replace_earlier_ones(spark, tmp_path, file_format):
     # Made-up text: every short combination of the characters that trip up CSV.
-    awkward = ['"', ",", "\\", "\r", "\n", " ", "\t", "#", "é", "\x00", "﻿"]
+    awkward = ['"', ",", "\\", "\r", "\n", " ", "\t", "#", "é", "\x00", "\ufeff"]
     texts = [None, "", "NULL", "\\N", "😀" * 40_000]
     texts += ["".join(parts) for length in (1, 2, 3) for parts in itertools.product(awkward, repeat=length)]
     rows = [(text, number, text) for number, text in enumerate(texts)] + [(None, None, None)]

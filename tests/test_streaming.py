@@ -30,7 +30,7 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_stream_stopped_after_writing_a_batch_resumes_without_loss_or_repeat(spark, sample_dir, messy_dir, tmp_path, name):
+def test_a_stream_stopped_mid_batch_resumes_without_loss_or_repeat(spark, sample_dir, messy_dir, tmp_path, name):
     table, set_up = JOBS[name]
     data_dir = sample_dir if table == "store_files" else messy_dir
     rows = pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
@@ -76,7 +76,9 @@ def test_a_backfill_takes_several_batches_and_a_rerun_adds_none(spark, messy_dir
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, messy_dir, tmp_path):
     quotes = pq.read_table(f"{messy_dir}/security_quotes.parquet").to_pylist()
     for part in range(5):
-        write_rows("security_quotes", quotes[part::5], tmp_path / "data" / "security_quotes.parquet" / f"{part}.parquet")
+        write_rows(
+            "security_quotes", quotes[part::5], tmp_path / "data" / "security_quotes.parquet" / f"{part}.parquet"
+        )
     latest = streams.stream_latest_quotes(spark, str(tmp_path / "data"), tmp_path / "job")
     assert_same_rows(latest.collect(), stated_rows(messy_dir, "stream_latest_quotes"))
     assert not (tmp_path / "job" / "backfill").exists()

@@ -68,7 +68,9 @@ def _as_tables(books: Books) -> None:
 def _as_database() -> bytes:
     store = Store({"category": 75, "user_tag": 76, "cashflow": 79, "scheduled": 80, "investment": 81})
     store.add("ZDOCUMENTPROPERTY", ZNAME="homeCurrencyCode", ZSTRINGVALUE="USD")
-    store.add("ZFOREXQUOTE", ZFROMCURRENCY="EUR", ZTOCURRENCY="USD", ZQUOTEDATE=secs(YEAR_2024.today), ZEXCHANGERATE=1.1)
+    store.add(
+        "ZFOREXQUOTE", ZFROMCURRENCY="EUR", ZTOCURRENCY="USD", ZQUOTEDATE=secs(YEAR_2024.today), ZEXCHANGERATE=1.1
+    )
     bank = store.add("ZFINANCIALINSTITUTION", ZNAME="Town Bank")
     for name, account_type, currency in ACCOUNTS:
         store.account(name, currency, ZTYPENAME=account_type, ZFINANCIALINSTITUTION=bank)
@@ -132,8 +134,15 @@ def test_lines_convert_at_the_rate_of_their_day(report):
 def test_spending(report):
     assert [row[1:] for row in report(spending.spending_by_category)] == [("Food:Groceries", 3, 234, 100)]
     months = by_key(report(spending.income_vs_expense), "month", "income_base", "expenses_base", "savings_rate_pct")
-    assert months == {"2024-01": (3000, 100, 97), "2024-02": (0, 54, None), "2024-03": (0, 80, None), "2024-06": (5, 0, 100)}
-    assert by_key(report(spending.budget_vs_actual), "month", "target", "actual", "remaining") == {"2024-02": (60, 54, 6)}
+    assert months == {
+        "2024-01": (3000, 100, 97),
+        "2024-02": (0, 54, None),
+        "2024-03": (0, 80, None),
+        "2024-06": (5, 0, 100),
+    }
+    assert by_key(report(spending.budget_vs_actual), "month", "target", "actual", "remaining") == {
+        "2024-02": (60, 54, 6)
+    }
 
 
 def test_current_net_worth_uses_the_latest_rate(report):
@@ -166,6 +175,10 @@ def test_investments(report):
 
 def test_quality(report):
     problems = {name: n for name, n in by_key(report(quality.quality_summary), "check_name", "n").items() if n}
-    assert problems == {"stale open accounts": 4, "uncleared older than 90 days": 4, "holdings without a recent price": 1}
+    assert problems == {
+        "stale open accounts": 4,
+        "uncleared older than 90 days": 4,
+        "holdings without a recent price": 1,
+    }
     stale = by_key(report(quality.stale_accounts), "account", "institution", "last_transaction")
     assert stale["Checking"] == ("Town Bank", date(2024, 2, 15))
