@@ -9,6 +9,8 @@ import sys
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
+from pyspark.sql import functions as F
+
 from daybook.params import DEFAULTS, Params
 from daybook.plans import Job, all_jobs
 from daybook.reports.health import CheckFailed
@@ -36,6 +38,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     except CheckFailed as failure:
         print(failure, file=sys.stderr)
         return 1
+    if args.where:
+        result = result.where(args.where)
+    if args.sort:
+        result = result.orderBy(*(F.desc(key.split(":")[0]) if key.endswith(":desc") else key for key in args.sort))
     if args.export:
         exports.export_report(result, args.export, args.format)
     else:
@@ -50,6 +56,8 @@ def _own_options(job: Job) -> list[inspect.Parameter]:
 
 def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("data_dir", help="the folder that holds the raw tables")
+    command.add_argument("--where", metavar="CONDITION", help="keep only some rows, as in 'book_id = 7'")
+    command.add_argument("--sort", nargs="+", metavar="COLUMN[:desc]", help="order the rows")
     command.add_argument("--export", metavar="FOLDER", help="write the whole result here instead of showing its start")
     command.add_argument("--format", choices=exports.OPTIONS, default="csv", help="format of the export")
     if "params" in inspect.signature(job).parameters:

@@ -51,7 +51,7 @@ def convert_to_cents(amount: ColumnOrName, rate: ColumnOrName = "fx_rate", deriv
 
 def _product(amount: Column, rate: Column) -> Column:
     """The rate counts as its shortest decimal form, unless it is too large for one."""
-    exact = amount.cast(FACTOR) * rate.try_cast(RATE)
+    exact = amount.try_cast(FACTOR) * rate.try_cast(RATE)
     return F.coalesce(exact.try_cast(EXACT), (amount * rate).try_cast(EXACT))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from daybook.functions.dates import seconds_at
 from daybook.ledger import Ledger
 from daybook.model.categories import with_category
-from daybook.model.lines import posted_lines, reportable
+from daybook.model.lines import is_reportable, posted_lines
 from daybook.reports.payee_variants import keyed_payees
 from daybook.reports.quality import UNCATEGORIZED
 
@@ -35,7 +35,7 @@ DOUBT = 1
 
 
 def _cash_flow_lines(ledger: Ledger) -> DataFrame:
-    lines = reportable(posted_lines(ledger)).where("kind = 'cashflow'")
+    lines = posted_lines(ledger).where(is_reportable()).where("kind = 'cashflow'")
     return lines.withColumn("outflow", F.expr("coalesce(amount < 0, true)"))
 
 

@@ -88,7 +88,8 @@ def _first_clusters(profiles: DataFrame, k: int) -> DataFrame:
         return profiles.selectExpr("book_id", "0 AS cluster")
     shares = (F.sum(F.when(F.col("top_category") == name, F.col("share")).otherwise(0.0)) for name in main)
     vectors = profiles.groupBy("book_id").agg(array_to_vector(F.array(*shares)).alias("features"))
-    model = KMeans(k=k, seed=SEED, tol=1e-3, maxIter=50, predictionCol="cluster").fit(vectors)
+    # The default solver fails when there are fewer different profiles than clusters.
+    model = KMeans(k=k, seed=SEED, tol=1e-3, maxIter=50, solver="row", predictionCol="cluster").fit(vectors)
     return model.transform(vectors).select("book_id", "cluster")
 
 

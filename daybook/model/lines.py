@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import dated, month_of
@@ -57,10 +57,10 @@ def posted_lines(ledger: Ledger) -> DataFrame:
     return on_posted_transaction(ledger.live("split_lines"), ledger)
 
 
-def reportable(lines: DataFrame, period: tuple[date, date] | None = None) -> DataFrame:
-    """The lines that count as spending or income: no transfers, and none left out of reports."""
-    counted = lines.where("NOT is_transfer AND excluded = 0")
-    return counted.where(dated(*period)) if period else counted
+def is_reportable(period: tuple[date, date] | None = None) -> Column:
+    """Whether a posted line counts as spending or income: it is no transfer and not left out of reports."""
+    counted = F.expr("NOT is_transfer AND excluded = 0")
+    return counted & dated(*period) if period else counted
 
 
 def with_base_amount(lines: DataFrame, ledger: Ledger) -> DataFrame:
@@ -77,7 +77,8 @@ def converted_lines(ledger: Ledger) -> DataFrame:
 @view
 def period_lines(ledger: Ledger) -> DataFrame:
     """The converted lines that the period's spending and income reports count, with the columns they use."""
-    return reportable(converted_lines(ledger), ledger.params.period).selectExpr(
+    counted = converted_lines(ledger).where(is_reportable(ledger.params.period))
+    return counted.selectExpr(
         "line_id",
         "book_id",
         "txn_date",

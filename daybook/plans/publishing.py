@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 from pathlib import Path
 
@@ -11,11 +12,14 @@ from daybook.functions.money import as_doubles
 from daybook.ledger import Ledger
 from daybook.model import catalog
 from daybook.params import DEFAULTS, Params
+from daybook.rates.convert import daily_rates_into_base, uses_derived_rates
 from daybook.reports.digest import write_digest
 from daybook.reports.lookups import line_listing
 from daybook.sources import exports
 from daybook.sources.storage import output_folder, run_together
 
+log = logging.getLogger(__name__)
+
 # The example query: how much went in and out at each bank during the period.
 FLOWS_BY_INSTITUTION = """
     SELECT line.book_id,
@@ -59,6 +63,8 @@ def adhoc_ledger_sql(
         raise ValueError("give the query as text or in a file, not both")
     query = Path(query_file).read_text(encoding="utf-8") if query_file else query
     ledger = Ledger.open(spark, data_dir, params or (DEFAULTS if query else LAST_CALENDAR_YEAR))
+    if uses_derived_rates(ledger) and daily_rates_into_base(ledger).isEmpty():
+        log.warning("no daily rates lead into %s, so history converts at current rates", ledger.params.base)
     return as_doubles(catalog.run_sql(spark, ledger, query or FLOWS_BY_INSTITUTION))
 
 

@@ -45,7 +45,7 @@ def decode_raw(
     """
     layout = {table: columns} if columns else core_tables(table)
     folder = output_folder(spark, output_dir, "raw_table")
-    raw = RawTables.unpack(_uploads(spark, data_dir, snapshot_dir), f"{folder}/unpacked", layout)
+    raw = RawTables.unpack(_uploads(spark, data_dir, snapshot_dir), folder, layout)
     doubles = [name for name, kind in raw.table(table).dtypes if kind == "double"]
     return raw.live(table, times=[name for name in doubles if name.endswith(("DATE", "TIMESTAMP"))])
 
@@ -75,7 +75,7 @@ def store_lines_load(
 ) -> DataFrame:
     """Store as ``lines`` the posted split lines of every store's newest snapshot, with category and tags."""
     folder = output_folder(spark, output_dir, "store_lines")
-    raw = RawTables.unpack(_uploads(spark, data_dir, snapshot_dir), f"{folder}/unpacked", contents.LINE_TABLES)
+    raw = RawTables.unpack(_uploads(spark, data_dir, snapshot_dir), folder, contents.LINE_TABLES)
     return write_table(contents.current_lines(raw), folder, "lines")
 
 
@@ -84,7 +84,7 @@ def store_snapshot_changes(
 ) -> DataFrame:
     """The transactions added, edited or removed between consecutive snapshots of each store."""
     folder = output_folder(spark, output_dir, "store_changes")
-    raw = RawTables.unpack(_uploads(spark, data_dir, snapshot_dir), f"{folder}/unpacked", contents.CHANGE_TABLES)
+    raw = RawTables.unpack(_uploads(spark, data_dir, snapshot_dir), folder, contents.CHANGE_TABLES)
     return contents.transaction_changes(raw)
 
 

@@ -98,7 +98,11 @@ def base_cents(amount: str, ledger: Ledger) -> Column:
     return convert_to_cents(amount, derived_rate=uses_derived_rates(ledger))
 
 
+def daily_rates_into_base(ledger: Ledger) -> DataFrame:
+    """The rates into the base currency that don't just come from a book's current quote."""
+    return rates_into_base(ledger).rows.where(~F.col("source").isin(*SPOT_SOURCES))
+
+
 def only_spot_rates(ledger: Ledger) -> Column:
     """True if no daily series leads into the base currency, so all history converts at current rates."""
-    daily = F.count_if(~F.col("source").isin(*SPOT_SOURCES))
-    return rates_into_base(ledger).rows.agg(daily == 0).scalar()
+    return daily_rates_into_base(ledger).agg(F.count("*") == 0).scalar()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from daybook.ledger import Ledger, view
 from daybook.model.holdings import foreign_currencies
 from daybook.model.transactions import book_activity
+from daybook.operators.ranking import top_k
 from daybook.params import Params, shift_months
 from daybook.rates.table import PAIR, SPOT, coverage
 from daybook.sources.rate_feeds import CHART, CSV, KEYED, daily_rates, newest_feeds
@@ -64,12 +65,15 @@ def candidate_series(ledger: Ledger) -> DataFrame:
 def choose_series(ledger: Ledger, providers: Mapping[str, str]) -> DataFrame:
     """One row per currency that any book needs, with the ``choice`` of series and its extent.
 
+    A provider's reversed series is considered only if it has no direct one, however old that is.
+
     Args:
         providers: The provider setting of each currency that doesn't use the default.
     """
     setting = _provider_setting(providers)
+    offered = coverage(candidate_series(ledger), by=("from_ccy", "provider", "reversed"))
     best = (
-        coverage(candidate_series(ledger), by=("from_ccy", "provider", "reversed"))
+        top_k(offered, ["from_ccy", "provider"], ["reversed"], 1)
         .withColumnRenamed("from_ccy", "currency")
         .withColumn("setting", setting)
         .withColumn("preference", _preference(ledger.params))

@@ -18,8 +18,7 @@ from daybook.model.catalog import VIEWS
 from daybook.model.holdings import foreign_currencies
 from daybook.model.transactions import book_activity
 from daybook.operators.joins import splittable
-from daybook.rates.convert import rates_into_base
-from daybook.rates.table import SPOT_SOURCES
+from daybook.rates.convert import daily_rates_into_base
 from daybook.reports.quality import lines_without_rate, stale_pair_count, stale_pairs
 from daybook.sources.storage import run_together
 
@@ -55,8 +54,7 @@ def book_status(ledger: Ledger) -> DataFrame:
 
 def _without_series(ledger: Ledger) -> DataFrame:
     """Currencies in current use that have nothing better than a spot rate into the base."""
-    daily = rates_into_base(ledger).rows.where(~F.col("source").isin(*SPOT_SOURCES))
-    covered = daily.selectExpr("from_ccy AS currency").distinct()
+    covered = daily_rates_into_base(ledger).selectExpr("from_ccy AS currency").distinct()
     return foreign_currencies(ledger, closed_too=False).join(splittable(covered, "currency"), "currency", "left_anti")
 
 

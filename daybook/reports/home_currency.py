@@ -11,13 +11,13 @@ from daybook.functions.dates import EPOCH, month_label, month_number
 from daybook.functions.money import cents, or_zero, whole
 from daybook.ledger import Ledger
 from daybook.model.categories import budget_targets, in_category
-from daybook.model.lines import posted_lines, reportable, with_home_amount
+from daybook.model.lines import is_reportable, posted_lines, with_home_amount
 from daybook.reports.spending import IS_EXPENSE
 
 
 def _monthly_expenses(ledger: Ledger) -> DataFrame:
     totals = (
-        with_home_amount(reportable(posted_lines(ledger), ledger.params.period), ledger)
+        with_home_amount(posted_lines(ledger).where(is_reportable(ledger.params.period)), ledger)
         .groupBy("category_id", "month_no", "book_id", "base_currency")
         .agg(
             F.expr("count(*) AS lines"),

@@ -18,9 +18,9 @@ from daybook.model.history import balances_since
 from daybook.model.holdings import holdings
 from daybook.model.lines import (
     converted_lines,
+    is_reportable,
     lines_with_tags,
     period_lines,
-    reportable,
     transfer_lines,
     with_base_amount,
 )
@@ -55,7 +55,7 @@ def category_spend_by_month(ledger: Ledger, search: str) -> DataFrame:
 
 def income_by_category_year(ledger: Ledger) -> DataFrame:
     """Income per calendar year and category path, over all time."""
-    totals = category_totals(reportable(converted_lines(ledger)), F.expr("year(txn_date) AS year"))
+    totals = category_totals(converted_lines(ledger).where(is_reportable()), F.expr("year(txn_date) AS year"))
     return (
         in_category(totals, ledger, "category_kind = 'income'")
         .groupBy("book_id", "year", "category")

@@ -12,7 +12,7 @@ from daybook.functions.dates import month_label
 from daybook.functions.text import top_category
 from daybook.ledger import Ledger
 from daybook.model.categories import in_category
-from daybook.model.lines import converted_lines, posted_lines, reportable
+from daybook.model.lines import converted_lines, is_reportable, posted_lines
 from daybook.model.transactions import with_payee
 from daybook.reports.spending import IS_EXPENSE
 
@@ -25,7 +25,7 @@ SKETCH_BITS = 14
 
 def expense_size_quantiles(ledger: Ledger) -> DataFrame:
     """The median, 90th and 99th percentile of outflows per top-level category and year."""
-    outflows = reportable(converted_lines(ledger)).where("amount < 0 AND amount_base < 0")
+    outflows = converted_lines(ledger).where(is_reportable()).where("amount < 0 AND amount_base < 0")
     quantiles = f"percentile_approx(double(-amount_base), array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
     return (
         in_category(outflows, ledger, IS_EXPENSE)
@@ -36,7 +36,8 @@ def expense_size_quantiles(ledger: Ledger) -> DataFrame:
 
 
 def _lines_per_payee(ledger: Ledger, *keys: str) -> DataFrame:
-    counts = reportable(posted_lines(ledger)).groupBy("category_id", "payee_id", *keys).agg(F.expr("count(*) AS lines"))
+    lines = posted_lines(ledger).where(is_reportable())
+    counts = lines.groupBy("category_id", "payee_id", *keys).agg(F.expr("count(*) AS lines"))
     return with_payee(in_category(counts, ledger, IS_EXPENSE), ledger)
 
 

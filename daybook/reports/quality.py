@@ -16,8 +16,9 @@ from daybook.model.accounts import in_live_account, open_accounts
 from daybook.model.books import all_books
 from daybook.model.categories import with_category
 from daybook.model.holdings import UNITS, described, foreign_currencies, lot_total, priced_positions
-from daybook.model.lines import period_lines, posted_lines, transfer_lines
+from daybook.model.lines import is_reportable, period_lines, posted_lines, transfer_lines
 from daybook.model.transactions import account_activity, entries, with_payee
+from daybook.model.transfers import with_transfer_account
 from daybook.operators.joins import splittable
 from daybook.operators.ranking import top_k
 from daybook.rates.convert import rates_into_base, with_latest_rate
@@ -32,14 +33,26 @@ UNIT_TOLERANCE = "0.0001"
 # Stands in for the last activity of an account that never had any.
 NEVER = date(1900, 1, 1)
 
+# The names under which the summary lists its counts.
+CHECK_NAMES = {
+    "uncategorized": "uncategorized lines (period)",
+    "duplicates": "possible duplicate groups (period)",
+    "one_legged": "one-legged transfers (all time)",
+    "stale_accounts": "stale open accounts",
+    "uncleared": "uncleared older than 90 days",
+    "unpriced": "holdings without a recent price",
+    "unit_gaps": "positions where lots differ from transactions",
+    "unconverted": "split lines with no exchange rate",
+    "stale_pairs": "currency pairs with stale rates",
+}
 
-def _cash_flow_lines(ledger: Ledger) -> DataFrame:
-    return period_lines(ledger).where("kind = 'cashflow'")
+# A currency with any rate has one for every day, so the latest rate settles this without an as-of join.
+_UNCONVERTIBLE = "amount IS NULL OR fx_rate IS NULL"
 
 
 def uncategorized_lines(ledger: Ledger, k: int = 50) -> DataFrame:
     """Each book's ``k`` biggest lines of the period that still need a category."""
-    lines = with_category(_cash_flow_lines(ledger), ledger).where(UNCATEGORIZED)
+    lines = with_category(period_lines(ledger).where("kind = 'cashflow'"), ledger).where(UNCATEGORIZED)
     sized = lines.withColumn("size", F.expr("abs(coalesce(amount_base, amount))"))
     largest = top_k(sized, ["book_id"], [F.desc_nulls_last("size"), "line_id"], k)
     return with_payee(largest, ledger).selectExpr(
@@ -88,13 +101,9 @@ def possible_duplicates(ledger: Ledger, k: int = 50) -> DataFrame:
     )
 
 
-def _unresolved_transfers(ledger: Ledger) -> DataFrame:
-    return transfer_lines(ledger).where("transfer_account_id IS NULL")
-
-
 def one_legged_transfers(ledger: Ledger) -> DataFrame:
     """Transfer lines of any date whose other side cannot be found. Amounts are not compared."""
-    return with_payee(_unresolved_transfers(ledger), ledger).selectExpr(
+    return with_payee(transfer_lines(ledger).where("transfer_account_id IS NULL"), ledger).selectExpr(
         "line_id", "book_id", "txn_date", "account", "payee", "amount", "currency", "transfer_ref", "note"
     )
 
@@ -204,32 +213,44 @@ def stale_pair_count(ledger: Ledger) -> Column:
 
 
 def lines_without_rate(ledger: Ledger) -> DataFrame:
-    """Posted lines of any date that have no base amount, and so are missing from every total.
-
-    A currency with any rate has one for every day, so the latest rate tells as much as an as-of join.
-    """
-    return with_latest_rate(posted_lines(ledger), ledger).where("amount IS NULL OR fx_rate IS NULL")
+    """Posted lines of any date that have no base amount, and so are missing from every total."""
+    return with_latest_rate(posted_lines(ledger), ledger).where(_UNCONVERTIBLE)
 
 
 def summary(ledger: Ledger) -> DataFrame:
     """The full count ``n`` of each kind of problem in every book, zeros included."""
-    lines_per_category = _cash_flow_lines(ledger).groupBy("category_id", "book_id").count()
-    uncategorized = with_category(lines_per_category, ledger).where(UNCATEGORIZED)
-    checks = {
-        "uncategorized lines (period)": _per_book(uncategorized, "sum(count)"),
-        "possible duplicate groups (period)": _per_book(duplicate_groups(ledger)),
-        "one-legged transfers (all time)": _per_book(_unresolved_transfers(ledger)),
-        "stale open accounts": _per_book(stale_accounts(ledger)),
-        f"uncleared older than {UNCLEARED_AFTER_DAYS} days": _per_book(old_uncleared(ledger), "sum(uncleared)"),
-        "holdings without a recent price": _per_book(unpriced_holdings(ledger)),
-        "positions where lots differ from transactions": _per_book(_unit_gaps(ledger)),
-        "split lines with no exchange rate": _per_book(lines_without_rate(ledger)),
-        "currency pairs with stale rates": all_books(ledger).withColumn("n", stale_pair_count(ledger)),
-    }
-    zeros = all_books(ledger).select("book_id", F.explode(F.lit([*checks])).alias("check_name"), F.expr("0L AS n"))
-    findings = (counts.selectExpr("book_id", f"'{name}'", "n") for name, counts in checks.items())
-    return reduce(DataFrame.union, findings, zeros).groupBy("book_id", "check_name").agg(F.expr("sum(n) AS n"))
-
-
-def _per_book(findings: DataFrame, count: str = "count(*)") -> DataFrame:
-    return findings.groupBy("book_id").agg(F.expr(f"{count} AS n"))
+    counts = (
+        _line_problems(ledger),
+        duplicate_groups(ledger).groupBy("book_id").agg(F.expr("count(*) AS duplicates")),
+        stale_accounts(ledger).groupBy("book_id").agg(F.expr("count(*) AS stale_accounts")),
+        old_uncleared(ledger).groupBy("book_id").agg(F.expr("sum(uncleared) AS uncleared")),
+        unpriced_holdings(ledger).groupBy("book_id").agg(F.expr("count(*) AS unpriced")),
+        _unit_gaps(ledger).groupBy("book_id").agg(F.expr("count(*) AS unit_gaps")),
+    )
+    side_by_side = reduce(lambda books, more: books.join(more, "book_id", "left"), counts, all_books(ledger))
+    pairs = ", ".join(f"'{name}', coalesce({column}, 0)" for column, name in CHECK_NAMES.items())
+    return side_by_side.withColumn("stale_pairs", stale_pair_count(ledger)).selectExpr(
+        "book_id", f"stack({len(CHECK_NAMES)}, {pairs}) AS (check_name, n)"
+    )
+
+
+def _line_problems(ledger: Ledger) -> DataFrame:
+    """The three checks on lines share one join of lines to transactions."""
+    alike = (
+        with_latest_rate(posted_lines(ledger), ledger)
+        .groupBy("category_id", "book_id", "transfer_ref")
+        .agg(
+            F.count_if(is_reportable(ledger.params.period) & F.expr("kind = 'cashflow'")).alias("cash_flows"),
+            F.expr("count(transfer_ref) AS legs"),
+            F.expr(f"count_if({_UNCONVERTIBLE}) AS unconverted"),
+        )
+    )
+    return (
+        with_transfer_account(with_category(alike, ledger), ledger)
+        .groupBy("book_id")
+        .agg(
+            F.expr(f"sum(cash_flows) FILTER (WHERE {UNCATEGORIZED}) AS uncategorized"),
+            F.expr("sum(legs) FILTER (WHERE transfer_account_id IS NULL) AS one_legged"),
+            F.expr("sum(unconverted) AS unconverted"),
+        )
+    )

@@ -27,10 +27,10 @@ TRANSACTION_TABLES = core_tables(*BALANCE_TABLES, "ZUSERPAYEE")
 LINE_TABLES = core_tables(*BALANCE_TABLES, "ZTAG", "ZCASHFLOWTRANSACTIONENTRY", TAG_BRIDGE)
 
 
-def newest_files(raw: RawTables) -> DataFrame:
-    """Each store's last uploaded accepted file; of two uploaded at once, the one with the higher id."""
+def newest_files(files: DataFrame) -> DataFrame:
+    """Each store's last uploaded file; of two uploaded at once, the one with the higher id."""
     newest = F.expr("max(struct(uploaded_at, file_id)) AS newest")
-    return raw.accepted().groupBy("store_name").agg(newest).select("store_name", "newest.*")
+    return files.groupBy("store_name").agg(newest).select("store_name", "newest.*")
 
 
 def _entity_numbers(raw: RawTables) -> DataFrame:
@@ -97,7 +97,7 @@ def current_transactions(raw: RawTables) -> DataFrame:
     payees = raw.table("ZUSERPAYEE").selectExpr("file_id", "Z_PK AS payee_no", "ZNAME AS payee")
     return (
         _transactions(raw)
-        .join(newest_files(raw), "file_id")
+        .join(newest_files(raw.accepted()), "file_id")
         .join(payees, ["file_id", "payee_no"], "left")
         .withColumn("status", decode("reconcile_code", STATUSES))
         .selectExpr(
@@ -108,7 +108,7 @@ def current_transactions(raw: RawTables) -> DataFrame:
 
 def current_lines(raw: RawTables) -> DataFrame:
     """The posted split lines in each store's newest file, with category path and tags."""
-    newest = newest_files(raw)
+    newest = newest_files(raw.accepted())
     categories = (
         raw.live("ZTAG")
         .join(_entity_numbers(raw).join(newest, "file_id", "left_semi"), "file_id")
@@ -148,7 +148,7 @@ def current_balances(raw: RawTables, params: Params) -> DataFrame:
     )
     return (
         _accounts(raw)
-        .join(newest_files(raw), "file_id")
+        .join(newest_files(raw.accepted()), "file_id")
         .join(totals, ["file_id", "account_no"], "left")
         .fillna(0, ["transactions", "balance"])
         .selectExpr("store_name", "account_no", "file_id", "account", "currency", "transactions", "balance")

@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 from daybook.snapshots.contents import home_currencies, newest_files
 from daybook.sources.snapshots import CORE_LAYOUT, ROW, Layout, RawTables
 from daybook.sources.sqlite_file import TAG_BRIDGE
-from daybook.sources.storage import write_table, write_tables
-from daybook.sources.tables import SCHEMAS
+from daybook.sources.storage import matching_paths, write_table, write_tables
+from daybook.sources.tables import SCHEMAS, table_path
 
 # A row's id is its book's id times this, plus its own number, so ids never collide across books.
 IDS_PER_BOOK = 2**32
@@ -52,9 +52,15 @@ def import_books(files: DataFrame, folder: str, line_number_column: str = "Z_PK"
 
     Args:
         line_number_column: The split-line column whose value a transfer's other leg quotes.
+
+    Raises:
+        FileExistsError: The folder holds other books, which the import would replace.
     """
-    raw = RawTables.unpack(files, f"{folder}/unpacked", full_layout(line_number_column))
-    stores = write_table(_numbered(newest_files(raw)), folder, "stores")
+    spark = files.sparkSession
+    if matching_paths(spark, table_path(folder, "books")) and not matching_paths(spark, f"{folder}/stores"):
+        raise FileExistsError(f"{folder} holds books that no import made")
+    raw = RawTables.unpack(files, folder, full_layout(line_number_column))
+    stores = write_table(_numbered(newest_files(raw.accepted())), folder, "stores")
     books = _Books(raw, stores)
     tables = {
         "books": books.books(),

@@ -1,7 +1,7 @@
 """Load snapshots batch by batch. Any load can be repeated, or resumed after a stop.
 
-Each job writes its record of what it has loaded last. Until that is complete the batch keeps its
-number, and a rerun writes over whatever the stopped run left.
+Each job keeps a record of the files it has examined, and never decodes those again. It writes that
+record last. Until then the batch keeps its number, and a rerun writes over whatever a stopped run left.
 """
 
 from __future__ import annotations
@@ -12,10 +12,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.operators.joins import splittable
 from daybook.params import Params
 from daybook.snapshots import contents
-from daybook.sources.snapshots import Layout, RawTables
+from daybook.sources.snapshots import VERDICT_COLUMNS, Layout, RawTables
+from daybook.sources.sqlite_file import ACCEPTED
 from daybook.sources.storage import run_together
 from daybook.sources.upsert_table import UpsertTable
 
@@ -25,13 +25,12 @@ TRANSACTIONS = """store_name string, txn_no bigint, file_id bigint, kind string,
     currency string, payee string, amount double, status string"""
 BALANCES = """store_name string, account_no bigint, file_id bigint, account string, currency string,
     transactions bigint, balance double"""
-LOADED_FILES = "store_name string, uploaded_at timestamp, file_id bigint"
-REJECTED_FILES = "file_id bigint, store_name string, uploaded_at timestamp, verdict string"
+FILES = f"file_id bigint, {VERDICT_COLUMNS}"
 
 
 def quarantine(spark: SparkSession, folder: str) -> UpsertTable:
     """The files that a job rejected, with their verdict."""
-    return UpsertTable(spark, f"{folder}/quarantine", REJECTED_FILES, ["file_id"])
+    return UpsertTable(spark, f"{folder}/quarantine", FILES, ["file_id"])
 
 
 def intake(files: DataFrame, folder: str) -> DataFrame:
@@ -39,7 +38,7 @@ def intake(files: DataFrame, folder: str) -> DataFrame:
     spark = files.sparkSession
     profiles = UpsertTable(spark, f"{folder}/profiles", PROFILES, ["file_id"])
     batch = profiles.next_batch()
-    raw = RawTables.unpack(files.join(profiles.read(), "file_id", "left_anti"), f"{folder}/raw/batch={batch}")
+    raw = RawTables.unpack(files.join(profiles.read(), "file_id", "left_anti"), folder, name=f"raw/batch={batch}")
     quarantine(spark, folder).write(batch, raw.rejected())
     profiles.write(batch, contents.file_profiles(raw))
     return profiles.read()
@@ -57,25 +56,20 @@ class NewestSnapshotTable:
     def merge(self, files: DataFrame, batch: int | None = None) -> None:
         """Replace the rows of every store for which ``files`` holds a newer snapshot than the loaded one."""
         spark = self.rows.spark
-        loaded = UpsertTable(spark, f"{self.folder}/loaded_files", LOADED_FILES, ["store_name"])
-        batch = loaded.next_batch() if batch is None else batch
-        raw = RawTables.unpack(files, f"{self.folder}/unpacked", self.layout)
-        in_place = loaded.read(before=batch).selectExpr("store_name", "struct(uploaded_at, file_id) AS in_place")
-        newer = (
-            contents.newest_files(raw)
-            .join(in_place, "store_name", "left")
-            .where("in_place IS NULL OR struct(uploaded_at, file_id) > in_place")
-            .drop("in_place")
-        )
-        replaced = splittable(newer, "store_name")
-        upserts = self.extract(raw).join(replaced, "store_name", "left_semi")
-        outdated = self.rows.read(before=batch).join(replaced, "store_name", "left_semi")
+        examined = UpsertTable(spark, f"{self.folder}/examined_files", FILES, ["file_id"])
+        batch = examined.next_batch() if batch is None else batch
+        earlier = examined.read(before=batch)
+        raw = RawTables.unpack(files.join(earlier, "file_id", "left_anti"), self.folder, self.layout)
+        accepted = earlier.unionByName(raw.verdicts()).where(f"verdict = '{ACCEPTED}'")
+        newer = contents.newest_files(accepted).join(raw.accepted(), "file_id", "left_semi")
+        upserts = self.extract(raw).join(newer, "store_name", "left_semi")
+        outdated = self.rows.read(before=batch).join(newer, "store_name", "left_semi")
         writes = {
             "rows": partial(self.rows.write, batch, upserts, outdated),
             "quarantine": partial(quarantine(spark, self.folder).write, batch, raw.rejected()),
         }
         run_together(spark, writes)
-        loaded.write(batch, newer)
+        examined.write(batch, raw.verdicts())
 
 
 def transaction_table(spark: SparkSession, folder: str) -> NewestSnapshotTable:

@@ -80,13 +80,14 @@ class RawTables:
         self._rows = spark.read.schema(schema).parquet(folder)
 
     @classmethod
-    def unpack(cls, files: DataFrame, folder: str, layout: Layout = CORE_LAYOUT) -> RawTables:
-        """Validate and decode each file once, however often it was delivered, into ``folder``."""
+    def unpack(cls, files: DataFrame, folder: str, layout: Layout = CORE_LAYOUT, name: str = "unpacked") -> RawTables:
+        """Validate and decode each file once, however often it was delivered, into ``<folder>/<name>``."""
+        path = f"{folder}/{name}"
         columns, schema = _combined(layout)
         decode = partial(sqlite_file.decode_files, parts=columns, schema=to_arrow_schema(schema))
         distinct = files.dropDuplicates(["file_id"]).select("file_id", "store_name", "uploaded_at", "content")
-        distinct.mapInArrow(decode, schema).write.mode("overwrite").partitionBy("part").parquet(folder)
-        return cls(files.sparkSession, folder, layout)
+        distinct.mapInArrow(decode, schema).write.mode("overwrite").partitionBy("part").parquet(path)
+        return cls(files.sparkSession, path, layout)
 
     def table(self, name: str) -> DataFrame:
         """All rows of a raw table, with its declared columns."""
@@ -107,7 +108,7 @@ class RawTables:
 
     def rejected(self) -> DataFrame:
         """The other files, with their verdict."""
-        return self.verdicts().where(F.col("verdict") != ACCEPTED).drop("has_tag_bridge")
+        return self.verdicts().where(F.col("verdict") != ACCEPTED)
 
 
 def _combined(layout: Layout) -> tuple[dict[str, list[str]], StructType]:

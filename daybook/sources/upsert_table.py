@@ -38,18 +38,7 @@ class UpsertTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before a batch."""
-        whole, changed = self._current(before)
-        if whole is None:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self.spark.read.schema(self.schema).parquet(self._folder(WHOLE, whole))
-        if not changed:
-            return rows
-        change_schema = StructType([*rows.schema]).add("_batch", "long").add("_removed", "boolean")
-        changes = self.spark.read.schema(change_schema).parquet(*(self._folder(CHANGES, batch) for batch in changed))
-        changed_keys = changes.selectExpr(*(f"{name} AS _{name}" for name in self.key))
-        same_key = F.expr(" AND ".join(f"{name} <=> _{name}" for name in self.key))
-        newest = top_k(changes, self.key, [F.desc("_batch"), "_removed"], 1).where("NOT _removed")
-        return rows.join(changed_keys, same_key, "left_anti").union(newest.selectExpr(*rows.columns))
+        return self._merged(*self._current(before))
 
     def write(self, batch: int, upserts: DataFrame, removals: DataFrame | None = None) -> None:
         """Remove the keys in ``removals``, then insert or replace the rows in ``upserts``."""
@@ -61,8 +50,21 @@ class UpsertTable:
         if removals is not None:
             changes = changes.unionByName(removals.selectExpr(*self.key, "true AS _removed"), allowMissingColumns=True)
         changes.selectExpr("*", f"{batch}L AS _batch").write.mode("overwrite").parquet(self._folder(CHANGES, batch))
-        if len(changed) + 1 >= self.compact_every and batch not in self._batches(WHOLE):
-            self.read().write.mode("overwrite").parquet(self._folder(WHOLE, batch))
+        if len(changed) + 1 >= self.compact_every:
+            self._merged(whole, [*changed, batch]).write.mode("overwrite").parquet(self._folder(WHOLE, batch))
+
+    def _merged(self, whole: int | None, changed: Sequence[int]) -> DataFrame:
+        if whole is None:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        rows = self.spark.read.schema(self.schema).parquet(self._folder(WHOLE, whole))
+        if not changed:
+            return rows
+        change_schema = StructType([*rows.schema]).add("_batch", "long").add("_removed", "boolean")
+        changes = self.spark.read.schema(change_schema).parquet(*(self._folder(CHANGES, batch) for batch in changed))
+        changed_keys = changes.selectExpr(*(f"{name} AS _{name}" for name in self.key))
+        same_key = F.expr(" AND ".join(f"{name} <=> _{name}" for name in self.key))
+        newest = top_k(changes, self.key, [F.desc("_batch"), "_removed"], 1).where("NOT _removed")
+        return rows.join(changed_keys, same_key, "left_anti").union(newest.selectExpr(*rows.columns))
 
     def _current(self, before: int | None) -> tuple[int | None, list[int]]:
         """The newest whole copy and the batches of changes that follow it."""

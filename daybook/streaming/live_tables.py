@@ -22,7 +22,7 @@ from daybook.functions.text import top_category
 from daybook.ledger import Ledger
 from daybook.model.accounts import posted
 from daybook.model.categories import in_category
-from daybook.model.lines import on_posted_transaction, reportable, with_base_amount
+from daybook.model.lines import is_reportable, on_posted_transaction, with_base_amount
 from daybook.model.quotes import latest_quotes
 from daybook.model.transactions import entries, transactions
 from daybook.operators.running import running_total
@@ -80,7 +80,7 @@ def provider_rates(feeds: DataFrame, params: Params, folder: str) -> LiveTable:
 
 def monthly_spending(lines: DataFrame, ledger: Ledger, folder: str) -> LiveTable:
     """Spending per book, month and top-level category, to the cent."""
-    counted = reportable(on_posted_transaction(lines.where("deletion_count = 0"), ledger))
+    counted = on_posted_transaction(lines.where("deletion_count = 0"), ledger).where(is_reportable())
     totals = (
         in_category(with_base_amount(counted, ledger), ledger, IS_EXPENSE)
         .groupBy("book_id", "month_no", top_category().alias("top_category"))

@@ -115,10 +115,16 @@ def test_books_end_up_nearest_to_their_own_clusters_mean(spark, sample_dir, tmp_
         assert mean.mean_share == pytest.approx(means[mean.cluster, names.index(mean.top_category)])
 
 
-def test_there_are_no_more_clusters_than_different_profiles(books, run):
-    for name, amount in (("Food", -1), ("Food", -70), ("Rent", -5), ("Rent", -5), ("Pets", -3), ("Food", -2)):
+@pytest.mark.parametrize(
+    ("mixes", "sizes"),
+    [([(1, 2), (10, 20), (5, 5), (7, 7), (9, 1), (3, 6)], [1, 2, 3]), ([(1, 0), (0, 1)], [1, 1]), ([(1, 2)], [1])],
+)
+def test_there_are_no_more_clusters_than_different_profiles(books, run, mixes, sizes):
+    for mix in mixes:
         books.book()
-        books.entry("2026-01-01", amount, books.category(name), account_id=books.account("Cash"))
+        for name, spent in zip(("Food", "Rent"), mix, strict=True):
+            books.entry("2026-01-01", -spent, books.category(name), account_id=books.account("Cash"))
     rows = run(learning.spending_profile_clusters)
-    assert sorted(Counter(row.cluster for row in rows).values()) == [1, 2, 3]
-    assert {(row.cluster, row.distance) for row in rows} == {(0, 0), (1, 0), (2, 0)}
+    members = Counter(row.cluster for row in rows)
+    assert (sorted(members), sorted(members.values())) == ([*range(len(sizes))], sizes)
+    assert [row.distance for row in rows] == pytest.approx([0] * len(mixes))

@@ -95,12 +95,13 @@ def test_status_writes_its_side_reports(spark, books, run, tmp_path):
 
 def test_the_command_line_passes_settings_and_options_to_a_job(spark, books, tmp_path, monkeypatch):
     monkeypatch.setattr("daybook.cli.build_session", lambda: spark)
-    for day, amount in (("2020-01-01", -5), ("2020-02-01", -7), ("2021-01-01", -9)):
-        books.entry(day, amount)
+    for amount in (-5, -6, -7, -8):
+        books.entry("2020-01-01", amount)
+    books.entry("2021-01-01", -9)
     books.account("Rand", "ZAR")
     data_dir = books.write(tmp_path / "data")
-    options = ["--today", "2020-06-01", "--k", "1", "--export", str(tmp_path), "--format", "json"]
-    assert main(["largest_expenses", data_dir, *options]) == 0
+    options = ["--today", "2020-06-01", "--k", "3", "--where", "amount != -7", "--sort", "amount:desc"]
+    assert main(["largest_expenses", data_dir, *options, "--export", str(tmp_path), "--format", "json"]) == 0
     lines = [line for file in Path(tmp_path, "json").glob("*.json") for line in file.read_text().splitlines()]
-    assert [json.loads(line)["amount"] for line in lines] == [-7]
+    assert [json.loads(line)["amount"] for line in lines] == [-6, -8]
     assert main(["book_doctor", data_dir, "--strict"]) == 1

@@ -124,6 +124,15 @@ def test_series_are_chosen_by_setting_and_freshness(books, run):
     }
 
 
+def test_a_reversed_chart_counts_only_if_the_direct_one_is_empty(books, run):
+    for currency, direct in (("EUR", _chart({STALE: 2})), ("GBP", _chart({FRESH: None}))):
+        books.account(currency, currency)
+        books.feed(f"{currency}-USD.chart.json", direct)
+        books.feed(f"USD-{currency}.chart.json", _chart({FRESH: 4}))
+    into_dollars = [row for row in run(rates.rate_sync) if row.to_ccy == "USD"]
+    assert by_key(into_dollars, "from_ccy", "days", "last_rate") == {"EUR": (1, 2.0), "GBP": (1, 0.25)}
+
+
 def test_a_sync_replaces_whole_series_and_can_be_repeated(spark, books, run, tmp_path):
     for currency in ("EUR", "GBP", "ISK"):
         books.account(currency, currency)

@@ -42,6 +42,14 @@ def test_imported_books_have_the_status_of_their_files(spark, sample_dir):
     )
 
 
+def test_an_import_replaces_an_earlier_one_but_no_other_books(books, run, tmp_path):
+    books.upload("home", _store(1).content())
+    first = run(snapshots.store_import, output_dir=tmp_path / "imported")
+    assert run(snapshots.store_import, output_dir=tmp_path / "imported") == first
+    with pytest.raises(FileExistsError, match="no import made"):
+        run(snapshots.store_import, output_dir=tmp_path / "data")
+
+
 def test_each_file_gets_the_first_verdict_that_applies(books, run):
     good = _store(*range(300)).content()
     files = {
@@ -153,7 +161,7 @@ def test_merging_applies_newer_snapshots_only_and_survives_a_stop(spark, books,
     write = UpsertTable.write
 
     def stop_before_the_last_write(self, *arguments):
-        if self.path.endswith("loaded_files"):
+        if self.path.endswith("examined_files"):
             raise InterruptedError
         write(self, *arguments)
 

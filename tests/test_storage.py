@@ -33,6 +33,13 @@ def test_an_upsert_table_behaves_like_a_dict_through_repeats_and_compaction(spar
     assert sorted(int(path.name) for path in (tmp_path / "whole").iterdir()) == [0, 2, 4]
 
 
+def test_a_compacted_batch_can_be_written_again_with_other_rows(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=1)
+    for batch, row in ((0, ("a", 1)), (1, ("b", 2)), (1, ("c", 3))):
+        table.write(batch, spark.createDataFrame([row], SCHEMA))
+    assert sorted(table.read().collect()) == [("a", 1), ("c", 3)]
+
+
 def test_a_half_written_batch_is_not_read(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.write(0, spark.createDataFrame([("a", 1)], SCHEMA))
