@@ -22,7 +22,7 @@ from daybook.model.lines import period_lines
 from daybook.operators.joins import splittable
 from daybook.operators.ranking import group_total
 from daybook.reports.spending import IS_EXPENSE, category_totals
-from daybook.sources.storage import checkpoint
+from daybook.sources.storage import materialize
 
 MAIN_CATEGORIES = 64
 SEED = 1
@@ -58,14 +58,14 @@ def cluster_profiles(profiles: DataFrame, k: int = 5) -> PeerGroups:
     """Split books into ``k`` clusters numbered from 0, or fewer if there are fewer different profiles."""
     if k < 2:
         raise ValueError(f"k must be at least 2, not {k}")
-    profiles = checkpoint(profiles)
+    profiles = materialize(profiles, "profiles")
     clusters = _first_clusters(profiles, k)
     while True:
-        clusters = checkpoint(clusters)
+        clusters = materialize(clusters, "clusters")
         sizes = dict(sorted(clusters.groupBy("cluster").count().collect()))
         numbered = clusters.withColumn("cluster", F.expr(f"int(array_position(array({_listed(sizes)}), cluster)) - 1"))
-        means = _means(profiles, numbered, [*sizes.values()])
-        measured = checkpoint(_distances(profiles, numbered, means, len(sizes)))
+        means = materialize(_means(profiles, numbered, [*sizes.values()]), "means")
+        measured = materialize(_distances(profiles, numbered, means, len(sizes)), "distances")
         unsettled, outlier = measured.agg(
             F.expr(f"count_if(distance > nearest_distance + {NOISE})"),
             F.expr(f"max_by(book_id, struct(nearest_distance, book_id)) FILTER (WHERE nearest_distance > {NOISE})"),

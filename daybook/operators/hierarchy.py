@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.text import PATH_SEPARATOR
 from daybook.operators.joins import splittable
-from daybook.sources.storage import checkpoint
+from daybook.sources.storage import materialize
 
 NODES_PER_ARRAY = 2_000
 
@@ -75,7 +75,7 @@ def _hop_by_joins(nodes: DataFrame, forest: str) -> DataFrame:
     parts = nodes.selectExpr(forest, "id", "name AS path", "array(id) AS lineage", "parent_id AS above")
     unfinished = None
     while unfinished != 0:
-        parts = checkpoint(_hop(parts, forest))
+        parts = materialize(_hop(parts, forest), "path_parts")
         before, unfinished = unfinished, parts.where("above IS NOT NULL").count()
         if unfinished == before:
             # Every hop finishes the shallowest nodes left, so these have no root at all.

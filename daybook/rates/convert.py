@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 from daybook.functions.money import convert_to_cents
 from daybook.ledger import Ledger, view
 from daybook.operators.asof import Calendar, as_of_join
-from daybook.operators.joins import stored_bytes
+from daybook.operators.joins import broadcast_if_small, stored_bytes
 from daybook.params import shift_months
 from daybook.rates.table import PAIR, SPOT_SOURCES, rate_table
-from daybook.sources.storage import checkpoint
+from daybook.sources.storage import materialize
 
-# Rates are broadcast up to these sizes, and joined by shuffle beyond them.
-BROADCAST_STORED_BYTES = 8 * 2**20
-BROADCAST_DERIVED_ROWS = 2_000_000
+# Rates are broadcast if their table takes no more than this on disk, and joined by shuffle otherwise.
+BROADCAST_BYTES = 8 * 2**20
 
 CALENDAR_YEARS = 25
 BUCKET_DAYS = 16
@@ -36,11 +35,9 @@ class RateSeries:
     small: bool
 
     @classmethod
-    def measured(cls, rows: DataFrame, calendar: Calendar) -> RateSeries:
-        """Compute derived rates once and count the rows they will take up in an as-of join."""
-        rows = checkpoint(rows)
-        (spans,) = rows.groupBy(*PAIR).count().agg(F.expr(f"sum(count + {calendar.buckets} + 1)")).first()
-        return cls(rows, calendar, (spans or 0) <= BROADCAST_DERIVED_ROWS)
+    def stored(cls, table: DataFrame, wanted: Column, calendar: Calendar) -> RateSeries:
+        """The ``wanted`` rows of a stored table, whose size is known."""
+        return cls(table.where(wanted), calendar, stored_bytes(table) <= BROADCAST_BYTES)
 
     def attach(self, facts: DataFrame, day: str, **keys: str) -> DataFrame:
         """Add ``fx_rate``: the last rate on or before ``day`` however old, or else the earliest one.
@@ -64,9 +61,10 @@ def rates_into_base(ledger: Ledger) -> RateSeries:
     calendar = Calendar(shift_months(today, -12 * CALENDAR_YEARS), today, BUCKET_DAYS)
     into_base = F.col("to_ccy") == ledger.params.base
     if uses_derived_rates(ledger):
-        return RateSeries.measured(rate_table(ledger).where(into_base), calendar)
-    cached = ledger.table("fx_rates")
-    return RateSeries(cached.where(into_base), calendar, stored_bytes(cached) <= BROADCAST_STORED_BYTES)
+        table = materialize(rate_table(ledger).where(into_base), "rates")
+    else:
+        table = ledger.table("fx_rates")
+    return RateSeries.stored(table, into_base, calendar)
 
 
 def with_rate_on(rows: DataFrame, ledger: Ledger, day: str) -> DataFrame:
@@ -84,8 +82,9 @@ def with_latest_rate(rows: DataFrame, ledger: Ledger) -> DataFrame:
 
 def with_rate_into_own_base(rows: DataFrame, ledger: Ledger, day: str, bases: DataFrame) -> DataFrame:
     """``with_rate_on`` for rows of the period that each name a ``base_currency`` out of ``bases``."""
-    needed = rate_table(ledger).join(bases.selectExpr("base_currency AS to_ccy").distinct(), "to_ccy", "left_semi")
-    series = RateSeries.measured(needed, Calendar(*ledger.params.period, BUCKET_DAYS))
+    targets = broadcast_if_small(bases.selectExpr("base_currency AS to_ccy").distinct(), ledger.table("books"))
+    table = materialize(rate_table(ledger).join(targets, "to_ccy", "left_semi"), "rates")
+    series = RateSeries.stored(table, F.expr("from_ccy != to_ccy"), Calendar(*ledger.params.period, BUCKET_DAYS))
     return _at_par(series.attach(rows, day, currency="from_ccy", base_currency="to_ccy"), F.col("base_currency"))
 
 

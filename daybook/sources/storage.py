@@ -24,14 +24,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="daybook-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="daybook-"))
+    return context.getCheckpointDir()
 
 
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
@@ -39,10 +37,12 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     return str(chosen) if chosen else f"{shared_folder(spark)}/daybook/{job}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute rows now and cut their lineage, in a way that survives the loss of executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame, name: str) -> DataFrame:
+    """Cut lineage by writing rows to a new table on shared storage, which outlives any executor.
+
+    Unlike ``checkpoint()`` this computes the rows only once, and tells Spark their true size.
+    """
+    return write_table(rows, output_folder(rows.sparkSession, None, "scratch"), name)
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:

@@ -66,8 +66,7 @@ def test_a_hot_key_is_split_in_a_join_to_its_own_totals(spark):
 
 @pytest.mark.parametrize("job", [views.lines_in_base, views.lines_in_other_base, views.current_holdings])
 def test_rates_too_large_to_broadcast_give_the_same_answer(spark, messy_dir, monkeypatch, job):
-    monkeypatch.setattr(convert, "BROADCAST_STORED_BYTES", 0)
-    monkeypatch.setattr(convert, "BROADCAST_DERIVED_ROWS", 0)
+    monkeypatch.setattr(convert, "BROADCAST_BYTES", 0)
     rows = job(spark, messy_dir)
     assert "Broadcast" not in _plan(rows)
     assert_same_rows(rows.collect(), stated_rows(messy_dir, job.__name__))
