@@ -32,7 +32,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     job = jobs[args.job]
     options = {option.name: getattr(args, option.name) for option in _own_options(job)}
     if "params" in inspect.signature(job).parameters:
-        options["params"] = Params(args.today, args.start, args.end, args.base, args.pivot)
+        try:
+            options["params"] = Params(args.today, args.start, args.end, args.base, args.pivot)
+        except ValueError as error:
+            parser.error(str(error))
     try:
         result = job(build_session(), args.data_dir, **options)
     except CheckFailed as failure:

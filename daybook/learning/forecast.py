@@ -8,7 +8,6 @@ forecast. All candidate blends are tried in a single aggregate.
 
 from __future__ import annotations
 
-import json
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -79,8 +78,7 @@ def _with_predictors(series: DataFrame, first: str) -> DataFrame:
 def _candidate_blends() -> Column:
     """An array of all ways to weigh the predictors."""
     splits = (parts for parts in product(range(WEIGHT_STEPS + 1), repeat=len(PREDICTORS)) if sum(parts) == WEIGHT_STEPS)
-    blends = [[part / WEIGHT_STEPS for part in parts] for parts in splits]
-    return F.from_json(F.lit(json.dumps(blends)), "array<array<double>>")
+    return F.lit([[part / WEIGHT_STEPS for part in parts] for parts in splits])
 
 
 def train(series: DataFrame) -> DataFrame:
@@ -88,6 +86,7 @@ def train(series: DataFrame) -> DataFrame:
 
     Errors are summed in whole units, so the choice doesn't depend on the order of additions.
     """
+    blends = _candidate_blends()
     starts = series.selectExpr("top_category", "history", f"explode(sequence(1, {TRAINING_MONTHS})) AS first")
     examples = (
         _with_predictors(starts, "first")
@@ -95,14 +94,14 @@ def train(series: DataFrame) -> DataFrame:
         .selectExpr("top_category", *PREDICTORS, f"element_at(history, first + {WINDOW}) AS outcome")
     )
     return (
-        examples.select("*", F.posexplode(_candidate_blends()).alias("blend", "weights"))
+        examples.select("*", F.posexplode(blends).alias("blend", "weights"))
         .groupBy("top_category", "blend")
         .agg(F.expr(f"sum(bigint(abs({_BLENDED} - outcome))) AS error"), F.expr("count(*) AS examples"))
         .rollup("blend", "top_category")
         .agg(F.expr("sum(error) AS error"), F.expr("sum(examples) AS examples"))
         .where(f"blend IS NOT NULL AND examples >= {MIN_EXAMPLES}")
         .groupBy("top_category")
-        .agg(F.get(_candidate_blends(), F.expr("min_by(blend, struct(error, -blend))")).alias("weights"))
+        .agg(F.get(blends, F.expr("min_by(blend, struct(error, -blend))")).alias("weights"))
     )
 
 

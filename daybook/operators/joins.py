@@ -1,7 +1,9 @@
-"""Prepare the lookup side of a join: broadcast it if it is small, and keep hot keys splittable if not."""
+"""Help with joins: broadcasts behind a size check, splittable hot keys, and keys that may be null."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,3 +32,18 @@ def splittable(lookup: DataFrame, *keys: str) -> DataFrame:
     key then meet in one task. Recomputing the keys as themselves brings the shuffle back.
     """
     return lookup.withColumns({key: F.expr(f"greatest({key}, {key})") for key in keys})
+
+
+def sharing_key(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs among ``others``, null being equal to null."""
+    return _by_key(rows, others, key, "left_semi")
+
+
+def lacking_key(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows that ``sharing_key`` leaves out."""
+    return _by_key(rows, others, key, "left_anti")
+
+
+def _by_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    keys = others.selectExpr(*(f"{name} AS _{name}" for name in key))
+    return rows.join(keys, F.expr(" AND ".join(f"{name} <=> _{name}" for name in key)), how)

@@ -9,6 +9,7 @@ WITH first_categories AS (
 SELECT txn_id, txn.book_id, txn.txn_date, txn.account_id, account, txn.currency,
        security.security_id, security.name AS security, ticker, action_code,
        coalesce(category, MAP {
+           -- Investment actions by their stored code.
            2: 'Add Shares', 3: 'Buy', 5: 'Buy to Cover', 6: 'Margin Interest Expense', 10: 'Dividend Income',
            11: 'Interest Income', 17: 'Remove Shares', 19: 'Sell', 21: 'Short Sell', 23: 'Stock Split'
        }[action_code]) AS action,

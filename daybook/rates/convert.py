@@ -16,7 +16,7 @@ from daybook.ledger import Ledger, view
 from daybook.operators.asof import Calendar, as_of_join
 from daybook.operators.joins import broadcast_if_small, stored_bytes
 from daybook.params import shift_months
-from daybook.rates.table import PAIR, SPOT_SOURCES, rate_table
+from daybook.rates.table import SPOT_SOURCES, rate_table
 from daybook.sources.storage import materialize
 
 # Rates are broadcast if their table takes no more than this on disk, and joined by shuffle otherwise.

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.codes import decode
 from daybook.functions.money import EXACT, cents, convert, exact_sum, or_zero, percent, whole
 from daybook.ledger import Ledger
 from daybook.model.accounts import open_accounts
@@ -22,8 +23,8 @@ from daybook.rates.convert import with_latest_rate
 # An account holding no more than this is as good as empty.
 EMPTY_ACCOUNT = "0.005"
 
-# The rows that follow the account types, by type_rank, with the accounts that each one covers.
-SUMMARY_ROWS = {1: ("ASSETS", "total_base > 0"), 2: ("LIABILITIES", "total_base < 0"), 3: ("NET WORTH", "true")}
+# The rows that follow the account types, by type_rank.
+SUMMARY_ROWS = {1: "ASSETS", 2: "LIABILITIES", 3: "NET WORTH"}
 
 
 def _account_worth(ledger: Ledger) -> DataFrame:
@@ -69,16 +70,15 @@ def by_type(ledger: Ledger) -> DataFrame:
 
     An account's sign decides between asset and liability, whatever its type.
     """
-    summaries = [f"struct({rank} AS type_rank, '{label}' AS label)" for rank, (label, _) in SUMMARY_ROWS.items()]
-    covering = [f"if({covers}, {row}, NULL)" for row, (_, covers) in zip(summaries, SUMMARY_ROWS.values(), strict=True)]
-    own_type = "struct(0 AS type_rank, account_type AS label)"
+    ranks = "array_compact(array(0, CASE WHEN total_base > 0 THEN 1 WHEN total_base < 0 THEN 2 END, 3))"
     memberships = _account_worth(ledger).selectExpr(
-        "book_id", f"inline(array_compact(array({own_type}, {', '.join(covering)})))", "account_id", "total_base"
+        "book_id", f"explode({ranks}) AS type_rank", "account_type", "account_id", "total_base"
     )
-    always_there = all_books(ledger).selectExpr("book_id", f"inline(array({', '.join(summaries)}))")
+    always_there = all_books(ledger).withColumn("type_rank", F.explode(F.lit([*SUMMARY_ROWS])))
     return (
         memberships.unionByName(always_there, allowMissingColumns=True)
-        .groupBy("book_id", "type_rank", F.expr("label AS account_type"))
+        .withColumn("account_type", F.coalesce(decode("type_rank", SUMMARY_ROWS), "account_type"))
+        .groupBy("book_id", "type_rank", "account_type")
         .agg(F.expr("count(account_id) AS accounts"), whole(F.sum("total_base")).alias("total_base"))
     )
 

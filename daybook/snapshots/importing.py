@@ -11,10 +11,14 @@ from daybook.sources.snapshots import CORE_LAYOUT, ROW, Layout, RawTables
 from daybook.sources.sqlite_file import TAG_BRIDGE
 from daybook.sources.storage import matching_paths, write_table, write_tables
 from daybook.sources.tables import SCHEMAS, table_path
+from daybook.sources.upsert_table import UpsertTable
 
 # A row's id is its book's id times this, plus its own number, so ids never collide across books.
 IDS_PER_BOOK = 2**32
 
+BOOK_IDS = "book_id bigint, store_name string"
+NUMBERING_GROUPS = 1024
+
 
 def full_layout(line_number_column: str) -> Layout:
     """All raw columns that the views need. A table or column that a file lacks reads as empty."""
@@ -60,7 +64,7 @@ def import_books(files: DataFrame, folder: str, line_number_column: str = "Z_PK"
     if matching_paths(spark, table_path(folder, "books")) and not matching_paths(spark, f"{folder}/stores"):
         raise FileExistsError(f"{folder} holds books that no import made")
     raw = RawTables.unpack(files, folder, full_layout(line_number_column))
-    stores = write_table(_numbered(newest_files(raw.accepted())), folder, "stores")
+    stores = write_table(_numbered(newest_files(raw.accepted()), folder), folder, "stores")
     books = _Books(raw, stores)
     tables = {
         "books": books.books(),
@@ -77,12 +81,21 @@ def import_books(files: DataFrame, folder: str, line_number_column: str = "Z_PK"
     return stores
 
 
-def _numbered(stores: DataFrame) -> DataFrame:
-    """Give each store a small ``book_id``. Stores are counted off in hashed groups, not in one task."""
-    groups = 1024
-    group = f"pmod(hash(store_name), {groups})"
-    place = f"row_number() OVER (PARTITION BY {group} ORDER BY store_name)"
-    return stores.selectExpr(f"bigint({place}) * {groups} + {group} AS book_id", "*")
+def _numbered(stores: DataFrame, folder: str) -> DataFrame:
+    """Give each store the ``book_id`` it had in earlier imports, or else the next free one.
+
+    Stores are counted off within hashed groups, so that no task has to number them all.
+    """
+    register = UpsertTable(stores.sparkSession, f"{folder}/book_ids", BOOK_IDS, ["store_name"])
+    group = f"pmod(hash(store_name), {NUMBERING_GROUPS})"
+    place = f"row_number() OVER (PARTITION BY {group} ORDER BY book_id NULLS LAST, store_name)"
+    newcomers = (
+        stores.join(register.read(), "store_name", "full")
+        .withColumn("free_id", F.expr(f"bigint({place}) * {NUMBERING_GROUPS} + {group}"))
+        .where("book_id IS NULL")
+    )
+    register.write(register.next_batch(), newcomers.selectExpr("free_id AS book_id", "store_name"))
+    return register.read().join(stores, "store_name")
 
 
 def _id(number: str) -> str:

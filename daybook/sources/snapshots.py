@@ -58,7 +58,10 @@ def core_tables(*names: str) -> Layout:
 
 
 def read_snapshot_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files under a folder, shaped like the ``store_files`` table. A file's own folder names its store."""
+    """The files under a folder, shaped like the ``store_files`` table. A file's own folder names its store.
+
+    Spark passes over files of length 0, so these get no verdict.
+    """
     return (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")

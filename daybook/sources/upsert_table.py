@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from daybook.operators.joins import lacking_key
 from daybook.operators.ranking import top_k
 from daybook.sources.storage import matching_paths
 
@@ -61,10 +62,8 @@ class UpsertTable:
             return rows
         change_schema = StructType([*rows.schema]).add("_batch", "long").add("_removed", "boolean")
         changes = self.spark.read.schema(change_schema).parquet(*(self._folder(CHANGES, batch) for batch in changed))
-        changed_keys = changes.selectExpr(*(f"{name} AS _{name}" for name in self.key))
-        same_key = F.expr(" AND ".join(f"{name} <=> _{name}" for name in self.key))
         newest = top_k(changes, self.key, [F.desc("_batch"), "_removed"], 1).where("NOT _removed")
-        return rows.join(changed_keys, same_key, "left_anti").union(newest.selectExpr(*rows.columns))
+        return lacking_key(rows, changes, self.key).union(newest.selectExpr(*rows.columns))
 
     def _current(self, before: int | None) -> tuple[int | None, list[int]]:
         """The newest whole copy and the batches of changes that follow it."""

@@ -5,7 +5,9 @@ update is a sum, a minimum or a maximum, so neither arrival order nor batch boun
 outcome. Progress and state live under the job's folder: started again on the same folder, a job
 goes on where it stopped, and a batch that is run again replaces its own output.
 
-The streams reuse the batch views, on a ledger in which one table is swapped for the stream.
+A job that needs no other table is a streaming aggregate. Spark runs those without adaptive
+execution, so a join in one could not split a hot account or payee. The jobs that join therefore
+summarise each batch with the batch views, and merge that summary into what they have stored.
 """
 
 from __future__ import annotations
@@ -20,21 +22,29 @@ from pyspark.sql.streaming import StreamingQuery
 from daybook.functions.dates import month_label, month_of
 from daybook.functions.text import top_category
 from daybook.ledger import Ledger
-from daybook.model.accounts import posted
+from daybook.model.accounts import in_live_account, posted
 from daybook.model.categories import in_category
 from daybook.model.lines import is_reportable, on_posted_transaction, with_base_amount
 from daybook.model.quotes import latest_quotes
-from daybook.model.transactions import entries, transactions
+from daybook.model.transactions import entries, with_payee
+from daybook.operators.joins import sharing_key
 from daybook.operators.running import running_total
 from daybook.params import Params
 from daybook.rates.table import PAIR
-from daybook.reports.spending import IS_EXPENSE
+from daybook.reports.spending import IS_EXPENSE, category_totals
 from daybook.snapshots.loading import balance_table
 from daybook.sources.rate_feeds import observations
+from daybook.sources.storage import write_table
 from daybook.sources.upsert_table import UpsertTable
 
-MONTHLY_BALANCES = """account_id bigint, month_no int, month string, book_id bigint, currency string,
-    transactions bigint, net_change decimal(38,4), balance decimal(38,4)"""
+SPENDING = "book_id bigint, month string, top_category string, lines bigint, spent_base decimal(38,2)"
+ALERTS = """first_txn_id bigint, last_txn_id bigint, book_id bigint, account_id bigint, txn_date date, payee string,
+    amount decimal(18,4), copies bigint"""
+BALANCES = """account_id bigint, month_no int, month string, book_id bigint, currency string, transactions bigint,
+    net_change decimal(38,4), balance decimal(38,4)"""
+
+# Spark hands a batch over with all its columns, so streams are narrowed before that.
+_TRANSACTION_COLUMNS = ("book_id", "account_id", "entity_no", "txn_date", "amount")
 
 
 @dataclass(frozen=True)
@@ -80,57 +90,73 @@ def provider_rates(feeds: DataFrame, params: Params, folder: str) -> LiveTable:
 
 def monthly_spending(lines: DataFrame, ledger: Ledger, folder: str) -> LiveTable:
     """Spending per book, month and top-level category, to the cent."""
-    counted = on_posted_transaction(lines.where("deletion_count = 0"), ledger).where(is_reportable())
-    totals = (
-        in_category(with_base_amount(counted, ledger), ledger, IS_EXPENSE)
-        .groupBy("book_id", "month_no", top_category().alias("top_category"))
-        .agg(F.expr("count(*) AS lines"), F.expr("-sum(amount_base) AS spent_base"))
-        .select("book_id", month_label().alias("month"), "top_category", "lines", "spent_base")
-    )
-    return _upserted(totals, ["book_id", "month", "top_category"], folder, "monthly_spending")
+    key = ["book_id", "month", "top_category"]
+    table = UpsertTable(lines.sparkSession, f"{folder}/monthly_spending", SPENDING, key)
+
+    def added_up(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*key).agg(F.expr("sum(lines) AS lines"), F.expr("sum(spent_base) AS spent_base"))
+
+    def apply(arrived: DataFrame, batch: int) -> None:
+        counted = with_base_amount(on_posted_transaction(arrived, ledger).where(is_reportable()), ledger)
+        expenses = in_category(category_totals(counted, "month_no"), ledger, IS_EXPENSE)
+        labelled = expenses.withColumns({"month": month_label(), "top_category": top_category()})
+        changes = write_table(added_up(labelled), folder, "last_batch")
+        table.write(batch, added_up(changes.unionByName(sharing_key(table.read(before=batch), changes, key))))
+
+    needed = lines.where("deletion_count = 0").select("book_id", "txn_id", "category_id", "amount", "transfer_ref")
+    return LiveTable(needed, table, apply, folder)
 
 
 def duplicate_alerts(txns: DataFrame, ledger: Ledger, folder: str) -> LiveTable:
     """One alert per group of look-alike cash-flow transactions, updated as further copies arrive.
 
-    A copy may come at any time, so three numbers are kept for every group ever seen. For large
-    ledgers, give the session the RocksDB state store, which keeps them on disk.
+    A copy may come at any time, so every batch's groups are kept under ``seen``. A new batch looks
+    there only from its own earliest date on, which lets Spark skip the older files.
     """
     key = ["account_id", "txn_date", "payee", "amount"]
-    groups = (
-        transactions(ledger.with_tables(txns=txns))
-        .where("kind = 'cashflow'")
-        .groupBy(*key, "book_id")
-        .agg(F.expr("min(txn_id) AS first_txn_id"), F.expr("max(txn_id) AS last_txn_id"), F.expr("count(*) AS copies"))
-        .where("copies > 1")
-        .selectExpr("first_txn_id", "last_txn_id", "book_id", *key, "copies")
+    group = [*key, "book_id", "entity_no"]
+    table = UpsertTable(txns.sparkSession, f"{folder}/duplicate_alerts", ALERTS, key)
+
+    def grouped(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*group).agg(
+            F.expr("min(first_txn_id) AS first_txn_id"),
+            F.expr("max(last_txn_id) AS last_txn_id"),
+            F.expr("sum(copies) AS copies"),
+        )
+
+    def apply(arrived: DataFrame, batch: int) -> None:
+        new = write_table(grouped(with_payee(arrived, ledger)), folder, f"seen/batch={batch}")
+        (earliest,) = new.agg(F.min("txn_date")).first()
+        seen = table.spark.read.schema(new.schema).parquet(f"{folder}/seen")
+        earlier = seen.where((F.col("batch") < batch) & (F.col("txn_date") >= earliest)).drop("batch")
+        copies = grouped(new.union(sharing_key(earlier, new, group))).where("copies > 1")
+        alerts = in_live_account(copies, ledger).where("kind = 'cashflow'")
+        table.write(batch, alerts.selectExpr("first_txn_id", "last_txn_id", "book_id", *key, "copies"))
+
+    singles = entries(ledger.with_tables(txns=txns)).selectExpr(
+        *_TRANSACTION_COLUMNS, "payee_id", "txn_id AS first_txn_id", "txn_id AS last_txn_id", "1 AS copies"
     )
-    return _upserted(groups, key, folder, "duplicate_alerts")
+    return LiveTable(singles, table, apply, folder)
 
 
 def account_balances(txns: DataFrame, ledger: Ledger, folder: str) -> LiveTable:
     """Each account's net change and closing balance for every month in which it has a transaction.
 
-    A back-dated row moves all later balances too, so the stored table is the state: a batch's
-    monthly sums are merged into the stored months of just the accounts it touches.
+    A back-dated row moves all later balances too, so a batch's monthly sums are merged into all
+    stored months of the accounts it touches.
     """
-    table = UpsertTable(txns.sparkSession, f"{folder}/account_balances", MONTHLY_BALANCES, ["account_id", "month_no"])
+    table = UpsertTable(txns.sparkSession, f"{folder}/account_balances", BALANCES, ["account_id", "month_no"])
 
     def apply(arrived: DataFrame, batch: int) -> None:
-        changes = _monthly_changes(arrived, ledger).persist()
-        try:
-            table.write(batch, _corrected_months(table.read(before=batch), changes))
-        finally:
-            changes.unpersist()
+        changes = write_table(_monthly_changes(arrived, ledger), folder, "last_batch")
+        table.write(batch, _corrected_months(table.read(before=batch), changes))
 
-    return LiveTable(txns, table, apply, folder)
+    return LiveTable(entries(ledger.with_tables(txns=txns)).selectExpr(*_TRANSACTION_COLUMNS), table, apply, folder)
 
 
 def _monthly_changes(arrived: DataFrame, ledger: Ledger) -> DataFrame:
-    totals = (
-        entries(ledger.with_tables(txns=arrived))
-        .groupBy("account_id", "book_id", "entity_no", month_of("txn_date").alias("month_no"))
-        .agg(F.expr("count(*) AS transactions"), F.expr("coalesce(sum(amount), 0) AS net_change"))
+    totals = arrived.groupBy("account_id", "book_id", "entity_no", month_of("txn_date").alias("month_no")).agg(
+        F.expr("count(*) AS transactions"), F.expr("coalesce(sum(amount), 0) AS net_change")
     )
     return posted(totals, ledger).selectExpr(
         "account_id", "month_no", "book_id", "currency", "transactions", "net_change"

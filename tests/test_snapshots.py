@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from daybook.plans import all_jobs, snapshots
-from daybook.snapshots import loading
+from daybook.snapshots import importing, loading
 from daybook.sources.snapshots import RawTables
 from daybook.sources.tables import read_table
 from daybook.sources.upsert_table import UpsertTable
@@ -42,10 +42,14 @@ def test_imported_books_have_the_status_of_their_files(spark, sample_dir):
     )
 
 
-def test_an_import_replaces_an_earlier_one_but_no_other_books(books, run, tmp_path):
-    books.upload("home", _store(1).content())
-    first = run(snapshots.store_import, output_dir=tmp_path / "imported")
-    assert run(snapshots.store_import, output_dir=tmp_path / "imported") == first
+def test_an_import_keeps_earlier_book_ids_and_replaces_no_other_books(books, run, tmp_path, monkeypatch):
+    monkeypatch.setattr(importing, "NUMBERING_GROUPS", 1)
+    books.upload("shop", _store(1).content())
+    run(snapshots.store_import, output_dir=tmp_path / "imported")
+    books.upload("shop", _store(1, 2).content())
+    books.upload("home", _store().content())
+    again = run(snapshots.store_import, output_dir=tmp_path / "imported")
+    assert by_key(again, "store_name", "book_id", "transactions") == {"shop": (1, 2), "home": (2, 0)}
     with pytest.raises(FileExistsError, match="no import made"):
         run(snapshots.store_import, output_dir=tmp_path / "data")
 
