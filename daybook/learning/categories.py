@@ -18,6 +18,7 @@ from daybook.functions.dates import seconds_at
 from daybook.ledger import Ledger
 from daybook.model.categories import with_category
 from daybook.model.lines import is_reportable, posted_lines
+from daybook.operators.joins import splittable
 from daybook.reports.payee_variants import keyed_payees
 from daybook.reports.quality import UNCATEGORIZED
 
@@ -65,7 +66,7 @@ def _in_contexts(rows: DataFrame, ledger: Ledger, contexts: dict[str, tuple[str,
 def train(ledger: Ledger, before: date) -> DataFrame:
     """The model learned from labelled lines dated before a day. Store it like any other table."""
     alike = (
-        _cash_flow_lines(ledger)
+        splittable(_cash_flow_lines(ledger), "account_id")
         .where(f"entered_secs < {seconds_at(before)}")
         .groupBy("category_id", "payee_id", "account_id", "book_id", "outflow")
         .count()

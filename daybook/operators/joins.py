@@ -24,14 +24,15 @@ def broadcast_if_small(lookup: DataFrame, source: DataFrame) -> DataFrame:
     return lookup.hint("broadcast") if stored_bytes(source) <= threshold else lookup
 
 
-def splittable(lookup: DataFrame, *keys: str) -> DataFrame:
-    """Let a join to this lookup spread a hot key over many tasks, though the lookup was grouped by ``keys``.
+def splittable(rows: DataFrame, *keys: str) -> DataFrame:
+    """Make Spark forget that rows are partitioned by ``keys``, so that a join on them can split a hot key.
 
-    Adaptive execution splits a key only if both sides come straight out of a shuffle. Spark skips
-    that shuffle for a side already partitioned by the keys, and all the other side's rows for one
-    key then meet in one task. Recomputing the keys as themselves brings the shuffle back.
+    Adaptive execution splits a key only if both sides come straight out of a shuffle, and no later
+    step counts on the join's partitioning. Spark skips the shuffle for a lookup that was grouped by
+    the keys, and all the other side's rows for one key then meet in one task. Recomputing the keys
+    as themselves brings the shuffle back.
     """
-    return lookup.withColumns({key: F.expr(f"greatest({key}, {key})") for key in keys})
+    return rows.withColumns({key: F.expr(f"greatest({key}, {key})") for key in keys})
 
 
 def sharing_key(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
