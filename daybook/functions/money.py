@@ -68,12 +68,11 @@ def or_zero(amount: ColumnOrName) -> Column:
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int, factor: int = 1) -> Column:
     """``factor * numerator / denominator``, correctly rounded; null for a zero denominator.
 
-    Decimal division would round once itself, and rounding twice can cross a half. Integral
-    division cuts the quotient one place further on instead, which never does.
+    Decimal division would round once itself, and rounding twice can cross a half. Taking off the
+    remainder first cuts the quotient one place further on instead, which never does.
     """
-    denominator = column(denominator)
     scaled = column(numerator).cast(EXACT) * (factor * 10 ** (places + 1))
-    digits = F.when(denominator != 0, F.call_function("div", scaled, denominator))
+    digits = F.round(F.try_divide(scaled - F.try_mod(scaled, denominator), denominator))
     return F.round(digits * F.expr(f"1E-{places + 1}BD"), places)
 
 

@@ -20,12 +20,14 @@ class Ledger:
     """What every view and report takes as input.
 
     A table is opened on first use, so a job needs only the tables it reads. ``load`` maps a
-    table name to a DataFrame; pass ``spark.table`` to work on catalog tables.
+    table name to a DataFrame; pass ``spark.table`` to work on catalog tables. A ledger with other
+    tables or settings builds all its views afresh, stored ones too, since they may no longer hold.
     """
 
     def __init__(self, load: Callable[[str], DataFrame], params: Params = DEFAULTS) -> None:
         self.params = params
         self._load = functools.cache(load)
+        self._given: dict[Callable, DataFrame] = {}
         self._views: dict[Callable, Any] = {}
 
     @classmethod
@@ -57,13 +59,13 @@ class Ledger:
     def derived(self, build: Callable[[Ledger], View]) -> View:
         """``build(self)``, planned once for this ledger."""
         if build not in self._views:
-            self._views[build] = build(self)
+            self._views[build] = self._given[build] if build in self._given else build(self)
         return self._views[build]
 
     def with_views(self, views: Mapping[Callable[[Ledger], DataFrame], DataFrame]) -> Ledger:
         """A new ledger that takes some views as given, for example from tables stored earlier."""
         ledger = Ledger(self.table, self.params)
-        ledger._views = {build.__wrapped__: rows for build, rows in views.items()}
+        ledger._given = self._given | {build.__wrapped__: rows for build, rows in views.items()}
         return ledger
 
     def storing(self, folder: str, *views: Callable[[Ledger], DataFrame]) -> Ledger:

@@ -33,8 +33,10 @@ VIEWS: dict[str, Callable[[Ledger], DataFrame]] = {
     "scheduled_entries": transactions.scheduled_entries,
 }
 
-# These belong to no single book, so they are open to SQL but not published per book.
-RATE_VIEWS: dict[str, Callable[[Ledger], DataFrame]] = {
+# Open to SQL, but not published. ``converted_lines`` is ``lines_in_base`` with ids in place of the
+# names of payee and category, which saves two joins where those aren't needed.
+FURTHER_VIEWS: dict[str, Callable[[Ledger], DataFrame]] = {
+    "converted_lines": lines.converted_lines,
     "rate_table": rate_table,
     "latest_rates": lambda ledger: latest_rates(rate_table(ledger)),
 }
@@ -73,7 +75,7 @@ def run_sql(spark: SparkSession, ledger: Ledger, query: str) -> DataFrame:
     as a subquery, where Spark's grammar admits nothing that writes.
     """
     words = set(re.findall(r"\w+", query.lower()))
-    frames = {name: build(ledger) for name, build in {**VIEWS, **RATE_VIEWS}.items() if name in words}
+    frames = {name: build(ledger) for name, build in {**VIEWS, **FURTHER_VIEWS}.items() if name in words}
     frames |= {name: ledger.table(name) for name in SCHEMAS if name in words}
     statement = "SELECT * FROM (\n" + _FINAL_SEMICOLON.sub("", query) + "\n)"
     if frames:

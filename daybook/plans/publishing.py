@@ -27,10 +27,10 @@ FLOWS_BY_INSTITUTION = """
            count(*) AS lines,
            sum(greatest(line.amount_base, 0)) AS inflow_base,
            sum(greatest(-line.amount_base, 0)) AS outflow_base
-    FROM lines_in_base AS line
+    FROM converted_lines AS line
     JOIN accounts AS account USING (account_id)
     WHERE line.kind = 'cashflow' AND NOT line.is_transfer AND line.excluded = 0
-      AND line.txn_date BETWEEN :from AND :to AND line.base_currency = :base
+      AND line.txn_date BETWEEN :from AND :to
     GROUP BY line.book_id, account.institution
 """
 LAST_CALENDAR_YEAR = Params(

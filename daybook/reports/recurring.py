@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from daybook.functions.money import cents, percent, ratio
 from daybook.ledger import Ledger
 from daybook.model.categories import in_category
-from daybook.model.lines import period_lines
+from daybook.model.lines import is_reportable, period_lines, posted_lines
 from daybook.model.transactions import with_payee
 from daybook.operators.ranking import top_k
 from daybook.reports.spending import IS_EXPENSE
@@ -23,8 +23,8 @@ from daybook.reports.spending import IS_EXPENSE
 _GROUP = ("book_id", "payee", "currency")
 
 
-def _charges(ledger: Ledger) -> DataFrame:
-    outflows = period_lines(ledger).where("amount < 0")
+def _charges(lines: DataFrame, ledger: Ledger) -> DataFrame:
+    outflows = lines.where("amount < 0")
     named = with_payee(in_category(outflows, ledger, IS_EXPENSE), ledger).where("payee IS NOT NULL")
     return named.withColumn("charge", F.expr("-amount"))
 
@@ -54,7 +54,7 @@ def recurring_charges(
         active_days: A subscription last charged longer ago than this may have been cancelled.
     """
     groups = _regular_groups(
-        _charges(ledger),
+        _charges(period_lines(ledger), ledger),
         min_charges,
         cadence,
         (F.max("charge") <= F.min("charge") * max_spread).alias("steady"),
@@ -93,7 +93,8 @@ def price_increases(
     """
     start, end = ledger.params.period
     most_charges = (end - start).days // cadence[0] + 1
-    newest_first = top_k(_charges(ledger), _GROUP, [F.desc("txn_date"), F.desc("line_id")], most_charges + 1)
+    charges = _charges(posted_lines(ledger).where(is_reportable((start, end))), ledger)
+    newest_first = top_k(charges, _GROUP, [F.desc("txn_date"), F.desc("line_id")], most_charges + 1)
     earlier = F.expr("if(place > 1, charge, NULL)")
     groups = _regular_groups(
         newest_first,

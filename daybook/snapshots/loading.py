@@ -38,7 +38,7 @@ def intake(files: DataFrame, folder: str) -> DataFrame:
     spark = files.sparkSession
     profiles = UpsertTable(spark, f"{folder}/profiles", PROFILES, ["file_id"])
     batch = profiles.next_batch()
-    raw = RawTables.unpack(files.join(profiles.read(), "file_id", "left_anti"), folder, name=f"raw/batch={batch}")
+    raw = RawTables.unpack(files, folder, name=f"raw/batch={batch}", skip=profiles.read())
     quarantine(spark, folder).write(batch, raw.rejected())
     profiles.write(batch, contents.file_profiles(raw))
     return profiles.read()
@@ -59,7 +59,7 @@ class NewestSnapshotTable:
         examined = UpsertTable(spark, f"{self.folder}/examined_files", FILES, ["file_id"])
         batch = examined.next_batch() if batch is None else batch
         earlier = examined.read(before=batch)
-        raw = RawTables.unpack(files.join(earlier, "file_id", "left_anti"), self.folder, self.layout)
+        raw = RawTables.unpack(files, self.folder, self.layout, skip=earlier)
         accepted = earlier.unionByName(raw.verdicts()).where(f"verdict = '{ACCEPTED}'")
         newer = contents.newest_files(accepted).join(raw.accepted(), "file_id", "left_semi")
         upserts = self.extract(raw).join(newer, "store_name", "left_semi")

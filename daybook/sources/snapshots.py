@@ -83,13 +83,24 @@ class RawTables:
         self._rows = spark.read.schema(schema).parquet(folder)
 
     @classmethod
-    def unpack(cls, files: DataFrame, folder: str, layout: Layout = CORE_LAYOUT, name: str = "unpacked") -> RawTables:
-        """Validate and decode each file once, however often it was delivered, into ``<folder>/<name>``."""
+    def unpack(
+        cls,
+        files: DataFrame,
+        folder: str,
+        layout: Layout = CORE_LAYOUT,
+        name: str = "unpacked",
+        skip: DataFrame | None = None,
+    ) -> RawTables:
+        """Validate and decode each file once, however often it was delivered, into ``<folder>/<name>``.
+
+        Files whose ``file_id`` is in ``skip`` are passed over.
+        """
         path = f"{folder}/{name}"
         columns, schema = _combined(layout)
         decode = partial(sqlite_file.decode_files, parts=columns, schema=to_arrow_schema(schema))
         distinct = files.dropDuplicates(["file_id"]).select("file_id", "store_name", "uploaded_at", "content")
-        distinct.mapInArrow(decode, schema).write.mode("overwrite").partitionBy("part").parquet(path)
+        wanted = distinct if skip is None else distinct.join(skip, "file_id", "left_anti")
+        wanted.mapInArrow(decode, schema).write.mode("overwrite").partitionBy("part").parquet(path)
         return cls(files.sparkSession, path, layout)
 
     def table(self, name: str) -> DataFrame:

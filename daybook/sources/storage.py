@@ -10,7 +10,7 @@ from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
@@ -52,8 +52,13 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in found or ()]
 
 
+def marking_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces its folder and marks it complete, even on a cluster that has such marks turned off."""
+    return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to this folder ran to its end."""
+    """Whether a ``marking_writer`` finished this folder."""
     return bool(matching_paths(spark, f"{path}/_SUCCESS"))
 
 

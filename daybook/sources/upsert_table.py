@@ -3,8 +3,8 @@
 Each batch writes one numbered folder, which counts only once Spark has marked it complete. A
 batch that is repeated after a failure writes the same folder again, so nothing is applied twice.
 Most batches write just their own rows; now and then the whole table is written out, so that a
-reader never has many to apply. Folders older than the newest whole copy are no longer read, and
-are left to the storage's retention rules.
+reader never has many to apply. Folders older than the newest whole copy are no longer read; the
+table's owner may remove them.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from daybook.operators.joins import lacking_key
 from daybook.operators.ranking import top_k
-from daybook.sources.storage import matching_paths
+from daybook.sources.storage import marking_writer, matching_paths
 
 WHOLE, CHANGES = "whole", "changes"
 
@@ -45,14 +45,17 @@ class UpsertTable:
         """Remove the keys in ``removals``, then insert or replace the rows in ``upserts``."""
         whole, changed = self._current(before=batch)
         if whole is None:
-            upserts.write.mode("overwrite").parquet(self._folder(WHOLE, batch))
+            self._store(upserts, WHOLE, batch)
             return
         changes = upserts.withColumn("_removed", F.lit(False))
         if removals is not None:
             changes = changes.unionByName(removals.selectExpr(*self.key, "true AS _removed"), allowMissingColumns=True)
-        changes.selectExpr("*", f"{batch}L AS _batch").write.mode("overwrite").parquet(self._folder(CHANGES, batch))
+        self._store(changes.selectExpr("*", f"{batch}L AS _batch"), CHANGES, batch)
         if len(changed) + 1 >= self.compact_every:
-            self._merged(whole, [*changed, batch]).write.mode("overwrite").parquet(self._folder(WHOLE, batch))
+            self._store(self._merged(whole, [*changed, batch]), WHOLE, batch)
+
+    def _store(self, rows: DataFrame, kind: str, batch: int) -> None:
+        marking_writer(rows).parquet(self._folder(kind, batch))
 
     def _merged(self, whole: int | None, changed: Sequence[int]) -> DataFrame:
         if whole is None:

@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.sources.storage import is_complete
+from daybook.sources.storage import is_complete, marking_writer
 from daybook.sources.tables import SCHEMAS, read_table, table_path
 
 BACKFILL_BATCHES = 3
@@ -28,7 +28,7 @@ def backfill(spark: SparkSession, data_dir: str, table: str, folder: str, batche
     if is_complete(spark, pieces):
         source = pieces
     elif len(rows.inputFiles()) < batches:
-        rows.write.mode("overwrite").option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(pieces)
+        marking_writer(rows).option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(pieces)
         source = pieces
     files = len(spark.read.schema(rows.schema).parquet(source).inputFiles())
     return arriving(spark, source, table, max(math.ceil(files / batches), 1))

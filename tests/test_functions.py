@@ -48,8 +48,10 @@ def test_percentages_are_rounded_only_once(spark, pairs):
     assert shares == [_half_away(100 * Fraction(a) / Fraction(b), 1) if b else None for a, b in pairs]
 
 
-def test_whole_numbers_divide_truly(spark):
-    assert _evaluate(spark, [(100, 3)], "cost int, units int", ratio("cost", "units", 4)) == [Decimal("33.3333")]
+def test_division_is_true_and_takes_any_magnitude(spark):
+    rows = [(Decimal(100), Decimal(3)), (Decimal(-(10**13)), Decimal("0.000003"))]
+    quotients = _evaluate(spark, rows, "cost decimal(18,4), units decimal(18,8)", ratio("cost", "units", 4))
+    assert quotients == [Decimal("33.3333"), Decimal("-3333333333333333333.3333")]
 
 
 def test_extreme_and_missing_rates(spark):

@@ -136,7 +136,8 @@ def test_the_doctor_passes_sound_books_and_fails_others(spark, books, run, tmp_p
 def test_the_doctor_names_the_views_that_fail(spark, books, tmp_path):
     books.position(books.security("Fund"), [(1, 1)])
     data_dir = books.write(tmp_path)
-    (tmp_path / "security_quotes.parquet").write_bytes(b"damaged on purpose for this test")
+    # Made-up damage to one table.
+    (tmp_path / "security_quotes.parquet").write_bytes(b"no Parquet at all")
     with pytest.raises(CheckFailed) as failure:
         quality.book_doctor(spark, data_dir)
     assert "view daily_quotes failed" in str(failure.value)

@@ -43,8 +43,9 @@ def test_a_compacted_batch_can_be_written_again_with_other_rows(spark, tmp_path)
 def test_a_half_written_batch_is_not_read(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.write(0, spark.createDataFrame([("a", 1)], SCHEMA))
+    # Made-up remains of a write that was stopped.
     (tmp_path / "changes" / "00000001").mkdir(parents=True)
-    (tmp_path / "changes" / "00000001" / "part-0.parquet").write_bytes(b"cut off on purpose for this test")
+    (tmp_path / "changes" / "00000001" / "part-0.parquet").write_bytes(b"cut off")
     assert (table.read().collect(), table.next_batch()) == ([("a", 1)], 1)
 
 
