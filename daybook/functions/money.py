@@ -1,7 +1,8 @@
 """Decimal arithmetic for money.
 
 Figures stay decimal until they are shown, so totals don't depend on the order in which tasks
-finish. Rounding takes halves away from zero.
+finish. Rounding takes halves away from zero. A figure of more than twenty digits can only come
+from a typing error; it becomes null rather than stop the job for all books.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ def cents(amount: ColumnOrName) -> Column:
 def convert(amount: ColumnOrName, rate: ColumnOrName = "fx_rate") -> Column:
     """An amount times an exchange rate, to twelve places; null if either is null."""
     amount, rate = column(amount), column(rate)
-    return F.when(rate == 1, amount.cast(EXACT)).otherwise(_product(amount, rate))
+    return F.when(rate == 1, amount.try_cast(EXACT)).otherwise(_product(amount, rate))
 
 
 def convert_to_cents(amount: ColumnOrName, rate: ColumnOrName = "fx_rate", derived_rate: bool = False) -> Column:
@@ -46,7 +47,7 @@ def convert_to_cents(amount: ColumnOrName, rate: ColumnOrName = "fx_rate", deriv
     product = _product(amount, rate)
     if derived_rate:
         product = F.round(product, DERIVED_RATE_PLACES)
-    return F.when(rate == 1, amount.cast(CENTS)).otherwise(product.cast(CENTS))
+    return F.when(rate == 1, amount.try_cast(CENTS)).otherwise(product.try_cast(CENTS))
 
 
 def _product(amount: Column, rate: Column) -> Column:
@@ -57,7 +58,7 @@ def _product(amount: Column, rate: Column) -> Column:
 
 def exact_sum(amount: ColumnOrName) -> Column:
     """The sum of converted amounts, narrow enough to add to other such sums without losing places."""
-    return F.sum(amount).cast(EXACT)
+    return F.sum(amount).try_cast(EXACT)
 
 
 def or_zero(amount: ColumnOrName) -> Column:
@@ -71,7 +72,7 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int, facto
     Decimal division would round once itself, and rounding twice can cross a half. Taking off the
     remainder first cuts the quotient one place further on instead, which never does.
     """
-    scaled = column(numerator).cast(EXACT) * (factor * 10 ** (places + 1))
+    scaled = column(numerator).try_cast(EXACT) * (factor * 10 ** (places + 1))
     digits = F.round(F.try_divide(scaled - F.try_mod(scaled, denominator), denominator))
     return F.round(digits * F.expr(f"1E-{places + 1}BD"), places)
 

@@ -96,7 +96,7 @@ def train(series: DataFrame) -> DataFrame:
     return (
         examples.select("*", F.posexplode(blends).alias("blend", "weights"))
         .groupBy("top_category", "blend")
-        .agg(F.expr(f"sum(bigint(abs({_BLENDED} - outcome))) AS error"), F.expr("count(*) AS examples"))
+        .agg(F.expr(f"sum(rint(abs({_BLENDED} - outcome))) AS error"), F.expr("count(*) AS examples"))
         .rollup("blend", "top_category")
         .agg(F.expr("sum(error) AS error"), F.expr("sum(examples) AS examples"))
         .where(f"blend IS NOT NULL AND examples >= {MIN_EXAMPLES}")

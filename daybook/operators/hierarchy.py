@@ -45,7 +45,11 @@ def flatten_hierarchy(
 
 
 def _hop_within_arrays(nodes: DataFrame, forest: str) -> DataFrame:
-    """``above`` is the ancestor's place in the forest's array, from 1, or 0 once the root is reached."""
+    """``above`` is the ancestor's place in the forest's array, from 1, or 0 once the root is reached.
+
+    It is -1 once a node has come up twice, so that a cycle doesn't double its path with every hop.
+    """
+    ancestor = "parts[part.above - 1]"
     paths = f"""
         aggregate(
             sequence(0, int(log2(size(nodes)))),
@@ -53,10 +57,10 @@ def _hop_within_arrays(nodes: DataFrame, forest: str) -> DataFrame:
                 node.name AS path,
                 array(node.id) AS lineage,
                 coalesce(int(array_position(ids, node.parent_id)), 0) AS above)),
-            (parts, hop) -> transform(parts, part -> if(part.above = 0, part, struct(
-                concat(parts[part.above - 1].path, '{PATH_SEPARATOR}', part.path) AS path,
-                concat(parts[part.above - 1].lineage, part.lineage) AS lineage,
-                parts[part.above - 1].above AS above))))
+            (parts, hop) -> transform(parts, part -> if(part.above <= 0, part, struct(
+                concat({ancestor}.path, '{PATH_SEPARATOR}', part.path) AS path,
+                concat({ancestor}.lineage, part.lineage) AS lineage,
+                if(array_contains({ancestor}.lineage, part.lineage[0]), -1, {ancestor}.above) AS above))))
     """
     members = F.struct(*(name for name in nodes.columns if name != forest))
     return (

@@ -7,7 +7,7 @@ store is in every book, and a name that differs in its own letters is never merg
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.ledger import Ledger, view
@@ -35,27 +35,25 @@ LEGAL_FORMS = ("ltd", "limited", "inc", "llc", "llp", "plc", "corp", "gmbh", "sa
 _PREFIX = rf"(?i)\A(?:(?:{'|'.join(BANK_PREFIXES)})[ :*-]+)++"
 _TRADING_NAME = r"(?i) (?:trading as|t/a|d/b/a|dba) .*"
 _BRANCH = r"(?i) ?#\d+| (?:store|branch|no\.) ?\d+\b"
-_LEGAL_FORM = rf"(?i)(?:,? (?:{'|'.join(LEGAL_FORMS)})\.?){{1,3}}\z"
-
-
-def bare_name(name: Column) -> Column:
-    """A name without bank prefix, trading name, branch number or legal form, unless nothing else is left."""
-    tidy = F.trim(F.regexp_replace(F.regexp_replace(name, r"(?U)\s+", " "), " ,", ","))
-    bare = F.trim(F.regexp_replace(F.regexp_replace(tidy, f"{_PREFIX}|{_TRADING_NAME}|{_BRANCH}", ""), _LEGAL_FORM, ""))
-    return F.when(bare != "", bare).otherwise(tidy)
+_LEGAL_FORM = rf"(?i)(?:(?: ?,)? (?:{'|'.join(LEGAL_FORMS)})\.?){{1,3}}\z"
 
 
 @view
 def keyed_payees(ledger: Ledger) -> DataFrame:
     """All payees with their ``bare`` name and its ``name_key``, which is empty for a blank or missing name.
 
-    Case, spacing and punctuation are no part of the key, except in a name that has nothing else.
+    A bare name has no bank prefix, trading name, branch number or legal form, and its key no case,
+    spacing or punctuation either. Neither step is taken if it would leave nothing.
     """
+    without_additions = F.regexp_replace("tidy", f"{_PREFIX}|{_TRADING_NAME}|{_BRANCH}", "")
     return (
         ledger.table("payees")
-        .withColumn("bare", bare_name(F.col("name")))
+        .withColumn("tidy", F.trim(F.regexp_replace("name", r"(?U)\s+", " ")))
+        .withColumn("stripped", F.trim(F.regexp_replace(without_additions, _LEGAL_FORM, "")))
+        .withColumn("bare", F.expr("if(stripped != '', stripped, tidy)"))
         .withColumn("letters", F.lower(F.regexp_replace("bare", r"[^\p{L}\p{M}\p{N}]+", "")))
         .withColumn("name_key", F.expr("coalesce(if(letters != '', letters, bare), '')"))
+        .select("payee_id", "book_id", "name", "bare", "name_key")
     )
 
 

@@ -89,7 +89,11 @@ def provider_rates(feeds: DataFrame, params: Params, folder: str) -> LiveTable:
 
 
 def monthly_spending(lines: DataFrame, ledger: Ledger, folder: str) -> LiveTable:
-    """Spending per book, month and top-level category, to the cent."""
+    """Spending per book, month and top-level category, to the cent.
+
+    Lines that arrive together tend to have neighbouring transactions. Spark passes a batch's range
+    of ids on to the scan of the transactions, which can then skip the other files.
+    """
     key = ["book_id", "month", "top_category"]
     table = UpsertTable(lines.sparkSession, f"{folder}/monthly_spending", SPENDING, key)
 
@@ -97,7 +101,8 @@ def monthly_spending(lines: DataFrame, ledger: Ledger, folder: str) -> LiveTable
         return parts.groupBy(*key).agg(F.expr("sum(lines) AS lines"), F.expr("sum(spent_base) AS spent_base"))
 
     def apply(arrived: DataFrame, batch: int) -> None:
-        counted = with_base_amount(on_posted_transaction(arrived, ledger).where(is_reportable()), ledger)
+        bounded = arrived.where(F.col("txn_id").between(*arrived.agg(F.min("txn_id"), F.max("txn_id")).first()))
+        counted = with_base_amount(on_posted_transaction(bounded, ledger).where(is_reportable()), ledger)
         expenses = in_category(category_totals(counted, "month_no"), ledger, IS_EXPENSE)
         labelled = expenses.withColumns({"month": month_label(), "top_category": top_category()})
         changes = write_table(added_up(labelled), folder, "last_batch")
