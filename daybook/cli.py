@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 import sys
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
@@ -29,6 +30,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         _add_arguments(commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__), job)
     args = parser.parse_args(argv)
 
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("daybook").setLevel(logging.INFO)
+
     job = jobs[args.job]
     options = {option.name: getattr(args, option.name) for option in _own_options(job)}
     if "params" in inspect.signature(job).parameters:

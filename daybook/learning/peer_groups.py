@@ -55,32 +55,32 @@ def spending_profiles(ledger: Ledger) -> DataFrame:
 
 
 def cluster_profiles(profiles: DataFrame, k: int = 5) -> PeerGroups:
-    """Split books into ``k`` clusters numbered from 0, or fewer if there are fewer different profiles."""
+    """Split books into ``k`` clusters numbered from 0, or fewer if there are fewer different profiles.
+
+    Each step moves books to their nearest mean and, while a cluster is missing, starts one from the
+    profile that fits worst. Both lower the total distance, so the steps come to an end.
+    """
     if k < 2:
         raise ValueError(f"k must be at least 2, not {k}")
     profiles = materialize(profiles, "profiles")
-    clusters = _first_clusters(profiles, k)
+    clusters = materialize(_first_clusters(profiles, k), "clusters")
     while True:
-        clusters = materialize(clusters, "clusters")
         sizes = dict(sorted(clusters.groupBy("cluster").count().collect()))
-        numbered = clusters.withColumn("cluster", F.expr(f"int(array_position(array({_listed(sizes)}), cluster)) - 1"))
+        numbered = clusters.replace({cluster: place for place, cluster in enumerate(sizes)}, subset=["cluster"])
         means = materialize(_means(profiles, numbered, [*sizes.values()]), "means")
         measured = materialize(_distances(profiles, numbered, means, len(sizes)), "distances")
-        unsettled, outlier = measured.agg(
+        unsettled, worst_fit = measured.agg(
             F.expr(f"count_if(distance > nearest_distance + {NOISE})"),
-            F.expr(f"max_by(book_id, struct(nearest_distance, book_id)) FILTER (WHERE nearest_distance > {NOISE})"),
+            F.expr(f"max_by(profile, struct(nearest_distance, profile)) FILTER (WHERE nearest_distance > {NOISE})"),
         ).first()
-        clusters = measured.selectExpr("book_id", "nearest AS cluster")
-        if len(sizes) < k and outlier is not None:
-            clusters = clusters.withColumn("cluster", F.expr(f"if(book_id = {outlier}, {len(sizes)}, cluster)"))
-        elif unsettled <= UNSETTLED_SHARE * sum(sizes.values()):
+        if len(sizes) < k and worst_fit is not None:
+            clusters = measured.selectExpr("book_id", f"if(profile = {worst_fit}, {len(sizes)}, nearest) AS cluster")
+        elif unsettled > UNSETTLED_SHARE * sum(sizes.values()):
+            clusters = measured.selectExpr("book_id", "nearest AS cluster")
+        else:
             return PeerGroups(measured.select("book_id", "lines", "cluster", "distance"), means)
 
 
-def _listed(values) -> str:
-    return ", ".join(map(str, values))
-
-
 def _first_clusters(profiles: DataFrame, k: int) -> DataFrame:
     usage = profiles.groupBy("top_category").count().orderBy(F.desc("count"), "top_category")
     main = [row.top_category for row in usage.take(MAIN_CATEGORIES)]
@@ -98,13 +98,16 @@ def _means(profiles: DataFrame, clusters: DataFrame, sizes: list[int]) -> DataFr
         profiles.join(clusters, "book_id")
         .groupBy("cluster", "top_category")
         .agg(F.expr("sum(share) AS total"))
-        .withColumn("books", F.expr(f"bigint(array({_listed(sizes)})[cluster])"))
+        .withColumn("books", F.get(F.lit(sizes), "cluster").cast("bigint"))
         .selectExpr("cluster", "books", "top_category", "total / books AS mean_share")
     )
 
 
 def _distances(profiles: DataFrame, clusters: DataFrame, means: DataFrame, count: int) -> DataFrame:
-    """Squared distances as |x|² - 2 x·m + |m|², which needs only the categories that a book uses."""
+    """Squared distances as |x|² - 2 x·m + |m|², which needs only the categories that a book uses.
+
+    ``profile`` is a fingerprint that books with the same mix share.
+    """
     numbers = range(max(count, 1))
     side_by_side = means.groupBy("top_category").agg(
         *(F.expr(f"sum(if(cluster = {n}, mean_share, 0)) AS mean_{n}") for n in numbers)
@@ -114,13 +117,18 @@ def _distances(profiles: DataFrame, clusters: DataFrame, means: DataFrame, count
     return (
         profiles.join(splittable(side_by_side, "top_category"), "top_category")
         .groupBy("book_id")
-        .agg(F.expr("sum(lines) AS lines"), partial_sums.alias("partial_sums"))
+        .agg(
+            F.expr("sum(lines) AS lines"),
+            F.expr("bit_xor(xxhash64(top_category, float(share))) AS profile"),
+            partial_sums.alias("partial_sums"),
+        )
         .withColumn("lengths", lengths)
         .withColumn("to_means", F.array(*(F.expr(f"greatest(partial_sums[{n}] + lengths[{n}], 0)") for n in numbers)))
         .join(clusters, "book_id")
         .selectExpr(
             "book_id",
             "lines",
+            "profile",
             "cluster",
             "to_means[cluster] AS distance",
             "array_min(to_means) AS nearest_distance",

@@ -44,8 +44,8 @@ FURTHER_VIEWS: dict[str, Callable[[Ledger], DataFrame]] = {
 _FINAL_SEMICOLON = re.compile(r""";(\s|--[^'"\n]*)*+\Z""")
 
 
-def publish_views(ledger: Ledger, folder: str) -> dict[str, DataFrame]:
-    """Write each view as a table in ``folder``, and register it under its name in the session.
+def publish_views(ledger: Ledger, folder: str, database: str | None = None) -> dict[str, DataFrame]:
+    """Write each view as a table in ``folder``, and name it in the session and, for others, in ``database``.
 
     Views that others are built on are written first and read back, so nothing is computed twice.
     """
@@ -57,6 +57,8 @@ def publish_views(ledger: Ledger, folder: str) -> dict[str, DataFrame]:
     tables["lines_in_base"] = write_table(converted, folder, "lines_in_base")
     for name, table in tables.items():
         table.createOrReplaceTempView(name)
+        if database:
+            table.sparkSession.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS TABLE parquet.`{folder}/{name}`")
     return tables
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 from functools import partial
 from pathlib import Path
 
@@ -33,18 +34,23 @@ FLOWS_BY_INSTITUTION = """
       AND line.txn_date BETWEEN :from AND :to
     GROUP BY line.book_id, account.institution
 """
-LAST_CALENDAR_YEAR = Params(
-    start=DEFAULTS.today.replace(year=DEFAULTS.today.year - 1, month=1, day=1),
-    end=DEFAULTS.today.replace(year=DEFAULTS.today.year - 1, month=12, day=31),
-)
+LAST_CALENDAR_YEAR = Params(start=date(DEFAULTS.today.year - 1, 1, 1), end=date(DEFAULTS.today.year - 1, 12, 31))
 
 
 def publish_ledger_views(
-    spark: SparkSession, data_dir: str, params: Params = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    params: Params = DEFAULTS,
+    output_dir: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
-    """Store the fourteen normalised views, open them to SQL by name, and count each book's stored rows."""
+    """Store the fourteen normalised views, open them to SQL by name, and count each book's stored rows.
+
+    The names hold in this session and, if a catalog ``database`` is given, in all others too.
+    """
     ledger = Ledger.open(spark, data_dir, params)
-    return catalog.count_per_book(ledger, catalog.publish_views(ledger, output_folder(spark, output_dir, "views")))
+    tables = catalog.publish_views(ledger, output_folder(spark, output_dir, "views"), database)
+    return catalog.count_per_book(ledger, tables)
 
 
 def adhoc_ledger_sql(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -22,6 +22,8 @@ from daybook.rates.convert import daily_rates_into_base
 from daybook.reports.quality import lines_without_rate, stale_pair_count, stale_pairs
 from daybook.sources.storage import run_together
 
+log = logging.getLogger(__name__)
+
 
 class CheckFailed(RuntimeError):
     """The books did not pass a check that the caller relies on."""
@@ -91,15 +93,15 @@ def verdict(health: DataFrame) -> DataFrame:
 
 
 def broken_views(ledger: Ledger) -> dict[str, str]:
-    """Run every normalised view, and give the error of each one that fails."""
+    """Run every normalised view, logging its number of rows, and give the error of each one that fails."""
 
-    def attempt(build: Callable[[Ledger], DataFrame]) -> str | None:
+    def attempt(name: str) -> str | None:
         try:
-            build(ledger).count()
+            rows = VIEWS[name](ledger).count()
         except (PySparkException, Py4JJavaError) as error:
             return " ".join(str(error).splitlines()[:2])
+        log.info("view %s has %d rows", name, rows)
         return None
 
-    spark = ledger.table("books").sparkSession
-    errors = run_together(spark, {name: partial(attempt, build) for name, build in VIEWS.items()})
+    errors = run_together(ledger.table("books").sparkSession, {name: partial(attempt, name) for name in VIEWS})
     return {name: error for name, error in errors.items() if error}

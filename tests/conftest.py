@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
     """The session runs far from UTC, so that any reliance on its time zone shows."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        # The tests' queries are too short for the JVM's optimising compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "6g",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.shuffle.partitions": "8",

@@ -76,41 +76,35 @@ class _Generator:
         self.books.rate("USD", "2025-01-01", 0.9, to_ccy="EUR")
 
     def _feeds(self) -> None:
+        writers = {"csv": self._csv_body, "keyed.json": self._keyed_body, "chart.json": self._chart_body}
         for _ in range(70):
             currency = self.pick(("EUR", "JPY", "SEK", "ARS", "ISK", "CHF"))
             days = self.random.choices(EDGE_DAYS, k=self.pick((0, 2, 5)))
-            rates = [self.pick((0.5, 1.25, 3, 1e-3, 0, -1, None)) for _ in days]
-            figures = [
-                self.pick((rate, rate, f"{rate} est", f"{rate},desk", f"{rate},", "NaN", "1e999")) for rate in rates
-            ]
-            lines = [
-                "2026-01-01,9",
-                *(f"{day},{figure}" for day, figure in zip(days, figures, strict=True)),
-                "2026-13-01,1",
-            ]
-            keyed = {
-                day: {"USD": self.pick((rate, rate, "1.5")), "XXX": "-"} for day, rate in zip(days, rates, strict=True)
-            }
-            stamps = [978_307_200 + secs(day, self.pick((0, 22.9, 23))) for day in days]
-            chart = {
-                "timestamp": [*stamps, None],
-                "indicators": {"quote": [{"close": rates + self.pick(([], [2, 2]))}]},
-            }
-            name, body = self.pick(
-                (
-                    (f"{currency}-USD.csv", self.pick(("\n", "\r\n")).join(lines)),
-                    (f"{currency}-USD.keyed.json", json.dumps({"rates": keyed | {"2026-02-30": {"USD": 1}}})),
-                    (f"{currency}-USD.chart.json", json.dumps({"chart": {"result": [chart]}})),
-                    (
-                        f"USD-{currency}.chart.json",
-                        json.dumps({"chart": {"result": self.pick(([chart], [chart], []))}}),
-                    ),
-                )
-            )
+            extension, write = self.pick([*writers.items()])
+            reversed_chart = extension == "chart.json" and self.random.random() < 0.5
+            name = f"USD-{currency}.{extension}" if reversed_chart else f"{currency}-USD.{extension}"
+            body = write([(day, self.pick((0.5, 1.25, 3, 1e-3, 0, -1, None))) for day in days])
             spoilt = self.pick((body,) * 12 + (None, "", body[:-1], body + " junk"))
             self.books.feed(self.pick((name,) * 9 + (name + "\n", name.lower())), spoilt, self.pick(EDGE_DAYS[-5:]))
         self.books.rows["rate_feeds"] += self.books.rows["rate_feeds"][::5]
 
+    def _csv_body(self, rates: list[tuple]) -> str:
+        lines = ["2026-01-01,9", "2026-13-01,1"]
+        for day, rate in rates:
+            figure = self.pick((rate, rate, f"{rate} est", f"{rate},desk", f"{rate},", "NaN", "1e999"))
+            lines.append(f"{day},{figure}")
+        return self.pick(("\n", "\r\n")).join(lines)
+
+    def _keyed_body(self, rates: list[tuple]) -> str:
+        days = {day: {"USD": self.pick((rate, rate, "1.5")), "XXX": "-"} for day, rate in rates}
+        return json.dumps({"rates": days | {"2026-02-30": {"USD": 1}}})
+
+    def _chart_body(self, rates: list[tuple]) -> str:
+        stamps = [978_307_200 + secs(day, self.pick((0, 22.9, 23))) for day, _ in rates]
+        closes = [rate for _, rate in rates] + self.pick(([], [2, 2]))
+        series = {"timestamp": [*stamps, None], "indicators": {"quote": [{"close": closes}]}}
+        return json.dumps({"chart": {"result": self.pick(([series],) * 5 + ([],))}})
+
     def _book(self, size: int) -> None:
         books, pick = self.books, self.pick
         numbers = dict(zip(NUMBERS, self.random.sample(range(1, 7), len(NUMBERS)), strict=True))

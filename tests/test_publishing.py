@@ -19,11 +19,13 @@ from tests.comparing import by_key
 def test_published_views_are_open_to_sql_and_show_deletions_after_a_rerun(spark, books, run, tmp_path):
     books.entry("2026-01-01", -5)
     books.entry("2026-01-02", -7)
-    assert len(run(publishing.publish_ledger_views, output_dir=tmp_path / "views")) == 14
+    spark.sql("CREATE DATABASE published")
+    assert len(run(publishing.publish_ledger_views, output_dir=tmp_path / "views", database="published")) == 14
     books.rows["split_lines"][0]["deletion_count"] = 1
     counts = by_key(run(publishing.publish_ledger_views, output_dir=tmp_path / "views"), "view_name", "row_count")
     assert (counts["ledger_lines"], counts["lines_in_base"], counts["daily_quotes"]) == (1, 1, 0)
     assert spark.sql("SELECT book_id, amount_base FROM lines_in_base").collect() == [(1, -7)]
+    assert spark.newSession().sql("SELECT amount FROM published.ledger_lines").collect() == [(-7,)]
 
 
 def test_a_query_from_a_file_gets_the_default_period_and_base(books, run, tmp_path):
