@@ -46,8 +46,11 @@ def with_action(rows: DataFrame, ledger: Ledger) -> DataFrame:
     """
     lines = ledger.live("split_lines").selectExpr("txn_id", "line_id", "sequence_no", "category_id")
     names = ledger.table("ledger_tags").selectExpr("tag_id AS category_id", "name AS named_action", "true AS known")
-    candidates = rows.join(lines, "txn_id", "left").join(names, "category_id", "left")
-    first_line = top_k(candidates, ["txn_id"], [F.desc_nulls_last("known"), "sequence_no", "line_id"], 1)
+    # An inner join and a union, because an outer join could not split a trade that has very many lines.
+    own_lines = rows.join(lines, "txn_id").join(names, "category_id", "left")
+    candidates = own_lines.unionByName(rows, allowMissingColumns=True)
+    order = [F.desc_nulls_last("known"), F.isnull("line_id"), "sequence_no", "line_id"]
+    first_line = top_k(candidates, ["txn_id"], order, 1)
     settled = {
         "action": F.coalesce("named_action", decode("action_code", ACTIONS)),
         "fx_rate": F.expr("if(line_id IS NOT NULL, fx_rate, NULL)"),
@@ -81,7 +84,7 @@ def investment_transactions(ledger: Ledger) -> DataFrame:
 
 def transaction_rates(ledger: Ledger) -> DataFrame:
     """The rate at which each posted transaction's lines convert; no row for one without lines."""
-    with_lines = entries(ledger).join(ledger.live("split_lines").select("txn_id"), "txn_id", "left_semi")
+    with_lines = entries(ledger).join(ledger.live("split_lines").select("txn_id").distinct(), "txn_id")
     return with_rate_on(posted(with_lines, ledger), ledger, "txn_date").selectExpr(
         "txn_id", "book_id", "txn_date", "currency", "fx_rate"
     )
