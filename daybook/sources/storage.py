@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 
@@ -13,6 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 CONCURRENT_JOBS = 8
 
 Result = TypeVar("Result")
@@ -45,11 +47,70 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return write_table(rows, output_folder(rows.sparkSession, None, "scratch"), name)
 
 
+class Scratch:
+    """The working tables of one job, in a new folder on shared storage that goes when the ``with`` block ends.
+
+    A written table survives the loss of any executor, so the shuffle files behind it are released at once.
+    """
+
+    def __init__(self, spark: SparkSession, job: str) -> None:
+        self._spark, self._job = spark, job
+        self._folder = output_folder(spark, None, f"{job}-scratch")
+        self._tables = 0
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        files, folder = _located(self._spark, self._folder)
+        files.delete(folder, True)
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once, for use inside the block."""
+        self._tables += 1
+        return self._stored(rows, f"{self._folder}/{self._tables}")
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once, into a table that outlives the block."""
+        return self._stored(rows, output_folder(self._spark, None, self._job))
+
+    def _stored(self, rows: DataFrame, path: str) -> DataFrame:
+        with session_setting(self._spark, SHUFFLE_CLEANUP_SETTING, "true"):
+            rows.write.parquet(path, compression="zstd")
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Hold a setting at a value for the length of a ``with`` block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _located(spark: SparkSession, path: str) -> tuple:
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob on any file system Spark can read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
-    return [status.getPath().toString() for status in found or ()]
+    files, path = _located(spark, pattern)
+    return [status.getPath().toString() for status in files.globStatus(path) or ()]
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write one small file to any file system Spark can write, and give its full address."""
+    files, located = _located(spark, path)
+    stream = files.create(located)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    return files.makeQualified(located).toUri().toString()
 
 
 def marking_writer(rows: DataFrame) -> DataFrameWriter:
