@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -13,6 +13,11 @@ def stored_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The most bytes that the session lets a join broadcast; negative if it allows none."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def broadcast_if_small(lookup: DataFrame, source: DataFrame) -> DataFrame:
     """Broadcast a lookup that has at most one row per row of ``source``, if that table is small.
 
@@ -20,8 +25,7 @@ def broadcast_if_small(lookup: DataFrame, source: DataFrame) -> DataFrame:
     was put together by joins. This applies the session's threshold to the table behind it.
     Above the threshold both sides are shuffled, and adaptive execution splits the hot keys.
     """
-    threshold = source.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return lookup.hint("broadcast") if stored_bytes(source) <= threshold else lookup
+    return lookup.hint("broadcast") if stored_bytes(source) <= broadcast_threshold(source.sparkSession) else lookup
 
 
 def splittable(rows: DataFrame, *keys: str) -> DataFrame:
