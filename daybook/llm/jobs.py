@@ -5,15 +5,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm import exact_dedup, line_dedup, quality_rules
+from daybook.llm import (
+    exact_dedup,
+    html_extraction,
+    jaccard_join,
+    line_dedup,
+    lm_scoring,
+    packing,
+    quality_rules,
+    sentence_pieces,
+    substring_dedup,
+    token_shards,
+)
+from daybook.llm.support.frames import words_of
+from daybook.llm.support.tokenizing import tokenizer_file
+from daybook.sources.storage import output_folder
 from daybook.sources.tables import table_path
 
+PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
+# That tokenizer's own end-of-text token.
+END_OF_TEXT = 49407
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's ``documents`` table."""
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def suffix_tree_scores(spark: SparkSession, data_dir: str, folds: int = 10) -> DataFrame:
+    """Every text's log10 probability under a suffix tree that was fitted on all but one fold of the documents."""
+    docs = _texts(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(0)
+    scores = lm_scoring.fit_suffix_tree(docs.where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of shingles, and the least id among the documents that it is linked to."""
+    return jaccard_join.near_duplicate_classes(_texts(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every text lie in a passage that occurs earlier, and a digest of the other words."""
+    kept_sha256 = F.sha2(F.array_join(words_of(F.coalesce("clean_text", F.lit(""))), " "), 256)
+    cleaned = substring_dedup.remove_repeated_windows(_texts(spark, data_dir))
+    return cleaned.select("doc_id", *substring_dedup.COUNTS, kept_sha256.alias("kept_sha256"))
+
+
 def repeated_line_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text without the chunks of lines that occur earlier, and how much it lost."""
     cleaned = line_dedup.remove_repeated_chunks(_texts(spark, data_dir))
@@ -32,5 +71,48 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return assessed.select("doc_id", *quality_rules.MEASURES, *quality_rules.LOSSES)
 
 
+def piece_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every text's number of SentencePiece ids, with digests of the ids and of the text that they decode to."""
+    model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
+    return sentence_pieces.encode_pieces(_texts(spark, data_dir), model, round_trip=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def training_shards(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all texts as token shards in training order, and list each slot with a checksum read from its file."""
+    folder, tokenizer = output_folder(spark, output_dir, "training-shards"), tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
+    token_shards.write_shards(_texts(spark, data_dir), tokenizer, folder, end_id=END_OF_TEXT)
+    contents = (
+        token_shards.read_index(spark, folder)
+        .groupBy("slot", "sequence_no")
+        .agg(F.sum("length").alias("n_tokens"), F.count("*").alias("n_documents"), F.min("doc_id").alias("min_doc_id"))
+    )
+    written = token_shards.read_shards(spark, folder)
+    return written.withColumn("ids_crc32", F.crc32("ids")).drop("ids").join(contents, "slot")
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every row of the folder's ``pages``."""
+    pages = spark.read.parquet(table_path(data_dir, "pages")).select("page_id", "url", "html")
+    return html_extraction.extract_articles(pages)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The ``packing_plan`` of all documents."""
+    return packing_plan(_texts(spark, data_dir), tokenizer_dir)
+
+
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequence and the offset of every piece of some documents, with a checksum in place of its ids."""
+    tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
+    return packing.pack_pieces(packing.cut_into_pieces(docs, tokenizer, with_ids=False))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, data_dir).select("doc_id", "text")

@@ -62,10 +62,10 @@ def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def from_lists(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The values and offsets of a list column; a null list is empty."""
+def from_lists(column: pa.Array | pa.ChunkedArray, null_as: int) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets of a list column. A null list is empty, and a null value reads as ``null_as``."""
     lists = whole(column)
-    return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+    return lists.flatten().fill_null(null_as).to_numpy(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
 
 
 def to_binaries(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:

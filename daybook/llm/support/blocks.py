@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook.llm.support.arrays import from_binaries, run_heads, sum_by_key, to_binaries
-from daybook.llm.support.frames import share_count
+from daybook.llm.support.frames import share_count, valid_text
 from daybook.llm.support.tasks import BATCH_BYTES, ROW_BYTES, Columns, map_cogroups, map_groups
 
 KEYS_PER_SHARD = 1_500_000
@@ -38,13 +38,11 @@ class Blocks:
     @classmethod
     def deal(cls, docs: DataFrame, block_bytes: int = BATCH_BYTES) -> Blocks:
         """Measure the texts and deal them out evenly. Documents without an id are dealt by their text."""
-        docs = docs.withColumns(
-            {"doc_id": F.col("doc_id").cast("long"), "text": F.make_valid_utf8(F.col("text").cast("string"))}
-        )
+        docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
         size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0] or 0
         draws_per_block = 2**62 // share_count(docs.sparkSession, size, block_bytes) + 1
         draw = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
-        rows = docs.withColumn("draw", F.shiftrightunsigned(draw, 2))
+        rows = docs.withColumns({"text": valid_text(), "draw": F.shiftrightunsigned(draw, 2)})
         return cls(rows.withColumn("block", F.expr(f"int(draw div {draws_per_block})")), size // BYTES_PER_WORD)
 
     def map(self, work: Callable[[pa.Table], Columns], schema: StructType | str) -> DataFrame:

@@ -12,9 +12,14 @@ SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def valid_text(name: str = "text") -> Column:
+    """A text column with U+FFFD for bytes that aren't UTF-8, which Spark tolerates and Python doesn't."""
+    return F.make_valid_utf8(F.col(name).cast("string"))
+
+
 def text_or_empty(name: str = "text") -> Column:
-    """A text column with null as the empty text, and bytes that aren't UTF-8 as U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
+    """``valid_text`` with null as the empty text."""
+    return F.coalesce(valid_text(name), F.lit(""))
 
 
 def words_of(text: Column | str) -> Column:
@@ -56,6 +61,14 @@ def share_count(spark: SparkSession, amount: float, per_share: float) -> int:
     return max(math.ceil(amount / per_share), shuffle_partitions(spark))
 
 
+def growing(lookup: DataFrame) -> DataFrame:
+    """Mark a narrow table that grows with the corpus, to be hashed partition by partition and never broadcast.
+
+    Spark would judge it by its compressed files, which can be a tenth of what a broadcast takes.
+    """
+    return lookup.hint("shuffle_hash")
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], by: Column, how: str = "inner") -> DataFrame:
     """Join rows to a lookup with one row per key, spreading the rows of a hot key over all partitions.
 
@@ -63,8 +76,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], by: Col
     so a rare key costs no copies, and the hottest one no more than there are partitions.
     """
     salted = rows.withColumn("_salt", F.pmod(F.hash(by), F.lit(shuffle_partitions(rows.sparkSession))))
-    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    copies = salted.select(*keys, "_salt").distinct().join(lookup.hint("merge"), list(keys))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def with_identity(docs: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 from weakref import WeakSet
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
@@ -32,16 +33,12 @@ _supplied: WeakSet[SparkContext] = WeakSet()
 def map_batches(
     rows: DataFrame, work: Callable[[pa.Table], Columns], schema: StructType | str, sized_by: str | None = "text"
 ) -> DataFrame:
-    """Apply ``work`` to the rows as they come, in tables with about ``BATCH_BYTES`` in the column ``sized_by``."""
+    """Apply ``work`` to the rows as they come, in tables of about ``BATCH_BYTES``, counting the column ``sized_by``."""
     shaped = _prepare(rows.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [slice(None)] if len(batch) else []
-            if sized_by:
-                parts = portions(pc.binary_length(batch[sized_by]).fill_null(0).to_numpy() + ROW_BYTES, BATCH_BYTES)
-            for part in parts:
-                yield from shaped(work(pa.Table.from_batches([batch[part]]))).to_batches()
+        for table in _resized(batches, sized_by):
+            yield from shaped(work(table)).to_batches()
 
     return rows.mapInArrow(run, schema)
 
@@ -84,6 +81,23 @@ def supply_package(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+def _resized(batches: Iterator[pa.RecordBatch], sized_by: str | None) -> Iterator[pa.Table]:
+    held, weight = [], 0
+    for batch in batches:
+        weights = np.full(len(batch), ROW_BYTES)
+        if sized_by:
+            measure = pc.list_value_length if pa.types.is_list(batch[sized_by].type) else pc.binary_length
+            weights += measure(batch[sized_by]).fill_null(0).to_numpy()
+        for part in portions(weights, BATCH_BYTES // 8):
+            held.append(batch[part])
+            weight += weights[part].sum()
+            if weight >= BATCH_BYTES:
+                yield pa.Table.from_batches(held)
+                held, weight = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _prepare(spark: SparkSession, schema: StructType | str) -> Callable[[Columns | None], pa.Table]:
     """Ready the executors, and give a function that turns named columns, or none, into a table of the schema."""
     supply_package(spark)

@@ -23,19 +23,34 @@ class Words:
     def __init__(self, texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> None:
         texts = pc.ascii_trim_whitespace(whole(texts))
         texts = pc.if_else(pc.equal(texts, ""), None, pc.ascii_lower(texts) if lower else texts)
-        split = pc.ascii_split_whitespace(texts)
-        coded = split.flatten().dictionary_encode()
-        self.vocabulary: pa.Array = coded.dictionary
-        self.ids: np.ndarray = coded.indices.to_numpy()
-        self.counts: np.ndarray = split.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+        self._split = pc.ascii_split_whitespace(texts)
+        self.counts: np.ndarray = self._split.value_lengths().fill_null(0).to_numpy().astype(np.int64)
         self.offsets: np.ndarray = offsets_of(self.counts)
 
+    @cached_property
+    def _coded(self) -> pa.DictionaryArray:
+        return self._split.flatten().dictionary_encode()
+
+    @property
+    def vocabulary(self) -> pa.Array:
+        """The distinct words."""
+        return self._coded.dictionary
+
+    @cached_property
+    def ids(self) -> np.ndarray:
+        """Each word's place in the vocabulary."""
+        return self._coded.indices.to_numpy()
+
     @cached_property
     def vocabulary_hashes(self) -> np.ndarray:
         """The 64-bit hash of each distinct word."""
         spelled = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         return np.array([xxhash.xxh64_intdigest(word, SPARK_HASH_SEED) for word in spelled], dtype=np.uint64)
 
+    def text_of(self, positions: np.ndarray) -> np.ndarray:
+        """The text in which each of some words stands."""
+        return np.searchsorted(self.offsets, positions, side="right") - 1
+
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The text and the start of every run of ``size`` words that lies within one text."""
         fitting = np.maximum(self.counts - size + 1, 0)
