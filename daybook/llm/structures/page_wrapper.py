@@ -7,19 +7,21 @@ Subtrees that find no match are inserted as new slots, and siblings of one shape
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import takewhile
 
 from daybook.llm.structures.page_tree import TEXT, Node
 
-# Fewer distinct pages than this cannot show that a text is constant.
+# Fewer different articles than this cannot show that a text is constant. They may share a paragraph by chance.
 MIN_PAGES = 3
+MIN_PAGES_IN_BODY = 6
 # A text is template if this share of the pages has it in the same slot. So is a whole slot, if this share of
 # its text is also on other pages (a rotating notice) or lies in links (a menu).
 TEMPLATE_SHARE = 0.8
 # Without markup for it, the article is the innermost container of this share of the varying text.
 ARTICLE_SHARE = 0.6
+END_CHARS = 40
 
 
 @dataclass(frozen=True, eq=False)
@@ -35,60 +37,71 @@ class _Slot:
     label: str
     children: list[_Slot] = field(default_factory=list)
     plans: dict[_Shape, dict[_Shape, _Slot]] = field(default_factory=dict)
-    pages_with: Counter[str] = field(default_factory=Counter)
-    chars: int = 0
-    linked_chars: int = 0
 
-    @property
-    def varying_chars(self) -> int:
-        """The size of its distinct texts."""
-        return sum(map(len, self.pages_with))
 
-    def is_rotating(self) -> bool:
-        repeated = sum(len(text) * pages for text, pages in self.pages_with.items() if pages > 1)
-        return repeated >= TEMPLATE_SHARE * sum(len(text) * pages for text, pages in self.pages_with.items())
+Blocks = dict[Node, _Slot]
 
 
 def main_texts(pages: Sequence[Node]) -> list[list[str]]:
     """The blocks of each page that fill varying slots of its article, in page order."""
     wrapper = _Wrapper()
     aligned = [wrapper.align(page) for page in pages]
-    # A page that was fetched twice is no evidence that its text is constant.
-    distinct = {tuple(block.text for block in blocks): blocks for blocks in aligned if blocks}
-    for blocks in distinct.values():
-        for block, slot in blocks.items():
-            slot.chars += len(block.text)
-            slot.linked_chars += block.linked_chars
-        for slot, text in {(slot, block.text) for block, slot in blocks.items()}:
-            slot.pages_with[text] += 1
-
-    most_pages = max(MIN_PAGES, TEMPLATE_SHARE * len(distinct))
-    slots = dict.fromkeys(slot for blocks in distinct.values() for slot in blocks.values())
-    menus = {slot for slot in slots if slot.linked_chars >= TEMPLATE_SHARE * slot.chars}
-    body = max((slot for slot in slots if slot not in menus), key=lambda slot: slot.varying_chars, default=None)
-    # Where the articles themselves are near copies of each other, repetition tells nothing about the template.
-    if body is not None and body.is_rotating():
-        most_pages = float("inf")
-    rotating = {slot for slot in slots if slot.pages_with.total() >= most_pages and slot.is_rotating()}
-
-    def content(page: Node, blocks: dict[Node, _Slot]) -> list[str]:
+    template = _Template(aligned)
+
+    def content(page: Node, blocks: Blocks) -> list[str]:
         titles = {block for node in page.walk() if node.tag == "h1" for block in node.children}
-        varying = {
-            block
-            for block, slot in blocks.items()
-            if slot.pages_with[block.text] < most_pages and (block in titles or not (slot in menus or slot in rotating))
-        }
+        varying = {block for block, slot in blocks.items() if not template.holds(slot, block.text, block in titles)}
         return [block.text for part in _article(page, varying) for block in part.walk() if block in varying]
 
     return list(map(content, pages, aligned))
 
 
+class _Template:
+    """What stays the same across aligned pages. Their body is the slot with the most distinct text."""
+
+    def __init__(self, pages: Sequence[Blocks]) -> None:
+        chars, linked_chars = Counter(), Counter()
+        for slot, text, linked in dict.fromkeys((s, b.text, b.linked_chars) for page in pages for b, s in page.items()):
+            chars[slot] += len(text)
+            linked_chars[slot] += linked
+        menus = {slot for slot in chars if linked_chars[slot] >= TEMPLATE_SHARE * chars[slot]}
+        self._body = max((slot for slot in chars if slot not in menus), key=chars.get, default=None)
+
+        witnesses = list(self._different_articles(pages))
+        self._most_pages = TEMPLATE_SHARE * len(witnesses)
+        self._pages_with = Counter(filling for page in witnesses for filling in page)
+        total, repeated = Counter(), Counter()
+        for (slot, text), count in self._pages_with.items():
+            total[slot] += count * len(text)
+            repeated[slot] += count * len(text) * (count >= MIN_PAGES)
+        self._whole_slots = menus | {slot for slot in total if repeated[slot] >= TEMPLATE_SHARE * total[slot]}
+
+    def holds(self, slot: _Slot, text: str, is_title: bool) -> bool:
+        """Whether a text in a slot is template. A title may well be a link."""
+        least_pages = max(self._most_pages, MIN_PAGES_IN_BODY if slot is self._body else MIN_PAGES)
+        return self._pages_with[slot, text] >= least_pages or slot in self._whole_slots and not is_title
+
+    def _different_articles(self, pages: Sequence[Blocks]) -> Iterator[set[tuple[_Slot, str]]]:
+        """The pages whose body is mostly new. Copies of one article are no evidence that its text is template."""
+        seen: set[str] = set()
+        for page in pages:
+            body = {block.text for block, slot in page.items() if slot is self._body}
+            if 2 * sum(len(text) for text in body if seen.isdisjoint(_ends(text))) > sum(map(len, body)):
+                yield {(slot, block.text) for block, slot in page.items()}
+            seen.update(*map(_ends, body))
+
+
+def _ends(paragraph: str) -> tuple[str, str]:
+    """An edited paragraph is still known by one of its ends."""
+    return paragraph[:END_CHARS], paragraph[-END_CHARS:]
+
+
 class _Wrapper:
     def __init__(self) -> None:
         self._root = _Slot("body")
         self._shapes: dict[tuple, _Shape] = {}
 
-    def align(self, page: Node) -> dict[Node, _Slot]:
+    def align(self, page: Node) -> Blocks:
         """The slot of each of a page's blocks, in page order. A slot matches each shape only once."""
         shapes: dict[Node, _Shape] = {}
         for node in reversed(list(page.walk())):
