@@ -13,9 +13,10 @@ from itertools import takewhile
 
 from daybook.llm.structures.page_tree import TEXT, Node
 
-# Fewer different articles than this cannot show that a text is constant. They may share a paragraph by chance.
+# Fewer different articles than this cannot show that a text is constant. It takes more for a title or a
+# paragraph of the body, which a few may share by chance.
 MIN_PAGES = 3
-MIN_PAGES_IN_BODY = 6
+MIN_PAGES_IN_ARTICLE = 8
 # A text is template if this share of the pages has it in the same slot. So is a whole slot, if this share of
 # its text is also on other pages (a rotating notice) or lies in links (a menu).
 TEMPLATE_SHARE = 0.8
@@ -49,8 +50,8 @@ def main_texts(pages: Sequence[Node]) -> list[list[str]]:
     template = _Template(aligned)
 
     def content(page: Node, blocks: Blocks) -> list[str]:
-        titles = {block for node in page.walk() if node.tag == "h1" for block in node.children}
-        varying = {block for block, slot in blocks.items() if not template.holds(slot, block.text, block in titles)}
+        title = next((node.children for node in reversed(list(page.walk())) if node.tag == "h1"), [])
+        varying = {block for block, slot in blocks.items() if not template.holds(slot, block.text, block in title)}
         return [block.text for part in _article(page, varying) for block in part.walk() if block in varying]
 
     return list(map(content, pages, aligned))
@@ -78,7 +79,7 @@ class _Template:
 
     def holds(self, slot: _Slot, text: str, is_title: bool) -> bool:
         """Whether a text in a slot is template. A title may well be a link."""
-        least_pages = max(self._most_pages, MIN_PAGES_IN_BODY if slot is self._body else MIN_PAGES)
+        least_pages = max(self._most_pages, MIN_PAGES_IN_ARTICLE if is_title or slot is self._body else MIN_PAGES)
         return self._pages_with[slot, text] >= least_pages or slot in self._whole_slots and not is_title
 
     def _different_articles(self, pages: Sequence[Blocks]) -> Iterator[set[tuple[_Slot, str]]]:
@@ -165,7 +166,8 @@ def _article(page: Node, varying: set[Node]) -> list[Node]:
     def holds_article(parts: list[Node]) -> bool:
         """Whether the parts have the page's title and some text, or else the bulk of the text."""
         has_body = any(child not in titled and weights[child] for part in parts for child in part.children)
-        return has_body and not titled.isdisjoint(parts) or sum(map(weights.get, parts)) >= ARTICLE_SHARE * weights[page]
+        has_bulk = sum(map(weights.get, parts)) >= ARTICLE_SHARE * weights[page]
+        return has_bulk or has_body and not titled.isdisjoint(parts)
 
     for tag in ("article", "main"):
         marked = _outermost(page, tag)
