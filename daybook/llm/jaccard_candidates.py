@@ -90,7 +90,8 @@ def candidate_pairs(members: DataFrame, percent: int, tile_size: int, n_members:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
     probes = members.where("probe").withColumn("row", one_of("rows")).withColumn("column", each_of("columns"))
-    targets = members.withColumn("row", each_of("rows")).withColumns({"column": one_of("columns"), "probe": F.lit(False)})
+    targets = members.withColumns({"column": one_of("columns"), "probe": F.lit(False)})
+    targets = targets.withColumn("row", each_of("rows"))
     tiled = probes.unionByName(targets).withColumn("tile", F.xxhash64("leader", "row", "column"))
     cell = F.pmod("tile", F.lit(share_count(members.sparkSession, n_members, MEMBERS_PER_CELL)))
     return map_groups(tiled.withColumn("cell", cell), "cell", partial(_filter_tiles, percent), "low long, high long")
@@ -108,7 +109,8 @@ class _Profiler:
         lengths = np.minimum(words.counts, self.shingle_words)
         counts = np.where(lengths > 0, words.counts - lengths + 1, 0)
         rows = owners(counts)
-        hashes, ids = np.unique(words.run_hashes(ranges(words.offsets[:-1], counts), lengths[rows]), return_inverse=True)
+        shingles = words.run_hashes(ranges(words.offsets[:-1], counts), lengths[rows])
+        hashes, ids = np.unique(shingles, return_inverse=True)
         pairs = np.sort(rows << 32 | ids)
         pairs = pairs[run_heads(pairs)]
         return pairs >> 32, hashes[pairs & 0xFFFFFFFF]

@@ -50,7 +50,8 @@ def similar_pairs(
     """
     with Scratch(docs.sparkSession, "jaccard-pairs") as scratch:
         join = _Join(docs, shingle_words, percent, tile_size, scratch)
-        membership = join.membership(join.representatives.withColumnRenamed("doc_id", "representative"), "representative")
+        named = join.representatives.withColumnRenamed("doc_id", "representative")
+        membership = join.membership(named, "representative")
         return scratch.result(join.links(_each_alone(join.members, F.lit(True)))), scratch.result(membership)
 
 

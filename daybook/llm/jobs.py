@@ -86,7 +86,8 @@ def training_shards(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write all texts as token shards in training order, and list each slot with a checksum read from its file."""
-    folder, tokenizer = output_folder(spark, output_dir, "training-shards"), tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
+    folder = output_folder(spark, output_dir, "training-shards")
+    tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
     token_shards.write_shards(_texts(spark, data_dir), tokenizer, folder, end_id=END_OF_TEXT)
     contents = (
         token_shards.read_index(spark, folder)

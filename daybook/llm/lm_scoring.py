@@ -142,7 +142,8 @@ def fit_suffix_tree(
         passing = _gains(tree, transitions) >= min_divergence * tree.contexts.totals
         tree = replace(tree, contexts=tree.contexts.pruned(passing))
         keep = partial(_retained_entries, spark.sparkContext.broadcast(tree))
-        return SuffixTreeModel(tree, vocabulary, scratch.result(map_batches(transitions, keep, transitions.schema, None)))
+        retained = scratch.result(map_batches(transitions, keep, transitions.schema, sized_by=None))
+        return SuffixTreeModel(tree, vocabulary, retained)
 
 
 def _word_counts(batch: pa.Table) -> Columns:

@@ -74,7 +74,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, pool_size: int = 8192,
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces with ids: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Join placed pieces into one row per sequence: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         placed.groupBy("sequence_id")
@@ -92,4 +92,5 @@ def _pack_pool(capacity: int, max_steps: int, pool: pa.Table) -> Columns:
     offsets = starts[:-1] - starts[offsets_of(counts)[sequences]]
     # Both sorted by length, the pieces line up with the places that the search made for them.
     places = np.argsort(lengths, kind="stable")
-    return {**columns_of(pool), "sequence_id": pool["pool"][0].as_py() << 32 | sequences[places], "offset": offsets[places]}
+    sequence_ids = pool["pool"][0].as_py() << 32 | sequences[places]
+    return {**columns_of(pool), "sequence_id": sequence_ids, "offset": offsets[places]}

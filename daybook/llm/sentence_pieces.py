@@ -95,7 +95,7 @@ class PieceCodec:
 
         spans_words = any(re.search("[^ ] |\n.|.\n", piece, re.DOTALL) for piece in self._ids)
         if spans_words or self.encode(pa.array([PROBE]), add_end=False)[0].tolist() != library.encode(PROBE):
-            raise ValueError("only BPE models with byte fallback, no normalisation and no multi-word pieces are supported")
+            raise ValueError("the model must be BPE with byte fallback, no normalisation and no multi-word pieces")
 
     def encode(self, texts: pa.Array | pa.ChunkedArray, add_end: bool) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and their offsets.

@@ -49,7 +49,9 @@ class Blocks:
         """Apply ``work`` to each block."""
         return map_groups(self.rows, "block", lambda block: work(_in_order(block)), schema)
 
-    def meet(self, mail: DataFrame, work: Callable[[pa.Table, pa.Table], Columns], schema: StructType | str) -> DataFrame:
+    def meet(
+        self, mail: DataFrame, work: Callable[[pa.Table, pa.Table], Columns], schema: StructType | str
+    ) -> DataFrame:
         """Apply ``work`` to each block and the rows of ``mail`` that are addressed to it."""
         return map_cogroups(self.rows, mail, "block", lambda block, got: work(_in_order(block), got), schema)
 

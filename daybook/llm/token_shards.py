@@ -157,7 +157,8 @@ def _block_starts(encoded: DataFrame) -> DataFrame:
     sections = blocks.groupBy("section").agg(F.sum("tokens").alias("tokens"))
     sections = sections.selectExpr("section", "sum(tokens) OVER (ORDER BY section) - tokens AS before_section")
     within = F.sum("tokens").over(Window.partitionBy("section").orderBy("block")) - F.col("tokens")
-    return blocks.join(sections, "section").select("block", "tokens", (F.col("before_section") + within).alias("before"))
+    before = (F.col("before_section") + within).alias("before")
+    return blocks.join(sections, "section").select("block", "tokens", before)
 
 
 def _cut(layout: ShardLayout, firsts: np.ndarray, lengths: np.ndarray) -> dict[str, np.ndarray]:

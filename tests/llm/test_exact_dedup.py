@@ -39,7 +39,8 @@ def test_the_job_matches_its_statement(spark, sample_rows, data_folder):
     folder = data_folder(numbered([*(text for _, text in sample_rows), *odd_texts(), *odd_texts(), *["Hot"] * 500]))
     database = duckdb.connect()
     database.read_parquet(f"{folder}/documents.parquet").create_view("documents")
-    assert sorted(jobs.exact_copies(spark, folder).collect()) == sorted(database.sql(statements.EXACT_COPIES).fetchall())
+    expected = database.sql(statements.EXACT_COPIES).fetchall()
+    assert sorted(jobs.exact_copies(spark, folder).collect()) == sorted(expected)
 
 
 @pytest.mark.parametrize("bits", [1, 7])

@@ -18,7 +18,8 @@ from daybook.sources.storage import session_setting
 from tests.llm.corpora import clashes_survive, mutated, prose, with_clashes
 
 PAGES = "page_id long, url string, html string"
-FRAGMENTS = "<p> </p> <div> </div> <a> </a> <li> <td> <nav> <button> </button> <h1> <article> <script> <!-- < = ' x".split()
+FRAGMENTS = "<p> </p> <div> </div> <a> </a> <li> <td> <nav> <button> </button> <h1> <article> <script>".split()
+FRAGMENTS += ["<!--", "<", "=", "'", "x"]
 
 
 def extracted(*sources):
@@ -36,7 +37,8 @@ def unmarked_page(rng, blocks):
     links = "".join(f"<li><a href=/>{prose(rng, 5)}</a></li>" for _ in range(3))
     return (
         f"<div>The Daily Example</div><div><h1>{blocks[0]}</h1><div>Offer number {rng.randrange(3)}, just for you</div>"
-        f"{optional}{body}<p>Thanks for reading.</p><ol>{links}</ol></div><div><p>{prose(rng, 9)}</p></div><div>Imprint</div>"
+        f"{optional}{body}<p>Thanks for reading.</p><ol>{links}</ol></div>"
+        f"<div><p>{prose(rng, 9)}</p></div><div>Imprint</div>"
     )
 
 
@@ -46,7 +48,7 @@ def unmarked_page(rng, blocks):
         ("<p>a <b>b</b>c<br>d\n\t e&nbsp;&amp;lt;&#x41;<p>1 < 2", ["a bc d e &lt;A", "1 < 2"]),
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>c --><P title="a>b">text</P>', ["text"]),
         ("<article><h1>T</h1><p><b>open<br><p>next</article><footer>f", ["T", "open", "next"]),
-        ("<article>lead<ul><li>a<li>b</ul>tail<table><tr><td>c<td>d</table></article>", ["lead", "a", "b", "tail", "c", "d"]),
+        ("<article>x<ul><li>a<li>b</ul>y<table><tr><td>c<td>d</table></article>", ["x", "a", "b", "y", "c", "d"]),
         ("<header><h1>Site</h1></header><article><header><h1>T</h1><p>By X</header><p>a</article>", ["T", "a"]),
         ("<article><p>a<span class=ad>buy</span> b<form><p>c</form><p hidden>d</article>", ["a b"]),
         ("<main><p>a</p><section id=comments><article><p>a much longer comment</article></section></main>", ["a"]),
@@ -72,7 +74,9 @@ def test_copies_and_common_paragraphs_are_not_template():
     rng = random.Random(1)
     shared = article(rng)
     near_copies = [[*shared[:-1], mutated(rng, shared[-1], 1)] for _ in range(20)]
-    common_opening = [[blocks[0], *["A common opening."] * (n % 2), *blocks[1:]] for n in range(20) for blocks in [article(rng)]]
+    common_opening = [article(rng) for _ in range(20)]
+    for blocks in common_opening[::2]:
+        blocks.insert(1, "A common opening.")
     for articles in ([shared] * 5, near_copies, common_opening, [*common_opening, *[shared] * 200]):
         sources = (f"<article><h1>{blocks[0]}</h1><p>{'<p>'.join(blocks[1:])}</article>" for blocks in articles)
         assert extracted(*sources) == articles

@@ -39,7 +39,8 @@ def test_the_job_removes_exactly_the_later_copies_of_chunks(spark, sample_rows,
     rng = random.Random(0)
     block, many_lines = paragraphs(rng, 30), paragraphs(rng, 20_000, 1)
     sharing = [f"{paragraphs(rng, lead)}\n{block}\n{paragraphs(rng, 3)}" for lead in range(1, 40)]
-    rows = numbered([*(text for _, text in sample_rows), *sharing, f"{block}\n{block}", many_lines, many_lines, *odd_texts()])
+    planted = [*sharing, f"{block}\n{block}", many_lines, many_lines]
+    rows = numbered([*(text for _, text in sample_rows), *planted, *odd_texts()])
     result = jobs.repeated_line_chunks(spark, data_folder(rows))
     assert {row.doc_id: row.text for row in result.collect()} == plain_removal(rows) != dict(rows)
     assert "Python" not in result._jdf.queryExecution().executedPlan().toString()

@@ -54,7 +54,7 @@ class PlainTree:
 
     def divergence(self, context):
         seen = self.after[context]
-        ratios = {symbol: self.probability(context, symbol, 1) / self.probability(context[1:], symbol, 1) for symbol in seen}
+        ratios = {key: self.probability(context, key, 1) / self.probability(context[1:], key, 1) for key in seen}
         return sum(seen[symbol] * math.log(ratios[symbol]) for symbol in seen) / seen.total()
 
     def score(self, text):

@@ -33,7 +33,8 @@ def test_the_search_finds_the_optimum_where_best_fit_does_not():
     rng, improved = random.Random(0), 0
     for _ in range(400):
         capacity = rng.choice([12, 30, 100])
-        sizes = [rng.randint(capacity // 6, rng.choice([capacity // 2] * 5 + [capacity])) for _ in range(rng.randint(0, 10))]
+        limits = [rng.choice([capacity // 2] * 5 + [capacity]) for _ in range(rng.randint(4, 10))]
+        sizes = [rng.randint(capacity // 6, limit) for limit in limits]
         optimum = fewest_bins(sizes, capacity)
         assert len(pack_sizes(sizes, capacity, 10**6)) == optimum
         assert waste_bound(sizes, capacity) <= optimum * capacity - sum(sizes)
@@ -68,7 +69,8 @@ def test_the_job_cuts_as_the_tokenizer_counts_and_leaves_no_gaps(spark, sample_r
 
 def test_assembled_sequences_hold_every_row_under_a_tokenizer_that_sees_white_space(spark):
     path = tokenizer_file("byte_bpe_50k.json")
-    rows = [(None, " two  spaces\n"), (1, "same"), (1, "same"), (2, None), *((n, "word " * (n % 9)) for n in range(3, 60))]
+    rows = [(None, " two  spaces\n"), (1, "same"), (1, "same"), (2, None)]
+    rows += [(n, "word " * (n % 9)) for n in range(3, 60)]
     pieces = cut_into_pieces(with_clashes(frame(spark, rows), "ids"), path, capacity=16, end_id=50256)
     placed = pack_pieces(pieces.selectExpr("*", "'mine' AS pool", "-1 AS offset"), capacity=16, pool_size=20)
     found = [

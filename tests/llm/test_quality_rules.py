@@ -44,7 +44,8 @@ def plain_measures(text, window=8):
 @pytest.mark.parametrize("window", [8, 3])
 def test_measures_of_odd_and_repetitive_texts(spark, window):
     rng = random.Random(0)
-    rows = numbered([*odd_texts(), *("a " * n for n in range(12)), *(prose(rng, n, 2) for n in range(60)), "#a\n#a\n \n \n#a "])
+    repetitive = [*("a " * n for n in range(12)), *(prose(rng, n, 2) for n in range(60)), "#a\n#a\n \n \n#a "]
+    rows = numbered([*odd_texts(), *repetitive])
     result = assess_quality(frame(spark, rows), QualityRules(repeat_window=window)).select("doc_id", *MEASURES[:-1])
     assert sorted(result.collect()) == sorted((doc_id, *plain_measures(text, window)) for doc_id, text in rows)
 
@@ -76,7 +77,8 @@ def test_a_document_may_lose_forty_percent_and_no_more(spark):
 
 def test_odd_ids_other_columns_and_an_empty_table(spark):
     good = paragraphs(random.Random(0), 4)
-    result = assess_quality(with_clashes(frame(spark, [(None, good), (1, good), (1, good), (2, None)]), "KEPT")).collect()
+    docs = frame(spark, [(None, good), (1, good), (1, good), (2, None)])
+    result = assess_quality(with_clashes(docs, "KEPT")).collect()
     assert [(row.kept, row.clean_text) for row in result] == [(True, good)] * 3 + [(False, "")]
     assert clashes_survive(result)
     assert assess_quality(frame(spark, [])).collect() == []

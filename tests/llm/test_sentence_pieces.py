@@ -19,7 +19,8 @@ from daybook.llm.support.arrays import offsets_of
 from daybook.llm.support.tokenizing import tokenizer_file
 from tests.llm.corpora import clashes_survive, frame, numbered, odd_texts, with_clashes
 
-TEXTS = st.text() | st.text(" ▁\n\r\tathe.=-é0", max_size=80) | st.builds(str.__mul__, st.text(" a=", max_size=3), st.integers(1, 70))
+REPETITIONS = st.builds(str.__mul__, st.text(" a=", max_size=3), st.integers(1, 70))
+TEXTS = st.text() | st.text(" ▁\n\r\tathe.=-é0", max_size=80) | REPETITIONS
 IDS = st.lists(st.integers(0, 31_999) | st.integers(0, 265) | st.sampled_from([1, 2, 28705, 229, 153, 132]), max_size=8)
 
 
@@ -62,7 +63,8 @@ def test_the_job_agrees_on_sample_and_odd_texts(spark, library, sample_rows, dat
 
     def digests(text):
         ids = library.encode(text or "", add_eos=True)
-        return len(ids), *(hashlib.sha256(it.encode()).hexdigest() for it in (" ".join(map(str, ids)), library.decode(ids)))
+        spelled = (" ".join(map(str, ids)), library.decode(ids))
+        return len(ids), *(hashlib.sha256(spelling.encode()).hexdigest() for spelling in spelled)
 
     result = jobs.piece_round_trips(spark, data_folder(rows)).collect()
     assert sorted(result) == sorted((doc_id, *digests(text)) for doc_id, text in rows)

@@ -16,6 +16,7 @@ from daybook.llm.substring_dedup import remove_repeated_windows
 from tests.llm.corpora import clashes_survive, frame, mutated, numbered, odd_texts, prose, with_clashes, words
 
 SYMBOLS = st.lists(st.integers(1, 3), min_size=1, max_size=12)
+QUERIES = st.lists(st.integers(1, 4), min_size=1, max_size=12)
 
 
 def surviving_words(rows, window):
@@ -51,12 +52,13 @@ def test_the_wavelet_tree_is_smaller_than_fixed_width_symbols():
     assert WaveletTree(skewed).nbytes < 0.7 * len(skewed) * 10 / 8
 
 
-@given(st.lists(SYMBOLS, min_size=1, max_size=5), st.lists(st.integers(1, 4), min_size=1, max_size=12), st.integers(0, 5))
+@given(st.lists(SYMBOLS, min_size=1, max_size=5), QUERIES, st.integers(0, 5))
 @settings(deadline=None)
 def test_matching_statistics_count_long_matches_only_in_earlier_passages(passages, query, n_earlier):
     index = FMIndex(np.concatenate(passages), np.array(list(map(len, passages))), 100 * np.arange(len(passages)), 3)
     ends = np.arange(1, len(query) + 1)
-    found = index.matching_statistics(np.array(query), ends, ends, 100 * n_earlier - 50 + ends, np.zeros(len(ends), bool))
+    places = 100 * n_earlier - 50 + ends
+    found = index.matching_statistics(np.array(query), ends, ends, places, np.zeros(len(ends), bool))
 
     def occurs(pattern):
         return any(bytes(pattern) in bytes(passage) for passage in passages[: n_earlier if len(pattern) >= 3 else None])
@@ -64,7 +66,9 @@ def test_matching_statistics_count_long_matches_only_in_earlier_passages(passage
     assert found.tolist() == [max(size for size in range(end + 1) if occurs(query[end - size : end])) for end in ends]
 
 
-@pytest.mark.parametrize(("window", "vocabulary", "hot_anchor"), [(20, 500, 10_000), (20, 2, 3), (5, 4, 20), (1, 900, 5)])
+@pytest.mark.parametrize(
+    ("window", "vocabulary", "hot_anchor"), [(20, 500, 10_000), (20, 2, 3), (5, 4, 20), (1, 900, 5)]
+)
 def test_exactly_the_words_of_repeated_windows_go(spark, window, vocabulary, hot_anchor):
     rng = random.Random(window)
     passage = prose(rng, 70, vocabulary)

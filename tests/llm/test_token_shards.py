@@ -61,7 +61,8 @@ def test_files_depend_on_rows_and_key_alone_and_reading_can_resume(spark, tokeni
     rows = [(None, "no id"), (None, None), (1, "twice"), (1, "twice"), *numbered([prose(rng, n) for n in range(40)])]
 
     def written(name, docs, **options):
-        layout = write_shards(docs, tokenizer_path, str(tmp_path / name), sequence_length=32, sequences_per_shard=10, **options)
+        sizes = {"sequence_length": 32, "sequences_per_shard": 10}
+        layout = write_shards(docs, tokenizer_path, str(tmp_path / name), **sizes, **options)
         return [seek(tmp_path / name, layout, slot).tobytes() for slot in range(layout.n_sequences)]
 
     plain = written("plain", frame(spark, rows))
