@@ -20,6 +20,14 @@ CENTS = "decimal(22,2)"
 FACTOR = "decimal(32,16)"
 RATE = "decimal(27,18)"
 
+# Types of amount and rate whose product fits 38 digits exactly. The first pair that takes both
+# figures also holds all seventeen digits that a rate of that size can have.
+EXACT_OPERANDS = (
+    ("decimal(13,4)", "decimal(24,22)"),
+    ("decimal(17,4)", "decimal(20,20)"),
+    ("decimal(15,4)", "decimal(22,16)"),
+)
+
 # A reciprocal or cross rate has floating-point noise in its last digits. Settling the product
 # at this many places first keeps that noise from deciding a half cent.
 DERIVED_RATE_PLACES = 8
@@ -35,25 +43,34 @@ def cents(amount: ColumnOrName) -> Column:
     return F.round(amount, 2)
 
 
-def convert(amount: ColumnOrName, rate: ColumnOrName = "fx_rate") -> Column:
-    """An amount times an exchange rate, to twelve places; null if either is null."""
-    amount, rate = column(amount), column(rate)
-    return F.when(rate == 1, amount.try_cast(EXACT)).otherwise(_product(amount, rate))
+def convert(amount: ColumnOrName, rate: ColumnOrName = "fx_rate", derived_rate: bool = False) -> Column:
+    """An amount of money times an exchange rate; null if either is null.
+
+    The exact product is cut after twelve places. Rounding it there could lift it onto a half, which a
+    later rounding would then take the wrong way.
+    """
+    return _converted(column(amount), column(rate), derived_rate, EXACT)
 
 
 def convert_to_cents(amount: ColumnOrName, rate: ColumnOrName = "fx_rate", derived_rate: bool = False) -> Column:
-    """``convert``, rounded to cents. Rows already in the target currency skip the wide arithmetic."""
-    amount, rate = column(amount), column(rate)
-    product = _product(amount, rate)
-    if derived_rate:
-        product = F.round(product, DERIVED_RATE_PLACES)
-    return F.when(rate == 1, amount.try_cast(CENTS)).otherwise(product.try_cast(CENTS))
+    """``convert``, rounded to cents."""
+    return _converted(column(amount), column(rate), derived_rate, CENTS)
 
 
-def _product(amount: Column, rate: Column) -> Column:
-    """The rate counts as its shortest decimal form, unless it is too large for one."""
-    exact = amount.try_cast(FACTOR) * rate.try_cast(RATE)
-    return F.coalesce(exact.try_cast(EXACT), (amount * rate).try_cast(EXACT))
+def convert_value(value: ColumnOrName, rate: ColumnOrName = "fx_rate") -> Column:
+    """A figure of any size or with more places than money, such as units times price, times a rate."""
+    value, rate = column(value), column(rate)
+    return F.coalesce((value.try_cast(FACTOR) * rate.try_cast(RATE)).try_cast(EXACT), (value * rate).try_cast(EXACT))
+
+
+def _converted(amount: Column, rate: Column, derived_rate: bool, result: str) -> Column:
+    """The rate counts as its shortest decimal form. Rows already in the target currency skip the wide arithmetic."""
+    products = (F.abs(amount).try_cast(narrow) * rate.try_cast(long) for narrow, long in EXACT_OPERANDS)
+    cut = F.coalesce(*(F.floor(product, 12).try_cast(EXACT) for product in products))
+    product = F.coalesce(cut * F.signum(amount).cast("decimal(1,0)"), convert_value(amount, rate))
+    if derived_rate:
+        product = F.round(product, DERIVED_RATE_PLACES)
+    return F.when(rate == 1, amount.try_cast(result)).otherwise(product.try_cast(result))
 
 
 def exact_sum(amount: ColumnOrName) -> Column:

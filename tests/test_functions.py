@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from daybook import Params
 from daybook.functions.dates import dated, day_of, month_end, month_label, month_of, parse_day
-from daybook.functions.money import convert_to_cents, percent, ratio
+from daybook.functions.money import convert, convert_to_cents, percent, ratio, whole
 from daybook.functions.text import loosely_matches
 from daybook.params import shift_months
 from tests.builders import secs
@@ -40,6 +40,15 @@ def test_conversion_rounds_the_exact_product(spark, pairs):
     assert converted == [_half_away(Fraction(amount) * Fraction(rate), 2) for amount, rate in pairs]
 
 
+def test_rates_of_seventeen_digits_are_rounded_only_once(spark):
+    rates = [1 / 6, 1 / 3, 2 / 3, 1 / 15_000, 10 / 3, 1000 / 3, 500 / 3]
+    amounts = ["10.05", "-10.05", "3", "0.015", "75", "1.5", "0.0015", "3000000000.03", "7500000075"]
+    rows = [(Decimal(amount), rate) for amount in amounts for rate in rates]
+    for places, rounded in ((2, convert_to_cents("amount")), (0, whole(convert("amount")))):
+        expected = [_half_away(Fraction(amount) * Fraction(repr(rate)), places) for amount, rate in rows]
+        assert _evaluate(spark, rows, "amount decimal(28,4), fx_rate double", rounded) == expected
+
+
 @FEW_LARGE_EXAMPLES
 @given(st.lists(st.tuples(AMOUNTS, AMOUNTS), min_size=40))
 @example([(Decimal(105), Decimal(400)), (Decimal("-2624999.9999"), Decimal(10**7)), (Decimal(1), Decimal(0))])
