@@ -123,13 +123,14 @@ def _csv_records(feeds: DataFrame) -> DataFrame:
 def _json_documents(feeds: DataFrame, schema: str) -> DataFrame:
     """Replace ``body`` by ``document``, keeping only bodies that are one whole JSON document.
 
-    The parser alone would accept a document followed by junk. It reaches a field placed after
-    the body only if there is none.
+    The parser alone would accept a document followed by junk. So the body is read as a field of an
+    object and as the element of an array, and no junk is valid in both places.
     """
     enclosed = F.concat(F.lit('{"document":'), "body", F.lit(',"whole":true}'))
-    parsed = F.from_json(enclosed, f"document {schema}, whole boolean", {"allowSingleQuotes": "false"})
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     return (
-        feeds.withColumn("parsed", _parsed_once(parsed))
+        feeds.where("json_array_length('[' || body || ']') = 1")
+        .withColumn("parsed", _parsed_once(F.from_json(enclosed, f"document {schema}, whole boolean", strict)))
         .where("parsed.whole")
         .withColumn("document", F.col("parsed.document"))
         .drop("body", "parsed")

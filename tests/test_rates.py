@@ -53,6 +53,15 @@ def test_one_odd_entry_does_not_spoil_a_keyed_file(books, run):
     assert run(rates.rates_from_keyed_json) == [(1, date(2026, 1, 1), "EUR", "USD", 2.0)]
 
 
+def test_a_body_that_is_not_exactly_one_json_document_gives_no_rates(books, run):
+    # Bodies that are broken on purpose.
+    for name, body in (("EUR-USD.keyed.json", _keyed(FRESH)), ("EUR-USD.chart.json", _chart({FRESH: 2}))):
+        for junk in (',"x":1', ',"whole":true}', ",1", "]", " 1"):
+            books.feed(name, body + junk)
+        books.feed(name, '{"x": NaN, ' + body[1:])
+    assert run(rates.rates_from_keyed_json) == run(rates.rates_from_chart_json) == []
+
+
 def test_a_reversed_chart_is_inverted_before_the_days_highest_is_taken(books, run):
     closes = {
         "2026-06-01T22:59": 8,
