@@ -3,7 +3,8 @@
 A recurrence is JSON such as ``{"every": 2, "unit": "week", "until": "2027-01-31"}`` or
 ``{"unit": "month", "days": [1, 15]}``. The unit is day, week, month or year. A day that a month
 lacks falls on its last day. An entry whose recurrence cannot be read happens once, on its next
-date. Only dates after today count, since anything earlier that happened is in today's cash.
+date. An entry that is due today or overdue has not been posted, so it is not in today's cash: all
+its dates up to today count in the first month. Posted rows dated after today count in their own month.
 """
 
 from __future__ import annotations
@@ -13,24 +14,22 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.dates import month_label, month_number, month_of
+from daybook.functions.dates import dated, month_label, month_number, month_of
 from daybook.ledger import Ledger
-from daybook.model.accounts import open_accounts
-from daybook.model.transactions import cash_to_date, schedules
+from daybook.model.accounts import open_accounts, posted
+from daybook.model.transactions import entries, schedules
 from daybook.operators.running import running_total
 from daybook.params import shift_months
 
 RECURRENCE = "every int, unit string, days array<int>, until string"
 
 
-def due_dates(entries: DataFrame, first: date, last: date) -> DataFrame:
-    """One row per entry and ``due_date`` from ``first`` through ``last``.
-
-    Dates are worked out inside that window only, however long ago an entry was last moved on.
-    """
-    start, months = f"DATE '{first}'", month_number(last) - month_number(first)
+def due_dates(scheduled: DataFrame, first: date | None, last: date) -> DataFrame:
+    """One row per entry and ``due_date`` through ``last``, from ``first`` or else from the entry's next date."""
+    start = f"DATE '{first}'" if first else f"least(next_date, DATE '{last}')"
+    months = f"int(months_between(DATE '{last.replace(day=1)}', trunc({start}, 'month')))"
     every_n_days = f"""transform(
-        sequence(0, {(last - first).days} div day_step),
+        sequence(0, datediff(DATE '{last}', {start}) div day_step),
         n -> date_add({start}, try_cast(pmod(datediff(next_date, {start}), day_step) + n * day_step AS int)))"""
     due_months = f"""filter(
         transform(sequence(0, {months}), n -> add_months(trunc({start}, 'month'), n)),
@@ -52,7 +51,7 @@ def due_dates(entries: DataFrame, first: date, last: date) -> DataFrame:
     earliest = F.greatest("next_date", F.lit(first))
     latest = F.least(F.expr("try_cast(rule.until AS date)"), F.lit(last))
     return (
-        entries.withColumn("rule", F.from_json("recurrence_json", RECURRENCE))
+        scheduled.withColumn("rule", F.from_json("recurrence_json", RECURRENCE))
         .withColumns(steps)
         .withColumn("due_date", F.expr(f"explode({candidates})"))
         .where(F.col("due_date").between(earliest, latest))
@@ -63,25 +62,38 @@ def due_dates(entries: DataFrame, first: date, last: date) -> DataFrame:
 def projected_balances(ledger: Ledger, months: int = 6) -> DataFrame:
     """Each open account's scheduled flows and closing balance, for this month and ``months`` more.
 
-    Amounts are in the account's currency. ``overdrawn`` marks a balance below zero in an account
-    that is not a liability.
+    Amounts are in the account's currency. ``overdue`` is the net part of the flows that was due before
+    today, and ``posted_ahead`` the sum of the rows already posted for a later day. ``overdrawn`` marks
+    a balance below zero in an account that is not a liability.
     """
     if months < 1:
         raise ValueError(f"months must be at least 1, not {months}")
     today = ledger.params.today
     horizon = shift_months(today.replace(day=1), months + 1) - timedelta(days=1)
-    due = due_dates(schedules(ledger), today + timedelta(days=1), horizon)
+    first_month = F.lit(month_number(today))
+    due = due_dates(schedules(ledger), None, horizon).select(
+        "account_id", F.greatest(month_of("due_date"), first_month).alias("month_no"), "due_date", "amount"
+    )
+    month_no = F.greatest(month_of("txn_date"), first_month).alias("month_no")
+    booked = (
+        entries(ledger)
+        .where(dated(None, horizon))
+        .groupBy("account_id", "entity_no", month_no, (F.col("txn_date") > today).alias("is_ahead"))
+        .agg(F.expr("sum(amount) AS cash"))
+    )
     calendar = f"explode(sequence({month_number(today)}, {month_number(horizon)})) AS month_no"
     parts = (
         open_accounts(ledger)
-        .selectExpr("account_id", calendar, "NULL AS cash", "NULL AS amount")
-        .union(cash_to_date(ledger).selectExpr("account_id", f"{month_number(today)}", "cash", "NULL"))
-        .union(due.select("account_id", month_of("due_date"), F.lit(None), "amount"))
+        .selectExpr("account_id", calendar)
+        .unionByName(posted(booked, ledger), allowMissingColumns=True)
+        .unionByName(due, allowMissingColumns=True)
     )
     monthly = parts.groupBy("account_id", "month_no").agg(
         F.expr("count(amount) AS entries"),
         F.expr("sum(greatest(amount, 0)) AS inflow"),
         F.expr("sum(greatest(-amount, 0)) AS outflow"),
+        F.expr(f"coalesce(sum(amount) FILTER (WHERE due_date < DATE '{today}'), 0) AS overdue"),
+        F.expr("coalesce(sum(cash) FILTER (WHERE is_ahead), 0) AS posted_ahead"),
         F.expr("sum(coalesce(cash, amount, 0)) AS change"),
     )
     return (
@@ -97,6 +109,8 @@ def projected_balances(ledger: Ledger, months: int = 6) -> DataFrame:
             "entries",
             "inflow",
             "outflow",
+            "overdue",
+            "posted_ahead",
             "balance",
             "overdrawn",
         )

@@ -56,8 +56,22 @@ def test_balances_start_from_todays_cash(books, run):
     books.txn("2026-07-01", -999, "scheduled", recurrence_json=monthly, deletion_count=1)
     books.txn("2026-07-01", -999, "scheduled", account_id=books.account("Closed", closed=1))
     months = run(scheduled_cash_forecast, months=2)
-    assert by_key(months, "month", "entries", "inflow", "outflow", "balance", "overdrawn") == {
-        "2026-06": (0, 0, 0, 100, False),
-        "2026-07": (1, 0, 70, 30, False),
-        "2026-08": (2, 25, 70, -15, True),
+    assert by_key(months, "month", "entries", "inflow", "outflow", "overdue", "balance", "overdrawn") == {
+        "2026-06": (2, 0, 140, -70, -40, True),
+        "2026-07": (1, 0, 70, 0, -110, True),
+        "2026-08": (2, 25, 70, 0, -155, True),
+    }
+
+
+def test_unposted_and_future_dated_entries_all_count(books, run):
+    books.txn("2026-06-01", 100)
+    books.txn("2026-06-15", -900, "scheduled")
+    books.txn("2026-04-10", -40, "scheduled")
+    books.txn("2026-06-22", -500)
+    books.txn("2026-07-31", 2000)
+    books.txn("2026-08-01", 7)
+    months = run(scheduled_cash_forecast, months=1)
+    assert by_key(months, "month", "outflow", "overdue", "posted_ahead", "balance", "overdrawn") == {
+        "2026-06": (940, -40, -500, -1340, True),
+        "2026-07": (0, 0, 2000, 660, False),
     }
