@@ -2,12 +2,14 @@
 
 The forecast blends four simple predictors taken from the twelve months before. Rent wants the
 recent level, holidays the median, heating the same month last year. So the blend is learned per
-category, across all books, as the one with the least absolute error on the months before the
-forecast. All candidate blends are tried in a single aggregate.
+category, across all books, as the one with the least absolute error on all months before the
+forecast. All candidate blends are tried in a single aggregate. The fewer examples a category has,
+the more its errors are drawn towards those of all categories, and these towards the plain mean.
 """
 
 from __future__ import annotations
 
+from datetime import date
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -17,10 +19,10 @@ from daybook.functions.dates import month_number
 from daybook.functions.money import ratio
 from daybook.functions.text import top_category
 from daybook.ledger import Ledger
+from daybook.operators.joins import shared
 from daybook.reports.spending import expense_totals
 
 WINDOW = 12
-TRAINING_MONTHS = 12
 
 # Each predictor reads ``months``, the window's spending, oldest first.
 PREDICTORS = {
@@ -33,29 +35,30 @@ PREDICTORS = {
 # Weights are multiples of one part in this many, and add up to 1.
 WEIGHT_STEPS = 4
 
-# A category with fewer training examples takes the blend that is best over all categories.
-MIN_EXAMPLES = 100
+# What is known beforehand weighs as much as this many examples.
+PRIOR_EXAMPLES = 100
+# Beforehand, a blend without the mean is expected to have this much more error than the mean alone.
+PRIOR_EXCESS = 0.1
 
 _BLENDED = " + ".join(f"weights[{place}] * {name}" for place, name in enumerate(PREDICTORS))
 
 
 def monthly_series(ledger: Ledger) -> DataFrame:
-    """Per book and category: the ``history`` before the last full month, and that month's ``actual_base``.
+    """Per book and category: the last full month's ``actual_base``, and what it ``spent`` in each month before.
 
     ``active`` marks a series with a line in the twelve months before; ``baseline_base`` is their mean.
     """
-    length = WINDOW + TRAINING_MONTHS
-    start, end = ledger.params.full_months(length + 1)
+    _, end = ledger.params.full_months(1)
     target = month_number(ledger.params.last_full_month)
     in_window = f"month_no BETWEEN {target - WINDOW} AND {target - 1}"
-    months = f"sequence({target - length}, {target - 1})"
     figures = {
-        "history": F.expr(f"transform({months}, n -> double(coalesce(try_element_at(spent, n), 0)))"),
+        "spent": F.expr(f"map_filter(spent, (month_no, amount) -> month_no < {target})"),
+        "month_no": F.lit(target),
         "baseline_base": ratio("window_total", F.lit(WINDOW), 2),
         "actual_base": F.expr(f"coalesce(try_element_at(spent, {target}), 0)"),
     }
     return (
-        expense_totals(ledger.with_params(start=start, end=end), "month_no")
+        expense_totals(ledger.with_params(start=date.min, end=end), "month_no")
         .where("category IS NOT NULL")
         .groupBy("book_id", top_category().alias("top_category"), "month_no")
         .agg(F.expr("sum(spent_base) AS spent_base"))
@@ -66,12 +69,18 @@ def monthly_series(ledger: Ledger) -> DataFrame:
             F.expr(f"coalesce(sum(spent_base) FILTER (WHERE {in_window}), 0) AS window_total"),
         )
         .withColumns(figures)
-        .drop("spent", "window_total")
+        .drop("window_total")
     )
 
 
-def _with_predictors(series: DataFrame, first: str) -> DataFrame:
-    windows = series.withColumn("months", F.expr(f"slice(history, {first}, {WINDOW})"))
+def _spent_in(month: str) -> str:
+    return f"double(coalesce(try_element_at(spent, {month}), 0))"
+
+
+def _with_predictors(series: DataFrame) -> DataFrame:
+    """The predictors of each row's ``month_no``."""
+    months = f"transform(sequence(month_no - {WINDOW}, month_no - 1), n -> {_spent_in('n')})"
+    windows = series.withColumn("months", F.expr(months))
     return windows.withColumns({name: F.expr(formula) for name, formula in PREDICTORS.items()})
 
 
@@ -84,32 +93,46 @@ def _candidate_blends() -> Column:
 def train(series: DataFrame) -> DataFrame:
     """The best ``weights`` of the predictors per category, and in the row with no category, over all of them.
 
+    Every earlier month is an example if its series is a full window old and spent something in that window.
     Errors are summed in whole units, so the choice doesn't depend on the order of additions.
     """
     blends = _candidate_blends()
-    starts = series.selectExpr("top_category", "history", f"explode(sequence(1, {TRAINING_MONTHS})) AS first")
-    examples = (
-        _with_predictors(starts, "first")
-        .where("array_max(months) != 0 OR array_min(months) != 0")
-        .selectExpr("top_category", *PREDICTORS, f"element_at(history, first + {WINDOW}) AS outcome")
+    after_spending = f"array_distinct(flatten(transform(map_keys(spent), n -> sequence(n + 1, n + {WINDOW}))))"
+    months = f"filter({after_spending}, n -> n < month_no AND n >= array_min(map_keys(spent)) + {WINDOW})"
+    examples = _with_predictors(series.selectExpr("top_category", "spent", f"explode({months}) AS month_no"))
+    by_category = shared(
+        examples.selectExpr("top_category", *PREDICTORS, f"{_spent_in('month_no')} AS outcome")
+        .select("*", F.posexplode(blends).alias("blend", "weights"))
+        .groupBy("top_category", "blend")
+        .agg(
+            F.expr(f"sum(rint(abs({_BLENDED} - outcome))) AS error"),
+            F.expr("sum(rint(abs(mean - outcome))) AS error_of_mean"),
+            F.expr("count(*) AS examples"),
+        )
     )
+    sums = (F.sum(name).alias(name) for name in ("error", "error_of_mean", "examples"))
+    prior = 1 + PRIOR_EXCESS * (1 - F.get(blends, "blend")[0])
+    pooled = by_category.groupBy("blend").agg(*sums).select("blend", _shrunk(prior).alias("pooled"))
+    own = by_category.join(F.broadcast(pooled), "blend").select("top_category", "blend", _shrunk(F.col("pooled")))
     return (
-        examples.select("*", F.posexplode(blends).alias("blend", "weights"))
-        .groupBy("top_category", "blend")
-        .agg(F.expr(f"sum(rint(abs({_BLENDED} - outcome))) AS error"), F.expr("count(*) AS examples"))
-        .rollup("blend", "top_category")
-        .agg(F.expr("sum(error) AS error"), F.expr("sum(examples) AS examples"))
-        .where(f"blend IS NOT NULL AND examples >= {MIN_EXAMPLES}")
+        pooled.selectExpr("string(NULL) AS top_category", "blend", "pooled AS score")
+        .union(own)
         .groupBy("top_category")
-        .agg(F.get(blends, F.expr("min_by(blend, struct(error, -blend))")).alias("weights"))
+        .agg(F.get(blends, F.expr("min_by(blend, struct(score, -blend))")).alias("weights"))
     )
 
 
+def _shrunk(prior: Column) -> Column:
+    """A blend's error relative to that of the mean, drawn towards what was expected of it."""
+    relative = F.expr("(error + 1) / (error_of_mean + 1)")
+    return (F.col("examples") * relative + PRIOR_EXAMPLES * prior) / (F.col("examples") + PRIOR_EXAMPLES)
+
+
 def predict(series: DataFrame, model: DataFrame) -> DataFrame:
-    """``forecast_base`` for every active series. With too little to learn from, it is the baseline."""
+    """``forecast_base`` for every active series. With no example at all, the prior leaves the baseline."""
     overall = model.where("top_category IS NULL").agg(F.max("weights")).scalar()
     return (
-        _with_predictors(series.where("active"), f"-{WINDOW}")
+        _with_predictors(series.where("active"))
         .join(model, "top_category", "left")
         .withColumn("weights", F.coalesce("weights", overall))
         .withColumn("forecast_base", F.expr(f"round(coalesce({_BLENDED}, baseline_base), 2)"))

@@ -1,13 +1,14 @@
 """Group books by their mix of spending, with k-means.
 
 Owners name their own categories, so profiles have no bounded number of dimensions, while MLlib
-holds its centres in one process. MLlib therefore clusters on the most widely used categories,
-and Lloyd steps written as joins then settle the result on the whole profiles. Usually the first
-of these steps only confirms it.
+holds its centres in one process. MLlib therefore finds a start on a sketch of the profiles, into
+which every category is hashed. Lloyd steps written as joins then run on the profiles themselves,
+until no book moves.
 """
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -22,13 +23,13 @@ from daybook.model.lines import period_lines
 from daybook.operators.joins import splittable
 from daybook.operators.ranking import group_total
 from daybook.reports.spending import IS_EXPENSE, category_totals
-from daybook.sources.storage import materialize
+from daybook.sources.storage import Scratch
 
-MAIN_CATEGORIES = 64
-SEED = 1
+log = logging.getLogger(__name__)
 
-# Clusters are settled once no more than this share of books is nearer to another cluster's mean.
-UNSETTLED_SHARE = 0.01
+# The width of the sketch decides only how many exact steps are needed.
+SKETCH_DIMENSIONS = 256
+SEED = 1
 
 # Squared distances closer than this count as equal.
 NOISE = 1e-12
@@ -62,32 +63,43 @@ def cluster_profiles(profiles: DataFrame, k: int = 5) -> PeerGroups:
     """
     if k < 2:
         raise ValueError(f"k must be at least 2, not {k}")
-    profiles = materialize(profiles, "profiles")
-    clusters = materialize(_first_clusters(profiles, k), "clusters")
-    while True:
-        sizes = dict(sorted(clusters.groupBy("cluster").count().collect()))
-        numbered = clusters.replace({cluster: place for place, cluster in enumerate(sizes)}, subset=["cluster"])
-        means = materialize(_means(profiles, numbered, [*sizes.values()]), "means")
-        measured = materialize(_distances(profiles, numbered, means, len(sizes)), "distances")
-        unsettled, worst_fit = measured.agg(
-            F.expr(f"count_if(distance > nearest_distance + {NOISE})"),
-            F.expr(f"max_by(profile, struct(nearest_distance, profile)) FILTER (WHERE nearest_distance > {NOISE})"),
-        ).first()
-        if len(sizes) < k and worst_fit is not None:
-            clusters = measured.selectExpr("book_id", f"if(profile = {worst_fit}, {len(sizes)}, nearest) AS cluster")
-        elif unsettled > UNSETTLED_SHARE * sum(sizes.values()):
-            clusters = measured.selectExpr("book_id", "nearest AS cluster")
-        else:
-            return PeerGroups(measured.select("book_id", "lines", "cluster", "distance"), means)
+    with Scratch(profiles.sparkSession, "peer-groups") as scratch:
+        profiles = scratch.table(profiles)
+        clusters = scratch.table(_first_clusters(profiles, k))
+        while clusters is not None:
+            sizes = dict(sorted(clusters.groupBy("cluster").count().collect()))
+            numbered = clusters.replace({cluster: place for place, cluster in enumerate(sizes)}, subset=["cluster"])
+            means = scratch.table(_means(profiles, numbered, [*sizes.values()]))
+            measured = scratch.table(_distances(profiles, numbered, means, len(sizes)))
+            clusters = _next_clusters(measured, len(sizes), k)
+        members = measured.select("book_id", "lines", "cluster", "distance")
+        return PeerGroups(scratch.result(members), scratch.result(means))
+
+
+def _next_clusters(measured: DataFrame, count: int, k: int) -> DataFrame | None:
+    """Each book's cluster after one more step, or nothing once they are settled."""
+    moving, worst_fit = measured.agg(
+        F.expr(f"count_if(distance > nearest_distance + {NOISE})"),
+        F.expr(f"max_by(profile, struct(nearest_distance, profile)) FILTER (WHERE nearest_distance > {NOISE})"),
+    ).first()
+    log.info("%d clusters, %d books nearer to another", count, moving)
+    if count < k and worst_fit is not None:
+        return measured.selectExpr("book_id", f"if(profile = {worst_fit}, {count}, nearest) AS cluster")
+    return measured.selectExpr("book_id", "nearest AS cluster") if moving else None
 
 
 def _first_clusters(profiles: DataFrame, k: int) -> DataFrame:
-    usage = profiles.groupBy("top_category").count().orderBy(F.desc("count"), "top_category")
-    main = [row.top_category for row in usage.take(MAIN_CATEGORIES)]
-    if not main:
+    """Each category adds its share to one dimension, with a sign of its own, which keeps distances on average."""
+    if profiles.isEmpty():
         return profiles.selectExpr("book_id", "0 AS cluster")
-    shares = (F.sum(F.when(F.col("top_category") == name, F.col("share")).otherwise(0.0)) for name in main)
-    vectors = profiles.groupBy("book_id").agg(array_to_vector(F.array(*shares)).alias("features"))
+    sketch = f"transform(sequence(0, {SKETCH_DIMENSIONS - 1}), n -> coalesce(try_element_at(sums, n), 0D))"
+    vectors = (
+        profiles.groupBy("book_id", F.expr(f"pmod(hash(top_category), {SKETCH_DIMENSIONS}) AS dimension"))
+        .agg(F.expr("sum(if(xxhash64(top_category) < 0, -share, share)) AS total"))
+        .groupBy("book_id")
+        .agg(F.expr("map_from_entries(collect_list(struct(dimension, total))) AS sums"))
+        .select("book_id", array_to_vector(F.expr(sketch)).alias("features"))
+    )
     # The default solver fails when there are fewer different profiles than clusters.
     model = KMeans(k=k, seed=SEED, tol=1e-3, maxIter=50, solver="row", predictionCol="cluster").fit(vectors)
     return model.transform(vectors).select("book_id", "cluster")

@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# What a row, and a name or path in it, is taken to need in a broadcast hash table.
+ROW_OVERHEAD_BYTES = 24
+TEXT_BYTES = 40
+
 
 def stored_bytes(table: DataFrame) -> int:
     """The size Spark knows for a table: that of its files, or a huge figure if it cannot tell."""
@@ -18,14 +22,38 @@ def broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def is_small(lookup: DataFrame, source: DataFrame) -> bool:
+    """Whether a lookup with at most one row per row of ``source`` stays below the broadcast threshold.
+
+    Spark sizes a join as the product of its sides and a table by its compressed files, and neither
+    tells what a lookup takes in memory. This multiplies the source's rows by the lookup's own width.
+    """
+    threshold = broadcast_threshold(source.sparkSession)
+    row_bytes = ROW_OVERHEAD_BYTES + sum(TEXT_BYTES if kind == "string" else 8 for _, kind in lookup.dtypes)
+    return stored_bytes(source) <= threshold and source.count() * row_bytes <= threshold
+
+
 def broadcast_if_small(lookup: DataFrame, source: DataFrame) -> DataFrame:
-    """Broadcast a lookup that has at most one row per row of ``source``, if that table is small.
+    """Broadcast a lookup that ``is_small``. Otherwise both sides are shuffled, and Spark splits the hot keys."""
+    return lookup.hint("broadcast") if is_small(lookup, source) else lookup
+
+
+def left_join_spreading_nulls(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """A left join in which the rows without a key go by their book and day, or by all they have, not to one task."""
+    spread = ", ".join(name for name in ("book_id", "txn_date") if name in rows.columns) or "*"
+    left = rows.selectExpr("*", f"if({key} IS NULL, hash({spread}), 0) AS _spread")
+    # Spark would turn a comparison with a plain 0 into a filter, and shuffle by the key alone.
+    right = lookup.selectExpr("*", f"int({key} IS NULL) AS _spread")
+    return left.join(right, [key, "_spread"], "left").drop("_spread")
+
+
+def shared(rows: DataFrame) -> DataFrame:
+    """Let all branches of a query that read some shuffled rows reuse one scan and one shuffle.
 
-    Spark sizes a join as the product of its sides, so it would never broadcast a lookup that
-    was put together by joins. This applies the session's threshold to the table behind it.
-    Above the threshold both sides are shuffled, and adaptive execution splits the hot keys.
+    Spark reuses a shuffle only where the plans below it are equal, and it makes them differ by pushing
+    each branch's filters and columns down. Nothing is pushed through a generator, so narrow the rows first.
     """
-    return lookup.hint("broadcast") if stored_bytes(source) <= broadcast_threshold(source.sparkSession) else lookup
+    return rows.selectExpr("inline(array(struct(*)))")
 
 
 def splittable(rows: DataFrame, *keys: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions import ColumnOrName
+from daybook.operators.joins import lacking_key, shared
 
 SALTS = 256
 
@@ -39,13 +40,12 @@ def top_with_remainder(
     ``totals`` is already aggregated to one row per group and label; its other columns are summed.
     """
     measures = [name for name in totals.columns if name not in (*by, label)]
-    place = F.least(F.row_number().over(Window.partitionBy(*by).orderBy(*order)), F.lit(k + 1))
-    return (
-        totals.withColumn("place", place)
-        .withColumn(label, F.when(F.col("place") > k, remainder).otherwise(F.col(label)))
-        .groupBy(*by, "place", label)
-        .agg(*(F.sum(name).alias(name) for name in measures))
-    )
+    totals = shared(totals)
+    leading = shared(top_k(totals, by, order, k))
+    sums = (F.sum(name).alias(name) for name in measures)
+    others = lacking_key(totals, leading, [*by, label]).groupBy(*by).agg(*sums)
+    others = others.withColumns({"place": F.lit(k + 1), label: F.lit(remainder)})
+    return leading.unionByName(others).select(*by, "place", label, *measures)
 
 
 def group_total(measure: str, *by: str) -> Column:

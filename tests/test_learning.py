@@ -92,9 +92,17 @@ def test_later_lines_never_change_a_forecast(books, run):
     assert by_key(run(learning.spending_forecast), "top_category", "baseline_base", "forecast_base") == before
 
 
-@pytest.mark.parametrize("main_categories", [64, 2], ids=["all categories fit", "most are left to the exact steps"])
-def test_books_end_up_nearest_to_their_own_clusters_mean(spark, sample_dir, tmp_path, monkeypatch, main_categories):
-    monkeypatch.setattr(peer_groups, "MAIN_CATEGORIES", main_categories)
+def test_the_forecast_learns_from_years_long_past(books, run):
+    for year in range(2012, 2024):
+        books.entry(date(year, 5, 1), -1200)
+    books.entry("2025-05-01", -600)
+    forecasts = by_key(run(learning.spending_forecast), "top_category", "baseline_base", "forecast_base")
+    assert forecasts == {"Food": (50, 600)}
+
+
+@pytest.mark.parametrize("dimensions", [256, 2], ids=["a good start", "most is left to the exact steps"])
+def test_books_end_up_nearest_to_their_own_clusters_mean(spark, sample_dir, tmp_path, monkeypatch, dimensions):
+    monkeypatch.setattr(peer_groups, "SKETCH_DIMENSIONS", dimensions)
     lines = stated_rows(sample_dir, "period_expenses", "FROM stated WHERE amount_base < 0 AND category IS NOT NULL")
     names = sorted({line.top_category for line in lines})
     spent = defaultdict(lambda: np.zeros(len(names)))
@@ -109,7 +117,7 @@ def test_books_end_up_nearest_to_their_own_clusters_mean(spark, sample_dir, tmp_
     means = np.array([profiles[clusters == cluster].mean(axis=0) for cluster in range(5)])
     distances = ((profiles[:, None] - means) ** 2).sum(axis=2)
     assert [row.distance for row in rows] == pytest.approx(distances[range(len(rows)), clusters], abs=1e-12)
-    assert (distances.argmin(axis=1) == clusters).mean() >= 0.99
+    assert (distances.argmin(axis=1) == clusters).all()
     for mean in spark.read.parquet(f"{tmp_path}/clusters").collect():
         assert mean.books == (clusters == mean.cluster).sum()
         assert mean.mean_share == pytest.approx(means[mean.cluster, names.index(mean.top_category)])
