@@ -8,10 +8,10 @@ import json
 import logging
 import sys
 from collections.abc import Sequence
+from dataclasses import fields
 from datetime import UTC, date, datetime
 
-from pyspark.sql import functions as F
-
+from daybook.ordering import in_reading_order, sorted_by
 from daybook.params import DEFAULTS, Params
 from daybook.plans import Job, all_jobs
 from daybook.reports.health import CheckFailed
@@ -37,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = {option.name: getattr(args, option.name) for option in _own_options(job)}
     if "params" in inspect.signature(job).parameters:
         try:
-            options["params"] = Params(args.today, args.start, args.end, args.base, args.pivot)
+            options["params"] = Params(**{field.name: getattr(args, field.name) for field in fields(Params)})
         except ValueError as error:
             parser.error(str(error))
     try:
@@ -48,7 +48,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.where:
         result = result.where(args.where)
     if args.sort:
-        result = result.orderBy(*(F.desc(key.split(":")[0]) if key.endswith(":desc") else key for key in args.sort))
+        result = sorted_by(result, args.sort)
+    elif args.sort is None and "query" not in options:
+        result = in_reading_order(args.job, result)
     if args.export:
         exports.export_report(result, args.export, args.format)
     else:
@@ -64,7 +66,7 @@ def _own_options(job: Job) -> list[inspect.Parameter]:
 def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("data_dir", help="the folder that holds the raw tables")
     command.add_argument("--where", metavar="CONDITION", help="keep only some rows, as in 'book_id = 7'")
-    command.add_argument("--sort", nargs="+", metavar="COLUMN[:desc]", help="order the rows")
+    command.add_argument("--sort", nargs="*", metavar="COLUMN[:desc]", help="another order than the usual, or none")
     command.add_argument("--export", metavar="FOLDER", help="write the whole result here instead of showing its start")
     command.add_argument("--format", choices=exports.OPTIONS, default="csv", help="format of the export")
     if "params" in inspect.signature(job).parameters:
@@ -73,6 +75,8 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
         command.add_argument("--to", dest="end", type=date.fromisoformat, help="default: today")
         command.add_argument("--base", default=DEFAULTS.base, help="currency to report in")
         command.add_argument("--pivot", default=DEFAULTS.pivot, help="currency that the cached rates are quoted into")
+        command.add_argument("--spot-rates", action="store_true", help="convert with the books' spot quotes too")
+        command.add_argument("--rate-table", metavar="FOLDER", help="convert with this stored full rate table")
     for option in _own_options(job):
         flag = "--" + option.name.replace("_", "-")
         if option.default is False:

@@ -27,7 +27,7 @@ class Ledger:
     def __init__(self, load: Callable[[str], DataFrame], params: Params = DEFAULTS) -> None:
         self.params = params
         self._load = functools.cache(load)
-        self._given: dict[Callable, DataFrame] = {}
+        self._given: dict[Callable, Any] = {}
         self._views: dict[Callable, Any] = {}
 
     @classmethod
@@ -62,7 +62,7 @@ class Ledger:
             self._views[build] = self._given[build] if build in self._given else build(self)
         return self._views[build]
 
-    def with_views(self, views: Mapping[Callable[[Ledger], DataFrame], DataFrame]) -> Ledger:
+    def with_views(self, views: Mapping[Callable[[Ledger], View], View]) -> Ledger:
         """A new ledger that takes some views as given, for example from tables stored earlier."""
         ledger = Ledger(self.table, self.params)
         ledger._given = self._given | {build.__wrapped__: rows for build, rows in views.items()}

@@ -5,14 +5,19 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Mapping
 from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.functions.dates import dated
 from daybook.ledger import Ledger
 from daybook.model import accounts, categories, history, holdings, lines, quotes, trades, transactions
 from daybook.model.books import all_books
-from daybook.rates.table import latest_rates, rate_table
+from daybook.model.transactions import entries
+from daybook.params import Params
+from daybook.rates.convert import full_rates
+from daybook.rates.table import latest_rates
 from daybook.sources.storage import write_table, write_tables
 from daybook.sources.tables import SCHEMAS
 
@@ -33,12 +38,22 @@ VIEWS: dict[str, Callable[[Ledger], DataFrame]] = {
     "scheduled_entries": transactions.scheduled_entries,
 }
 
+
+def _in_period(build: Callable[[Ledger], DataFrame]) -> Callable[[Ledger], DataFrame]:
+    """A view of just the period's transactions. Unlike a filter on ``txn_date``, this one reaches the scan."""
+    return lambda ledger: build(ledger.with_views({entries: entries(ledger).where(dated(*ledger.params.period))}))
+
+
 # Open to SQL, but not published. ``converted_lines`` is ``lines_in_base`` with ids in place of the
 # names of payee and category, which saves two joins where those aren't needed.
 FURTHER_VIEWS: dict[str, Callable[[Ledger], DataFrame]] = {
     "converted_lines": lines.converted_lines,
-    "rate_table": rate_table,
-    "latest_rates": lambda ledger: latest_rates(rate_table(ledger)),
+    "full_lines_in_base": lines.full_lines_in_base,
+    "period_transactions": _in_period(transactions.transactions),
+    "period_converted_lines": _in_period(lines.converted_lines),
+    "period_full_lines": _in_period(lines.full_lines_in_base),
+    "rate_table": full_rates,
+    "latest_rates": lambda ledger: latest_rates(full_rates(ledger)),
 }
 
 _FINAL_SEMICOLON = re.compile(r""";(\s|--[^'"\n]*)*+\Z""")
@@ -70,19 +85,34 @@ def count_per_book(ledger: Ledger, tables: Mapping[str, DataFrame]) -> DataFrame
 
 
 def run_sql(spark: SparkSession, ledger: Ledger, query: str) -> DataFrame:
-    """Answer a query in Spark SQL over the views and the raw tables.
-
-    ``:from``, ``:to``, ``:today`` and ``:base`` are bound to the ledger's settings. The views
-    exist for this one statement, so its base currency can't leak into the session. The text runs
-    as a subquery, where Spark's grammar admits nothing that writes.
-    """
-    words = set(re.findall(r"\w+", query.lower()))
+    """Answer a query in Spark SQL over the views and the raw tables."""
+    words = names_in(query)
     frames = {name: build(ledger) for name, build in {**VIEWS, **FURTHER_VIEWS}.items() if name in words}
     frames |= {name: ledger.table(name) for name in SCHEMAS if name in words}
+    return answer(spark, query, frames, ledger.params)
+
+
+def names_in(query: str) -> set[str]:
+    """The words of a query in lower case, among which are the tables that it needs."""
+    return set(re.findall(r"\w+", query.lower()))
+
+
+def answer(spark: SparkSession, query: str, frames: Mapping[str, DataFrame], params: Params) -> DataFrame:
+    """Run a query over named frames, with ``:from``, ``:to``, ``:today`` and ``:base`` bound to the settings.
+
+    The names exist for this one statement, so its base currency can't leak into the session. The text
+    runs as a subquery, where Spark's grammar admits nothing that writes.
+    """
     statement = "SELECT * FROM (\n" + _FINAL_SEMICOLON.sub("", query) + "\n)"
     if frames:
         definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in frames)
         statement = f"WITH {definitions} " + statement.replace("{", "{{").replace("}", "}}")
-    start, end = ledger.params.period
-    bound = {"from": start, "to": end, "today": ledger.params.today, "base": ledger.params.base}
-    return spark.sql(statement, args=bound, **frames)
+    start, end = params.period
+    return spark.sql(statement, args={"from": start, "to": end, "today": params.today, "base": params.base}, **frames)
+
+
+def query_text(query: str | None, query_file: str | None) -> str | None:
+    """A query that was given as text or in a file, if either."""
+    if query and query_file:
+        raise ValueError("give the query as text or in a file, not both")
+    return Path(query_file).read_text(encoding="utf-8") if query_file else query

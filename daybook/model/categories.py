@@ -10,7 +10,7 @@ from daybook.functions.text import sorted_list
 from daybook.ledger import Ledger, view
 from daybook.model.books import entity_numbers
 from daybook.operators.hierarchy import flatten_hierarchy
-from daybook.operators.joins import broadcast_if_small, splittable
+from daybook.operators.joins import broadcast_if_small, left_join_spreading_nulls
 
 
 def _live_tags_of(ledger: Ledger, kind: str) -> DataFrame:
@@ -66,7 +66,7 @@ def _category_lookup(ledger: Ledger) -> DataFrame:
 
 def with_category(rows: DataFrame, ledger: Ledger) -> DataFrame:
     """Add ``category`` (the path), ``category_leaf`` and ``category_kind`` by ``category_id``."""
-    return rows.join(_category_lookup(ledger), "category_id", "left")
+    return left_join_spreading_nulls(rows, _category_lookup(ledger), "category_id")
 
 
 def in_category(rows: DataFrame, ledger: Ledger, condition: Column | str) -> DataFrame:
@@ -74,22 +74,20 @@ def in_category(rows: DataFrame, ledger: Ledger, condition: Column | str) -> Dat
     return rows.join(_category_lookup(ledger).where(condition), "category_id")
 
 
-def with_tags(lines: DataFrame, ledger: Ledger) -> DataFrame:
-    """Add ``tags``: the sorted names behind a line's ``tag_nos``, deleted tags too.
-
-    Books reuse a handful of tag combinations, so names are gathered per combination, not per line.
-    """
-    names = ledger.table("ledger_tags").selectExpr("book_id", "tag_no", "name")
-    labels = (
-        lines.where("size(tag_nos) > 0")
-        .select("book_id", "tag_nos")
-        .distinct()
-        .selectExpr("*", "explode(array_distinct(tag_nos)) AS tag_no")
-        .join(names, ["book_id", "tag_no"])
-        .groupBy("book_id", "tag_nos")
-        .agg(sorted_list(F.collect_list("name"), ", ").alias("tags"))
+def with_tag_names(lines: DataFrame, ledger: Ledger) -> DataFrame:
+    """Add ``tag_names``: the name behind each of a line's ``tag_nos``, deleted tags too. The rows must be distinct."""
+    names = ledger.table("ledger_tags").selectExpr("book_id", "tag_no", "name AS tag")
+    return (
+        lines.selectExpr("*", "explode_outer(array_distinct(tag_nos)) AS tag_no")
+        .join(names, ["book_id", "tag_no"], "left")
+        .groupBy(*lines.columns)
+        .agg(F.expr("collect_list(tag) AS tag_names"))
     )
-    return lines.join(splittable(labels, "book_id"), ["book_id", "tag_nos"], "left")
+
+
+def with_tags(lines: DataFrame, ledger: Ledger) -> DataFrame:
+    """Add ``tags``, a line's tag names sorted and joined."""
+    return with_tag_names(lines, ledger).withColumn("tags", sorted_list(F.col("tag_names"), ", ")).drop("tag_names")
 
 
 @view

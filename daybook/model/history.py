@@ -12,14 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import month_end, month_label, month_number, month_of
-from daybook.functions.money import convert
+from daybook.functions.money import convert_value
 from daybook.ledger import Ledger, view
 from daybook.model.accounts import accounts, open_accounts, posted
 from daybook.model.holdings import DUST_UNITS, UNITS
 from daybook.model.quotes import with_month_end_price
 from daybook.model.trades import as_trades
-from daybook.model.transactions import book_activity, entries
-from daybook.operators.joins import broadcast_if_small, splittable
+from daybook.model.transactions import entries
+from daybook.operators.joins import broadcast_if_small, shared, splittable
 from daybook.operators.running import fill_months, running_total
 from daybook.rates.convert import base_cents, with_rate_on
 
@@ -30,30 +30,40 @@ def _no_earlier_than(month: Column, since: date | None) -> Column:
     return F.greatest(month, F.lit(month_number(since))) if since else month
 
 
-def _month_ends(totals: DataFrame, ledger: Ledger, books: DataFrame, since: date | None) -> DataFrame:
+def monthly_activity(ledger: Ledger, since: date | None, with_units: bool = False) -> DataFrame:
+    """Transactions summed per account and month, and if wanted per position. Months before ``since`` count as its own.
+
+    Cash, units and the span of each book all follow from these rows, so a history scans the transactions once.
+    """
+    keys = ["book_id", "account_id", "entity_no", _no_earlier_than(month_of("txn_date"), since).alias("month_no")]
+    sums = [F.expr("sum(amount) AS amount")]
+    if with_units:
+        keys, sums = [*keys, "position_id"], [*sums, F.expr("sum(units) AS units")]
+    return shared(entries(ledger).groupBy(*keys).agg(*sums))
+
+
+def _spans(activity: DataFrame, ledger: Ledger) -> DataFrame:
     """A book's history runs from its first posted transaction to its last, or to today if later."""
-    spans = books.select(
-        "book_id",
-        _no_earlier_than(month_of("first_date"), since).alias("first_month_no"),
-        _no_earlier_than(month_of("last_date"), ledger.params.today).alias("last_month_no"),
-    )
+    last = _no_earlier_than(F.max("month_no"), ledger.params.today).alias("last_month_no")
+    return posted(activity, ledger).groupBy("book_id").agg(F.expr("min(month_no) AS first_month_no"), last)
+
+
+def _month_ends(totals: DataFrame, ledger: Ledger, spans: DataFrame) -> DataFrame:
     bounded = totals.join(broadcast_if_small(splittable(spans, "book_id"), ledger.table("books")), "book_id")
     months = fill_months(bounded, "first_month_no", "last_month_no")
     return months.withColumns({"month": month_label(), "month_end": month_end()})
 
 
-def balances_since(ledger: Ledger, since: date | None, chosen: DataFrame) -> DataFrame:
-    """``monthly_balances`` of the ``chosen`` accounts from the month of ``since`` on. Earlier amounts still count."""
-    monthly = (
-        entries(ledger)
-        .groupBy("account_id", "entity_no", _no_earlier_than(month_of("txn_date"), since).alias("month_no"))
-        .agg(F.expr("sum(amount) AS change"))
-    )
-    openings = chosen.selectExpr("account_id", f"{_BEFORE_ALL_MONTHS} AS month_no", "0 AS change")
-    changes = posted(monthly, ledger).select(*openings.columns).union(openings)
-    totals = running_total(changes, ["account_id"], "change", "balance").join(chosen, "account_id")
+def balances(activity: DataFrame, ledger: Ledger, chosen: DataFrame) -> DataFrame:
+    """``monthly_balances`` of the ``chosen`` accounts, for the months of some ``monthly_activity``."""
+    openings = chosen.selectExpr("account_id", f"{_BEFORE_ALL_MONTHS} AS month_no", "0 AS amount")
+    changes = posted(activity, ledger)
+    if "position_id" in activity.columns:
+        changes = changes.groupBy("account_id", "month_no").agg(F.expr("sum(amount) AS amount"))
+    changes = changes.select(*openings.columns).union(openings)
+    totals = running_total(changes, ["account_id"], "amount", "balance").join(chosen, "account_id")
     return (
-        with_rate_on(_month_ends(totals, ledger, book_activity(ledger), since), ledger, "month_end")
+        with_rate_on(_month_ends(totals, ledger, _spans(activity, ledger)), ledger, "month_end")
         .withColumn("balance_base", base_cents("balance", ledger))
         .selectExpr(
             "account_id",
@@ -73,7 +83,13 @@ def balances_since(ledger: Ledger, since: date | None, chosen: DataFrame) -> Dat
 @view
 def monthly_balances(ledger: Ledger) -> DataFrame:
     """The cash in every live account at each month end of its book, converted at that day's rate."""
-    return balances_since(ledger, None, accounts(ledger))
+    return balances(monthly_activity(ledger, None), ledger, accounts(ledger))
+
+
+@view
+def period_activity(ledger: Ledger) -> DataFrame:
+    """``monthly_activity`` with units, from the period's start on."""
+    return monthly_activity(ledger, ledger.params.period[0], with_units=True)
 
 
 @view
@@ -83,25 +99,18 @@ def position_history(ledger: Ledger) -> DataFrame:
     Lots only tell today's state, so units are rebuilt from all trades. A month before a security's
     first quote has no value. Books with no open account left have no history.
     """
-    since, _ = ledger.params.period
-    month_no = _no_earlier_than(month_of("txn_date"), since).alias("month_no")
-    monthly = (
-        entries(ledger)
-        .where("units IS NOT NULL")
-        .groupBy("book_id", "account_id", "entity_no", "position_id", month_no)
-        .agg(F.expr("sum(units) AS change"))
-    )
+    activity = period_activity(ledger)
     changes = (
-        as_trades(monthly, ledger)
+        as_trades(activity.where("units IS NOT NULL"), ledger)
         .where("security_id IS NOT NULL")
         .withColumn("currency", F.coalesce("security_currency", "currency"))
         .groupBy("account_id", "security_id", "month_no", "book_id", "currency")
-        .agg(F.expr("sum(change) AS change"))
+        .agg(F.expr("sum(units) AS change"))
     )
     totals = running_total(changes, ["account_id", "security_id"], "change", "units")
-    active_books = book_activity(ledger).join(open_accounts(ledger).select("book_id").distinct(), "book_id")
-    months = _month_ends(totals.where(f"abs(units) > {DUST_UNITS}"), ledger, active_books, since)
+    spans = _spans(activity, ledger).join(open_accounts(ledger).select("book_id").distinct(), "book_id")
+    months = _month_ends(totals.where(f"abs(units) > {DUST_UNITS}"), ledger, spans)
     priced = with_rate_on(with_month_end_price(months, ledger), ledger, "month_end")
-    return priced.withColumn("value_base", convert(F.expr(f"CAST(units AS {UNITS}) * price"))).selectExpr(
+    return priced.withColumn("value_base", convert_value(F.expr(f"CAST(units AS {UNITS}) * price"))).selectExpr(
         "account_id", "security_id", "month", "book_id", "currency", "units", "price", "value_base"
     )

@@ -150,6 +150,14 @@ def lines_in_base(ledger: Ledger) -> DataFrame:
     return in_base_currency(with_category(with_payee(posted_lines(ledger), ledger), ledger), ledger)
 
 
+@view
+def full_lines_in_base(ledger: Ledger) -> DataFrame:
+    """``ledger_lines``, with its tags, status and transfer account, converted like ``lines_in_base``."""
+    wide = ledger_lines(ledger)
+    converted = with_base_amount(wide, ledger)
+    return converted.selectExpr(*wide.columns, f"'{ledger.params.base}' AS base_currency", "fx_rate", "amount_base")
+
+
 def in_base_currency(wide_lines: DataFrame, ledger: Ledger) -> DataFrame:
     """The ``lines_in_base`` form of lines that already have their payee and category."""
     return with_base_amount(wide_lines, ledger).selectExpr(

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from daybook.functions.codes import ACTIONS, decode
 from daybook.ledger import Ledger, view
 from daybook.model.accounts import in_live_account, posted
+from daybook.model.books import entity_numbers
 from daybook.model.holdings import security_lookup
 from daybook.model.transactions import entries
-from daybook.operators.joins import broadcast_if_small
+from daybook.operators.joins import broadcast_if_small, is_small, left_join_spreading_nulls, shared
 from daybook.operators.ranking import top_k
 from daybook.rates.convert import with_rate_on
 
@@ -21,6 +22,8 @@ DIVIDEND = "Dividend Income"
 INCOME_ACTIONS = (DIVIDEND, "Interest Income")
 ADDED_SHARES = "Add Shares"
 
+_TRADE_COLUMNS = ("txn_id", "book_id", "txn_date", "currency", "security", "ticker", "action_code", "amount")
+
 
 def as_trades(rows: DataFrame, ledger: Ledger) -> DataFrame:
     """Keep investment rows of live accounts, adding their security by ``position_id``.
@@ -29,21 +32,28 @@ def as_trades(rows: DataFrame, ledger: Ledger) -> DataFrame:
     """
     lookup = ledger.table("positions").select("position_id", "security_id").join(security_lookup(ledger), "security_id")
     investments = in_live_account(rows, ledger).where("kind = 'investment'")
-    return investments.join(broadcast_if_small(lookup, ledger.table("positions")), "position_id", "left")
+    return left_join_spreading_nulls(investments, broadcast_if_small(lookup, ledger.table("positions")), "position_id")
 
 
 @view
 def trades(ledger: Ledger) -> DataFrame:
-    """Investment transactions with account and security. Narrow these down before ``with_action``."""
-    return as_trades(entries(ledger), ledger)
+    """Investment transactions with account and security. Narrow these down before ``with_action``.
+
+    Where the books' entity numbers can be broadcast, the other transactions go no further than the scan.
+    """
+    rows, marks = entries(ledger), entity_numbers(ledger).selectExpr("book_id", "investment_entity AS entity_no")
+    if is_small(marks, ledger.table("books")):
+        rows = rows.join(marks.hint("broadcast"), marks.columns, "left_semi")
+    return as_trades(rows, ledger)
 
 
-def with_action(rows: DataFrame, ledger: Ledger) -> DataFrame:
-    """Add what a trade's lines say about it: its ``action`` and its ``fx_rate``.
+def with_action(rows: DataFrame, ledger: Ledger, *details: str) -> DataFrame:
+    """A trade's main columns and ``details``, and what its lines say about it: its ``action`` and its ``fx_rate``.
 
     The action is the name of the first line's category that exists, deleted or not; failing that,
     the action code decides. A trade's rate is that of its lines, so without a line it has none.
     """
+    rows = shared(rows.selectExpr(*_TRADE_COLUMNS, *details).repartition("txn_id"))
     lines = ledger.live("split_lines").selectExpr("txn_id", "line_id", "sequence_no", "category_id")
     names = ledger.table("ledger_tags").selectExpr("tag_id AS category_id", "name AS named_action", "true AS known")
     # An inner join and a union, because an outer join could not split a trade that has very many lines.
@@ -61,7 +71,8 @@ def with_action(rows: DataFrame, ledger: Ledger) -> DataFrame:
 @view
 def investment_transactions(ledger: Ledger) -> DataFrame:
     """Every investment transaction with its security, action and exchange rate."""
-    return with_action(trades(ledger), ledger).selectExpr(
+    details = ("account_id", "account", "security_id", "units", "cost_basis", "commission", "note")
+    return with_action(trades(ledger), ledger, *details).selectExpr(
         "txn_id",
         "book_id",
         "txn_date",

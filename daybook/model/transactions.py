@@ -10,6 +10,7 @@ from daybook.functions.dates import dated, day_of
 from daybook.ledger import Ledger, view
 from daybook.model.accounts import in_live_account, posted
 from daybook.model.books import entity_numbers
+from daybook.operators.joins import left_join_spreading_nulls
 
 
 @view
@@ -20,7 +21,7 @@ def payees(ledger: Ledger) -> DataFrame:
 
 def with_payee(rows: DataFrame, ledger: Ledger) -> DataFrame:
     """Add the name of the ``payee``. A deleted payee still names the transactions it was on."""
-    return rows.join(ledger.table("payees").selectExpr("payee_id", "name AS payee"), "payee_id", "left")
+    return left_join_spreading_nulls(rows, ledger.table("payees").selectExpr("payee_id", "name AS payee"), "payee_id")
 
 
 @view
@@ -78,20 +79,14 @@ def scheduled_entries(ledger: Ledger) -> DataFrame:
 
 
 @view
-def account_activity(ledger: Ledger) -> DataFrame:
-    """Number and date span of posted transactions, in a few parts per account."""
+def book_activity(ledger: Ledger) -> DataFrame:
+    """Number and date span of posted transactions for each book that has any."""
     totals = entries(ledger).groupBy("book_id", "account_id", "entity_no").agg(
         F.expr("count(*) AS transactions"),
         F.expr("min(txn_date) AS first_date"),
         F.expr("max(txn_date) AS last_date"),
     )
-    return posted(totals, ledger)
-
-
-@view
-def book_activity(ledger: Ledger) -> DataFrame:
-    """Number and date span of posted transactions for each book that has any."""
-    return account_activity(ledger).groupBy("book_id").agg(
+    return posted(totals, ledger).groupBy("book_id").agg(
         F.expr("sum(transactions) AS transactions"),
         F.expr("min(first_date) AS first_date"),
         F.expr("max(last_date) AS last_date"),

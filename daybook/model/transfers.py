@@ -39,11 +39,12 @@ def _numbered_lines(ledger: Ledger) -> DataFrame:
     the two, so only the few lines that were asked for go on to the joins. The transaction and the
     account of such a line need not be live.
     """
-    lines = ledger.live("split_lines")
-    offers = lines.selectExpr("book_id", "external_no AS number", "line_id", "txn_id")
-    asks = lines.where("transfer_ref IS NOT NULL").select("book_id", _quoted_number().alias("number"))
+    offer = F.expr("struct(external_no AS number, line_id, txn_id)")
+    ask = F.struct(_quoted_number().alias("number"), F.lit(None).alias("line_id"), F.lit(None).alias("txn_id"))
     matched = (
-        offers.unionByName(asks, allowMissingColumns=True)
+        ledger.live("split_lines")
+        .select("book_id", F.inline(F.array(offer, ask)))
+        .where("number IS NOT NULL")
         .groupBy("book_id", "number")
         .agg(F.expr("min_by(txn_id, line_id) AS txn_id"), F.expr("bool_or(line_id IS NULL) AS asked"))
         .where("asked")

@@ -29,6 +29,8 @@ class Params:
         base: Currency of every ``*_base`` column.
         pivot: Currency that the cached rate series are quoted into. A different ``base`` is
             reached by reverse rates and by cross rates through the pivot.
+        spot_rates: Convert with the books' spot quotes too, and with reverse and cross rates.
+        rate_table: The path of a stored full rate table to convert with, such as a refresh wrote.
     """
 
     today: date = DEFAULT_TODAY
@@ -36,6 +38,8 @@ class Params:
     end: date | None = None
     base: str = "USD"
     pivot: str = "USD"
+    spot_rates: bool = False
+    rate_table: str | None = None
 
     def __post_init__(self) -> None:
         for field in ("base", "pivot"):

@@ -41,6 +41,11 @@ def net_worth_change(spark: SparkSession, data_dir: str, params: Params = DEFAUL
     return as_doubles(net_worth.change(Ledger.open(spark, data_dir, params)))
 
 
+def net_worth_drivers(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Each month's change in net worth, split into money in and out, investment results and exchange-rate moves."""
+    return as_doubles(net_worth.drivers(Ledger.open(spark, data_dir, params)))
+
+
 def scheduled_cash_forecast(
     spark: SparkSession, data_dir: str, params: Params = DEFAULTS, months: int = 6
 ) -> DataFrame:

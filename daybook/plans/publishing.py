@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from datetime import date
 from functools import partial
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,10 +27,9 @@ FLOWS_BY_INSTITUTION = """
            count(*) AS lines,
            sum(greatest(line.amount_base, 0)) AS inflow_base,
            sum(greatest(-line.amount_base, 0)) AS outflow_base
-    FROM converted_lines AS line
+    FROM period_converted_lines AS line
     JOIN accounts AS account USING (account_id)
     WHERE line.kind = 'cashflow' AND NOT line.is_transfer AND line.excluded = 0
-      AND line.txn_date BETWEEN :from AND :to
     GROUP BY line.book_id, account.institution
 """
 LAST_CALENDAR_YEAR = Params(start=date(DEFAULTS.today.year - 1, 1, 1), end=date(DEFAULTS.today.year - 1, 12, 31))
@@ -63,11 +61,10 @@ def adhoc_ledger_sql(
     """Run a read-only query, given as text or in a file, over the views and the raw tables.
 
     The query may use ``:from``, ``:to``, ``:today`` and ``:base``, by default the last twelve months
-    in the usual base currency. Without a query, the example runs for the last calendar year.
+    in the usual base currency. The views named ``period_*`` read only that period's transactions.
+    Without a query, the example runs for the last calendar year.
     """
-    if query and query_file:
-        raise ValueError("give the query as text or in a file, not both")
-    query = Path(query_file).read_text(encoding="utf-8") if query_file else query
+    query = catalog.query_text(query, query_file)
     ledger = Ledger.open(spark, data_dir, params or (DEFAULTS if query else LAST_CALENDAR_YEAR))
     if uses_derived_rates(ledger) and daily_rates_into_base(ledger).isEmpty():
         log.warning("no daily rates lead into %s, so history converts at current rates", ledger.params.base)

@@ -10,8 +10,9 @@ from daybook.functions.money import as_doubles
 from daybook.ledger import Ledger
 from daybook.params import DEFAULTS, Params
 from daybook.rates.table import coverage
-from daybook.reports import health, quality
+from daybook.reports import health, quality, transfer_matches
 from daybook.sources.storage import output_folder, write_table, write_tables
+from daybook.sources.tables import schema_faults
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +37,11 @@ def one_legged_transfers(spark: SparkSession, data_dir: str, params: Params = DE
     return as_doubles(quality.one_legged_transfers(Ledger.open(spark, data_dir, params)))
 
 
+def suggest_transfer_matches(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """The likely other leg of every one-legged transfer, across accounts and currencies. No line is changed."""
+    return transfer_matches.suggestions(Ledger.open(spark, data_dir, params))
+
+
 def stale_accounts(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Open accounts with no transaction or download for more than 30 days."""
     return quality.stale_accounts(Ledger.open(spark, data_dir, params))
@@ -96,11 +102,12 @@ def book_doctor(
     Writes and returns ``book_health``, and writes the overall pass or fail as ``verdict``.
 
     Raises:
-        CheckFailed: A view cannot be built, or ``strict`` is set and a book is not healthy.
+        CheckFailed: A view cannot be built, a table is not as declared, or ``strict`` is set and a book is not healthy.
     """
     ledger = Ledger.open(spark, data_dir, params)
-    if broken := health.broken_views(ledger):
-        raise health.CheckFailed("\n".join(f"view {name} failed: {error}" for name, error in broken.items()))
+    broken = [f"view {name} failed: {error}" for name, error in health.broken_views(ledger).items()]
+    if faults := broken or schema_faults(spark, data_dir):
+        raise health.CheckFailed("\n".join(faults))
     folder = output_folder(spark, output_dir, "book_doctor")
     findings = write_table(health.book_health(ledger), folder, "book_health")
     verdict = write_table(health.verdict(findings), folder, "verdict").first()

@@ -7,9 +7,11 @@ from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.functions.money import as_doubles
 from daybook.ledger import Ledger
 from daybook.params import DEFAULTS, Params
 from daybook.rates import sync, table
+from daybook.reports.restatement import restate
 from daybook.sources.rate_feeds import CHART, CSV, KEYED, daily_rates, read_feed_folder
 from daybook.sources.storage import output_folder, write_table, write_tables
 from daybook.sources.tables import read_table
@@ -110,6 +112,23 @@ def rate_sync(
     return table.coverage(write_table(table.rate_table(ledger.with_tables(fx_rates=cache)), folder, "rate_table"))
 
 
+def rate_refresh_restatement(
+    spark: SparkSession,
+    data_dir: str,
+    params: Params = DEFAULTS,
+    providers: Mapping[str, str] = PROVIDERS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Refresh the exchange rates, restate every book with the full rate table, and show what that changed.
+
+    Writes what ``rate_sync`` does, and the ``restated_lines``. Any other job converts with the refreshed
+    rates if ``Params.rate_table`` names the stored ``rate_table``.
+    """
+    folder = output_folder(spark, output_dir, "restatement")
+    rate_sync(spark, data_dir, params, providers, folder)
+    return as_doubles(restate(Ledger.open(spark, data_dir, params), f"{folder}/rate_table", folder))
+
+
 def _quoted_into_base(spark: SparkSession, data_dir: str, params: Params) -> Ledger:
     """Jobs that build rates for a base currency make it the pivot too."""
     return Ledger.open(spark, data_dir, params).with_params(pivot=params.base)

@@ -25,6 +25,11 @@ def spending_by_currency(spark: SparkSession, data_dir: str, params: Params = DE
     return as_doubles(spending.by_currency(Ledger.open(spark, data_dir, params)))
 
 
+def spending_by_tag(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """What each tagged trip or project cost, and how much of that has not cleared yet."""
+    return as_doubles(spending.by_tag(Ledger.open(spark, data_dir, params)))
+
+
 def top_categories_with_remainder(
     spark: SparkSession, data_dir: str, params: Params = DEFAULTS, k: int = 10
 ) -> DataFrame:
@@ -37,9 +42,17 @@ def category_rollup(spark: SparkSession, data_dir: str, params: Params = DEFAULT
     return as_doubles(spending.category_rollup(Ledger.open(spark, data_dir, params)))
 
 
-def top_payees(spark: SparkSession, data_dir: str, params: Params = DEFAULTS, k: int = 25) -> DataFrame:
+def _by_payee(spark: SparkSession, data_dir: str, params: Params, merge_payees: bool) -> Ledger:
+    """With ``merge_payees``, all spellings of a payee count as one."""
+    ledger = Ledger.open(spark, data_dir, params)
+    return payee_variants.with_merged_payees(ledger) if merge_payees else ledger
+
+
+def top_payees(
+    spark: SparkSession, data_dir: str, params: Params = DEFAULTS, k: int = 25, merge_payees: bool = False
+) -> DataFrame:
     """The payees each book paid most, with count, average and currencies."""
-    return as_doubles(spending.top_payees(Ledger.open(spark, data_dir, params), k))
+    return as_doubles(spending.top_payees(_by_payee(spark, data_dir, params, merge_payees), k))
 
 
 def payee_totals(spark: SparkSession, data_dir: str, params: Params = DEFAULTS, k: int = 20) -> DataFrame:
@@ -67,14 +80,18 @@ def spending_trend(spark: SparkSession, data_dir: str, params: Params = DEFAULTS
     return as_doubles(spending.trend(Ledger.open(spark, data_dir, params)))
 
 
-def recurring_charges(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def recurring_charges(
+    spark: SparkSession, data_dir: str, params: Params = DEFAULTS, merge_payees: bool = False
+) -> DataFrame:
     """Likely subscriptions: payees charged about monthly at a steady amount."""
-    return as_doubles(recurring.recurring_charges(Ledger.open(spark, data_dir, params)))
+    return as_doubles(recurring.recurring_charges(_by_payee(spark, data_dir, params, merge_payees)))
 
 
-def price_increases(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def price_increases(
+    spark: SparkSession, data_dir: str, params: Params = DEFAULTS, merge_payees: bool = False
+) -> DataFrame:
     """Regular payees whose latest charge is above their earlier, steady ones."""
-    return as_doubles(recurring.price_increases(Ledger.open(spark, data_dir, params)))
+    return as_doubles(recurring.price_increases(_by_payee(spark, data_dir, params, merge_payees)))
 
 
 def spending_in_home_currency(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:

@@ -7,20 +7,24 @@ rate. A currency with no rate at all gets a null ``fx_rate``, never 0 or 1.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.money import convert_to_cents
+from daybook.functions import ColumnOrName
+from daybook.functions.money import convert, convert_to_cents
 from daybook.ledger import Ledger, view
 from daybook.operators.asof import Calendar, as_of_join
-from daybook.operators.joins import broadcast_if_small, stored_bytes
-from daybook.params import shift_months
-from daybook.rates.table import SPOT_SOURCES, rate_table
+from daybook.operators.joins import splittable, stored_bytes
+from daybook.params import Params, shift_months
+from daybook.rates.table import PAIR, SPOT_SOURCES, rate_table
 from daybook.sources.storage import materialize
+from daybook.sources.tables import SCHEMAS
 
-# Rates are broadcast if their table takes no more than this on disk, and joined by shuffle otherwise.
-BROADCAST_BYTES = 8 * 2**20
+# Rates are broadcast if they take no more than this in memory, and joined by shuffle otherwise.
+BROADCAST_BYTES = 64 * 2**20
+SPAN_BYTES = 80
 
 CALENDAR_YEARS = 25
 BUCKET_DAYS = 16
@@ -36,65 +40,125 @@ class RateSeries:
 
     @classmethod
     def stored(cls, table: DataFrame, wanted: Column, calendar: Calendar) -> RateSeries:
-        """The ``wanted`` rows of a stored table, whose size is known."""
-        return cls(table.where(wanted), calendar, stored_bytes(table) <= BROADCAST_BYTES)
+        """The ``wanted`` rows of a stored table. A join lists each once, and each pair once more per bucket."""
+        rows = table.where(wanted)
+        if stored_bytes(table) > BROADCAST_BYTES:
+            return cls(rows, calendar, small=False)
+        days, pairs = rows.coalesce(1).agg(F.count("*"), F.count_distinct(*PAIR)).first()
+        return cls(rows, calendar, (days + pairs * (calendar.buckets + 1)) * SPAN_BYTES <= BROADCAST_BYTES)
 
-    def attach(self, facts: DataFrame, day: str, **keys: str) -> DataFrame:
-        """Add ``fx_rate``: the last rate on or before ``day`` however old, or else the earliest one.
+    def attach(self, facts: DataFrame, day: str, value: str = "rate AS fx_rate", **keys: str) -> DataFrame:
+        """Add the ``value`` of the last rate on or before ``day`` however old, or else of the earliest one.
 
-        ``keys`` pairs columns of the facts with ``from_ccy`` or ``to_ccy``.
+        ``keys`` pairs columns of the facts with those of the rates.
         """
         renamed = (f"{theirs} AS {ours}" for ours, theirs in keys.items())
-        series = self.rows.selectExpr(*renamed, "rate_date", "rate AS fx_rate")
+        series = self.rows.selectExpr(*renamed, "rate_date", value)
         return as_of_join(facts, series, [*keys], day, "rate_date", self.calendar, backfill=True, broadcast=self.small)
 
 
+class Exchange(Protocol):
+    """Where a ledger's reports get their ``fx_rate``. ``derived`` tells that it may be a reverse or cross rate."""
+
+    derived: bool
+
+    def on_day(self, rows: DataFrame, day: str) -> DataFrame:
+        """Add the rate in force on each row's ``day``."""
+
+    def latest(self, rows: DataFrame) -> DataFrame:
+        """Add the newest rate, even one dated after today."""
+
+
+@dataclass(frozen=True)
+class _SingleBase:
+    series: RateSeries
+    base: str
+    derived: bool
+
+    def on_day(self, rows: DataFrame, day: str) -> DataFrame:
+        return at_par(self.series.attach(rows, day, currency="from_ccy"), F.lit(self.base))
+
+    def latest(self, rows: DataFrame) -> DataFrame:
+        rates = self.series.rows.groupBy(F.expr("from_ccy AS currency"))
+        rates = rates.agg(F.expr("max_by(rate, rate_date) AS fx_rate"))
+        joined = rows.join(rates.hint("broadcast") if self.series.small else rates, "currency", "left")
+        return at_par(joined, F.lit(self.base))
+
+
 def uses_derived_rates(ledger: Ledger) -> bool:
-    """The cached series serve the currency they are quoted into; any other needs the full table."""
-    return ledger.params.base != ledger.params.pivot
+    """Whether the full table is asked for, or needed because the cached series lead into another currency."""
+    params = ledger.params
+    return params.base != params.pivot or params.spot_rates or params.rate_table is not None
+
+
+def history_calendar(params: Params) -> Calendar:
+    """The calendar for converting rows of any date."""
+    return Calendar(shift_months(params.today, -12 * CALENDAR_YEARS), params.today, BUCKET_DAYS)
+
+
+@view
+def full_rates(ledger: Ledger) -> DataFrame:
+    """The stored rate table that the run names, or else the one that follows from the ledger."""
+    if ledger.params.rate_table is None:
+        return rate_table(ledger)
+    return ledger.table("books").sparkSession.read.schema(SCHEMAS["fx_rates"]).parquet(ledger.params.rate_table)
 
 
 @view
 def rates_into_base(ledger: Ledger) -> RateSeries:
     """Every currency's series into the run's base currency."""
-    today = ledger.params.today
-    calendar = Calendar(shift_months(today, -12 * CALENDAR_YEARS), today, BUCKET_DAYS)
     into_base = F.col("to_ccy") == ledger.params.base
-    if uses_derived_rates(ledger):
-        table = materialize(rate_table(ledger).where(into_base), "rates")
+    if ledger.params.rate_table is not None:
+        table = full_rates(ledger)
+    elif uses_derived_rates(ledger):
+        table = materialize(full_rates(ledger).where(into_base), "rates")
     else:
         table = ledger.table("fx_rates")
-    return RateSeries.stored(table, into_base, calendar)
+    return RateSeries.stored(table, into_base, history_calendar(ledger.params))
+
+
+@view
+def exchange(ledger: Ledger) -> Exchange:
+    """Unless a ledger is given another, all its books convert into the run's base currency."""
+    return _SingleBase(rates_into_base(ledger), ledger.params.base, uses_derived_rates(ledger))
 
 
 def with_rate_on(rows: DataFrame, ledger: Ledger, day: str) -> DataFrame:
     """Add ``fx_rate``, the rate into the base currency in force on each row's ``day``."""
-    return _at_par(rates_into_base(ledger).attach(rows, day, currency="from_ccy"), F.lit(ledger.params.base))
+    return exchange(ledger).on_day(rows, day)
 
 
 def with_latest_rate(rows: DataFrame, ledger: Ledger) -> DataFrame:
     """Add ``fx_rate``, the newest rate into the base currency, even one dated after today."""
-    series = rates_into_base(ledger)
-    latest = series.rows.groupBy(F.expr("from_ccy AS currency")).agg(F.expr("max_by(rate, rate_date) AS fx_rate"))
-    joined = rows.join(latest.hint("broadcast") if series.small else latest, "currency", "left")
-    return _at_par(joined, F.lit(ledger.params.base))
+    return exchange(ledger).latest(rows)
 
 
 def with_rate_into_own_base(rows: DataFrame, ledger: Ledger, day: str, bases: DataFrame) -> DataFrame:
     """``with_rate_on`` for rows of the period that each name a ``base_currency`` out of ``bases``."""
-    targets = broadcast_if_small(bases.selectExpr("base_currency AS to_ccy").distinct(), ledger.table("books"))
-    table = materialize(rate_table(ledger).join(targets, "to_ccy", "left_semi"), "rates")
-    series = RateSeries.stored(table, F.expr("from_ccy != to_ccy"), Calendar(*ledger.params.period, BUCKET_DAYS))
-    return _at_par(series.attach(rows, day, currency="from_ccy", base_currency="to_ccy"), F.col("base_currency"))
+    series = series_into(full_rates(ledger), bases, Calendar(*ledger.params.period, BUCKET_DAYS))
+    return at_par(series.attach(rows, day, currency="from_ccy", base_currency="to_ccy"), F.col("base_currency"))
+
+
+def series_into(rates: DataFrame, bases: DataFrame, calendar: Calendar) -> RateSeries:
+    """The rates into any ``base_currency`` of ``bases``."""
+    targets = splittable(bases.selectExpr("base_currency AS to_ccy").distinct(), "to_ccy")
+    table = materialize(rates.join(targets, "to_ccy", "left_semi"), "rates")
+    return RateSeries.stored(table, F.expr("from_ccy != to_ccy"), calendar)
 
 
-def _at_par(rows: DataFrame, base: Column) -> DataFrame:
+def at_par(rows: DataFrame, base: Column) -> DataFrame:
+    """Give the rows that are in the base currency already a rate of 1."""
     return rows.withColumn("fx_rate", F.when(F.col("currency") == base, 1.0).otherwise(F.col("fx_rate")))
 
 
+def base_amount(amount: ColumnOrName, ledger: Ledger) -> Column:
+    """An amount at its row's ``fx_rate``, to be summed or rounded."""
+    return convert(amount, derived_rate=exchange(ledger).derived)
+
+
 def base_cents(amount: str, ledger: Ledger) -> Column:
     """An amount at its row's ``fx_rate``, in cents of the base currency."""
-    return convert_to_cents(amount, derived_rate=uses_derived_rates(ledger))
+    return convert_to_cents(amount, derived_rate=exchange(ledger).derived)
 
 
 def daily_rates_into_base(ledger: Ledger) -> DataFrame:

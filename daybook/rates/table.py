@@ -7,6 +7,7 @@ day are therefore bounded by the number of currencies, however many books there
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -22,57 +23,67 @@ CROSS = "cross" + DERIVED_SUFFIX
 SPOT_SOURCES = (SPOT, SPOT + DERIVED_SUFFIX)
 
 
-def spot_rates(books: DataFrame) -> DataFrame:
-    """The current rates stored in the books, pooled and in both directions.
+def spot_rates(books: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The current rates stored in the books, in both directions and pooled, or kept apart ``by`` some columns.
 
     A quote's automatic rate counts, or its typed-in one where that is 0 or missing. Where quotes
     disagree on a day, an inverted one beats a direct one, and then the highest rate wins.
     """
+    value = F.expr("if(rate != 0, rate, manual_rate) AS value")
     quotes = (
-        books.selectExpr("inline(spot_quotes)")
+        books.selectExpr(*by, "inline(spot_quotes)")
         .where("deletion_count = 0")
-        .select(*PAIR, day_of("quote_secs").alias("rate_date"), F.expr("if(rate != 0, rate, manual_rate) AS value"))
+        .select(*by, *PAIR, day_of("quote_secs").alias("rate_date"), value)
         .dropna()
         .where("value > 0 AND value < double('inf')")
     )
     both_ways = """inline(array(
         struct(to_ccy AS from_ccy, from_ccy AS to_ccy, 1 / value AS rate, 0 AS layer),
         struct(from_ccy, to_ccy, value AS rate, 1 AS layer)))"""
-    return _uppermost(quotes.selectExpr(both_ways, "rate_date", f"'{SPOT}' AS source"))
+    return _uppermost(quotes.selectExpr(*by, both_ways, "rate_date", f"'{SPOT}' AS source"), by)
 
 
-def merge_rates(*sources: DataFrame) -> DataFrame:
+def merge_rates(*sources: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One rate per pair and day, from the first source that has one."""
     layers = (source.withColumn("layer", F.lit(layer)) for layer, source in enumerate(sources))
-    return _uppermost(reduce(DataFrame.unionByName, layers))
+    return _uppermost(reduce(DataFrame.unionByName, layers), by)
 
 
-def with_reverse_rates(rates: DataFrame) -> DataFrame:
+def with_reverse_rates(rates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the reciprocal wherever the reverse pair has no rate of its own that day."""
     both_ways = f"""inline(array(
         struct(from_ccy, to_ccy, rate, source, 0 AS layer),
         struct(to_ccy AS from_ccy, from_ccy AS to_ccy, 1 / rate AS rate,
                source || '{DERIVED_SUFFIX}' AS source, 1 AS layer)))"""
-    return _uppermost(rates.selectExpr(both_ways, "rate_date"))
+    return _uppermost(rates.selectExpr(*by, both_ways, "rate_date"), by)
 
 
-def with_cross_rates(rates: DataFrame, pivot: str) -> DataFrame:
+def with_cross_rates(rates: DataFrame, pivot: str, by: Sequence[str] = ()) -> DataFrame:
     """Fill in the rate between two currencies from their rates into the pivot on the same day."""
     into_pivot = F.col("to_ccy") == pivot
-    legs = F.collect_list(F.when(into_pivot, F.struct("from_ccy", "rate"))).over(Window.partitionBy("rate_date"))
+    legs = F.collect_list(F.when(into_pivot, F.struct("from_ccy", "rate"))).over(Window.partitionBy(*by, "rate_date"))
     own_and_crossed = f"""inline(array_append(
         transform(
             filter(legs, leg -> leg.from_ccy != from_ccy),
             leg -> struct(leg.from_ccy AS to_ccy, rate / leg.rate AS rate, '{CROSS}' AS source, 1 AS layer)),
         struct(to_ccy, rate, source, 0 AS layer)))"""
     with_legs = rates.withColumn("legs", F.when(into_pivot, legs).otherwise(F.array()))
-    return _uppermost(with_legs.selectExpr("from_ccy", "rate_date", own_and_crossed))
+    return _uppermost(with_legs.selectExpr(*by, "from_ccy", "rate_date", own_and_crossed), by)
 
 
-def _uppermost(candidates: DataFrame) -> DataFrame:
+def completed(quoted: DataFrame, pivot: str, by: Sequence[str] = ()) -> DataFrame:
+    """Quoted, reverse and cross rates, in that order of precedence.
+
+    Nothing is carried from one day to another, so one shuffle by day serves both derivations.
+    """
+    return with_cross_rates(with_reverse_rates(quoted.repartition(*by, "rate_date"), by), pivot, by)
+
+
+def _uppermost(candidates: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per pair and day, the candidate of the lowest ``layer``; within it, the highest rate."""
+    key = [*by, *PAIR, "rate_date"]
     best = F.expr("max(struct(-layer, rate, source)) AS best")
-    return candidates.groupBy(*PAIR, "rate_date").agg(best).selectExpr(*PAIR, "rate_date", "best.rate", "best.source")
+    return candidates.groupBy(*key).agg(best).selectExpr(*key, "best.rate", "best.source")
 
 
 @view
@@ -83,12 +94,8 @@ def quoted_rates(ledger: Ledger) -> DataFrame:
 
 @view
 def rate_table(ledger: Ledger) -> DataFrame:
-    """Quoted, reverse and cross rates, in that order of precedence.
-
-    Nothing is carried from one day to another, so one shuffle by day serves both derivations.
-    """
-    by_day = quoted_rates(ledger).repartition("rate_date")
-    return with_cross_rates(with_reverse_rates(by_day), ledger.params.pivot)
+    """The quoted rates of all books, ``completed``."""
+    return completed(quoted_rates(ledger), ledger.params.pivot)
 
 
 def latest_rates(rates: DataFrame) -> DataFrame:

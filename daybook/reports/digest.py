@@ -30,12 +30,13 @@ REPORTS = {
 def write_digest(ledger: Ledger, folder: str) -> DataFrame:
     """Write the reports and the ``digest`` of them, each stating its period and currency, and return it."""
     ledger = ledger.storing(folder, period_lines, category_tree, latest_quotes)
-    stored = write_tables({name: _stamped(build(ledger), ledger.params) for name, build in REPORTS.items()}, folder)
+    stored = write_tables({name: stamped(build(ledger), ledger.params) for name, build in REPORTS.items()}, folder)
     headlines = digest(ledger, stored)
-    return write_table(_stamped(headlines, ledger.params), folder, "digest").selectExpr(*headlines.columns)
+    return write_table(stamped(headlines, ledger.params), folder, "digest").selectExpr(*headlines.columns)
 
 
-def _stamped(report: DataFrame, params: Params) -> DataFrame:
+def stamped(report: DataFrame, params: Params) -> DataFrame:
+    """A report with the currency, period and day for which it was made."""
     start, end = params.period
     stamp = {"base_currency": params.base, "period_start": start, "period_end": end, "report_date": params.today}
     return report.withColumns({name: F.lit(value) for name, value in stamp.items()})

@@ -7,7 +7,7 @@ from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from daybook.functions.text import sorted_list
@@ -96,11 +96,13 @@ def broken_views(ledger: Ledger) -> dict[str, str]:
     """Run every normalised view, logging its number of rows, and give the error of each one that fails."""
 
     def attempt(name: str) -> str | None:
+        # Counting alone would let Spark skip the columns, and with them any that cannot be read.
+        seen = Observation()
         try:
-            rows = VIEWS[name](ledger).count()
+            VIEWS[name](ledger).observe(seen, F.expr("count(*) AS rows")).write.save(format="noop", mode="overwrite")
         except (PySparkException, Py4JJavaError) as error:
             return " ".join(str(error).splitlines()[:2])
-        log.info("view %s has %d rows", name, rows)
+        log.info("view %s has %d rows", name, seen.get.get("rows", 0))
         return None
 
     errors = run_together(ledger.table("books").sparkSession, {name: partial(attempt, name) for name in VIEWS})

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import dated, day_of
-from daybook.functions.money import cents, convert, percent, percent_of_positive, ratio, whole
+from daybook.functions.money import cents, percent, percent_of_positive, ratio, whole
 from daybook.ledger import Ledger
 from daybook.model.holdings import DUST_UNITS, described, holdings
 from daybook.model.quotes import with_latest_price
 from daybook.model.trades import INCOME_ACTIONS, trades, with_action
 from daybook.operators.joins import splittable
 from daybook.operators.ranking import group_total, top_k
+from daybook.rates.convert import base_amount
 
 UNKNOWN_ASSET_CLASS = "Unknown"
 
@@ -72,7 +73,7 @@ def portfolio_totals(ledger: Ledger) -> DataFrame:
         .agg(
             F.expr("count(*) AS positions"),
             whole(F.sum("value_base")).alias("value_base"),
-            whole(F.sum(convert("unrealized_gain"))).alias("unrealized_gain_base"),
+            whole(F.sum(base_amount("unrealized_gain", ledger))).alias("unrealized_gain_base"),
             F.expr("min(price_date) AS oldest_price"),
             F.expr("max(price_date) AS newest_price"),
         )
@@ -123,7 +124,7 @@ def dividends_by_year(ledger: Ledger) -> DataFrame:
         .agg(
             F.expr("count(*) AS payments"),
             cents(F.sum("amount")).alias("amount"),
-            whole(F.sum(convert("amount"))).alias("amount_base"),
+            whole(F.sum(base_amount("amount", ledger))).alias("amount_base"),
         )
     )
 
@@ -132,8 +133,8 @@ def recent_trades(ledger: Ledger, k: int = 100) -> DataFrame:
     """Each book's ``k`` newest investment transactions of the period."""
     newest = top_k(trades(ledger).where(dated(*ledger.params.period)), ["book_id"], [F.desc("txn_date"), "txn_id"], k)
     return (
-        with_action(newest.drop("place"), ledger)
-        .withColumn("amount_base", whole(convert("amount")))
+        with_action(newest, ledger, "account", "units", "commission", "note")
+        .withColumn("amount_base", whole(base_amount("amount", ledger)))
         .selectExpr(
             "txn_id",
             "book_id",

@@ -14,7 +14,7 @@ from daybook.functions.text import loosely_matches
 from daybook.ledger import Ledger, view
 from daybook.model.accounts import accounts
 from daybook.model.categories import budget_targets, category_tree, in_category, user_tags, with_category
-from daybook.model.history import balances_since
+from daybook.model.history import balances, monthly_activity
 from daybook.model.holdings import holdings
 from daybook.model.lines import (
     converted_lines,
@@ -92,7 +92,8 @@ def transfers_between(ledger: Ledger, account: str, other_account: str) -> DataF
 def account_history(ledger: Ledger, search: str) -> DataFrame:
     """Month-end balances of the matching accounts, from the period's start on."""
     since, _ = ledger.params.period
-    return balances_since(ledger, since, accounts(ledger).where(loosely_matches("account", search))).selectExpr(
+    matching = accounts(ledger).where(loosely_matches("account", search))
+    return balances(monthly_activity(ledger, since), ledger, matching).selectExpr(
         "account_id", "month", "book_id", "account", "currency", "balance", "balance_base"
     )
 
@@ -108,9 +109,9 @@ def ticker_holdings(ledger: Ledger, ticker: str) -> DataFrame:
 
 def ticker_dividends(ledger: Ledger, ticker: str) -> DataFrame:
     """Every dividend of exactly this ticker at its day's rate, listed once for each of its lines."""
-    payments = with_action(trades(ledger).where(F.col("ticker") == ticker), ledger).where(F.col("action") == DIVIDEND)
+    on_ticker = with_action(trades(ledger).where(F.col("ticker") == ticker), ledger, "account")
     return (
-        splittable(payments, "txn_id")
+        splittable(on_ticker.where(F.col("action") == DIVIDEND), "txn_id")
         .join(ledger.live("split_lines").select("txn_id", "line_id"), "txn_id")
         .withColumn("amount_base", base_cents("amount", ledger))
         .selectExpr("line_id", "txn_id", "book_id", "txn_date", "account", "amount", "currency", "amount_base")

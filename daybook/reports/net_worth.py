@@ -6,19 +6,20 @@ month's end and units rebuilt from trades, so its last month need not equal the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.codes import decode
-from daybook.functions.money import EXACT, cents, convert, exact_sum, or_zero, percent, whole
+from daybook.functions.dates import month_label, month_of, seconds_at
+from daybook.functions.money import EXACT, cents, exact_sum, or_zero, percent, whole
 from daybook.ledger import Ledger
-from daybook.model.accounts import open_accounts
+from daybook.model.accounts import open_accounts, posted
 from daybook.model.books import all_books
-from daybook.model.history import balances_since, position_history
+from daybook.model.history import balances, period_activity, position_history
 from daybook.model.holdings import holdings
-from daybook.model.transactions import cash_to_date
+from daybook.model.transactions import cash_to_date, entries
 from daybook.operators.ranking import group_total
-from daybook.rates.convert import with_latest_rate
+from daybook.rates.convert import base_amount, with_latest_rate, with_rate_on
 
 # An account holding no more than this is as good as empty.
 EMPTY_ACCOUNT = "0.005"
@@ -38,7 +39,7 @@ def _account_worth(ledger: Ledger) -> DataFrame:
         with_latest_rate(open_accounts(ledger), ledger)
         .join(totals, "account_id", "left")
         .withColumns({name: or_zero(name) for name in ("cash", "securities", "value_base")})
-        .withColumn("total_base", convert("cash") + F.col("value_base"))
+        .withColumn("total_base", base_amount("cash", ledger) + F.col("value_base"))
     )
 
 
@@ -89,7 +90,7 @@ def currency_exposure(ledger: Ledger) -> DataFrame:
     Debts make a share negative, which can lift another above 100.
     """
     cash = with_latest_rate(cash_to_date(ledger), ledger).select(
-        "book_id", "currency", "cash", F.expr("0 AS securities"), convert("cash").alias("total_base")
+        "book_id", "currency", "cash", F.expr("0 AS securities"), base_amount("cash", ledger).alias("total_base")
     )
     held = holdings(ledger).selectExpr(
         "book_id", "currency", "0 AS cash", "value AS securities", "value_base AS total_base"
@@ -108,25 +109,70 @@ def currency_exposure(ledger: Ledger) -> DataFrame:
     )
 
 
-def history(ledger: Ledger) -> DataFrame:
-    """Month-end cash of open accounts, securities of all accounts, and their sum, from the period's start on."""
-    since, _ = ledger.params.period
-    cash = balances_since(ledger, since, open_accounts(ledger)).select("book_id", "month", "balance_base")
+def _unrounded_history(ledger: Ledger) -> DataFrame:
+    cash = balances(period_activity(ledger), ledger, open_accounts(ledger)).select("book_id", "month", "balance_base")
     held = position_history(ledger).select("book_id", "month", "value_base")
     return (
         cash.unionByName(held, allowMissingColumns=True)
         .groupBy("book_id", "month")
         .agg(exact_sum("balance_base").alias("cash"), or_zero(exact_sum("value_base")).alias("securities"))
+    )
+
+
+def history(ledger: Ledger) -> DataFrame:
+    """Month-end cash of open accounts, securities of all accounts, and their sum, from the period's start on."""
+    return _unrounded_history(ledger).selectExpr(
+        "book_id",
+        "month",
+        "round(cash) AS cash_base",
+        "round(securities) AS securities_base",
+        "round(cash + securities) AS net_worth_base",
+    )
+
+
+def drivers(ledger: Ledger) -> DataFrame:
+    """Each month's change in ``history``, split into three parts that add up to it before they are rounded.
+
+    ``flows_base`` is the money that came into open accounts, at the rate of its day. ``investments_base`` is
+    the rise in the value of securities, net of the cash that trades and their income moved. ``exchange_base``
+    is the rest of the rise in cash, which comes from rates that moved while it was held.
+    """
+    before = Window.partitionBy("book_id").orderBy("month")
+    rises = {name: F.col(name) - F.lag(name).over(before) for name in ("cash", "securities")}
+    return (
+        _unrounded_history(ledger)
+        .withColumns({**rises, "place": F.row_number().over(before)})
+        .where("place > 1")
+        .join(_monthly_flows(ledger), ["book_id", "month"], "left")
+        .withColumns({name: or_zero(name) for name in ("paid", "traded")})
         .selectExpr(
             "book_id",
             "month",
-            "round(cash) AS cash_base",
-            "round(securities) AS securities_base",
-            "round(cash + securities) AS net_worth_base",
+            "round(cash + securities) AS change_base",
+            "round(paid) AS flows_base",
+            "round(traded + securities) AS investments_base",
+            "round(cash - paid - traded) AS exchange_base",
         )
     )
 
 
+def _monthly_flows(ledger: Ledger) -> DataFrame:
+    """A day's transactions share their rate, so they are summed before they meet it or their account."""
+    daily = (
+        entries(ledger)
+        .where(F.col("entered_secs") >= seconds_at(ledger.params.period[0]))
+        .groupBy("book_id", "account_id", "entity_no", "txn_date")
+        .agg(F.expr("sum(amount) AS amount"))
+    )
+    is_trade, value = F.col("kind") == "investment", F.col("value")
+    return (
+        with_rate_on(posted(daily, ledger).where("closed = 0"), ledger, "txn_date")
+        .withColumns({"month_no": month_of("txn_date"), "value": base_amount("amount", ledger)})
+        .groupBy("book_id", month_label().alias("month"))
+        .agg(exact_sum(F.when(~is_trade, value)).alias("paid"), exact_sum(F.when(is_trade, value)).alias("traded"))
+    )
+
+
 def change(ledger: Ledger) -> DataFrame:
     """The difference between the last and the first month of ``history``."""
     return (

@@ -7,6 +7,8 @@ store is in every book, and a name that differs in its own letters is never merg
 
 from __future__ import annotations
 
+from unicodedata import normalize
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,15 +29,29 @@ BANK_PREFIXES = (
     "pos debit",
     "pos purchase",
     "ach debit",
+    "checkcard",
+    "pos",
 )
 
+# Payment processors, which put their own name and a star before the merchant's.
+PROCESSORS = ("sq", "tst", "paypal", "pp", "sumup", "zettle", "sp")
+
 # Legal forms that follow a company's name.
-LEGAL_FORMS = ("ltd", "limited", "inc", "llc", "llp", "plc", "corp", "gmbh", "sarl", "pty")
+LEGAL_FORMS = (
+    *("ltd", "limited", "inc", "incorporated", "llc", "llp", "plc", "corp", "corporation", "co", "company"),
+    *("gmbh", "sarl", "pty"),
+)
+
+# Accented Latin letters, and the same letters bare, as banks and decomposed text spell them.
+ACCENTED = "".join(letter for letter in map(chr, range(0xC0, 0x250)) if len(normalize("NFD", letter)) > 1)
+UNACCENTED = "".join(normalize("NFD", letter)[0] for letter in ACCENTED)
 
-_PREFIX = rf"(?i)\A(?:(?:{'|'.join(BANK_PREFIXES)})[ :*-]+)++"
+_PREFIX = rf"(?i)\A(?:(?:{'|'.join(BANK_PREFIXES)})[ :*-]+|(?:{'|'.join(PROCESSORS)}) ?\* ?)++"
 _TRADING_NAME = r"(?i) (?:trading as|t/a|d/b/a|dba) .*"
-_BRANCH = r"(?i) ?#\d+| (?:store|branch|no\.) ?\d+\b"
-_LEGAL_FORM = rf"(?i)(?:(?: ?,)? (?:{'|'.join(LEGAL_FORMS)})\.?){{1,3}}\z"
+# A bare number is a branch only if it is padded or long, since "Studio 54" and "Expo 2000" are names.
+_BRANCH = r"(?i) ?#\d+| (?:store|branch|no\.) ?\d+\b| (?:0\d{2,}|\d{5,})\b"
+_LEGAL_FORM = rf"(?i)(?:(?: ?,| &)? (?:{'|'.join(LEGAL_FORMS)})\b\.?)++\z"
+_NO_LETTER = r"[^\p{L}\p{M}\p{N}]+|(?<=\p{IsLatin})\p{M}+"
 
 
 @view
@@ -43,7 +59,7 @@ def keyed_payees(ledger: Ledger) -> DataFrame:
     """All payees with their ``bare`` name and its ``name_key``, which is empty for a blank or missing name.
 
     A bare name has no bank prefix, trading name, branch number or legal form, and its key no case,
-    spacing or punctuation either. Neither step is taken if it would leave nothing.
+    accents, spacing or punctuation either. Neither step is taken if it would leave nothing.
     """
     without_additions = F.regexp_replace("tidy", f"{_PREFIX}|{_TRADING_NAME}|{_BRANCH}", "")
     return (
@@ -51,7 +67,7 @@ def keyed_payees(ledger: Ledger) -> DataFrame:
         .withColumn("tidy", F.trim(F.regexp_replace("name", r"(?U)\s+", " ")))
         .withColumn("stripped", F.trim(F.regexp_replace(without_additions, _LEGAL_FORM, "")))
         .withColumn("bare", F.expr("if(stripped != '', stripped, tidy)"))
-        .withColumn("letters", F.lower(F.regexp_replace("bare", r"[^\p{L}\p{M}\p{N}]+", "")))
+        .withColumn("letters", F.lower(F.translate(F.regexp_replace("bare", _NO_LETTER, ""), ACCENTED, UNACCENTED)))
         .withColumn("name_key", F.expr("coalesce(if(letters != '', letters, bare), '')"))
         .select("payee_id", "book_id", "name", "bare", "name_key")
     )

@@ -12,14 +12,14 @@ from daybook.functions.codes import STATUSES
 from daybook.functions.dates import dated
 from daybook.functions.money import cents, or_zero
 from daybook.ledger import Ledger
-from daybook.model.accounts import in_live_account, open_accounts
+from daybook.model.accounts import in_live_account, open_accounts, posted
 from daybook.model.books import all_books
 from daybook.model.categories import with_category
 from daybook.model.holdings import UNITS, described, foreign_currencies, lot_total, priced_positions
 from daybook.model.lines import is_reportable, period_lines, posted_lines, transfer_lines
-from daybook.model.transactions import account_activity, entries, with_payee
+from daybook.model.transactions import entries, with_payee
 from daybook.model.transfers import with_transfer_account
-from daybook.operators.joins import splittable
+from daybook.operators.joins import shared, splittable
 from daybook.operators.ranking import top_k
 from daybook.rates.convert import rates_into_base, with_latest_rate
 from daybook.rates.table import PAIR, coverage
@@ -108,9 +108,29 @@ def one_legged_transfers(ledger: Ledger) -> DataFrame:
     )
 
 
+def _activity(ledger: Ledger) -> DataFrame:
+    """All that the checks on accounts and positions need to know of the transactions, from one pass over them."""
+    overdue = dated(None, ledger.params.days_ago(UNCLEARED_AFTER_DAYS + 1)) & (F.col("status") == "uncleared")
+    return (
+        entries(ledger)
+        .groupBy("book_id", "account_id", "entity_no", "position_id")
+        .agg(
+            F.max("txn_date").alias("last_date"),
+            F.sum("units").alias("units"),
+            F.count_if(overdue).alias("uncleared"),
+            F.min(F.when(overdue, F.col("txn_date"))).alias("oldest"),
+            F.sum(F.when(overdue, F.col("amount"))).alias("net_amount"),
+        )
+    )
+
+
 def stale_accounts(ledger: Ledger) -> DataFrame:
     """Open accounts with neither a recent transaction nor a recent download."""
-    last_used = account_activity(ledger).groupBy("account_id").agg(F.expr("max(last_date) AS last_transaction"))
+    return _stale_accounts(_activity(ledger), ledger)
+
+
+def _stale_accounts(activity: DataFrame, ledger: Ledger) -> DataFrame:
+    last_used = posted(activity, ledger).groupBy("account_id").agg(F.expr("max(last_date) AS last_transaction"))
     last_heard = F.greatest(*(F.coalesce(day, F.lit(NEVER)) for day in ("last_transaction", "last_download_date")))
     return (
         open_accounts(ledger)
@@ -133,21 +153,19 @@ def stale_accounts(ledger: Ledger) -> DataFrame:
 
 def old_uncleared(ledger: Ledger) -> DataFrame:
     """Per account, the cash-flow transactions that the bank should long have cleared."""
-    totals = (
-        entries(ledger)
-        .where(dated(None, ledger.params.days_ago(UNCLEARED_AFTER_DAYS + 1)))
-        .where("status = 'uncleared'")
-        .groupBy("account_id", "book_id", "entity_no")
-        .agg(
-            F.expr("count(*) AS uncleared"),
-            F.expr("min(txn_date) AS oldest"),
-            cents(F.sum("amount")).alias("net_amount"),
-        )
-    )
+    return _old_uncleared(_activity(ledger), ledger)
+
+
+def _old_uncleared(activity: DataFrame, ledger: Ledger) -> DataFrame:
     return (
-        in_live_account(totals, ledger)
+        in_live_account(activity.where("uncleared > 0"), ledger)
         .where("kind = 'cashflow'")
-        .selectExpr("account_id", "book_id", "account", "currency", "uncleared", "oldest", "net_amount")
+        .groupBy("account_id", "book_id", "account", "currency")
+        .agg(
+            F.expr("sum(uncleared) AS uncleared"),
+            F.expr("min(oldest) AS oldest"),
+            cents(F.sum("net_amount")).alias("net_amount"),
+        )
     )
 
 
@@ -162,8 +180,8 @@ def unpriced_holdings(ledger: Ledger) -> DataFrame:
     )
 
 
-def _unit_gaps(ledger: Ledger) -> DataFrame:
-    traded = ledger.live("txns").groupBy("position_id").agg(F.expr("sum(units) AS traded"))
+def _unit_gaps(activity: DataFrame, ledger: Ledger) -> DataFrame:
+    traded = activity.groupBy("position_id").agg(F.expr("sum(units) AS traded"))
     return (
         ledger.live("positions")
         .withColumn("lot_units", or_zero(lot_total("units", UNITS)))
@@ -175,7 +193,7 @@ def _unit_gaps(ledger: Ledger) -> DataFrame:
 
 def lot_mismatches(ledger: Ledger) -> DataFrame:
     """Positions whose lots disagree with their transactions, as after a split or an edit by hand."""
-    return described(_unit_gaps(ledger), ledger).selectExpr(
+    return described(_unit_gaps(_activity(ledger), ledger), ledger).selectExpr(
         "position_id",
         "book_id",
         "account",
@@ -219,13 +237,14 @@ def lines_without_rate(ledger: Ledger) -> DataFrame:
 
 def summary(ledger: Ledger) -> DataFrame:
     """The full count ``n`` of each kind of problem in every book, zeros included."""
+    activity = shared(_activity(ledger))
     counts = (
         _line_problems(ledger),
         duplicate_groups(ledger).groupBy("book_id").agg(F.expr("count(*) AS duplicates")),
-        stale_accounts(ledger).groupBy("book_id").agg(F.expr("count(*) AS stale_accounts")),
-        old_uncleared(ledger).groupBy("book_id").agg(F.expr("sum(uncleared) AS uncleared")),
+        _stale_accounts(activity, ledger).groupBy("book_id").agg(F.expr("count(*) AS stale_accounts")),
+        _old_uncleared(activity, ledger).groupBy("book_id").agg(F.expr("sum(uncleared) AS uncleared")),
         unpriced_holdings(ledger).groupBy("book_id").agg(F.expr("count(*) AS unpriced")),
-        _unit_gaps(ledger).groupBy("book_id").agg(F.expr("count(*) AS unit_gaps")),
+        _unit_gaps(activity, ledger).groupBy("book_id").agg(F.expr("count(*) AS unit_gaps")),
     )
     side_by_side = reduce(lambda books, more: books.join(more, "book_id", "left"), counts, all_books(ledger))
     pairs = ", ".join(f"'{name}', coalesce({column}, 0)" for column, name in CHECK_NAMES.items())

@@ -10,16 +10,11 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.money import convert, exact_sum, or_zero, percent_of_positive
+from daybook.functions.money import exact_sum, or_zero, percent_of_positive
 from daybook.ledger import Ledger
 from daybook.model.holdings import DUST_UNITS, holdings
-from daybook.model.trades import (
-    ADDED_SHARES,
-    INCOME_ACTIONS,
-    PURCHASE_ACTIONS,
-    SALE_ACTIONS,
-    investment_transactions,
-)
+from daybook.model.trades import ADDED_SHARES, INCOME_ACTIONS, PURCHASE_ACTIONS, SALE_ACTIONS, trades, with_action
+from daybook.rates.convert import base_amount
 
 # Yearly rates are sought between these bounds, to this precision.
 RATE_BOUNDS = (-0.99, 10.0)
@@ -37,8 +32,8 @@ def _flows(ledger: Ledger) -> DataFrame:
         "proceeds": F.when(action.isin(*SALE_ACTIONS), flow).otherwise(0),
         "income": F.when(action.isin(*INCOME_ACTIONS), flow).otherwise(0),
     }
-    on_securities = investment_transactions(ledger).where("security_id IS NOT NULL")
-    return on_securities.withColumn("flow", convert(figure)).withColumns(parts)
+    on_securities = with_action(trades(ledger).where("security_id IS NOT NULL"), ledger, "security_id", "cost_basis")
+    return on_securities.withColumn("flow", base_amount(figure, ledger)).withColumns(parts)
 
 
 def _with_value_now(rows: DataFrame, ledger: Ledger) -> DataFrame:

@@ -18,8 +18,8 @@ from daybook.functions.dates import month_label, month_number
 from daybook.functions.money import cents, or_zero, percent, percent_of_positive, ratio, whole
 from daybook.functions.text import sorted_list, top_category
 from daybook.ledger import Ledger
-from daybook.model.categories import category_nodes, in_category
-from daybook.model.lines import period_lines
+from daybook.model.categories import category_nodes, in_category, with_tag_names
+from daybook.model.lines import converted_lines, is_reportable, period_lines
 from daybook.model.transactions import with_payee
 from daybook.operators.ranking import group_total, top_k, top_with_remainder
 
@@ -89,6 +89,36 @@ def by_currency(ledger: Ledger) -> DataFrame:
     )
 
 
+def by_tag(ledger: Ledger) -> DataFrame:
+    """Net spending per tag name, in any category or none. A line counts in full under each of its names.
+
+    Books reuse a handful of tag combinations, so lines are totalled per combination before names are looked up.
+    """
+    combinations = (
+        converted_lines(ledger)
+        .where(is_reportable(ledger.params.period) & F.expr("kind = 'cashflow' AND size(tag_nos) > 0"))
+        .groupBy("book_id", "tag_nos", "status")
+        .agg(
+            F.expr("count(*) AS lines"),
+            F.expr("-sum(amount_base) AS spent"),
+            F.expr("min(txn_date) AS first_date"),
+            F.expr("max(txn_date) AS last_date"),
+        )
+    )
+    return (
+        with_tag_names(combinations, ledger)
+        .withColumn("tag", F.explode(F.array_distinct("tag_names")))
+        .groupBy("book_id", "tag")
+        .agg(
+            F.expr("sum(lines) AS lines"),
+            F.expr("round(sum(spent)) AS spent_base"),
+            F.expr("round(sum(spent) FILTER (WHERE status = 'uncleared')) AS uncleared_base"),
+            F.expr("min(first_date) AS first_date"),
+            F.expr("max(last_date) AS last_date"),
+        )
+    )
+
+
 def top_categories(ledger: Ledger, k: int = 10) -> DataFrame:
     """Each book's ``k`` biggest categories by ``place``, then one row for all the others."""
     totals = _path_totals(ledger).drop("spent")

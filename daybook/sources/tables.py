@@ -8,6 +8,7 @@ seconds from 2001-01-01 UTC. Amounts are in the account's currency, outflows neg
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "books": """
@@ -50,7 +51,9 @@ SCHEMAS = {
     "fx_rates": "from_ccy string, to_ccy string, rate_date date, rate double, source string",
     "rate_feeds": "feed_id bigint, file_name string, fetched_at timestamp, body string",
     "store_files": "file_id bigint, store_name string, uploaded_at timestamp, content binary",
+    "full_store_files": "file_id bigint, store_name string, uploaded_at timestamp, content binary",
 }
+LANDED_FILES = ("rate_feeds", "store_files", "full_store_files")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -61,3 +64,14 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One raw table with its declared schema, which spares Spark a job to infer it."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def schema_faults(spark: SparkSession, data_dir: str) -> list[str]:
+    """The declared columns that the ledger's tables lack, which would read as null, or hold under another type."""
+    faults = []
+    for name in (name for name in SCHEMAS if name not in LANDED_FILES):
+        stored = dict(spark.read.parquet(table_path(data_dir, name)).dtypes)
+        for field in StructType.fromDDL(SCHEMAS[name]):
+            if (found := stored.get(field.name, "missing")) != field.dataType.simpleString():
+                faults.append(f"{name}.{field.name} should be {field.dataType.simpleString()} but is {found}")
+    return faults

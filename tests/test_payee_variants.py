@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from daybook import Ledger
-from daybook.plans.spending import merge_payee_variants
-from daybook.reports.payee_variants import with_merged_payees
-from daybook.reports.recurring import recurring_charges
+from daybook.plans.spending import merge_payee_variants, recurring_charges, top_payees
 from tests.comparing import by_key
 
 SPELLINGS = [
@@ -17,9 +14,16 @@ SPELLINGS = [
     "Mossy Oak Café #601, Ltd.",
     "Mossy Oak Café , Ltd. #3",
     "card payment card payment Mossy Oak Café, Ltd., Ltd.",
+    "POS MOSSY OAK CAFE",
+    "SQ *Mossy Oak Café",
+    "Mossy Oak Café 00412",
+    "Mossy Oak Café Corporation",
+    "Mossy Oak Cafe\u0301",
+    "Mossy Oak Café" + ", Ltd." * 5,
     "Mossy Oak Café trading as " + "Acorn " * 2000,
 ]
 OTHERS = ["Mossy Oaks Café", "Mossy Oak Fuel", "Studio 54", "Studio 55", "Ltd", "#1", "#2", "Card Payment", "☕", "★"]
+OTHERS += ["Post Office", "T Office", "Expo 2000", "Expo 2020", "Tele Co-op", "Tele"]
 
 
 def test_spellings_merge_and_different_names_do_not(books, run):
@@ -32,9 +36,9 @@ def test_spellings_merge_and_different_names_do_not(books, run):
     assert [groups[payee][:2] for payee in apart] == [(payee, 1) for payee in apart]
 
 
-def test_a_subscription_split_over_spellings_is_found_after_merging(spark, books, tmp_path):
+def test_a_subscription_split_over_spellings_is_found_after_merging(books, run):
     for month, name in enumerate(SPELLINGS[:3], 1):
         books.entry(f"2026-0{month}-10", -8, payee_id=books.payee(name, deletion_count=month - 1))
-    ledger = Ledger.open(spark, books.write(tmp_path))
-    assert recurring_charges(ledger).isEmpty()
-    assert by_key(recurring_charges(with_merged_payees(ledger)).collect(), "payee", "charges") == {"Mossy Oak Café": 3}
+    assert run(recurring_charges) == []
+    for job in (recurring_charges, top_payees):
+        assert by_key(run(job, merge_payees=True), "payee", "charges") == {"Mossy Oak Café": 3}

@@ -6,13 +6,17 @@ import json
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import ParseException
 
 from daybook import Params
 from daybook.cli import main
-from daybook.plans import publishing, quality
+from daybook.ordering import ORDERS, in_reading_order
+from daybook.plans import all_jobs, publishing, quality
 from daybook.reports.digest import REPORTS
+from daybook.reports.health import CheckFailed
 from tests.comparing import by_key
 
 
@@ -107,3 +111,26 @@ def test_the_command_line_passes_settings_and_options_to_a_job(spark, books, tmp
     lines = [line for file in Path(tmp_path, "json").glob("*.json") for line in file.read_text().splitlines()]
     assert [json.loads(line)["amount"] for line in lines] == [-6, -8]
     assert main(["book_doctor", data_dir, "--strict"]) == 1
+
+
+def test_reports_are_shown_in_their_usual_order(spark, books, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr("daybook.cli.build_session", lambda: spark)
+    for name, amount in (("Middling", -20), ("Small", -10), ("Large", -30)):
+        books.entry("2020-01-01", amount, books.category(name))
+    data_dir = books.write(tmp_path)
+    main(["spending_by_category", data_dir, "--today", "2020-06-01"])
+    shown = capsys.readouterr().out
+    assert shown.index("Large") < shown.index("Middling") < shown.index("Small")
+    assert all(in_reading_order(name, all_jobs()[name](spark, data_dir)).columns for name in ORDERS)
+
+
+def test_the_doctor_finds_columns_that_cannot_be_read_or_are_missing(spark, books, tmp_path):
+    books.entry("2026-01-01", -5)
+    data_dir = books.write(tmp_path)
+    without = pq.read_table(tmp_path / "txns.parquet").drop_columns("check_number")
+    pq.write_table(without.append_column("check_number", pa.array([7])), tmp_path / "txns.parquet")
+    with pytest.raises(CheckFailed, match="view ledger_transactions failed"):
+        quality.book_doctor(spark, data_dir)
+    pq.write_table(without, tmp_path / "txns.parquet")
+    with pytest.raises(CheckFailed, match=r"txns\.check_number should be string but is missing"):
+        quality.book_doctor(spark, data_dir)
