@@ -1,22 +1,51 @@
-"""Jobs over the uploaded databases in ``store_files`` or, where ``snapshot_dir`` is given, in that folder."""
+"""Jobs over the uploaded databases in a table of them or, where ``snapshot_dir`` is given, in that folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.functions.money import as_doubles
 from daybook.ledger import Ledger
+from daybook.model.catalog import query_text
 from daybook.params import DEFAULTS, Params
 from daybook.reports.health import book_status
-from daybook.snapshots import contents, loading
+from daybook.snapshots import contents, loading, owner_reports, raw_sql
 from daybook.snapshots.importing import import_books
-from daybook.sources.snapshots import RawTables, core_tables, read_snapshot_folder
-from daybook.sources.storage import output_folder, write_table
-from daybook.sources.tables import read_table
-
-
-def _uploads(spark: SparkSession, data_dir: str, snapshot_dir: str | None) -> DataFrame:
-    return read_snapshot_folder(spark, snapshot_dir) if snapshot_dir else read_table(spark, data_dir, "store_files")
+from daybook.sources.snapshots import RawTables, core_tables, each_once, read_snapshot_folder
+from daybook.sources.storage import matching_paths, output_folder, write_table
+from daybook.sources.tables import SCHEMAS, read_table, table_path
+
+# The example query: each account's loan terms, latest bank statement and number of stock splits.
+ACCOUNT_DETAILS = """
+    WITH statements AS (
+        SELECT store_name, ZACCOUNT AS Z_PK, max(struct(ZDATEASOF, Z_PK AS number, ZAVAILCASH)) AS latest
+        FROM ZFISTATEMENT
+        WHERE ZDELETIONCOUNT = 0 AND ZDATEASOF IS NOT NULL
+        GROUP BY store_name, ZACCOUNT
+    ), splits AS (
+        SELECT store_name, position.ZACCOUNT AS Z_PK, count(DISTINCT split.Z_PK) AS stock_splits
+        FROM ZPOSITION AS position JOIN ZSECURITYSPLIT AS split USING (store_name, ZSECURITY)
+        WHERE position.ZDELETIONCOUNT = 0 AND split.ZDELETIONCOUNT = 0
+        GROUP BY store_name, position.ZACCOUNT
+    )
+    SELECT store_name, Z_PK AS account_no, string(ZNAME) AS account, double(ZINTERESTRATE) AS interest_rate,
+           date(ZLOANFIRSTPAYMENTDATE) AS first_payment, date(latest.ZDATEASOF) AS statement_date,
+           double(latest.ZAVAILCASH) AS statement_cash, coalesce(stock_splits, 0) AS stock_splits
+    FROM ZACCOUNT LEFT JOIN statements USING (store_name, Z_PK) LEFT JOIN splits USING (store_name, Z_PK)
+    WHERE ZDELETIONCOUNT = 0
+"""
+
+
+def _uploads(spark: SparkSession, data_dir: str, snapshot_dir: str | None, table: str = "store_files") -> DataFrame:
+    return read_snapshot_folder(spark, snapshot_dir) if snapshot_dir else read_table(spark, data_dir, table)
+
+
+def _cached_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's daily rates. Books can be imported without any, and then rely on their spot quotes."""
+    if matching_paths(spark, table_path(data_dir, "fx_rates")):
+        return read_table(spark, data_dir, "fx_rates")
+    return spark.createDataFrame([], SCHEMAS["fx_rates"])
 
 
 def store_intake(
@@ -45,7 +74,7 @@ def decode_raw(
     """
     layout = {table: columns} if columns else core_tables(table)
     folder = output_folder(spark, output_dir, "raw_table")
-    raw = RawTables.unpack(_uploads(spark, data_dir, snapshot_dir), folder, layout)
+    raw = RawTables.unpack(each_once(_uploads(spark, data_dir, snapshot_dir)), f"{folder}/unpacked", layout)
     doubles = [name for name, kind in raw.table(table).dtypes if kind == "double"]
     return raw.live(table, times=[name for name in doubles if name.endswith(("DATE", "TIMESTAMP"))])
 
@@ -75,7 +104,7 @@ def store_lines_load(
 ) -> DataFrame:
     """Store as ``lines`` the posted split lines of every store's newest snapshot, with category and tags."""
     folder = output_folder(spark, output_dir, "store_lines")
-    raw = RawTables.unpack(_uploads(spark, data_dir, snapshot_dir), folder, contents.LINE_TABLES)
+    raw = RawTables.unpack_newest(_uploads(spark, data_dir, snapshot_dir), folder, contents.LINE_TABLES)
     return write_table(contents.current_lines(raw), folder, "lines")
 
 
@@ -84,18 +113,54 @@ def store_snapshot_changes(
 ) -> DataFrame:
     """The transactions added, edited or removed between consecutive snapshots of each store."""
     folder = output_folder(spark, output_dir, "store_changes")
-    raw = RawTables.unpack(_uploads(spark, data_dir, snapshot_dir), folder, contents.CHANGE_TABLES)
-    return contents.transaction_changes(raw)
+    files = each_once(_uploads(spark, data_dir, snapshot_dir))
+    return contents.transaction_changes(RawTables.unpack(files, f"{folder}/unpacked", contents.CHANGE_TABLES))
 
 
 def store_import(
     spark: SparkSession,
     data_dir: str,
-    line_number_column: str = "Z_PK",
+    uploads: str = "full_store_files",
     snapshot_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Make a data folder with one book per store, from its newest snapshot, and return the books' status."""
     folder = output_folder(spark, output_dir, "books")
-    stores = import_books(_uploads(spark, data_dir, snapshot_dir), folder, line_number_column)
+    stores = import_books(_uploads(spark, data_dir, snapshot_dir, uploads), _cached_rates(spark, data_dir), folder)
     return stores.drop("uploaded_at").join(book_status(Ledger.open(spark, folder)), "book_id")
+
+
+def store_reports(
+    spark: SparkSession,
+    data_dir: str,
+    params: Params = DEFAULTS,
+    snapshot_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Import the uploads and report each owner's net worth, portfolio and spending, in their own currency.
+
+    A store converts with the cached rates and its own spot quotes, so no other store affects it. Writes the
+    imported ``books``, the three reports, and ``rate_warnings`` for currencies with only a spot rate or none.
+    """
+    folder, cached = output_folder(spark, output_dir, "store_reports"), _cached_rates(spark, data_dir)
+    stores = import_books(_uploads(spark, data_dir, snapshot_dir, "full_store_files"), cached, f"{folder}/books")
+    ledger = Ledger.open(spark, f"{folder}/books", params).with_tables(fx_rates=cached)
+    return as_doubles(owner_reports.write_reports(ledger, stores, folder))
+
+
+def adhoc_store_sql(
+    spark: SparkSession,
+    data_dir: str,
+    params: Params = DEFAULTS,
+    query: str | None = None,
+    query_file: str | None = None,
+    snapshot_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Run a read-only query, given as text or in a file, over any raw tables of each store's newest snapshot.
+
+    Every row has its ``store_name``, and the query may use ``:from`` and ``:to``. Without one, the example runs.
+    """
+    query = query_text(query, query_file) or ACCOUNT_DETAILS
+    files = _uploads(spark, data_dir, snapshot_dir, "full_store_files")
+    return raw_sql.run_sql(files, query, params, output_folder(spark, output_dir, "store_sql"))

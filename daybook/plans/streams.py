@@ -1,7 +1,8 @@
-"""Jobs that feed a stored raw table through a streaming job, batch by batch, and return the table it keeps.
+"""Jobs that feed a raw table through a streaming job, batch by batch, and return the table it keeps.
 
-Run again with the same ``output_dir``, a job resumes where it stopped. To follow a landing folder
-continuously, pass ``streaming.inputs.arriving`` to the same function in ``streaming.live_tables``.
+The rows come from the data folder's own table, or from ``landing_dir`` if given. Run again with the same
+``output_dir``, a job takes just the files that it has not seen. To follow a folder continuously, pass
+``streaming.inputs.arriving`` to the same function in ``streaming.live_tables``.
 """
 
 from __future__ import annotations
@@ -13,53 +14,93 @@ from daybook.ledger import Ledger
 from daybook.model.categories import category_tree
 from daybook.params import DEFAULTS, Params
 from daybook.sources.storage import output_folder
+from daybook.sources.tables import table_path
 from daybook.streaming import live_tables
-from daybook.streaming.inputs import backfill
+from daybook.streaming.inputs import BATCH_BYTES, arriving
 
 
-def stream_latest_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def _stream(spark: SparkSession, data_dir: str, table: str, landing_dir: str | None, batch_bytes: int) -> DataFrame:
+    return arriving(spark, str(landing_dir or table_path(data_dir, table)), table, batch_bytes)
+
+
+def stream_latest_quotes(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
     """The latest price of every security, kept as quotes arrive out of order."""
     folder = output_folder(spark, output_dir, "latest_quotes")
-    quotes = backfill(spark, data_dir, "security_quotes", folder)
+    quotes = _stream(spark, data_dir, "security_quotes", landing_dir, batch_bytes)
     return as_doubles(live_tables.latest_prices(quotes, folder).catch_up())
 
 
 def stream_rate_upsert(
-    spark: SparkSession, data_dir: str, params: Params = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    params: Params = DEFAULTS,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Daily rates per provider, upserted as feed files land, so that revised values replace older ones."""
     folder = output_folder(spark, output_dir, "provider_rates")
-    return live_tables.provider_rates(backfill(spark, data_dir, "rate_feeds", folder), params, folder).catch_up()
+    feeds = _stream(spark, data_dir, "rate_feeds", landing_dir, batch_bytes)
+    return live_tables.provider_rates(feeds, params, folder).catch_up()
 
 
 def stream_monthly_spending(
-    spark: SparkSession, data_dir: str, params: Params = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    params: Params = DEFAULTS,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Monthly spending per book and top-level category, kept as split lines arrive."""
     folder = output_folder(spark, output_dir, "monthly_spending")
+    lines = _stream(spark, data_dir, "split_lines", landing_dir, batch_bytes)
     ledger = Ledger.open(spark, data_dir, params).storing(folder, category_tree)
-    lines = backfill(spark, data_dir, "split_lines", folder)
     return as_doubles(live_tables.monthly_spending(lines, ledger, folder).catch_up())
 
 
-def stream_account_balances(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_account_balances(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
     """Month-end account balances, kept as transactions arrive, back-dated ones included."""
     folder = output_folder(spark, output_dir, "account_balances")
-    txns = backfill(spark, data_dir, "txns", folder)
+    txns = _stream(spark, data_dir, "txns", landing_dir, batch_bytes)
     balances = live_tables.account_balances(txns, Ledger.open(spark, data_dir), folder).catch_up()
     return as_doubles(balances.drop("month_no"))
 
 
-def stream_duplicate_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_duplicate_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
     """Alerts for transactions that look entered twice, even when the copies arrive months apart."""
     folder = output_folder(spark, output_dir, "duplicate_alerts")
-    txns = backfill(spark, data_dir, "txns", folder)
+    txns = _stream(spark, data_dir, "txns", landing_dir, batch_bytes)
     return as_doubles(live_tables.duplicate_alerts(txns, Ledger.open(spark, data_dir), folder).catch_up())
 
 
 def stream_store_refresh(
-    spark: SparkSession, data_dir: str, params: Params = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    params: Params = DEFAULTS,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """The account balances of every store, kept as new snapshots arrive."""
     folder = output_folder(spark, output_dir, "store_balances")
-    return live_tables.store_balances(backfill(spark, data_dir, "store_files", folder), params, folder).catch_up()
+    files = _stream(spark, data_dir, "store_files", landing_dir, batch_bytes)
+    return live_tables.store_balances(files, params, folder).catch_up()

@@ -15,7 +15,7 @@ from daybook.model.books import infer_base_currency
 from daybook.operators.hierarchy import flatten_hierarchy
 from daybook.operators.joins import splittable
 from daybook.params import Params
-from daybook.sources.snapshots import RawTables, core_tables
+from daybook.sources.snapshots import RawTables, core_tables, newest_files
 from daybook.sources.sqlite_file import ACCEPTED, TAG_BRIDGE
 
 HOME_CURRENCY_SETTING = "homeCurrencyCode"
@@ -27,12 +27,6 @@ TRANSACTION_TABLES = core_tables(*BALANCE_TABLES, "ZUSERPAYEE")
 LINE_TABLES = core_tables(*BALANCE_TABLES, "ZTAG", "ZCASHFLOWTRANSACTIONENTRY", TAG_BRIDGE)
 
 
-def newest_files(files: DataFrame) -> DataFrame:
-    """Each store's last uploaded file; of two uploaded at once, the one with the higher id."""
-    newest = F.expr("max(struct(uploaded_at, file_id)) AS newest")
-    return files.groupBy("store_name").agg(newest).select("store_name", "newest.*")
-
-
 def _entity_numbers(raw: RawTables) -> DataFrame:
     numbers = (
         F.expr(f"min(Z_ENT) FILTER (WHERE Z_NAME = '{name}') AS {kind}_entity") for kind, name in ENTITIES.items()

@@ -6,31 +6,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daybook.snapshots.contents import home_currencies, newest_files
+from daybook.ledger import Ledger
+from daybook.rates.table import rate_table
+from daybook.snapshots.contents import home_currencies
 from daybook.sources.snapshots import CORE_LAYOUT, ROW, Layout, RawTables
-from daybook.sources.sqlite_file import TAG_BRIDGE
+from daybook.sources.sqlite_file import LINE_NUMBER, TAG_BRIDGE
 from daybook.sources.storage import matching_paths, write_table, write_tables
 from daybook.sources.tables import SCHEMAS, table_path
 from daybook.sources.upsert_table import UpsertTable
 
-# A row's id is its book's id times this, plus its own number, so ids never collide across books.
+# A row's id is its book's id times this, plus the rank of its number in the file, so ids never collide
+# across books. SQLite cannot hold a database with so many rows in memory, so every rank fits.
 IDS_PER_BOOK = 2**32
 
+# The columns that hold a row's own number, or a link to another row's.
+ROW_NUMBERS = frozenset(
+    """Z_PK ZACCOUNT ZBUDGET ZCATEGORYTAG ZFINANCIALINSTITUTION ZLINEITEM ZPARENT ZPARENTCATEGORY ZPOSITION
+    ZSECURITY ZUSERPAYEE line_no tag_no""".split()
+)
+
 BOOK_IDS = "book_id bigint, store_name string"
 NUMBERING_GROUPS = 1024
 
 
-def full_layout(line_number_column: str) -> Layout:
+def full_layout() -> Layout:
     """All raw columns that the views need. A table or column that a file lacks reads as empty."""
-    line_number = "" if line_number_column == "Z_PK" else f", {line_number_column} bigint"
     more = {
         "ZACCOUNT": """ZACTIVE bigint, ZCREDITLIMIT double, ZFINANCIALINSTITUTION bigint, ZNOTES string,
             ZONLINEBANKINGLASTCONNECTEDTIMESTAMP double, ZONLINEBANKINGLEDGERBALANCEAMOUNT double""",
         "ZTAG": "ZHIDDEN bigint, ZTAXREFUS bigint, ZTAXREFCA bigint, ZUSERDESCRIPTION string",
         "ZTRANSACTION": """ZPOSTEDDATE double, ZCHECKNUMBER string, ZEXCLUDEFROMREPORTS bigint, ZFITRANSACTION bigint,
             ZTYPE bigint, ZPOSITION bigint, ZUNITS double, ZCOSTBASIS double, ZCOMMISSION double,
-            ZRECURRENCEJSON string""",
-        "ZCASHFLOWTRANSACTIONENTRY": f"ZSEQUENCENUMBER bigint, ZTRANSFER string, ZNOTE string{line_number}",
+            ZRECURRENCEJSON string, ZCREATIONTIMESTAMP double""",
+        "ZCASHFLOWTRANSACTIONENTRY": f"ZSEQUENCENUMBER bigint, ZTRANSFER string, ZNOTE string, {LINE_NUMBER} bigint",
     }
     return {
         **CORE_LAYOUT,
@@ -49,13 +57,10 @@ def full_layout(line_number_column: str) -> Layout:
     }
 
 
-def import_books(files: DataFrame, folder: str, line_number_column: str = "Z_PK") -> DataFrame:
-    """Write the nine book tables to ``folder``, and return the ``book_id`` given to each store.
-
-    Add an ``fx_rates`` table and the folder is ready for ``Ledger.open``.
+def import_books(files: DataFrame, cached_rates: DataFrame, folder: str) -> DataFrame:
+    """Make ``folder`` a data folder for ``Ledger.open``, and return the ``book_id`` given to each store.
 
-    Args:
-        line_number_column: The split-line column whose value a transfer's other leg quotes.
+    It gets the nine book tables, and as ``fx_rates`` the cached rates completed with the books' spot quotes.
 
     Raises:
         FileExistsError: The folder holds other books, which the import would replace.
@@ -63,8 +68,8 @@ def import_books(files: DataFrame, folder: str, line_number_column: str = "Z_PK"
     spark = files.sparkSession
     if matching_paths(spark, table_path(folder, "books")) and not matching_paths(spark, f"{folder}/stores"):
         raise FileExistsError(f"{folder} holds books that no import made")
-    raw = RawTables.unpack(files, folder, full_layout(line_number_column))
-    stores = write_table(_numbered(newest_files(raw.accepted()), folder), folder, "stores")
+    raw = RawTables.unpack_newest(files, folder, full_layout(), ROW_NUMBERS)
+    stores = write_table(_numbered(raw.accepted().drop("has_tag_bridge"), folder), folder, "stores")
     books = _Books(raw, stores)
     tables = {
         "books": books.books(),
@@ -72,12 +77,14 @@ def import_books(files: DataFrame, folder: str, line_number_column: str = "Z_PK"
         "ledger_tags": books.tags(),
         "payees": books.rows("ZUSERPAYEE", "payee_id", name="ZNAME"),
         "txns": books.transactions(),
-        "split_lines": books.lines(line_number_column),
+        "split_lines": books.lines(),
         "securities": books.securities(),
         "positions": books.positions(),
         "security_quotes": books.quotes(),
     }
     write_tables({f"{name}.parquet": _as_declared(rows, name) for name, rows in tables.items()}, folder)
+    rates = rate_table(Ledger.open(spark, folder).with_tables(fx_rates=cached_rates))
+    write_table(rates, folder, "fx_rates.parquet")
     return stores
 
 
@@ -99,8 +106,8 @@ def _numbered(stores: DataFrame, folder: str) -> DataFrame:
 
 
 def _id(number: str) -> str:
-    """A number outside the book's range of ids links to nothing."""
-    return f"if({number} BETWEEN 0 AND {IDS_PER_BOOK - 1}, book_id * {IDS_PER_BOOK} + {number}, NULL)"
+    """A link to nothing has rank 0, which no row has, so it stays set and still leads nowhere."""
+    return f"book_id * {IDS_PER_BOOK} + {number}"
 
 
 def _as_declared(rows: DataFrame, table: str) -> DataFrame:
@@ -117,12 +124,11 @@ class _Books:
 
     def rows(self, table: str, id_column: str, *extras: DataFrame, **columns: str) -> DataFrame:
         """A raw table with ``extras`` joined on the columns they share, and ``columns`` computed."""
-        rows = self._raw.table(table).join(self._books, "file_id")
+        rows = self._raw.table(table).where("Z_PK IS NOT NULL").join(self._books, "file_id")
         for extra in extras:
             rows = rows.join(extra, [name for name in extra.columns if name in rows.columns], "left")
-        out_of_range = f"raise_error('a row number in {table} of file ' || file_id || ' is out of range')"
         return rows.selectExpr(
-            f"coalesce({_id('Z_PK')}, {out_of_range}) AS {id_column}",
+            f"{_id('Z_PK')} AS {id_column}",
             "book_id",
             "ZDELETIONCOUNT AS deletion_count",
             *(f"{source} AS {name}" for name, source in columns.items()),
@@ -193,7 +199,7 @@ class _Books:
             payee_id=_id("ZUSERPAYEE"),
             entered_secs="floor(ZENTEREDDATE)",
             posted_secs="floor(ZPOSTEDDATE)",
-            created_secs="NULL",
+            created_secs="floor(ZCREATIONTIMESTAMP)",
             amount="ZAMOUNT",
             note="ZNOTE",
             check_number="ZCHECKNUMBER",
@@ -208,13 +214,13 @@ class _Books:
             recurrence_json="ZRECURRENCEJSON",
         )
 
-    def lines(self, line_number_column: str) -> DataFrame:
+    def lines(self) -> DataFrame:
         return self.rows(
             "ZCASHFLOWTRANSACTIONENTRY",
             "line_id",
             self._gathered(self._raw.table(TAG_BRIDGE), "tag_no", "linked_tags", owner="line_no"),
             txn_id=_id("ZPARENT"),
-            external_no=line_number_column,
+            external_no=LINE_NUMBER,
             sequence_no="ZSEQUENCENUMBER",
             category_id=_id("ZCATEGORYTAG"),
             amount="ZAMOUNT",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.params import Params
 from daybook.snapshots import contents
-from daybook.sources.snapshots import VERDICT_COLUMNS, Layout, RawTables
+from daybook.sources.snapshots import CORE_LAYOUT, VERDICT_COLUMNS, Layout, RawTables, each_once, newest_files
 from daybook.sources.sqlite_file import ACCEPTED
 from daybook.sources.storage import run_together
 from daybook.sources.upsert_table import UpsertTable
@@ -26,6 +26,7 @@ TRANSACTIONS = """store_name string, txn_no bigint, file_id bigint, kind string,
 BALANCES = """store_name string, account_no bigint, file_id bigint, account string, currency string,
     transactions bigint, balance double"""
 FILES = f"file_id bigint, {VERDICT_COLUMNS}"
+BY_STORE = "hash(store_name)"
 
 
 def quarantine(spark: SparkSession, folder: str) -> UpsertTable:
@@ -38,7 +39,7 @@ def intake(files: DataFrame, folder: str) -> DataFrame:
     spark = files.sparkSession
     profiles = UpsertTable(spark, f"{folder}/profiles", PROFILES, ["file_id"])
     batch = profiles.next_batch()
-    raw = RawTables.unpack(files, folder, name=f"raw/batch={batch}", skip=profiles.read())
+    raw = RawTables.unpack(each_once(files, skip=profiles.read()), f"{folder}/raw/batch={batch}", CORE_LAYOUT)
     quarantine(spark, folder).write(batch, raw.rejected())
     profiles.write(batch, contents.file_profiles(raw))
     return profiles.read()
@@ -56,29 +57,29 @@ class NewestSnapshotTable:
     def merge(self, files: DataFrame, batch: int | None = None) -> None:
         """Replace the rows of every store for which ``files`` holds a newer snapshot than the loaded one."""
         spark = self.rows.spark
-        examined = UpsertTable(spark, f"{self.folder}/examined_files", FILES, ["file_id"])
+        examined = UpsertTable(spark, f"{self.folder}/examined_files", FILES, ["file_id", "store_name"], BY_STORE)
         batch = examined.next_batch() if batch is None else batch
-        earlier = examined.read(before=batch)
-        raw = RawTables.unpack(files, self.folder, self.layout, skip=earlier)
-        accepted = earlier.unionByName(raw.verdicts()).where(f"verdict = '{ACCEPTED}'")
-        newer = contents.newest_files(accepted).join(raw.accepted(), "file_id", "left_semi")
-        upserts = self.extract(raw).join(newer, "store_name", "left_semi")
-        outdated = self.rows.read(before=batch).join(newer, "store_name", "left_semi")
+        earlier = examined.read(before=batch, around=files)
+        new = RawTables.unpack(each_once(files, skip=earlier), f"{self.folder}/examined", {})
+        accepted = earlier.unionByName(new.verdicts()).where(f"verdict = '{ACCEPTED}'")
+        newer = newest_files(accepted).join(new.accepted(), "file_id", "left_semi")
+        raw = RawTables.unpack(each_once(files, only=newer), f"{self.folder}/unpacked", self.layout)
+        outdated = self.rows.read(before=batch, around=raw.accepted()).join(raw.accepted(), "store_name", "left_semi")
         writes = {
-            "rows": partial(self.rows.write, batch, upserts, outdated),
-            "quarantine": partial(quarantine(spark, self.folder).write, batch, raw.rejected()),
+            "rows": partial(self.rows.write, batch, self.extract(raw), outdated),
+            "quarantine": partial(quarantine(spark, self.folder).write, batch, new.rejected()),
         }
         run_together(spark, writes)
-        examined.write(batch, raw.verdicts())
+        examined.write(batch, new.verdicts())
 
 
 def transaction_table(spark: SparkSession, folder: str) -> NewestSnapshotTable:
     """The current transactions of all stores."""
-    rows = UpsertTable(spark, f"{folder}/transactions", TRANSACTIONS, ["store_name", "txn_no"])
+    rows = UpsertTable(spark, f"{folder}/transactions", TRANSACTIONS, ["store_name", "txn_no"], BY_STORE)
     return NewestSnapshotTable(folder, rows, contents.TRANSACTION_TABLES, contents.current_transactions)
 
 
 def balance_table(spark: SparkSession, folder: str, params: Params) -> NewestSnapshotTable:
     """The current account balances of all stores."""
-    rows = UpsertTable(spark, f"{folder}/balances", BALANCES, ["store_name", "account_no"])
+    rows = UpsertTable(spark, f"{folder}/balances", BALANCES, ["store_name", "account_no"], BY_STORE)
     return NewestSnapshotTable(folder, rows, contents.BALANCE_TABLES, partial(contents.current_balances, params=params))

@@ -6,7 +6,7 @@ gets the first of these verdicts that applies, and only an accepted one is unpac
 ``not_a_store``
     It is empty or is no SQLite file.
 ``unreadable``
-    It is cut off or damaged.
+    It is cut off or damaged, or its latest changes are in a log or journal beside it.
 ``closed``
     It has no account table, as when it was copied while the owner's application had it closed.
 ``unknown_schema``
@@ -17,8 +17,9 @@ gets the first of these verdicts that applies, and only an accepted one is unpac
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
+from urllib.parse import unquote, urlsplit
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ from pyspark.sql.types import StructType
 from daybook.functions.dates import day_of
 from daybook.sources import sqlite_file
 from daybook.sources.sqlite_file import ACCEPTED, TAG_BRIDGE, VERDICTS
+from daybook.sources.storage import absolute_path
 
 cloudpickle.register_pickle_by_value(sqlite_file)
 
@@ -51,6 +53,12 @@ CORE_LAYOUT: Layout = {
 
 VERDICT_COLUMNS = "store_name string, uploaded_at timestamp, verdict string, has_tag_bridge boolean"
 
+# The endings of the files that SQLite keeps beside a database. The first two hold changes that it lacks.
+LOG_ENDINGS, INDEX_ENDING = ("-wal", "-journal"), "-shm"
+
+# Up to this many file ids, some 100 MB in memory, are broadcast so that the files need not be shuffled.
+BROADCAST_IDS = 4_000_000
+
 
 def core_tables(*names: str) -> Layout:
     """The part of ``CORE_LAYOUT`` that a job needs."""
@@ -58,54 +66,89 @@ def core_tables(*names: str) -> Layout:
 
 
 def read_snapshot_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files under a folder, shaped like the ``store_files`` table. A file's own folder names its store.
+    """The files under a folder, shaped like the ``store_files`` table.
 
-    Spark passes over files of length 0, so these get no verdict.
+    The path of a file's folder below ``path`` names its store, and a file at the top is a store of its own.
+    A database with a log beside it is incomplete, so it is passed on as cut off after its header.
     """
+    root = absolute_path(spark, path).rstrip("/") + "/"
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    listed = [(unquote(urlsplit(uri).path).removeprefix(root),) for uri in found.inputFiles()]
+    found = found.withColumn("name", F.substr(F.regexp_replace("path", "^[^/]*:(//[^/]*)?", ""), F.lit(len(root) + 1)))
+
+    # The scan passes over files of length 0, but the listing that Spark made for it has them.
+    empty = spark.createDataFrame(listed, "name string").join(found.select("name"), "name", "left_anti")
+    log_ending = f"({'|'.join(LOG_ENDINGS)})$"
+    logs = found.where(F.col("name").rlike(log_ending)).select(F.regexp_replace("name", log_ending, "").alias("name"))
+    logs = logs.distinct().withColumn("has_log", F.lit(True))
+    few_logs = sum(name.endswith(LOG_ENDINGS) for (name,) in listed) <= BROADCAST_IDS // 10
     return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(path)
+        found.join(logs.hint("broadcast") if few_logs else logs, "name", "left")
+        .unionByName(empty, allowMissingColumns=True)
+        .where(~F.col("name").rlike(f"{log_ending}|{INDEX_ENDING}$"))
         .selectExpr(
-            "xxhash64(path, modificationTime) AS file_id",
-            "element_at(split(path, '/'), -2) AS store_name",
-            "modificationTime AS uploaded_at",
-            "content",
+            "xxhash64(name, modificationTime, has_log) AS file_id",
+            "regexp_replace(name, '/[^/]*$', '') AS store_name",
+            "coalesce(modificationTime, timestamp_seconds(0)) AS uploaded_at",
+            f"if(has_log, substr(content, 1, {len(sqlite_file.MAGIC)}), content) AS content",
         )
     )
 
 
+def each_once(files: DataFrame, skip: DataFrame | None = None, only: DataFrame | None = None) -> DataFrame:
+    """One row per file, without the ids in ``skip``, or with just those in ``only``.
+
+    The choice is made on the ids alone. A file that came once goes straight from the scan to its reader, and
+    if no file is wanted, none is read.
+    """
+    files = files.select("file_id", "store_name", "uploaded_at", "content")
+    wanted = files.groupBy("file_id").agg(F.expr("count(*) = 1 AS came_once"))
+    for ids, how in ((skip, "left_anti"), (only, "left_semi")):
+        wanted = wanted if ids is None else wanted.join(ids.select("file_id"), "file_id", how)
+    single, repeated = wanted.agg(F.expr("count_if(came_once)"), F.expr("count_if(NOT came_once)")).first()
+
+    def those(condition: str, count: int) -> DataFrame:
+        ids = wanted.where(condition).select("file_id")
+        chosen = files.join(ids.hint("broadcast") if count <= BROADCAST_IDS else ids, "file_id", "left_semi")
+        return chosen if count else files.limit(0)
+
+    return those("came_once", single).union(those("NOT came_once", repeated).dropDuplicates(["file_id"]))
+
+
+def newest_files(files: DataFrame) -> DataFrame:
+    """Each store's last uploaded file; of two uploaded at once, the one with the higher id."""
+    newest = F.expr("max(struct(uploaded_at, file_id)) AS newest")
+    return files.groupBy("store_name").agg(newest).select("store_name", "newest.*")
+
+
 class RawTables:
     """The unpacked tables of many snapshots: one Parquet partition per table, every row with its ``file_id``."""
 
     def __init__(self, spark: SparkSession, folder: str, layout: Layout = CORE_LAYOUT) -> None:
-        self._columns, schema = _combined(layout)
+        self._fields, schema = _combined(layout)
         self._rows = spark.read.schema(schema).parquet(folder)
 
     @classmethod
-    def unpack(
-        cls,
-        files: DataFrame,
-        folder: str,
-        layout: Layout = CORE_LAYOUT,
-        name: str = "unpacked",
-        skip: DataFrame | None = None,
-    ) -> RawTables:
-        """Validate and decode each file once, however often it was delivered, into ``<folder>/<name>``.
-
-        Files whose ``file_id`` is in ``skip`` are passed over.
-        """
-        path = f"{folder}/{name}"
-        columns, schema = _combined(layout)
-        decode = partial(sqlite_file.decode_files, parts=columns, schema=to_arrow_schema(schema))
-        distinct = files.dropDuplicates(["file_id"]).select("file_id", "store_name", "uploaded_at", "content")
-        wanted = distinct if skip is None else distinct.join(skip, "file_id", "left_anti")
-        wanted.mapInArrow(decode, schema).write.mode("overwrite").partitionBy("part").parquet(path)
+    def unpack(cls, files: DataFrame, path: str, layout: Layout, renumbered: Collection[str] = ()) -> RawTables:
+        """Validate and decode distinct files, such as ``each_once`` gives. With no layout, only their verdicts."""
+        fields, schema = _combined(layout)
+        request = sqlite_file.Request(fields, to_arrow_schema(schema), renumbered)
+        rows = files.mapInArrow(partial(sqlite_file.decode_files, request=request), schema)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("part").parquet(path)
         return cls(files.sparkSession, path, layout)
 
+    @classmethod
+    def unpack_newest(
+        cls, files: DataFrame, folder: str, layout: Layout, renumbered: Collection[str] = ()
+    ) -> RawTables:
+        """Validate all files, and decode only each store's newest accepted one."""
+        winners = newest_files(cls.unpack(each_once(files), f"{folder}/examined", {}).accepted())
+        return cls.unpack(each_once(files, only=winners), f"{folder}/unpacked", layout, renumbered)
+
     def table(self, name: str) -> DataFrame:
         """All rows of a raw table, with its declared columns."""
-        return self._rows.where(f"part = '{name}'").selectExpr("file_id", *self._columns[name])
+        columns = (f"`{field}` AS `{column}`" for column, field in self._fields[name].items())
+        return self._rows.where(f"part = '{name}'").selectExpr("file_id", *columns)
 
     def live(self, name: str, times: Sequence[str] = ()) -> DataFrame:
         """The live rows of any raw table, with the stored ``times`` turned into dates."""
@@ -125,13 +168,18 @@ class RawTables:
         return self.verdicts().where(F.col("verdict") != ACCEPTED)
 
 
-def _combined(layout: Layout) -> tuple[dict[str, list[str]], StructType]:
-    """Each table's column names, and one schema that holds the rows of all tables."""
-    tables = {name: StructType.fromDDL(ddl) for name, ddl in {VERDICTS: VERDICT_COLUMNS, **layout}.items()}
-    fields = {}
-    for name, table in tables.items():
-        for field in table:
-            if fields.setdefault(field.name, field) != field:
-                raise ValueError(f"{field.name} of {name} is declared with another type in another table")
-    schema = StructType([*StructType.fromDDL("file_id bigint, part string"), *fields.values()])
-    return {name: table.names for name, table in tables.items()}, schema
+def _combined(layout: Layout) -> tuple[dict[str, dict[str, str]], StructType]:
+    """The field of each table's columns, and the one schema that holds the rows of all tables.
+
+    Columns of one name share a field, unless their types differ.
+    """
+    fields, schema = {}, StructType.fromDDL("file_id bigint, part string")
+    for table, ddl in {VERDICTS: VERDICT_COLUMNS, **layout}.items():
+        fields[table] = {}
+        for column in StructType.fromDDL(ddl):
+            clashes = column.name in schema.names and schema[column.name].dataType != column.dataType
+            field = f"{column.name}_{column.dataType.simpleString()}" if clashes else column.name
+            fields[table][column.name] = field
+            if field not in schema.names:
+                schema.add(field, column.dataType)
+    return fields, schema

@@ -1,4 +1,4 @@
-"""Take raw rows out of SQLite files, inside a task. This is the only Python that executors run.
+"""Take raw rows out of SQLite files, inside a task. This is the only Python that the ledger jobs run on executors.
 
 The module travels to the executors with the task, so it imports nothing else from the package.
 Files are opened as private in-memory copies and only their ordinary tables are read, so an upload
@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import re
 import sqlite3
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing
+from typing import NamedTuple
 
 import pyarrow as pa
 
@@ -20,6 +21,11 @@ REQUIRED_ENTITIES = {"CashFlowTransaction", "InvestmentTransaction", "CategoryTa
 ACCEPTED = "accepted"
 VERDICTS = "verdicts"
 TAG_BRIDGE = "tag_bridge"
+# Stands for a table that lists the columns of all others.
+COLUMN_LIST = "column_list"
+
+# Stands for the column that numbers the lines for transfers, whose name differs from file to file.
+LINE_NUMBER = "line_number"
 
 # The table that links lines to tags has entity numbers in its name and in those of its columns.
 BRIDGE_NAME = re.compile(r"Z_\d+USERTAGS")
@@ -33,29 +39,44 @@ ROWS_PER_BATCH = 10_000
 # Two header bytes say whether the file uses a write-ahead log, which memory cannot provide.
 _JOURNAL_BYTES, _WRITE_AHEAD, _ROLLBACK = slice(18, 20), b"\x02\x02", b"\x01\x01"
 
-Catalog = Mapping[str, Sequence[str]]
+# The declared type of each column of each table.
+Catalog = Mapping[str, Mapping[str, str]]
+
 
+class Request(NamedTuple):
+    """What to take from each file.
+
+    Attributes:
+        parts: For each table, the field of ``schema`` that each of its columns fills.
+        renumbered: Columns that hold a row's number or a link to one. They get that number's rank in its file
+            in its place, or 0 if no row has it, so that any 64-bit number fits a small range.
+    """
 
-def decode_files(files: Iterable[pa.RecordBatch], parts: Catalog, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    parts: Mapping[str, Mapping[str, str]]
+    schema: pa.Schema
+    renumbered: Collection[str] = ()
+
+
+def decode_files(files: Iterable[pa.RecordBatch], request: Request) -> Iterator[pa.RecordBatch]:
     """A verdict row for each file, and the wanted tables' rows for each accepted one, in bounded batches.
 
     Args:
         files: ``file_id``, ``store_name``, ``uploaded_at`` and ``content``.
-        parts: The columns of ``schema`` that each table fills, after ``file_id``.
     """
-    pending: dict[str, list[tuple]] = {part: [] for part in parts}
+    pending: dict[str, list[tuple]] = {part: [] for part in request.parts}
     for batch in files:
         for file_id, store_name, uploaded_at, content in zip(*batch.columns, strict=True):
             identity = (file_id.as_py(), store_name.as_py(), uploaded_at.as_py())
-            for part, rows in _file_rows(identity, content.as_py(), parts, schema):
+            image = memoryview(content.as_buffer() or b"").cast("B")
+            for part, rows in _file_rows(identity, image, request):
                 pending[part] += rows
                 if len(pending[part]) >= ROWS_PER_BATCH:
-                    yield _record_batch(part, parts[part], pending[part], schema)
+                    yield _record_batch(part, pending[part], request)
                     pending[part] = []
-    yield from (_record_batch(part, parts[part], rows, schema) for part, rows in pending.items() if rows)
+    yield from (_record_batch(part, rows, request) for part, rows in pending.items() if rows)
 
 
-def _file_rows(identity: tuple, content: bytes | None, parts: Catalog, schema: pa.Schema) -> Iterator[tuple[str, list]]:
+def _file_rows(identity: tuple, content: memoryview, request: Request) -> Iterator[tuple[str, list]]:
     with closing(sqlite3.connect(":memory:")) as database:
         database.text_factory = lambda raw: raw.decode(errors="replace")
         verdict, catalog = _examine(database, content)
@@ -63,25 +84,62 @@ def _file_rows(identity: tuple, content: bytes | None, parts: Catalog, schema: p
         yield VERDICTS, [(*identity, verdict, bridge is not None)]
         if verdict != ACCEPTED:
             return
-        for part, names in parts.items():
-            table, columns = (bridge, bridge_columns) if part == TAG_BRIDGE else (part, names)
+        if COLUMN_LIST in request.parts:
+            yield COLUMN_LIST, [(identity[0], *column) for column in _column_kinds(database, catalog)]
+        if request.renumbered:
+            _define_ranks(database, [table for table in request.parts if "Z_PK" in catalog.get(table, ())])
+        for part, fields in request.parts.items():
+            table, columns = (bridge, bridge_columns) if part == TAG_BRIDGE else (part, fields)
             if table not in catalog:
                 continue
-            values = (
-                _typed(column, schema.field(name).type) if column in catalog[table] else ABSENT_VALUES.get(name, "NULL")
-                for name, column in zip(names, columns, strict=True)
-            )
+            values = []
+            for column, (name, field) in zip(columns, fields.items(), strict=True):
+                stored = _line_number(database, table, catalog[table]) if name == LINE_NUMBER else column
+                value = ABSENT_VALUES.get(name, "NULL")
+                if stored in catalog[table]:
+                    value = _typed(stored, request.schema.field(field).type)
+                values.append(f"row_rank({value})" if name in request.renumbered else value)
             cursor = database.execute(f"SELECT ?, {', '.join(values)} FROM {_quoted(table)}", identity[:1])
             while rows := cursor.fetchmany(ROWS_PER_BATCH):
                 yield part, rows
 
 
-def _examine(database: sqlite3.Connection, content: bytes | None) -> tuple[str, Catalog]:
+def _define_ranks(database: sqlite3.Connection, tables: Sequence[str]) -> None:
+    selects = (f"SELECT {_typed('Z_PK', pa.int64())} FROM {_quoted(table)}" for table in tables)
+    numbers = {number for select in selects for (number,) in database.execute(select)} - {None}
+    ranks = {None: None} | {number: rank for rank, number in enumerate(sorted(numbers), start=1)}
+    database.create_function("row_rank", 1, lambda number: ranks.get(number, 0), deterministic=True)
+
+
+def _line_number(database: sqlite3.Connection, table: str, columns: Mapping[str, str]) -> str | None:
+    """The integer column whose name ends in ID. Of several, it is the one that most transfers quote."""
+    candidates = [name for name, declared in columns.items() if name.endswith("ID") and declared == "INTEGER"]
+    if len(candidates) < 2 or "ZTRANSFER" not in columns:
+        return next(iter(candidates), None)
+
+    def quotes(name: str) -> int:
+        quoted = f"CAST(ZTRANSFER AS INTEGER) IN (SELECT {_quoted(name)} FROM {_quoted(table)})"
+        count = f"SELECT count(*) FROM {_quoted(table)} WHERE ZTRANSFER GLOB '[0-9]*' AND {quoted}"
+        return database.execute(count).fetchone()[0]
+
+    return max(candidates, key=quotes)
+
+
+def _column_kinds(database: sqlite3.Connection, catalog: Catalog) -> Iterator[tuple[str, str, str]]:
+    """Each table's columns with their declared type or, where none is declared, the types of their values."""
+    for table, columns in catalog.items():
+        for name, declared in columns.items():
+            found = f"SELECT DISTINCT upper(typeof({_quoted(name)})) FROM {_quoted(table)} UNION SELECT 'NULL'"
+            yield from ((table, name, kind) for (kind,) in ([(declared,)] if declared else database.execute(found)))
+
+
+def _examine(database: sqlite3.Connection, content: memoryview) -> tuple[str, Catalog]:
     """Load a file into the connection and give the first verdict that applies, with its tables' columns."""
-    if not content or not content.startswith(MAGIC):
+    if content[: len(MAGIC)] != MAGIC:
         return "not_a_store", {}
-    image = bytearray(content)
-    if image[_JOURNAL_BYTES] == _WRITE_AHEAD:
+    image = content
+    if content[_JOURNAL_BYTES] == _WRITE_AHEAD:
+        image = bytearray(content)
         image[_JOURNAL_BYTES] = _ROLLBACK
     try:
         database.deserialize(image)
@@ -104,7 +162,7 @@ def _examine(database: sqlite3.Connection, content: bytes | None) -> tuple[str,
 def _catalog(database: sqlite3.Connection) -> Catalog:
     tables = database.execute("SELECT upper(name) FROM sqlite_master WHERE type = 'table' AND rootpage > 0").fetchall()
     return {
-        table: [column[1].upper() for column in database.execute(f"PRAGMA table_info({_quoted(table)})")]
+        table: dict(database.execute("SELECT upper(name), upper(type) FROM pragma_table_info(?)", [table]))
         for (table,) in tables
     }
 
@@ -132,10 +190,11 @@ def _quoted(identifier: str) -> str:
     return '"' + identifier.replace('"', '""') + '"'
 
 
-def _record_batch(part: str, names: Sequence[str], rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    filled = dict(zip(("file_id", *names), zip(*rows, strict=True), strict=True), part=[part] * len(rows))
+def _record_batch(part: str, rows: list[tuple], request: Request) -> pa.RecordBatch:
+    names = ("file_id", *request.parts[part].values())
+    filled = dict(zip(names, zip(*rows, strict=True), strict=True), part=[part] * len(rows))
     arrays = [
         pa.array(filled[field.name], field.type) if field.name in filled else pa.nulls(len(rows), field.type)
-        for field in schema
+        for field in request.schema
     ]
-    return pa.RecordBatch.from_arrays(arrays, schema=schema)
+    return pa.RecordBatch.from_arrays(arrays, schema=request.schema)

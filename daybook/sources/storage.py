@@ -102,6 +102,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in files.globStatus(path) or ()]
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """A path from the root of its file system, without scheme or host."""
+    files, located = _located(spark, path)
+    return files.makeQualified(located).toUri().getPath()
+
+
 def write_file(spark: SparkSession, path: str, content: bytes) -> str:
     """Write one small file to any file system Spark can write, and give its full address."""
     files, located = _located(spark, path)
@@ -115,7 +121,8 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> str:
 
 def marking_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that replaces its folder and marks it complete, even on a cluster that has such marks turned off."""
-    return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
+    return rows.write.mode("overwrite").options(**options)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

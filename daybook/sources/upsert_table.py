@@ -2,81 +2,116 @@
 
 Each batch writes one numbered folder, which counts only once Spark has marked it complete. A
 batch that is repeated after a failure writes the same folder again, so nothing is applied twice.
-Most batches write just their own rows; now and then the whole table is written out, so that a
-reader never has many to apply. Folders older than the newest whole copy are no longer read; the
-table's owner may remove them.
+
+The keys are dealt into parts, and a batch reads and writes only the parts of its own keys. It
+writes just its own rows. A part that has gathered many such changes is written out whole, so that
+a reader never has many to apply. Older folders of that part are then no longer read; the table's
+owner may remove them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook.operators.joins import lacking_key
 from daybook.operators.ranking import top_k
-from daybook.sources.storage import marking_writer, matching_paths
+from daybook.sources.storage import is_complete, marking_writer, matching_paths
 
 WHOLE, CHANGES = "whole", "changes"
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """One row per ``key``, whose columns may be null. There must be only one writer at a time."""
+    """One row per ``key``, whose columns may be null. There must be only one writer at a time.
+
+    A row's part is the SQL integer ``part_by``, which reads key columns only, modulo ``parts``. Both must
+    stay the same for the life of the table.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType | str
     key: Sequence[str]
+    part_by: str = "0"
+    parts: int = 16
     compact_every: int = 20
 
     def next_batch(self) -> int:
         """The number for a batch that no stream has numbered."""
         return max([*self._batches(WHOLE), *self._batches(CHANGES)], default=-1) + 1
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before a batch."""
-        return self._merged(*self._current(before))
+    def read(self, before: int | None = None, around: DataFrame | None = None) -> DataFrame:
+        """The table as it stands, or stood before a batch; with ``around``, only the parts that those rows fall in."""
+        parts = range(self.parts) if around is None else around.agg(F.collect_set(self._part())).first()[0]
+        return self._merged(*self._current(before, before), parts)
 
     def write(self, batch: int, upserts: DataFrame, removals: DataFrame | None = None) -> None:
         """Remove the keys in ``removals``, then insert or replace the rows in ``upserts``."""
-        whole, changed = self._current(before=batch)
-        if whole is None:
+        if not self._batches(WHOLE, before=batch):
             self._store(upserts, WHOLE, batch)
             return
         changes = upserts.withColumn("_removed", F.lit(False))
         if removals is not None:
             changes = changes.unionByName(removals.selectExpr(*self.key, "true AS _removed"), allowMissingColumns=True)
         self._store(changes.selectExpr("*", f"{batch}L AS _batch"), CHANGES, batch)
-        if len(changed) + 1 >= self.compact_every:
-            self._store(self._merged(whole, [*changed, batch]), WHOLE, batch)
 
-    def _store(self, rows: DataFrame, kind: str, batch: int) -> None:
-        marking_writer(rows).parquet(self._folder(kind, batch))
+        whole, changed = self._current(whole_before=batch, changes_before=batch + 1)
+        due = [part for part, batches in changed.items() if len(batches) >= self.compact_every]
+        if due or is_complete(self.spark, self._folder(WHOLE, batch)):
+            self._store(self._merged(whole, changed, due), WHOLE, batch)
 
-    def _merged(self, whole: int | None, changed: Sequence[int]) -> DataFrame:
-        if whole is None:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self.spark.read.schema(self.schema).parquet(self._folder(WHOLE, whole))
-        if not changed:
+    def _part(self) -> Column:
+        return F.expr(f"pmod({self.part_by}, {self.parts})")
+
+    def _store(self, rows: DataFrame, kind: str, batch: int) -> None:
+        rows = rows.withColumn("part", self._part())
+        if self.part_by != UpsertTable.part_by:
+            rows = rows.hint("rebalance", "part")
+        marking_writer(rows).partitionBy("part").parquet(self._folder(kind, batch))
+
+    def _merged(self, whole: dict[int, int], changed: dict[int, list[int]], parts: Collection[int]) -> DataFrame:
+        rows = self._load(self.schema, WHOLE, [(whole[part], part) for part in parts if part in whole])
+        folders = [(batch, part) for part in parts for batch in changed.get(part, ())]
+        if not folders:
             return rows
         change_schema = StructType([*rows.schema]).add("_batch", "long").add("_removed", "boolean")
-        changes = self.spark.read.schema(change_schema).parquet(*(self._folder(CHANGES, batch) for batch in changed))
+        changes = self._load(change_schema, CHANGES, folders)
         newest = top_k(changes, self.key, [F.desc("_batch"), "_removed"], 1).where("NOT _removed")
         return lacking_key(rows, changes, self.key).union(newest.selectExpr(*rows.columns))
 
-    def _current(self, before: int | None) -> tuple[int | None, list[int]]:
-        """The newest whole copy and the batches of changes that follow it."""
-        whole = max(self._batches(WHOLE, before), default=None)
-        return whole, [batch for batch in self._batches(CHANGES, before) if whole is not None and batch > whole]
-
-    def _batches(self, kind: str, before: int | None = None) -> list[int]:
+    def _load(self, schema: StructType | str, kind: str, folders: Sequence[tuple[int, int]]) -> DataFrame:
+        paths = [f"{self._folder(kind, batch)}/part={part}" for batch, part in folders]
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _current(
+        self, whole_before: int | None, changes_before: int | None
+    ) -> tuple[dict[int, int], dict[int, list[int]]]:
+        """For each part, the batch of its newest whole copy, and the batches of changes that follow it."""
+        whole = {part: batch for batch, part in sorted(self._written(WHOLE, whole_before))}
+        changed = defaultdict(list)
+        for batch, part in self._written(CHANGES, changes_before):
+            if batch > whole.get(part, -1):
+                changed[part].append(batch)
+        return whole, changed
+
+    def _written(self, kind: str, before: int | None) -> list[tuple[int, int]]:
+        """The batch and part of each complete folder."""
+        complete = self._batches(kind, before)
+        found = (path.split("/")[-2:] for path in matching_paths(self.spark, f"{self.path}/{kind}/*/part=*"))
+        return [(int(batch), int(part.removeprefix("part="))) for batch, part in found if int(batch) in complete]
+
+    def _batches(self, kind: str, before: int | None = None) -> set[int]:
         markers = matching_paths(self.spark, f"{self.path}/{kind}/*/_SUCCESS")
         complete = (int(marker.split("/")[-2]) for marker in markers)
-        return [batch for batch in complete if before is None or batch < before]
+        return {batch for batch in complete if before is None or batch < before}
 
     def _folder(self, kind: str, batch: int) -> str:
         return f"{self.path}/{kind}/{batch:08d}"

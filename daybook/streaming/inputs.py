@@ -2,33 +2,19 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.sources.storage import is_complete, marking_writer
-from daybook.sources.tables import SCHEMAS, read_table, table_path
-
-BACKFILL_BATCHES = 3
-
+from daybook.sources.tables import SCHEMAS
 
-def arriving(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """The rows of a raw table as its files land in a folder."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+BATCH_BYTES = 16 * 2**30
 
 
-def backfill(spark: SparkSession, data_dir: str, table: str, folder: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
-    """All rows of a stored table as a stream of several batches, so that a stop loses at most one.
+def arriving(spark: SparkSession, path: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The rows of a raw table, read where its files lie and as further ones land.
 
-    A table of enough files is read where it lies. A smaller one is first cut into pieces under
-    ``folder``, once only, so that a resumed stream finds the files it has already seen.
+    A batch takes whole files up to ``batch_bytes``, and at least one, so a stop loses a bounded amount of work.
     """
-    source, pieces = table_path(data_dir, table), f"{folder}/backfill"
-    rows = read_table(spark, data_dir, table)
-    if is_complete(spark, pieces):
-        source = pieces
-    elif len(rows.inputFiles()) < batches:
-        marking_writer(rows).option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(pieces)
-        source = pieces
-    files = len(spark.read.schema(rows.schema).parquet(source).inputFiles())
-    return arriving(spark, source, table, max(math.ceil(files / batches), 1))
+    # Spark streams a lone file only if a pattern names it. This one matches just the path, be it file or folder.
+    parent, _, name = path.rstrip("/").rpartition("/")
+    pattern = f"{parent or '.'}/{{{name}}}"
+    return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)

@@ -7,7 +7,8 @@ goes on where it stopped, and a batch that is run again replaces its own output.
 
 A job that needs no other table is a streaming aggregate. Spark runs those without adaptive
 execution, so a join in one could not split a hot account or payee. The jobs that join therefore
-summarise each batch with the batch views, and merge that summary into what they have stored.
+summarise each batch with the batch views, and merge that summary into the parts of their
+table that it touches.
 """
 
 from __future__ import annotations
@@ -46,6 +47,9 @@ BALANCES = """account_id bigint, month_no int, month string, book_id bigint, cur
 # Spark hands a batch over with all its columns, so streams are narrowed before that.
 _TRANSACTION_COLUMNS = ("book_id", "account_id", "entity_no", "txn_date", "amount")
 
+# Months share a part only if they are four years apart.
+_BY_MONTH = ("coalesce(12 * year(txn_date) + month(txn_date), 0)", 48)
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -95,7 +99,7 @@ def monthly_spending(lines: DataFrame, ledger: Ledger, folder: str) -> LiveTable
     of ids on to the scan of the transactions, which can then skip the other files.
     """
     key = ["book_id", "month", "top_category"]
-    table = UpsertTable(lines.sparkSession, f"{folder}/monthly_spending", SPENDING, key)
+    table = UpsertTable(lines.sparkSession, f"{folder}/monthly_spending", SPENDING, key, part_by="hash(book_id)")
 
     def added_up(parts: DataFrame) -> DataFrame:
         return parts.groupBy(*key).agg(F.expr("sum(lines) AS lines"), F.expr("sum(spent_base) AS spent_base"))
@@ -106,7 +110,8 @@ def monthly_spending(lines: DataFrame, ledger: Ledger, folder: str) -> LiveTable
         expenses = in_category(category_totals(counted, "month_no"), ledger, IS_EXPENSE)
         labelled = expenses.withColumns({"month": month_label(), "top_category": top_category()})
         changes = write_table(added_up(labelled), folder, "last_batch")
-        table.write(batch, added_up(changes.unionByName(sharing_key(table.read(before=batch), changes, key))))
+        stored = sharing_key(table.read(before=batch, around=changes), changes, key)
+        table.write(batch, added_up(changes.unionByName(stored)))
 
     needed = lines.where("deletion_count = 0").select("book_id", "txn_id", "category_id", "amount", "transfer_ref")
     return LiveTable(needed, table, apply, folder)
@@ -115,12 +120,13 @@ def monthly_spending(lines: DataFrame, ledger: Ledger, folder: str) -> LiveTable
 def duplicate_alerts(txns: DataFrame, ledger: Ledger, folder: str) -> LiveTable:
     """One alert per group of look-alike cash-flow transactions, updated as further copies arrive.
 
-    A copy may come at any time, so every batch's groups are kept under ``seen``. A new batch looks
-    there only from its own earliest date on, which lets Spark skip the older files.
+    A copy may come at any time, so all groups are kept in ``seen``, a table in parts by month. A batch
+    reads only the parts of its own months, so a back-dated row costs one more part and not all since.
     """
     key = ["account_id", "txn_date", "payee", "amount"]
     group = [*key, "book_id", "entity_no"]
-    table = UpsertTable(txns.sparkSession, f"{folder}/duplicate_alerts", ALERTS, key)
+    table = UpsertTable(txns.sparkSession, f"{folder}/duplicate_alerts", ALERTS, key, *_BY_MONTH)
+    seen = UpsertTable(txns.sparkSession, f"{folder}/seen", f"{ALERTS}, entity_no int", group, *_BY_MONTH)
 
     def grouped(parts: DataFrame) -> DataFrame:
         return parts.groupBy(*group).agg(
@@ -130,12 +136,11 @@ def duplicate_alerts(txns: DataFrame, ledger: Ledger, folder: str) -> LiveTable:
         )
 
     def apply(arrived: DataFrame, batch: int) -> None:
-        new = write_table(grouped(with_payee(arrived, ledger)), folder, f"seen/batch={batch}")
-        (earliest,) = new.agg(F.min("txn_date")).first()
-        seen = table.spark.read.schema(new.schema).parquet(f"{folder}/seen")
-        earlier = seen.where((F.col("batch") < batch) & (F.col("txn_date") >= earliest)).drop("batch")
-        copies = grouped(new.union(sharing_key(earlier, new, group))).where("copies > 1")
-        alerts = in_live_account(copies, ledger).where("kind = 'cashflow'")
+        new = write_table(grouped(with_payee(arrived, ledger)), folder, "last_batch")
+        earlier = sharing_key(seen.read(before=batch, around=new), new, group)
+        updated = write_table(grouped(new.unionByName(earlier)), folder, "last_groups")
+        seen.write(batch, updated)
+        alerts = in_live_account(updated.where("copies > 1"), ledger).where("kind = 'cashflow'")
         table.write(batch, alerts.selectExpr("first_txn_id", "last_txn_id", "book_id", *key, "copies"))
 
     singles = entries(ledger.with_tables(txns=txns)).selectExpr(
@@ -150,11 +155,12 @@ def account_balances(txns: DataFrame, ledger: Ledger, folder: str) -> LiveTable:
     A back-dated row moves all later balances too, so a batch's monthly sums are merged into all
     stored months of the accounts it touches.
     """
-    table = UpsertTable(txns.sparkSession, f"{folder}/account_balances", BALANCES, ["account_id", "month_no"])
+    key = ["account_id", "month_no"]
+    table = UpsertTable(txns.sparkSession, f"{folder}/account_balances", BALANCES, key, part_by="hash(account_id)")
 
     def apply(arrived: DataFrame, batch: int) -> None:
         changes = write_table(_monthly_changes(arrived, ledger), folder, "last_batch")
-        table.write(batch, _corrected_months(table.read(before=batch), changes))
+        table.write(batch, _corrected_months(table.read(before=batch, around=changes), changes))
 
     return LiveTable(entries(ledger.with_tables(txns=txns)).selectExpr(*_TRANSACTION_COLUMNS), table, apply, folder)
 

@@ -134,11 +134,18 @@ class Books:
         return len(feeds)
 
     def upload(self, store_name, content, uploaded="2026-06-01") -> int:
-        files = self.rows["store_files"]
-        files.append(
-            {"file_id": len(files) + 1, "store_name": store_name, "uploaded_at": instant(uploaded), "content": content}
-        )
-        return len(files)
+        """Add a file to both tables of uploads."""
+        file_id = len(self.rows["store_files"]) + 1
+        for table in ("store_files", "full_store_files"):
+            self.rows[table].append(
+                {"file_id": file_id, "store_name": store_name, "uploaded_at": instant(uploaded), "content": content}
+            )
+        return file_id
+
+
+def _declared(column: str) -> str:
+    """Ids and dates are declared as real files do. Other columns take any value as it is."""
+    return column + (" INTEGER" if column.endswith("ID") else " TIMESTAMP" if "DATE" in column else "")
 
 
 class Store:
@@ -171,7 +178,7 @@ class Store:
             database.execute("PRAGMA page_size = 1024")
             for table, rows in self.tables.items():
                 columns = [*dict.fromkeys(column for row in rows for column in row)]
-                database.execute(f"CREATE TABLE {table} ({', '.join(columns)})")
+                database.execute(f"CREATE TABLE {table} ({', '.join(map(_declared, columns))})")
                 values = [[row.get(column) for column in columns] for row in rows]
                 database.executemany(f"INSERT INTO {table} VALUES ({', '.join('?' * len(columns))})", values)
             database.commit()

@@ -82,8 +82,8 @@ class Snapshot:
 class Uploads:
     """The expected rows of each snapshot job, under the job's name."""
 
-    def __init__(self, data_dir: str) -> None:
-        uploads = {row["file_id"]: row for row in pq.read_table(f"{data_dir}/store_files.parquet").to_pylist()}
+    def __init__(self, data_dir: str, table: str = "store_files") -> None:
+        uploads = {row["file_id"]: row for row in pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()}
         self.files = sorted(map(Snapshot, uploads.values()), key=lambda file: (file.uploaded_at, file.id))
         self.stores = defaultdict(list)
         for file in self.files:

@@ -10,9 +10,11 @@ import pytest
 from daybook import Ledger
 from daybook.model.lines import posted_lines
 from daybook.operators.joins import splittable
-from daybook.plans import all_jobs, spending, views
+from daybook.plans import all_jobs, views
 from daybook.rates import convert
 from daybook.sources.bucketing import bucket_by_transaction
+from daybook.sources.snapshots import each_once
+from daybook.sources.tables import read_table
 from tests.comparing import assert_same_rows, settings, stated_rows
 
 REPORTS = [name for name, job in all_jobs().items() if "output_dir" not in inspect.signature(job).parameters]
@@ -42,8 +44,39 @@ def test_reports_stay_in_the_jvm_and_broadcast_only_rates(spark, messy_dir, name
     assert not re.search(r"Window .*\n(.*Sort .*\n)?.*SinglePartition", plan)
 
 
-def test_the_period_and_the_columns_reach_the_scans(spark, messy_dir):
-    scans = [line for line in _plan(spending.spending_by_category(spark, messy_dir)).splitlines() if "FileScan" in line]
+@pytest.mark.parametrize(
+    ("name", "table", "most"),
+    [
+        ("quality_summary", "txns", 4),
+        ("quality_summary", "split_lines", 2),
+        ("net_worth_history", "txns", 1),
+        ("monthly_balances", "txns", 1),
+        ("security_return", "txns", 1),
+        ("ledger_lines", "split_lines", 3),
+        ("top_categories_with_remainder", "split_lines", 1),
+        ("suggest_transfer_matches", "split_lines", 3),
+    ],
+)
+def test_fact_tables_are_not_scanned_over_and_over(spark, messy_dir, name, table, most):
+    rows = all_jobs()[name](spark, messy_dir)
+    rows.collect()
+    as_run = _plan(rows).rpartition("\n+- == Initial Plan ==")[0]
+    assert 0 < len(re.findall(rf"FileScan .*/{table}\.parquet", as_run)) <= most
+
+
+def test_files_that_came_once_are_not_shuffled_and_known_ones_not_read(spark, books, tmp_path):
+    for name in "abc":
+        books.upload(name, b"any content")
+    files = read_table(spark, books.write(tmp_path), "store_files")
+    plan = _plan(each_once(files, skip=files.where("file_id = 1")))
+    above_the_contents = re.split(r"FileScan parquet \[[^]]*content", plan)[0]
+    assert "BroadcastHashJoin" in above_the_contents and not re.search("Sort|Exchange", above_the_contents)
+    assert "FileScan" not in _plan(each_once(files, skip=files))
+
+
+@pytest.mark.parametrize("name", ["spending_by_category", "adhoc_ledger_sql"])
+def test_the_period_and_the_columns_reach_the_scans(spark, messy_dir, name):
+    scans = [line for line in _plan(all_jobs()[name](spark, messy_dir)).splitlines() if "FileScan" in line]
     (txns,) = (scan for scan in scans if "txns.parquet" in scan)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(entered_secs.*LessThan\(entered_secs", txns)
     assert not any("note" in scan or "payees.parquet" in scan for scan in scans)

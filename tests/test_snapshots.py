@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import sqlite3
+from contextlib import closing
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from daybook.plans import all_jobs, snapshots
+from daybook.plans import all_jobs, snapshots, views
 from daybook.snapshots import importing, loading
 from daybook.sources.snapshots import RawTables
 from daybook.sources.tables import read_table
@@ -36,7 +38,7 @@ def test_imported_books_have_the_status_of_their_files(spark, sample_dir):
     uploads = Uploads(sample_dir)
     newest = {file.id for file in uploads.newest}
     expected = [(row[0], row[1], *row[3:]) for row in uploads.store_intake() if row[0] in newest]
-    status = snapshots.store_import(spark, sample_dir)
+    status = snapshots.store_import(spark, sample_dir, uploads="store_files")
     assert_same_rows(
         status["file_id", "store_name", "base_currency", "transactions", "first_date", "last_date"].collect(), expected
     )
@@ -150,6 +152,64 @@ def test_intake_from_a_folder_leaves_it_alone_and_loads_nothing_twice(spark, tmp
     assert file.read_bytes() == content
 
 
+def test_a_folder_has_a_verdict_for_empty_namesake_and_half_logged_files(spark, tmp_path):
+    files = {"ann/Finances": _store(1).content(), "bob é+%/Finances": _store(1, 2).content(), "empty": b""}
+    for store, content in (files | {"busy": _store(1).content()}).items():
+        (tmp_path / "in" / store).mkdir(parents=True)
+        (tmp_path / "in" / store / "data").write_bytes(content)
+    (tmp_path / "in/ann/Finances/data-wal").touch()
+    with closing(sqlite3.connect(tmp_path / "in/busy/data", autocommit=True)) as in_use:
+        in_use.executescript("PRAGMA journal_mode = WAL; INSERT INTO ZTRANSACTION SELECT * FROM ZTRANSACTION")
+        profiles = snapshots.store_intake(spark, "", str(tmp_path / "in")).collect()
+    assert by_key(profiles, "store_name", "verdict", "transactions") == {
+        "ann/Finances": ("accepted", 1),
+        "bob é+%/Finances": ("accepted", 2),
+        "empty": ("not_a_store", None),
+        "busy": ("unreadable", None),
+    }
+
+
+def test_superseded_files_are_never_unpacked(spark, books, run, tmp_path):
+    books.upload("home", _store(1).content(), "2026-01-01")
+    newest = books.upload("home", _store(2).content(), "2026-02-01")
+    books.upload("home", b"junk", "2026-03-01")
+    run(snapshots.store_lines_load, output_dir=tmp_path / "out")
+    assert spark.read.parquet(f"{tmp_path}/out/unpacked").select("file_id").distinct().collect() == [(newest,)]
+
+
+def test_row_numbers_of_any_size_keep_their_links(spark, books, run, tmp_path):
+    store, huge = Store(), 2**63 - 1
+    store.account(Z_PK=2**32)
+    store.txn("2026-01-01", -5, Z_PK=huge, ZACCOUNT=2**32)
+    store.add("ZTAG", "user_tag", Z_PK=2**40, ZNAME="trip")
+    store.add("ZCASHFLOWTRANSACTIONENTRY", Z_PK=huge - 1, ZPARENT=huge, ZAMOUNT=-5, ZCATEGORYTAG=77)
+    store.link("Z_9USERTAGS", Z_9CASHFLOWTRANSACTIONENTRIES=huge - 1, Z_2USERTAGS=2**40)
+    books.upload("large numbers", store.content())
+    books.upload("other", _store(1).content())
+    assert [row.transactions for row in run(snapshots.store_import, output_dir=tmp_path / "out")] == [1, 1]
+    (line,) = views.ledger_lines(spark, f"{tmp_path}/out").collect()
+    assert (line.account, line.tags, line.category) == ("Checking", "trip", None) and line.category_id is not None
+
+
+def test_own_sql_reaches_any_raw_table_as_the_files_declare_it(books, run):
+    old, new, plain = _store(), _store(), _store()
+    old.add("ZRENAMINGRULE", ZRULEPATTERN="superseded", ZNAME=1, ZSINCEDATE=secs("2026-01-01"))
+    new.add("ZRENAMINGRULE", ZRULEPATTERN="SHOP*", ZNAME=2.5, ZSINCEDATE=secs("2026-01-01", 23.9) + 0.5)
+    new.add("ZRENAMINGRULE", ZRULEPATTERN="too early", ZNAME=3, ZSINCEDATE=secs("2020-01-01"))
+    for name, content in (("a", old.content()), ("a", new.content()), ("a", b"junk"), ("b", plain.content())):
+        books.upload(name, content)
+    query = """
+        SELECT store_name, account.ZNAME, rule.ZNAME, ZRULEPATTERN, date(ZSINCEDATE), account.ZINNOFILE
+        FROM zaccount AS account
+        LEFT JOIN (SELECT * FROM ZRENAMINGRULE WHERE date(ZSINCEDATE) BETWEEN :from AND :to) AS rule USING (store_name)
+        WHERE NOT EXISTS (SELECT ZANY FROM ZNOSUCHTABLE)
+        ORDER BY store_name"""
+    assert run(snapshots.adhoc_store_sql, query=query) == [
+        ("a", "Checking", 2.5, "SHOP*", date(2026, 1, 1), None),
+        ("b", "Checking", None, None, None, None),
+    ]
+
+
 def test_merging_applies_newer_snapshots_only_and_survives_a_stop(spark, books, tmp_path, monkeypatch):
     books.upload("home", _store(1, 2, 3).content(), "2026-03-01")
     books.upload("shop", _store(7).content(), "2026-03-01")

@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 
 from daybook.sources.exports import export_report, read_export
-from daybook.sources.storage import output_folder, shared_folder
+from daybook.sources.storage import Scratch, matching_paths, output_folder, shared_folder
 from daybook.sources.upsert_table import UpsertTable
 from tests.comparing import assert_same_rows
 
@@ -40,6 +40,25 @@ def test_a_compacted_batch_can_be_written_again_with_other_rows(spark, tmp_path)
     assert sorted(table.read().collect()) == [("a", 1), ("c", 3)]
 
 
+def test_a_batch_of_one_key_reads_and_rewrites_only_that_keys_part(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], part_by="int(key)", parts=8, compact_every=2)
+    table.write(0, spark.range(800).selectExpr("string(id) AS key", "0 AS value"))
+    for batch in (1, 2):
+        change = spark.createDataFrame([("11", batch)], SCHEMA)
+        assert {path.split("/")[-2] for path in table.read(around=change).inputFiles()} == {"part=3"}
+        table.write(batch, change)
+    written = {str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/0000000[12]/part=*")}
+    assert written == {"changes/00000001/part=3", "changes/00000002/part=3", "whole/00000002/part=3"}
+    assert dict(table.read().collect()) == {str(key): 2 * (key == 11) for key in range(800)}
+
+
+def test_working_tables_go_and_results_stay(spark):
+    with Scratch(spark, "test") as scratch:
+        working = scratch.table(spark.range(3))
+        result = scratch.result(working)
+    assert not matching_paths(spark, working.inputFiles()[0]) and result.count() == 3
+
+
 def test_a_half_written_batch_is_not_read(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.write(0, spark.createDataFrame([("a", 1)], SCHEMA))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import shutil
 from dataclasses import replace
 
 import pyarrow.parquet as pq
@@ -37,7 +38,7 @@ def test_a_stream_stopped_mid_batch_resumes_without_loss_or_repeat(spark, sample
     random.Random(3).shuffle(rows)
 
     def job() -> live_tables.LiveTable:
-        stream = arriving(spark, str(tmp_path / "landing"), table, files_per_batch=1)
+        stream = arriving(spark, str(tmp_path / "landing"), table, batch_bytes=1)
         return set_up(stream, Ledger.open(spark, data_dir), str(tmp_path / "job"))
 
     for part in (0, 1):
@@ -63,22 +64,25 @@ def test_a_stream_stopped_mid_batch_resumes_without_loss_or_repeat(spark, sample
         assert_same_rows(result, stated_rows(data_dir, name))
 
 
-def test_a_backfill_takes_several_batches_and_a_rerun_adds_none(spark, messy_dir, tmp_path):
-    def batches_done():
-        return sorted(path.name for path in (tmp_path / "progress" / "commits").glob("[0-9]*"))
-
-    first = streams.stream_account_balances(spark, messy_dir, tmp_path).collect()
-    assert batches_done() == ["0", "1", "2"]
-    assert_same_rows(streams.stream_account_balances(spark, messy_dir, tmp_path).collect(), first)
-    assert batches_done() == ["0", "1", "2"]
+@pytest.mark.parametrize("name", JOBS)
+def test_a_rerun_takes_what_has_landed_in_a_table_of_one_file(spark, sample_dir, messy_dir, tmp_path, name):
+    table, job = JOBS[name][0], getattr(streams, name)
+    whole_dir = sample_dir if table == "store_files" else messy_dir
+    rows = pq.read_table(f"{whole_dir}/{table}.parquet").to_pylist()
+    data_dir = shutil.copytree(messy_dir, tmp_path / "data", ignore=shutil.ignore_patterns(f"{table}.parquet"))
+    for part in (0, 1):
+        write_rows(table, rows[part::2], data_dir / f"{table}.parquet" / f"{part}.parquet")
+        result = job(spark, str(data_dir), output_dir=tmp_path / "job").collect()
+    expected = Uploads(whole_dir).stream_store_refresh() if table == "store_files" else stated_rows(whole_dir, name)
+    assert_same_rows(result, expected)
 
 
-def test_a_table_of_many_files_is_streamed_where_it_lies(spark, messy_dir, tmp_path):
+def test_batches_are_bounded_in_bytes_and_a_rerun_adds_none(spark, messy_dir, tmp_path):
     quotes = pq.read_table(f"{messy_dir}/security_quotes.parquet").to_pylist()
     for part in range(5):
-        write_rows(
-            "security_quotes", quotes[part::5], tmp_path / "data" / "security_quotes.parquet" / f"{part}.parquet"
-        )
-    latest = streams.stream_latest_quotes(spark, str(tmp_path / "data"), tmp_path / "job")
-    assert_same_rows(latest.collect(), stated_rows(messy_dir, "stream_latest_quotes"))
-    assert not (tmp_path / "job" / "backfill").exists()
+        write_rows("security_quotes", quotes[part::5], tmp_path / "landing" / f"{part}.parquet")
+    two_files = int(2.5 * (tmp_path / "landing" / "0.parquet").stat().st_size)
+    for _ in range(2):
+        latest = streams.stream_latest_quotes(spark, "", tmp_path / "job", tmp_path / "landing", two_files)
+        assert_same_rows(latest.collect(), stated_rows(messy_dir, "stream_latest_quotes"))
+        assert sorted(path.name for path in (tmp_path / "job/progress/commits").glob("[0-9]*")) == ["0", "1", "2"]

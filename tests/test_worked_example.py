@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
-from daybook import Ledger, Params
-from daybook.plans import investments, lookups, net_worth, quality, spending, views
-from daybook.rates.table import rate_table
-from daybook.snapshots.importing import import_books
-from daybook.sources.tables import read_table
-from tests.builders import Books, Store, secs, write_rows
+from daybook import Params
+from daybook.plans import investments, lookups, net_worth, publishing, quality, snapshots, spending, views
+from tests.builders import Books, Store, secs
 from tests.comparing import by_key
 
 YEAR_2024 = Params(today=date(2026, 9, 6), start=date(2024, 1, 1), end=date(2024, 12, 31))
@@ -88,28 +86,25 @@ def _as_database() -> bytes:
         held = position if kind == "investment" else None
         txn = store.txn(day, amount, kind, ZACCOUNT=account, ZRECONCILESTATUS=code, ZPOSITION=held, ZUNITS=units)
         line = {"ZPARENT": txn, "ZAMOUNT": amount, "ZCATEGORYTAG": category, "ZTRANSFER": other_leg}
-        store.add("ZCASHFLOWTRANSACTIONENTRY", Z_PK=txn + 100, ZLINENUMBER=txn, **line)
+        store.add("ZCASHFLOWTRANSACTIONENTRY", Z_PK=txn + 100, ZBATCHID=txn + 100, ZLINEID=txn, **line)
     return store.content()
 
 
 @pytest.fixture(scope="module", params=["tables", "database file"])
 def report(request, spark, tmp_path_factory):
-    """Run a job on the household, whose rate table has been rebuilt with its spot rate."""
-    folder = tmp_path_factory.mktemp("household")
+    """Run a job on the household. An import counts its spot rate by itself, and plain tables when asked to."""
+    folder, params = tmp_path_factory.mktemp("household"), YEAR_2024
     books = Books()
     books.rate("EUR", "2024-01-01", 1.10)
     books.rate("EUR", "2024-02-01", 1.08)
     if request.param == "tables":
         _as_tables(books)
         books.write(folder)
+        params = replace(params, spot_rates=True)
     else:
         books.upload("household", _as_database())
-        uploads = read_table(spark, books.write(tmp_path_factory.mktemp("uploads")), "store_files")
-        import_books(uploads, str(folder), line_number_column="ZLINENUMBER")
-        write_rows("fx_rates", books.rows["fx_rates"], folder / "fx_rates.parquet")
-    rebuilt = rate_table(Ledger.open(spark, str(folder))).collect()
-    write_rows("fx_rates", [row.asDict() for row in rebuilt], folder / "fx_rates.parquet")
-    return lambda job, **options: job(spark, str(folder), YEAR_2024, **options).collect()
+        snapshots.store_import(spark, books.write(tmp_path_factory.mktemp("uploads")), output_dir=folder)
+    return lambda job, **options: job(spark, str(folder), params, **options).collect()
 
 
 def test_status(report):
@@ -126,6 +121,11 @@ def test_lines_have_paths_transfers_and_tags(report):
     assert [row.amount_base for row in report(lookups.tagged_lines)] == [-100]
 
 
+def test_own_sql_sees_tags_and_base_amounts_together(report):
+    query = "SELECT txn_date, amount_base, status, transfer_account FROM period_full_lines WHERE tags LIKE '%vacation%'"
+    assert report(publishing.adhoc_ledger_sql, query=query) == [(date(2024, 1, 20), -100, "cleared", None)]
+
+
 def test_lines_convert_at_the_rate_of_their_day(report):
     assert by_key(report(views.lines_in_other_base, currency="eur"), "amount", "amount_base")[-100] == -90.91
     assert by_key(report(views.lines_in_base), "amount", "base_currency", "amount_base")[-50] == ("USD", -54)
@@ -166,6 +166,13 @@ def test_history_uses_the_rate_and_price_of_each_month_end(report):
     assert by_key(balances, "month", "balance")["2024-02"] == 2400
 
 
+def test_what_moved_net_worth(report):
+    parts = ("change_base", "flows_base", "investments_base", "exchange_base")
+    months = by_key(report(net_worth.net_worth_drivers), "month", *parts)
+    assert "2024-01" not in months
+    assert (months["2024-02"], months["2024-06"]) == ((-454, -54, -400, 0), (455, 0, 455, 0))
+
+
 def test_investments(report):
     (held,) = report(investments.portfolio_holdings)
     assert (held.units, held.price, held.value, held.unrealized_gain, held.gain_pct) == (10, 50, 500, 100, 25)
@@ -173,8 +180,10 @@ def test_investments(report):
     assert (total.status, *total[-6:]) == ("open", 400, 0, 5, 500, 105, 26.3)
 
 
-def test_quality(report):
+def test_quality(report, request):
     problems = {name: n for name, n in by_key(report(quality.quality_summary), "check_name", "n").items() if n}
+    # The cached euro series ended in 2024, and only an import stores today's spot rate with it.
+    assert problems.pop("currency pairs with stale rates", 0) == (request.node.callspec.params["report"] == "tables")
     assert problems == {
         "stale open accounts": 4,
         "uncleared older than 90 days": 4,
