@@ -1,8 +1,8 @@
 """Operators that turn raw documents into training data for language models.
 
-They take a DataFrame with an integer ``doc_id`` and a string ``text``; the HTML extractor takes ``url`` and
-``html``. A word is a run of characters other than space, tab, line feed, vertical tab, form feed and carriage
-return. Where an operator returns its input's columns, a column that it adds replaces one of the same name.
+They take a DataFrame with an integer ``doc_id`` and a string ``text``; the HTML extractor takes ``page_id``,
+``url`` and ``html``. A word is a run of characters other than space, tab, line feed, vertical tab, form feed and
+carriage return. Where an operator returns its input's columns, one that it adds replaces a namesake.
 
 ``support`` holds the Spark plumbing that the operators share, ``structures`` the data structures that their
 tasks build, and ``jobs`` applies each operator to a data folder.

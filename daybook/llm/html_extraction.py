@@ -33,12 +33,14 @@ def extract_articles(pages: DataFrame, cohort_pages: int = 128, cohort_bytes: in
 
     Null, empty or textless html gives the empty text; broken or very long html is read to its end. Pages
     without a host, and hosts with fewer than three distinct pages, are judged by their structure alone. Every
-    row is returned, and a repeated page counts as evidence once. An empty table gives an empty result.
+    row is returned, even with a null or repeated ``page_id``, and copies of a page count as evidence once. Other
+    columns pass through, but for namesakes of the new ones. An empty table gives an empty result.
     """
     spark = pages.sparkSession
     host = F.regexp_extract(F.lower(text_or_empty("url")), HOST, 1)
-    draw = F.xxhash64("url", "html")
-    rows = set_aside(pages, "url", "html").withColumns({"url": valid_text("url"), "html": text_or_empty("html")})
+    draw = F.xxhash64("page_id", "url", "html")
+    rows = set_aside(pages, "page_id", "url", "html")
+    rows = rows.withColumns({"url": valid_text("url"), "html": text_or_empty("html")})
     rows = rows.withColumn("site", F.when(host == "", draw).otherwise(F.xxhash64(host)))
 
     with Scratch(spark, "html-extraction") as scratch:

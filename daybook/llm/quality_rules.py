@@ -70,7 +70,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     failed lines hold too large a share (``lost_chars``) of its word characters. Blank lines never fail.
 
     Every row is judged alone, so ids may be null or repeated. A null text counts as empty, and is rejected.
-    The work grows as n log n with a text's length. An empty table gives an empty result.
+    The work grows as n log n with a text's length. Other columns pass through, but for namesakes of the new
+    ones. An empty table gives an empty result.
     """
     rows = computed_once(set_aside(docs, "text"), split=F.transform(F.split(text_or_empty(), "\n"), _with_words))
     rows = computed_once(

@@ -50,7 +50,8 @@ def remove_repeated_windows(
 
     A null text stays null and has no words. A text shorter than the window is never touched, and a long one is
     processed whole. Rows that share an id count as separate documents in the order of their texts, so a
-    repeated row loses its text. Rows without an id come last. An empty table gives an empty result.
+    repeated row loses its text. Rows without an id come last. Other columns pass through, but for namesakes of
+    the new ones. An empty table gives an empty result.
     """
     if window < 1:
         raise ValueError("window must be at least 1")

@@ -18,6 +18,7 @@ CLASHING = (
     "a.b",
     "with space",
 )
+TYPED_VALUES = ("NULL", "TIMESTAMP '2020-01-01'", "1.5", "map('k', array(1))", "struct(DATE '2020-01-01', X'FF')")
 
 
 def words(text: str | None) -> list[str]:
@@ -73,8 +74,9 @@ def frame(spark: SparkSession, rows: Rows) -> DataFrame:
 
 
 def with_clashes(rows: DataFrame, *more: str) -> DataFrame:
-    """Add a column under each clashing name, holding that name."""
-    return rows.selectExpr("*", *(f"'{name}' AS `{name}`" for name in (*CLASHING, *more)))
+    """Add a column under each clashing name, holding that name, and some columns of awkward types."""
+    typed = (f"{value} AS typed_{number}" for number, value in enumerate(TYPED_VALUES))
+    return rows.selectExpr("*", *(f"'{name}' AS `{name}`" for name in (*CLASHING, *more)), *typed)
 
 
 def clashes_survive(rows: list) -> bool:
