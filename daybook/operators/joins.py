@@ -30,7 +30,7 @@ def is_small(lookup: DataFrame, source: DataFrame) -> bool:
     """
     threshold = broadcast_threshold(source.sparkSession)
     row_bytes = ROW_OVERHEAD_BYTES + sum(TEXT_BYTES if kind == "string" else 8 for _, kind in lookup.dtypes)
-    return stored_bytes(source) <= threshold and source.count() * row_bytes <= threshold
+    return stored_bytes(source) <= threshold and source.coalesce(1).count() * row_bytes <= threshold
 
 
 def broadcast_if_small(lookup: DataFrame, source: DataFrame) -> DataFrame:

@@ -14,9 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.params import Params
 from daybook.snapshots import contents
-from daybook.sources.snapshots import CORE_LAYOUT, VERDICT_COLUMNS, Layout, RawTables, each_once, newest_files
+from daybook.sources.snapshots import (
+    CORE_LAYOUT,
+    VERDICT_COLUMNS,
+    Layout,
+    RawTables,
+    deliveries,
+    each_once,
+    newest_files,
+)
 from daybook.sources.sqlite_file import ACCEPTED
-from daybook.sources.storage import run_together
+from daybook.sources.storage import run_together, write_table
 from daybook.sources.upsert_table import UpsertTable
 
 PROFILES = """file_id bigint, store_name string, verdict string, base_currency string, transactions bigint,
@@ -59,11 +67,13 @@ class NewestSnapshotTable:
         spark = self.rows.spark
         examined = UpsertTable(spark, f"{self.folder}/examined_files", FILES, ["file_id", "store_name"], BY_STORE)
         batch = examined.next_batch() if batch is None else batch
-        earlier = examined.read(before=batch, around=files)
-        new = RawTables.unpack(each_once(files, skip=earlier), f"{self.folder}/examined", {})
+        delivered = write_table(deliveries(files), self.folder, "last_batch")
+        chosen = partial(each_once, files, delivered=delivered)
+        earlier = examined.read(before=batch, around=delivered)
+        new = RawTables.unpack(chosen(skip=earlier), f"{self.folder}/examined", {})
         accepted = earlier.unionByName(new.verdicts()).where(f"verdict = '{ACCEPTED}'")
         newer = newest_files(accepted).join(new.accepted(), "file_id", "left_semi")
-        raw = RawTables.unpack(each_once(files, only=newer), f"{self.folder}/unpacked", self.layout)
+        raw = RawTables.unpack(chosen(only=newer), f"{self.folder}/unpacked", self.layout)
         outdated = self.rows.read(before=batch, around=raw.accepted()).join(raw.accepted(), "store_name", "left_semi")
         writes = {
             "rows": partial(self.rows.write, batch, self.extract(raw), outdated),

@@ -95,14 +95,21 @@ def read_snapshot_folder(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def each_once(files: DataFrame, skip: DataFrame | None = None, only: DataFrame | None = None) -> DataFrame:
+def deliveries(files: DataFrame) -> DataFrame:
+    """Each file's id and store, and whether it ``came_once``."""
+    return files.groupBy("file_id", "store_name").agg(F.expr("count(*) = 1 AS came_once"))
+
+
+def each_once(
+    files: DataFrame, skip: DataFrame | None = None, only: DataFrame | None = None, delivered: DataFrame | None = None
+) -> DataFrame:
     """One row per file, without the ids in ``skip``, or with just those in ``only``.
 
     The choice is made on the ids alone. A file that came once goes straight from the scan to its reader, and
-    if no file is wanted, none is read.
+    if no file is wanted, none is read. Pass the stored ``deliveries`` where ids cannot be read without contents.
     """
     files = files.select("file_id", "store_name", "uploaded_at", "content")
-    wanted = files.groupBy("file_id").agg(F.expr("count(*) = 1 AS came_once"))
+    wanted = deliveries(files) if delivered is None else delivered
     for ids, how in ((skip, "left_anti"), (only, "left_semi")):
         wanted = wanted if ids is None else wanted.join(ids.select("file_id"), "file_id", how)
     single, repeated = wanted.agg(F.expr("count_if(came_once)"), F.expr("count_if(NOT came_once)")).first()
