@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from datetime import date, timedelta
+from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from daybook import Ledger, Params
@@ -14,13 +15,10 @@ from daybook.plans import net_worth, rates, snapshots, spending, views
 from daybook.rates.own_base import OwnBases
 from tests.builders import Store, secs
 from tests.comparing import assert_same_rows, by_key
+from tests.owner_figures import Owner, day_of
 from tests.snapshot_reading import Uploads
 
 
-def _day(seconds):
-    return None if seconds is None else date(2001, 1, 1) + timedelta(days=seconds // 86_400)
-
-
 def test_the_example_over_raw_tables_agrees_with_reading_the_files(spark, sample_dir):
     expected = []
     for file in Uploads(sample_dir, "full_store_files").newest:
@@ -30,8 +28,8 @@ def test_the_example_over_raw_tables_agrees_with_reading_the_files(spark, sample
             latest = max(own, key=lambda row: (math.floor(row["ZDATEASOF"]), row["Z_PK"]), default={})
             held = {row["ZSECURITY"] for row in file.live("ZPOSITION").values() if row["ZACCOUNT"] == number} - {None}
             splits = sum(row["ZSECURITY"] in held for row in file.live("ZSECURITYSPLIT").values())
-            loan = (account.get("ZINTERESTRATE"), _day(account.get("ZLOANFIRSTPAYMENTDATE")))
-            statement = (_day(latest.get("ZDATEASOF")), latest.get("ZAVAILCASH"))
+            loan = (account.get("ZINTERESTRATE"), day_of(account.get("ZLOANFIRSTPAYMENTDATE")))
+            statement = (day_of(latest.get("ZDATEASOF")), latest.get("ZAVAILCASH"))
             expected.append((file.store, number, account["ZNAME"], *loan, *statement, splits))
     assert Counter(snapshots.adhoc_store_sql(spark, sample_dir).collect()) == Counter(expected) != Counter()
 
@@ -49,6 +47,13 @@ def test_an_import_finds_the_column_that_transfers_quote(spark, sample_dir, tmp_
     assert legs.count() == pytest.approx(expected, rel=0.05) and expected > 20
 
 
+def test_owners_figures_agree_with_working_through_each_file(spark, sample_dir):
+    cached = pq.read_table(f"{sample_dir}/fx_rates.parquet").to_pylist()
+    expected = [Owner(file, cached).headlines() for file in Uploads(sample_dir, "full_store_files").newest]
+    assert len({row[1] for row in expected}) > 1
+    assert_same_rows(snapshots.store_reports(spark, sample_dir).collect(), expected)
+
+
 def _foreign_store(home: str, spot: float | None) -> bytes:
     store = Store()
     store.add("ZDOCUMENTPROPERTY", ZNAME="homeCurrencyCode", ZSTRINGVALUE=home)
