@@ -181,7 +181,7 @@ def unpriced_holdings(ledger: Ledger) -> DataFrame:
 
 
 def _unit_gaps(activity: DataFrame, ledger: Ledger) -> DataFrame:
-    traded = activity.groupBy("position_id").agg(F.expr("sum(units) AS traded"))
+    traded = activity.groupBy("position_id").agg(F.expr(f"CAST(sum(units) AS {UNITS}) AS traded"))
     return (
         ledger.live("positions")
         .withColumn("lot_units", or_zero(lot_total("units", UNITS)))
