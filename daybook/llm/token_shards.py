@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.structures.feistel import FeistelPermutation
@@ -31,6 +31,7 @@ from daybook.sources.storage import Scratch
 
 BLOCKS_PER_SECTION = 4096
 INDEX = "doc_id long, start long, length long, sequence_no long, slot long, position long"
+SEQUENCES = "slot long, shard long, byte_offset long, ids binary"
 
 
 @dataclass(frozen=True)
@@ -118,19 +119,10 @@ def read_shards(spark: SparkSession, folder: str, from_slot: int = 0) -> DataFra
     """The sequences from a slot on: slot, shard, byte_offset and packed ids. Earlier shards are not opened."""
     layout = ShardLayout.read(spark, folder)
     if from_slot >= layout.n_sequences:
-        return spark.createDataFrame([], "slot long, shard long, byte_offset long, ids binary")
-
-    def record(number: Column) -> Column:
-        return F.substring("content", number * layout.stride + 1, layout.stride - layout.token_bytes)
-
-    files = spark.read.format("binaryFile").load(f"{folder}/tokens").withColumn("shard", F.col("shard").cast("long"))
-    numbers = F.sequence(F.lit(0), F.expr(f"int(length div {layout.stride}) - 1"))
-    records = files.where(F.col("shard") >= layout.locate(from_slot)[0]).select(
-        "shard", F.posexplode(F.transform(numbers, record)).alias("number", "ids")
-    )
-    slot = F.col("shard") * layout.sequences_per_shard + F.col("number")
-    byte_offset = F.col("number").cast("long") * layout.stride
-    return records.where(slot >= from_slot).select(slot.alias("slot"), "shard", byte_offset.alias("byte_offset"), "ids")
+        return spark.createDataFrame([], SEQUENCES)
+    files = spark.read.format("binaryFile").load(f"{folder}/tokens")
+    files = files.where(F.col("shard") >= layout.locate(from_slot)[0]).selectExpr("bigint(shard)", "content")
+    return map_batches(files, partial(_sequences, layout), SEQUENCES, "content").where(F.col("slot") >= from_slot)
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,3 +197,16 @@ def _records(layout: ShardLayout, runs: pa.Table) -> Columns:
         ids[at : at + len(run)] = run
     records = to_binaries(ids, np.arange(len(slots) + 1) * layout.sequence_length)
     return {"shard": np.full(len(slots), shard), "slot": slots, "ids": records}
+
+
+def _sequences(layout: ShardLayout, files: pa.Table) -> Columns:
+    ids, offsets = from_binaries(files["content"], layout.dtype)
+    counts = np.diff(offsets) // (layout.sequence_length + 1)
+    shards, numbers = np.repeat(files["shard"].to_numpy(), counts), ranges(0, counts)
+    records = ids.reshape(len(numbers), -1)[:, :-1]
+    return {
+        "slot": shards * layout.sequences_per_shard + numbers,
+        "shard": shards,
+        "byte_offset": numbers * layout.stride,
+        "ids": to_binaries(records.ravel(), np.arange(len(numbers) + 1) * layout.sequence_length),
+    }
