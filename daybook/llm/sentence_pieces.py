@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from daybook.llm.structures.backtracking_bpe import BacktrackingEncoder
-from daybook.llm.support.arrays import from_binaries, from_lists, to_binaries, to_lists, whole
+from daybook.llm.support.arrays import from_binaries, from_lists, joined, to_binaries, to_lists, whole
 from daybook.llm.support.frames import restore, set_aside, valid_text
 from daybook.llm.support.tasks import Columns, columns_of, extended, map_batches
 from daybook.llm.support.tokenizing import WordMemo, share_file, terminated
@@ -111,15 +111,14 @@ class PieceCodec:
         is_bound[1:-1] = is_space[1:] & ~is_space[:-1] | is_feed[1:] | is_feed[:-1]
         is_bound[text_bounds] = True
         bounds = np.flatnonzero(is_bound)
-        words = to_binaries(spelling, bounds).view(pa.string()).dictionary_encode()
-        packed = self._memo.encode_texts(words.dictionary, words.indices, np.searchsorted(bounds, text_bounds))
-        ids, offsets = from_binaries(packed, np.int32)
+        encoded = self._memo.encode(to_binaries(spelling, bounds).view(pa.string()))
+        ids, offsets = from_binaries(joined(encoded, np.searchsorted(bounds, text_bounds)), np.int32)
         return terminated(ids, offsets, self.end_id) if add_end else (ids, offsets)
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
         """The text of each stretch of ids. A control id ends a run of fallback bytes, so texts are cut there."""
         cuts = np.union1d(offsets, np.flatnonzero(self._is_control[ids]) + 1)
-        parts = pc.binary_join(to_lists(self._surfaces.take(ids), cuts), b"").to_pylist()
+        parts = joined(self._surfaces.take(ids), cuts).to_pylist()
         texts: list[list[str]] = [[] for _ in offsets[1:]]
         for row, start, part in zip(np.searchsorted(offsets, cuts, side="right") - 1, cuts, parts):
             if part:

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -75,6 +76,11 @@ def to_binaries(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def joined(binaries: pa.Array, offsets: np.ndarray) -> pa.BinaryArray:
+    """Consecutive stretches of a binary column, each as one value."""
+    return pc.binary_join(to_lists(binaries, offsets), b"")
+
+
 def from_binaries(column: pa.Array | pa.ChunkedArray, dtype: np.typing.DTypeLike) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets of a binary or string column without nulls."""
     packed = whole(column).cast(pa.large_binary())

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import batched, chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -15,15 +16,20 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from daybook.llm.support.arrays import from_binaries, offsets_of, to_binaries, to_lists
+from daybook.llm.support.arrays import from_binaries, joined, offsets_of, to_binaries
 from daybook.llm.support.words import Words
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 REMEMBERED_WORDS = 500_000
 LONGEST_REMEMBERED_WORD = 40
 WORDS_PER_CALL = 2_000
-# Tokenizers that see white space encode this differently from its words taken one by one.
-WHITE_SPACE_PROBE = " one  two\tthree\r\n4 , five\v\f. "
+
+# A plain word is Latin letters and perhaps some closing marks. Most words of most texts are.
+LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+MARKS = ".,;:!?"
+PLAIN_WORD = f"^[{LETTERS}]+[{MARKS}]*$"
+# Tokenizers that see white space or case, or join marks to letters, encode this differently word by word.
+PROBE = " One  two,\tTHREE?!\r\n4 , fifty-five\v\f. Élan; ÜBERGRÖßE: isn't unheardofly... "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -43,55 +49,69 @@ class WordMemo:
         self._encode_new = encode_new
         self._known: dict[str, bytes] = {}
 
-    def encode(self, words: list[str]) -> list[bytes]:
+    def encode(self, words: pa.Array) -> pa.BinaryArray:
         """The ids of each word, as packed 32-bit integers."""
-        encoded = list(map(self._known.get, words))
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        encoded = list(map(self._known.get, distinct))
         missing = [at for at, ids in enumerate(encoded) if ids is None]
         if len(self._known) + len(missing) > REMEMBERED_WORDS:
             self._known = dict(islice(self._known.items(), REMEMBERED_WORDS // 2))
-        for at, ids in zip(missing, self._encode_new([words[at] for at in missing])):
+        for at, ids in zip(missing, self._encode_new([distinct[at] for at in missing])):
             encoded[at] = ids
-            if len(words[at]) <= LONGEST_REMEMBERED_WORD:
-                self._known[words[at]] = ids
-        return encoded
-
-    def encode_texts(self, vocabulary: pa.Array, words: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
-        """The packed ids of texts that are given as consecutive stretches of places in a vocabulary."""
-        encoded = pa.array(self.encode(vocabulary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
-        return pc.binary_join(to_lists(encoded.take(words), offsets), b"")
+            if len(distinct[at]) <= LONGEST_REMEMBERED_WORD:
+                self._known[distinct[at]] = ids
+        return pa.array(encoded, pa.binary()).take(coded.indices)
 
 
 class TextEncoder:
-    """A ``tokenizers`` model, without special tokens, padding or truncation."""
+    """A ``tokenizers`` model, without special tokens, padding or truncation.
+
+    A model that ignores white space and case, as a probe shows, is asked about each distinct word only once,
+    and about a plain word's letters and marks separately. Any other gets whole texts.
+    """
 
     def __init__(self, definition: bytes) -> None:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._memo = WordMemo(self._encode_words)
+        self._memo = WordMemo(self._encode_new)
         self.vocabulary_size: int = self._tokenizer.get_vocab_size()
-        self._by_word = self._encode_whole(WHITE_SPACE_PROBE) == b"".join(self._encode_words(WHITE_SPACE_PROBE.split()))
+        probe = " ".join([PROBE, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())])
+        self._by_word = self._word_by_word(pa.array([probe])) == self._text_by_text(pa.array([probe]))
 
     def encode(self, texts: pa.Array | pa.ChunkedArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and their offsets. A null text counts as empty."""
-        if self._by_word:
-            words = Words(texts)
-            packed = self._memo.encode_texts(words.vocabulary, words.ids, words.offsets)
-        else:
-            packed = pa.array([self._encode_whole(text or "") for text in texts.to_pylist()], pa.binary())
+        packed = self._word_by_word(texts) if self._by_word else self._text_by_text(texts)
         return terminated(*from_binaries(packed, np.int32), end_id)
 
-    def _encode_whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.int32).tobytes()
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        def encode(some: list[str]) -> np.ndarray:
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            offsets = offsets_of(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-            return to_binaries(np.array(encoding.ids, np.int32), offsets).to_numpy(zero_copy_only=False)
-
-        calls = (words[start : start + WORDS_PER_CALL] for start in range(0, len(words), WORDS_PER_CALL))
-        return list(chain.from_iterable(map(encode, calls)))
+    def _text_by_text(self, texts: pa.Array | pa.ChunkedArray) -> pa.BinaryArray:
+        encodings = (self._tokenizer.encode(text or "", add_special_tokens=False) for text in texts.to_pylist())
+        return pa.array([array("i", encoding.ids).tobytes() for encoding in encodings], pa.binary())
+
+    def _word_by_word(self, texts: pa.Array | pa.ChunkedArray) -> pa.BinaryArray:
+        words = Words(texts)
+        is_plain = pc.match_substring_regex(words.vocabulary, PLAIN_WORD)
+        stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words.vocabulary, MARKS)), words.vocabulary)
+        marks = pc.if_else(is_plain, pc.utf8_ltrim(words.vocabulary, LETTERS), "")
+        encoded = pc.binary_join_element_wise(self._memo.encode(stems), self._memo.encode(marks), b"")
+        return joined(encoded.take(words.ids), words.offsets)
+
+    def _encode_new(self, words: list[str]) -> list[bytes]:
+        """Small ASCII letters need no normalising or splitting, so they go straight to the model."""
+        is_bare = [word.isascii() and word.isalpha() and word.islower() for word in words]
+        others = (word for word, bare in zip(words, is_bare) if not bare)
+        encoded = chain.from_iterable(map(self._encode_together, batched(others, WORDS_PER_CALL)))
+        tokenize = self._tokenizer.model.tokenize
+        return [
+            array("i", [token.id for token in tokenize(word)]).tobytes() if bare else next(encoded)
+            for word, bare in zip(words, is_bare)
+        ]
+
+    def _encode_together(self, words: tuple[str, ...]) -> np.ndarray:
+        encoding = self._tokenizer.encode(list(words), is_pretokenized=True, add_special_tokens=False)
+        offsets = offsets_of(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words)))
+        return to_binaries(np.array(encoding.ids, np.int32), offsets).to_numpy(zero_copy_only=False)
 
 
 @lru_cache(maxsize=1)

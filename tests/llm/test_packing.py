@@ -5,9 +5,12 @@ from __future__ import annotations
 import math
 import random
 import zlib
+from functools import cache
 from itertools import chain, groupby
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,9 +19,11 @@ from tokenizers import Tokenizer
 from daybook.llm import jobs
 from daybook.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from daybook.llm.structures.bin_completion import best_fit_decreasing, pack_sizes, waste_bound
-from daybook.llm.support.tokenizing import tokenizer_file
+from daybook.llm.support.tokenizing import text_encoder, tokenizer_file
 from tests.llm.corpora import frame, numbered, odd_texts, with_clashes
 
+FRAGMENTS = st.sampled_from([*"aJZéÉßÿµ×İΣ7'.,!:- \n\x85\u030c", "s", "The", "<|endoftext|>", "<|ENDOFTEXT|>"])
+
 
 def fewest_bins(sizes, capacity):
     """For each subset, the fewest bins and then the least load of the last one."""
@@ -50,9 +55,22 @@ def test_a_search_that_is_cut_short_still_places_everything(sizes, steps):
     assert len(bins) <= len(best_fit_decreasing(sizes, 50))
 
 
+@cache
+def word_tokenizer():
+    definition = Path(tokenizer_file(jobs.WORD_TOKENIZER)).read_bytes()
+    return Tokenizer.from_buffer(definition), text_encoder(definition)
+
+
+@given(st.text() | st.text(st.characters(max_codepoint=255)) | st.lists(FRAGMENTS).map("".join))
+@settings(deadline=None, max_examples=600)
+def test_encoding_word_by_word_equals_the_tokenizer(text):
+    tokenizer, encoder = word_tokenizer()
+    assert encoder.encode(pa.array([text]), 1)[0].tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+
+
 def test_the_job_cuts_as_the_tokenizer_counts_and_leaves_no_gaps(spark, sample_rows, data_folder):
     rows = numbered([*(text for _, text in sample_rows[:400]), *odd_texts(), "a " * 4095, "a " * 4096])
-    tokenizer, expected = Tokenizer.from_file(tokenizer_file(jobs.WORD_TOKENIZER)), []
+    tokenizer, expected = word_tokenizer()[0], []
     for doc_id, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
         pieces = enumerate(np.split(ids, range(4096, len(ids), 4096)))
