@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.support.frames import WORD, computed_once, restore, salted_join, set_aside, with_identity
+from daybook.llm.support.frames import WORD, computed_once, growing, restore, salted_join, set_aside, with_identity
 from daybook.sources.storage import Scratch
 
 # The rolling hash is a polynomial in BASE modulo this prime, small enough for products to fit 64 bits.
@@ -45,7 +45,7 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, divisor: int = 2, m
         )
 
     rows = computed_once(
-        rows.join(removals, "document", "left"),
+        rows.join(growing(removals), "document", "left"),
         lines=F.split(F.col("text").cast("string"), "\n"),
         gone=F.flatten(F.transform("removed", lambda chunk: F.sequence(chunk.first_line, chunk.last_line))),
     )
