@@ -19,7 +19,15 @@ from pyspark.sql.types import StringType
 
 from daybook.llm.structures.quotient_filter import CountingQuotientFilter
 from daybook.llm.support.arrays import run_heads
-from daybook.llm.support.frames import restore, salted_join, set_aside, share_count, text_or_empty, with_identity
+from daybook.llm.support.frames import (
+    growing,
+    restore,
+    salted_join,
+    set_aside,
+    share_count,
+    text_or_empty,
+    with_identity,
+)
 from daybook.llm.support.tasks import Columns, map_groups, supply_package
 from daybook.sources.storage import Scratch
 
@@ -53,7 +61,7 @@ def mark_exact_copies(docs: DataFrame, fingerprint_bits: int = 56) -> DataFrame:
         prints = scratch.table(rows.select(document, fingerprint.alias("fingerprint")))
         routed = salted_join(prints, _counted_again(prints, fingerprint_bits), ["fingerprint"], by=document)
         suspects = scratch.table(
-            rows.join(scratch.table(routed.select(document)), "document", "left_semi").select(
+            rows.join(growing(routed.select(document)), "document", "left_semi").select(
                 document, doc_id.alias("doc_id"), normalised_text().alias("bytes")
             )
         )
@@ -63,7 +71,7 @@ def mark_exact_copies(docs: DataFrame, fingerprint_bits: int = 56) -> DataFrame:
 
     keep_id = F.coalesce("keep_id", doc_id)
     verdict = {"keep_id": keep_id, "group_size": F.coalesce("group_size", F.lit(1)), "kept": keep_id.eqNullSafe(doc_id)}
-    return restore(rows.join(copies, "document", "left").withColumns(verdict), docs, *VERDICT)
+    return restore(rows.join(growing(copies), "document", "left").withColumns(verdict), docs, *VERDICT)
 
 
 def _counted_again(prints: DataFrame, fingerprint_bits: int) -> DataFrame:
