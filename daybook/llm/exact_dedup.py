@@ -50,7 +50,8 @@ def mark_exact_copies(docs: DataFrame, fingerprint_bits: int = 56) -> DataFrame:
 
     A null text equals the empty text, and texts of any length are compared whole. Rows with the same id and
     text each count in ``group_size`` and share one verdict. A row without an id is kept only if no copy of it
-    has one, and ``keep_id`` is then null. An empty table gives an empty result.
+    has one, and ``keep_id`` is then null. Other columns pass through, but for namesakes of the new ones. An
+    empty table gives an empty result.
     """
     if not 1 <= fingerprint_bits <= 62:
         raise ValueError("fingerprint_bits must be from 1 to 62")

@@ -30,7 +30,8 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, divisor: int = 2, m
 
     A null text stays null and has no lines; an empty one stays empty. Rows with the same id and text are one
     document and come out alike. Rows that only share an id are ordered by a hash of their text, and those
-    without an id come last. The work is linear in a text's length. An empty table gives an empty result.
+    without an id come last. The work is linear in a text's length. Other columns pass through, but for
+    namesakes of the new ones. An empty table gives an empty result.
     """
     rows = with_identity(set_aside(docs, "doc_id", "text"))
     chunks = _chunks(rows, "document", window, divisor, min_lines).withColumn("hash", F.xxhash64("chunk"))
