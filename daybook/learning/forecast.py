@@ -93,12 +93,12 @@ def _candidate_blends() -> Column:
 def train(series: DataFrame) -> DataFrame:
     """The best ``weights`` of the predictors per category, and in the row with no category, over all of them.
 
-    Every earlier month is an example if its series is a full window old and spent something in that window.
+    Every earlier month is an example if its series was active in the window before it, as a forecast's is.
     Errors are summed in whole units, so the choice doesn't depend on the order of additions.
     """
     blends = _candidate_blends()
     after_spending = f"array_distinct(flatten(transform(map_keys(spent), n -> sequence(n + 1, n + {WINDOW}))))"
-    months = f"filter({after_spending}, n -> n < month_no AND n >= array_min(map_keys(spent)) + {WINDOW})"
+    months = f"filter({after_spending}, n -> n < month_no)"
     examples = _with_predictors(series.selectExpr("top_category", "spent", f"explode({months}) AS month_no"))
     by_category = shared(
         examples.selectExpr("top_category", *PREDICTORS, f"{_spent_in('month_no')} AS outcome")
