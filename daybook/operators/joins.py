@@ -7,16 +7,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.sources.storage import parquet_rows
+
 # What a row, and a name or path in it, is taken to need in a broadcast hash table.
 ROW_OVERHEAD_BYTES = 24
 TEXT_BYTES = 40
 
+# Up to this many files, reading their footers is quicker than a job that counts their rows.
+FOOTERS_READ = 8
+
 
 def stored_bytes(table: DataFrame) -> int:
     """The size Spark knows for a table: that of its files, or a huge figure if it cannot tell."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _root_node(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().analyzed().nodeName()
+
+
+def _row_count(table: DataFrame) -> int:
+    """The number of rows of a table that is known to be small."""
+    files = table.inputFiles() if _root_node(table) == "LogicalRelation" else []
+    if 0 < len(files) <= FOOTERS_READ and all(file.endswith(".parquet") for file in files):
+        return sum(parquet_rows(table.sparkSession, file) for file in files)
+    return table.coalesce(1).count()
+
+
 def broadcast_threshold(spark: SparkSession) -> int:
     """The most bytes that the session lets a join broadcast; negative if it allows none."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -30,7 +47,7 @@ def is_small(lookup: DataFrame, source: DataFrame) -> bool:
     """
     threshold = broadcast_threshold(source.sparkSession)
     row_bytes = ROW_OVERHEAD_BYTES + sum(TEXT_BYTES if kind == "string" else 8 for _, kind in lookup.dtypes)
-    return stored_bytes(source) <= threshold and source.coalesce(1).count() * row_bytes <= threshold
+    return stored_bytes(source) <= threshold and _row_count(source) * row_bytes <= threshold
 
 
 def broadcast_if_small(lookup: DataFrame, source: DataFrame) -> DataFrame:
@@ -39,7 +56,12 @@ def broadcast_if_small(lookup: DataFrame, source: DataFrame) -> DataFrame:
 
 
 def left_join_spreading_nulls(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """A left join in which the rows without a key go by their book and day, or by all they have, not to one task."""
+    """A left join in which the rows without a key go by their book and day, or by all they have, not to one task.
+
+    A lookup that is marked or small enough for a broadcast shuffles no rows, and so needs no such help.
+    """
+    if _root_node(lookup) == "ResolvedHint" or stored_bytes(lookup) <= broadcast_threshold(rows.sparkSession):
+        return rows.join(lookup, key, "left")
     spread = ", ".join(name for name in ("book_id", "txn_date") if name in rows.columns) or "*"
     left = rows.selectExpr("*", f"if({key} IS NULL, hash({spread}), 0) AS _spread")
     # Spark would turn a comparison with a plain 0 into a filter, and shuffle by the key alone.

@@ -6,9 +6,10 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import partial
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -108,6 +109,13 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return files.makeQualified(located).toUri().getPath()
 
 
+def parquet_rows(spark: SparkSession, uri: str) -> int:
+    """The number of rows that the footer of a Parquet file states."""
+    files, located = _located(spark, unquote(uri))
+    with closing(spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.open(files.getConf(), located)) as reader:
+        return reader.getRecordCount()
+
+
 def write_file(spark: SparkSession, path: str, content: bytes) -> str:
     """Write one small file to any file system Spark can write, and give its full address."""
     files, located = _located(spark, path)

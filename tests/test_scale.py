@@ -9,7 +9,7 @@ import pytest
 
 from daybook import Ledger
 from daybook.model.lines import posted_lines
-from daybook.operators.joins import splittable
+from daybook.operators.joins import is_small, splittable
 from daybook.plans import all_jobs, views
 from daybook.rates import convert
 from daybook.sources.bucketing import bucket_by_transaction
@@ -87,6 +87,15 @@ def test_top_rows_are_picked_before_the_shuffle(spark, messy_dir, name):
     assert re.search(r"WindowGroupLimit \[book_id.*Partial", _plan(all_jobs()[name](spark, messy_dir)))
 
 
+def test_a_broadcast_is_sized_by_its_rows_and_not_by_its_compressed_file(spark, tmp_path):
+    path = str(tmp_path / "with space")
+    spark.range(0, 50_000, 1, 2).selectExpr("1 AS key", "'same' AS name").write.parquet(path)
+    stored = spark.read.parquet(path)
+    for threshold, fits in (("1m", False), ("10m", True)):
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+            assert is_small(stored, stored) == is_small(stored, stored.where("key = 1")) == fits
+
+
 def test_a_hot_key_is_split_in_a_join_to_its_own_totals(spark):
     rows = spark.range(0, 30_000, 1, 8).selectExpr("if(id % 3 > 0, 0, id % 100) AS book_id", "id")
     totals = rows.groupBy("book_id").count()
