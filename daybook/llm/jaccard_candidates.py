@@ -57,11 +57,14 @@ def profiles(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     return blocks.meet(frequencies, profiler.profile, PROFILE)
 
 
-def circles(representatives: DataFrame) -> DataFrame:
+def circles(representatives: DataFrame, percent: int) -> DataFrame:
     """Each circle's members, with the earliest position at which they hold one of its shingles.
 
     A shingle belongs to the circle of its ``leader``, the document that has it earliest in its prefix. That
     document has the fewest rarer shingles, so it is the most central of a family of near copies.
+
+    A pair whose first common shingle is in the circle overlaps only from the members' positions on. That limits
+    the size of a member's partners there to its ``reach``.
     """
     postings = representatives.select("doc_id", "n_unique", F.posexplode("prefix").alias("at", "shingle"))
     postings = postings.select("shingle", "doc_id", (F.col("n_unique") + F.col("at")).alias("position"))
@@ -70,7 +73,9 @@ def circles(representatives: DataFrame) -> DataFrame:
     )
     members = salted_join(postings, leaders.where("holders > 1").drop("holders"), ["shingle"], by=F.col("doc_id"))
     members = members.groupBy("leader", "doc_id").agg(F.min("position").alias("position"))
-    return members.join(growing(representatives.select("doc_id", "n_shingles", "n_unique", "bitmap")), "doc_id")
+    members = members.join(growing(representatives.select("doc_id", "n_shingles", "n_unique", "bitmap")), "doc_id")
+    most_of_both = F.expr(f"({100 + percent} * (n_shingles - position)) div {percent}")
+    return members.withColumn("reach", most_of_both - F.col("n_shingles"))
 
 
 def candidate_pairs(members: DataFrame, percent: int, tile_size: int, n_members: int) -> DataFrame:

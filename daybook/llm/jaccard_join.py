@@ -34,8 +34,9 @@ def near_duplicate_classes(
     """
     with Scratch(docs.sparkSession, "jaccard-classes") as scratch:
         join = _Join(docs, shingle_words, percent, tile_size, scratch)
-        forest = star_forest(join.links(_each_alone(join.members, F.col("doc_id") == F.col("leader"))), scratch)
-        bridges = join.links(scratch.table(_outside_main_component(join.members, forest)))
+        leading = _each_alone(join.members).withColumn("probe", F.col("doc_id") == F.col("leader"))
+        forest = star_forest(join.links(leading), scratch)
+        bridges = join.links(scratch.table(_may_bridge(_with_component(join.members, forest))))
         forest = star_forest(forest.unionByName(bridges.select("low", "high")), scratch)
         classes = _with_component(join.representatives, forest).select("digest", "component")
         return scratch.result(join.membership(classes, "component").withColumnRenamed("component", "component_id"))
@@ -52,7 +53,8 @@ def similar_pairs(
         join = _Join(docs, shingle_words, percent, tile_size, scratch)
         named = join.representatives.withColumnRenamed("doc_id", "representative")
         membership = join.membership(named, "representative")
-        return scratch.result(join.links(_each_alone(join.members, F.lit(True)))), scratch.result(membership)
+        links = join.links(scratch.table(_may_bridge(_each_alone(join.members))))
+        return scratch.result(links), scratch.result(membership)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -73,7 +75,7 @@ class _Join:
         sets = self._profiles.where("digest IS NOT NULL").groupBy("digest")
         self.representatives = sets.agg(F.min("doc_id").alias("doc_id"))
         linkable = self._profiles.where("size(prefix) > 0").join(growing(self.representatives), "doc_id", "left_semi")
-        self.members = scratch.table(jaccard_candidates.circles(linkable))
+        self.members = scratch.table(jaccard_candidates.circles(linkable, percent))
         self._n_members = self.members.count()
 
     def links(self, members: DataFrame) -> DataFrame:
@@ -103,8 +105,8 @@ def _segment(cut: Column) -> Column:
     return F.struct(cut.fragment.alias("fragment"), F.slice("shared", cut.start + 1, cut.length).alias("segment"))
 
 
-def _each_alone(members: DataFrame, probe: Column) -> DataFrame:
-    return members.withColumns({"component": F.col("doc_id"), "probe": probe})
+def _each_alone(members: DataFrame) -> DataFrame:
+    return members.withColumn("component", F.col("doc_id"))
 
 
 def _with_component(rows: DataFrame, forest: DataFrame) -> DataFrame:
@@ -112,12 +114,21 @@ def _with_component(rows: DataFrame, forest: DataFrame) -> DataFrame:
     return rows.join(growing(roots), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _outside_main_component(members: DataFrame, forest: DataFrame) -> DataFrame:
-    """Make probes of all but each circle's largest component. A pair from two components holds at least one."""
-    members = _with_component(members, forest)
-    sizes = members.groupBy("leader", "component").count()
-    mains = sizes.groupBy("leader").agg(
-        F.max(F.struct("count", "component")).getField("component").alias("main"), F.count("*").alias("components")
+def _may_bridge(members: DataFrame) -> DataFrame:
+    """The members that could link two components, those outside their circle's largest component as probes.
+
+    The shorter document of a link reaches its own size, and is called a core member. A member that doesn't reach
+    the shortest of those links with nothing in the circle. So a family of documents that are alike, but not alike
+    enough, is cleared by one aggregate and never paired.
+    """
+    components = members.groupBy("leader", "component").agg(
+        F.count("*").alias("size"), F.expr("min(n_shingles) FILTER (WHERE reach >= n_shingles) AS shortest_core")
+    )
+    circles = components.groupBy("leader").agg(
+        F.max(F.struct("size", "component")).getField("component").alias("main"),
+        F.count("*").alias("components"),
+        F.min("shortest_core").alias("shortest_core"),
     )
-    divided = salted_join(members, mains.where("components > 1"), ["leader"], by=F.col("doc_id"))
-    return divided.withColumn("probe", F.col("component") != F.col("main")).drop("main", "components")
+    divided = circles.where("components > 1 AND shortest_core IS NOT NULL").drop("components")
+    reaching = salted_join(members, divided, ["leader"], by=F.col("doc_id")).where("reach >= shortest_core")
+    return reaching.withColumn("probe", F.col("component") != F.col("main")).drop("main", "shortest_core")

@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from daybook.llm import jobs
+from daybook.llm import jaccard_candidates, jobs
 from daybook.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes, similar_pairs
 from daybook.llm.support.components import star_forest
 from daybook.sources.storage import Scratch
@@ -68,6 +68,23 @@ def test_every_link_between_different_sets_is_listed_with_its_overlap(spark, siz
     assert all(row.representative == first.get(sets[row.doc_id], row.doc_id) for row in membership.collect())
 
 
+def test_a_family_just_below_the_threshold_is_not_paired_and_its_few_links_are_found(spark, monkeypatch):
+    """Filled-in forms share 96 shingles, so two of them link if their own words add up to 24 at most."""
+    rng, probes, pair_up = random.Random(3), [], jaccard_candidates.candidate_pairs
+    form = prose(rng, 100)
+    endings = [" ".join(f"own{n}.{at}" for at in range(size)) for n, size in enumerate([11, 12, 13, *[14, 20] * 100])]
+    rows = numbered([f"{form} {ending}" for ending in endings])
+
+    def recorded(members, *settings):
+        probes.append(members.where("probe").count())
+        return pair_up(members, *settings)
+
+    monkeypatch.setattr(jaccard_candidates, "candidate_pairs", recorded)
+    classes = sorted(near_duplicate_classes(frame(spark, rows)).collect())
+    assert classes == expected_classes(rows) and sum(row.doc_id != row.component_id for row in classes) == 2
+    assert probes == [1, 0]
+
+
 def test_the_job_agrees_on_the_sample(spark, sample_dir, sample_rows):
     assert sorted(jobs.near_duplicate_classes(spark, sample_dir).collect()) == expected_classes(sample_rows)
 
