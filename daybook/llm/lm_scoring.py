@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm.structures.suffix_tree import END, FIRST_WORD, ROOT, START, Alphabet, ContextTree, Tokens
@@ -30,6 +30,9 @@ PSEUDO_COUNT = 0.1
 # Words and entries share one space of keys: a word's key is its hash with this bit set.
 WORD_FLAG = np.uint64(1 << 63)
 
+TREE_TABLES = ("symbols", "contexts")
+NODE_FIGURES = ("parents", "depths", "retained", "totals", "kinds")
+
 COUNTED = "shard int, keys binary, counts binary"
 SCORES = """doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double,
             mean_context_length double"""
@@ -45,6 +48,26 @@ class SuffixTree:
     symbol_words: np.ndarray
     shards: int
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> SuffixTree:
+        """The tree that ``save`` wrote, with as many shards as suit this session."""
+        symbols, nodes = (spark.read.parquet(f"{folder}/{name}").toArrow().sort_by("number") for name in TREE_TABLES)
+        alphabet = Alphabet(pd.Index(symbols["hash"].to_numpy().view(np.uint64)[FIRST_WORD:]))
+        keys = pd.Index(nodes["key"].to_numpy().view(np.uint64))
+        contexts = ContextTree(keys, **{name: nodes[name].to_numpy() for name in NODE_FIGURES})
+        counts, words = symbols["count"].to_numpy(), symbols["words"].to_numpy()
+        return cls(alphabet, contexts, counts, words, share_count(spark, counts.sum(), KEYS_PER_SHARD))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write one row per symbol and one per context, each with the number by which entries refer to it."""
+        hashes = np.pad(self.alphabet.frequent_hashes.to_numpy().view(np.int64), (FIRST_WORD, 0))
+        symbols = {"hash": hashes, "count": self.symbol_counts, "words": self.symbol_words}
+        nodes = {name: getattr(self.contexts, name) for name in NODE_FIGURES}
+        nodes["key"] = self.contexts.keys.to_numpy().view(np.int64)
+        for name, table in zip(TREE_TABLES, map(pa.table, (symbols, nodes))):
+            numbered = table.append_column("number", pa.array(np.arange(len(table))))
+            spark.createDataFrame(numbered).write.parquet(f"{folder}/{name}")
+
     @property
     def symbol_weights(self) -> np.ndarray:
         """Each symbol's smoothed count. A symbol for rare words also stands for the unseen ones of its kind."""
@@ -97,6 +120,18 @@ class SuffixTreeModel:
     vocabulary: DataFrame
     transitions: DataFrame
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> SuffixTreeModel:
+        """The model that ``save`` wrote. Only its bounded tree is read now."""
+        vocabulary, transitions = (spark.read.parquet(f"{folder}/{name}") for name in ("vocabulary", "transitions"))
+        return cls(SuffixTree.load(spark, folder), vocabulary, transitions)
+
+    def save(self, folder: str) -> None:
+        """Write the model as Parquet tables to a new folder, so that later sessions can score without fitting."""
+        self.vocabulary.write.parquet(f"{folder}/vocabulary")
+        self.transitions.write.parquet(f"{folder}/transitions")
+        self.tree.save(self.vocabulary.sparkSession, folder)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row: doc_id, n_tokens, n_known, train_tokens, base_score, score and mean_context_length.
 
