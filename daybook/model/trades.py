@@ -11,7 +11,7 @@ from daybook.model.accounts import in_live_account, posted
 from daybook.model.books import entity_numbers
 from daybook.model.holdings import security_lookup
 from daybook.model.transactions import entries
-from daybook.operators.joins import broadcast_if_small, is_small, left_join_spreading_nulls, shared
+from daybook.operators.joins import broadcast_if_small, is_small, left_join_spreading_nulls, shared, sieved
 from daybook.operators.ranking import top_k
 from daybook.rates.convert import with_rate_on
 
@@ -54,7 +54,7 @@ def with_action(rows: DataFrame, ledger: Ledger, *details: str) -> DataFrame:
     the action code decides. A trade's rate is that of its lines, so without a line it has none.
     """
     rows = shared(rows.selectExpr(*_TRADE_COLUMNS, *details).repartition("txn_id"))
-    lines = ledger.live("split_lines").selectExpr("txn_id", "line_id", "sequence_no", "category_id")
+    lines = sieved(ledger.live("split_lines"), rows, "txn_id").select("txn_id", "line_id", "sequence_no", "category_id")
     names = ledger.table("ledger_tags").selectExpr("tag_id AS category_id", "name AS named_action", "true AS known")
     # An inner join and a union, because an outer join could not split a trade that has very many lines.
     own_lines = rows.join(lines, "txn_id").join(names, "category_id", "left")

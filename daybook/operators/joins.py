@@ -69,6 +69,23 @@ def left_join_spreading_nulls(rows: DataFrame, lookup: DataFrame, key: str) -> D
     return left.join(right, [key, "_spread"], "left").drop("_spread")
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop most of the rows whose ``key`` is not among those ``wanted``, without shuffling them; none that is.
+
+    The wanted keys set two bits each in a Bloom filter, held as one row per 64-bit word. Its size is fixed by the
+    broadcast threshold, so more keys only let more rows through to the exact join that must follow. It is
+    of use up to about one key per two bytes of the threshold. Rows that are few anyway are left as they are.
+    """
+    threshold = broadcast_threshold(rows.sparkSession)
+    words = threshold // (ROW_OVERHEAD_BYTES + 16)
+    if words < 1 or stored_bytes(rows) <= threshold:
+        return rows
+    word = f"pmod(xxhash64({key}), {words})"
+    bits = f"(shiftleft(1L, hash({key}) & 63) | shiftleft(1L, shiftright(hash({key}), 6) & 63))"
+    sieve = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(sieve.hint("broadcast"), F.expr(f"{word} = _word AND ({bits} & ~_bits) = 0"), "left_semi")
+
+
 def shared(rows: DataFrame) -> DataFrame:
     """Let all branches of a query that read some shuffled rows reuse one scan and one shuffle.
 

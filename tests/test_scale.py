@@ -9,7 +9,7 @@ import pytest
 
 from daybook import Ledger
 from daybook.model.lines import posted_lines
-from daybook.operators.joins import is_small, splittable
+from daybook.operators.joins import is_small, sieved, splittable, stored_bytes
 from daybook.plans import all_jobs, views
 from daybook.rates import convert
 from daybook.sources.bucketing import bucket_by_transaction
@@ -96,6 +96,25 @@ def test_a_broadcast_is_sized_by_its_rows_and_not_by_its_compressed_file(spark,
             assert is_small(stored, stored) == is_small(stored, stored.where("key = 1")) == fits
 
 
+@pytest.mark.parametrize(("step", "most"), [(100, 1_500), (2, 100_000)])
+def test_a_sieve_keeps_every_wanted_row_even_when_it_is_overfull(spark, step, most):
+    rows, wanted = spark.range(-50_000, 50_000), spark.range(-50_000, 50_000, step)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "40k"}):
+        passed = [row.id for row in sieved(rows, wanted, "id").collect()]
+    assert set(range(-50_000, 50_000, step)) <= set(passed) and len(set(passed)) == len(passed) <= most
+
+
+def test_the_lines_of_trades_are_sieved_before_their_shuffle(spark, sample_dir):
+    line_bytes = stored_bytes(read_table(spark, sample_dir, "split_lines"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(line_bytes // 20)}):
+        rows = views.investment_transactions(spark, sample_dir)
+        assert_same_rows(rows.collect(), stated_rows(sample_dir, "investment_transactions"))
+    as_run = _plan(rows).rpartition("\n+- == Initial Plan ==")[0]
+    (down_to_scan,) = re.findall(r"BroadcastHashJoin \[pmod\(xxhash64\(txn_id(.*?)/split_lines\.parquet", as_run, re.S)
+    assert "Exchange" not in down_to_scan
+    assert len(re.findall(r"FileScan .*/txns\.parquet", as_run)) == 1
+
+
 def test_a_hot_key_is_split_in_a_join_to_its_own_totals(spark):
     rows = spark.range(0, 30_000, 1, 8).selectExpr("if(id % 3 > 0, 0, id % 100) AS book_id", "id")
     totals = rows.groupBy("book_id").count()
