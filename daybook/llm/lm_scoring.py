@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.structures.suffix_tree import END, FIRST_WORD, ROOT, START, Alphabet, ContextTree, Tokens
+from daybook.llm.structures.suffix_tree import END, FIRST_WORD, ROOT, START, Alphabet, ContextTree, Tokens, lengthened
 from daybook.llm.support.arrays import from_binaries, run_heads, scramble, sum_by_key
 from daybook.llm.support.blocks import KEYS_PER_SHARD, REPLY, Blocks, packets, read_replies, reply, signed
 from daybook.llm.support.frames import share_count, text_or_empty
@@ -213,13 +213,15 @@ def _candidates(texts: DataFrame, alphabet: Alphabet, depth: int, min_probabilit
     def frequent_here(batch: pa.Table) -> Columns:
         encoded = alphabet.encode(Words(batch["text"], lower=True))
         places, parents, levels = np.arange(len(encoded.symbols)), np.zeros(len(encoded.symbols), np.int64), []
-        for length, keys in enumerate(encoded.context_keys(depth), start=1):
-            codes, distinct = pd.factorize(keys[places].view(np.int64))
+        for length, before in enumerate(encoded.history(depth), start=1):
+            keys = lengthened(parents.view(np.uint64), before[places]).view(np.int64)
+            codes, distinct = pd.factorize(keys, size_hint=len(keys) // 8 + 1)
             counts, own_parents = np.bincount(codes), np.empty_like(distinct)
             own_parents[codes] = parents
             frequent = counts >= half * len(encoded.symbols)
             levels.append(np.array([distinct, own_parents, np.full(len(counts), length), counts])[:, frequent])
-            places, parents = places[frequent[codes]], distinct[codes[frequent[codes]]]
+            going_on = np.flatnonzero(frequent[codes])
+            places, parents = places[going_on], keys[going_on]
         return dict(zip(("key", "parent", "depth", "count"), np.concatenate(levels, axis=1)))
 
     reported = map_batches(texts, frequent_here, "key long, parent long, depth long, count long")
@@ -288,30 +290,33 @@ def _look_up(asked: pa.Table, stored: pa.Table) -> Columns:
 
 
 class _Reading:
-    """A block as the model reads it, and the distinct keys whose counts it needs: entries first, then rare words."""
+    """A block as the model reads it, and the keys whose counts it needs: entries first, then rare words."""
 
     def __init__(self, tree: SuffixTree, block: pa.Table) -> None:
         self._tree, self._block = tree, block
         self._tokens: Tokens = tree.alphabet.encode(Words(block["text"], lower=True))
         self._states = tree.contexts.states(self._tokens)
         entries = tree.entries(self._states, self._tokens.symbols)
-        self._keys, places = np.unique(np.append(entries, self._tokens.rare_hashes | WORD_FLAG), return_inverse=True)
-        self._own_entries, self._rare_words = places[: np.count_nonzero(self._states != ROOT)], places[len(entries) :]
-        self._order, self._shards = tree.shard_order(self._keys)
+        self._needed, self._n_entries = np.append(entries, self._tokens.rare_hashes | WORD_FLAG), len(entries)
 
     def questions(self) -> Columns:
-        return signed(self._block, packets(self._shards, keys=self._keys[self._order]))
+        keys = np.sort(self._needed)
+        keys = keys[run_heads(keys)]
+        order, shards = self._tree.shard_order(keys)
+        return signed(self._block, packets(shards, keys=keys[order]))
 
     def scores(self, mail: pa.Table) -> Columns:
         tree, symbols, weights = self._tree, self._tokens.symbols, self._tree.symbol_weights
-        counts = np.empty(len(self._keys), np.int64)
-        counts[self._order] = read_replies(mail, np.int64)
+        keys, places = np.unique(self._needed, return_inverse=True)
+        own_entries, rare_words = places[: np.count_nonzero(self._states != ROOT)], places[self._n_entries :]
+        counts = np.empty(len(keys), np.int64)
+        counts[tree.shard_order(keys)[0]] = read_replies(mail, np.int64)
 
         word_counts = tree.symbol_counts[symbols]
-        word_counts[symbols < START] = counts[self._rare_words]
-        is_entry = self._keys < WORD_FLAG
+        word_counts[symbols < START] = counts[rare_words]
+        is_entry = keys < WORD_FLAG
         of_symbol = weights[symbols] / weights.sum()
-        of_symbol[self._states != ROOT] = tree.predict(self._keys[is_entry], counts[is_entry])[0][self._own_entries]
+        of_symbol[self._states != ROOT] = tree.predict(keys[is_entry], counts[is_entry])[0][own_entries]
         of_word = of_symbol * (word_counts + PSEUDO_COUNT) / weights[symbols]
 
         def per_text(values: np.ndarray) -> np.ndarray:

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pandas as pd
 
-from daybook.llm.support.arrays import from_binaries, offsets_of, ranges, scramble
+from daybook.llm.support.arrays import from_binaries, offsets_of, scramble
 from daybook.llm.support.words import Words
 
 # Symbols 0 to 255 stand for the rare words that end in that byte. The frequent words follow the two marks.
@@ -26,14 +26,18 @@ class Tokens:
     offsets: np.ndarray
     rare_hashes: np.ndarray
 
-    def context_keys(self, depth: int) -> Iterator[np.ndarray]:
-        """For each length up to ``depth``, a hash of that many symbols before each token, padded with ``START``."""
-        place = ranges(0, np.diff(self.offsets))
-        keys = np.zeros(len(place), np.uint64)
-        for back in range(1, depth + 1):
-            before = np.where(place >= back, np.roll(self.symbols, back), START)
-            keys = scramble(keys + before.astype(np.uint64) + np.uint64(1))
-            yield keys
+    def history(self, depth: int) -> Iterator[np.ndarray]:
+        """For each distance up to ``depth``, the symbol that far before each token, or ``START`` if there is none."""
+        before = self.symbols.astype(np.uint32)
+        for _ in range(depth):
+            before = np.roll(before, 1)
+            before[self.offsets[:-1]] = START
+            yield before
+
+
+def lengthened(keys: np.ndarray, older: np.ndarray) -> np.ndarray:
+    """The keys of some contexts with one older symbol each. The empty context's key is 0."""
+    return scramble(keys + (older + 1))
 
 
 @dataclass(frozen=True)
@@ -95,12 +99,15 @@ class ContextTree:
     def states(self, tokens: Tokens) -> np.ndarray:
         """For each token, the longest retained context that is a suffix of what precedes it."""
         states = np.full(len(tokens.symbols), ROOT)
-        descending = np.arange(len(states))
-        for keys in tokens.context_keys(self.depths[self.retained].max()):
-            nodes = self.keys.get_indexer(keys[descending])
-            found = (nodes >= 0) & self.retained[nodes]
-            descending = descending[found]
-            states[descending] = nodes[found]
+        descending, keys = np.arange(len(states)), np.zeros(len(states), np.uint64)
+        has_children = np.bincount(self.parents[self.retained], minlength=len(self.parents)) > 0
+        for before in tokens.history(self.depths[self.retained].max()):
+            keys = lengthened(keys, before[descending])
+            nodes = self.keys.get_indexer(keys)
+            found = np.flatnonzero((nodes >= 0) & self.retained[nodes])
+            states[descending[found]] = nodes[found]
+            deeper = found[has_children[nodes[found]]]
+            descending, keys = descending[deeper], keys[deeper]
         return states
 
     def smoothed(self, nodes: np.ndarray, counts: np.ndarray, shorter: np.ndarray, left_out: int = 0) -> np.ndarray:

@@ -48,9 +48,12 @@ def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A bijection of unsigned 64-bit numbers in which every bit moves every other (the SplitMix64 finaliser)."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    mixed = values ^ (values >> 30)
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> 27
+    mixed *= np.uint64(0x94D049BB133111EB)
+    mixed ^= mixed >> 31
+    return mixed
 
 
 def whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:

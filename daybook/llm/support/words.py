@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cached_property
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +46,7 @@ class Words:
     def vocabulary_hashes(self) -> np.ndarray:
         """The 64-bit hash of each distinct word."""
         spelled = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.array([xxhash.xxh64_intdigest(word, SPARK_HASH_SEED) for word in spelled], dtype=np.uint64)
+        return np.fromiter(map(xxhash.xxh64_intdigest, spelled, repeat(SPARK_HASH_SEED)), np.uint64, len(spelled))
 
     def text_of(self, positions: np.ndarray) -> np.ndarray:
         """The text in which each of some words stands."""
