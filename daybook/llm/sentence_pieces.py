@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Iterable
 from functools import lru_cache
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ SPACE_MARK = "▁"
 UNKNOWN_SURFACE = " ⁇ "
 # Odd spacing, compatibility forms and rare characters, on which other kinds of model show themselves.
 PROBE = "  Two  words,\tﬁve Ｗide ①\n\nunbelievably rare: \U0001f9ff\x00 é 12345 "
+CONTINUATION_BYTES = slice(0x80, 0xC0)
 ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -92,23 +94,22 @@ class PieceCodec:
         self._characters = {piece for piece in self._ids if len(piece) == 1}
         self._encoder = BacktrackingEncoder({piece: library.get_score(number) for piece, number in self._ids.items()})
         self._memo = WordMemo(lambda words: list(map(self._encode_word, words)))
+        self._is_seam = _seams(self._ids)
 
-        spans_words = any(re.search("[^ ] |\n.|.\n", piece, re.DOTALL) for piece in self._ids)
-        if spans_words or self.encode(pa.array([PROBE]), add_end=False)[0].tolist() != library.encode(PROBE):
-            raise ValueError("the model must be BPE with byte fallback, no normalisation and no multi-word pieces")
+        if self.encode(pa.array([PROBE]), add_end=False)[0].tolist() != library.encode(PROBE):
+            raise ValueError("the model must be BPE with byte fallback and no normalisation")
 
     def encode(self, texts: pa.Array | pa.ChunkedArray, add_end: bool) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and their offsets.
 
-        No piece reaches across a line feed or the start of a run of spaces, so the words between such places
-        are encoded separately, each distinct one once.
+        No merge joins two characters that are neighbours in no piece, such as a letter and the space or comma
+        after it. So the words between such seams are encoded separately, each distinct one once.
         """
         texts = pc.replace_substring(whole(texts).fill_null(""), SPACE_MARK, " ")
         marked = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(" ", texts, ""))
         spelling, text_bounds = from_binaries(marked, np.uint8)
-        is_space, is_feed = spelling == ord(" "), spelling == ord("\n")
         is_bound = np.zeros(len(spelling) + 1, bool)
-        is_bound[1:-1] = is_space[1:] & ~is_space[:-1] | is_feed[1:] | is_feed[:-1]
+        is_bound[1:-1] = self._is_seam[spelling[:-1].astype(np.uint16) << 8 | spelling[1:]]
         is_bound[text_bounds] = True
         bounds = np.flatnonzero(is_bound)
         encoded = self._memo.encode(to_binaries(spelling, bounds).view(pa.string()))
@@ -147,6 +148,15 @@ def _shared_model(spark: SparkSession, path: str) -> Broadcast[bytes]:
     return model
 
 
+def _seams(pieces: Iterable[str]) -> np.ndarray:
+    """For each pair of bytes, as a 16-bit number, whether it lies inside neither a piece nor a character."""
+    is_seam = np.ones((256, 256), bool)
+    is_seam[:, CONTINUATION_BYTES] = False
+    for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        is_seam[pair] = False
+    return is_seam.ravel()
+
+
 def _as_text(spelling: bytes) -> str:
     try:
         return spelling.decode()

@@ -31,17 +31,17 @@ class BacktrackingEncoder:
 
     def encode(self, text: str) -> list[str]:
         """The pieces of a text, each of whose characters must itself be a piece."""
-        longest = self._longest_pieces(text)
+        longest, compatible, size = self._longest_pieces(text), self._compatible, len(text)
         # The pieces before a position are determined by it, so a position that led nowhere once always will.
-        failed = bytearray(len(text) // 8 + 1)
+        failed = bytearray(size // 8 + 1)
         pieces, position, piece = [""], 0, longest[0]
-        while position < len(text):
+        while position < size:
             end = position + len(piece)
             if not piece:
                 failed[position >> 3] |= 1 << (position & 7)
                 position -= len(pieces[-1])
                 piece = self._next_shorter[pieces.pop()]
-            elif not failed[end >> 3] >> (end & 7) & 1 and self._compatible(pieces[-1], piece):
+            elif not failed[end >> 3] >> (end & 7) & 1 and compatible(pieces[-1], piece):
                 pieces.append(piece)
                 position, piece = end, longest[end]
             else:
@@ -49,11 +49,9 @@ class BacktrackingEncoder:
         return pieces[1:]
 
     def _longest_pieces(self, text: str) -> list[str]:
-        longest = [""] * (len(text) + 1)
-        for last, piece in self._reversed.iter(text[::-1]):
-            if len(piece) > len(longest[-2 - last]):
-                longest[-2 - last] = piece
-        return longest
+        """The longest piece at each position, and none at the end. The automaton reports the longest first."""
+        matches = list(self._reversed.iter(text[::-1]))
+        return [*dict(reversed(matches)).values(), ""]
 
     def _longest_proper_prefix(self, piece: str) -> str:
         return next((piece[:size] for size in range(len(piece) - 1, 0, -1) if piece[:size] in self._scores), "")

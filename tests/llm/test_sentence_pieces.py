@@ -51,6 +51,13 @@ def test_encoding_equals_the_library(codec, library, texts):
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [library.encode(t, add_eos=True) for t in texts]
 
 
+def test_every_piece_and_random_runs_of_pieces_encode_as_in_the_library(codec, library):
+    runs = np.random.default_rng(0).integers(len(library), size=(5_000, 4)).tolist()
+    texts = library.decode([[number] for number in range(len(library))] + runs)
+    ids, offsets = codec.encode(pa.array(texts), add_end=False)
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == library.encode(texts)
+
+
 @given(st.lists(IDS, max_size=4))
 @settings(deadline=None, max_examples=400)
 def test_decoding_equals_the_library(codec, library, lists):
