@@ -143,8 +143,8 @@ class SuffixTreeModel:
         has just its end mark. Other columns are ignored, and an empty table gives an empty result.
         """
         tree = docs.sparkSession.sparkContext.broadcast(self.tree)
-        words = self.vocabulary.select(F.xxhash64("word").bitwiseOR(-(2**63)).alias("key"), "count")
-        stored = _packed(words.union(self.transitions), tree)
+        words = map_batches(self.vocabulary, partial(_pack_words, tree), COUNTED, sized_by="word")
+        stored = words.union(_packed(self.transitions, tree))
         blocks = Blocks.deal(docs.select("doc_id", "text"))
         asked = blocks.map(lambda block: _Reading(tree.value, block).questions(), "block int, shard int, keys binary")
         answers = map_cogroups(asked, stored, "shard", _look_up, REPLY)
@@ -186,11 +186,20 @@ def _word_counts(batch: pa.Table) -> Columns:
     return {"word": words.vocabulary, "count": np.bincount(words.ids)}
 
 
+def _hash_words(vocabulary: pa.Table) -> Columns:
+    return {"hash": Words(vocabulary["word"]).hashes.view(np.int64), "count": vocabulary["count"]}
+
+
+def _pack_words(shared: Broadcast[SuffixTree], vocabulary: pa.Table) -> Columns:
+    return shared.value.counted(Words(vocabulary["word"]).hashes | WORD_FLAG, vocabulary["count"].to_numpy())
+
+
 def _alphabet(vocabulary: DataFrame, n_texts: int, min_probability: float) -> tuple[Alphabet, np.ndarray, np.ndarray]:
     """The alphabet, and for each symbol the number of training tokens and of distinct ones that it stands for."""
     tokens = n_texts + (vocabulary.agg(F.sum("count")).first()[0] or 0)
     is_frequent = F.col("count") >= max(min_probability * tokens, 2)
-    frequent = vocabulary.where(is_frequent).select(F.xxhash64("word").alias("hash"), "count").toArrow().sort_by("hash")
+    hashed = map_batches(vocabulary.where(is_frequent), _hash_words, "hash long, count long", sized_by="word")
+    frequent = hashed.toArrow().sort_by("hash")
     last_byte = F.conv(F.hex(F.substring(F.col("word").cast("binary"), -1, 1)), 16, 10).cast("int")
     rare = vocabulary.where(~is_frequent).groupBy(last_byte).agg(F.sum("count"), F.count("*")).collect()
 

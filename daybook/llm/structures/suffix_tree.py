@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pandas as pd
 
-from daybook.llm.support.arrays import from_binaries, offsets_of, scramble
+from daybook.llm.support.arrays import offsets_of, scramble
 from daybook.llm.support.words import Words
 
 # Symbols 0 to 255 stand for the rare words that end in that byte. The frequent words follow the two marks.
@@ -53,10 +53,9 @@ class Alphabet:
 
     def encode(self, words: Words) -> Tokens:
         """The symbols of some texts."""
-        spelling, ends = from_binaries(words.vocabulary, np.uint8)
-        rank = self.frequent_hashes.get_indexer(words.vocabulary_hashes)
-        symbols = np.where(rank >= 0, FIRST_WORD + rank, spelling[ends[1:] - 1])[words.ids]
-        rare_hashes = words.vocabulary_hashes[words.ids[symbols < START]]
+        rank = self.frequent_hashes.get_indexer(words.hashes)
+        symbols = np.where(rank >= 0, FIRST_WORD + rank, words.last_bytes)
+        rare_hashes = words.hashes.compress(rank < 0)
         return Tokens(np.insert(symbols, words.offsets[1:], END), offsets_of(words.counts + 1), rare_hashes)
 
 

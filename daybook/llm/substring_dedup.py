@@ -115,7 +115,7 @@ class _Router:
         if not len(windows):
             return _Passages(windows, windows, windows.astype(np.uint64))
         size = (self.window + 1) // 2
-        hashes = words.run_hashes(np.arange(len(words.ids) - size + 1), size)
+        hashes = words.run_hashes(np.arange(len(words.hashes) - size + 1), size)
         anchors = windows + sliding_window_view(hashes, self.window - size + 1).argmin(axis=1)[windows]
         heads = np.flatnonzero(run_heads(anchors))
         return _Passages(windows[heads], np.diff(heads, append=len(windows)) + self.window - 1, hashes[anchors[heads]])

@@ -3,34 +3,36 @@
 from __future__ import annotations
 
 from functools import cached_property
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from daybook.llm.support.arrays import offsets_of, owners, ranges, scramble, whole
+from daybook.llm.support.arrays import from_binaries, offsets_of, owners, ranges, scramble, to_binaries, whole
 
-# The seed of Spark's own xxhash64, so that a word hashes alike in SQL and in Python.
-SPARK_HASH_SEED = 42
 # Any odd number will do as the base of the polynomial hash; this is 2^64 over the golden ratio.
 BASE = 0x9E3779B97F4A7C15
+# A word is hashed in limbs of this many bytes, each read as one number.
+LIMB = 8
 
 
 class Words:
-    """Text ``i`` consists of ``vocabulary[ids[offsets[i]:offsets[i + 1]]]``. A null text has no words."""
+    """The words of text ``i`` are those from ``offsets[i]`` to ``offsets[i + 1]``. A null text has none."""
 
     def __init__(self, texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> None:
-        texts = pc.ascii_trim_whitespace(whole(texts))
-        texts = pc.if_else(pc.equal(texts, ""), None, pc.ascii_lower(texts) if lower else texts)
-        self._split = pc.ascii_split_whitespace(texts)
-        self.counts: np.ndarray = self._split.value_lengths().fill_null(0).to_numpy().astype(np.int64)
-        self.offsets: np.ndarray = offsets_of(self.counts)
+        # The spaces part each text from the next, and let the last word's last limb be read whole.
+        padded = pc.binary_join_element_wise(whole(texts).cast(pa.string()).fill_null(""), " " * LIMB, "")
+        self._spelling, text_bounds = from_binaries(pc.ascii_lower(padded) if lower else padded, np.uint8)
+        is_space = (self._spelling == ord(" ")) | (self._spelling >= ord("\t")) & (self._spelling <= ord("\r"))
+        # Where each word starts and where it ends, in turn.
+        self._edges = np.flatnonzero(np.diff(is_space, prepend=True))
+        self.offsets: np.ndarray = np.searchsorted(self._edges, text_bounds) // 2
+        self.counts: np.ndarray = np.diff(self.offsets)
 
     @cached_property
     def _coded(self) -> pa.DictionaryArray:
-        return self._split.flatten().dictionary_encode()
+        words_and_gaps = to_binaries(self._spelling, np.append(self._edges, len(self._spelling))).view(pa.string())
+        return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2)).dictionary_encode()
 
     @property
     def vocabulary(self) -> pa.Array:
@@ -42,11 +44,28 @@ class Words:
         """Each word's place in the vocabulary."""
         return self._coded.indices.to_numpy()
 
+    @property
+    def last_bytes(self) -> np.ndarray:
+        """The byte in which each word ends."""
+        return self._spelling[self._edges[1::2] - 1]
+
     @cached_property
-    def vocabulary_hashes(self) -> np.ndarray:
-        """The 64-bit hash of each distinct word."""
-        spelled = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh64_intdigest, spelled, repeat(SPARK_HASH_SEED)), np.uint64, len(spelled))
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word: the sum of those of its limbs. Most words have just one."""
+        starts, ends = self._edges[::2], self._edges[1::2]
+        hashes = self._limb_hashes(starts, ends)
+        longer = np.flatnonzero(ends - starts > LIMB)
+        further = (ends[longer] - starts[longer] - 1) // LIMB
+        words = np.repeat(longer, further)
+        np.add.at(hashes, words, self._limb_hashes(starts[words] + LIMB * ranges(1, further), ends[words]))
+        return hashes
+
+    def _limb_hashes(self, starts: np.ndarray, word_ends: np.ndarray) -> np.ndarray:
+        """Each limb's hash covers its distance from the word's end, and so its place and the word's length."""
+        limb_at = np.ndarray(len(self._spelling[LIMB:]), "<u8", self._spelling, strides=(1,))
+        remaining = (word_ends - starts).view(np.uint64)
+        spare_bits = 8 * (LIMB - np.minimum(remaining, LIMB))
+        return scramble((limb_at[starts] << spare_bits) + remaining * np.uint64(BASE))
 
     def text_of(self, positions: np.ndarray) -> np.ndarray:
         """The text in which each of some words stands."""
@@ -65,8 +84,8 @@ class Words:
     @cached_property
     def _polynomial(self) -> tuple[np.ndarray, np.ndarray]:
         def powers(base: int) -> np.ndarray:
-            return np.cumprod(np.full(len(self.ids), base, dtype=np.uint64))
+            return np.cumprod(np.full(len(self.hashes), base, dtype=np.uint64))
 
-        sums = np.zeros(len(self.ids) + 1, dtype=np.uint64)
-        np.cumsum(self.vocabulary_hashes[self.ids] * powers(BASE), out=sums[1:])
+        sums = np.zeros(len(self.hashes) + 1, dtype=np.uint64)
+        np.cumsum(self.hashes * powers(BASE), out=sums[1:])
         return sums, powers(pow(BASE, -1, 2**64))
