@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
@@ -28,6 +29,7 @@ WORDS_PER_CALL = 2_000
 LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 MARKS = ".,;:!?"
 PLAIN_WORD = f"^[{LETTERS}]+[{MARKS}]*$"
+BARE_WORD = re.compile(f"[{LETTERS.lower()}]+")
 # Tokenizers that see white space or case, or join marks to letters, encode this differently word by word.
 PROBE = " One  two,\tTHREE?!\r\n4 , fifty-five\v\f. Élan; ÜBERGRÖßE: isn't unheardofly... "
 
@@ -77,7 +79,9 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._memo = WordMemo(self._encode_new)
         self.vocabulary_size: int = self._tokenizer.get_vocab_size()
-        probe = " ".join([PROBE, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())])
+        self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in LETTERS.lower()}
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join([PROBE, LETTERS, *added])
         self._by_word = self._word_by_word(pa.array([probe])) == self._text_by_text(pa.array([probe]))
 
     def encode(self, texts: pa.Array | pa.ChunkedArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -98,16 +102,21 @@ class TextEncoder:
         return joined(encoded.take(words.ids), words.offsets)
 
     def _encode_new(self, words: list[str]) -> list[bytes]:
-        """Small ASCII letters need no normalising or splitting, so they go straight to the model."""
-        is_bare = [word.isascii() and word.isalpha() and word.islower() for word in words]
+        """Small letters are normalised one by one and never split apart, so they go straight to the model."""
+        is_bare = list(map(bool, map(BARE_WORD.fullmatch, words)))
         others = (word for word, bare in zip(words, is_bare) if not bare)
         encoded = chain.from_iterable(map(self._encode_together, batched(others, WORDS_PER_CALL)))
-        tokenize = self._tokenizer.model.tokenize
+        tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
         return [
-            array("i", [token.id for token in tokenize(word)]).tobytes() if bare else next(encoded)
+            array("i", [token.id for token in tokenize(word.translate(spelling))]).tobytes() if bare else next(encoded)
             for word, bare in zip(words, is_bare)
         ]
 
+    def _as_the_model_sees(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = letter if normalizer is None else normalizer.normalize_str(letter)
+        return normal if splitter is None else "".join(part for part, _ in splitter.pre_tokenize_str(normal))
+
     def _encode_together(self, words: tuple[str, ...]) -> np.ndarray:
         encoding = self._tokenizer.encode(list(words), is_pretokenized=True, add_special_tokens=False)
         offsets = offsets_of(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words)))

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from daybook.llm import jobs
 from daybook.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from daybook.llm.structures.bin_completion import best_fit_decreasing, pack_sizes, waste_bound
-from daybook.llm.support.tokenizing import text_encoder, tokenizer_file
+from daybook.llm.support.tokenizing import LETTERS, text_encoder, tokenizer_file
 from tests.llm.corpora import frame, numbered, odd_texts, with_clashes
 
 FRAGMENTS = st.sampled_from([*"aJZéÉßÿµ×İΣ7'.,!:- \n\x85\u030c", "s", "The", "<|endoftext|>", "<|ENDOFTEXT|>"])
@@ -68,6 +68,12 @@ def test_encoding_word_by_word_equals_the_tokenizer(text):
     assert encoder.encode(pa.array([text]), 1)[0].tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
 
 
+def test_every_pair_of_latin_letters_encodes_as_in_the_library():
+    tokenizer, encoder = word_tokenizer()
+    text = " ".join(f"{first}{second} x{first}{second}," for first in LETTERS for second in LETTERS)
+    assert encoder.encode(pa.array([text]), 1)[0].tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+
+
 def test_the_job_cuts_as_the_tokenizer_counts_and_leaves_no_gaps(spark, sample_rows, data_folder):
     rows = numbered([*(text for _, text in sample_rows[:400]), *odd_texts(), "a " * 4095, "a " * 4096])
     tokenizer, expected = word_tokenizer()[0], []
