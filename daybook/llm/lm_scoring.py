@@ -1,137 +1,156 @@
 """Score texts with a probabilistic suffix tree over their lower-cased words (Ron, Singer and Tishby, 1996).
 
-As in the paper, only contexts of at least ``min_probability`` are considered. That bounds the alphabet and the
-tree by 1 / min_probability and 2 · depth / min_probability at any corpus size, so both are broadcast. What does
-grow with the corpus, the vocabulary and the next-symbol counts, stays in tables, which blocks of texts consult.
+Every word that repeats is a symbol and every context that repeats is tested, so the model grows with the corpus.
+It stays in sharded tables, which blocks of texts consult. Only the trunk is broadcast: the few contexts that are
+too common for one task, whose next-symbol counts are spread over all shards. Each subtree below the trunk lies
+whole in one shard. Where the trunk ends decides who works on a context, and never what becomes of it.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.llm.structures.suffix_tree import END, FIRST_WORD, ROOT, START, Alphabet, ContextTree, Tokens, lengthened
-from daybook.llm.support.arrays import from_binaries, run_heads, scramble, sum_by_key
+from daybook.llm.structures.suffix_tree import (
+    END,
+    FIRST_WORD,
+    START,
+    Subtrees,
+    Tokens,
+    Trunk,
+    grow_subtrees,
+    lengthened,
+    smoothing,
+)
+from daybook.llm.support.arrays import from_binaries, offsets_of, run_heads, scramble, sum_by_key, to_binaries, to_lists
 from daybook.llm.support.blocks import KEYS_PER_SHARD, REPLY, Blocks, packets, read_replies, reply, signed
-from daybook.llm.support.frames import share_count, text_or_empty
-from daybook.llm.support.tasks import Columns, map_batches, map_cogroups, map_groups
+from daybook.llm.support.frames import share_count, shuffle_partitions, text_or_empty
+from daybook.llm.support.tasks import Columns, columns_of, map_batches, map_cogroups, map_groups
 from daybook.llm.support.words import Words
 from daybook.sources.storage import Scratch
 
 # Added to every word's count, and given once more to all unseen words together.
 PSEUDO_COUNT = 0.1
-# Words and entries share one space of keys: a word's key is its hash with this bit set.
-WORD_FLAG = np.uint64(1 << 63)
-
-TREE_TABLES = ("symbols", "contexts")
+# A gram takes a shard about twice the memory of a plain key.
+TOKENS_PER_SHARD = KEYS_PER_SHARD // 2
+# Subtrees are stored in rows of about so many next symbols.
+SYMBOLS_PER_ROW = 512
+# Grams outweigh their texts several times, so they are shuffled in this many waves, each released before the next.
+WAVES = 4
+
+TABLES = ("vocabulary", "transitions", "subtrees")
 NODE_FIGURES = ("parents", "depths", "retained", "totals", "kinds")
+PREDICTION = np.dtype([("own", "f8"), ("shared", "f8"), ("depth", "u2")])
 
 COUNTED = "shard int, keys binary, counts binary"
+ASKED = "block int, shard int, keys binary"
+ENCODED = "block int, doc_id long, text binary, n_known long, base_score double, within_symbols double"
+GRAMS = "shard int, grams binary, in_trunk binary"
+SUBTREES = "shard int, keys binary, kinds binary, symbols binary, counts binary, bearing array<long>"
 SCORES = """doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double,
             mean_context_length double"""
 
 
+@dataclass(frozen=True)
+class Alphabet:
+    """A summary of the vocabulary. ``weights`` has the smoothed counts of the symbols below ``FIRST_WORD``."""
+
+    size: int
+    tokens: int
+    distinct: int
+    total_weight: float
+    weights: list[float]
+
+    @property
+    def dtype(self) -> np.dtype:
+        """The narrowest type that holds every symbol."""
+        return np.min_scalar_type(self.size)
+
+    def weights_of(self, symbols: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The smoothed counts of some symbols, given the counts of those that are words."""
+        return np.where(symbols < FIRST_WORD, np.take(self.weights, symbols, mode="clip"), counts + PSEUDO_COUNT)
+
+    def read(self, encoded: pa.Table) -> Tokens:
+        """The tokens of texts that are spelled in symbols."""
+        return Tokens(*from_binaries(encoded["text"], self.dtype))
+
+
 @dataclass(frozen=True)
 class SuffixTree:
-    """The broadcast part of a model. An entry is the number ``context * alphabet.size + symbol``."""
+    """The broadcast part of a model. An entry is the number ``node of the trunk * alphabet.size + symbol``."""
 
     alphabet: Alphabet
-    contexts: ContextTree
-    symbol_counts: np.ndarray
-    symbol_words: np.ndarray
+    trunk: Trunk
+    depth: int
     shards: int
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> SuffixTree:
-        """The tree that ``save`` wrote, with as many shards as suit this session."""
-        symbols, nodes = (spark.read.parquet(f"{folder}/{name}").toArrow().sort_by("number") for name in TREE_TABLES)
-        alphabet = Alphabet(pd.Index(symbols["hash"].to_numpy().view(np.uint64)[FIRST_WORD:]))
+        """The tree that ``save`` wrote."""
+        summary = spark.read.parquet(f"{folder}/summary").first().asDict()
+        depth, shards = summary.pop("depth"), summary.pop("shards")
+        nodes = spark.read.parquet(f"{folder}/trunk").toArrow().sort_by("number")
         keys = pd.Index(nodes["key"].to_numpy().view(np.uint64))
-        contexts = ContextTree(keys, **{name: nodes[name].to_numpy() for name in NODE_FIGURES})
-        counts, words = symbols["count"].to_numpy(), symbols["words"].to_numpy()
-        return cls(alphabet, contexts, counts, words, share_count(spark, counts.sum(), KEYS_PER_SHARD))
+        trunk = Trunk(keys, **{name: nodes[name].to_numpy() for name in NODE_FIGURES})
+        return cls(Alphabet(**summary), trunk, depth, shards)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write one row per symbol and one per context, each with the number by which entries refer to it."""
-        hashes = np.pad(self.alphabet.frequent_hashes.to_numpy().view(np.int64), (FIRST_WORD, 0))
-        symbols = {"hash": hashes, "count": self.symbol_counts, "words": self.symbol_words}
-        nodes = {name: getattr(self.contexts, name) for name in NODE_FIGURES}
-        nodes["key"] = self.contexts.keys.to_numpy().view(np.int64)
-        for name, table in zip(TREE_TABLES, map(pa.table, (symbols, nodes))):
-            numbered = table.append_column("number", pa.array(np.arange(len(table))))
-            spark.createDataFrame(numbered).write.parquet(f"{folder}/{name}")
+        """Write a summary, and one row per context of the trunk with the number by which entries refer to it."""
+        summary = pa.Table.from_pylist([{**vars(self.alphabet), "depth": self.depth, "shards": self.shards}])
+        nodes = {name: getattr(self.trunk, name) for name in NODE_FIGURES}
+        nodes |= {"key": self.trunk.keys.to_numpy().view(np.int64), "number": np.arange(len(self.trunk.keys))}
+        spark.createDataFrame(summary).write.parquet(f"{folder}/summary")
+        spark.createDataFrame(pa.table(nodes)).write.parquet(f"{folder}/trunk")
+
+    def packed(self, grams: np.ndarray) -> np.ndarray:
+        """Each gram as one value."""
+        return grams.view(f"V{grams.itemsize * (self.depth + 1)}").ravel()
+
+    def unpacked(self, column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        """The grams of some packets, and the packets' offsets."""
+        symbols, offsets = from_binaries(column, self.alphabet.dtype)
+        return symbols.reshape(-1, self.depth + 1), offsets // (self.depth + 1)
 
     @property
-    def symbol_weights(self) -> np.ndarray:
-        """Each symbol's smoothed count. A symbol for rare words also stands for the unseen ones of its kind."""
-        return self.symbol_counts + PSEUDO_COUNT * (self.symbol_words + (np.arange(self.alphabet.size) < START))
-
-    def entries(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """Each token's entries for its state and for all shorter contexts but the empty one, own states first."""
-        levels = [np.empty(0, np.int64)]
-        while len(states):
-            states, symbols = states[states != ROOT], symbols[states != ROOT]
-            levels.append(states * self.alphabet.size + symbols)
-            states = self.contexts.parents[states]
-        return np.concatenate(levels).view(np.uint64)
-
-    def predict(self, entries: np.ndarray, counts: np.ndarray, left_out: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """The probabilities of some sorted entries that include their own parents, and those of the parents."""
-        entries = entries.view(np.int64)
-        nodes, symbols = np.divmod(entries, self.alphabet.size)
-        weights = self.symbol_weights
-
-        def parent_entries(some: np.ndarray) -> np.ndarray:
-            return np.searchsorted(entries, self.contexts.parents[nodes[some]] * self.alphabet.size + symbols[some])
-
-        at_root = (weights[symbols] - left_out) / (weights.sum() - left_out)
-        return self.contexts.probabilities(nodes, counts, at_root, parent_entries, left_out)
-
-    def shard_order(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The order that groups keys by shard, and their shards in it.
-
-        An entry goes by its branch and symbol, so it stays with its parents while a hot context or symbol is spread.
-        """
-        routes, is_entry = keys.copy(), keys < WORD_FLAG
-        nodes, symbols = np.divmod(keys[is_entry].view(np.int64), self.alphabet.size)
-        routes[is_entry] = self.contexts.branches()[nodes] * self.alphabet.size + symbols
-        shards = (scramble(routes) % np.uint64(self.shards)).astype(np.min_scalar_type(self.shards))
-        order = np.argsort(shards, kind="stable")
-        return order, shards[order]
-
-    def counted(self, keys: np.ndarray, counts: np.ndarray) -> Columns:
-        """Keys and their counts, packed for their shards."""
-        order, shards = self.shard_order(keys)
-        return packets(shards, keys=keys[order], counts=counts[order])
+    def count_dtype(self) -> np.dtype:
+        """The narrowest type that holds every count."""
+        return np.min_scalar_type(self.alphabet.tokens)
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A fitted model: its tree, its ``vocabulary`` (word, count) and its ``transitions`` (entry, count)."""
+    """A fitted model: ``vocabulary`` (word, count, symbol), the trunk's ``transitions`` and the packed ``subtrees``."""
 
     tree: SuffixTree
     vocabulary: DataFrame
     transitions: DataFrame
+    subtrees: DataFrame
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> SuffixTreeModel:
-        """The model that ``save`` wrote. Only its bounded tree is read now."""
-        vocabulary, transitions = (spark.read.parquet(f"{folder}/{name}") for name in ("vocabulary", "transitions"))
-        return cls(SuffixTree.load(spark, folder), vocabulary, transitions)
+        """The model that ``save`` wrote. Only its trunk is read now."""
+        return cls(SuffixTree.load(spark, folder), *(spark.read.parquet(f"{folder}/{name}") for name in TABLES))
 
     def save(self, folder: str) -> None:
         """Write the model as Parquet tables to a new folder, so that later sessions can score without fitting."""
-        self.vocabulary.write.parquet(f"{folder}/vocabulary")
-        self.transitions.write.parquet(f"{folder}/transitions")
+        for name in TABLES:
+            getattr(self, name).write.parquet(f"{folder}/{name}")
         self.tree.save(self.vocabulary.sparkSession, folder)
 
+    def count_contexts(self) -> int:
+        """The number of retained contexts, the empty one included."""
+        key_bytes = self.subtrees.agg(F.sum(F.octet_length("keys"))).first()[0] or 0
+        return int(self.tree.trunk.retained.sum()) + key_bytes // np.uint64().itemsize
+
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row: doc_id, n_tokens, n_known, train_tokens, base_score, score and mean_context_length.
 
@@ -143,42 +162,98 @@ class SuffixTreeModel:
         has just its end mark. Other columns are ignored, and an empty table gives an empty result.
         """
         tree = docs.sparkSession.sparkContext.broadcast(self.tree)
-        words = map_batches(self.vocabulary, partial(_pack_words, tree), COUNTED, sized_by="word")
-        stored = words.union(_packed(self.transitions, tree))
-        blocks = Blocks.deal(docs.select("doc_id", "text"))
-        asked = blocks.map(lambda block: _Reading(tree.value, block).questions(), "block int, shard int, keys binary")
-        answers = map_cogroups(asked, stored, "shard", _look_up, REPLY)
-        return blocks.meet(answers, lambda block, mail: _Reading(tree.value, block).scores(mail), SCORES)
+        with Scratch(docs.sparkSession, "suffix-tree") as scratch:
+            blocks = _encoded(docs.select("doc_id", "text"), self.vocabulary, self.tree.alphabet)
+            encoded, waves, scores = scratch.table(blocks.rows), _wave_count(blocks.estimated_words), []
+            for wave in range(waves):
+                some = Blocks(encoded.where(F.col("block") % waves == wave), blocks.estimated_words // waves)
+                counts = _trunk_counts(some, self.transitions, tree).withColumn("of_trunk", F.lit(True))
+                ask, answer = partial(_ask_subtrees, tree), partial(_predict, tree)
+                predictions = _consult(some, ask, self.subtrees, self.tree.shards, answer)
+                mail = counts.union(predictions.withColumn("of_trunk", F.lit(False)))
+                scores.append(scratch.result(some.meet(mail, partial(_scores, tree), SCORES)))
+        return reduce(DataFrame.union, scores)
 
 
 def fit_suffix_tree(
-    docs: DataFrame, max_depth: int = 4, min_probability: float = 1e-5, min_divergence: float = 0.02
+    docs: DataFrame, max_depth: int = 4, min_count: int = 2, min_divergence: float = 0.02
 ) -> SuffixTreeModel:
     """Learn a model from every word of every row's ``text``.
 
+    Every word that occurs ``min_count`` times in all rows together is a symbol, and every such context is tested.
+    Rarer words share a symbol with the unseen ones that end in the same byte, which keeps their punctuation.
+
     A context is retained if its next-symbol distribution diverges from its parent's by ``min_divergence`` nats
     a token or more, or if a longer retained context ends with it. The divergence is Kullback-Leibler's,
-    estimated with each token left out in turn so that sparse counts cannot pass by chance.
+    estimated with each token left out in turn so that sparse counts cannot pass by chance. For a context that
+    occurs once it is zero.
 
     A null text counts as empty, and a repeated row counts again. An empty table gives a model that knows no word.
     """
-    spark, texts = docs.sparkSession, docs.select(text_or_empty().alias("text"))
+    spark, identity = docs.sparkSession, F.xxhash64(*(name for name in ("doc_id", "text") if name in docs.columns))
+    texts = docs.select(identity.alias("doc_id"), text_or_empty().alias("text"))
     with Scratch(spark, "suffix-tree") as scratch:
-        words = map_batches(texts, _word_counts, "word string, count long")
-        vocabulary = scratch.result(words.groupBy("word").agg(F.sum("count").alias("count")))
-        alphabet, symbol_counts, symbol_words = _alphabet(vocabulary, texts.count(), min_probability)
-        tokens = int(symbol_counts.sum())
-        candidates = _candidates(texts, alphabet, max_depth, min_probability, tokens)
-        tree = SuffixTree(alphabet, candidates, symbol_counts, symbol_words, share_count(spark, tokens, KEYS_PER_SHARD))
-
-        counted = map_batches(texts, partial(_count_entries, spark.sparkContext.broadcast(tree)), COUNTED)
-        transitions = scratch.table(map_groups(counted, "shard", _sum_entries, "entry long, count long"))
+        vocabulary = scratch.result(_vocabulary(texts.select("text"), min_count))
+        alphabet = _alphabet(vocabulary, texts.count())
+        blocks = _encoded(texts, vocabulary, alphabet)
+        blocks = replace(blocks, rows=scratch.table(blocks.rows.select("block", "doc_id", "text")))
+        shards = share_count(spark, alphabet.tokens, TOKENS_PER_SHARD)
+        tree = SuffixTree(alphabet, _trunk(blocks.rows, alphabet, max_depth, shards), max_depth, shards)
+
+        counted = map_batches(blocks.rows, partial(_count_entries, spark.sparkContext.broadcast(tree)), COUNTED)
+        transitions = scratch.result(map_groups(counted, "shard", _sum_entries, "entry long, count long"))
         tree = _with_totals(tree, transitions)
-        passing = _gains(tree, transitions) >= min_divergence * tree.contexts.totals
-        tree = replace(tree, contexts=tree.contexts.pruned(passing))
-        keep = partial(_retained_entries, spark.sparkContext.broadcast(tree))
-        retained = scratch.result(map_batches(transitions, keep, transitions.schema, sized_by=None))
-        return SuffixTreeModel(tree, vocabulary, retained)
+        shared = spark.sparkContext.broadcast(tree)
+        mail = scratch.table(_trunk_counts(blocks, transitions, shared))
+
+        grow, waves, grown = partial(_grow, shared, min_count, min_divergence), _wave_count(alphabet.tokens), []
+        for wave in range(waves):
+            grams = blocks.meet(mail, partial(_send_grams, shared, wave, waves), GRAMS)
+            grown.append(scratch.result(map_groups(grams, "shard", grow, SUBTREES)))
+        subtrees = reduce(DataFrame.union, grown)
+        totals = tree.trunk.totals
+        passing = (totals >= min_count) & (_trunk_gains(blocks, mail, shared) >= min_divergence * totals)
+        passing[subtrees.select(F.explode("bearing")).distinct().toArrow()[0].to_numpy()] = True
+        tree = replace(tree, trunk=tree.trunk.pruned(passing))
+        return SuffixTreeModel(tree, vocabulary, transitions, subtrees.drop("bearing"))
+
+
+def _wave_count(tokens: int) -> int:
+    return min(tokens // KEYS_PER_SHARD + 1, WAVES)
+
+
+def _shard_order(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that groups keys by shard, and their shards in it."""
+    shards = (scramble(keys) % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
+    order = np.argsort(shards, kind="stable")
+    return order, shards[order]
+
+
+def _sharded(keys: np.ndarray, n_shards: int, **values: np.ndarray) -> Columns:
+    """Keys and their values, packed for their shards."""
+    order, shards = _shard_order(keys, n_shards)
+    return packets(shards, keys=keys[order], **{name: column[order] for name, column in values.items()})
+
+
+def _consult(blocks: Blocks, ask: Callable, stored: DataFrame, n_shards: int, answer: Callable) -> DataFrame:
+    """The shards' replies to the blocks. Where the texts far outweigh the model, copies of a shard share the work."""
+    copies = max(math.ceil(blocks.estimated_words / (n_shards * KEYS_PER_SHARD)), 1)
+    asked = blocks.map(ask, ASKED).withColumn("desk", F.col("shard") * copies + F.col("block") % copies)
+    desks = F.sequence(F.col("shard") * copies, (F.col("shard") + 1) * copies - 1)
+    return map_cogroups(asked, stored.withColumn("desk", F.explode(desks)), "desk", answer, REPLY)
+
+
+def _answers(keys: np.ndarray, n_shards: int, mail: pa.Table, dtype: np.typing.DTypeLike) -> np.ndarray:
+    """The answer for each of the keys that a block sent."""
+    answers = np.empty(len(keys), dtype)
+    answers[_shard_order(keys, n_shards)[0]] = read_replies(mail, dtype)
+    return answers
+
+
+def _look_up(dtype: np.typing.DTypeLike, asked: pa.Table, stored: pa.Table) -> Columns:
+    keys, offsets = from_binaries(asked["keys"], np.uint64)
+    known, counts = from_binaries(stored["keys"], np.uint64)[0], from_binaries(stored["counts"], dtype)[0]
+    return reply(asked, np.append(counts, np.zeros(1, dtype))[pd.Index(known).get_indexer(keys)], offsets)
 
 
 def _word_counts(batch: pa.Table) -> Columns:
@@ -186,159 +261,244 @@ def _word_counts(batch: pa.Table) -> Columns:
     return {"word": words.vocabulary, "count": np.bincount(words.ids)}
 
 
-def _hash_words(vocabulary: pa.Table) -> Columns:
-    return {"hash": Words(vocabulary["word"]).hashes.view(np.int64), "count": vocabulary["count"]}
+def _vocabulary(texts: DataFrame, min_count: int) -> DataFrame:
+    """Each word's count and symbol. The partitions take turns at the numbers, commonest words first."""
+    parts = shuffle_partitions(texts.sparkSession)
+    words = map_batches(texts, _word_counts, "word string, count long")
+    words = words.groupBy("word").agg(F.sum("count").alias("count"))
+    part = F.pmod(F.xxhash64("word"), F.lit(parts))
+    rank = F.row_number().over(Window.partitionBy(part).orderBy(F.desc("count"), "word")).cast("long") - 1
+    last_byte = F.conv(F.hex(F.substring(F.col("word").cast("binary"), -1, 1)), 16, 10).cast("long")
+    symbol = F.when(F.col("count") >= min_count, FIRST_WORD + rank * parts + part).otherwise(last_byte)
+    return words.withColumn("symbol", symbol)
+
+
+def _alphabet(vocabulary: DataFrame, n_texts: int) -> Alphabet:
+    """A symbol for rare words also stands for the unseen ones of its kind."""
+    grouped = vocabulary.groupBy(F.least("symbol", F.lit(FIRST_WORD)))
+    found = [*grouped.agg(F.sum("count"), F.count("*"), F.max("symbol")).collect(), (END, n_texts, 1, END)]
+    counts, words = np.zeros((2, FIRST_WORD + 1), np.int64)
+    for symbol, count, distinct, _ in found:
+        counts[symbol], words[symbol] = count, distinct
+    weights = counts + PSEUDO_COUNT * (words + (np.arange(FIRST_WORD + 1) < START))
+    size, distinct = max(row[-1] for row in found) + 1, int(words[counts > 0].sum())
+    return Alphabet(size, int(counts.sum()), distinct, float(weights.sum()), weights[:FIRST_WORD].tolist())
 
 
-def _pack_words(shared: Broadcast[SuffixTree], vocabulary: pa.Table) -> Columns:
-    return shared.value.counted(Words(vocabulary["word"]).hashes | WORD_FLAG, vocabulary["count"].to_numpy())
+def _encoded(docs: DataFrame, vocabulary: DataFrame, alphabet: Alphabet) -> Blocks:
+    """Blocks whose texts are spelled in symbols, with the figures that need the words themselves.
 
+    ``within_symbols`` is the log10 probability of a text's words, given their symbols.
+    """
+    blocks, fact = Blocks.deal(docs), np.dtype([("count", np.int64), ("symbol", alphabet.dtype)])
+    shards = share_count(docs.sparkSession, alphabet.distinct + blocks.estimated_words, KEYS_PER_SHARD)
 
-def _alphabet(vocabulary: DataFrame, n_texts: int, min_probability: float) -> tuple[Alphabet, np.ndarray, np.ndarray]:
-    """The alphabet, and for each symbol the number of training tokens and of distinct ones that it stands for."""
-    tokens = n_texts + (vocabulary.agg(F.sum("count")).first()[0] or 0)
-    is_frequent = F.col("count") >= max(min_probability * tokens, 2)
-    hashed = map_batches(vocabulary.where(is_frequent), _hash_words, "hash long, count long", sized_by="word")
-    frequent = hashed.toArrow().sort_by("hash")
-    last_byte = F.conv(F.hex(F.substring(F.col("word").cast("binary"), -1, 1)), 16, 10).cast("int")
-    rare = vocabulary.where(~is_frequent).groupBy(last_byte).agg(F.sum("count"), F.count("*")).collect()
+    def pack(batch: pa.Table) -> Columns:
+        facts = np.empty(len(batch), fact)
+        facts["count"], facts["symbol"] = batch["count"].to_numpy(), batch["symbol"].to_numpy()
+        return _sharded(Words(batch["word"]).hashes, shards, counts=facts)
+
+    def ask(block: pa.Table) -> Columns:
+        return signed(block, _sharded(pd.unique(Words(block["text"], lower=True).hashes), shards))
+
+    def encode(block: pa.Table, mail: pa.Table) -> Columns:
+        words = Words(block["text"], lower=True)
+        places, hashes = pd.factorize(words.hashes)
+        facts, offsets = _answers(hashes, shards, mail, fact), offsets_of(words.counts + 1)
+        counts = facts["count"][places]
+        symbols = np.insert(np.where(counts > 0, facts["symbol"][places], words.last_bytes), words.offsets[1:], END)
+        counts = np.insert(counts, words.offsets[1:], round(alphabet.weights[END] - PSEUDO_COUNT))
+        smoothed, total = counts + PSEUDO_COUNT, alphabet.tokens + PSEUDO_COUNT * (alphabet.distinct + 1)
+        return {
+            **columns_of(block),
+            "text": to_binaries(symbols, offsets),
+            "n_known": np.add.reduceat(np.sign(counts), offsets[:-1]),
+            "base_score": np.add.reduceat(np.log10(smoothed / total), offsets[:-1]),
+            "within_symbols": np.add.reduceat(np.log10(smoothed / alphabet.weights_of(symbols, counts)), offsets[:-1]),
+        }
 
-    alphabet = Alphabet(pd.Index(frequent["hash"].to_numpy().view(np.uint64)))
-    counts, words = np.zeros((2, alphabet.size), np.int64)
-    counts[FIRST_WORD:], words[FIRST_WORD:] = frequent["count"].to_numpy(), 1
-    for symbol, count, distinct in [*rare, (END, n_texts, 1)]:
-        counts[symbol], words[symbol] = count, distinct
-    return alphabet, counts, words
+    stored = map_batches(vocabulary, pack, COUNTED, sized_by="word")
+    mail = _consult(blocks, ask, stored, shards, partial(_look_up, fact))
+    return replace(blocks, rows=blocks.meet(mail, encode, ENCODED))
 
 
-def _candidates(texts: DataFrame, alphabet: Alphabet, depth: int, min_probability: float, tokens: int) -> ContextTree:
-    """A tree that holds every context of ``min_probability``, and none of less than half that.
+def _trunk(encoded: DataFrame, alphabet: Alphabet, depth: int, shards: int) -> Trunk:
+    """A tree that holds every context with half a shard's tokens, and none with less than a quarter.
 
-    A batch reports only the contexts that reach half the threshold within it. What goes unreported of a context
-    thus stays below half the threshold, and the reported rest of a frequent one is above it.
+    A batch reports only the contexts that reach the lower share within it. What goes unreported of a context
+    thus stays below that share, and the reported rest of a common one is above it.
     """
-    half = min_probability / 2
+    share = 1 / (4 * shards)
 
-    def frequent_here(batch: pa.Table) -> Columns:
-        encoded = alphabet.encode(Words(batch["text"], lower=True))
-        places, parents, levels = np.arange(len(encoded.symbols)), np.zeros(len(encoded.symbols), np.int64), []
-        for length, before in enumerate(encoded.history(depth), start=1):
+    def common_here(batch: pa.Table) -> Columns:
+        tokens = alphabet.read(batch)
+        places, parents, levels = np.arange(len(tokens.symbols)), np.zeros(len(tokens.symbols), np.int64), []
+        for length, before in enumerate(tokens.history(depth), start=1):
             keys = lengthened(parents.view(np.uint64), before[places]).view(np.int64)
             codes, distinct = pd.factorize(keys, size_hint=len(keys) // 8 + 1)
             counts, own_parents = np.bincount(codes), np.empty_like(distinct)
             own_parents[codes] = parents
-            frequent = counts >= half * len(encoded.symbols)
-            levels.append(np.array([distinct, own_parents, np.full(len(counts), length), counts])[:, frequent])
-            going_on = np.flatnonzero(frequent[codes])
+            common = counts >= share * len(tokens.symbols)
+            levels.append(np.array([distinct, own_parents, np.full(len(counts), length), counts])[:, common])
+            going_on = np.flatnonzero(common[codes])
             places, parents = places[going_on], keys[going_on]
         return dict(zip(("key", "parent", "depth", "count"), np.concatenate(levels, axis=1)))
 
-    reported = map_batches(texts, frequent_here, "key long, parent long, depth long, count long")
+    reported = map_batches(encoded, common_here, "key long, parent long, depth long, count long")
     summed = reported.groupBy("key", "parent", "depth").agg(F.sum("count").alias("count"))
-    found = summed.where(F.col("count") >= max(half * tokens, 2)).toArrow().sort_by("key")
+    found = summed.where(F.col("count") >= share * alphabet.tokens).toArrow().sort_by("key")
     keys, parents = (found[name].to_numpy().view(np.uint64) for name in ("key", "parent"))
-    return ContextTree.of_candidates(keys, parents, found["depth"].to_numpy())
+    return Trunk.of_candidates(keys, parents, found["depth"].to_numpy())
 
 
-def _count_entries(shared: Broadcast[SuffixTree], batch: pa.Table) -> Columns:
-    tree = shared.value
-    tokens = tree.alphabet.encode(Words(batch["text"], lower=True))
-    return tree.counted(*np.unique(tree.entries(tree.contexts.states(tokens), tokens.symbols), return_counts=True))
+class _Reading:
+    """Encoded texts on their way down the trunk, and the distinct entries whose counts they need."""
+
+    def __init__(self, tree: SuffixTree, encoded: pa.Table) -> None:
+        self._tree, self.tokens = tree, tree.alphabet.read(encoded)
+        self._levels, symbols = list(tree.trunk.levels(self.tokens)), self.tokens.symbols.astype(np.int64)
+        entries = np.concatenate([nodes * tree.alphabet.size + symbols[places] for places, nodes in self._levels])
+        self.codes, self.entries = pd.factorize(entries.view(np.uint64))
+
+    def descend(self, mail: pa.Table, left_out: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each level: its tokens, their nodes, and the factor by which the level changes their probability."""
+        tree, trunk, symbols = self._tree, self._tree.trunk, self.tokens.symbols
+        answers = _answers(self.entries, tree.shards, mail, np.int64)[self.codes]
+        at_root, *below = np.split(answers, np.cumsum([len(places) for places, _ in self._levels]))
+        probabilities = tree.alphabet.weights_of(symbols, at_root) / tree.alphabet.total_weight
+        yield *self._levels[0], probabilities.copy()
+        for (places, nodes), counts in zip(self._levels[1:], below):
+            own, shared = smoothing(counts, trunk.totals[nodes], trunk.kinds[nodes], left_out)
+            factors = own / probabilities[places] + shared
+            probabilities[places] *= factors
+            yield places, nodes, factors
+
+    def predict(self, mail: pa.Table, left_out: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's probability after its longest retained context in the trunk, and that context's length."""
+        probabilities, depths = np.ones(len(self.tokens.symbols)), np.zeros(len(self.tokens.symbols), np.int64)
+        for depth, (places, _, factors) in enumerate(self.descend(mail, left_out)):
+            probabilities[places] *= factors
+            depths[places] = depth
+        return probabilities, depths
 
 
-def _unpacked(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """A shard's distinct keys in order, with their summed counts."""
-    return sum_by_key(from_binaries(shard["keys"], np.uint64)[0], from_binaries(shard["counts"], np.int64)[0])[:2]
+def _count_entries(shared: Broadcast[SuffixTree], batch: pa.Table) -> Columns:
+    reading = _Reading(shared.value, batch)
+    return _sharded(reading.entries, shared.value.shards, counts=np.bincount(reading.codes))
 
 
 def _sum_entries(shard: pa.Table) -> Columns:
-    entries, counts = _unpacked(shard)
-    return {"entry": entries.view(np.int64), "count": counts}
-
-
-def _packed(counts: DataFrame, tree: Broadcast[SuffixTree]) -> DataFrame:
-    def pack(batch: pa.Table) -> Columns:
-        return tree.value.counted(batch[0].to_numpy().view(np.uint64), batch[1].to_numpy())
-
-    return map_batches(counts, pack, COUNTED, sized_by=None)
+    keys, counts = from_binaries(shard["keys"], np.uint64)[0], from_binaries(shard["counts"], np.int64)[0]
+    entries, sums, _ = sum_by_key(keys, counts)
+    return {"entry": entries.view(np.int64), "count": sums}
 
 
 def _with_totals(tree: SuffixTree, transitions: DataFrame) -> SuffixTree:
     by_context = transitions.groupBy(F.expr(f"entry div {tree.alphabet.size}")).agg(F.sum("count"), F.count("*"))
     nodes, *figures = (column.to_numpy() for column in by_context.toArrow().columns)
-    totals, kinds = np.zeros((2, len(tree.contexts.keys)), np.int64)
+    totals, kinds = np.zeros((2, len(tree.trunk.keys)), np.int64)
     totals[nodes], kinds[nodes] = figures
-    return replace(tree, contexts=replace(tree.contexts, totals=totals, kinds=kinds))
+    return replace(tree, trunk=replace(tree.trunk, totals=totals, kinds=kinds))
 
 
-def _gains(tree: SuffixTree, transitions: DataFrame) -> np.ndarray:
+def _trunk_counts(blocks: Blocks, transitions: DataFrame, shared: Broadcast[SuffixTree]) -> DataFrame:
+    """Mail for each block, with the counts of its entries."""
+
+    def pack(batch: pa.Table) -> Columns:
+        entries = batch["entry"].to_numpy().view(np.uint64)
+        return _sharded(entries, shared.value.shards, counts=batch["count"].to_numpy())
+
+    def ask(block: pa.Table) -> Columns:
+        return signed(block, _sharded(_Reading(shared.value, block).entries, shared.value.shards))
+
+    stored = map_batches(transitions, pack, COUNTED, sized_by=None)
+    return _consult(blocks, ask, stored, shared.value.shards, partial(_look_up, np.int64))
+
+
+def _trunk_gains(blocks: Blocks, mail: DataFrame, shared: Broadcast[SuffixTree]) -> np.ndarray:
     """By how many nats each context predicts its training tokens better than its parent, each token left out."""
-    shared = transitions.sparkSession.sparkContext.broadcast(tree)
+    n_nodes = len(shared.value.trunk.keys)
 
-    def gains_here(shard: pa.Table) -> Columns:
-        entries, counts = _unpacked(shard)
-        own, shorter = shared.value.predict(entries, counts, left_out=1)
-        nodes = entries.view(np.int64) // shared.value.alphabet.size
-        starts = np.flatnonzero(run_heads(nodes))
-        return {"node": nodes[starts], "gain": np.add.reduceat(counts * np.log(own / shorter), starts)}
+    def gains_here(block: pa.Table, counts: pa.Table) -> Columns:
+        levels = _Reading(shared.value, block).descend(counts, left_out=1)
+        gains = sum(np.bincount(nodes, np.log(factors), n_nodes) for _, nodes, factors in levels)
+        return {"node": np.flatnonzero(gains), "gain": gains[gains != 0]}
 
-    partial_gains = map_groups(_packed(transitions, shared), "shard", gains_here, "node long, gain double")
+    partial_gains = blocks.meet(mail, gains_here, "node long, gain double")
     nodes, gains = (column.to_numpy() for column in partial_gains.groupBy("node").agg(F.sum("gain")).toArrow().columns)
-    return np.bincount(nodes, gains, minlength=len(tree.contexts.keys))
+    return np.bincount(nodes, gains, n_nodes)
 
 
-def _retained_entries(shared: Broadcast[SuffixTree], batch: pa.Table) -> Columns:
-    retained = shared.value.contexts.retained[batch["entry"].to_numpy() // shared.value.alphabet.size]
-    return {name: batch[name].filter(retained) for name in batch.column_names}
+def _send_grams(shared: Broadcast[SuffixTree], wave: int, waves: int, block: pa.Table, mail: pa.Table) -> Columns:
+    tree, reading = shared.value, _Reading(shared.value, block)
+    grams, in_trunk = reading.tokens.grams(tree.depth), reading.predict(mail, left_out=1)[0]
+    leaving, exits = tree.trunk.exits(grams)
+    order, shards = _shard_order(exits, tree.shards)
+    is_due = shards % waves == wave
+    sent = leaving[order[is_due]]
+    return packets(shards[is_due], grams=tree.packed(grams)[sent], in_trunk=in_trunk[sent])
 
 
-def _look_up(asked: pa.Table, stored: pa.Table) -> Columns:
-    keys, offsets = from_binaries(asked["keys"], np.uint64)
-    known, counts = _unpacked(stored)
-    return reply(asked, np.append(counts, 0)[pd.Index(known).get_indexer(keys)], offsets)
+def _grow(shared: Broadcast[SuffixTree], min_count: int, min_divergence: float, shard: pa.Table) -> Columns:
+    tree = shared.value
+    grams, in_trunk = tree.unpacked(shard["grams"])[0], from_binaries(shard["in_trunk"], np.float64)[0]
+    grown, bearing = grow_subtrees(tree.trunk, grams, in_trunk, tree.alphabet.size, min_count, min_divergence)
+    offsets = offsets_of(grown.kinds)
+    rows = np.append(np.flatnonzero(run_heads(offsets[:-1] // SYMBOLS_PER_ROW)), len(grown.keys))
+    return {
+        "shard": pa.repeat(shard["shard"][0], len(rows) - 1),
+        "keys": to_binaries(grown.keys, rows),
+        "kinds": to_binaries(grown.kinds.astype(tree.count_dtype), rows),
+        "symbols": to_binaries(grown.symbols.astype(tree.alphabet.dtype), offsets[rows]),
+        "counts": to_binaries(grown.counts.astype(tree.count_dtype), offsets[rows]),
+        "bearing": to_lists(bearing, np.where(rows > 0, len(bearing), 0)),
+    }
+
+
+def _distinct_grams(tree: SuffixTree, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of some tokens, and each token's place among them."""
+    grams, keys = tokens.grams(tree.depth), np.zeros(len(tokens.symbols), np.uint64)
+    for symbols in grams.T:
+        keys = lengthened(keys, symbols)
+    places, distinct = pd.factorize(keys)
+    examples = np.empty(len(distinct), np.int64)
+    examples[places] = np.arange(len(places))
+    return grams.take(examples, axis=0), places
+
+
+def _ask_subtrees(shared: Broadcast[SuffixTree], block: pa.Table) -> Columns:
+    tree = shared.value
+    grams = _distinct_grams(tree, tree.alphabet.read(block))[0]
+    leaving, exits = tree.trunk.exits(grams)
+    order, shards = _shard_order(exits, tree.shards)
+    return signed(block, packets(shards, keys=tree.packed(grams)[leaving[order]]))
 
 
-class _Reading:
-    """A block as the model reads it, and the keys whose counts it needs: entries first, then rare words."""
-
-    def __init__(self, tree: SuffixTree, block: pa.Table) -> None:
-        self._tree, self._block = tree, block
-        self._tokens: Tokens = tree.alphabet.encode(Words(block["text"], lower=True))
-        self._states = tree.contexts.states(self._tokens)
-        entries = tree.entries(self._states, self._tokens.symbols)
-        self._needed, self._n_entries = np.append(entries, self._tokens.rare_hashes | WORD_FLAG), len(entries)
-
-    def questions(self) -> Columns:
-        keys = np.sort(self._needed)
-        keys = keys[run_heads(keys)]
-        order, shards = self._tree.shard_order(keys)
-        return signed(self._block, packets(shards, keys=keys[order]))
-
-    def scores(self, mail: pa.Table) -> Columns:
-        tree, symbols, weights = self._tree, self._tokens.symbols, self._tree.symbol_weights
-        keys, places = np.unique(self._needed, return_inverse=True)
-        own_entries, rare_words = places[: np.count_nonzero(self._states != ROOT)], places[self._n_entries :]
-        counts = np.empty(len(keys), np.int64)
-        counts[tree.shard_order(keys)[0]] = read_replies(mail, np.int64)
-
-        word_counts = tree.symbol_counts[symbols]
-        word_counts[symbols < START] = counts[rare_words]
-        is_entry = keys < WORD_FLAG
-        of_symbol = weights[symbols] / weights.sum()
-        of_symbol[self._states != ROOT] = tree.predict(keys[is_entry], counts[is_entry])[0][own_entries]
-        of_word = of_symbol * (word_counts + PSEUDO_COUNT) / weights[symbols]
-
-        def per_text(values: np.ndarray) -> np.ndarray:
-            return np.add.reduceat(values, self._tokens.offsets[:-1])
-
-        n_tokens, trained = np.diff(self._tokens.offsets), tree.symbol_counts.sum()
-        distinct = tree.symbol_words[tree.symbol_counts > 0].sum()
-        return {
-            "doc_id": self._block["doc_id"],
-            "n_tokens": n_tokens,
-            "n_known": per_text(np.sign(word_counts)),
-            "train_tokens": np.full(len(n_tokens), trained),
-            "base_score": per_text(np.log10((word_counts + PSEUDO_COUNT) / (trained + PSEUDO_COUNT * (distinct + 1)))),
-            "score": per_text(np.log10(of_word)),
-            "mean_context_length": per_text(tree.contexts.depths[self._states]) / n_tokens,
-        }
+def _predict(shared: Broadcast[SuffixTree], asked: pa.Table, stored: pa.Table) -> Columns:
+    tree = shared.value
+    types = {"kinds": tree.count_dtype, "symbols": tree.alphabet.dtype, "counts": tree.count_dtype}
+    figures = {name: from_binaries(stored[name], dtype)[0].astype(np.int64) for name, dtype in types.items()}
+    subtrees = Subtrees(from_binaries(stored["keys"], np.uint64)[0], **figures)
+    grams, offsets = tree.unpacked(asked["keys"])
+    answers = np.empty(len(grams), PREDICTION)
+    answers["own"], answers["shared"], answers["depth"] = subtrees.predict(grams, tree.alphabet.size)
+    return reply(asked, answers, offsets)
+
+
+def _scores(shared: Broadcast[SuffixTree], block: pa.Table, mail: pa.Table) -> Columns:
+    tree, reading, of_trunk = shared.value, _Reading(shared.value, block), mail["of_trunk"].to_numpy()
+    in_trunk, depths = reading.predict(mail.filter(of_trunk))
+    grams, places = _distinct_grams(tree, reading.tokens)
+    leaving, exits = tree.trunk.exits(grams)
+    below = np.zeros(len(grams), PREDICTION)
+    below["shared"] = 1
+    below[leaving] = _answers(exits, tree.shards, mail.filter(~of_trunk), PREDICTION)
+    starts, n_tokens = reading.tokens.offsets[:-1], np.diff(reading.tokens.offsets)
+    return {
+        **columns_of(block),
+        "n_tokens": n_tokens,
+        "train_tokens": np.full(len(n_tokens), tree.alphabet.tokens),
+        "score": np.add.reduceat(np.log10(below["own"][places] + below["shared"][places] * in_trunk), starts)
+        + block["within_symbols"].to_numpy(),
+        "mean_context_length": np.add.reduceat(np.maximum(depths, below["depth"][places]), starts) / n_tokens,
+    }

@@ -1,17 +1,16 @@
-"""The bounded part of a probabilistic suffix tree: its alphabet, its contexts and how they are smoothed."""
+"""The parts of a probabilistic suffix tree that fit one task: its trunk, and the subtrees of one shard."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 
-from daybook.llm.support.arrays import offsets_of, scramble
-from daybook.llm.support.words import Words
+from daybook.llm.support.arrays import offsets_of, owners, scramble
 
-# Symbols 0 to 255 stand for the rare words that end in that byte. The frequent words follow the two marks.
+# Symbols 0 to 255 stand for the unseen and rare words that end in that byte. All other words follow the two marks.
 START, END, FIRST_WORD = 256, 257, 258
 ROOT = 0
 DISCOUNT = 0.8
@@ -20,48 +19,44 @@ STRENGTH = 30.0
 
 @dataclass(frozen=True)
 class Tokens:
-    """Some texts as one run of symbols, each text closed by ``END``, and the hashes of their rare words."""
+    """Some texts as one run of symbols, each text closed by ``END``."""
 
     symbols: np.ndarray
     offsets: np.ndarray
-    rare_hashes: np.ndarray
 
     def history(self, depth: int) -> Iterator[np.ndarray]:
         """For each distance up to ``depth``, the symbol that far before each token, or ``START`` if there is none."""
-        before = self.symbols.astype(np.uint32)
+        before = self.symbols
         for _ in range(depth):
             before = np.roll(before, 1)
             before[self.offsets[:-1]] = START
             yield before
 
+    def grams(self, depth: int) -> np.ndarray:
+        """One row per token: its symbol, and then its history from the latest symbol back."""
+        return np.column_stack([self.symbols, *self.history(depth)])
+
 
 def lengthened(keys: np.ndarray, older: np.ndarray) -> np.ndarray:
     """The keys of some contexts with one older symbol each. The empty context's key is 0."""
     return scramble(keys + (older + 1))
 
 
-@dataclass(frozen=True)
-class Alphabet:
-    """Each frequent word is a symbol. Rare words share one by their last byte, which keeps their punctuation."""
-
-    frequent_hashes: pd.Index
-
-    @property
-    def size(self) -> int:
-        """The number of symbols."""
-        return FIRST_WORD + len(self.frequent_hashes)
+def smoothing(
+    counts: np.ndarray, totals: np.ndarray, kinds: np.ndarray, left_out: int = 0
+) -> tuple[np.ndarray, np.ndarray]:
+    """``own`` and ``shared``, by which a symbol's probability is ``own + shared *`` that after the parent context.
 
-    def encode(self, words: Words) -> Tokens:
-        """The symbols of some texts."""
-        rank = self.frequent_hashes.get_indexer(words.hashes)
-        symbols = np.where(rank >= 0, FIRST_WORD + rank, words.last_bytes)
-        rare_hashes = words.hashes.compress(rank < 0)
-        return Tokens(np.insert(symbols, words.offsets[1:], END), offsets_of(words.counts + 1), rare_hashes)
+    Each count gives up ``DISCOUNT``. That mass, and ``STRENGTH`` more, is shared out as the parent would.
+    With ``left_out`` = 1 it is the probability had one of those occurrences not been seen.
+    """
+    mass, kinds = totals - left_out + STRENGTH, kinds - (left_out & (counts == 1))
+    return np.maximum(counts - left_out - DISCOUNT, 0) / mass, (STRENGTH + DISCOUNT * kinds) / mass
 
 
 @dataclass(frozen=True)
-class ContextTree:
-    """Contexts as nodes, whose parent lacks their oldest symbol. Node 0 is the empty context.
+class Trunk:
+    """The contexts too common for one task, as nodes whose parent lacks their oldest symbol. Node 0 is the empty one.
 
     ``totals`` counts the training tokens that follow each context and ``kinds`` the distinct symbols among them.
     """
@@ -74,13 +69,13 @@ class ContextTree:
     kinds: np.ndarray | None = None
 
     @classmethod
-    def of_candidates(cls, keys: np.ndarray, parent_keys: np.ndarray, depths: np.ndarray) -> ContextTree:
+    def of_candidates(cls, keys: np.ndarray, parent_keys: np.ndarray, depths: np.ndarray) -> Trunk:
         """A tree of all the given contexts, among which must be the parent of each but the shortest."""
         index = pd.Index(np.append(np.uint64(0), keys))
         parents = np.append(ROOT, index.get_indexer(parent_keys))
         return cls(index, parents, np.append(0, depths), np.ones(len(index), bool))
 
-    def pruned(self, passing: np.ndarray) -> ContextTree:
+    def pruned(self, passing: np.ndarray) -> Trunk:
         """Retain only the passing contexts and their suffixes."""
         retained = passing.copy()
         for _ in range(self.depths.max()):
@@ -88,51 +83,88 @@ class ContextTree:
         retained[ROOT] = True
         return replace(self, retained=retained)
 
-    def branches(self) -> np.ndarray:
-        """Each node's ancestor just below the root."""
-        nodes = np.arange(len(self.parents))
-        for _ in range(self.depths.max()):
-            nodes = np.where(self.depths[nodes] > 1, self.parents[nodes], nodes)
-        return nodes
-
-    def states(self, tokens: Tokens) -> np.ndarray:
-        """For each token, the longest retained context that is a suffix of what precedes it."""
-        states = np.full(len(tokens.symbols), ROOT)
-        descending, keys = np.arange(len(states)), np.zeros(len(states), np.uint64)
-        has_children = np.bincount(self.parents[self.retained], minlength=len(self.parents)) > 0
+    def levels(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length from 0 on, the tokens that follow a retained context of that length, and its node."""
+        places, keys = np.arange(len(tokens.symbols)), np.zeros(len(tokens.symbols), np.uint64)
+        yield places, np.full(len(places), ROOT)
         for before in tokens.history(self.depths[self.retained].max()):
-            keys = lengthened(keys, before[descending])
+            keys = lengthened(keys, before[places])
             nodes = self.keys.get_indexer(keys)
             found = np.flatnonzero((nodes >= 0) & self.retained[nodes])
-            states[descending[found]] = nodes[found]
-            deeper = found[has_children[nodes[found]]]
-            descending, keys = descending[deeper], keys[deeper]
-        return states
-
-    def smoothed(self, nodes: np.ndarray, counts: np.ndarray, shorter: np.ndarray, left_out: int = 0) -> np.ndarray:
-        """The probability of symbols with these counts after these contexts, given that after the parents.
-
-        Each count gives up ``DISCOUNT``. That mass, and ``STRENGTH`` more, is shared out as the parent would.
-        With ``left_out`` = 1 it is the probability had one of those occurrences not been seen.
-        """
-        kinds = self.kinds[nodes] - (left_out & (counts == 1))
-        own = np.maximum(counts - left_out - DISCOUNT, 0)
-        return (own + (STRENGTH + DISCOUNT * kinds) * shorter) / (self.totals[nodes] - left_out + STRENGTH)
-
-    def probabilities(
-        self,
-        nodes: np.ndarray,
-        counts: np.ndarray,
-        at_root: np.ndarray,
-        parent_entries: Callable[[np.ndarray], np.ndarray],
-        left_out: int = 0,
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """For entries (context, symbol) that include their own parents: their probability, and their parent's."""
-        own, shorter = at_root.copy(), at_root.copy()
-        depths = self.depths[nodes]
-        for depth in range(1, depths.max(initial=0) + 1):
-            level = np.flatnonzero(depths == depth)
-            if depth > 1:
-                shorter[level] = own[parent_entries(level)]
-            own[level] = self.smoothed(nodes[level], counts[level], shorter[level], left_out)
-        return own, shorter
+            places, keys = places[found], keys[found]
+            yield places, nodes[found]
+
+    def exits(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The grams whose history leads out of the trunk, and the key of the first context outside."""
+        inside, keys = np.arange(len(grams)), np.zeros(len(grams), np.uint64)
+        for before in grams.T[1:]:
+            keys[inside] = longer = lengthened(keys[inside], before[inside])
+            inside = inside[self.keys.get_indexer(longer) >= 0]
+        return np.delete(np.arange(len(grams)), inside), np.delete(keys, inside)
+
+
+@dataclass(frozen=True)
+class Subtrees:
+    """Retained contexts outside the trunk. Each has ``kinds`` consecutive next symbols, with their counts."""
+
+    keys: np.ndarray
+    kinds: np.ndarray
+    symbols: np.ndarray
+    counts: np.ndarray
+
+    def predict(self, grams: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each gram's ``smoothing`` relative to the trunk, and the length of its longest context here, or 0."""
+        contexts, entries = pd.Index(self.keys), pd.Index(owners(self.kinds) * n_symbols + self.symbols)
+        totals, counts = np.diff(offsets_of(self.counts)[offsets_of(self.kinds)]), np.append(self.counts, 0)
+        own, shared, depths = np.zeros(len(grams)), np.ones(len(grams)), np.zeros(len(grams), np.int64)
+        keys, symbols = np.zeros(len(grams), np.uint64), grams[:, 0].astype(np.int64)
+        for depth, before in enumerate(grams.T[1:], start=1):
+            keys = lengthened(keys, before)
+            nodes = contexts.get_indexer(keys)
+            found = np.flatnonzero(nodes >= 0)
+            nodes = nodes[found]
+            seen = counts[entries.get_indexer(nodes * n_symbols + symbols[found])]
+            added, factor = smoothing(seen, totals[nodes], self.kinds[nodes])
+            own[found], shared[found], depths[found] = added + factor * own[found], factor * shared[found], depth
+        return own, shared, depths
+
+
+def grow_subtrees(
+    trunk: Trunk, grams: np.ndarray, in_trunk: np.ndarray, n_symbols: int, min_count: int, min_divergence: float
+) -> tuple[Subtrees, np.ndarray]:
+    """Test every context of some whole subtrees. Gives the retained ones, and the trunk's nodes that bear them.
+
+    ``in_trunk`` is each token's probability after its longest context in the trunk, with the token left out.
+    """
+    places, keys, nodes = np.arange(len(grams)), np.zeros(len(grams), np.uint64), np.full(len(grams), ROOT)
+    symbols, shorter, levels = grams[:, 0].astype(np.int64), in_trunk.copy(), []
+    for before in grams.T[1:]:
+        keys, above = lengthened(keys, before[places]), nodes
+        nodes, distinct = pd.factorize(keys)
+        totals, trunk_nodes = np.bincount(nodes), trunk.keys.get_indexer(distinct)
+        parents = np.empty(len(distinct), np.int64)
+        parents[nodes] = above
+        is_tested = (trunk_nodes < 0) & (totals >= min_count)
+        tested = np.flatnonzero(is_tested[nodes])
+        tokens, contexts = places[tested], nodes[tested]
+        entries, codes, counts = np.unique(
+            contexts * n_symbols + symbols[tokens], return_inverse=True, return_counts=True
+        )
+        kinds = np.bincount(entries // n_symbols, minlength=len(distinct))
+        own, shared = smoothing(counts[codes], totals[contexts], kinds[contexts], left_out=1)
+        ratios = own / shorter[tokens] + shared
+        shorter[tokens] *= ratios
+        passing = is_tested & (np.bincount(contexts, np.log(ratios), len(distinct)) >= min_divergence * totals)
+        levels.append((distinct, parents, trunk_nodes, passing, kinds, entries, counts))
+        going_on = np.flatnonzero((is_tested | (trunk_nodes >= 0))[nodes])
+        places, keys, nodes = places[going_on], keys[going_on], nodes[going_on]
+
+    suffixes = np.empty(0, np.int64)
+    parts = [(np.empty(0, np.uint64), *[suffixes] * 4)]
+    for distinct, parents, trunk_nodes, retained, kinds, entries, counts in reversed(levels):
+        retained[suffixes] = True
+        suffixes, outside = parents[retained], retained & (trunk_nodes < 0)
+        kept, bearing = np.repeat(outside, kinds), trunk_nodes[retained & ~outside]
+        parts.append((distinct[outside], kinds[outside], entries[kept] % n_symbols, counts[kept], bearing))
+    *columns, bearing = map(np.concatenate, zip(*parts))
+    return Subtrees(*columns), bearing

@@ -22,7 +22,7 @@ def tokens(text):
 
 
 class PlainTree:
-    """The same model from dictionaries, for corpora so small that whatever occurs twice is frequent."""
+    """The same model from dictionaries."""
 
     def __init__(self, texts, depth, min_divergence):
         self.depth, self.counts = depth, Counter(token for text in texts for token in tokens(text))
@@ -81,11 +81,18 @@ def test_scores_equal_those_of_a_plain_tree(spark):
     model = fit_suffix_tree(frame(spark, numbered(training)), max_depth=3, min_divergence=0.05)
     plain = PlainTree(training, 3, 0.05)
     assert ("a", "b") in plain.retained and len(plain.retained) < len(plain.after) / 5
-    assert model.tree.contexts.retained.sum() == len(plain.retained)
+    assert model.count_contexts() == len(plain.retained)
     scores = {row.doc_id: row.score for row in model.score(frame(spark, scored)).collect()}
     assert scores == pytest.approx({doc_id: plain.score(text) for doc_id, text in scored})
 
 
+def test_a_rare_phrase_is_learnt_however_large_the_corpus(spark):
+    training = numbered([*["a b " * 2_000] * 200, *["seldom seen"] * 3])
+    scored = frame(spark, [(1, "seldom seen"), (2, "seen seldom")])
+    in_order, reversed_order = sorted(fit_suffix_tree(frame(spark, training)).score(scored).collect())
+    assert in_order.score > reversed_order.score + 6
+
+
 def test_a_context_shares_out_exactly_all_probability():
     plain = PlainTree([second_order_text(random.Random(seed)) for seed in range(30)], 2, 0.0)
     assert sum(plain.probability(("a", "b"), symbol) for symbol in plain.weights) == pytest.approx(1)
