@@ -1,21 +1,32 @@
 """Extract the articles of web pages by inducing each site's wrapper from the pages themselves.
 
-A host's pages are dealt into cohorts of bounded size, and each cohort is aligned and stripped by one task. So
-every page is evidence, every page is parsed once, and a host with a third of the web is just many cohorts.
+Each page is reduced to its layout and the digests of its blocks. A host's distinct layouts are aligned into one
+wrapper, and the evidence in its slots is summed over all of the host's pages. The pages are then stripped against
+that one template in cohorts of bounded size, so a host with a third of the web is just many cohorts.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.llm.structures.page_tree import parse_page
-from daybook.llm.structures.page_wrapper import main_texts
+from daybook.llm.structures.page_tree import TEXT, parse_page
+from daybook.llm.structures.page_wrapper import MIN_PAGES, TEMPLATE_SHARE, Template, align_layouts, outline
 from daybook.llm.support.arrays import run_heads
-from daybook.llm.support.frames import restore, salted_join, set_aside, share_count, text_or_empty, valid_text
-from daybook.llm.support.tasks import BATCH_BYTES, ROW_BYTES, Columns, columns_of, extended, map_groups
+from daybook.llm.support.frames import growing, restore, salted_join, set_aside, share_count, text_or_empty, valid_text
+from daybook.llm.support.tasks import (
+    BATCH_BYTES,
+    ROW_BYTES,
+    Columns,
+    columns_of,
+    extended,
+    map_batches,
+    map_cogroups,
+    map_groups,
+)
 from daybook.operators.joins import broadcast_threshold
 from daybook.sources.storage import Scratch
 
@@ -23,13 +34,17 @@ HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 # What a row of two numbers takes in a broadcast hash table.
 BROADCAST_ROW_BYTES = 64
 
+OUTLINES = """site long, draw long, page long, bytes long, layout string,
+              blocks array<struct<leaf int, text long, chars int, linked int, head long, tail long>>"""
+
 
 def extract_articles(pages: DataFrame, cohort_pages: int = 128, cohort_bytes: int = BATCH_BYTES) -> DataFrame:
     """Replace each page's ``html`` by ``text``, the blocks of its article joined by line feeds, and ``n_chars``.
 
-    The trees of a cohort are aligned into one wrapper. Text that stays constant in its slot is template, and so
+    The trees of a host are aligned into one wrapper. Text that stays constant in its slot is template, and so
     are slots that only rotate a few texts or list links; the varying slots are content. Varying parts that are
-    no part of the article, such as comments, are told by their markup or by lying outside its container.
+    no part of the article, such as comments, are told by their markup or by lying outside its container. The
+    size of the cohorts only divides the work, and has no bearing on the texts.
 
     Null, empty or textless html gives the empty text; broken or very long html is read to its end. Pages
     without a host, and hosts with fewer than three distinct pages, are judged by their structure alone. Every
@@ -41,33 +56,122 @@ def extract_articles(pages: DataFrame, cohort_pages: int = 128, cohort_bytes: in
     draw = F.xxhash64("page_id", "url", "html")
     rows = set_aside(pages, "page_id", "url", "html")
     rows = rows.withColumns({"url": valid_text("url"), "html": text_or_empty("html")})
-    rows = rows.withColumn("site", F.when(host == "", draw).otherwise(F.xxhash64(host)))
+    rows = rows.withColumns({"draw": draw, "page": F.xxhash64("html")})
+    rows = rows.withColumn("site", F.when(host == "", F.col("draw")).otherwise(F.xxhash64(host)))
 
     with Scratch(spark, "html-extraction") as scratch:
-        sized = rows.groupBy("site").agg(F.count("*").alias("pages"), F.sum(F.octet_length("html")).alias("bytes"))
-        sites = scratch.table(sized)
-        total_bytes = sites.agg(F.sum(F.col("bytes") + ROW_BYTES * F.col("pages"))).first()[0] or 0
-        cohorts = F.ceil(F.greatest(F.col("pages") / cohort_pages, F.col("bytes") / cohort_bytes))
-        large = scratch.result(sites.select("site", cohorts.alias("cohorts")).where("cohorts > 1"))
-    if large.count() * BROADCAST_ROW_BYTES <= broadcast_threshold(spark):
-        rows = rows.join(F.broadcast(large), "site", "left")
-    else:
-        rows = salted_join(rows, large, ["site"], by=draw, how="left")
-
-    # Small cohorts are bundled, so that a task gets its pages in batches of a useful size.
-    cohort = F.xxhash64("site", F.pmod(draw, F.coalesce("cohorts", F.lit(1))))
-    bundle = F.pmod(cohort, F.lit(share_count(spark, total_bytes, BATCH_BYTES)))
-    rows = rows.withColumns({"cohort": cohort, "bundle": bundle}).drop("site", "cohorts")
-    extracted = map_groups(rows, "bundle", _extract, extended(rows.drop("html"), "text string, n_chars long"))
+        outlines = scratch.table(map_batches(rows.select("site", "draw", "page", "html"), _outline, OUTLINES, "html"))
+        total_bytes = outlines.agg(F.sum(F.col("bytes") + ROW_BYTES)).first()[0] or 0
+        bundles = share_count(spark, total_bytes, BATCH_BYTES)
+        cohorts = F.ceil(F.greatest(F.count("*") / cohort_pages, F.sum("bytes") / cohort_bytes))
+        large = scratch.result(outlines.groupBy("site").agg(cohorts.alias("cohorts")).where("cohorts > 1"))
+        is_small = large.count() * BROADCAST_ROW_BYTES <= broadcast_threshold(spark)
+
+        def bundled(some: DataFrame) -> DataFrame:
+            """Small cohorts are bundled, so that a task gets its pages in batches of a useful size."""
+            if is_small:
+                some = some.join(F.broadcast(large), "site", "left")
+            else:
+                some = salted_join(some, large, ["site"], by=F.col("draw"), how="left")
+            cohort = F.xxhash64("site", F.pmod("draw", F.coalesce("cohorts", F.lit(1))))
+            return some.withColumn("bundle", F.pmod(cohort, F.lit(bundles))).drop("cohorts")
+
+        aligned = scratch.table(bundled(_aligned(outlines, bundles, scratch)))
+        templates = _templates(aligned, scratch)
+        slots = aligned.select("bundle", "site", "page", F.col("blocks.slot").alias("slots")).distinct()
+        copies = salted_join(aligned.select("bundle", "site").distinct(), templates, ["site"], by=F.col("bundle"))
+        mail = scratch.result(slots.unionByName(copies, allowMissingColumns=True))
+
+    rows = bundled(rows)
+    extracted = map_cogroups(rows, mail, "bundle", _extract, extended(rows.drop("html"), "text string, n_chars long"))
     return restore(extracted.withColumn("html", F.lit(None)), pages, "text", "n_chars").drop("html")
 
 
-def _extract(bundle: pa.Table) -> Columns:
-    bundle = bundle.sort_by([(name, "ascending") for name in ("cohort", "url", "html")])
-    starts = np.flatnonzero(run_heads(bundle["cohort"].to_numpy()))
-    texts = [
-        "\n".join(blocks)
-        for start, end in zip(starts, [*starts[1:], len(bundle)])
-        for blocks in main_texts([parse_page(source) for source in bundle["html"][start:end].to_pylist()])
-    ]
+def _outline(batch: pa.Table) -> Columns:
+    layouts, blocks = zip(*(outline(parse_page(source)) for source in batch["html"].to_pylist()))
+    return {**columns_of(batch), "bytes": pc.binary_length(batch["html"]), "layout": layouts, "blocks": blocks}
+
+
+def _aligned(outlines: DataFrame, bundles: int, scratch: Scratch) -> DataFrame:
+    """The outlines with each block's ``slot`` in the wrapper of its whole site."""
+
+    def align(bundle: pa.Table) -> Columns:
+        bundle = bundle.sort_by("site")
+        starts = np.flatnonzero(run_heads(bundle["site"].to_numpy()))
+        sites = (bundle["layout"][start:end].to_pylist() for start, end in zip(starts, [*starts[1:], len(bundle)]))
+        return {**columns_of(bundle), "slots": [slots for layouts in sites for slots in align_layouts(layouts)]}
+
+    def with_slot(block: Column) -> Column:
+        return block.withField("slot", F.get("slots", block.leaf)).dropFields("leaf")
+
+    outlines = outlines.withColumn("shape", F.xxhash64("layout"))
+    layouts = outlines.select("site", "shape", "layout").distinct().withColumn("bundle", F.pmod("site", F.lit(bundles)))
+    wrappers = scratch.table(map_groups(layouts, "bundle", align, "site long, shape long, slots array<int>"))
+    placed = salted_join(outlines.drop("layout"), wrappers, ["site", "shape"], by=F.col("draw"))
+    return placed.select("site", "draw", "page", F.transform("blocks", with_slot).alias("blocks"))
+
+
+def _templates(aligned: DataFrame, scratch: Scratch) -> DataFrame:
+    """One row for each site that has text, by the rules of ``page_wrapper``. Sums and salts spread a hot site."""
+    blocks = aligned.select("site", "page", F.inline("blocks"))
+    texts = blocks.select("site", "slot", "text", "chars", "linked").distinct()
+    is_menu = F.sum("linked") >= TEMPLATE_SHARE * F.sum("chars")
+    slots = texts.groupBy("site", "slot").agg(F.sum("chars").alias("weight"), is_menu.alias("is_menu"))
+    body = F.max_by("slot", F.when(~F.col("is_menu"), F.struct("weight", -F.col("slot"))))
+    roles = scratch.table(slots.groupBy("site").agg(body.alias("body"), _slots_where("is_menu").alias("menus")))
+
+    bodies = salted_join(aligned, roles.select("site", "body"), ["site"], by=F.col("draw"))
+    bodies = bodies.select("site", "page", F.inline(F.filter("blocks", lambda block: block.slot == F.col("body"))))
+    witnesses = scratch.table(_different_articles(scratch.table(bodies.drop("slot", "linked").distinct())))
+    articles = witnesses.groupBy("site").agg(F.count("*").alias("articles"))
+
+    fillings = blocks.select("site", "page", "slot", "text", "chars").distinct()
+    fillings = fillings.join(growing(witnesses), ["site", "page"])
+    counted = scratch.table(fillings.groupBy("site", "slot", "text", "chars").agg(F.count("*").alias("pages")))
+    is_repeated, weight = F.col("pages") >= MIN_PAGES, F.col("pages") * F.col("chars")
+    rotates = F.sum(F.when(is_repeated, weight)) >= TEMPLATE_SHARE * F.sum(weight)
+    rotating = counted.groupBy("site", "slot").agg(rotates.alias("rotates"))
+    rotating = rotating.groupBy("site").agg(_slots_where("rotates").alias("rotating"))
+    constants = (
+        salted_join(counted.where(is_repeated), articles, ["site"], by=F.col("text"))
+        .where(F.col("pages") >= TEMPLATE_SHARE * F.col("articles"))
+        .groupBy("site")
+        .agg(F.max("articles").alias("articles"), F.collect_list(F.struct("slot", "text", "pages")).alias("constants"))
+    )
+    return roles.join(growing(rotating), "site", "left").join(growing(constants), "site", "left")
+
+
+def _slots_where(flag: str) -> Column:
+    return F.collect_list(F.when(F.col(flag), F.col("slot")))
+
+
+def _different_articles(paragraphs: DataFrame) -> DataFrame:
+    """The pages whose body is mostly new. A paragraph is new if no page of a lower hash has either of its ends."""
+    ends = paragraphs.select("site", "page", "text", "chars", F.explode(F.array("head", "tail")).alias("end"))
+    firsts = ends.groupBy("site", "end").agg(F.min("page").alias("page"), F.lit(True).alias("is_first"))
+    # Dealt by page, the join and both sums need no further shuffle.
+    marked = ends.unionByName(firsts, allowMissingColumns=True).repartition("site", "page")
+    is_new = F.count("is_first").over(Window.partitionBy("site", "page", "end")) > 0
+    ends = marked.withColumn("is_new", is_new).where(F.col("is_first").isNull())
+    judged = ends.groupBy("site", "page", "text", "chars").agg(F.every("is_new").alias("is_new"))
+    mostly_new = 2 * F.sum(F.when(F.col("is_new"), F.col("chars"))) > F.sum("chars")
+    return judged.groupBy("site", "page").agg(mostly_new.alias("is_new")).where("is_new").drop("is_new")
+
+
+def _extract(bundle: pa.Table, mail: pa.Table) -> Columns:
+    slots, templates = {}, {}
+    for row in mail.to_pylist():
+        if row["page"] is None:
+            counts = {(text["slot"], text["text"]): text["pages"] for text in row["constants"] or ()}
+            whole_slots = {*row["menus"], *(row["rotating"] or ())}
+            templates[row["site"]] = Template(row["body"], whole_slots, row["articles"] or 0, counts)
+        else:
+            slots[row["site"], row["page"]] = row["slots"]
+
+    def text_of(site: int, page: int, source: str) -> str:
+        tree = parse_page(source)
+        blocks = dict(zip((node for node in tree.walk() if node.tag == TEXT), slots[site, page], strict=True))
+        return "\n".join(templates[site].strip(tree, blocks)) if blocks else ""
+
+    texts = list(map(text_of, *(bundle[name].to_pylist() for name in ("site", "page", "html"))))
     return {**columns_of(bundle), "text": texts, "n_chars": list(map(len, texts))}

@@ -6,11 +6,14 @@ Subtrees that find no match are inserted as new slots, and siblings of one shape
 
 from __future__ import annotations
 
+import json
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import takewhile
 
+import xxhash
+
 from daybook.llm.structures.page_tree import TEXT, Node
 
 # Fewer different articles than this cannot show that a text is constant. It takes more for a title or a
@@ -43,53 +46,102 @@ class _Slot:
 Blocks = dict[Node, _Slot]
 
 
-def main_texts(pages: Sequence[Node]) -> list[list[str]]:
-    """The blocks of each page that fill varying slots of its article, in page order."""
-    wrapper = _Wrapper()
-    aligned = [wrapper.align(page) for page in pages]
-    template = _Template(aligned)
+@dataclass(frozen=True)
+class Template:
+    """What stays the same across a site's pages. Their body is the slot with the most distinct text.
+
+    ``pages_with`` tells how many of the ``articles`` have a text in a slot, by the text's ``digest``.
+    """
+
+    body: Hashable
+    whole_slots: set[Hashable]
+    articles: int
+    pages_with: Mapping[tuple[Hashable, int], int]
+
+    def holds(self, slot: Hashable, text: str, is_title: bool) -> bool:
+        """Whether a text in a slot is template. A title may well be a link."""
+        least_pages = MIN_PAGES_IN_ARTICLE if is_title or slot == self.body else MIN_PAGES
+        is_constant = self.pages_with.get((slot, digest(text)), 0) >= max(TEMPLATE_SHARE * self.articles, least_pages)
+        return is_constant or slot in self.whole_slots and not is_title
 
-    def content(page: Node, blocks: Blocks) -> list[str]:
+    def strip(self, page: Node, blocks: Mapping[Node, Hashable]) -> list[str]:
+        """The blocks of a page that fill varying slots of its article, in page order."""
         title = next((node.children for node in reversed(list(page.walk())) if node.tag == "h1"), [])
-        varying = {block for block, slot in blocks.items() if not template.holds(slot, block.text, block in title)}
+        varying = {block for block, slot in blocks.items() if not self.holds(slot, block.text, block in title)}
         return [block.text for part in _article(page, varying) for block in part.walk() if block in varying]
 
-    return list(map(content, pages, aligned))
-
 
-class _Template:
-    """What stays the same across aligned pages. Their body is the slot with the most distinct text."""
+def main_texts(pages: Sequence[Node]) -> list[list[str]]:
+    """The article of each page, for a site whose pages are all in memory."""
+    wrapper = _Wrapper()
+    aligned = [wrapper.align(page) for page in pages]
+    return list(map(_induce(aligned).strip, pages, aligned))
 
-    def __init__(self, pages: Sequence[Blocks]) -> None:
-        chars, linked_chars = Counter(), Counter()
-        for slot, text, linked in dict.fromkeys((s, b.text, b.linked_chars) for page in pages for b, s in page.items()):
-            chars[slot] += len(text)
-            linked_chars[slot] += linked
-        menus = {slot for slot in chars if linked_chars[slot] >= TEMPLATE_SHARE * chars[slot]}
-        self._body = max((slot for slot in chars if slot not in menus), key=chars.get, default=None)
 
-        witnesses = list(self._different_articles(pages))
-        self._most_pages = TEMPLATE_SHARE * len(witnesses)
-        self._pages_with = Counter(filling for page in witnesses for filling in page)
-        total, repeated = Counter(), Counter()
-        for (slot, text), count in self._pages_with.items():
-            total[slot] += count * len(text)
-            repeated[slot] += count * len(text) * (count >= MIN_PAGES)
-        self._whole_slots = menus | {slot for slot in total if repeated[slot] >= TEMPLATE_SHARE * total[slot]}
+def outline(page: Node) -> tuple[str, list[tuple[int, ...]]]:
+    """A page's layout, which is its shape as JSON, and the evidence in each block.
 
-    def holds(self, slot: _Slot, text: str, is_title: bool) -> bool:
-        """Whether a text in a slot is template. A title may well be a link."""
-        least_pages = max(self._most_pages, MIN_PAGES_IN_ARTICLE if is_title or slot is self._body else MIN_PAGES)
-        return self._pages_with[slot, text] >= least_pages or slot in self._whole_slots and not is_title
-
-    def _different_articles(self, pages: Sequence[Blocks]) -> Iterator[set[tuple[_Slot, str]]]:
-        """The pages whose body is mostly new. Copies of one article are no evidence that its text is template."""
-        seen: set[str] = set()
-        for page in pages:
-            body = {block.text for block, slot in page.items() if slot is self._body}
-            if 2 * sum(len(text) for text in body if seen.isdisjoint(_ends(text))) > sum(map(len, body)):
-                yield {(slot, block.text) for block, slot in page.items()}
-            seen.update(*map(_ends, body))
+    That is the number of its leaf in the layout, its digest, its length, its linked length, and its ends' digests.
+    """
+    shapes: dict[Node, str] = {}
+    for node in reversed(list(page.walk())):
+        shapes[node] = f"[{','.join([json.dumps(node.label), *dict.fromkeys(map(shapes.get, node.children))])}]"
+    paths, leaves, blocks, pending = {}, {}, [], [(page, -1)]
+    while pending:
+        node, above = pending.pop()
+        path = paths.setdefault((above, shapes[node]), len(paths))
+        if node.tag == TEXT:
+            leaf, text = leaves.setdefault(path, len(leaves)), node.text
+            blocks.append((leaf, digest(text), len(text), node.linked_chars, *map(digest, _ends(text))))
+        pending += [(child, path) for child in reversed(node.children)]
+    return shapes[page], blocks
+
+
+def align_layouts(layouts: Sequence[str]) -> list[list[int]]:
+    """The slot of each leaf of a site's layouts, as a number. The richest layout seeds the wrapper."""
+
+    def tree(label: str, *children: list) -> Node:
+        return Node(label, label, children=[tree(*child) for child in children])
+
+    wrapper, numbers, slots = _Wrapper(), {}, {}
+    for layout in sorted(layouts, key=lambda layout: (-len(layout), layout)):
+        leaves = wrapper.align(tree(*json.loads(layout)))
+        slots[layout] = [numbers.setdefault(slot, len(numbers)) for slot in leaves.values()]
+    return [slots[layout] for layout in layouts]
+
+
+def digest(text: str) -> int:
+    """A signed 64-bit hash of a text."""
+    return xxhash.xxh3_64_intdigest(text.encode(errors="surrogatepass")) - 2**63
+
+
+def _induce(pages: Sequence[Blocks]) -> Template:
+    chars, linked_chars = Counter(), Counter()
+    for slot, text, linked in dict.fromkeys((s, b.text, b.linked_chars) for page in pages for b, s in page.items()):
+        chars[slot] += len(text)
+        linked_chars[slot] += linked
+    menus = {slot for slot in chars if linked_chars[slot] >= TEMPLATE_SHARE * chars[slot]}
+    body = max((slot for slot in chars if slot not in menus), key=chars.get, default=None)
+
+    witnesses = list(_different_articles(pages, body))
+    pages_with = Counter(filling for page in witnesses for filling in page)
+    total, repeated = Counter(), Counter()
+    for (slot, text), count in pages_with.items():
+        total[slot] += count * len(text)
+        repeated[slot] += count * len(text) * (count >= MIN_PAGES)
+    rotating = {slot for slot in total if repeated[slot] >= TEMPLATE_SHARE * total[slot]}
+    counts = {(slot, digest(text)): count for (slot, text), count in pages_with.items()}
+    return Template(body, menus | rotating, len(witnesses), counts)
+
+
+def _different_articles(pages: Sequence[Blocks], body_slot: _Slot | None) -> Iterator[set[tuple[_Slot, str]]]:
+    """The pages whose body is mostly new. Copies of one article are no evidence that its text is template."""
+    seen: set[str] = set()
+    for page in pages:
+        body = {block.text for block, slot in page.items() if slot is body_slot}
+        if 2 * sum(len(text) for text in body if seen.isdisjoint(_ends(text))) > sum(map(len, body)):
+            yield {(slot, block.text) for block, slot in page.items()}
+        seen.update(*map(_ends, body))
 
 
 def _ends(paragraph: str) -> tuple[str, str]:

@@ -107,6 +107,17 @@ def test_a_hot_host_is_split_and_every_row_comes_back(spark, threshold):
     assert all((row.text, row.n_chars) == (expected[row.page_id], len(expected[row.page_id])) for row in result)
 
 
+def test_a_flood_of_copies_does_not_thin_out_the_evidence_of_a_host(spark):
+    rng = random.Random(3)
+    articles = [article(rng) for _ in range(50)]
+    articles += [[*articles[1][:-1], mutated(rng, articles[1][-1], 1)] for _ in range(300)]
+    sources = [unmarked_page(rng, blocks) for blocks in articles]
+    articles, sources = articles + articles[:1] * 10_000, sources + sources[:1] * 10_000
+    rows = [(n, f"https://big.example/{n}", source) for n, source in enumerate(sources)]
+    result = sorted(extract_articles(spark.createDataFrame(rows, PAGES)).collect())
+    assert sum(row.text.split("\n") != blocks for row, blocks in zip(result, articles, strict=True)) == 0
+
+
 def test_the_job_gives_the_sample_articles(spark, sample_dir):
     def blocks(source):
         parts = re.split("<p>|<h1>", re.search("<article>(.*)</article>", source, re.DOTALL)[1])
