@@ -63,11 +63,16 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, divisor: int = 2, m
 
 
 def line_chunks(docs: DataFrame, window: int = 2, divisor: int = 2, min_lines: int = 2) -> DataFrame:
-    """Each text's chunks with at least ``min_lines`` lines that hold a word: doc_id, first_line, last_line, chunk.
+    """The chunks of each text with at least ``min_lines`` lines that hold a word: doc_id, first_line, last_line, chunk.
 
-    A line is marked when the rolling hash of the ``window`` lines that end with it is divisible by ``divisor``.
-    A chunk ends with the first line of each run of marked lines, which leaves no inner chunk of a single line.
-    Chunks average ``divisor² / (divisor - 1)`` lines. Lines are numbered from 0.
+    A text's chunks cover all of it, and each has ``min_lines`` such lines or more. Blank lines don't count and go
+    with the next line, or at the end with the last. A line is marked when the rolling hash of the ``window`` lines
+    that end with it is divisible by ``divisor``. A chunk ends with the first line of each run of marked lines,
+    unless that would leave too few lines on either side. Such chunks average ``divisor² / (divisor - 1)`` lines.
+
+    A chunk of more than twice that, and of more than 4 · ``min_lines``, is cut at the least rolling hash of every
+    few lines. So a run of repeating lines, which may have no boundary of its own, falls into equal chunks too.
+    Lines are numbered from 0.
     """
     return _chunks(docs, "doc_id", window, divisor, min_lines)
 
@@ -75,32 +80,52 @@ def line_chunks(docs: DataFrame, window: int = 2, divisor: int = 2, min_lines: i
 def _chunks(docs: DataFrame, key: str, window: int, divisor: int, min_lines: int) -> DataFrame:
     if window < 1 or divisor < 2:
         raise ValueError("window must be at least 1 and divisor at least 2")
+    shortest = max(min_lines, 1)
+    longest = max(2 * divisor**2 // (divisor - 1), 4 * shortest)
+    stride, final = (longest + shortest) // 2, F.size("worded") - 1
 
-    def is_marked(_: Column, at: Column) -> Column:
+    def rolling_hash(_: Column, at: Column) -> Column:
         terms = (
             F.coalesce(F.get("hashes", at - back), F.lit(0)) * pow(BASE, back, PRIME) % PRIME for back in range(window)
         )
-        return reduce(operator.add, terms) % PRIME % divisor == 0
+        return reduce(operator.add, terms) % PRIME
+
+    def is_marked(at: Column) -> Column:
+        return (F.get("rolled", at) % divisor).eqNullSafe(0)
 
     def ends_chunk(at: Column) -> Column:
-        return (at == F.size("lines") - 1) | (F.get("marks", at) & ~F.coalesce(F.get("marks", at - 1), F.lit(False)))
+        opens_run = reduce(operator.and_, (~is_marked(at - back) for back in range(1, max(shortest, 2))), is_marked(at))
+        return (at == final) | (opens_run & at.between(shortest - 1, final - shortest))
+
+    def with_forced_cuts(last: Column, at: Column) -> Column:
+        def least_from(low: Column) -> Column:
+            places = F.sequence(low, F.least(low + stride, last) - shortest)
+            ranked = F.transform(places, lambda place: F.struct(F.get("rolled", place), place.alias("place")))
+            return F.array_min(ranked).place
+
+        before = F.coalesce(F.get("marked_ends", at - 1), F.lit(-1))
+        cuts = F.transform(F.sequence(before + shortest, last - shortest, F.lit(stride)), least_from)
+        return F.when(last - before > longest, F.concat(cuts, F.array(last))).otherwise(F.array(last))
+
+    def line_number(end: Column) -> Column:
+        return F.when(end == final, F.size("lines") - 1).otherwise(F.get("worded", end))
 
     def bounds(last: Column, at: Column) -> Column:
         return F.struct(F.coalesce(F.get("ends", at - 1) + 1, F.lit(0)).alias("first_line"), last.alias("last_line"))
 
     def spelled(chunk: Column) -> Column:
-        return chunk.withField("own_lines", _lines(F.sequence(chunk.first_line, chunk.last_line)))
+        return chunk.withField("chunk", F.array_join(_lines(F.sequence(chunk.first_line, chunk.last_line)), "\n"))
 
     rows = docs.select(key, F.col("text").cast("string")).where("text IS NOT NULL")
     rows = computed_once(rows, lines=F.split("text", "\n")).drop("text")
-    rows = computed_once(rows, hashes=F.transform("lines", lambda line: F.pmod(F.xxhash64(line), F.lit(PRIME))))
-    rows = computed_once(rows, marks=F.transform("hashes", is_marked))
-    rows = computed_once(rows, ends=F.filter(F.sequence(F.lit(0), F.size("lines") - 1), ends_chunk))
-    return (
-        rows.select(key, F.inline(F.transform(F.transform("ends", bounds), spelled)))
-        .where(F.size(F.filter("own_lines", lambda line: line.rlike(WORD))) >= min_lines)
-        .select(key, "first_line", "last_line", F.array_join("own_lines", "\n").alias("chunk"))
-    )
+    worded = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda at: F.get("lines", at).rlike(WORD))
+    rows = computed_once(rows, worded=worded).where(F.size("worded") >= shortest)
+    hashes = F.transform("worded", lambda at: F.pmod(F.xxhash64(F.get("lines", at)), F.lit(PRIME)))
+    rows = computed_once(rows, hashes=hashes)
+    rows = computed_once(rows, rolled=F.transform("hashes", rolling_hash))
+    rows = computed_once(rows, marked_ends=F.filter(F.sequence(F.lit(0), final), ends_chunk))
+    rows = computed_once(rows, ends=F.transform(F.flatten(F.transform("marked_ends", with_forced_cuts)), line_number))
+    return rows.select(key, F.inline(F.transform(F.transform("ends", bounds), spelled)))
 
 
 def _lines(numbers: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import pairwise
 
 import xxhash
 
@@ -12,15 +13,17 @@ from tests.llm.corpora import clashes_survive, frame, numbered, odd_texts, parag
 
 
 def plain_chunks(text):
-    chunks, previous, was_marked = [[]], 0, False
-    for line in text.split("\n"):
-        own = int.from_bytes(xxhash.xxh64_digest(line.encode(), 42), signed=True) % PRIME
-        is_marked = (own + previous * BASE) % PRIME % 2 == 0
-        chunks[-1].append(line)
-        if is_marked and not was_marked:
-            chunks.append([])
-        previous, was_marked = own, is_marked
-    return map(tuple, chunks)
+    lines = text.split("\n")
+    worded = [at for at, line in enumerate(lines) if words(line)]
+    hashes = [int.from_bytes(xxhash.xxh64_digest(lines[at].encode(), 42), signed=True) % PRIME for at in worded]
+    rolled = [(own + previous * BASE) % PRIME for previous, own in pairwise([0, *hashes])]
+    cuts = [at for at in range(1, len(worded) - 2) if rolled[at] % 2 == 0 and rolled[at - 1] % 2]
+    for before, last in pairwise([-1, *cuts, len(worded) - 1]):
+        if last - before > 8:
+            stretches = (range(low, min(low + 4, last - 1)) for low in range(before + 2, last - 1, 5))
+            cuts += [min(stretch, key=rolled.__getitem__) for stretch in stretches]
+    starts = sorted(worded[cut] + 1 for cut in cuts)
+    return [tuple(lines[start:end]) for start, end in pairwise([0, *starts, len(lines)])]
 
 
 def plain_removal(rows):
@@ -54,6 +57,22 @@ def test_boundaries_resist_a_shift(spark):
     assert len(plain) > 30 and len(plain - shifted) <= 2
 
 
+def test_exact_copies_of_several_lines_go_whole(spark):
+    rng = random.Random(3)
+    texts = [paragraphs(rng, n_lines) for n_lines in range(2, 30)]
+    texts += ["\n" + paragraphs(rng, n_lines).replace("\n", "\n \n") + "\n" for n_lines in range(2, 30)]
+    result = remove_repeated_chunks(frame(spark, list(enumerate(texts * 2)))).collect()
+    assert [row.clean_text for row in sorted(result)] == texts + [""] * len(texts)
+
+
+def test_runs_of_repeating_lines_shrink(spark):
+    rng = random.Random(4)
+    texts = ["\n".join([paragraphs(rng, period)] * (600 // period)) for period in (1, 2, 3) for _ in range(10)]
+    for row in remove_repeated_chunks(frame(spark, numbered(texts))).collect():
+        assert row.n_lines - row.n_removed_lines < 25
+        assert set(row.clean_text.split("\n")) == set(row.text.split("\n"))
+
+
 def test_a_single_repeated_line_stays(spark):
     result = remove_repeated_chunks(frame(spark, [(1, "Thanks."), (2, "Thanks."), (3, "Thanks.\n"), (4, "Thanks.\n")]))
     assert all(row.clean_text == row.text and row.n_removed_lines == 0 for row in result.collect())
