@@ -9,9 +9,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from daybook.llm import jobs
+from daybook.llm import jobs, lm_scoring
 from daybook.llm.lm_scoring import fit_suffix_tree
 from daybook.llm.structures.suffix_tree import DISCOUNT, STRENGTH
+from daybook.sources.storage import session_setting
 from tests.llm.corpora import frame, lowered, numbered, odd_texts, with_clashes, words
 
 END, START = " end", " start"
@@ -93,6 +94,21 @@ def test_a_rare_phrase_is_learnt_however_large_the_corpus(spark):
     assert in_order.score > reversed_order.score + 6
 
 
+def test_scores_do_not_depend_on_how_the_work_is_divided(spark, monkeypatch):
+    def scores(training):
+        return [row.score for row in sorted(fit_suffix_tree(training, max_depth=2).score(scored).collect())]
+
+    common = [*["a b " * 2_000] * 66, *["q s p s r"] * 20]
+    parts = [numbered([*common, *["p q r"] * times], seed) for seed, times in enumerate((3, 1, 1))]
+    scored = frame(spark, list(enumerate(["p q r", "q s p", "a b a", "unseen"] * 3)))
+    together = scores(frame(spark, sum(parts, [])).coalesce(1))
+    monkeypatch.setattr(lm_scoring, "TOKENS_PER_SHARD", 5_000)
+    monkeypatch.setattr(lm_scoring, "_wave_count", lambda tokens: 2)
+    first, second, third = (frame(spark, part).coalesce(1) for part in parts)
+    with session_setting(spark, "spark.sql.unionOutputPartitioning", "false"):
+        assert scores(first.union(second).union(third)) == pytest.approx(together, rel=1e-12)
+
+
 def test_a_context_shares_out_exactly_all_probability():
     plain = PlainTree([second_order_text(random.Random(seed)) for seed in range(30)], 2, 0.0)
     assert sum(plain.probability(("a", "b"), symbol) for symbol in plain.weights) == pytest.approx(1)
