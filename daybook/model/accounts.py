@@ -10,6 +10,7 @@ from daybook.functions.dates import day_of
 from daybook.ledger import Ledger, view
 from daybook.model.books import entity_numbers
 from daybook.operators.joins import broadcast_if_small
+from daybook.operators.parts import Parts
 
 # Account types. The families that go by prefix ignore case; the two full names don't.
 INVESTMENT_TYPES = r"\A(?i:BROKERAGE)"
@@ -67,15 +68,17 @@ def _account_lookup(ledger: Ledger) -> DataFrame:
     return broadcast_if_small(lookup, ledger.table("accounts"))
 
 
-def in_live_account(rows: DataFrame, ledger: Ledger) -> DataFrame:
+def in_live_account(rows: DataFrame, ledger: Ledger, parts: Parts | None = None) -> DataFrame:
     """Keep the rows of live accounts, adding ``account``, ``currency``, ``closed`` and ``kind``.
 
     The rows need ``account_id`` and ``entity_no``; they may be transactions or totals of them.
+    Rows that were dealt into ``parts`` stay in them.
     """
-    joined = rows.join(_account_lookup(ledger), "account_id")
+    lookup = _account_lookup(ledger)
+    joined = parts.look_up(rows, lookup, "account_id") if parts else rows.join(lookup, "account_id")
     return joined.withColumn("kind", transaction_kind()).drop("entity_no", *_ENTITY_COLUMNS)
 
 
-def posted(rows: DataFrame, ledger: Ledger) -> DataFrame:
+def posted(rows: DataFrame, ledger: Ledger, parts: Parts | None = None) -> DataFrame:
     """``in_live_account`` without the entries that are only scheduled."""
-    return in_live_account(rows, ledger).where("kind != 'scheduled'")
+    return in_live_account(rows, ledger, parts).where("kind != 'scheduled'")

@@ -11,6 +11,7 @@ from daybook.ledger import Ledger, view
 from daybook.model.books import entity_numbers
 from daybook.operators.hierarchy import flatten_hierarchy
 from daybook.operators.joins import broadcast_if_small, left_join_spreading_nulls
+from daybook.operators.parts import Parts
 
 
 def _live_tags_of(ledger: Ledger, kind: str) -> DataFrame:
@@ -64,8 +65,10 @@ def _category_lookup(ledger: Ledger) -> DataFrame:
     return broadcast_if_small(lookup, ledger.table("ledger_tags"))
 
 
-def with_category(rows: DataFrame, ledger: Ledger) -> DataFrame:
+def with_category(rows: DataFrame, ledger: Ledger, parts: Parts | None = None) -> DataFrame:
     """Add ``category`` (the path), ``category_leaf`` and ``category_kind`` by ``category_id``."""
+    if parts:
+        return parts.look_up(rows, _category_lookup(ledger), "category_id", "left")
     return left_join_spreading_nulls(rows, _category_lookup(ledger), "category_id")
 
 

@@ -13,9 +13,10 @@ from daybook.ledger import Ledger, view
 from daybook.model.accounts import posted
 from daybook.model.books import base_currencies
 from daybook.model.categories import with_category, with_tags
-from daybook.model.transactions import entries, with_payee
+from daybook.model.transactions import entries, transaction_parts, with_payee
 from daybook.model.transfers import with_transfer_account
 from daybook.operators.joins import broadcast_if_small, splittable
+from daybook.operators.parts import PART
 from daybook.rates.convert import base_cents, only_spot_rates, with_rate_into_own_base, with_rate_on
 
 _LINE_COLUMNS = (
@@ -39,16 +40,29 @@ _LINE_COLUMNS = (
 
 
 def on_posted_transaction(lines: DataFrame, ledger: Ledger) -> DataFrame:
-    """Keep the lines of posted transactions, adding the transaction's date, account and flags.
+    """Keep the lines of posted transactions, adding the transaction's date, account and flags."""
+    return _posted_in_parts(lines, ledger).drop(PART)
 
-    The account is joined last. If that takes a shuffle, it leaves an account's lines together,
-    so the partial aggregate of a report shrinks them before the next one.
-    """
+
+def _posted_in_parts(lines: DataFrame, ledger: Ledger) -> DataFrame:
+    """In a large ledger, lines and transactions are shuffled once, into its ``transaction_parts``."""
     headers = entries(ledger).selectExpr(
         "txn_id", "entity_no", "account_id", "payee_id", "entered_secs", "txn_date", "status", "excluded"
     )
     derived = {"is_transfer": F.expr("transfer_ref IS NOT NULL"), "month_no": month_of("txn_date")}
-    return posted(lines.join(headers, "txn_id"), ledger).withColumns(derived)
+    parts = transaction_parts(ledger)
+    joined = parts.deal(lines).join(parts.deal(headers), [PART, "txn_id"]) if parts else lines.join(headers, "txn_id")
+    return posted(joined, ledger, parts).withColumns(derived)
+
+
+def _categorized_in_parts(lines: DataFrame, ledger: Ledger) -> DataFrame:
+    parts = transaction_parts(ledger)
+    return with_category(_posted_in_parts(lines, ledger), ledger, parts and parts.asked_by(ledger.live("split_lines")))
+
+
+def _with_names(lines: DataFrame, ledger: Ledger) -> DataFrame:
+    """``on_posted_transaction`` with category and payee, for live lines of the ledger's own table."""
+    return with_payee(_categorized_in_parts(lines, ledger), ledger, transaction_parts(ledger)).drop(PART)
 
 
 @view
@@ -139,7 +153,7 @@ def ledger_lines(ledger: Ledger) -> DataFrame:
     is_plain = F.expr("transfer_ref IS NULL AND (size(tag_nos) > 0) IS NOT TRUE")
     annotated = with_transfer_account(with_tags(lines.where(~is_plain), ledger), ledger)
     resolved = annotated.unionByName(lines.where(is_plain), allowMissingColumns=True)
-    return with_category(with_payee(on_posted_transaction(resolved, ledger), ledger), ledger).selectExpr(
+    return _with_names(resolved, ledger).selectExpr(
         *_LINE_COLUMNS, "transfer_account_id", "transfer_account", "tags", "status", "excluded"
     )
 
@@ -147,7 +161,7 @@ def ledger_lines(ledger: Ledger) -> DataFrame:
 @view
 def lines_in_base(ledger: Ledger) -> DataFrame:
     """One wide row per posted line, converted at the rate in force on its date."""
-    return in_base_currency(with_category(with_payee(posted_lines(ledger), ledger), ledger), ledger)
+    return in_base_currency(_with_names(ledger.live("split_lines"), ledger), ledger)
 
 
 @view

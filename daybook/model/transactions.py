@@ -10,7 +10,8 @@ from daybook.functions.dates import dated, day_of
 from daybook.ledger import Ledger, view
 from daybook.model.accounts import in_live_account, posted
 from daybook.model.books import entity_numbers
-from daybook.operators.joins import left_join_spreading_nulls
+from daybook.operators.joins import broadcast_if_small, left_join_spreading_nulls
+from daybook.operators.parts import Parts, run_of
 
 
 @view
@@ -19,9 +20,12 @@ def payees(ledger: Ledger) -> DataFrame:
     return ledger.live("payees").selectExpr("payee_id", "book_id", "name")
 
 
-def with_payee(rows: DataFrame, ledger: Ledger) -> DataFrame:
+def with_payee(rows: DataFrame, ledger: Ledger, parts: Parts | None = None) -> DataFrame:
     """Add the name of the ``payee``. A deleted payee still names the transactions it was on."""
-    return left_join_spreading_nulls(rows, ledger.table("payees").selectExpr("payee_id", "name AS payee"), "payee_id")
+    names = ledger.table("payees").selectExpr("payee_id", "name AS payee")
+    if parts:
+        return parts.look_up(rows, broadcast_if_small(names, ledger.table("payees")), "payee_id", "left")
+    return left_join_spreading_nulls(rows, names, "payee_id")
 
 
 @view
@@ -31,11 +35,22 @@ def entries(ledger: Ledger) -> DataFrame:
     return ledger.live("txns").withColumns(decoded)
 
 
+@view
+def transaction_parts(ledger: Ledger) -> Parts | None:
+    """The parts in which a large ledger's transactions meet their lines, accounts and payees.
+
+    They go by transaction, so a busy book, account or payee is spread over all of them.
+    """
+    return Parts.sized(ledger.table("txns"), run_of("txn_id"), entries(ledger))
+
+
 @view
 def transactions(ledger: Ledger) -> DataFrame:
     """Transactions of live accounts, of every kind. ``txn_date`` is the owner's date, not the bank's."""
+    parts = transaction_parts(ledger)
+    rows = parts.deal(entries(ledger)) if parts else entries(ledger)
     return (
-        with_payee(in_live_account(entries(ledger), ledger), ledger)
+        with_payee(in_live_account(rows, ledger, parts), ledger, parts)
         .withColumn("posted_date", day_of("posted_secs"))
         .selectExpr(
             "txn_id",

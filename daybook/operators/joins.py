@@ -26,6 +26,16 @@ def _root_node(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().analyzed().nodeName()
 
 
+def is_file_table(table: DataFrame) -> bool:
+    """Whether a table is read straight from files, so that ``stored_bytes`` is its true size."""
+    return _root_node(table) == "LogicalRelation" and bool(table.inputFiles())
+
+
+def is_hinted(lookup: DataFrame) -> bool:
+    """Whether a lookup is marked for a kind of join, as ``broadcast_if_small`` marks it."""
+    return _root_node(lookup) == "ResolvedHint"
+
+
 def _row_count(table: DataFrame) -> int:
     """The number of rows of a table that is known to be small."""
     files = table.inputFiles() if _root_node(table) == "LogicalRelation" else []
@@ -60,7 +70,7 @@ def left_join_spreading_nulls(rows: DataFrame, lookup: DataFrame, key: str) -> D
 
     A lookup that is marked or small enough for a broadcast shuffles no rows, and so needs no such help.
     """
-    if _root_node(lookup) == "ResolvedHint" or stored_bytes(lookup) <= broadcast_threshold(rows.sparkSession):
+    if is_hinted(lookup) or stored_bytes(lookup) <= broadcast_threshold(rows.sparkSession):
         return rows.join(lookup, key, "left")
     spread = ", ".join(name for name in ("book_id", "txn_date") if name in rows.columns) or "*"
     left = rows.selectExpr("*", f"if({key} IS NULL, hash({spread}), 0) AS _spread")
