@@ -12,14 +12,14 @@ owner may remove them.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daybook.operators.joins import lacking_key
+from daybook.operators.joins import lacking_key, sieved
 from daybook.operators.ranking import top_k
 from daybook.sources.storage import is_complete, marking_writer, matching_paths
 
@@ -46,10 +46,23 @@ class UpsertTable:
         """The number for a batch that no stream has numbered."""
         return max([*self._batches(WHOLE), *self._batches(CHANGES)], default=-1) + 1
 
-    def read(self, before: int | None = None, around: DataFrame | None = None) -> DataFrame:
-        """The table as it stands, or stood before a batch; with ``around``, only the parts that those rows fall in."""
+    def read(
+        self, before: int | None = None, around: DataFrame | None = None, matching: Sequence[str] = ()
+    ) -> DataFrame:
+        """The table as it stands, or stood before a batch; with ``around``, only the parts that those rows fall in.
+
+        ``matching`` names key columns. Most rows that agree in them with no row of ``around`` are then dropped
+        at the scan. The first is also tried alone, which still helps where a batch has too many keys for a sieve.
+        """
+
+        def thinned(rows: DataFrame) -> DataFrame:
+            if not matching:
+                return rows
+            wanted = around.select(*(F.col(name).cast(rows.schema[name].dataType) for name in matching))
+            return sieved(sieved(rows, wanted, matching[0]), wanted, ", ".join(matching))
+
         parts = range(self.parts) if around is None else around.agg(F.collect_set(self._part())).first()[0]
-        return self._merged(*self._current(before, before), parts)
+        return self._merged(*self._current(before, before), parts, thinned)
 
     def write(self, batch: int, upserts: DataFrame, removals: DataFrame | None = None) -> None:
         """Remove the keys in ``removals``, then insert or replace the rows in ``upserts``."""
@@ -75,13 +88,19 @@ class UpsertTable:
             rows = rows.hint("rebalance", "part")
         marking_writer(rows).partitionBy("part").parquet(self._folder(kind, batch))
 
-    def _merged(self, whole: dict[int, int], changed: dict[int, list[int]], parts: Collection[int]) -> DataFrame:
-        rows = self._load(self.schema, WHOLE, [(whole[part], part) for part in parts if part in whole])
+    def _merged(
+        self,
+        whole: dict[int, int],
+        changed: dict[int, list[int]],
+        parts: Collection[int],
+        thinned: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        rows = thinned(self._load(self.schema, WHOLE, [(whole[part], part) for part in parts if part in whole]))
         folders = [(batch, part) for part in parts for batch in changed.get(part, ())]
         if not folders:
             return rows
         change_schema = StructType([*rows.schema]).add("_batch", "long").add("_removed", "boolean")
-        changes = self._load(change_schema, CHANGES, folders)
+        changes = thinned(self._load(change_schema, CHANGES, folders))
         newest = top_k(changes, self.key, [F.desc("_batch"), "_removed"], 1).where("NOT _removed")
         return lacking_key(rows, changes, self.key).union(newest.selectExpr(*rows.columns))
 

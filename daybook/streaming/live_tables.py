@@ -28,7 +28,7 @@ from daybook.model.categories import in_category
 from daybook.model.lines import is_reportable, on_posted_transaction, with_base_amount
 from daybook.model.quotes import latest_quotes
 from daybook.model.transactions import entries, with_payee
-from daybook.operators.joins import sharing_key
+from daybook.operators.joins import sharing_key, sieved
 from daybook.operators.running import running_total
 from daybook.params import Params
 from daybook.rates.table import PAIR
@@ -77,6 +77,17 @@ def _upserted(updates: DataFrame, key: Sequence[str], folder: str, name: str) ->
     return LiveTable(updates, table, lambda changed, batch: table.write(batch, changed), folder)
 
 
+def _thinned(ledger: Ledger, rows: DataFrame, **ids: str) -> Ledger:
+    """Sieve some tables, each by an id that ``rows`` have too, so that no batch shuffles the whole of them."""
+    return ledger.with_tables(**{name: sieved(ledger.table(name), rows, f"bigint({key})") for name, key in ids.items()})
+
+
+def _updated(new: DataFrame, stored: DataFrame, key: Sequence[str], *figures: str) -> DataFrame:
+    """The ``figures`` of each key among the ``new`` rows, over those and the ``stored`` ones together."""
+    both = new.withColumn("_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+    return both.groupBy(*key).agg(F.expr("bool_or(_new) AS _new"), *map(F.expr, figures)).where("_new").drop("_new")
+
+
 def latest_prices(quotes: DataFrame, folder: str) -> LiveTable:
     """Each security's highest close on its newest day. An old quote that comes late changes nothing."""
     latest = latest_quotes(Ledger.of({"security_quotes": quotes}))
@@ -122,25 +133,20 @@ def duplicate_alerts(txns: DataFrame, ledger: Ledger, folder: str) -> LiveTable:
 
     A copy may come at any time, so all groups are kept in ``seen``, a table in parts by month. A batch
     reads only the parts of its own months, so a back-dated row costs one more part and not all since.
+    Of those parts it shuffles little more than the groups that its own rows could join.
     """
     key = ["account_id", "txn_date", "payee", "amount"]
     group = [*key, "book_id", "entity_no"]
     table = UpsertTable(txns.sparkSession, f"{folder}/duplicate_alerts", ALERTS, key, *_BY_MONTH)
     seen = UpsertTable(txns.sparkSession, f"{folder}/seen", f"{ALERTS}, entity_no int", group, *_BY_MONTH)
-
-    def grouped(parts: DataFrame) -> DataFrame:
-        return parts.groupBy(*group).agg(
-            F.expr("min(first_txn_id) AS first_txn_id"),
-            F.expr("max(last_txn_id) AS last_txn_id"),
-            F.expr("sum(copies) AS copies"),
-        )
+    figures = ("min(first_txn_id) AS first_txn_id", "max(last_txn_id) AS last_txn_id", "sum(copies) AS copies")
 
     def apply(arrived: DataFrame, batch: int) -> None:
-        new = write_table(grouped(with_payee(arrived, ledger)), folder, "last_batch")
-        earlier = sharing_key(seen.read(before=batch, around=new), new, group)
-        updated = write_table(grouped(new.unionByName(earlier)), folder, "last_groups")
+        near = _thinned(ledger, arrived, payees="payee_id", accounts="account_id")
+        earlier = seen.read(before=batch, around=arrived, matching=["account_id", "txn_date", "amount"])
+        updated = write_table(_updated(with_payee(arrived, near), earlier, group, *figures), folder, "last_groups")
         seen.write(batch, updated)
-        alerts = in_live_account(updated.where("copies > 1"), ledger).where("kind = 'cashflow'")
+        alerts = in_live_account(updated.where("copies > 1"), near).where("kind = 'cashflow'")
         table.write(batch, alerts.selectExpr("first_txn_id", "last_txn_id", "book_id", *key, "copies"))
 
     singles = entries(ledger.with_tables(txns=txns)).selectExpr(

@@ -6,10 +6,14 @@ import io
 import re
 from contextlib import redirect_stdout
 
+import pyarrow.parquet as pq
 import pytest
 
 from daybook.operators import parts
-from daybook.plans import views
+from daybook.plans import streams, views
+from daybook.sources.storage import write_table
+from daybook.streaming import live_tables
+from tests.builders import write_rows
 from tests.comparing import assert_same_rows, settings, stated_rows
 
 
@@ -45,3 +49,20 @@ def test_transactions_get_account_and_payee_in_one_shuffle(spark, messy_dir):
     rows = views.ledger_transactions(spark, messy_dir)
     assert _shuffles_carrying(rows, "check_number") == 1
     assert_same_rows(rows.collect(), stated_rows(messy_dir, "ledger_transactions"))
+
+
+def _streamed(spark, monkeypatch, job, table: str, data_dir: str, folder) -> str:
+    """Run a stream in two batches with small sieves, check its result, and give the plan of the second batch."""
+    rows, plans = pq.read_table(f"{data_dir}/{table}.parquet").to_pylist(), []
+    for part in (0, 1):
+        write_rows(table, rows[part::2], folder / f"{part}.parquet")
+    monkeypatch.setattr(live_tables, "write_table", lambda new, *to: plans.append(_plan(new)) or write_table(new, *to))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "800"}):
+        result = job(spark, data_dir, landing_dir=folder, batch_bytes=1).collect()
+    assert_same_rows(result, stated_rows(data_dir, job.__name__))
+    return plans[-1]
+
+
+def test_a_batch_of_transactions_sieves_the_payees_and_the_earlier_groups(spark, monkeypatch, messy_dir, tmp_path):
+    plan = _streamed(spark, monkeypatch, streams.stream_duplicate_alerts, "txns", messy_dir, tmp_path)
+    assert "xxhash64(payee_id" in plan and re.search(r"xxhash64\(account_id\S+ txn_date\S+ amount", plan)
