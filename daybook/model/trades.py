@@ -40,10 +40,13 @@ def trades(ledger: Ledger) -> DataFrame:
     """Investment transactions with account and security. Narrow these down before ``with_action``.
 
     Where the books' entity numbers can be broadcast, the other transactions go no further than the scan.
+    With more books than that, a sieve stops most of them there.
     """
     rows, marks = entries(ledger), entity_numbers(ledger).selectExpr("book_id", "investment_entity AS entity_no")
     if is_small(marks, ledger.table("books")):
         rows = rows.join(marks.hint("broadcast"), marks.columns, "left_semi")
+    else:
+        rows = sieved(rows, marks, "bigint(book_id), bigint(entity_no)")
     return as_trades(rows, ledger)
 
 

@@ -48,10 +48,10 @@ def transaction_parts(ledger: Ledger) -> Parts | None:
 def transactions(ledger: Ledger) -> DataFrame:
     """Transactions of live accounts, of every kind. ``txn_date`` is the owner's date, not the bank's."""
     parts = transaction_parts(ledger)
-    rows = parts.deal(entries(ledger)) if parts else entries(ledger)
+    decoded = {"posted_date": day_of("posted_secs"), "downloaded": F.expr("bank_record_id IS NOT NULL")}
+    rows = entries(ledger).withColumns(decoded)
     return (
-        with_payee(in_live_account(rows, ledger, parts), ledger, parts)
-        .withColumn("posted_date", day_of("posted_secs"))
+        with_payee(in_live_account(parts.deal(rows) if parts else rows, ledger, parts), ledger, parts)
         .selectExpr(
             "txn_id",
             "book_id",
@@ -68,7 +68,7 @@ def transactions(ledger: Ledger) -> DataFrame:
             "kind",
             "status",
             "excluded",
-            "bank_record_id IS NOT NULL AS downloaded",
+            "downloaded",
         )
     )
 

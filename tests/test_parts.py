@@ -66,3 +66,15 @@ def _streamed(spark, monkeypatch, job, table: str, data_dir: str, folder) -> str
 def test_a_batch_of_transactions_sieves_the_payees_and_the_earlier_groups(spark, monkeypatch, messy_dir, tmp_path):
     plan = _streamed(spark, monkeypatch, streams.stream_duplicate_alerts, "txns", messy_dir, tmp_path)
     assert "xxhash64(payee_id" in plan and re.search(r"xxhash64\(account_id\S+ txn_date\S+ amount", plan)
+
+
+def test_trades_are_sieved_at_the_scan_when_the_books_are_too_many_to_broadcast(spark, messy_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "800"}):
+        rows = views.investment_transactions(spark, messy_dir)
+        assert re.search(r"xxhash64\(book_id\S+ cast\(entity_no", _plan(rows))
+        assert_same_rows(rows.collect(), stated_rows(messy_dir, "investment_transactions"))
+
+
+def test_bank_details_are_decoded_before_the_shuffle(spark, messy_dir):
+    rows = views.ledger_transactions(spark, messy_dir)
+    assert _shuffles_carrying(rows, "bank_record_id") == _shuffles_carrying(rows, "posted_secs") == 0
