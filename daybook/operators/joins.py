@@ -96,13 +96,15 @@ def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(sieve.hint("broadcast"), F.expr(f"{word} = _word AND ({bits} & ~_bits) = 0"), "left_semi")
 
 
-def shared(rows: DataFrame) -> DataFrame:
+def shared(rows: DataFrame, *partitioned_by: str) -> DataFrame:
     """Let all branches of a query that read some shuffled rows reuse one scan and one shuffle.
 
     Spark reuses a shuffle only where the plans below it are equal, and it makes them differ by pushing
     each branch's filters and columns down. Nothing is pushed through a generator, so narrow the rows first.
+    Columns that the rows are ``partitioned_by``, which must not be nullable, bypass it so that Spark remembers that.
     """
-    return rows.selectExpr("inline(array(struct(*)))")
+    others = [name for name in rows.columns if name not in partitioned_by] if partitioned_by else ["*"]
+    return rows.selectExpr(*partitioned_by, f"inline(array(struct({', '.join(others)})))")
 
 
 def splittable(rows: DataFrame, *keys: str) -> DataFrame:

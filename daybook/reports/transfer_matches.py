@@ -3,6 +3,7 @@
 A candidate lies in another account of the book, a few days from the leg, moves money the other way, and is
 not tied to some third account. In one currency the amounts must cancel; across currencies their base amounts
 must nearly do so. Legs and lines meet on day and size, so a busy book's lines are never paired off at large.
+The lines are dealt by book and day once and stay there; only the legs travel to the days around them.
 """
 
 from __future__ import annotations
@@ -12,8 +13,10 @@ from pyspark.sql import functions as F
 
 from daybook.ledger import Ledger
 from daybook.model.lines import on_posted_transaction, with_base_amount
+from daybook.model.transactions import transaction_parts
 from daybook.model.transfers import with_transfer_account
 from daybook.operators.joins import shared, splittable
+from daybook.operators.parts import PART, Parts
 
 MAX_DAYS_APART = 3
 TOLERANCE = "0.05"
@@ -29,11 +32,13 @@ def suggestions(ledger: Ledger) -> DataFrame:
     A line that points at the leg's account is best, then another one-legged transfer. Ties go to the fewest
     days apart, then to the lowest id. Legs are judged one by one, so a line may be suggested twice.
     """
-    lines = _lines(ledger)
+    converted = _lines(ledger)
+    by_day = Parts(_part_count(ledger), "book_id, txn_date", converted)
+    lines = shared(by_day.deal(converted), PART)
     legs = lines.where("is_transfer AND transfer_account_id IS NULL").select("line_id", F.struct(*_TRAITS).alias("leg"))
     alike = (
         lines.where("amount != 0")
-        .groupBy(*_TRAITS, "is_transfer", "transfer_account_id")
+        .groupBy(PART, *_TRAITS, "is_transfer", "transfer_account_id")
         .agg(F.expr("count(*) AS copies"), F.expr("min(line_id) AS first_id"))
     )
     offered = alike.selectExpr("*", f"explode(array({_exact('currency', 'amount')}, {_band('amount_base')})) AS size")
@@ -41,7 +46,7 @@ def suggestions(ledger: Ledger) -> DataFrame:
     sizes = f"array_distinct(array({_exact('leg.currency', '-leg.amount')}, {', '.join(bands)}))"
     days = f"sequence(leg.txn_date - {MAX_DAYS_APART}, leg.txn_date + {MAX_DAYS_APART})"
     sought = legs.select("leg").distinct().selectExpr("leg", "leg.book_id", f"explode({days}) AS txn_date")
-    sought = sought.selectExpr("*", f"explode({sizes}) AS size")
+    sought = by_day.deal(sought).selectExpr("*", f"explode({sizes}) AS size")
     fits = f"""account_id != leg.account_id AND sign(amount) = -sign(leg.amount)
         AND coalesce(transfer_account_id, leg.account_id) = leg.account_id
         AND if(currency = leg.currency,
@@ -50,7 +55,7 @@ def suggestions(ledger: Ledger) -> DataFrame:
     best = """min(struct(
         CASE WHEN transfer_account_id IS NOT NULL THEN 0 WHEN is_transfer THEN 1 ELSE 2 END,
         abs(datediff(txn_date, leg.txn_date)) AS days_apart, first_id, account_id)) AS best"""
-    matches = sought.join(offered, ["book_id", "txn_date", "size"]).where(fits)
+    matches = sought.join(offered, [PART, "book_id", "txn_date", "size"]).where(fits)
     matches = matches.groupBy("leg").agg(F.expr("sum(copies) AS candidates"), F.expr(best))
     return legs.join(splittable(matches, "leg"), "leg", "left").selectExpr(
         "line_id",
@@ -63,12 +68,17 @@ def suggestions(ledger: Ledger) -> DataFrame:
 
 
 def _lines(ledger: Ledger) -> DataFrame:
-    """All posted lines with their base amount and the account that they point at, built once for both sides."""
+    """All posted lines with their base amount and the account that they point at."""
     live = ledger.live("split_lines")
     legs = with_transfer_account(live.where("transfer_ref IS NOT NULL"), ledger)
     resolved = legs.unionByName(live.where("transfer_ref IS NULL"), allowMissingColumns=True)
     converted = with_base_amount(on_posted_transaction(resolved, ledger), ledger)
-    return shared(converted.select("line_id", *_TRAITS, "is_transfer", "transfer_account_id").repartition("line_id"))
+    return converted.select("line_id", *_TRAITS, "is_transfer", "transfer_account_id")
+
+
+def _part_count(ledger: Ledger) -> int:
+    parts, spark = transaction_parts(ledger), ledger.table("txns").sparkSession
+    return parts.count if parts else int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _exact(currency: str, amount: str) -> str:

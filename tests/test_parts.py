@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from daybook.operators import parts
-from daybook.plans import streams, views
+from daybook.plans import quality, streams, views
 from daybook.sources.storage import write_table
 from daybook.streaming import live_tables
 from tests.builders import write_rows
@@ -78,3 +78,9 @@ def test_trades_are_sieved_at_the_scan_when_the_books_are_too_many_to_broadcast(
 def test_bank_details_are_decoded_before_the_shuffle(spark, messy_dir):
     rows = views.ledger_transactions(spark, messy_dir)
     assert _shuffles_carrying(rows, "bank_record_id") == _shuffles_carrying(rows, "posted_secs") == 0
+
+
+def test_lines_are_offered_to_transfer_legs_where_they_lie(spark, messy_dir):
+    rows = quality.suggest_transfer_matches(spark, messy_dir)
+    assert _shuffles_carrying(rows, "first_id") == 0
+    assert_same_rows(rows.collect(), stated_rows(messy_dir, "suggest_transfer_matches"))
