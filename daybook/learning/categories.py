@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from daybook.functions.dates import seconds_at
 from daybook.ledger import Ledger
 from daybook.model.categories import with_category
-from daybook.model.lines import is_reportable, posted_lines
+from daybook.model.lines import categorized_lines, is_reportable, posted_lines
 from daybook.operators.joins import splittable
 from daybook.reports.payee_variants import keyed_payees
 from daybook.reports.quality import UNCATEGORIZED
@@ -35,18 +35,15 @@ ANY_LINE = "any line"
 DOUBT = 1
 
 
-def _cash_flow_lines(ledger: Ledger) -> DataFrame:
-    lines = posted_lines(ledger).where(is_reportable()).where("kind = 'cashflow'")
+def _cash_flows(lines: DataFrame) -> DataFrame:
+    lines = lines.where(is_reportable()).where("kind = 'cashflow'")
     return lines.withColumn("outflow", F.expr("coalesce(amount < 0, true)"))
 
 
-def _labelled(rows: DataFrame, ledger: Ledger) -> DataFrame:
+def _labelled(categorized: DataFrame) -> DataFrame:
     """Add ``is_open`` for lines that need a category, and the ``label`` of those filed under a real one."""
-    return (
-        with_category(rows, ledger)
-        .withColumn("is_open", F.expr(f"({UNCATEGORIZED}) IS TRUE"))
-        .withColumn("label", F.expr("if(NOT is_open AND category_kind IN ('expense', 'income'), category, NULL)"))
-    )
+    label = F.expr("if(NOT is_open AND category_kind IN ('expense', 'income'), category, NULL)")
+    return categorized.withColumn("is_open", F.expr(f"({UNCATEGORIZED}) IS TRUE")).withColumn("label", label)
 
 
 def _in_contexts(rows: DataFrame, ledger: Ledger, contexts: dict[str, tuple[str, ...]]) -> DataFrame:
@@ -66,12 +63,12 @@ def _in_contexts(rows: DataFrame, ledger: Ledger, contexts: dict[str, tuple[str,
 def train(ledger: Ledger, before: date) -> DataFrame:
     """The model learned from labelled lines dated before a day. Store it like any other table."""
     alike = (
-        splittable(_cash_flow_lines(ledger), "account_id")
+        splittable(_cash_flows(posted_lines(ledger)), "account_id")
         .where(f"entered_secs < {seconds_at(before)}")
         .groupBy("category_id", "payee_id", "account_id", "book_id", "outflow")
         .count()
     )
-    examples = _labelled(alike, ledger).where("label IS NOT NULL")
+    examples = _labelled(with_category(alike, ledger)).where("label IS NOT NULL")
     return (
         _in_contexts(examples, ledger, {**CONTEXTS, ANY_LINE: ()})
         .groupBy("context_key", "context", "label")
@@ -87,7 +84,7 @@ def train(ledger: Ledger, before: date) -> DataFrame:
 def lines_to_score(ledger: Ledger, test_from: date) -> DataFrame:
     """Lines in ``role`` open, which lack a category, or test, which are labelled and dated from a day on."""
     role = f"CASE WHEN is_open THEN 'open' WHEN label IS NOT NULL AND txn_date >= DATE '{test_from}' THEN 'test' END"
-    return _labelled(_cash_flow_lines(ledger), ledger).withColumn("role", F.expr(role)).where("role IS NOT NULL")
+    return _labelled(_cash_flows(categorized_lines(ledger))).withColumn("role", F.expr(role)).where("role IS NOT NULL")
 
 
 def suggest(lines: DataFrame, ledger: Ledger, model: DataFrame) -> DataFrame:

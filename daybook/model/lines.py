@@ -71,6 +71,12 @@ def posted_lines(ledger: Ledger) -> DataFrame:
     return on_posted_transaction(ledger.live("split_lines"), ledger)
 
 
+@view
+def categorized_lines(ledger: Ledger) -> DataFrame:
+    """``posted_lines`` with their category, for a job that cannot total them before it knows that."""
+    return _categorized_in_parts(ledger.live("split_lines"), ledger).drop(PART)
+
+
 def is_reportable(period: tuple[date, date] | None = None) -> Column:
     """Whether a posted line counts as spending or income: it is no transfer and not left out of reports."""
     counted = F.expr("NOT is_transfer AND excluded = 0")

@@ -5,10 +5,13 @@ from __future__ import annotations
 import io
 import re
 from contextlib import redirect_stdout
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 
+from daybook import Ledger
+from daybook.learning.categories import lines_to_score
 from daybook.operators import parts
 from daybook.plans import quality, streams, views
 from daybook.sources.storage import write_table
@@ -84,3 +87,11 @@ def test_lines_are_offered_to_transfer_legs_where_they_lie(spark, messy_dir):
     rows = quality.suggest_transfer_matches(spark, messy_dir)
     assert _shuffles_carrying(rows, "first_id") == 0
     assert_same_rows(rows.collect(), stated_rows(messy_dir, "suggest_transfer_matches"))
+
+
+def test_lines_to_score_are_picked_after_one_shuffle(spark, monkeypatch, messy_dir):
+    in_parts = lines_to_score(Ledger.open(spark, messy_dir), date(2026, 3, 15))
+    monkeypatch.setattr(parts, "PART_BYTES", 2**30)
+    plain = lines_to_score(Ledger.open(spark, messy_dir), date(2026, 3, 15))
+    assert _shuffles_carrying(in_parts, "line_id") == 1 < _shuffles_carrying(plain, "line_id")
+    assert_same_rows(in_parts[plain.columns].collect(), plain.collect())
