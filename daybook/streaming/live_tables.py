@@ -24,11 +24,12 @@ from daybook.functions.dates import month_label, month_of
 from daybook.functions.text import top_category
 from daybook.ledger import Ledger
 from daybook.model.accounts import in_live_account, posted
-from daybook.model.categories import in_category
+from daybook.model.categories import category_tree, in_category
 from daybook.model.lines import is_reportable, on_posted_transaction, with_base_amount
 from daybook.model.quotes import latest_quotes
 from daybook.model.transactions import entries, with_payee
-from daybook.operators.joins import sharing_key, sieved
+from daybook.operators.joins import sieved
+from daybook.operators.parts import run_of
 from daybook.operators.running import running_total
 from daybook.params import Params
 from daybook.rates.table import PAIR
@@ -106,23 +107,27 @@ def provider_rates(feeds: DataFrame, params: Params, folder: str) -> LiveTable:
 def monthly_spending(lines: DataFrame, ledger: Ledger, folder: str) -> LiveTable:
     """Spending per book, month and top-level category, to the cent.
 
-    Lines that arrive together tend to have neighbouring transactions. Spark passes a batch's range
-    of ids on to the scan of the transactions, which can then skip the other files.
+    Lines that arrive together tend to have neighbouring transactions. A batch's range of ids reaches
+    the scan of the transactions, which can then skip the other files. The rest, and the accounts, categories
+    and stored totals, are sieved by the batch's keys before they are shuffled.
     """
     key = ["book_id", "month", "top_category"]
     table = UpsertTable(lines.sparkSession, f"{folder}/monthly_spending", SPENDING, key, part_by="hash(book_id)")
+    figures = ("sum(lines) AS lines", "sum(spent_base) AS spent_base")
 
-    def added_up(parts: DataFrame) -> DataFrame:
-        return parts.groupBy(*key).agg(F.expr("sum(lines) AS lines"), F.expr("sum(spent_base) AS spent_base"))
+    def ledger_near(arrived: DataFrame) -> Ledger:
+        in_range = F.col("txn_id").between(*arrived.agg(F.min("txn_id"), F.max("txn_id")).first())
+        headers = sieved(sieved(entries(ledger).where(in_range), arrived, run_of("txn_id")), arrived, "bigint(txn_id)")
+        views = {entries: headers, category_tree: sieved(category_tree(ledger), arrived, "bigint(category_id)")}
+        return _thinned(ledger, headers, accounts="account_id").with_views(views)
 
     def apply(arrived: DataFrame, batch: int) -> None:
-        bounded = arrived.where(F.col("txn_id").between(*arrived.agg(F.min("txn_id"), F.max("txn_id")).first()))
-        counted = with_base_amount(on_posted_transaction(bounded, ledger).where(is_reportable()), ledger)
-        expenses = in_category(category_totals(counted, "month_no"), ledger, IS_EXPENSE)
+        near = ledger_near(arrived)
+        counted = with_base_amount(on_posted_transaction(arrived, near).where(is_reportable()), ledger)
+        expenses = in_category(category_totals(counted, "month_no"), near, IS_EXPENSE)
         labelled = expenses.withColumns({"month": month_label(), "top_category": top_category()})
-        changes = write_table(added_up(labelled), folder, "last_batch")
-        stored = sharing_key(table.read(before=batch, around=changes), changes, key)
-        table.write(batch, added_up(changes.unionByName(stored)))
+        changes = write_table(labelled.groupBy(*key).agg(*map(F.expr, figures)), folder, "last_batch")
+        table.write(batch, _updated(changes, table.read(before=batch, around=changes, matching=key), key, *figures))
 
     needed = lines.where("deletion_count = 0").select("book_id", "txn_id", "category_id", "amount", "transfer_ref")
     return LiveTable(needed, table, apply, folder)

@@ -95,3 +95,8 @@ def test_lines_to_score_are_picked_after_one_shuffle(spark, monkeypatch, messy_d
     plain = lines_to_score(Ledger.open(spark, messy_dir), date(2026, 3, 15))
     assert _shuffles_carrying(in_parts, "line_id") == 1 < _shuffles_carrying(plain, "line_id")
     assert_same_rows(in_parts[plain.columns].collect(), plain.collect())
+
+
+def test_a_batch_of_lines_sieves_the_transactions_accounts_and_categories(spark, monkeypatch, messy_dir, tmp_path):
+    plan = _streamed(spark, monkeypatch, streams.stream_monthly_spending, "split_lines", messy_dir, tmp_path)
+    assert all(f"xxhash64({key}" in plan for key in ("txn_id", "account_id", "category_id"))
