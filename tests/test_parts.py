@@ -12,6 +12,7 @@ import pytest
 
 from daybook import Ledger
 from daybook.learning.categories import lines_to_score
+from daybook.model.lines import period_lines
 from daybook.operators import parts
 from daybook.plans import quality, streams, views
 from daybook.sources.storage import write_table
@@ -100,3 +101,10 @@ def test_lines_to_score_are_picked_after_one_shuffle(spark, monkeypatch, messy_d
 def test_a_batch_of_lines_sieves_the_transactions_accounts_and_categories(spark, monkeypatch, messy_dir, tmp_path):
     plan = _streamed(spark, monkeypatch, streams.stream_monthly_spending, "split_lines", messy_dir, tmp_path)
     assert all(f"xxhash64({key}" in plan for key in ("txn_id", "account_id", "category_id"))
+
+
+def test_the_lines_behind_the_digest_are_shuffled_once(spark, messy_dir):
+    assert _shuffles_carrying(period_lines(Ledger.open(spark, messy_dir)), "line_id") == 1
+    summary = quality.quality_summary(spark, messy_dir)
+    assert _shuffles_carrying(summary, "transfer_ref", "account_id") == 0
+    assert_same_rows(summary.collect(), stated_rows(messy_dir, "quality_summary"))
