@@ -108,3 +108,9 @@ def test_the_lines_behind_the_digest_are_shuffled_once(spark, messy_dir):
     summary = quality.quality_summary(spark, messy_dir)
     assert _shuffles_carrying(summary, "transfer_ref", "account_id") == 0
     assert_same_rows(summary.collect(), stated_rows(messy_dir, "quality_summary"))
+
+
+def test_lines_are_named_and_converted_in_one_shuffle(spark, messy_dir):
+    rows = views.lines_in_base(spark, messy_dir)
+    assert _shuffles_carrying(rows, "line_id") == 1
+    assert_same_rows(rows.collect(), stated_rows(messy_dir, "lines_in_base"))
