@@ -114,3 +114,9 @@ def test_lines_are_named_and_converted_in_one_shuffle(spark, messy_dir):
     rows = views.lines_in_base(spark, messy_dir)
     assert _shuffles_carrying(rows, "line_id") == 1
     assert_same_rows(rows.collect(), stated_rows(messy_dir, "lines_in_base"))
+
+
+def test_wide_lines_are_not_shuffled_once_they_have_met_their_transactions(spark, messy_dir):
+    rows = views.ledger_lines(spark, messy_dir)
+    assert _shuffles_carrying(rows, "line_id", "txn_date") == 0
+    assert_same_rows(rows.collect(), stated_rows(messy_dir, "ledger_lines"))
