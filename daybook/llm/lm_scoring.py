@@ -46,6 +46,8 @@ TOKENS_PER_SHARD = KEYS_PER_SHARD // 2
 SYMBOLS_PER_ROW = 512
 # Grams outweigh their texts several times, so they are shuffled in this many waves, each released before the next.
 WAVES = 4
+# The subtrees weigh more than a wave's grams, so a wave of scoring consults their shards in this many turns.
+TURNS = 2
 
 TABLES = ("vocabulary", "transitions", "subtrees")
 NODE_FIGURES = ("parents", "depths", "retained", "totals", "kinds")
@@ -167,11 +169,12 @@ class SuffixTreeModel:
             encoded, waves, scores = scratch.table(blocks.rows), _wave_count(blocks.estimated_words), []
             for wave in range(waves):
                 some = Blocks(encoded.where(F.col("block") % waves == wave), blocks.estimated_words // waves)
-                counts = _trunk_counts(some, self.transitions, tree).withColumn("of_trunk", F.lit(True))
-                ask, answer = partial(_ask_subtrees, tree), partial(_predict, tree)
-                predictions = _consult(some, ask, self.subtrees, self.tree.shards, answer)
-                mail = counts.union(predictions.withColumn("of_trunk", F.lit(False)))
-                scores.append(scratch.result(some.meet(mail, partial(_scores, tree), SCORES)))
+                # Storing the replies releases the questions and the shuffled table before the next is consulted.
+                with Scratch(docs.sparkSession, "suffix-tree") as replies:
+                    counts = replies.table(_trunk_counts(some, self.transitions, tree))
+                    predictions = _predictions(some, self.subtrees, tree, min(waves, TURNS), replies)
+                    mail = counts.selectExpr("*", "true AS of_trunk").union(predictions.selectExpr("*", "false"))
+                    scores.append(scratch.result(some.meet(mail, partial(_scores, tree), SCORES)))
         return reduce(DataFrame.union, scores)
 
 
@@ -363,7 +366,7 @@ class _Reading:
     def descend(self, mail: pa.Table, left_out: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each level: its tokens, their nodes, and the factor by which the level changes their probability."""
         tree, trunk, symbols = self._tree, self._tree.trunk, self.tokens.symbols
-        answers = _answers(self.entries, tree.shards, mail, np.int64)[self.codes]
+        answers = _answers(self.entries, tree.shards, mail, tree.count_dtype).astype(np.int64)[self.codes]
         at_root, *below = np.split(answers, np.cumsum([len(places) for places, _ in self._levels]))
         probabilities = tree.alphabet.weights_of(symbols, at_root) / tree.alphabet.total_weight
         yield *self._levels[0], probabilities.copy()
@@ -406,13 +409,14 @@ def _trunk_counts(blocks: Blocks, transitions: DataFrame, shared: Broadcast[Suff
 
     def pack(batch: pa.Table) -> Columns:
         entries = batch["entry"].to_numpy().view(np.uint64)
-        return _sharded(entries, shared.value.shards, counts=batch["count"].to_numpy())
+        counts = batch["count"].to_numpy().astype(shared.value.count_dtype)
+        return _sharded(entries, shared.value.shards, counts=counts)
 
     def ask(block: pa.Table) -> Columns:
         return signed(block, _sharded(_Reading(shared.value, block).entries, shared.value.shards))
 
     stored = map_batches(transitions, pack, COUNTED, sized_by=None)
-    return _consult(blocks, ask, stored, shared.value.shards, partial(_look_up, np.int64))
+    return _consult(blocks, ask, stored, shared.value.shards, partial(_look_up, shared.value.count_dtype))
 
 
 def _trunk_gains(blocks: Blocks, mail: DataFrame, shared: Broadcast[SuffixTree]) -> np.ndarray:
@@ -466,12 +470,24 @@ def _distinct_grams(tree: SuffixTree, tokens: Tokens) -> tuple[np.ndarray, np.nd
     return grams.take(examples, axis=0), places
 
 
-def _ask_subtrees(shared: Broadcast[SuffixTree], block: pa.Table) -> Columns:
+def _predictions(
+    blocks: Blocks, subtrees: DataFrame, shared: Broadcast[SuffixTree], turns: int, scratch: Scratch
+) -> DataFrame:
+    """Mail for each block, with what the subtrees predict for its grams."""
+    answer, replies = partial(_predict, shared), []
+    for turn in range(turns):
+        ask, due = partial(_ask_subtrees, shared, turn, turns), subtrees.where(F.col("shard") % turns == turn)
+        replies.append(scratch.table(_consult(blocks, ask, due, shared.value.shards, answer)))
+    return reduce(DataFrame.union, replies)
+
+
+def _ask_subtrees(shared: Broadcast[SuffixTree], turn: int, turns: int, block: pa.Table) -> Columns:
     tree = shared.value
     grams = _distinct_grams(tree, tree.alphabet.read(block))[0]
     leaving, exits = tree.trunk.exits(grams)
     order, shards = _shard_order(exits, tree.shards)
-    return signed(block, packets(shards, keys=tree.packed(grams)[leaving[order]]))
+    is_due = shards % turns == turn
+    return signed(block, packets(shards[is_due], keys=tree.packed(grams)[leaving[order[is_due]]]))
 
 
 def _predict(shared: Broadcast[SuffixTree], asked: pa.Table, stored: pa.Table) -> Columns:

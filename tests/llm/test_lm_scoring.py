@@ -12,7 +12,7 @@ import pytest
 from daybook.llm import jobs, lm_scoring
 from daybook.llm.lm_scoring import fit_suffix_tree
 from daybook.llm.structures.suffix_tree import DISCOUNT, STRENGTH
-from daybook.sources.storage import session_setting
+from daybook.sources.storage import Scratch, session_setting
 from tests.llm.corpora import frame, lowered, numbered, odd_texts, with_clashes, words
 
 END, START = " end", " start"
@@ -109,6 +109,20 @@ def test_scores_do_not_depend_on_how_the_work_is_divided(spark, monkeypatch):
         assert scores(first.union(second).union(third)) == pytest.approx(together, rel=1e-12)
 
 
+def test_scoring_shuffles_one_table_of_the_model_at_a_time(spark, monkeypatch):
+    docs = frame(spark, numbered(["a b c d"] * 3 + ["b a"] * 40))
+    model, store, read = fit_suffix_tree(docs), Scratch._stored, []
+
+    def recording(scratch, rows, path):
+        files = set(rows.inputFiles())
+        read.append([name for name in lm_scoring.TABLES if files & set(getattr(model, name).inputFiles())])
+        return store(scratch, rows, path)
+
+    monkeypatch.setattr(Scratch, "_stored", recording)
+    assert model.score(docs).count() == 43
+    assert [names for names in read if names] == [["vocabulary"], ["transitions"], ["subtrees"]]
+
+
 def test_a_context_shares_out_exactly_all_probability():
     plain = PlainTree([second_order_text(random.Random(seed)) for seed in range(30)], 2, 0.0)
     assert sum(plain.probability(("a", "b"), symbol) for symbol in plain.weights) == pytest.approx(1)
