@@ -4,14 +4,18 @@ Every word that repeats is a symbol and every context that repeats is tested, so
 It stays in sharded tables, which blocks of texts consult. Only the trunk is broadcast: the few contexts that are
 too common for one task, whose next-symbol counts are spread over all shards. Each subtree below the trunk lies
 whole in one shard. Where the trunk ends decides who works on a context, and never what becomes of it.
+
+Grams outweigh their texts several times, so they are shuffled in waves, each released before the next. A wave
+takes the tokens that follow certain symbols, and so needs only its own shards. An encoded block is stored as
+one row, a parcel, together with the counts that it needs of the trunk. A wave reads that without a shuffle.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -23,6 +27,8 @@ from pyspark.sql import functions as F
 from daybook.llm.structures.suffix_tree import (
     END,
     FIRST_WORD,
+    LOW_SYMBOLS,
+    ROOT,
     START,
     Subtrees,
     Tokens,
@@ -31,12 +37,22 @@ from daybook.llm.structures.suffix_tree import (
     lengthened,
     smoothing,
 )
-from daybook.llm.support.arrays import from_binaries, offsets_of, run_heads, scramble, sum_by_key, to_binaries, to_lists
+from daybook.llm.support.arrays import (
+    from_binaries,
+    offsets_of,
+    owners,
+    run_heads,
+    scramble,
+    sum_by_key,
+    to_binaries,
+    to_lists,
+    whole,
+)
 from daybook.llm.support.blocks import KEYS_PER_SHARD, REPLY, Blocks, packets, read_replies, reply, signed
 from daybook.llm.support.frames import share_count, shuffle_partitions, text_or_empty
-from daybook.llm.support.tasks import Columns, columns_of, map_batches, map_cogroups, map_groups
+from daybook.llm.support.tasks import Columns, columns_of, extended, map_batches, map_cogroups, map_groups, map_rows
 from daybook.llm.support.words import Words
-from daybook.sources.storage import Scratch
+from daybook.sources.storage import Scratch, session_setting
 
 # Added to every word's count, and given once more to all unseen words together.
 PSEUDO_COUNT = 0.1
@@ -44,19 +60,24 @@ PSEUDO_COUNT = 0.1
 TOKENS_PER_SHARD = KEYS_PER_SHARD // 2
 # Subtrees are stored in rows of about so many next symbols.
 SYMBOLS_PER_ROW = 512
-# Grams outweigh their texts several times, so they are shuffled in this many waves, each released before the next.
-WAVES = 4
-# The subtrees weigh more than a wave's grams, so a wave of scoring consults their shards in this many turns.
+# The most waves in which grams are shuffled.
+WAVES = 6
+# Parcels are shuffled to their counts in this many turns, each released before the next.
 TURNS = 2
+# Spark reads thousands of a file's rows at once, so a file may hold only a few parcels.
+PARCELS_PER_FILE = 4
 
 TABLES = ("vocabulary", "transitions", "subtrees")
 NODE_FIGURES = ("parents", "depths", "retained", "totals", "kinds")
-PREDICTION = np.dtype([("own", "f8"), ("shared", "f8"), ("depth", "u2")])
+TEXT_FIGURES = ("doc_id", "n_tokens", "n_known", "base_score", "within_symbols")
+SUBTOTAL = np.dtype([("score", "f8"), ("text", "u4"), ("depth", "u4")])
 
 COUNTED = "shard int, keys binary, counts binary"
 ASKED = "block int, shard int, keys binary"
-ENCODED = "block int, doc_id long, text binary, n_known long, base_score double, within_symbols double"
+ENCODED = """block int, text binary, doc_id array<long>, n_tokens array<long>, n_known array<long>,
+             base_score array<double>, within_symbols array<double>"""
 GRAMS = "shard int, grams binary, in_trunk binary"
+ASKED_GRAMS = f"block int, {GRAMS}, depths binary, texts binary"
 SUBTREES = "shard int, keys binary, kinds binary, symbols binary, counts binary, bearing array<long>"
 SCORES = """doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double,
             mean_context_length double"""
@@ -83,39 +104,73 @@ class Alphabet:
 
     def read(self, encoded: pa.Table) -> Tokens:
         """The tokens of texts that are spelled in symbols."""
-        return Tokens(*from_binaries(encoded["text"], self.dtype))
+        symbols = from_binaries(encoded["text"], self.dtype)[0]
+        return Tokens(symbols, np.append(0, np.flatnonzero(symbols == END) + 1))
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """The broadcast part of a model. An entry is the number ``node of the trunk * alphabet.size + symbol``."""
+    """The broadcast part of a model. An entry is the number ``node of the trunk * alphabet.size + symbol``.
+
+    Contexts fall into ``strands`` by their latest symbol. A shard of subtrees holds the strand ``shard % strands``.
+    """
 
     alphabet: Alphabet
     trunk: Trunk
     depth: int
     shards: int
+    strands: int
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> SuffixTree:
         """The tree that ``save`` wrote."""
         summary = spark.read.parquet(f"{folder}/summary").first().asDict()
-        depth, shards = summary.pop("depth"), summary.pop("shards")
+        layout = summary.pop("depth"), summary.pop("shards"), summary.pop("strands", 1)
         nodes = spark.read.parquet(f"{folder}/trunk").toArrow().sort_by("number")
         keys = pd.Index(nodes["key"].to_numpy().view(np.uint64))
         trunk = Trunk(keys, **{name: nodes[name].to_numpy() for name in NODE_FIGURES})
-        return cls(Alphabet(**summary), trunk, depth, shards)
+        return cls(Alphabet(**summary), trunk, *layout)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write a summary, and one row per context of the trunk with the number by which entries refer to it."""
-        summary = pa.Table.from_pylist([{**vars(self.alphabet), "depth": self.depth, "shards": self.shards}])
+        layout = {"depth": self.depth, "shards": self.shards, "strands": self.strands}
+        summary = pa.Table.from_pylist([vars(self.alphabet) | layout])
         nodes = {name: getattr(self.trunk, name) for name in NODE_FIGURES}
         nodes |= {"key": self.trunk.keys.to_numpy().view(np.int64), "number": np.arange(len(self.trunk.keys))}
         spark.createDataFrame(summary).write.parquet(f"{folder}/summary")
         spark.createDataFrame(pa.table(nodes)).write.parquet(f"{folder}/trunk")
 
-    def packed(self, grams: np.ndarray) -> np.ndarray:
-        """Each gram as one value."""
-        return grams.view(f"V{grams.itemsize * (self.depth + 1)}").ravel()
+    def places_by_wave(self, tokens: Tokens, waves: int, *wanted: int) -> list[np.ndarray]:
+        """The tokens of each ``wanted`` wave."""
+        (latest,) = replace(tokens, symbols=tokens.symbols.astype(np.uint16)).history(1)
+        due = (self._layout[0] % waves).take(latest)
+        return [np.flatnonzero(due == wave) for wave in wanted]
+
+    def subtree_shards(self, grams: np.ndarray, exits: np.ndarray) -> np.ndarray:
+        """The shard for each gram, given the context by which it leaves the trunk."""
+        strand_of, widths = self._layout
+        strands = strand_of.take(grams[:, 1].astype(np.uint16))
+        shards = scramble(exits) % widths.take(strands) * self.strands + strands
+        return shards.astype(np.min_scalar_type(widths.max() * self.strands))
+
+    @cached_property
+    def _layout(self) -> tuple[np.ndarray, np.ndarray]:
+        """The strand for the low 16 bits of a symbol, and each strand's number of shards.
+
+        Common symbols go to the lightest strand so far, commonest first. The others take turns.
+        """
+        nodes, totals = self.trunk.low_nodes, self.trunk.totals
+        strand_of, common = (np.arange(LOW_SYMBOLS) % self.strands).astype(np.uint8), np.flatnonzero(nodes >= 0)
+        loads = np.full(self.strands, (totals[ROOT] - totals[nodes[common]].sum()) // self.strands + 1)
+        for total, symbol in sorted(zip(totals[nodes[common]], common), reverse=True):
+            strand_of[symbol] = loads.argmin()
+            loads[strand_of[symbol]] += total
+        return strand_of, np.ceil(loads / loads.sum() * self.shards).astype(np.uint64)
+
+    def packed(self, grams: np.ndarray, order: np.ndarray) -> np.ndarray:
+        """Some grams in a given order, each as one value."""
+        rows = np.column_stack([symbols.take(order) for symbols in grams.T])
+        return rows.view(f"V{grams.itemsize * (self.depth + 1)}").ravel()
 
     def unpacked(self, column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """The grams of some packets, and the packets' offsets."""
@@ -140,7 +195,10 @@ class SuffixTreeModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> SuffixTreeModel:
         """The model that ``save`` wrote. Only its trunk is read now."""
-        return cls(SuffixTree.load(spark, folder), *(spark.read.parquet(f"{folder}/{name}") for name in TABLES))
+        vocabulary, transitions, subtrees = (spark.read.parquet(f"{folder}/{name}") for name in TABLES)
+        if "strand" not in subtrees.columns:
+            subtrees = subtrees.withColumn("strand", F.lit(0))
+        return cls(SuffixTree.load(spark, folder), vocabulary, transitions, subtrees)
 
     def save(self, folder: str) -> None:
         """Write the model as Parquet tables to a new folder, so that later sessions can score without fitting."""
@@ -163,19 +221,23 @@ class SuffixTreeModel:
         Every row is scored alone and whole, so ids may be null or repeated. A null text is the empty one, which
         has just its end mark. Other columns are ignored, and an empty table gives an empty result.
         """
-        tree = docs.sparkSession.sparkContext.broadcast(self.tree)
-        with Scratch(docs.sparkSession, "suffix-tree") as scratch:
-            blocks = _encoded(docs.select("doc_id", "text"), self.vocabulary, self.tree.alphabet)
-            encoded, waves, scores = scratch.table(blocks.rows), _wave_count(blocks.estimated_words), []
-            for wave in range(waves):
-                some = Blocks(encoded.where(F.col("block") % waves == wave), blocks.estimated_words // waves)
+        spark = docs.sparkSession
+        tree = spark.sparkContext.broadcast(self.tree)
+        with Scratch(spark, "suffix-tree") as scratch:
+            with Scratch(spark, "suffix-tree") as early:
+                encoded, words = _encoded(docs.select("doc_id", "text"), self.vocabulary, self.tree.alphabet)
+                parcels, waves = _stored_parcels([encoded], words, early), min(_wave_count(words), self.tree.strands)
                 # Storing the replies releases the questions and the shuffled table before the next is consulted.
-                with Scratch(docs.sparkSession, "suffix-tree") as replies:
-                    counts = replies.table(_trunk_counts(some, self.transitions, tree))
-                    predictions = _predictions(some, self.subtrees, tree, min(waves, TURNS), replies)
-                    mail = counts.selectExpr("*", "true AS of_trunk").union(predictions.selectExpr("*", "false"))
-                    scores.append(scratch.result(some.meet(mail, partial(_scores, tree), SCORES)))
-        return reduce(DataFrame.union, scores)
+                mail = early.table(_trunk_counts(parcels, words, self.transitions, tree, waves))
+                parcels = _stored_parcels(_with_counts(parcels, mail, self.tree.count_dtype, waves), words, scratch)
+            subtotals = []
+            for wave in range(waves):
+                asked = map_rows(_for_wave(parcels, wave), partial(_ask_subtrees, tree, wave, waves), ASKED_GRAMS)
+                due = self.subtrees.where(F.col("strand").isin(*range(wave, self.tree.strands, waves)))
+                replies = _consult(asked, words, due, self.tree.shards, partial(_predict, tree))
+                subtotals.append(scratch.table(map_groups(replies, "block", _merged_subtotals, REPLY)))
+            figures, finish = parcels.select("block", *TEXT_FIGURES), partial(_scores, self.tree.alphabet.tokens)
+            return scratch.result(map_cogroups(figures, reduce(DataFrame.union, subtotals), "block", finish, SCORES))
 
 
 def fit_suffix_tree(
@@ -198,24 +260,28 @@ def fit_suffix_tree(
     with Scratch(spark, "suffix-tree") as scratch:
         vocabulary = scratch.result(_vocabulary(texts.select("text"), min_count))
         alphabet = _alphabet(vocabulary, texts.count())
-        blocks = _encoded(texts, vocabulary, alphabet)
-        blocks = replace(blocks, rows=scratch.table(blocks.rows.select("block", "doc_id", "text")))
-        shards = share_count(spark, alphabet.tokens, TOKENS_PER_SHARD)
-        tree = SuffixTree(alphabet, _trunk(blocks.rows, alphabet, max_depth, shards), max_depth, shards)
-
-        counted = map_batches(blocks.rows, partial(_count_entries, spark.sparkContext.broadcast(tree)), COUNTED)
-        transitions = scratch.result(map_groups(counted, "shard", _sum_entries, "entry long, count long"))
-        tree = _with_totals(tree, transitions)
-        shared = spark.sparkContext.broadcast(tree)
-        mail = scratch.table(_trunk_counts(blocks, transitions, shared))
-
-        grow, waves, grown = partial(_grow, shared, min_count, min_divergence), _wave_count(alphabet.tokens), []
+        shards, waves = share_count(spark, alphabet.tokens, TOKENS_PER_SHARD), _wave_count(alphabet.tokens)
+        with Scratch(spark, "suffix-tree") as early:
+            encoded, words = _encoded(texts, vocabulary, alphabet)
+            parcels = _stored_parcels([encoded.select("block", "text")], words, early)
+            tree = SuffixTree(alphabet, _trunk(parcels, alphabet, max_depth, shards), max_depth, shards, WAVES)
+
+            counted = map_rows(parcels, partial(_count_entries, spark.sparkContext.broadcast(tree)), COUNTED)
+            transitions = scratch.result(map_groups(counted, "shard", _sum_entries, "entry long, count long"))
+            tree = _with_totals(tree, transitions)
+            shared = spark.sparkContext.broadcast(tree)
+            mail = early.table(_trunk_counts(parcels, words, transitions, shared, waves))
+            parcels = _stored_parcels(_with_counts(parcels, mail, tree.count_dtype, waves), words, scratch)
+
+        grow, grown = partial(_grow, shared, min_count, min_divergence), []
         for wave in range(waves):
-            grams = blocks.meet(mail, partial(_send_grams, shared, wave, waves), GRAMS)
-            grown.append(scratch.result(map_groups(grams, "shard", grow, SUBTREES)))
+            grams = map_rows(_for_wave(parcels, wave), partial(_send_grams, shared, wave, waves), GRAMS)
+            # Where the strand is a constant, Spark skips the whole table when it is asked for another.
+            strand = F.lit(wave) if waves == tree.strands else F.col("shard") % tree.strands
+            grown.append(scratch.result(map_groups(grams, "shard", grow, SUBTREES)).withColumn("strand", strand))
         subtrees = reduce(DataFrame.union, grown)
         totals = tree.trunk.totals
-        passing = (totals >= min_count) & (_trunk_gains(blocks, mail, shared) >= min_divergence * totals)
+        passing = (totals >= min_count) & (_trunk_gains(parcels, shared, waves) >= min_divergence * totals)
         passing[subtrees.select(F.explode("bearing")).distinct().toArrow()[0].to_numpy()] = True
         tree = replace(tree, trunk=tree.trunk.pruned(passing))
         return SuffixTreeModel(tree, vocabulary, transitions, subtrees.drop("bearing"))
@@ -238,18 +304,20 @@ def _sharded(keys: np.ndarray, n_shards: int, **values: np.ndarray) -> Columns:
     return packets(shards, keys=keys[order], **{name: column[order] for name, column in values.items()})
 
 
-def _consult(blocks: Blocks, ask: Callable, stored: DataFrame, n_shards: int, answer: Callable) -> DataFrame:
-    """The shards' replies to the blocks. Where the texts far outweigh the model, copies of a shard share the work."""
-    copies = max(math.ceil(blocks.estimated_words / (n_shards * KEYS_PER_SHARD)), 1)
-    asked = blocks.map(ask, ASKED).withColumn("desk", F.col("shard") * copies + F.col("block") % copies)
+def _consult(
+    asked: DataFrame, words: int, stored: DataFrame, n_shards: int, answer: Callable, schema: str = REPLY
+) -> DataFrame:
+    """The shards' replies to the blocks. Where the ``words`` far outweigh the model, copies of a shard share them."""
+    copies = max(math.ceil(words / (n_shards * KEYS_PER_SHARD)), 1)
+    asked = asked.withColumn("desk", F.col("shard") * copies + F.col("block") % copies)
     desks = F.sequence(F.col("shard") * copies, (F.col("shard") + 1) * copies - 1)
-    return map_cogroups(asked, stored.withColumn("desk", F.explode(desks)), "desk", answer, REPLY)
+    return map_cogroups(asked, stored.withColumn("desk", F.explode(desks)), "desk", answer, schema)
 
 
-def _answers(keys: np.ndarray, n_shards: int, mail: pa.Table, dtype: np.typing.DTypeLike) -> np.ndarray:
+def _answers(keys: np.ndarray, n_shards: int, replies: np.ndarray) -> np.ndarray:
     """The answer for each of the keys that a block sent."""
-    answers = np.empty(len(keys), dtype)
-    answers[_shard_order(keys, n_shards)[0]] = read_replies(mail, dtype)
+    answers = np.empty(len(keys), replies.dtype)
+    answers[_shard_order(keys, n_shards)[0]] = replies
     return answers
 
 
@@ -288,8 +356,8 @@ def _alphabet(vocabulary: DataFrame, n_texts: int) -> Alphabet:
     return Alphabet(size, int(counts.sum()), distinct, float(weights.sum()), weights[:FIRST_WORD].tolist())
 
 
-def _encoded(docs: DataFrame, vocabulary: DataFrame, alphabet: Alphabet) -> Blocks:
-    """Blocks whose texts are spelled in symbols, with the figures that need the words themselves.
+def _encoded(docs: DataFrame, vocabulary: DataFrame, alphabet: Alphabet) -> tuple[DataFrame, int]:
+    """Parcels of texts spelled in symbols, with the figures that need the words, and about how many words they hold.
 
     ``within_symbols`` is the log10 probability of a text's words, given their symbols.
     """
@@ -307,22 +375,38 @@ def _encoded(docs: DataFrame, vocabulary: DataFrame, alphabet: Alphabet) -> Bloc
     def encode(block: pa.Table, mail: pa.Table) -> Columns:
         words = Words(block["text"], lower=True)
         places, hashes = pd.factorize(words.hashes)
-        facts, offsets = _answers(hashes, shards, mail, fact), offsets_of(words.counts + 1)
-        counts = facts["count"][places]
-        symbols = np.insert(np.where(counts > 0, facts["symbol"][places], words.last_bytes), words.offsets[1:], END)
-        counts = np.insert(counts, words.offsets[1:], round(alphabet.weights[END] - PSEUDO_COUNT))
+        facts, last_bytes = _answers(hashes, shards, read_replies(mail, fact)), np.empty(len(hashes), np.uint8)
+        last_bytes[places] = words.last_bytes
+        symbols = np.insert(np.where(facts["count"] > 0, facts["symbol"], last_bytes), len(hashes), END)
+        counts = np.append(facts["count"], round(alphabet.weights[END] - PSEUDO_COUNT))
+        tokens, offsets = np.insert(places, words.offsets[1:], len(hashes)), offsets_of(words.counts + 1)
         smoothed, total = counts + PSEUDO_COUNT, alphabet.tokens + PSEUDO_COUNT * (alphabet.distinct + 1)
+        terms = {
+            "n_known": np.sign(counts),
+            "base_score": np.log10(smoothed / total),
+            "within_symbols": np.log10(smoothed / alphabet.weights_of(symbols, counts)),
+        }
+        figures = {name: np.add.reduceat(term[tokens], offsets[:-1]) for name, term in terms.items()}
+        figures |= {"doc_id": whole(block["doc_id"]), "n_tokens": words.counts + 1}
         return {
-            **columns_of(block),
-            "text": to_binaries(symbols, offsets),
-            "n_known": np.add.reduceat(np.sign(counts), offsets[:-1]),
-            "base_score": np.add.reduceat(np.log10(smoothed / total), offsets[:-1]),
-            "within_symbols": np.add.reduceat(np.log10(smoothed / alphabet.weights_of(symbols, counts)), offsets[:-1]),
+            "block": block["block"][:1],
+            "text": to_binaries(symbols[tokens], offsets[[0, -1]]),
+            **{name: to_lists(values, np.array([0, len(block)])) for name, values in figures.items()},
         }
 
     stored = map_batches(vocabulary, pack, COUNTED, sized_by="word")
-    mail = _consult(blocks, ask, stored, shards, partial(_look_up, fact))
-    return replace(blocks, rows=blocks.meet(mail, encode, ENCODED))
+    mail = _consult(blocks.map(ask, ASKED), blocks.estimated_words, stored, shards, partial(_look_up, fact))
+    return blocks.meet(mail, encode, ENCODED), blocks.estimated_words
+
+
+def _stored_parcels(turns: Iterable[DataFrame], words: int, scratch: Scratch) -> DataFrame:
+    """Store parcels turn by turn. A task will read so many that its share of one wave outweighs its start."""
+    stored = []
+    for parcels in turns:
+        with session_setting(parcels.sparkSession, "spark.sql.files.maxRecordsPerFile", str(PARCELS_PER_FILE)):
+            stored.append(scratch.table(parcels))
+    cores = stored[0].sparkSession.sparkContext.defaultParallelism
+    return reduce(DataFrame.union, stored).coalesce((words // (WAVES * KEYS_PER_SHARD * cores) + 1) * cores)
 
 
 def _trunk(encoded: DataFrame, alphabet: Alphabet, depth: int, shards: int) -> Trunk:
@@ -355,18 +439,30 @@ def _trunk(encoded: DataFrame, alphabet: Alphabet, depth: int, shards: int) -> T
 
 
 class _Reading:
-    """Encoded texts on their way down the trunk, and the distinct entries whose counts they need."""
-
-    def __init__(self, tree: SuffixTree, encoded: pa.Table) -> None:
-        self._tree, self.tokens = tree, tree.alphabet.read(encoded)
-        self._levels, symbols = list(tree.trunk.levels(self.tokens)), self.tokens.symbols.astype(np.int64)
-        entries = np.concatenate([nodes * tree.alphabet.size + symbols[places] for places, nodes in self._levels])
-        self.codes, self.entries = pd.factorize(entries.view(np.uint64))
-
-    def descend(self, mail: pa.Table, left_out: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Some tokens on their way down the trunk, and the distinct entries whose counts they need."""
+
+    def __init__(self, tree: SuffixTree, tokens: Tokens, places: np.ndarray) -> None:
+        self._tree, self.grams = tree, tokens.grams(tree.depth, places)
+        self._path, symbols = list(tree.trunk.levels(self.grams)), self.grams[:, 0].astype(np.int64)
+        self._levels, entries = self._path[:1], [symbols]
+        for found, nodes in self._path[1:]:
+            if not (retained := tree.trunk.retained[nodes]).all():
+                found, nodes = found[retained], nodes[retained]
+            self._levels.append((found, nodes))
+            entries.append(nodes * tree.alphabet.size + symbols[found])
+        self.codes, self.entries = pd.factorize(np.concatenate(entries).view(np.uint64))
+
+    def exits(self) -> tuple[np.ndarray, np.ndarray]:
+        """The context by which each token leaves the trunk, and whether it stays inside instead."""
+        return self._tree.trunk.exits(self.grams, self._path)
+
+    def descend(
+        self, replies: pa.Array | pa.ChunkedArray, left_out: int = 0
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each level: its tokens, their nodes, and the factor by which the level changes their probability."""
-        tree, trunk, symbols = self._tree, self._tree.trunk, self.tokens.symbols
-        answers = _answers(self.entries, tree.shards, mail, tree.count_dtype).astype(np.int64)[self.codes]
+        tree, trunk, symbols = self._tree, self._tree.trunk, self.grams[:, 0]
+        answers = _answers(self.entries, tree.shards, from_binaries(replies, tree.count_dtype)[0])
+        answers = answers.astype(np.int64)[self.codes]
         at_root, *below = np.split(answers, np.cumsum([len(places) for places, _ in self._levels]))
         probabilities = tree.alphabet.weights_of(symbols, at_root) / tree.alphabet.total_weight
         yield *self._levels[0], probabilities.copy()
@@ -376,22 +472,23 @@ class _Reading:
             probabilities[places] *= factors
             yield places, nodes, factors
 
-    def predict(self, mail: pa.Table, left_out: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    def predict(self, replies: pa.ChunkedArray, left_out: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """Each token's probability after its longest retained context in the trunk, and that context's length."""
-        probabilities, depths = np.ones(len(self.tokens.symbols)), np.zeros(len(self.tokens.symbols), np.int64)
-        for depth, (places, _, factors) in enumerate(self.descend(mail, left_out)):
+        probabilities, depths = np.ones(len(self.grams)), np.zeros(len(self.grams), np.uint16)
+        for depth, (places, _, factors) in enumerate(self.descend(replies, left_out)):
             probabilities[places] *= factors
             depths[places] = depth
         return probabilities, depths
 
 
-def _count_entries(shared: Broadcast[SuffixTree], batch: pa.Table) -> Columns:
-    reading = _Reading(shared.value, batch)
-    return _sharded(reading.entries, shared.value.shards, counts=np.bincount(reading.codes))
+def _count_entries(shared: Broadcast[SuffixTree], parcel: pa.Table) -> Columns:
+    tokens = shared.value.alphabet.read(parcel)
+    reading = _Reading(shared.value, tokens, np.arange(len(tokens.symbols)))
+    return _sharded(reading.entries, shared.value.shards, counts=np.bincount(reading.codes).astype(np.uint32))
 
 
 def _sum_entries(shard: pa.Table) -> Columns:
-    keys, counts = from_binaries(shard["keys"], np.uint64)[0], from_binaries(shard["counts"], np.int64)[0]
+    keys, counts = from_binaries(shard["keys"], np.uint64)[0], from_binaries(shard["counts"], np.uint32)[0]
     entries, sums, _ = sum_by_key(keys, counts)
     return {"entry": entries.view(np.int64), "count": sums}
 
@@ -404,43 +501,76 @@ def _with_totals(tree: SuffixTree, transitions: DataFrame) -> SuffixTree:
     return replace(tree, trunk=replace(tree.trunk, totals=totals, kinds=kinds))
 
 
-def _trunk_counts(blocks: Blocks, transitions: DataFrame, shared: Broadcast[SuffixTree]) -> DataFrame:
-    """Mail for each block, with the counts of its entries."""
+def _readings(tree: SuffixTree, parcel: pa.Table, waves: int, *wanted: int) -> Iterator[_Reading]:
+    tokens = tree.alphabet.read(parcel)
+    return (_Reading(tree, tokens, places) for places in tree.places_by_wave(tokens, waves, *wanted))
+
+
+def _trunk_counts(
+    parcels: DataFrame, words: int, transitions: DataFrame, shared: Broadcast[SuffixTree], waves: int
+) -> DataFrame:
+    """Mail for each parcel, with the counts of its entries and the wave that needs each."""
 
     def pack(batch: pa.Table) -> Columns:
         entries = batch["entry"].to_numpy().view(np.uint64)
         counts = batch["count"].to_numpy().astype(shared.value.count_dtype)
         return _sharded(entries, shared.value.shards, counts=counts)
 
-    def ask(block: pa.Table) -> Columns:
-        return signed(block, _sharded(_Reading(shared.value, block).entries, shared.value.shards))
+    def ask(parcel: pa.Table) -> Columns:
+        entries = [reading.entries for reading in _readings(shared.value, parcel, waves, *range(waves))]
+        needed_in = owners([*map(len, entries)]).astype(np.uint8)
+        return signed(parcel, _sharded(np.concatenate(entries), shared.value.shards, waves=needed_in))
+
+    def answer(asked: pa.Table, stored: pa.Table) -> Columns:
+        return {**_look_up(shared.value.count_dtype, asked, stored), "waves": asked["waves"]}
 
-    stored = map_batches(transitions, pack, COUNTED, sized_by=None)
-    return _consult(blocks, ask, stored, shared.value.shards, partial(_look_up, shared.value.count_dtype))
+    questions = map_rows(parcels.select("block", "text"), ask, f"{ASKED}, waves binary")
+    packed = map_batches(transitions, pack, COUNTED, sized_by=None)
+    return _consult(questions, words, packed, shared.value.shards, answer, f"{REPLY}, waves binary")
 
 
-def _trunk_gains(blocks: Blocks, mail: DataFrame, shared: Broadcast[SuffixTree]) -> np.ndarray:
+def _with_counts(parcels: DataFrame, mail: DataFrame, dtype: np.dtype, waves: int) -> Iterator[DataFrame]:
+    """The parcels of each turn with ``counts``, the trunk's replies for each wave."""
+
+    def enclose(parcel: pa.Table, got: pa.Table) -> Columns:
+        replies, needed_in = read_replies(got, dtype), from_binaries(got.sort_by("shard")["waves"], np.uint8)[0]
+        offsets = offsets_of(np.bincount(needed_in, minlength=waves))
+        by_wave = to_binaries(replies[np.argsort(needed_in, kind="stable")], offsets)
+        return {**columns_of(parcel), "counts": to_lists(by_wave, np.array([0, waves]))}
+
+    turns = min(waves, TURNS)
+    for turn in range(turns):
+        due = (rows.where(F.col("block") % turns == turn) for rows in (parcels, mail))
+        yield map_cogroups(*due, "block", enclose, extended(parcels, "counts array<binary>"))
+
+
+def _for_wave(parcels: DataFrame, wave: int) -> DataFrame:
+    return parcels.select("block", "text", F.col("counts")[wave].alias("counts"))
+
+
+def _trunk_gains(parcels: DataFrame, shared: Broadcast[SuffixTree], waves: int) -> np.ndarray:
     """By how many nats each context predicts its training tokens better than its parent, each token left out."""
     n_nodes = len(shared.value.trunk.keys)
 
-    def gains_here(block: pa.Table, counts: pa.Table) -> Columns:
-        levels = _Reading(shared.value, block).descend(counts, left_out=1)
-        gains = sum(np.bincount(nodes, np.log(factors), n_nodes) for _, nodes, factors in levels)
+    def gains_here(parcel: pa.Table) -> Columns:
+        counts, gains = whole(parcel["counts"]).flatten(), np.zeros(n_nodes)
+        for wave, reading in enumerate(_readings(shared.value, parcel, waves, *range(waves))):
+            for _, nodes, factors in reading.descend(counts.slice(wave, 1), left_out=1):
+                gains += np.bincount(nodes, np.log(factors), n_nodes)
         return {"node": np.flatnonzero(gains), "gain": gains[gains != 0]}
 
-    partial_gains = blocks.meet(mail, gains_here, "node long, gain double")
+    partial_gains = map_rows(parcels, gains_here, "node long, gain double")
     nodes, gains = (column.to_numpy() for column in partial_gains.groupBy("node").agg(F.sum("gain")).toArrow().columns)
     return np.bincount(nodes, gains, n_nodes)
 
 
-def _send_grams(shared: Broadcast[SuffixTree], wave: int, waves: int, block: pa.Table, mail: pa.Table) -> Columns:
-    tree, reading = shared.value, _Reading(shared.value, block)
-    grams, in_trunk = reading.tokens.grams(tree.depth), reading.predict(mail, left_out=1)[0]
-    leaving, exits = tree.trunk.exits(grams)
-    order, shards = _shard_order(exits, tree.shards)
-    is_due = shards % waves == wave
-    sent = leaving[order[is_due]]
-    return packets(shards[is_due], grams=tree.packed(grams)[sent], in_trunk=in_trunk[sent])
+def _send_grams(shared: Broadcast[SuffixTree], wave: int, waves: int, parcel: pa.Table) -> Columns:
+    tree = shared.value
+    (reading,) = _readings(tree, parcel, waves, wave)
+    in_trunk, (exits, inside) = reading.predict(parcel["counts"], left_out=1)[0], reading.exits()
+    shards, leaving = tree.subtree_shards(reading.grams, exits), np.flatnonzero(~inside)
+    sent = leaving[np.argsort(shards[leaving], kind="stable")]
+    return packets(shards[sent], grams=tree.packed(reading.grams, sent), in_trunk=in_trunk[sent])
 
 
 def _grow(shared: Broadcast[SuffixTree], min_count: int, min_divergence: float, shard: pa.Table) -> Columns:
@@ -459,62 +589,56 @@ def _grow(shared: Broadcast[SuffixTree], min_count: int, min_divergence: float,
     }
 
 
-def _distinct_grams(tree: SuffixTree, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct grams of some tokens, and each token's place among them."""
-    grams, keys = tokens.grams(tree.depth), np.zeros(len(tokens.symbols), np.uint64)
-    for symbols in grams.T:
-        keys = lengthened(keys, symbols)
-    places, distinct = pd.factorize(keys)
-    examples = np.empty(len(distinct), np.int64)
-    examples[places] = np.arange(len(places))
-    return grams.take(examples, axis=0), places
-
-
-def _predictions(
-    blocks: Blocks, subtrees: DataFrame, shared: Broadcast[SuffixTree], turns: int, scratch: Scratch
-) -> DataFrame:
-    """Mail for each block, with what the subtrees predict for its grams."""
-    answer, replies = partial(_predict, shared), []
-    for turn in range(turns):
-        ask, due = partial(_ask_subtrees, shared, turn, turns), subtrees.where(F.col("shard") % turns == turn)
-        replies.append(scratch.table(_consult(blocks, ask, due, shared.value.shards, answer)))
-    return reduce(DataFrame.union, replies)
-
-
-def _ask_subtrees(shared: Broadcast[SuffixTree], turn: int, turns: int, block: pa.Table) -> Columns:
-    tree = shared.value
-    grams = _distinct_grams(tree, tree.alphabet.read(block))[0]
-    leaving, exits = tree.trunk.exits(grams)
-    order, shards = _shard_order(exits, tree.shards)
-    is_due = shards % turns == turn
-    return signed(block, packets(shards[is_due], keys=tree.packed(grams)[leaving[order[is_due]]]))
+def _ask_subtrees(shared: Broadcast[SuffixTree], wave: int, waves: int, parcel: pa.Table) -> Columns:
+    tree, tokens = shared.value, shared.value.alphabet.read(parcel)
+    (places,) = tree.places_by_wave(tokens, waves, wave)
+    reading = _Reading(tree, tokens, places)
+    (in_trunk, depths), (exits, inside) = reading.predict(parcel["counts"]), reading.exits()
+    # No subtree has a say on a gram that stays in the trunk, so these common ones are spread over the shards.
+    exits[inside] = places[inside]
+    shards = tree.subtree_shards(reading.grams, exits)
+    order, texts = np.argsort(shards, kind="stable"), owners(np.diff(np.searchsorted(places, tokens.offsets)))
+    figures = {"in_trunk": in_trunk, "depths": depths, "texts": texts.astype(np.uint32)}
+    figures = {name: values[order] for name, values in figures.items()}
+    return signed(parcel, packets(shards[order], grams=tree.packed(reading.grams, order), **figures))
 
 
 def _predict(shared: Broadcast[SuffixTree], asked: pa.Table, stored: pa.Table) -> Columns:
+    """Replies with what this shard's tokens add to the score of each text, and to the lengths of its contexts."""
     tree = shared.value
     types = {"kinds": tree.count_dtype, "symbols": tree.alphabet.dtype, "counts": tree.count_dtype}
     figures = {name: from_binaries(stored[name], dtype)[0].astype(np.int64) for name, dtype in types.items()}
     subtrees = Subtrees(from_binaries(stored["keys"], np.uint64)[0], **figures)
-    grams, offsets = tree.unpacked(asked["keys"])
-    answers = np.empty(len(grams), PREDICTION)
-    answers["own"], answers["shared"], answers["depth"] = subtrees.predict(grams, tree.alphabet.size)
-    return reply(asked, answers, offsets)
-
-
-def _scores(shared: Broadcast[SuffixTree], block: pa.Table, mail: pa.Table) -> Columns:
-    tree, reading, of_trunk = shared.value, _Reading(shared.value, block), mail["of_trunk"].to_numpy()
-    in_trunk, depths = reading.predict(mail.filter(of_trunk))
-    grams, places = _distinct_grams(tree, reading.tokens)
-    leaving, exits = tree.trunk.exits(grams)
-    below = np.zeros(len(grams), PREDICTION)
-    below["shared"] = 1
-    below[leaving] = _answers(exits, tree.shards, mail.filter(~of_trunk), PREDICTION)
-    starts, n_tokens = reading.tokens.offsets[:-1], np.diff(reading.tokens.offsets)
+    (grams, offsets), texts = tree.unpacked(asked["grams"]), from_binaries(asked["texts"], np.uint32)[0]
+    in_trunk, depths = from_binaries(asked["in_trunk"], np.float64)[0], from_binaries(asked["depths"], np.uint16)[0]
+    probabilities, depths = subtrees.predict(grams, in_trunk, depths, tree.alphabet.size)
+    starts = np.flatnonzero(run_heads(owners(np.diff(offsets)), texts))
+    sums = np.empty(len(starts), SUBTOTAL)
+    sums["text"], sums["depth"] = texts[starts], np.add.reduceat(depths, starts, dtype=np.uint32)
+    sums["score"] = np.add.reduceat(np.log10(probabilities), starts)
+    return reply(asked, sums, np.searchsorted(starts, offsets))
+
+
+def _totals(mail: pa.Table) -> np.ndarray:
+    """One subtotal for each text of a block, up to the last that the mail speaks of."""
+    parts = read_replies(mail, SUBTOTAL)
+    sums = np.empty(parts["text"].max() + 1, SUBTOTAL)
+    sums["text"] = np.arange(len(sums))
+    sums["score"], sums["depth"] = (np.bincount(parts["text"], parts[name]) for name in ("score", "depth"))
+    return sums
+
+
+def _merged_subtotals(mail: pa.Table) -> Columns:
+    """A block's mail as one reply, in the name of its first shard."""
+    sums = _totals(mail)
+    return reply(mail.select(["block", "shard"]).sort_by("shard")[:1], sums, np.array([0, len(sums)]))
+
+
+def _scores(train_tokens: int, parcel: pa.Table, mail: pa.Table) -> Columns:
+    figures, sums = {name: whole(parcel[name]).flatten() for name in TEXT_FIGURES}, _totals(mail)
     return {
-        **columns_of(block),
-        "n_tokens": n_tokens,
-        "train_tokens": np.full(len(n_tokens), tree.alphabet.tokens),
-        "score": np.add.reduceat(np.log10(below["own"][places] + below["shared"][places] * in_trunk), starts)
-        + block["within_symbols"].to_numpy(),
-        "mean_context_length": np.add.reduceat(np.maximum(depths, below["depth"][places]), starts) / n_tokens,
+        **figures,
+        "train_tokens": np.full(len(sums), train_tokens),
+        "score": sums["score"] + figures["within_symbols"].to_numpy(),
+        "mean_context_length": sums["depth"] / figures["n_tokens"].to_numpy(),
     }

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,8 @@ START, END, FIRST_WORD = 256, 257, 258
 ROOT = 0
 DISCOUNT = 0.8
 STRENGTH = 30.0
+# Common words have low numbers, so what is known of this many first symbols is kept in plain arrays.
+LOW_SYMBOLS = 2**16
 
 
 @dataclass(frozen=True)
@@ -32,9 +35,15 @@ class Tokens:
             before[self.offsets[:-1]] = START
             yield before
 
-    def grams(self, depth: int) -> np.ndarray:
-        """One row per token: its symbol, and then its history from the latest symbol back."""
-        return np.column_stack([self.symbols, *self.history(depth)])
+    def grams(self, depth: int, places: np.ndarray) -> np.ndarray:
+        """One row for each of some tokens: its symbol, and then its history from the latest symbol back."""
+        columns = np.empty((depth + 1, len(places)), self.symbols.dtype)
+        columns[0], outside = self.symbols[places], np.zeros(len(places), bool)
+        for distance, before in enumerate(columns[1:], start=1):
+            self.symbols.take(places - distance, mode="wrap", out=before)
+            outside |= before == END
+            before[outside] = START
+        return columns.T
 
 
 def lengthened(keys: np.ndarray, older: np.ndarray) -> np.ndarray:
@@ -83,24 +92,39 @@ class Trunk:
         retained[ROOT] = True
         return replace(self, retained=retained)
 
-    def levels(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length from 0 on, the tokens that follow a retained context of that length, and its node."""
-        places, keys = np.arange(len(tokens.symbols)), np.zeros(len(tokens.symbols), np.uint64)
-        yield places, np.full(len(places), ROOT)
-        for before in tokens.history(self.depths[self.retained].max()):
-            keys = lengthened(keys, before[places])
-            nodes = self.keys.get_indexer(keys)
-            found = np.flatnonzero((nodes >= 0) & self.retained[nodes])
-            places, keys = places[found], keys[found]
-            yield places, nodes[found]
+    @cached_property
+    def low_nodes(self) -> np.ndarray:
+        """The node whose context is just one of the ``LOW_SYMBOLS``, or -1."""
+        symbols = np.arange(LOW_SYMBOLS, dtype=np.uint64)
+        return self.keys.get_indexer(lengthened(np.zeros_like(symbols), symbols)).astype(np.int32)
+
+    @cached_property
+    def _first_nodes(self) -> np.ndarray | None:
+        """``low_nodes`` and one -1 for all higher symbols, unless one of those has a node."""
+        return np.append(self.low_nodes, -1) if (self.low_nodes >= 0).sum() == (self.depths == 1).sum() else None
+
+    def levels(self, grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length from 0 on, the grams whose context of that length is in the trunk, and its node."""
+        places, nodes, keys = np.arange(len(grams)), np.full(len(grams), ROOT), self.keys.to_numpy()
+        yield places, nodes
+        for length, before in enumerate(grams.T[1 : self.depths.max() + 1], start=1):
+            if length == 1 and self._first_nodes is not None:
+                nodes = self._first_nodes.take(before, mode="clip")
+            else:
+                nodes = self.keys.get_indexer(lengthened(keys[nodes], before[places]))
+            found = np.flatnonzero(nodes >= 0)
+            places, nodes = places[found], nodes[found]
+            yield places, nodes
 
-    def exits(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The grams whose history leads out of the trunk, and the key of the first context outside."""
-        inside, keys = np.arange(len(grams)), np.zeros(len(grams), np.uint64)
-        for before in grams.T[1:]:
-            keys[inside] = longer = lengthened(keys[inside], before[inside])
-            inside = inside[self.keys.get_indexer(longer) >= 0]
-        return np.delete(np.arange(len(grams)), inside), np.delete(keys, inside)
+    def exits(self, grams: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        """The key of each gram's first context beyond its ``levels``, and whether it has none and so stays inside."""
+        last, older, inside = np.full(len(grams), ROOT), grams[:, 1].copy(), np.zeros(len(grams), bool)
+        for beyond, (places, nodes) in enumerate(levels[1:], start=2):
+            if beyond < grams.shape[1]:
+                last[places], older[places] = nodes, grams[:, beyond][places]
+            else:
+                inside[places] = True
+        return lengthened(self.keys.to_numpy()[last], older), inside
 
 
 @dataclass(frozen=True)
@@ -112,21 +136,29 @@ class Subtrees:
     symbols: np.ndarray
     counts: np.ndarray
 
-    def predict(self, grams: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each gram's ``smoothing`` relative to the trunk, and the length of its longest context here, or 0."""
+    def predict(
+        self, grams: np.ndarray, in_trunk: np.ndarray, trunk_depths: np.ndarray, n_symbols: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each gram's probability after its longest retained context, and that one's length, given both in the trunk.
+
+        The suffixes of a retained context are retained too, so a gram goes on only as long as it finds one.
+        """
         contexts, entries = pd.Index(self.keys), pd.Index(owners(self.kinds) * n_symbols + self.symbols)
         totals, counts = np.diff(offsets_of(self.counts)[offsets_of(self.kinds)]), np.append(self.counts, 0)
-        own, shared, depths = np.zeros(len(grams)), np.ones(len(grams)), np.zeros(len(grams), np.int64)
-        keys, symbols = np.zeros(len(grams), np.uint64), grams[:, 0].astype(np.int64)
+        probabilities, depths = in_trunk.copy(), trunk_depths.copy()
+        places, keys = np.arange(len(grams)), np.zeros(len(grams), np.uint64)
         for depth, before in enumerate(grams.T[1:], start=1):
-            keys = lengthened(keys, before)
-            nodes = contexts.get_indexer(keys)
-            found = np.flatnonzero(nodes >= 0)
-            nodes = nodes[found]
-            seen = counts[entries.get_indexer(nodes * n_symbols + symbols[found])]
-            added, factor = smoothing(seen, totals[nodes], self.kinds[nodes])
-            own[found], shared[found], depths[found] = added + factor * own[found], factor * shared[found], depth
-        return own, shared, depths
+            keys = lengthened(keys, before[places])
+            due = np.flatnonzero(depths[places] < depth)
+            nodes = contexts.get_indexer(keys[due])
+            hits = np.flatnonzero(nodes >= 0)
+            found, nodes = places[due[hits]], nodes[hits]
+            seen = counts[entries.get_indexer(nodes * n_symbols + grams[:, 0][found].astype(np.int64))]
+            own, shared = smoothing(seen, totals[nodes], self.kinds[nodes])
+            probabilities[found], depths[found] = own + shared * probabilities[found], depth
+            going_on = np.flatnonzero(depths[places] >= depth)
+            places, keys = places[going_on], keys[going_on]
+        return probabilities, depths
 
 
 def grow_subtrees(

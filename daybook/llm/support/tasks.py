@@ -43,6 +43,18 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
+def map_rows(rows: DataFrame, work: Callable[[pa.Table], Columns], schema: StructType | str) -> DataFrame:
+    """Apply ``work`` to one row at a time, for rows that each pack megabytes."""
+    shaped = _prepare(rows.sparkSession, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(len(batch)):
+                yield from shaped(work(pa.Table.from_batches([batch.slice(at, 1)]))).to_batches()
+
+    return rows.mapInArrow(run, schema)
+
+
 def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], Columns], schema: StructType | str) -> DataFrame:
     """Apply ``work`` to all rows of each key. The caller chooses keys that bound the size of a group."""
     shaped = _prepare(rows.sparkSession, schema)

@@ -7,11 +7,12 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from daybook.llm import jobs, lm_scoring
-from daybook.llm.lm_scoring import fit_suffix_tree
-from daybook.llm.structures.suffix_tree import DISCOUNT, STRENGTH
+from daybook.llm.lm_scoring import SuffixTreeModel, fit_suffix_tree
+from daybook.llm.structures.suffix_tree import DISCOUNT, STRENGTH, Trunk, lengthened
 from daybook.sources.storage import Scratch, session_setting
 from tests.llm.corpora import frame, lowered, numbered, odd_texts, with_clashes, words
 
@@ -123,6 +124,45 @@ def test_scoring_shuffles_one_table_of_the_model_at_a_time(spark, monkeypatch):
     assert [names for names in read if names] == [["vocabulary"], ["transitions"], ["subtrees"]]
 
 
+def test_scoring_in_waves_shuffles_each_subtree_once(spark, monkeypatch):
+    def counting(asked, stored, *rest):
+        if "kinds" in stored.columns:
+            shuffled.append(stored.count())
+        return cogroups(asked, stored, *rest)
+
+    rng, cogroups, shuffled = random.Random(1), lm_scoring.map_cogroups, []
+    training = [second_order_text(rng) for _ in range(150)]
+    scored = numbered([*training[:20], *(second_order_text(rng) for _ in range(20)), ""])
+    monkeypatch.setattr(lm_scoring, "_wave_count", lambda tokens: lm_scoring.WAVES)
+    monkeypatch.setattr(lm_scoring, "map_cogroups", counting)
+    model, plain = fit_suffix_tree(frame(spark, numbered(training))), PlainTree(training, 4, 0.02)
+    scores = {row.doc_id: row.score for row in model.score(frame(spark, scored)).collect()}
+    assert scores == pytest.approx({doc_id: plain.score(text) for doc_id, text in scored})
+    assert max(shuffled) < sum(shuffled) == model.subtrees.count()
+
+
+def test_a_model_saved_without_strands_scores_the_same(spark, monkeypatch, tmp_path):
+    docs = frame(spark, numbered([second_order_text(random.Random(seed)) for seed in range(80)]))
+    with monkeypatch.context() as patched:
+        patched.setattr(lm_scoring, "WAVES", 1)
+        model = fit_suffix_tree(docs)
+    model.save(f"{tmp_path}/with")
+    for name in (*lm_scoring.TABLES, "summary", "trunk"):
+        table = spark.read.parquet(f"{tmp_path}/with/{name}")
+        table.drop("strand", "strands").write.parquet(f"{tmp_path}/without/{name}")
+    loaded = SuffixTreeModel.load(spark, f"{tmp_path}/without")
+    assert sorted(loaded.score(docs).collect()) == sorted(model.score(docs).collect())
+
+
+@pytest.mark.parametrize("common", [300, 2**16 - 1, 2**16 + 300])
+def test_the_trunk_finds_a_common_word_whatever_its_number(common):
+    root = np.zeros(1, np.uint64)
+    trunk = Trunk.of_candidates(lengthened(root, np.array([common], np.uint32)), root, np.array([1]))
+    grams = np.array([[7, latest] for latest in (300, 2**16 - 1, 2**16, 2**16 + 300)], np.uint32)
+    _, (places, nodes) = trunk.levels(grams)
+    assert grams[places, 1].tolist() == [common] and nodes.tolist() == [1]
+
+
 def test_a_context_shares_out_exactly_all_probability():
     plain = PlainTree([second_order_text(random.Random(seed)) for seed in range(30)], 2, 0.0)
     assert sum(plain.probability(("a", "b"), symbol) for symbol in plain.weights) == pytest.approx(1)
