@@ -5,9 +5,12 @@ It stays in sharded tables, which blocks of texts consult. Only the trunk is bro
 too common for one task, whose next-symbol counts are spread over all shards. Each subtree below the trunk lies
 whole in one shard. Where the trunk ends decides who works on a context, and never what becomes of it.
 
+Texts are split into words once, where they are read. A block of them is stored as one row, a parcel, which numbers
+its distinct words and is later joined by their symbols and counts, and by the counts that it needs of the trunk.
+In fitting, a shard answers the blocks in the same pass in which it sums their counts.
+
 Grams outweigh their texts several times, so they are shuffled in waves, each released before the next. A wave
-takes the tokens that follow certain symbols, and so needs only its own shards. An encoded block is stored as
-one row, a parcel, together with the counts that it needs of the trunk. A wave reads that without a shuffle.
+takes the tokens that follow certain symbols, and so needs only its own shards. It reads parcels without a shuffle.
 """
 
 from __future__ import annotations
@@ -20,8 +23,9 @@ from functools import cached_property, partial, reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm.structures.suffix_tree import (
@@ -38,19 +42,23 @@ from daybook.llm.structures.suffix_tree import (
     smoothing,
 )
 from daybook.llm.support.arrays import (
+    as_records,
     from_binaries,
+    from_halves,
     offsets_of,
     owners,
     run_heads,
+    runs,
     scramble,
-    sum_by_key,
+    take_rows,
     to_binaries,
+    to_halves,
     to_lists,
     whole,
 )
-from daybook.llm.support.blocks import KEYS_PER_SHARD, REPLY, Blocks, packets, read_replies, reply, signed
-from daybook.llm.support.frames import share_count, shuffle_partitions, text_or_empty
-from daybook.llm.support.tasks import Columns, columns_of, extended, map_batches, map_cogroups, map_groups, map_rows
+from daybook.llm.support.blocks import BYTES_PER_WORD, KEYS_PER_SHARD, packets, read_replies, reply, signed
+from daybook.llm.support.frames import share_count, text_or_empty
+from daybook.llm.support.tasks import ROW_BYTES, Columns, columns_of, map_batches, map_cogroups, map_groups, map_rows
 from daybook.llm.support.words import Words
 from daybook.sources.storage import Scratch, session_setting
 
@@ -61,11 +69,17 @@ TOKENS_PER_SHARD = KEYS_PER_SHARD // 2
 # Subtrees are stored in rows of about so many next symbols.
 SYMBOLS_PER_ROW = 512
 # The most waves in which grams are shuffled.
-WAVES = 6
+WAVES = 4
 # Parcels are shuffled to their counts in this many turns, each released before the next.
 TURNS = 2
 # Spark reads thousands of a file's rows at once, so a file may hold only a few parcels.
 PARCELS_PER_FILE = 4
+# Packed values gain nothing from dictionaries or statistics, and little from slower compression.
+PACKED = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.compression.codec.zstd.level": "1",
+}
 
 TABLES = ("vocabulary", "transitions", "subtrees")
 NODE_FIGURES = ("parents", "depths", "retained", "totals", "kinds")
@@ -73,11 +87,13 @@ TEXT_FIGURES = ("doc_id", "n_tokens", "n_known", "base_score", "within_symbols")
 SUBTOTAL = np.dtype([("score", "f8"), ("text", "u4"), ("depth", "u4")])
 
 COUNTED = "shard int, keys binary, counts binary"
-ASKED = "block int, shard int, keys binary"
-ENCODED = """block int, text binary, doc_id array<long>, n_tokens array<long>, n_known array<long>,
-             base_score array<double>, within_symbols array<double>"""
-GRAMS = "shard int, grams binary, in_trunk binary"
-ASKED_GRAMS = f"block int, {GRAMS}, depths binary, texts binary"
+REPLY = "block long, shard int, answers binary"
+ASKED_ENTRIES = "block long, shard int, keys binary, latest binary"
+ENCODED = "block long, text binary, word_symbols binary, word_counts binary"
+FIGURES = """doc_id array<long>, n_tokens array<long>, n_known array<long>, base_score array<double>,
+             within_symbols array<double>"""
+GRAMS = "shard int, low binary, high binary, in_trunk binary"
+ASKED_GRAMS = f"block long, {GRAMS}, depths binary, texts binary, lengths binary"
 SUBTREES = "shard int, keys binary, kinds binary, symbols binary, counts binary, bearing array<long>"
 SCORES = """doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double,
             mean_context_length double"""
@@ -102,10 +118,10 @@ class Alphabet:
         """The smoothed counts of some symbols, given the counts of those that are words."""
         return np.where(symbols < FIRST_WORD, np.take(self.weights, symbols, mode="clip"), counts + PSEUDO_COUNT)
 
-    def read(self, encoded: pa.Table) -> Tokens:
-        """The tokens of texts that are spelled in symbols."""
-        symbols = from_binaries(encoded["text"], self.dtype)[0]
-        return Tokens(symbols, np.append(0, np.flatnonzero(symbols == END) + 1))
+    @property
+    def count_dtype(self) -> np.dtype:
+        """The narrowest type that holds every count."""
+        return np.min_scalar_type(self.tokens)
 
 
 @dataclass(frozen=True)
@@ -140,11 +156,9 @@ class SuffixTree:
         spark.createDataFrame(summary).write.parquet(f"{folder}/summary")
         spark.createDataFrame(pa.table(nodes)).write.parquet(f"{folder}/trunk")
 
-    def places_by_wave(self, tokens: Tokens, waves: int, *wanted: int) -> list[np.ndarray]:
-        """The tokens of each ``wanted`` wave."""
-        (latest,) = replace(tokens, symbols=tokens.symbols.astype(np.uint16)).history(1)
-        due = (self._layout[0] % waves).take(latest)
-        return [np.flatnonzero(due == wave) for wave in wanted]
+    def waves_after(self, symbols: np.ndarray, waves: int) -> np.ndarray:
+        """The wave of the tokens that follow each of some symbols."""
+        return (self._layout[0] % waves).take(symbols.astype(np.uint16))
 
     def subtree_shards(self, grams: np.ndarray, exits: np.ndarray) -> np.ndarray:
         """The shard for each gram, given the context by which it leaves the trunk."""
@@ -167,20 +181,21 @@ class SuffixTree:
             loads[strand_of[symbol]] += total
         return strand_of, np.ceil(loads / loads.sum() * self.shards).astype(np.uint64)
 
-    def packed(self, grams: np.ndarray, order: np.ndarray) -> np.ndarray:
-        """Some grams in a given order, each as one value."""
-        rows = np.column_stack([symbols.take(order) for symbols in grams.T])
-        return rows.view(f"V{grams.itemsize * (self.depth + 1)}").ravel()
+    def packed(self, grams: np.ndarray, order: np.ndarray) -> dict[str, np.ndarray]:
+        """Some grams in a given order, each as one value of its symbols' low halves and one of their high ones."""
+        rows = take_rows(grams, order)
+        return {"low": as_records(rows.astype(np.uint16)), "high": as_records((rows >> 16).astype(self._high_dtype))}
 
-    def unpacked(self, column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-        """The grams of some packets, and the packets' offsets."""
-        symbols, offsets = from_binaries(column, self.alphabet.dtype)
-        return symbols.reshape(-1, self.depth + 1), offsets // (self.depth + 1)
+    def unpacked(self, rows: pa.Table) -> np.ndarray:
+        """The grams of some packets."""
+        symbols = from_binaries(rows["high"], self._high_dtype)[0].astype(self.alphabet.dtype)
+        symbols <<= 16
+        symbols |= from_binaries(rows["low"], np.uint16)[0]
+        return symbols.reshape(-1, self.depth + 1)
 
     @property
-    def count_dtype(self) -> np.dtype:
-        """The narrowest type that holds every count."""
-        return np.min_scalar_type(self.alphabet.tokens)
+    def _high_dtype(self) -> np.dtype:
+        return np.min_scalar_type(self.alphabet.size >> 16)
 
 
 @dataclass(frozen=True)
@@ -222,14 +237,10 @@ class SuffixTreeModel:
         has just its end mark. Other columns are ignored, and an empty table gives an empty result.
         """
         spark = docs.sparkSession
-        tree = spark.sparkContext.broadcast(self.tree)
-        with Scratch(spark, "suffix-tree") as scratch:
-            with Scratch(spark, "suffix-tree") as early:
-                encoded, words = _encoded(docs.select("doc_id", "text"), self.vocabulary, self.tree.alphabet)
-                parcels, waves = _stored_parcels([encoded], words, early), min(_wave_count(words), self.tree.strands)
-                # Storing the replies releases the questions and the shuffled table before the next is consulted.
-                mail = early.table(_trunk_counts(parcels, words, self.transitions, tree, waves))
-                parcels = _stored_parcels(_with_counts(parcels, mail, self.tree.count_dtype, waves), words, scratch)
+        tree, words = spark.sparkContext.broadcast(self.tree), _measured(docs)[1] // BYTES_PER_WORD
+        waves = min(_wave_count(words), self.tree.strands)
+        with Scratch(spark, "suffix-tree", PACKED) as scratch:
+            parcels = _parcels_to_score(docs, words, self, tree, waves, scratch)
             subtotals = []
             for wave in range(waves):
                 asked = map_rows(_for_wave(parcels, wave), partial(_ask_subtrees, tree, wave, waves), ASKED_GRAMS)
@@ -255,23 +266,17 @@ def fit_suffix_tree(
 
     A null text counts as empty, and a repeated row counts again. An empty table gives a model that knows no word.
     """
-    spark, identity = docs.sparkSession, F.xxhash64(*(name for name in ("doc_id", "text") if name in docs.columns))
-    texts = docs.select(identity.alias("doc_id"), text_or_empty().alias("text"))
-    with Scratch(spark, "suffix-tree") as scratch:
-        vocabulary = scratch.result(_vocabulary(texts.select("text"), min_count))
-        alphabet = _alphabet(vocabulary, texts.count())
-        shards, waves = share_count(spark, alphabet.tokens, TOKENS_PER_SHARD), _wave_count(alphabet.tokens)
-        with Scratch(spark, "suffix-tree") as early:
-            encoded, words = _encoded(texts, vocabulary, alphabet)
-            parcels = _stored_parcels([encoded.select("block", "text")], words, early)
+    spark = docs.sparkSession
+    with Scratch(spark, "suffix-tree", PACKED) as scratch:
+        with Scratch(spark, "suffix-tree", PACKED) as early:
+            vocabulary, alphabet, parcels = _learn_words(docs, min_count, early)
+            shards, waves = share_count(spark, alphabet.tokens, TOKENS_PER_SHARD), _wave_count(alphabet.tokens)
             tree = SuffixTree(alphabet, _trunk(parcels, alphabet, max_depth, shards), max_depth, shards, WAVES)
-
-            counted = map_rows(parcels, partial(_count_entries, spark.sparkContext.broadcast(tree)), COUNTED)
-            transitions = scratch.result(map_groups(counted, "shard", _sum_entries, "entry long, count long"))
+            transitions, mail = _learn_transitions(parcels, spark.sparkContext.broadcast(tree), early)
             tree = _with_totals(tree, transitions)
             shared = spark.sparkContext.broadcast(tree)
-            mail = early.table(_trunk_counts(parcels, words, transitions, shared, waves))
-            parcels = _stored_parcels(_with_counts(parcels, mail, tree.count_dtype, waves), words, scratch)
+            turns = _in_turns(parcels, mail, partial(_enclose, shared, waves), ENCODED, waves)
+            parcels = _stored_parcels(turns, alphabet.tokens, scratch)
 
         grow, grown = partial(_grow, shared, min_count, min_divergence), []
         for wave in range(waves):
@@ -281,7 +286,7 @@ def fit_suffix_tree(
             grown.append(scratch.result(map_groups(grams, "shard", grow, SUBTREES)).withColumn("strand", strand))
         subtrees = reduce(DataFrame.union, grown)
         totals = tree.trunk.totals
-        passing = (totals >= min_count) & (_trunk_gains(parcels, shared, waves) >= min_divergence * totals)
+        passing = (totals >= min_count) & (_trunk_gains(vocabulary, transitions, shared) >= min_divergence * totals)
         passing[subtrees.select(F.explode("bearing")).distinct().toArrow()[0].to_numpy()] = True
         tree = replace(tree, trunk=tree.trunk.pruned(passing))
         return SuffixTreeModel(tree, vocabulary, transitions, subtrees.drop("bearing"))
@@ -309,7 +314,7 @@ def _consult(
 ) -> DataFrame:
     """The shards' replies to the blocks. Where the ``words`` far outweigh the model, copies of a shard share them."""
     copies = max(math.ceil(words / (n_shards * KEYS_PER_SHARD)), 1)
-    asked = asked.withColumn("desk", F.col("shard") * copies + F.col("block") % copies)
+    asked = asked.withColumn("desk", F.col("shard") * copies + F.pmod(F.hash("block"), F.lit(copies)))
     desks = F.sequence(F.col("shard") * copies, (F.col("shard") + 1) * copies - 1)
     return map_cogroups(asked, stored.withColumn("desk", F.explode(desks)), "desk", answer, schema)
 
@@ -327,21 +332,87 @@ def _look_up(dtype: np.typing.DTypeLike, asked: pa.Table, stored: pa.Table) -> C
     return reply(asked, np.append(counts, np.zeros(1, dtype))[pd.Index(known).get_indexer(keys)], offsets)
 
 
-def _word_counts(batch: pa.Table) -> Columns:
-    words = Words(batch["text"], lower=True)
-    return {"word": words.vocabulary, "count": np.bincount(words.ids)}
+def _measured(docs: DataFrame) -> tuple[int, int]:
+    """The number of rows, and the bytes that they are taken to weigh."""
+    rows, size = docs.agg(F.count("*"), F.sum(F.octet_length(F.col("text").cast("string")))).first()
+    return rows, (size or 0) + rows * ROW_BYTES
+
+
+def _numbered(words: Words, n_shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's tokens as numbers, and for each number one place of its word and the word's shard.
+
+    Numbers ascend with the shards, and so with their replies. The one after the last word's closes each text.
+    """
+    codes, hashes = pd.factorize(words.hashes, size_hint=len(words.hashes) // 4 + 1)
+    order, shards = _shard_order(hashes, n_shards)
+    numbers, places = np.empty((2, len(hashes)), np.uint32)
+    numbers[order], places[codes] = np.arange(len(hashes)), np.arange(len(codes), dtype=np.uint32)
+    return np.insert(numbers[codes], words.offsets[1:], len(hashes)), places[order].astype(np.int64), shards
+
+
+def _as_binary(values: np.ndarray) -> pa.Array:
+    return to_binaries(values, np.array([0, len(values)]))
 
 
-def _vocabulary(texts: DataFrame, min_count: int) -> DataFrame:
-    """Each word's count and symbol. The partitions take turns at the numbers, commonest words first."""
-    parts = shuffle_partitions(texts.sparkSession)
-    words = map_batches(texts, _word_counts, "word string, count long")
-    words = words.groupBy("word").agg(F.sum("count").alias("count"))
-    part = F.pmod(F.xxhash64("word"), F.lit(parts))
-    rank = F.row_number().over(Window.partitionBy(part).orderBy(F.desc("count"), "word")).cast("long") - 1
-    last_byte = F.conv(F.hex(F.substring(F.col("word").cast("binary"), -1, 1)), 16, 10).cast("long")
-    symbol = F.when(F.col("count") >= min_count, FIRST_WORD + rank * parts + part).otherwise(last_byte)
-    return words.withColumn("symbol", symbol)
+def _as_lists(columns: Columns) -> Columns:
+    return {name: to_lists(values, np.array([0, len(values)])) for name, values in columns.items()}
+
+
+def _stacked(*parts: Columns) -> Columns:
+    """Rows of several kinds as one table, each null in the columns of the others."""
+    return columns_of(pa.concat_tables(map(pa.table, parts), promote_options="default"))
+
+
+def _blocks(texts: DataFrame, split: Callable, schema: str, words: int, scratch: Scratch) -> DataFrame:
+    """One parcel for each batch of texts as they are read. Storing them fixes each block's number and rows."""
+    parcels = map_batches(texts, split, f"text binary, shard array<int>, {schema}")
+    return _stored_parcels([parcels.withColumn("block", F.monotonically_increasing_id())], words, scratch)
+
+
+def _learn_words(docs: DataFrame, min_count: int, scratch: Scratch) -> tuple[DataFrame, Alphabet, DataFrame]:
+    """Each word's count and symbol, their summary, and the encoded parcels.
+
+    The shards take turns at the numbers of the symbols, commonest words first.
+    """
+    spark, (n_texts, size) = docs.sparkSession, _measured(docs)
+    n_words, number = size // BYTES_PER_WORD, np.promote_types(np.uint32, np.min_scalar_type(size))
+    shards, fact = share_count(spark, n_words, KEYS_PER_SHARD), np.dtype([("count", number), ("symbol", number)])
+
+    def split(batch: pa.Table) -> Columns:
+        words = Words(batch["text"], lower=True)
+        text, places, due = _numbered(words, shards)
+        asked = packets(due, counts=np.bincount(text)[:-1].astype(np.uint32))
+        offsets = np.append(np.searchsorted(due, asked["shard"]), len(due))
+        asked["words"] = pc.binary_join(to_lists(words.spelled(places), offsets), " ")
+        return {"text": _as_binary(to_halves(text)), **_as_lists(asked)}
+
+    def count(asked: pa.Table) -> Columns:
+        words = Words(asked["words"])
+        counts = np.bincount(words.ids, from_binaries(asked["counts"], np.uint32)[0]).astype(np.int64)
+        known = {"word": words.vocabulary, "count": counts}
+        order = pc.sort_indices(pa.table(known), [("count", "descending"), ("word", "ascending")]).to_numpy()
+        spelling, bounds = from_binaries(words.vocabulary, np.uint8)
+        symbols, common = spelling[bounds[1:] - 1].astype(np.int64), order[: (counts >= min_count).sum()]
+        symbols[common] = FIRST_WORD + np.arange(len(common)) * shards + asked["shard"][0].as_py()
+        facts = np.empty(len(counts), fact)
+        facts["count"], facts["symbol"] = counts, symbols
+        return _stacked({**known, "symbol": symbols}, reply(asked, facts.take(words.ids), words.offsets))
+
+    with Scratch(spark, "suffix-tree", PACKED) as early:
+        texts = docs.select(text_or_empty().alias("text"))
+        blocks = _blocks(texts, split, "words array<string>, counts array<binary>", n_words, early)
+        asked = blocks.select("block", F.inline(F.arrays_zip("shard", "words", "counts")))
+        counted = early.table(map_groups(asked, "shard", count, f"word string, count long, symbol long, {REPLY}"))
+        vocabulary, mail = _parted(counted, scratch, "word", "count", "symbol")
+        alphabet = _alphabet(vocabulary, n_texts)
+        encoded = map_cogroups(blocks.select("block", "text"), mail, "block", partial(_encode, alphabet, fact), ENCODED)
+        return vocabulary, alphabet, _stored_parcels([encoded], n_words, scratch)
+
+
+def _parted(counted: DataFrame, scratch: Scratch, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """What the shards gave, as a lasting table of the model with some ``columns`` and as mail for the blocks."""
+    is_mail = F.col("block").isNotNull()
+    return scratch.result(counted.where(~is_mail).select(*columns)), counted.where(is_mail).drop(*columns)
 
 
 def _alphabet(vocabulary: DataFrame, n_texts: int) -> Alphabet:
@@ -356,47 +427,100 @@ def _alphabet(vocabulary: DataFrame, n_texts: int) -> Alphabet:
     return Alphabet(size, int(counts.sum()), distinct, float(weights.sum()), weights[:FIRST_WORD].tolist())
 
 
-def _encoded(docs: DataFrame, vocabulary: DataFrame, alphabet: Alphabet) -> tuple[DataFrame, int]:
-    """Parcels of texts spelled in symbols, with the figures that need the words, and about how many words they hold.
+def _encode(alphabet: Alphabet, fact: np.dtype, block: pa.Table, mail: pa.Table) -> Columns:
+    """A parcel with the symbol and the count that each of its numbers stands for."""
+    facts = read_replies(mail, fact)
+    facts = np.append(facts, np.array((round(alphabet.weights[END] - PSEUDO_COUNT), END), fact))
+    if (unseen := np.flatnonzero(facts["count"][:-1] == 0)).size:
+        facts["symbol"][unseen] = from_binaries(block["last_bytes"], np.uint8)[0][unseen]
+    return {
+        "block": block["block"],
+        "text": block["text"],
+        "word_symbols": _as_binary(facts["symbol"].astype(alphabet.dtype)),
+        "word_counts": _as_binary(facts["count"].astype(alphabet.count_dtype)),
+    }
+
+
+class _Parcel:
+    """An encoded block. ``text`` has a number for each token, and the other arrays have a value for each number."""
+
+    def __init__(self, alphabet: Alphabet, row: pa.Table | Columns) -> None:
+        self.text = from_halves(from_binaries(row["text"], np.uint8)[0])
+        self.symbols = from_binaries(row["word_symbols"], alphabet.dtype)[0]
+        self.counts = from_binaries(row["word_counts"], alphabet.count_dtype)[0]
+        self.weights = alphabet.weights_of(self.symbols, self.counts)
+        # To the token after it, the end of a text is the start of the next.
+        self.as_latest = np.where(self.symbols == END, START, self.symbols)
+
+    @cached_property
+    def tokens(self) -> Tokens:
+        """The texts, spelled in symbols."""
+        symbols = self.symbols.take(self.text)
+        return Tokens(symbols, np.append(0, np.flatnonzero(symbols == END) + 1))
+
+    def places_after(self, chosen: np.ndarray) -> np.ndarray:
+        """The tokens that follow one of the chosen numbers."""
+        return np.flatnonzero(np.roll(chosen.take(self.text), 1))
+
+
+def _parcels_to_score(
+    docs: DataFrame, n_words: int, model: SuffixTreeModel, shared: Broadcast[SuffixTree], waves: int, scratch: Scratch
+) -> DataFrame:
+    """Encoded parcels of texts, with the trunk's counts and the figures that need only the words.
 
     ``within_symbols`` is the log10 probability of a text's words, given their symbols.
     """
-    blocks, fact = Blocks.deal(docs), np.dtype([("count", np.int64), ("symbol", alphabet.dtype)])
-    shards = share_count(docs.sparkSession, alphabet.distinct + blocks.estimated_words, KEYS_PER_SHARD)
+    spark, alphabet = docs.sparkSession, model.tree.alphabet
+    shards = share_count(spark, alphabet.distinct + n_words, KEYS_PER_SHARD)
+    fact = np.dtype([("count", alphabet.count_dtype), ("symbol", alphabet.dtype)])
 
     def pack(batch: pa.Table) -> Columns:
         facts = np.empty(len(batch), fact)
         facts["count"], facts["symbol"] = batch["count"].to_numpy(), batch["symbol"].to_numpy()
         return _sharded(Words(batch["word"]).hashes, shards, counts=facts)
 
-    def ask(block: pa.Table) -> Columns:
-        return signed(block, _sharded(pd.unique(Words(block["text"], lower=True).hashes), shards))
+    def split(batch: pa.Table) -> Columns:
+        words = Words(batch["text"], lower=True)
+        text, places, due = _numbered(words, shards)
+        lists = _as_lists({**packets(due, keys=words.hashes[places]), "doc_id": whole(batch["doc_id"])})
+        return {"text": _as_binary(to_halves(text)), "last_bytes": _as_binary(words.last_bytes[places]), **lists}
+
+    def ask(block: pa.Table, mail: pa.Table) -> Columns:
+        return _ask_trunk(shared, _encode(alphabet, fact, block, mail))
 
     def encode(block: pa.Table, mail: pa.Table) -> Columns:
-        words = Words(block["text"], lower=True)
-        places, hashes = pd.factorize(words.hashes)
-        facts, last_bytes = _answers(hashes, shards, read_replies(mail, fact)), np.empty(len(hashes), np.uint8)
-        last_bytes[places] = words.last_bytes
-        symbols = np.insert(np.where(facts["count"] > 0, facts["symbol"], last_bytes), len(hashes), END)
-        counts = np.append(facts["count"], round(alphabet.weights[END] - PSEUDO_COUNT))
-        tokens, offsets = np.insert(places, words.offsets[1:], len(hashes)), offsets_of(words.counts + 1)
-        smoothed, total = counts + PSEUDO_COUNT, alphabet.tokens + PSEUDO_COUNT * (alphabet.distinct + 1)
+        parcel = _Parcel(alphabet, row := _encode(alphabet, fact, block, mail.filter(mail["latest"].is_null())))
+        row |= _counts_by_wave(shared.value, waves, mail.filter(mail["latest"].is_valid()))
+        smoothed, total = parcel.counts + PSEUDO_COUNT, alphabet.tokens + PSEUDO_COUNT * (alphabet.distinct + 1)
         terms = {
-            "n_known": np.sign(counts),
+            "n_known": parcel.counts > 0,
             "base_score": np.log10(smoothed / total),
-            "within_symbols": np.log10(smoothed / alphabet.weights_of(symbols, counts)),
+            "within_symbols": np.log10(smoothed / parcel.weights),
         }
-        figures = {name: np.add.reduceat(term[tokens], offsets[:-1]) for name, term in terms.items()}
-        figures |= {"doc_id": whole(block["doc_id"]), "n_tokens": words.counts + 1}
-        return {
-            "block": block["block"][:1],
-            "text": to_binaries(symbols[tokens], offsets[[0, -1]]),
-            **{name: to_lists(values, np.array([0, len(block)])) for name, values in figures.items()},
-        }
-
-    stored = map_batches(vocabulary, pack, COUNTED, sized_by="word")
-    mail = _consult(blocks.map(ask, ASKED), blocks.estimated_words, stored, shards, partial(_look_up, fact))
-    return blocks.meet(mail, encode, ENCODED), blocks.estimated_words
+        offsets = parcel.tokens.offsets
+        figures = {name: np.add.reduceat(term.take(parcel.text), offsets[:-1]) for name, term in terms.items()}
+        return {**row, "doc_id": block["doc_id"], **_as_lists({**figures, "n_tokens": np.diff(offsets)})}
+
+    with Scratch(spark, "suffix-tree", PACKED) as early:
+        texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
+        blocks = _blocks(texts, split, "keys array<binary>, last_bytes binary, doc_id array<long>", n_words, early)
+        asked = blocks.select("block", F.inline(F.arrays_zip("shard", "keys")))
+        blocks, stored = blocks.drop("shard", "keys"), map_batches(model.vocabulary, pack, COUNTED, sized_by="word")
+        # Storing the replies releases the questions and the shuffled table before the next is consulted.
+        facts = early.table(_consult(asked, n_words, stored, shards, partial(_look_up, fact)))
+        asked = map_cogroups(blocks.drop("doc_id"), facts, "block", ask, ASKED_ENTRIES)
+        counts = early.table(_trunk_counts(asked, n_words, model))
+        mail = counts.unionByName(facts, allowMissingColumns=True)
+        turns = _in_turns(blocks, mail, encode, f"{ENCODED}, {FIGURES}", waves)
+        return _stored_parcels(turns, n_words, scratch)
+
+
+def _in_turns(parcels: DataFrame, mail: DataFrame, work: Callable, schema: str, waves: int) -> Iterator[DataFrame]:
+    """For each turn, what ``work`` makes of its parcels and their mail: the ``schema``, and counts for each wave."""
+    turns, schema = min(waves, TURNS), schema + "".join(f", counts_{wave} binary" for wave in range(waves))
+    for turn in range(turns):
+        due = (rows.where(F.pmod(F.xxhash64("block"), F.lit(turns)) == turn) for rows in (parcels, mail))
+        yield map_cogroups(*due, "block", work, schema)
 
 
 def _stored_parcels(turns: Iterable[DataFrame], words: int, scratch: Scratch) -> DataFrame:
@@ -412,26 +536,28 @@ def _stored_parcels(turns: Iterable[DataFrame], words: int, scratch: Scratch) ->
 def _trunk(encoded: DataFrame, alphabet: Alphabet, depth: int, shards: int) -> Trunk:
     """A tree that holds every context with half a shard's tokens, and none with less than a quarter.
 
-    A batch reports only the contexts that reach the lower share within it. What goes unreported of a context
+    A block reports only the contexts that reach the lower share within it. What goes unreported of a context
     thus stays below that share, and the reported rest of a common one is above it.
     """
     share = 1 / (4 * shards)
 
-    def common_here(batch: pa.Table) -> Columns:
-        tokens = alphabet.read(batch)
-        places, parents, levels = np.arange(len(tokens.symbols)), np.zeros(len(tokens.symbols), np.int64), []
-        for length, before in enumerate(tokens.history(depth), start=1):
+    def common_here(row: pa.Table) -> Columns:
+        parcel = _Parcel(alphabet, row)
+        # No context is more common than its latest symbol.
+        grams = parcel.tokens.grams(depth, parcel.places_after(parcel.weights >= share * alphabet.tokens))
+        places, parents, levels = np.arange(len(grams)), np.zeros(len(grams), np.int64), []
+        for length, before in enumerate(grams.T[1:], start=1):
             keys = lengthened(parents.view(np.uint64), before[places]).view(np.int64)
             codes, distinct = pd.factorize(keys, size_hint=len(keys) // 8 + 1)
             counts, own_parents = np.bincount(codes), np.empty_like(distinct)
             own_parents[codes] = parents
-            common = counts >= share * len(tokens.symbols)
+            common = counts >= share * len(parcel.text)
             levels.append(np.array([distinct, own_parents, np.full(len(counts), length), counts])[:, common])
             going_on = np.flatnonzero(common[codes])
             places, parents = places[going_on], keys[going_on]
         return dict(zip(("key", "parent", "depth", "count"), np.concatenate(levels, axis=1)))
 
-    reported = map_batches(encoded, common_here, "key long, parent long, depth long, count long")
+    reported = map_rows(encoded, common_here, "key long, parent long, depth long, count long")
     summed = reported.groupBy("key", "parent", "depth").agg(F.sum("count").alias("count"))
     found = summed.where(F.col("count") >= share * alphabet.tokens).toArrow().sort_by("key")
     keys, parents = (found[name].to_numpy().view(np.uint64) for name in ("key", "parent"))
@@ -439,58 +565,72 @@ def _trunk(encoded: DataFrame, alphabet: Alphabet, depth: int, shards: int) -> T
 
 
 class _Reading:
-    """Some tokens on their way down the trunk, and the distinct entries whose counts they need."""
+    """Some tokens on their way down the trunk, and the distinct entries below the root whose counts they need."""
 
-    def __init__(self, tree: SuffixTree, tokens: Tokens, places: np.ndarray) -> None:
-        self._tree, self.grams = tree, tokens.grams(tree.depth, places)
-        self._path, symbols = list(tree.trunk.levels(self.grams)), self.grams[:, 0].astype(np.int64)
-        self._levels, entries = self._path[:1], [symbols]
+    def __init__(self, tree: SuffixTree, parcel: _Parcel, places: np.ndarray) -> None:
+        self._tree, self.parcel, self.places = tree, parcel, places
+        self.grams = parcel.tokens.grams(tree.depth, places)
+        self._path, self._levels, entries = list(tree.trunk.levels(self.grams)), [], [np.empty(0, np.int64)]
         for found, nodes in self._path[1:]:
             if not (retained := tree.trunk.retained[nodes]).all():
                 found, nodes = found[retained], nodes[retained]
             self._levels.append((found, nodes))
-            entries.append(nodes * tree.alphabet.size + symbols[found])
+            entries.append(nodes * tree.alphabet.size + self.grams[:, 0][found].astype(np.int64))
         self.codes, self.entries = pd.factorize(np.concatenate(entries).view(np.uint64))
 
+    @classmethod
+    def of_wave(cls, tree: SuffixTree, row: pa.Table, wave: int, waves: int) -> _Reading:
+        """A parcel's tokens of one wave."""
+        parcel = _Parcel(tree.alphabet, row)
+        return cls(tree, parcel, parcel.places_after(tree.waves_after(parcel.as_latest, waves) == wave))
+
     def exits(self) -> tuple[np.ndarray, np.ndarray]:
         """The context by which each token leaves the trunk, and whether it stays inside instead."""
         return self._tree.trunk.exits(self.grams, self._path)
 
-    def descend(
-        self, replies: pa.Array | pa.ChunkedArray, left_out: int = 0
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each level: its tokens, their nodes, and the factor by which the level changes their probability."""
-        tree, trunk, symbols = self._tree, self._tree.trunk, self.grams[:, 0]
-        answers = _answers(self.entries, tree.shards, from_binaries(replies, tree.count_dtype)[0])
-        answers = answers.astype(np.int64)[self.codes]
-        at_root, *below = np.split(answers, np.cumsum([len(places) for places, _ in self._levels]))
-        probabilities = tree.alphabet.weights_of(symbols, at_root) / tree.alphabet.total_weight
-        yield *self._levels[0], probabilities.copy()
-        for (places, nodes), counts in zip(self._levels[1:], below):
-            own, shared = smoothing(counts, trunk.totals[nodes], trunk.kinds[nodes], left_out)
-            factors = own / probabilities[places] + shared
-            probabilities[places] *= factors
-            yield places, nodes, factors
+    def latest(self) -> np.ndarray:
+        """The low bits of each entry's latest symbol. The wave that they decide finds its entries in the same order."""
+        latest = np.empty(len(self.entries), np.uint16)
+        if self._levels:
+            latest[self.codes] = np.concatenate([self.grams[:, 1][found] for found, _ in self._levels])
+        return latest
 
     def predict(self, replies: pa.ChunkedArray, left_out: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """Each token's probability after its longest retained context in the trunk, and that context's length."""
-        probabilities, depths = np.ones(len(self.grams)), np.zeros(len(self.grams), np.uint16)
-        for depth, (places, _, factors) in enumerate(self.descend(replies, left_out)):
-            probabilities[places] *= factors
-            depths[places] = depth
+        alphabet, trunk = self._tree.alphabet, self._tree.trunk
+        answers = _answers(self.entries, self._tree.shards, from_binaries(replies, alphabet.count_dtype)[0])
+        by_level = np.split(answers.astype(np.int64)[self.codes], np.cumsum([len(found) for found, _ in self._levels]))
+        probabilities = self.parcel.weights.take(self.parcel.text.take(self.places)) / alphabet.total_weight
+        depths = np.zeros(len(self.grams), np.min_scalar_type(self._tree.depth))
+        for depth, ((found, nodes), counts) in enumerate(zip(self._levels, by_level), start=1):
+            own, shared = smoothing(counts, trunk.totals[nodes], trunk.kinds[nodes], left_out)
+            probabilities[found], depths[found] = own + shared * probabilities[found], depth
         return probabilities, depths
 
 
-def _count_entries(shared: Broadcast[SuffixTree], parcel: pa.Table) -> Columns:
-    tokens = shared.value.alphabet.read(parcel)
-    reading = _Reading(shared.value, tokens, np.arange(len(tokens.symbols)))
-    return _sharded(reading.entries, shared.value.shards, counts=np.bincount(reading.codes).astype(np.uint32))
+def _ask_trunk(shared: Broadcast[SuffixTree], row: pa.Table | Columns) -> Columns:
+    """A parcel's distinct entries, packed for their shards with their counts in it and their latest symbols."""
+    tree, parcel = shared.value, _Parcel(shared.value.alphabet, row)
+    reading = _Reading(tree, parcel, parcel.places_after(tree.trunk.nodes_after(parcel.as_latest) >= 0))
+    counts = np.bincount(reading.codes).astype(np.uint32)
+    return signed(row, _sharded(reading.entries, tree.shards, counts=counts, latest=reading.latest()))
 
 
-def _sum_entries(shard: pa.Table) -> Columns:
-    keys, counts = from_binaries(shard["keys"], np.uint64)[0], from_binaries(shard["counts"], np.uint32)[0]
-    entries, sums, _ = sum_by_key(keys, counts)
-    return {"entry": entries.view(np.int64), "count": sums}
+def _learn_transitions(
+    parcels: DataFrame, shared: Broadcast[SuffixTree], scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Each entry's count, and mail for each parcel with the counts of its own entries."""
+
+    def count(asked: pa.Table) -> Columns:
+        keys, offsets = from_binaries(asked["keys"], np.int64)
+        codes, entries = pd.factorize(keys, sort=True)
+        sums = np.bincount(codes, from_binaries(asked["counts"], np.uint32)[0]).astype(np.int64)
+        replies = reply(asked, sums.astype(shared.value.alphabet.count_dtype)[codes], offsets)
+        return _stacked({"entry": entries, "count": sums}, {**replies, "latest": asked["latest"]})
+
+    asked = map_rows(parcels, partial(_ask_trunk, shared), f"{ASKED_ENTRIES}, counts binary")
+    counted = scratch.table(map_groups(asked, "shard", count, f"entry long, count long, {REPLY}, latest binary"))
+    return _parted(counted, scratch, "entry", "count")
 
 
 def _with_totals(tree: SuffixTree, transitions: DataFrame) -> SuffixTree:
@@ -498,125 +638,130 @@ def _with_totals(tree: SuffixTree, transitions: DataFrame) -> SuffixTree:
     nodes, *figures = (column.to_numpy() for column in by_context.toArrow().columns)
     totals, kinds = np.zeros((2, len(tree.trunk.keys)), np.int64)
     totals[nodes], kinds[nodes] = figures
+    totals[ROOT] = tree.alphabet.tokens
     return replace(tree, trunk=replace(tree.trunk, totals=totals, kinds=kinds))
 
 
-def _readings(tree: SuffixTree, parcel: pa.Table, waves: int, *wanted: int) -> Iterator[_Reading]:
-    tokens = tree.alphabet.read(parcel)
-    return (_Reading(tree, tokens, places) for places in tree.places_by_wave(tokens, waves, *wanted))
-
-
-def _trunk_counts(
-    parcels: DataFrame, words: int, transitions: DataFrame, shared: Broadcast[SuffixTree], waves: int
-) -> DataFrame:
-    """Mail for each parcel, with the counts of its entries and the wave that needs each."""
+def _trunk_counts(questions: DataFrame, words: int, model: SuffixTreeModel) -> DataFrame:
+    """Mail for each parcel, with the counts of its entries and their latest symbols."""
+    shards, dtype = model.tree.shards, model.tree.alphabet.count_dtype
 
     def pack(batch: pa.Table) -> Columns:
         entries = batch["entry"].to_numpy().view(np.uint64)
-        counts = batch["count"].to_numpy().astype(shared.value.count_dtype)
-        return _sharded(entries, shared.value.shards, counts=counts)
-
-    def ask(parcel: pa.Table) -> Columns:
-        entries = [reading.entries for reading in _readings(shared.value, parcel, waves, *range(waves))]
-        needed_in = owners([*map(len, entries)]).astype(np.uint8)
-        return signed(parcel, _sharded(np.concatenate(entries), shared.value.shards, waves=needed_in))
+        return _sharded(entries, shards, counts=batch["count"].to_numpy().astype(dtype))
 
     def answer(asked: pa.Table, stored: pa.Table) -> Columns:
-        return {**_look_up(shared.value.count_dtype, asked, stored), "waves": asked["waves"]}
+        return {**_look_up(dtype, asked, stored), "latest": asked["latest"]}
 
-    questions = map_rows(parcels.select("block", "text"), ask, f"{ASKED}, waves binary")
-    packed = map_batches(transitions, pack, COUNTED, sized_by=None)
-    return _consult(questions, words, packed, shared.value.shards, answer, f"{REPLY}, waves binary")
+    packed = map_batches(model.transitions, pack, COUNTED, sized_by=None)
+    return _consult(questions, words, packed, shards, answer, f"{REPLY}, latest binary")
 
 
-def _with_counts(parcels: DataFrame, mail: DataFrame, dtype: np.dtype, waves: int) -> Iterator[DataFrame]:
-    """The parcels of each turn with ``counts``, the trunk's replies for each wave."""
+def _counts_by_wave(tree: SuffixTree, waves: int, mail: pa.Table) -> Columns:
+    """The trunk's replies to a parcel, in one column for each wave."""
+    replies = read_replies(mail, tree.alphabet.count_dtype)
+    needed_in = tree.waves_after(from_binaries(mail.sort_by("shard")["latest"], np.uint16)[0], waves)
+    return {f"counts_{wave}": _as_binary(replies[needed_in == wave]) for wave in range(waves)}
 
-    def enclose(parcel: pa.Table, got: pa.Table) -> Columns:
-        replies, needed_in = read_replies(got, dtype), from_binaries(got.sort_by("shard")["waves"], np.uint8)[0]
-        offsets = offsets_of(np.bincount(needed_in, minlength=waves))
-        by_wave = to_binaries(replies[np.argsort(needed_in, kind="stable")], offsets)
-        return {**columns_of(parcel), "counts": to_lists(by_wave, np.array([0, waves]))}
 
-    turns = min(waves, TURNS)
-    for turn in range(turns):
-        due = (rows.where(F.col("block") % turns == turn) for rows in (parcels, mail))
-        yield map_cogroups(*due, "block", enclose, extended(parcels, "counts array<binary>"))
+def _enclose(shared: Broadcast[SuffixTree], waves: int, parcel: pa.Table, mail: pa.Table) -> Columns:
+    return columns_of(parcel) | _counts_by_wave(shared.value, waves, mail)
 
 
 def _for_wave(parcels: DataFrame, wave: int) -> DataFrame:
-    return parcels.select("block", "text", F.col("counts")[wave].alias("counts"))
+    return parcels.select("block", "text", "word_symbols", "word_counts", F.col(f"counts_{wave}").alias("counts"))
 
 
-def _trunk_gains(parcels: DataFrame, shared: Broadcast[SuffixTree], waves: int) -> np.ndarray:
-    """By how many nats each context predicts its training tokens better than its parent, each token left out."""
-    n_nodes = len(shared.value.trunk.keys)
+def _trunk_gains(vocabulary: DataFrame, transitions: DataFrame, shared: Broadcast[SuffixTree]) -> np.ndarray:
+    """By how many nats each context predicts its training tokens better than its parent, each token left out.
 
-    def gains_here(parcel: pa.Table) -> Columns:
-        counts, gains = whole(parcel["counts"]).flatten(), np.zeros(n_nodes)
-        for wave, reading in enumerate(_readings(shared.value, parcel, waves, *range(waves))):
-            for _, nodes, factors in reading.descend(counts.slice(wave, 1), left_out=1):
-                gains += np.bincount(nodes, np.log(factors), n_nodes)
+    All tokens of an entry gain alike. Entries are grouped by symbol, so that each finds that of its parent context.
+    """
+    n_nodes, size = len(shared.value.trunk.keys), shared.value.alphabet.size
+
+    def pack(batch: pa.Table) -> Columns:
+        entries = batch["entry"].to_numpy().view(np.uint64)
+        order, shards = _shard_order(entries % size, shared.value.shards)
+        return packets(shards, keys=entries[order], counts=batch["count"].to_numpy()[order])
+
+    def gains_here(shard: pa.Table) -> Columns:
+        alphabet, trunk = shared.value.alphabet, shared.value.trunk
+        entries, counts = (from_binaries(shard[name], np.int64)[0] for name in ("keys", "counts"))
+        nodes, symbols = np.divmod(entries, size)
+        parents = pd.Index(entries).get_indexer(trunk.parents[nodes] * size + symbols)
+        probabilities, gains = alphabet.weights_of(symbols, counts) / alphabet.total_weight, np.zeros(n_nodes)
+        for depth in range(1, trunk.depths.max() + 1):
+            due = np.flatnonzero(trunk.depths[nodes] == depth)
+            own, spread = smoothing(counts[due], trunk.totals[nodes[due]], trunk.kinds[nodes[due]], left_out=1)
+            # A symbol that is no word has no entry at the root, and its weight there needs no count.
+            shorter = probabilities[np.where(parents[due] < 0, due, parents[due])]
+            probabilities[due] = own + spread * shorter
+            gains += np.bincount(nodes[due], counts[due] * np.log(own / shorter + spread), n_nodes)
         return {"node": np.flatnonzero(gains), "gain": gains[gains != 0]}
 
-    partial_gains = map_rows(parcels, gains_here, "node long, gain double")
+    at_root = vocabulary.where(F.col("symbol") >= FIRST_WORD).select("symbol", "count")
+    entries = map_batches(transitions.union(at_root), pack, COUNTED, sized_by=None)
+    partial_gains = map_groups(entries, "shard", gains_here, "node long, gain double")
     nodes, gains = (column.to_numpy() for column in partial_gains.groupBy("node").agg(F.sum("gain")).toArrow().columns)
     return np.bincount(nodes, gains, n_nodes)
 
 
 def _send_grams(shared: Broadcast[SuffixTree], wave: int, waves: int, parcel: pa.Table) -> Columns:
     tree = shared.value
-    (reading,) = _readings(tree, parcel, waves, wave)
+    reading = _Reading.of_wave(tree, parcel, wave, waves)
     in_trunk, (exits, inside) = reading.predict(parcel["counts"], left_out=1)[0], reading.exits()
     shards, leaving = tree.subtree_shards(reading.grams, exits), np.flatnonzero(~inside)
     sent = leaving[np.argsort(shards[leaving], kind="stable")]
-    return packets(shards[sent], grams=tree.packed(reading.grams, sent), in_trunk=in_trunk[sent])
+    return packets(shards[sent], in_trunk=in_trunk[sent], **tree.packed(reading.grams, sent))
 
 
 def _grow(shared: Broadcast[SuffixTree], min_count: int, min_divergence: float, shard: pa.Table) -> Columns:
     tree = shared.value
-    grams, in_trunk = tree.unpacked(shard["grams"])[0], from_binaries(shard["in_trunk"], np.float64)[0]
-    grown, bearing = grow_subtrees(tree.trunk, grams, in_trunk, tree.alphabet.size, min_count, min_divergence)
+    grams, in_trunk = tree.unpacked(shard), from_binaries(shard["in_trunk"], np.float64)[0]
+    grown, bearing = grow_subtrees(tree.trunk, grams, in_trunk, min_count, min_divergence)
     offsets = offsets_of(grown.kinds)
     rows = np.append(np.flatnonzero(run_heads(offsets[:-1] // SYMBOLS_PER_ROW)), len(grown.keys))
     return {
         "shard": pa.repeat(shard["shard"][0], len(rows) - 1),
         "keys": to_binaries(grown.keys, rows),
-        "kinds": to_binaries(grown.kinds.astype(tree.count_dtype), rows),
+        "kinds": to_binaries(grown.kinds.astype(tree.alphabet.count_dtype), rows),
         "symbols": to_binaries(grown.symbols.astype(tree.alphabet.dtype), offsets[rows]),
-        "counts": to_binaries(grown.counts.astype(tree.count_dtype), offsets[rows]),
+        "counts": to_binaries(grown.counts.astype(tree.alphabet.count_dtype), offsets[rows]),
         "bearing": to_lists(bearing, np.where(rows > 0, len(bearing), 0)),
     }
 
 
 def _ask_subtrees(shared: Broadcast[SuffixTree], wave: int, waves: int, parcel: pa.Table) -> Columns:
-    tree, tokens = shared.value, shared.value.alphabet.read(parcel)
-    (places,) = tree.places_by_wave(tokens, waves, wave)
-    reading = _Reading(tree, tokens, places)
+    tree = shared.value
+    reading = _Reading.of_wave(tree, parcel, wave, waves)
     (in_trunk, depths), (exits, inside) = reading.predict(parcel["counts"]), reading.exits()
     # No subtree has a say on a gram that stays in the trunk, so these common ones are spread over the shards.
-    exits[inside] = places[inside]
+    exits[inside] = reading.places[inside]
     shards = tree.subtree_shards(reading.grams, exits)
-    order, texts = np.argsort(shards, kind="stable"), owners(np.diff(np.searchsorted(places, tokens.offsets)))
-    figures = {"in_trunk": in_trunk, "depths": depths, "texts": texts.astype(np.uint32)}
-    figures = {name: values[order] for name, values in figures.items()}
-    return signed(parcel, packets(shards[order], grams=tree.packed(reading.grams, order), **figures))
+    order = np.argsort(shards, kind="stable")
+    texts = owners(np.diff(np.searchsorted(reading.places, reading.parcel.tokens.offsets)))
+    shards, texts = shards[order], texts[order]
+    starts, lengths = runs(shards, texts)
+    by_text = packets(shards[starts], texts=texts[starts].astype(np.uint32), lengths=lengths.astype(np.uint32))
+    by_token = packets(shards, in_trunk=in_trunk[order], depths=depths[order], **tree.packed(reading.grams, order))
+    return signed(parcel, by_token | by_text)
 
 
 def _predict(shared: Broadcast[SuffixTree], asked: pa.Table, stored: pa.Table) -> Columns:
     """Replies with what this shard's tokens add to the score of each text, and to the lengths of its contexts."""
     tree = shared.value
-    types = {"kinds": tree.count_dtype, "symbols": tree.alphabet.dtype, "counts": tree.count_dtype}
+    types = {"kinds": tree.alphabet.count_dtype, "symbols": tree.alphabet.dtype, "counts": tree.alphabet.count_dtype}
     figures = {name: from_binaries(stored[name], dtype)[0].astype(np.int64) for name, dtype in types.items()}
     subtrees = Subtrees(from_binaries(stored["keys"], np.uint64)[0], **figures)
-    (grams, offsets), texts = tree.unpacked(asked["grams"]), from_binaries(asked["texts"], np.uint32)[0]
-    in_trunk, depths = from_binaries(asked["in_trunk"], np.float64)[0], from_binaries(asked["depths"], np.uint16)[0]
+    grams, in_trunk = tree.unpacked(asked), from_binaries(asked["in_trunk"], np.float64)[0]
+    depths = from_binaries(asked["depths"], np.min_scalar_type(tree.depth))[0]
     probabilities, depths = subtrees.predict(grams, in_trunk, depths, tree.alphabet.size)
-    starts = np.flatnonzero(run_heads(owners(np.diff(offsets)), texts))
+    texts, offsets = from_binaries(asked["texts"], np.uint32)
+    starts = offsets_of(from_binaries(asked["lengths"], np.uint32)[0])[:-1]
     sums = np.empty(len(starts), SUBTOTAL)
-    sums["text"], sums["depth"] = texts[starts], np.add.reduceat(depths, starts, dtype=np.uint32)
+    sums["text"], sums["depth"] = texts, np.add.reduceat(depths, starts, dtype=np.uint32)
     sums["score"] = np.add.reduceat(np.log10(probabilities), starts)
-    return reply(asked, sums, np.searchsorted(starts, offsets))
+    return reply(asked, sums, offsets)
 
 
 def _totals(mail: pa.Table) -> np.ndarray:

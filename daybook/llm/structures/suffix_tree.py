@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 
-from daybook.llm.support.arrays import offsets_of, owners, scramble
+from daybook.llm.support.arrays import KeyTable, offsets_of, owners, runs, scramble, stable_sort, take_rows
 
 # Symbols 0 to 255 stand for the unseen and rare words that end in that byte. All other words follow the two marks.
 START, END, FIRST_WORD = 256, 257, 258
@@ -18,6 +19,10 @@ DISCOUNT = 0.8
 STRENGTH = 30.0
 # Common words have low numbers, so what is known of this many first symbols is kept in plain arrays.
 LOW_SYMBOLS = 2**16
+# A shard works on about so many grams at a time, whose arrays stay in the processor's cache.
+GRAMS_AT_ONCE = 2**17
+
+Level = tuple[np.ndarray, ...]
 
 
 @dataclass(frozen=True)
@@ -27,23 +32,16 @@ class Tokens:
     symbols: np.ndarray
     offsets: np.ndarray
 
-    def history(self, depth: int) -> Iterator[np.ndarray]:
-        """For each distance up to ``depth``, the symbol that far before each token, or ``START`` if there is none."""
-        before = self.symbols
-        for _ in range(depth):
-            before = np.roll(before, 1)
-            before[self.offsets[:-1]] = START
-            yield before
-
     def grams(self, depth: int, places: np.ndarray) -> np.ndarray:
-        """One row for each of some tokens: its symbol, and then its history from the latest symbol back."""
-        columns = np.empty((depth + 1, len(places)), self.symbols.dtype)
-        columns[0], outside = self.symbols[places], np.zeros(len(places), bool)
-        for distance, before in enumerate(columns[1:], start=1):
-            self.symbols.take(places - distance, mode="wrap", out=before)
-            outside |= before == END
-            before[outside] = START
-        return columns.T
+        """One row for each of some ascending places: its symbol, and then its history from the latest symbol back."""
+        backwards = np.append(self.symbols[::-1], np.full(depth, START, self.symbols.dtype))
+        width = backwards.itemsize
+        windows = np.ndarray(len(self.symbols), f"V{width * (depth + 1)}", backwards, strides=(width,))
+        grams = windows[::-1][places].view(backwards.dtype).reshape(-1, depth + 1)
+        near_start = np.searchsorted(places, self.offsets[:-1, None] + np.arange(depth + 1)).T
+        for distance, (first, beyond) in enumerate(pairwise(near_start), start=1):
+            grams[first[first < beyond], distance:] = START
+        return grams
 
 
 def lengthened(keys: np.ndarray, older: np.ndarray) -> np.ndarray:
@@ -59,8 +57,10 @@ def smoothing(
     Each count gives up ``DISCOUNT``. That mass, and ``STRENGTH`` more, is shared out as the parent would.
     With ``left_out`` = 1 it is the probability had one of those occurrences not been seen.
     """
-    mass, kinds = totals - left_out + STRENGTH, kinds - (left_out & (counts == 1))
-    return np.maximum(counts - left_out - DISCOUNT, 0) / mass, (STRENGTH + DISCOUNT * kinds) / mass
+    if left_out:
+        counts, totals, kinds = counts - 1, totals - 1, kinds - (counts == 1)
+    mass = totals + STRENGTH
+    return np.maximum(counts - DISCOUNT, 0) / mass, (STRENGTH + DISCOUNT * kinds) / mass
 
 
 @dataclass(frozen=True)
@@ -103,13 +103,19 @@ class Trunk:
         """``low_nodes`` and one -1 for all higher symbols, unless one of those has a node."""
         return np.append(self.low_nodes, -1) if (self.low_nodes >= 0).sum() == (self.depths == 1).sum() else None
 
+    def nodes_after(self, symbols: np.ndarray) -> np.ndarray:
+        """The node whose context is just one of some symbols, or -1."""
+        if self._first_nodes is not None:
+            return self._first_nodes.take(symbols, mode="clip")
+        return self.keys.get_indexer(lengthened(np.zeros(len(symbols), np.uint64), symbols))
+
     def levels(self, grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each length from 0 on, the grams whose context of that length is in the trunk, and its node."""
         places, nodes, keys = np.arange(len(grams)), np.full(len(grams), ROOT), self.keys.to_numpy()
         yield places, nodes
         for length, before in enumerate(grams.T[1 : self.depths.max() + 1], start=1):
-            if length == 1 and self._first_nodes is not None:
-                nodes = self._first_nodes.take(before, mode="clip")
+            if length == 1:
+                nodes = self.nodes_after(before)
             else:
                 nodes = self.keys.get_indexer(lengthened(keys[nodes], before[places]))
             found = np.flatnonzero(nodes >= 0)
@@ -118,13 +124,13 @@ class Trunk:
 
     def exits(self, grams: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         """The key of each gram's first context beyond its ``levels``, and whether it has none and so stays inside."""
-        last, older, inside = np.full(len(grams), ROOT), grams[:, 1].copy(), np.zeros(len(grams), bool)
+        last, older, inside = np.zeros(len(grams), np.uint64), grams[:, 1].copy(), np.zeros(len(grams), bool)
         for beyond, (places, nodes) in enumerate(levels[1:], start=2):
             if beyond < grams.shape[1]:
-                last[places], older[places] = nodes, grams[:, beyond][places]
+                last[places], older[places] = self.keys.to_numpy()[nodes], grams[:, beyond][places]
             else:
                 inside[places] = True
-        return lengthened(self.keys.to_numpy()[last], older), inside
+        return lengthened(last, older), inside
 
 
 @dataclass(frozen=True)
@@ -143,60 +149,88 @@ class Subtrees:
 
         The suffixes of a retained context are retained too, so a gram goes on only as long as it finds one.
         """
-        contexts, entries = pd.Index(self.keys), pd.Index(owners(self.kinds) * n_symbols + self.symbols)
+        contexts, entries = KeyTable(self.keys), KeyTable(owners(self.kinds) * n_symbols + self.symbols)
         totals, counts = np.diff(offsets_of(self.counts)[offsets_of(self.kinds)]), np.append(self.counts, 0)
-        probabilities, depths = in_trunk.copy(), trunk_depths.copy()
-        places, keys = np.arange(len(grams)), np.zeros(len(grams), np.uint64)
-        for depth, before in enumerate(grams.T[1:], start=1):
-            keys = lengthened(keys, before[places])
-            due = np.flatnonzero(depths[places] < depth)
-            nodes = contexts.get_indexer(keys[due])
-            hits = np.flatnonzero(nodes >= 0)
-            found, nodes = places[due[hits]], nodes[hits]
-            seen = counts[entries.get_indexer(nodes * n_symbols + grams[:, 0][found].astype(np.int64))]
-            own, shared = smoothing(seen, totals[nodes], self.kinds[nodes])
-            probabilities[found], depths[found] = own + shared * probabilities[found], depth
-            going_on = np.flatnonzero(depths[places] >= depth)
-            places, keys = places[going_on], keys[going_on]
-        return probabilities, depths
+
+        def descend(grams: np.ndarray, probabilities: np.ndarray, depths: np.ndarray) -> None:
+            places, keys, symbols = np.arange(len(grams)), np.zeros(len(grams), np.uint64), grams[:, 0].astype(np.int64)
+            for depth, before in enumerate(grams.T[1:], start=1):
+                keys = lengthened(keys, before[places])
+                nodes = contexts.find(keys)
+                hits = np.flatnonzero(nodes >= 0)
+                found, nodes = places[hits], nodes[hits]
+                seen = counts.take(entries.find(nodes * n_symbols + symbols[found]))
+                own, shared = smoothing(seen, totals.take(nodes), self.kinds.take(nodes))
+                probabilities[found], depths[found] = own + shared * probabilities[found], depth
+                going_on = np.flatnonzero(depths[places] >= depth)
+                places, keys = places[going_on], keys[going_on]
+
+        figures = in_trunk.copy(), trunk_depths.copy()
+        for start in range(0, len(grams), GRAMS_AT_ONCE):
+            descend(*(column[start : start + GRAMS_AT_ONCE] for column in (grams, *figures)))
+        return figures
 
 
 def grow_subtrees(
-    trunk: Trunk, grams: np.ndarray, in_trunk: np.ndarray, n_symbols: int, min_count: int, min_divergence: float
+    trunk: Trunk, grams: np.ndarray, in_trunk: np.ndarray, min_count: int, min_divergence: float
 ) -> tuple[Subtrees, np.ndarray]:
     """Test every context of some whole subtrees. Gives the retained ones, and the trunk's nodes that bear them.
 
     ``in_trunk`` is each token's probability after its longest context in the trunk, with the token left out.
     """
-    places, keys, nodes = np.arange(len(grams)), np.zeros(len(grams), np.uint64), np.full(len(grams), ROOT)
-    symbols, shorter, levels = grams[:, 0].astype(np.int64), in_trunk.copy(), []
+    # All contexts of a subtree have the same latest symbol, so no part divides one.
+    part_of = (grams[:, 1] % min(len(grams) // GRAMS_AT_ONCE | 1, 255)).astype(np.uint8)
+    parts = np.split(np.argsort(part_of, kind="stable"), np.cumsum(np.bincount(part_of))[:-1])
+    grown = []
+    for part in parts:
+        grown += _retained(_tested(trunk, take_rows(grams, part), in_trunk[part], min_count, min_divergence))
+    *columns, bearing = map(np.concatenate, zip(*grown))
+    return Subtrees(*columns), np.unique(bearing)
+
+
+def _tested(
+    trunk: Trunk, grams: np.ndarray, in_trunk: np.ndarray, min_count: int, min_divergence: float
+) -> list[Level]:
+    """Per length, the contexts' keys, parents, trunk nodes, verdicts and kinds, and their next symbols and counts.
+
+    Tokens are sorted by their symbol and then, level by level, stably by one older symbol. So a context's tokens
+    always form one run, within which equal symbols do too.
+    """
+    symbols, places = stable_sort(grams[:, 0])
+    nodes, shorter = np.zeros(len(grams), np.int32), in_trunk[places]
+    keys, trunk_nodes, levels = np.zeros(1, np.uint64), np.array([ROOT]), []
     for before in grams.T[1:]:
-        keys, above = lengthened(keys, before[places]), nodes
-        nodes, distinct = pd.factorize(keys)
-        totals, trunk_nodes = np.bincount(nodes), trunk.keys.get_indexer(distinct)
-        parents = np.empty(len(distinct), np.int64)
-        parents[nodes] = above
-        is_tested = (trunk_nodes < 0) & (totals >= min_count)
-        tested = np.flatnonzero(is_tested[nodes])
-        tokens, contexts = places[tested], nodes[tested]
-        entries, codes, counts = np.unique(
-            contexts * n_symbols + symbols[tokens], return_inverse=True, return_counts=True
-        )
-        kinds = np.bincount(entries // n_symbols, minlength=len(distinct))
-        own, shared = smoothing(counts[codes], totals[contexts], kinds[contexts], left_out=1)
-        ratios = own / shorter[tokens] + shared
-        shorter[tokens] *= ratios
-        passing = is_tested & (np.bincount(contexts, np.log(ratios), len(distinct)) >= min_divergence * totals)
-        levels.append((distinct, parents, trunk_nodes, passing, kinds, entries, counts))
-        going_on = np.flatnonzero((is_tested | (trunk_nodes >= 0))[nodes])
-        places, keys, nodes = places[going_on], keys[going_on], nodes[going_on]
-
+        older, order = stable_sort(np.ascontiguousarray(before)[places])
+        above = nodes[order]
+        heads, totals = runs(older, above)
+        often = totals >= min_count
+        order, chosen = order[np.flatnonzero(np.repeat(often, totals))], np.flatnonzero(often)
+        heads, totals = heads[chosen], totals[chosen]
+        parents = above[heads].astype(np.int64)
+        keys, near_trunk = lengthened(keys[parents], older[heads]), np.flatnonzero(trunk_nodes[parents] >= 0)
+        trunk_nodes = np.full(len(keys), -1)
+        trunk_nodes[near_trunk] = trunk.keys.get_indexer(keys[near_trunk])
+
+        places, symbols = places[order], symbols[order]
+        nodes = np.repeat(np.arange(len(keys), dtype=np.int32), totals)
+        firsts, counts = runs(nodes, symbols)
+        contexts, shorter = nodes[firsts].astype(np.int64), shorter[order[firsts]]
+        kinds = np.bincount(contexts, minlength=len(keys))
+        own, shared = smoothing(counts, totals[contexts], kinds[contexts], left_out=1)
+        ratios = own / shorter + shared
+        ratios[(trunk_nodes >= 0)[contexts]] = 1
+        gains = np.bincount(contexts, counts * np.log(ratios), len(keys))
+        passing = (trunk_nodes < 0) & (gains >= min_divergence * totals)
+        levels.append((keys, parents, trunk_nodes, passing, kinds, symbols[firsts], counts))
+        shorter = np.repeat(shorter * ratios, counts)
+    return levels
+
+
+def _retained(levels: list[Level]) -> Iterator[Level]:
+    """Per length, the columns of ``Subtrees`` for the passing contexts and their suffixes, and the bearing nodes."""
     suffixes = np.empty(0, np.int64)
-    parts = [(np.empty(0, np.uint64), *[suffixes] * 4)]
-    for distinct, parents, trunk_nodes, retained, kinds, entries, counts in reversed(levels):
+    for keys, parents, trunk_nodes, retained, kinds, symbols, counts in reversed(levels):
         retained[suffixes] = True
         suffixes, outside = parents[retained], retained & (trunk_nodes < 0)
         kept, bearing = np.repeat(outside, kinds), trunk_nodes[retained & ~outside]
-        parts.append((distinct[outside], kinds[outside], entries[kept] % n_symbols, counts[kept], bearing))
-    *columns, bearing = map(np.concatenate, zip(*parts))
-    return Subtrees(*columns), bearing
+        yield keys[outside], kinds[outside], symbols[kept].astype(np.int64), counts[kept], bearing

@@ -32,6 +32,24 @@ def run_heads(*columns: np.ndarray) -> np.ndarray:
     return heads
 
 
+def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the length of each run of equal rows."""
+    starts = np.flatnonzero(run_heads(*columns))
+    return starts, np.diff(starts, append=len(columns[0]))
+
+
+def stable_sort(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned numbers in order, and where each stood. Sorting both as one number is faster than ``argsort``."""
+    if values.itemsize != 4:
+        order = np.argsort(values, kind="stable")
+        return values[order], order
+    pairs = np.arange(len(values), dtype="<u8")
+    high = pairs.view("<u4")[1::2]
+    high[:] = values
+    pairs.sort()
+    return high.copy(), pairs.view("<i8") & 0xFFFFFFFF
+
+
 def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys in order, the sum of the values of each, and each row's place among them."""
     distinct, places = np.unique(keys, return_inverse=True)
@@ -56,6 +74,65 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+class KeyTable:
+    """The places of distinct 64-bit keys, found for many at once.
+
+    Each slot holds one key. Keys that lose their slot go to a smaller table of the same kind, with other slots.
+    """
+
+    def __init__(self, keys: np.ndarray, level: int = 1) -> None:
+        bits = (3 * len(keys) + 1).bit_length()
+        self._factor, self._shift = scramble(np.array([level], np.uint64))[0] | np.uint64(1), 64 - bits
+        self._keys, self._places = np.append(keys.view(np.uint64), np.uint64(0)), np.full(1 << bits, -1, np.int32)
+        slots, places = self._slots(keys), np.arange(len(keys), dtype=np.int32)
+        self._places[slots] = places
+        holders = self._places.take(slots)
+        lost = np.flatnonzero(holders != places)
+        self._contested = np.zeros(len(keys) + 1, bool)
+        self._contested[holders[lost]] = True
+        self._lost, self._rest = np.append(lost, -1), KeyTable(keys[lost], level + 1) if len(lost) else None
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key, or -1."""
+        places = self._places.take(self._slots(keys)).astype(np.int64)
+        missed = self._keys.take(places) != keys.view(np.uint64)
+        again = np.flatnonzero(missed & self._contested.take(places))
+        places |= -missed.view(np.int8)
+        if len(again):
+            places[again] = self._lost[self._rest.find(keys[again])]
+        return places
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.view(np.uint64) * self._factor) >> self._shift).view(np.int64)
+
+
+def as_records(rows: np.ndarray) -> np.ndarray:
+    """Each row of a matrix as one value, which is moved in one step."""
+    return rows.view(f"V{rows.itemsize * rows.shape[1]}").ravel()
+
+
+def take_rows(rows: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Some rows of a matrix."""
+    return as_records(rows)[places].view(rows.dtype).reshape(-1, rows.shape[1])
+
+
+def to_halves(numbers: np.ndarray) -> np.ndarray:
+    """Unsigned 32-bit numbers as bytes that compress fast: all low halves, all high ones, and the width of those."""
+    high = numbers >> 16
+    high = high.astype(np.min_scalar_type(high.max(initial=0)))
+    return np.concatenate([numbers.astype(np.uint16).view(np.uint8), high.view(np.uint8), [np.uint8(high.itemsize)]])
+
+
+def from_halves(halves: np.ndarray) -> np.ndarray:
+    """The numbers that ``to_halves`` was given, ready to index with."""
+    width = int(halves[-1])
+    middle = len(halves) // (2 + width) * 2
+    numbers = halves[middle:-1].view(f"u{width}").astype(np.uint32)
+    numbers <<= 16
+    numbers |= halves[:middle].view(np.uint16)
+    return numbers.astype(np.int64)
+
+
 def whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     """A column as one array."""
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
@@ -86,7 +163,8 @@ def joined(binaries: pa.Array, offsets: np.ndarray) -> pa.BinaryArray:
 
 def from_binaries(column: pa.Array | pa.ChunkedArray, dtype: np.typing.DTypeLike) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets of a binary or string column without nulls."""
-    packed = whole(column).cast(pa.large_binary())
+    in_one_piece = isinstance(column, pa.ChunkedArray) and column.num_chunks == 1
+    packed = (column.chunk(0) if in_one_piece else whole(column)).cast(pa.large_binary())
     if not len(packed):
         return np.empty(0, dtype), np.zeros(1, np.int64)
     ends = np.frombuffer(packed.buffers()[1], np.int64)[packed.offset : packed.offset + len(packed) + 1]

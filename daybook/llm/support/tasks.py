@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import zipfile
 from collections.abc import Callable, Iterator
+from functools import cache
 from pathlib import Path
 from weakref import WeakSet
 
@@ -110,12 +112,22 @@ def _resized(batches: Iterator[pa.RecordBatch], sized_by: str | None) -> Iterato
         yield pa.Table.from_batches(held)
 
 
+@cache
+def _settle_worker() -> None:
+    """Spare a reused Python worker two costs that would recur with each of its tasks."""
+    # A worker collects its garbage after every task, and would walk through all imported modules each time.
+    gc.freeze()
+    # Having freed one block this large, glibc reuses the memory of smaller arrays instead of mapping it anew.
+    np.empty(30 << 20, np.uint8)
+
+
 def _prepare(spark: SparkSession, schema: StructType | str) -> Callable[[Columns | None], pa.Table]:
     """Ready the executors, and give a function that turns named columns, or none, into a table of the schema."""
     supply_package(spark)
     wanted = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def shaped(columns: Columns | None) -> pa.Table:
+        _settle_worker()
         return wanted.empty_table() if columns is None else pa.Table.from_pydict(columns, schema=wanted)
 
     return shaped

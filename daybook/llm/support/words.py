@@ -31,8 +31,12 @@ class Words:
 
     @cached_property
     def _coded(self) -> pa.DictionaryArray:
+        return self.spelled(np.arange(self.offsets[-1])).dictionary_encode()
+
+    def spelled(self, positions: np.ndarray) -> pa.Array:
+        """The words that stand at some positions."""
         words_and_gaps = to_binaries(self._spelling, np.append(self._edges, len(self._spelling))).view(pa.string())
-        return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2)).dictionary_encode()
+        return words_and_gaps.take(2 * positions)
 
     @property
     def vocabulary(self) -> pa.Array:

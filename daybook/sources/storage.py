@@ -52,10 +52,11 @@ class Scratch:
     """The working tables of one job, in a new folder on shared storage that goes when the ``with`` block ends.
 
     A written table survives the loss of any executor, so the shuffle files behind it are released at once.
+    ``options`` go to the Parquet writer.
     """
 
-    def __init__(self, spark: SparkSession, job: str) -> None:
-        self._spark, self._job = spark, job
+    def __init__(self, spark: SparkSession, job: str, options: Mapping[str, str] | None = None) -> None:
+        self._spark, self._job, self._options = spark, job, options or {}
         self._folder = output_folder(spark, None, f"{job}-scratch")
         self._tables = 0
 
@@ -77,7 +78,7 @@ class Scratch:
 
     def _stored(self, rows: DataFrame, path: str) -> DataFrame:
         with session_setting(self._spark, SHUFFLE_CLEANUP_SETTING, "true"):
-            rows.write.parquet(path, compression="zstd")
+            rows.write.options(**self._options).parquet(path, compression="zstd")
         return self._spark.read.schema(rows.schema).parquet(path)
 
 

@@ -8,11 +8,15 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from daybook.llm import jobs, lm_scoring
-from daybook.llm.lm_scoring import SuffixTreeModel, fit_suffix_tree
+from daybook.llm.lm_scoring import Alphabet, SuffixTree, SuffixTreeModel, fit_suffix_tree
+from daybook.llm.structures import suffix_tree
 from daybook.llm.structures.suffix_tree import DISCOUNT, STRENGTH, Trunk, lengthened
+from daybook.llm.support.arrays import KeyTable, from_halves, to_halves
+from daybook.llm.support.blocks import packets
 from daybook.sources.storage import Scratch, session_setting
 from tests.llm.corpora import frame, lowered, numbered, odd_texts, with_clashes, words
 
@@ -110,6 +114,51 @@ def test_scores_do_not_depend_on_how_the_work_is_divided(spark, monkeypatch):
         assert scores(first.union(second).union(third)) == pytest.approx(together, rel=1e-12)
 
 
+def test_texts_are_split_once_where_they_are_read(spark, monkeypatch, tmp_path):
+    def recording(scratch, rows, path):
+        if set(rows.inputFiles()) & set(docs.inputFiles()):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(scratch, rows, path)
+
+    rng, store, plans = random.Random(2), Scratch._stored, []
+    texts = [*(second_order_text(rng) for _ in range(90)), *["x y z " * 80] * 20, "nothing common"]
+    frame(spark, numbered(texts)).repartition(3).write.parquet(f"{tmp_path}/docs")
+    docs, plain = spark.read.parquet(f"{tmp_path}/docs"), PlainTree(texts, 4, 0.02)
+    monkeypatch.setattr(Scratch, "_stored", recording)
+    model = fit_suffix_tree(docs)
+    scores = {row.doc_id: row.score for row in model.score(docs).collect()}
+    assert model.tree.trunk.depths.max() == 4 and model.count_contexts() == len(plain.retained)
+    assert scores == pytest.approx({doc_id: plain.score(text) for doc_id, text in numbered(texts)})
+    assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("size", [300, 2**20, 2**28, 2**34])
+def test_a_shard_predicts_alike_for_any_size_of_alphabet_and_of_its_parts(monkeypatch, size):
+    def predicted(grams, n_symbols):
+        subtrees, _ = suffix_tree.grow_subtrees(trunk, grams, in_trunk, 2, 0.02)
+        return np.array(subtrees.predict(grams, in_trunk, np.zeros(len(grams), np.uint8), n_symbols))
+
+    grams, in_trunk = np.random.default_rng(0).integers(9, size=(2_000, 4), dtype=np.uint16), np.full(2_000, 1 / 9)
+    grams[::2, 0] = grams[::2, 2]
+    trunk = Trunk.of_candidates(*np.empty((2, 0), np.uint64), np.empty(0, np.int64))
+    tree, expected = SuffixTree(Alphabet(size, 0, 0, 0.0, []), trunk, 3, 1, 1), predicted(grams, 9)
+    wide = tree.packed(grams.astype(tree.alphabet.dtype) * (size // 9), np.arange(2_000))
+    monkeypatch.setattr(suffix_tree, "GRAMS_AT_ONCE", 150)
+    found = predicted(tree.unpacked(pa.table(packets(np.zeros(2_000, int), **wide))), size)
+    assert expected[1].max() > 1 and np.array_equal(found, expected)
+
+
+@pytest.mark.parametrize("n_keys", [0, 1, 20_000])
+def test_a_key_table_finds_its_own_keys_and_no_others(n_keys):
+    keys = np.append(np.random.default_rng(0).integers(2**64, size=40_000, dtype=np.uint64), np.uint64(0))
+    assert KeyTable(keys[:n_keys]).find(keys).tolist() == [*range(n_keys), *[-1] * (len(keys) - n_keys)]
+
+
+@pytest.mark.parametrize("numbers", [[], [0], [2**16, 7, 2**24 - 1], [2**32 - 1, 1]])
+def test_numbers_survive_being_halved(numbers):
+    assert from_halves(to_halves(np.array(numbers, np.uint32))).tolist() == numbers
+
+
 def test_scoring_shuffles_one_table_of_the_model_at_a_time(spark, monkeypatch):
     docs = frame(spark, numbered(["a b c d"] * 3 + ["b a"] * 40))
     model, store, read = fit_suffix_tree(docs), Scratch._stored, []
