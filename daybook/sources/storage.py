stream_monthly_spending: scan a batch and its transactions once

Symptom: Every batch read its lines five times and its range of transactions three times.
Evidence: On 3.5 million lines in 7 batches the job read 54.8 million rows in 170 scans, 18.7 million of them transactions; the id range, each sieve and the account lookup went back to the files.
Fix: Hold the batch's narrow lines and sieved transactions on the executors' disks while the batch runs, and release them afterwards.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1926 -> 1755 s, shuffle 2.53 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 5.47 -> 5.06 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 235 -> 239 MB; at 6 GB of input CPU 9983 -> 9408 s, shuffle 18.57 -> 19.29 GB, spill 0.00 -> 0.00 GB, read 102.86 -> 64.64 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 437 -> 437 MB; with hot keys, at 1 GB of input CPU 1690 -> 1812 s, shuffle 2.48 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 5.34 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -11,7 +11,7 @@ from functools import partial
 from typing import TypeVar
 from urllib.parse import unquote
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -82,6 +82,16 @@ class Scratch:
         return self._spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def held_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors' disks, from their first use to the end of a ``with`` block. Narrow them first."""
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Hold a setting at a value for the length of a ``with`` block."""

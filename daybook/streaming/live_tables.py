@@ -27,7 +27,7 @@ from daybook.model.accounts import in_live_account, posted
 from daybook.model.categories import category_tree, in_category
 from daybook.model.lines import is_reportable, on_posted_transaction, with_base_amount
 from daybook.model.quotes import latest_quotes
-from daybook.model.transactions import entries, with_payee
+from daybook.model.transactions import entries, transaction_parts, with_payee
 from daybook.operators.joins import sieved
 from daybook.operators.parts import run_of
 from daybook.operators.running import running_total
@@ -36,7 +36,7 @@ from daybook.rates.table import PAIR
 from daybook.reports.spending import IS_EXPENSE, category_totals
 from daybook.snapshots.loading import balance_table
 from daybook.sources.rate_feeds import observations
-from daybook.sources.storage import write_table
+from daybook.sources.storage import held_on_disk, write_table
 from daybook.sources.upsert_table import UpsertTable
 
 SPENDING = "book_id bigint, month string, top_category string, lines bigint, spent_base decimal(38,2)"
@@ -48,6 +48,9 @@ BALANCES = """account_id bigint, month_no int, month string, book_id bigint, cur
 # Spark hands a batch over with all its columns, so streams are narrowed before that.
 _TRANSACTION_COLUMNS = ("book_id", "account_id", "entity_no", "txn_date", "amount")
 
+# What a posted line takes from its transaction, but no total of spending reads.
+_NOT_IN_SPENDING = ("payee_id", "entered_secs", "status")
+
 # Months share a part only if they are four years apart.
 _BY_MONTH = ("coalesce(12 * year(txn_date) + month(txn_date), 0)", 48)
 
@@ -109,24 +112,38 @@ def monthly_spending(lines: DataFrame, ledger: Ledger, folder: str) -> LiveTable
 
     Lines that arrive together tend to have neighbouring transactions. A batch's range of ids reaches
     the scan of the transactions, which can then skip the other files. The rest, and the accounts, categories
-    and stored totals, are sieved by the batch's keys before they are shuffled.
+    and stored totals, are sieved by the batch's keys before they are shuffled. The lines and their
+    transactions are each scanned once, and held for all the sieves and joins of the batch.
     """
     key = ["book_id", "month", "top_category"]
     table = UpsertTable(lines.sparkSession, f"{folder}/monthly_spending", SPENDING, key, part_by="hash(book_id)")
     figures = ("sum(lines) AS lines", "sum(spent_base) AS spent_base")
 
-    def ledger_near(arrived: DataFrame) -> Ledger:
+    def headers_of(arrived: DataFrame) -> DataFrame:
         in_range = F.col("txn_id").between(*arrived.agg(F.min("txn_id"), F.max("txn_id")).first())
         headers = sieved(sieved(entries(ledger).where(in_range), arrived, run_of("txn_id")), arrived, "bigint(txn_id)")
-        views = {entries: headers, category_tree: sieved(category_tree(ledger), arrived, "bigint(category_id)")}
+        return headers.select("txn_id", "entity_no", "account_id", "txn_date", "excluded")
+
+    def ledger_near(arrived: DataFrame, headers: DataFrame) -> Ledger:
+        views = {
+            entries: headers.withColumns(dict.fromkeys(_NOT_IN_SPENDING, F.lit(None))),
+            category_tree: sieved(category_tree(ledger), arrived, "bigint(category_id)"),
+        }
         return _thinned(ledger, headers, accounts="account_id").with_views(views)
 
-    def apply(arrived: DataFrame, batch: int) -> None:
-        near = ledger_near(arrived)
-        counted = with_base_amount(on_posted_transaction(arrived, near).where(is_reportable()), ledger)
+    def totals(arrived: DataFrame, near: Ledger) -> DataFrame:
+        # Spark sizes held rows by their compressed bytes, and would broadcast more of a large ledger than it should.
+        joining = arrived.hint("merge") if transaction_parts(near) else arrived
+        counted = with_base_amount(on_posted_transaction(joining, near).where(is_reportable()), ledger)
         expenses = in_category(category_totals(counted, "month_no"), near, IS_EXPENSE)
         labelled = expenses.withColumns({"month": month_label(), "top_category": top_category()})
-        changes = write_table(labelled.groupBy(*key).agg(*map(F.expr, figures)), folder, "last_batch")
+        return labelled.groupBy(*key).agg(*map(F.expr, figures))
+
+    def apply(arrived: DataFrame, batch: int) -> None:
+        with held_on_disk(arrived), held_on_disk(headers_of(arrived)) as headers:
+            # Left to the query below, they would be computed by each of its branches at the same time.
+            headers.count()
+            changes = write_table(totals(arrived, ledger_near(arrived, headers)), folder, "last_batch")
         table.write(batch, _updated(changes, table.read(before=batch, around=changes, matching=key), key, *figures))
 
     needed = lines.where("deletion_count = 0").select("book_id", "txn_id", "category_id", "amount", "transfer_ref")
