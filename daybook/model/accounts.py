@@ -9,7 +9,7 @@ from daybook.functions.codes import TRANSACTION_ENTITIES, transaction_kind
 from daybook.functions.dates import day_of
 from daybook.ledger import Ledger, view
 from daybook.model.books import entity_numbers
-from daybook.operators.joins import broadcast_if_small
+from daybook.operators.joins import broadcast_if_small, is_hinted
 from daybook.operators.parts import Parts
 
 # Account types. The families that go by prefix ignore case; the two full names don't.
@@ -68,6 +68,11 @@ def _account_lookup(ledger: Ledger) -> DataFrame:
     return broadcast_if_small(lookup, ledger.table("accounts"))
 
 
+def accounts_are_broadcast(ledger: Ledger) -> bool:
+    """Whether ``in_live_account`` sends every task all the accounts, so that no part needs to ask for its own."""
+    return is_hinted(_account_lookup(ledger))
+
+
 def in_live_account(rows: DataFrame, ledger: Ledger, parts: Parts | None = None) -> DataFrame:
     """Keep the rows of live accounts, adding ``account``, ``currency``, ``closed`` and ``kind``.
 

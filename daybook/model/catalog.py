@@ -59,13 +59,32 @@ FURTHER_VIEWS: dict[str, Callable[[Ledger], DataFrame]] = {
 _FINAL_SEMICOLON = re.compile(r""";(\s|--[^'"\n]*)*+\Z""")
 
 
+def sharing_scans(ledger: Ledger, folder: str) -> Ledger:
+    """A ledger for a job that builds all the views, in which they don't each scan the transactions for the same rows.
+
+    Two small extracts are written under ``<folder>/_views``: the keys that transactions and lines both look
+    up, and the few transactions that are trades or scheduled. A small ledger needs neither.
+    """
+    extracts = {"keys": transactions.transaction_keys(ledger), "special": transactions.special_transactions(ledger)}
+    extracts = {name: rows for name, rows in extracts.items() if rows is not None}
+    if not extracts:
+        return ledger
+    stored, views = write_tables(extracts, f"{folder}/_views"), {}
+    if "keys" in stored:
+        views[transactions.transaction_parts] = transactions.transaction_parts(ledger).asked_by(stored["keys"])
+    if "special" in stored:
+        special = ledger.with_tables(txns=stored["special"])
+        views |= {build: build(special) for build in (trades.trades, transactions.schedules)}
+    return ledger.with_views(views)
+
+
 def publish_views(ledger: Ledger, folder: str, database: str | None = None) -> dict[str, DataFrame]:
     """Write each view as a table in ``folder``, and name it in the session and, for others, in ``database``.
 
     Views that others are built on are written first and read back, so nothing is computed twice.
     """
     tables = write_tables({name: VIEWS[name](ledger) for name in ("category_tree", "latest_quotes")}, folder)
-    ledger = ledger.with_views({VIEWS[name]: table for name, table in tables.items()})
+    ledger = sharing_scans(ledger, folder).with_views({VIEWS[name]: table for name, table in tables.items()})
     pending = {name: build(ledger) for name, build in VIEWS.items() if name not in (*tables, "lines_in_base")}
     tables |= write_tables(pending, folder)
     converted = lines.in_base_currency(tables["ledger_lines"], ledger)

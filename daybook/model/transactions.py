@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from daybook.functions.codes import STATUSES, decode
 from daybook.functions.dates import dated, day_of
 from daybook.ledger import Ledger, view
-from daybook.model.accounts import in_live_account, posted
+from daybook.model.accounts import accounts_are_broadcast, in_live_account, posted
 from daybook.model.books import entity_numbers
-from daybook.operators.joins import broadcast_if_small, left_join_spreading_nulls
+from daybook.operators.joins import broadcast_if_small, is_small, left_join_spreading_nulls, sieved
 from daybook.operators.parts import Parts, run_of
 
 
@@ -44,6 +44,24 @@ def transaction_parts(ledger: Ledger) -> Parts | None:
     return Parts.sized(ledger.table("txns"), run_of("txn_id"), entries(ledger))
 
 
+def transaction_keys(ledger: Ledger) -> DataFrame | None:
+    """The accounts and payees that each of the ``transaction_parts`` asks for; None if no part has to ask."""
+    parts, names = transaction_parts(ledger), ledger.table("payees")
+    if not parts or (accounts_are_broadcast(ledger) and is_small(names.select("payee_id", "name"), names)):
+        return None
+    return parts.requests("txn_id", "account_id", "payee_id")
+
+
+def special_transactions(ledger: Ledger) -> DataFrame | None:
+    """The raw rows of all trades and scheduled entries, and of few others; None where a sieve would drop none."""
+    kinds = "explode(array(investment_entity, scheduled_entity)) AS entity_no"
+    rows = ledger.live("txns")
+    picked = sieved(rows, entity_numbers(ledger).selectExpr("book_id", kinds), "bigint(book_id), bigint(entity_no)")
+    if picked is rows:
+        return None
+    return picked.drop("posted_secs", "created_secs", "check_number", "excluded", "bank_record_id")
+
+
 @view
 def transactions(ledger: Ledger) -> DataFrame:
     """Transactions of live accounts, of every kind. ``txn_date`` is the owner's date, not the bank's."""

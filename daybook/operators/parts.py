@@ -54,6 +54,15 @@ class Parts:
         """The same parts, looking up the keys of another table."""
         return replace(self, asking=rows)
 
+    def requests(self, dealt_by: str, *keys: str) -> DataFrame:
+        """``asking``, cut in one scan to a row per part and value of each key. Stored, it serves many lookups.
+
+        ``dealt_by`` is the one column that ``by`` reads. Its lowest value among a row's sources leads to their part.
+        """
+        numbered = self.asking.withColumn(PART, self._number())
+        per_key = numbered.groupingSets([[PART, key] for key in keys], PART, *keys)
+        return per_key.agg(F.min(dealt_by).alias(dealt_by)).drop(PART)
+
     def deal(self, rows: DataFrame) -> DataFrame:
         """Add ``PART`` and move each row there. Joins and aggregates with it among their keys need no shuffle."""
         return rows.withColumn(PART, self._number()).repartitionById(self.count, PART)

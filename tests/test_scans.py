@@ -8,6 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from daybook import Ledger
+from daybook.functions.money import as_doubles
+from daybook.model import catalog
 from daybook.operators import parts
 from daybook.plans import streams
 from tests.builders import write_rows
@@ -56,3 +59,24 @@ def test_a_batch_of_odd_lines_is_held_with_its_transactions_and_then_released(sp
     assert_same_rows(result, stated_rows(messy_dir, "stream_monthly_spending"))
     assert "InMemoryRelation" in sources and "txns" not in sources
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_requests_serve_lookups_by_null_missing_and_repeated_keys(spark, how):
+    keys = ("nullif(pmod(hash(id), 20), 3) AS one", "nullif(pmod(hash(-id), 30), 5) AS other")
+    rows = spark.range(-200, 200).selectExpr("if(id % 50 = 0, NULL, id div 2) AS id", *keys)
+    by_id = parts.Parts(5, parts.run_of("id"), rows)
+    brief = by_id.asked_by(by_id.requests("id", "one", "other"))
+    for key in ("one", "other"):
+        lookup = spark.range(25).selectExpr(f"nullif(id % 15, 4) AS {key}", "id AS value")
+        expected = rows.join(lookup, key, how)
+        found = brief.look_up(brief.deal(rows), lookup, key, how)
+        assert_same_rows(found[expected.columns].collect(), expected.collect())
+
+
+def test_published_views_share_scans_of_the_transactions(spark, messy_dir, tmp_path, sources):
+    tables = catalog.publish_views(Ledger.open(spark, messy_dir), str(tmp_path))
+    # One plan names the transactions twice for the monthly balances, but reuses that scan.
+    assert sources.count("txns") <= 7
+    for name in ("ledger_transactions", "ledger_lines", "investment_transactions", "scheduled_entries"):
+        assert_same_rows(as_doubles(tables[name]).collect(), stated_rows(messy_dir, name))
