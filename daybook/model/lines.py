book_doctor: compute once what several views need

Symptom: Each of the fourteen views was built from the raw tables on its own, so the same scans, category tree and joins of lines ran several times.
Evidence: With 3 million transactions the job read 81.2 million rows in 88 scans and 161 stages, scanning transactions 15 times, lines 8 times and quotes 3 times.
Fix: Store the category tree, latest quotes and two small extracts of transactions once, and run lines_in_base on top of ledger_lines in parts of half the size; after a failure the views run apart, so the right ones are still named.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2183 -> 1342 s, shuffle 7.93 -> 6.43 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 3.33 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 547 -> 547 MB; at 6 GB of input CPU 6901 -> 5260 s, shuffle 53.66 -> 44.43 GB, spill 0.01 -> 0.00 GB, read 27.64 -> 20.03 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1512 -> 1478 s, shuffle 8.00 -> 6.43 GB, spill 0.00 -> 0.00 GB, read 5.03 -> 3.57 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 488 -> 488 MB.

@@ -164,10 +164,16 @@ def ledger_lines(ledger: Ledger) -> DataFrame:
     )
 
 
+@view
+def named_lines(ledger: Ledger) -> DataFrame:
+    """``posted_lines`` with category and payee. A job that builds ``ledger_lines`` anyway can give those instead."""
+    return _with_names(ledger.live("split_lines"), ledger)
+
+
 @view
 def lines_in_base(ledger: Ledger) -> DataFrame:
     """One wide row per posted line, converted at the rate in force on its date."""
-    return in_base_currency(_with_names(ledger.live("split_lines"), ledger), ledger)
+    return in_base_currency(named_lines(ledger), ledger)
 
 
 @view

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -14,16 +16,22 @@ from daybook.functions.text import sorted_list
 from daybook.ledger import Ledger
 from daybook.model.accounts import open_accounts
 from daybook.model.books import base_currencies
-from daybook.model.catalog import VIEWS
+from daybook.model.catalog import VIEWS, sharing_scans
+from daybook.model.categories import category_tree
 from daybook.model.holdings import foreign_currencies
-from daybook.model.transactions import book_activity
+from daybook.model.lines import named_lines
+from daybook.model.quotes import latest_quotes
+from daybook.model.transactions import book_activity, transaction_parts
 from daybook.operators.joins import splittable
-from daybook.rates.convert import daily_rates_into_base
+from daybook.rates.convert import daily_rates_into_base, rates_into_base
 from daybook.reports.quality import lines_without_rate, stale_pair_count, stale_pairs
 from daybook.sources.storage import run_together
 
 log = logging.getLogger(__name__)
 
+_LINE_VIEWS = ("ledger_lines", "lines_in_base")
+_SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
 
 class CheckFailed(RuntimeError):
     """The books did not pass a check that the caller relies on."""
@@ -92,18 +100,64 @@ def verdict(health: DataFrame) -> DataFrame:
     return counts.withColumn("passed", F.expr("unhealthy = 0"))
 
 
+def sharing_work(ledger: Ledger, folder: str) -> Ledger:
+    """A ledger that has computed once what several views and checks need, into ``<folder>/_views``.
+
+    If that fails, the ledger comes back as it is, so that ``broken_views`` can tell which views are affected.
+    """
+    try:
+        stored = sharing_scans(_in_half_parts(ledger), folder).storing(folder, category_tree, latest_quotes)
+        return stored.with_views({rates_into_base: rates_into_base(ledger)})
+    except _SPARK_ERRORS as error:
+        log.warning("building each view from the raw tables, since a shared step failed: %s", _brief(error))
+        return ledger
+
+
+def _in_half_parts(ledger: Ledger) -> Ledger:
+    """A task that serves both views of lines holds the rates beside its wide rows. Half the rows make room for them."""
+    parts = transaction_parts(ledger)
+    return ledger.with_views({transaction_parts: parts and replace(parts, count=2 * parts.count)})
+
+
 def broken_views(ledger: Ledger) -> dict[str, str]:
-    """Run every normalised view, logging its number of rows, and give the error of each one that fails."""
+    """Run every normalised view, logging its number of rows, and give the error of each one that fails.
+
+    In a large ledger the two views of lines share one run. If that fails, they run apart to see which is at fault.
+    """
 
-    def attempt(name: str) -> str | None:
-        # Counting alone would let Spark skip the columns, and with them any that cannot be read.
-        seen = Observation()
+    def attempt(run: Callable[..., None], *names: str) -> str | None:
         try:
-            VIEWS[name](ledger).observe(seen, F.expr("count(*) AS rows")).write.save(format="noop", mode="overwrite")
-        except (PySparkException, Py4JJavaError) as error:
-            return " ".join(str(error).splitlines()[:2])
-        log.info("view %s has %d rows", name, seen.get.get("rows", 0))
+            run(ledger, *names)
+        except _SPARK_ERRORS as error:
+            return _brief(error)
         return None
 
-    errors = run_together(ledger.table("books").sparkSession, {name: partial(attempt, name) for name in VIEWS})
-    return {name: error for name, error in errors.items() if error}
+    others = {name: partial(attempt, _run_view, name) for name in VIEWS if name not in _LINE_VIEWS}
+    errors = run_together(ledger.table("books").sparkSession, {"lines": partial(attempt, _run_line_views), **others})
+    if errors["lines"]:
+        errors |= {name: attempt(_run_view, name) for name in _LINE_VIEWS}
+    return {name: errors[name] for name in VIEWS if errors.get(name)}
+
+
+def _run_view(ledger: Ledger, name: str) -> None:
+    # Counting alone would let Spark skip the columns, and with them any that cannot be read.
+    seen = Observation()
+    VIEWS[name](ledger).observe(seen, F.expr("count(*) AS rows")).write.save(format="noop", mode="overwrite")
+    log.info("view %s has %d rows", name, seen.get.get("rows", 0))
+
+
+def _run_line_views(ledger: Ledger) -> None:
+    """Where lines are dealt into parts, ``lines_in_base`` runs on top of ``ledger_lines``, which are joined once."""
+    if not transaction_parts(ledger):
+        for name in _LINE_VIEWS:
+            _run_view(ledger, name)
+        return
+    seen, wide = Observation(), VIEWS["ledger_lines"](ledger)
+    # The checksum keeps Spark from skipping the columns that the converted lines don't have.
+    watched = wide.observe(seen, F.expr("count(*) AS rows"), F.bit_xor(F.xxhash64(*wide.columns)).alias("checksum"))
+    _run_view(ledger.with_views({named_lines: watched}), "lines_in_base")
+    log.info("view %s has %d rows", "ledger_lines", seen.get.get("rows", 0))
+
+
+def _brief(error: Exception) -> str:
+    return " ".join(str(error).splitlines()[:2])

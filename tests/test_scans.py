@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 import re
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -12,7 +14,8 @@ from daybook import Ledger
 from daybook.functions.money import as_doubles
 from daybook.model import catalog
 from daybook.operators import parts
-from daybook.plans import streams
+from daybook.plans import quality, streams
+from daybook.reports.health import CheckFailed
 from tests.builders import write_rows
 from tests.comparing import assert_same_rows, settings, stated_rows
 
@@ -80,3 +83,28 @@ def test_published_views_share_scans_of_the_transactions(spark, messy_dir, tmp_p
     assert sources.count("txns") <= 7
     for name in ("ledger_transactions", "ledger_lines", "investment_transactions", "scheduled_entries"):
         assert_same_rows(as_doubles(tables[name]).collect(), stated_rows(messy_dir, name))
+
+
+def test_the_doctor_runs_every_view_but_shares_their_scans(spark, messy_dir, sources, caplog):
+    with caplog.at_level(logging.INFO, "daybook.reports.health"):
+        assert_same_rows(quality.book_doctor(spark, messy_dir).collect(), stated_rows(messy_dir, "book_doctor"))
+    assert sources.count("txns") <= 8 and sources.count("security_quotes") == 2
+    counts = dict(record.args for record in caplog.records if record.name == "daybook.reports.health")
+    assert counts.keys() == catalog.VIEWS.keys()
+    assert counts["ledger_lines"] == counts["lines_in_base"] == len(stated_rows(messy_dir, "lines_in_base"))
+
+
+def test_the_doctor_tells_the_views_of_lines_apart_despite_null_and_repeated_rows(spark, books, run, tmp_path):
+    books.entry("2026-01-01", None, payee_id=1)
+    books.rows["split_lines"][0]["transfer_ref"] = "Checking"
+    books.rows["split_lines"] *= 2
+    books.rows["payees"] *= 3
+    assert [row.lines_without_rate for row in run(quality.book_doctor)] == [2]
+
+    # Made-up damage to a column that only one of the two views reads.
+    path = tmp_path / "data" / "split_lines.parquet"
+    without = pq.read_table(path).drop_columns("external_no")
+    pq.write_table(without.append_column("external_no", pa.array(["a", "b"])), path)
+    with pytest.raises(CheckFailed, match="view ledger_lines failed") as failure:
+        quality.book_doctor(spark, str(path.parent))
+    assert "view lines_in_base" not in str(failure.value)
